@@ -1,0 +1,45 @@
+"""Glue between Python values, SQL expression text and DataFrame columns."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def literal(value: str | int) -> str:
+    """A string or 64-bit integer as a SQL literal."""
+    if isinstance(value, int):
+        return f"{value}L"
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    # The parser would replace ${...} with the value of a setting.
+    return "'" + escaped.replace("${", "$\\{") + "'"
+
+
+def literals(values: Iterable[str | int]) -> str:
+    """Comma-separated literals, for ``IN (...)`` and ``array(...)``."""
+    return ", ".join(literal(value) for value in values)
+
+
+def identifier(name: str) -> str:
+    """A column name, quoted so that it may hold any character."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def lookup(key: str, table: Mapping[str | int, str]) -> str:
+    """The entry of a constant table for ``key``; null if there is none."""
+    entries = literals(item for entry in table.items() for item in entry)
+    return f"try_element_at(map({entries}), {key})"
+
+
+def over(by: Iterable[str] = (), order: str = "", frame: str = "") -> str:
+    """An ``OVER`` clause; every part is optional."""
+    keys = ", ".join(by)
+    parts = [keys and f"PARTITION BY {keys}", order and f"ORDER BY {order}", frame]
+    return f"OVER ({' '.join(part for part in parts if part)})"
+
+
+def named(**expressions: str) -> list[Column]:
+    """One column per keyword, for ``select``, ``groupBy`` and ``agg``."""
+    return [F.expr(f"{sql} AS {identifier(name)}") for name, sql in expressions.items()]

@@ -1,0 +1,154 @@
+"""Data links, download plans and news sources."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from casewatch.collection import news, portal
+from casewatch.plans.terms import month
+from casewatch.scratch import materialize, work_folder
+from casewatch.sources.datasets import read_dataset
+
+_VALUE = r"""(?:"[^"]*"|''[^'']*''|[^\s>]*)"""
+_TAG_BODY = rf"(?:[^>=]|=\s*{_VALUE})*"
+_LINKS = rf"""
+    tags AS (
+        SELECT page_id, unnest(found) AS tag, generate_subscripts(found, 1) AS place
+        FROM (
+            SELECT page_id, regexp_extract_all(html, '(?is)<!--.*?(?:-->|$)'
+                || '|<script\b.*?(?:</script|$)|<style\b.*?(?:</style|$)'
+                || '|<[a-z]{_TAG_BODY}>') AS found
+            FROM portal_pages)),
+    targets AS (
+        SELECT page_id, place, replace(regexp_replace(
+            list_filter(
+                regexp_extract_all(tag[3:-2], '[^\s=/]+(?:\s*=\s*{_VALUE})?'),
+                lambda attribute: regexp_matches(attribute, '(?i)^href\s*='))[1],
+            '(?is)^href\s*=\s*(?:"(.*)"|''(.*)''|(.*))$', '\1\2\3'), '&amp;', '&') AS href
+        FROM tags WHERE regexp_matches(tag, '(?i)^<a[\s/]')),
+    links AS (
+        SELECT page_id, row_number() OVER (PARTITION BY page_id ORDER BY place) AS position,
+            string_split(url, '/')[-1] AS file_name, url
+        FROM (
+            SELECT *, if(href LIKE 'http%', '', '{portal.PORTAL_URL}') || href AS url
+            FROM targets WHERE href LIKE '%.csv'))"""
+
+_WHITE = r"\t-\r\x{85}\p{Z}"
+_SOURCES = """
+    tools AS (
+        SELECT response_id, unnest(items) AS tool, generate_subscripts(items, 1) AS tool_place
+        FROM (
+            SELECT response_id,
+                json_extract(if(json_valid(executed_tools), executed_tools, '[]'), '$[*]') AS items
+            FROM news_responses)),
+    results AS (
+        SELECT response_id, tool_place, unnest(items) AS result,
+            generate_subscripts(items, 1) AS place
+        FROM (SELECT *, json_extract(tool, '$.search_results[*]') AS items FROM tools)),
+    found AS (
+        SELECT response_id, tool_place, place, CASE
+            WHEN json_type(result, '$.url') = 'VARCHAR' AND (result ->> '$.url') <> ''
+                THEN result ->> '$.url'
+            WHEN json_type(result, '$.source') = 'VARCHAR' THEN result ->> '$.source'
+            WHEN json_type(result) = 'OBJECT' THEN ''
+            WHEN json_type(result, '$[0]') = 'VARCHAR' THEN result ->> '$[0]' END AS source
+        FROM results WHERE source IS NOT NULL)"""
+
+
+def data_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links to CSV files in the stored pages of the portal."""
+    return portal.data_links(read_dataset(spark, data_dir, "portal_pages"))
+
+
+DATA_LINKS_SQL = f"WITH {_LINKS} SELECT * FROM links"
+
+
+def plan_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every linked file new, changed or current, and write the list to download."""
+    plan = materialize(
+        portal.plan_downloads(
+            data_links(spark, data_dir),
+            read_dataset(spark, data_dir, "remote_files"),
+            read_dataset(spark, data_dir, "local_files"),
+        )
+    )
+    portal.download_list(plan).write.json(work_folder(spark, "downloads").path)
+    return plan
+
+
+PLAN_DOWNLOADS_SQL = f"""
+    WITH {_LINKS},
+    urls AS (SELECT url, file_name, count(*) AS links FROM links GROUP BY ALL),
+    latest AS (
+        SELECT DISTINCT ON (url) url, size_bytes FROM remote_files
+        ORDER BY url, checked_at DESC, coalesce(size_bytes, 0) DESC)
+    SELECT url, file_name, links, coalesce(latest.size_bytes, 0) AS remote_size,
+        local_files.size_bytes AS local_size,
+        CASE WHEN local_size IS NULL THEN 'new' WHEN local_size = remote_size THEN 'current'
+            ELSE 'changed' END AS action
+    FROM urls LEFT JOIN latest USING (url) LEFT JOIN local_files USING (file_name)"""
+
+
+def refresh_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the download folder with the portal's listing, name by name."""
+    return portal.refresh_plan(
+        read_dataset(spark, data_dir, "remote_files"), read_dataset(spark, data_dir, "local_files")
+    )
+
+
+REFRESH_PLAN_SQL = """
+    WITH latest AS (
+        SELECT DISTINCT ON (file_name) file_name, url, coalesce(size_bytes, 0) AS remote_size
+        FROM remote_files ORDER BY file_name, checked_at DESC, remote_size DESC, url)
+    SELECT file_name, url, remote_size, size_bytes AS local_size,
+        CASE WHEN url IS NULL THEN 'orphan' WHEN local_size IS NULL THEN 'new'
+            WHEN local_size = remote_size THEN 'current' ELSE 'changed' END AS action
+    FROM latest FULL JOIN local_files USING (file_name)"""
+
+
+def news_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trimmed summary and the source urls of each stored news search."""
+    return news.news_digest(read_dataset(spark, data_dir, "news_responses"))
+
+
+NEWS_DIGEST_SQL = f"""
+    WITH {_SOURCES},
+    lists AS (SELECT response_id, list(source ORDER BY tool_place, place) AS urls FROM found GROUP BY 1)
+    SELECT response_id,
+        regexp_replace(content, '^[{_WHITE}]+|[{_WHITE}]+$', '', 'g') AS news_summary,
+        coalesce(urls, []) AS sources
+    FROM news_responses LEFT JOIN lists USING (response_id)"""
+
+
+def news_citation_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each url that a news summary cites was among the results of its search."""
+    return news.citation_check(read_dataset(spark, data_dir, "news_responses"))
+
+
+NEWS_CITATION_CHECK_SQL = rf"""
+    WITH {_SOURCES}, cited AS (
+        SELECT response_id, rtrim(citation, '.,;') AS url, count(*) AS mentions
+        FROM (
+            SELECT response_id,
+                unnest(regexp_extract_all(content, 'https?://[^{_WHITE}"()\[\]<>]*')) AS citation
+            FROM news_responses)
+        GROUP BY ALL)
+    SELECT *, EXISTS (
+        FROM found WHERE found.response_id = cited.response_id AND source = url) AS in_sources
+    FROM cited"""
+
+
+def news_top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten hosts that the news searches of each month returned most often."""
+    return news.top_hosts(read_dataset(spark, data_dir, "news_responses"))
+
+
+NEWS_TOP_HOSTS_SQL = f"""
+    WITH {_SOURCES}, hosts AS (
+        SELECT {month("asked_at")} AS month,
+            regexp_extract(lower(source), '^https?://([^/:?#]*)', 1) AS host,
+            count(*) AS mentions, count(DISTINCT response_id) AS responses
+        FROM found JOIN news_responses USING (response_id) WHERE host <> '' GROUP BY ALL)
+    SELECT month, row_number() OVER (PARTITION BY month ORDER BY mentions DESC, host) AS position,
+        host, mentions, responses
+    FROM hosts QUALIFY position <= 10"""

@@ -1,0 +1,87 @@
+"""Growth, mortality, ICU and vaccination rates, from the whole country down to single files."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from casewatch.analysis import indicators
+from casewatch.plans import terms
+from casewatch.plans.terms import DEATHS, DECODED, FIRST_ROWS, counted, day, month, pct, whole
+from casewatch.sources.datasets import read_dataset
+
+
+def headline_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent growth, deaths, and the mortality, ICU and vaccination rates of all cases."""
+    return indicators.headline_indicators(read_dataset(spark, data_dir, "stored_cases"))
+
+
+HEADLINE_INDICATORS_SQL = terms.indicators("stored_cases")
+
+
+def municipality_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline indicators of each notifying municipality, from the raw rows."""
+    return indicators.municipality_indicators(
+        read_dataset(spark, data_dir, "notifications"),
+        read_dataset(spark, data_dir, "municipalities"),
+    )
+
+
+MUNICIPALITY_INDICATORS_SQL = f"""
+    WITH {FIRST_ROWS},
+    placed AS (SELECT *, {whole("co_mun_not")} AS municipality_code FROM first_rows),
+    figures AS ({terms.indicators("placed", ["municipality_code"])})
+    SELECT municipality_code, municipality_name, figures.* EXCLUDE (municipality_code)
+    FROM figures LEFT JOIN municipalities USING (municipality_code)"""
+
+
+def indicator_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and rates by state, year, classification and sex, with every subtotal."""
+    return indicators.indicator_cube(read_dataset(spark, data_dir, "stored_cases"))
+
+
+INDICATOR_CUBE_SQL = f"""
+    SELECT grouping(state, year, classification, sex) AS level, state, year, classification, sex,
+        count(*) AS total, {DEATHS} AS deaths, {terms.RATES}
+    FROM (SELECT *, year(notified_on) AS year FROM stored_cases)
+    GROUP BY CUBE (state, year, classification, sex) HAVING count(*) > 0"""
+
+
+def extract_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mortality, ICU use, mean ICU stay and vaccination in each raw file, before cleaning."""
+    return indicators.extract_indicators(read_dataset(spark, data_dir, "notifications"))
+
+
+_LABEL = "printf('%.2f%%', round_even({0} * 10000 / nullif({1}, 0), 0) / 100)"
+EXTRACT_INDICATORS_SQL = f"""
+    WITH {DECODED}, counts AS (
+        SELECT source_file, count(*) AS total, {DEATHS} AS deaths,
+            {counted("admitted")} AS in_hospital,
+            {counted("admitted AND icu = 'Sim'")} AS in_icu,
+            {counted("covid_vaccinated = 'Sim'")} AS vaccinated,
+            avg(stay) FILTER (stay > 0) AS mean_icu_days
+        FROM (
+            SELECT *, {whole("hospital")} = 1 AS admitted,
+                {day("dt_saiduti")} - {day("dt_entuti")} AS stay
+            FROM decoded)
+        GROUP BY ALL)
+    SELECT source_file, total, {pct("deaths", "total")} AS mortality_pct,
+        {pct("in_icu", "in_hospital")} AS icu_pct, {pct("vaccinated", "total")} AS vaccination_pct,
+        mean_icu_days, {_LABEL.format("deaths", "total")} AS mortality_label,
+        {_LABEL.format("in_icu", "in_hospital")} AS icu_label,
+        {_LABEL.format("vaccinated", "total")} AS vaccination_label
+    FROM counts"""
+
+
+def extract_monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly growth and mortality in each raw file, before cleaning."""
+    return indicators.extract_monthly_rates(read_dataset(spark, data_dir, "notifications"))
+
+
+EXTRACT_MONTHLY_RATES_SQL = f"""
+    WITH {DECODED}, months AS (
+        SELECT source_file, {month("notified_on")} AS month, count(*) AS cases, {DEATHS} AS deaths
+        FROM decoded WHERE notified_on IS NOT NULL GROUP BY ALL)
+    SELECT source_file, month, cases,
+        {pct("cases - lag(cases) OVER w", "lag(cases) OVER w")} AS growth_pct,
+        {pct("deaths", "cases")} AS mortality_pct
+    FROM months WINDOW w AS (PARTITION BY source_file ORDER BY month)"""

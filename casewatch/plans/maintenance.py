@@ -1,0 +1,209 @@
+"""Building, merging and auditing the case table.
+
+The queries that change the table work on a fresh store that starts as a copy of ``stored_cases``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from casewatch import cases
+from casewatch.codebook import CASE_COLUMNS, CASE_VALUES
+from casewatch.jobs import load, merge, summary
+from casewatch.jobs.tables import CASE_HISTORY, CASES
+from casewatch.plans.terms import (
+    CASE_LIST,
+    DEATHS,
+    DECODED,
+    EXTRACT_CASES,
+    FIRST_ROWS,
+    LATEST_ROWS,
+    counted,
+    filled,
+    whole,
+)
+from casewatch.quality import revisions
+from casewatch.scratch import work_folder
+from casewatch.sources.datasets import read_dataset
+from casewatch.sources.extracts import Extracts
+from casewatch.sources.store import Store
+
+_VALUES = f"struct_pack({', '.join(CASE_VALUES)})"
+
+
+def _working_copy(spark: SparkSession, data_dir: str) -> Store:
+    store = Store(spark, work_folder(spark, "store").path)
+    merge.replace_cases(read_dataset(spark, data_dir, "stored_cases"), store)
+    return store
+
+
+def prepare_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed, decoded case for each notification number in the raw rows."""
+    return cases.prepare_cases(read_dataset(spark, data_dir, "notifications"))
+
+
+PREPARE_CASES_SQL = f"WITH {FIRST_ROWS} SELECT {CASE_LIST} FROM first_rows"
+
+
+def describe_case_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored cases as the case table and describe its columns."""
+    return merge.describe_cases(_working_copy(spark, data_dir))
+
+
+DESCRIBE_CASE_TABLE_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS column_name, CAST({position} AS BIGINT) AS position,
+        replace(lower(typeof(min({name}))), 'varchar', 'string') AS data_type,
+        count(*) AS row_count, count({name}) AS non_null FROM stored_cases"""
+    for position, name in enumerate(CASE_COLUMNS)
+)
+
+
+def append_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert the unseen cases of the raw rows, and return the whole table."""
+    store = _working_copy(spark, data_dir)
+    merge.append_new_cases(read_dataset(spark, data_dir, "notifications"), store)
+    return store.read(CASES).selectExpr(*CASE_COLUMNS, "source_file IS NOT NULL AS inserted")
+
+
+APPEND_NEW_CASES_SQL = f"""
+    WITH {FIRST_ROWS}
+    SELECT {CASE_LIST}, false AS inserted FROM stored_cases
+    UNION ALL SELECT {CASE_LIST}, true FROM first_rows ANTI JOIN stored_cases USING (case_id)"""
+
+
+def upsert_case_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the latest row of each case into the table, and say what happened to every case."""
+    store = _working_copy(spark, data_dir)
+    actions = merge.upsert_corrections(read_dataset(spark, data_dir, "notifications"), store)
+    return merge.read_cases(store).join(actions, "case_id", "left").fillna({"action": "kept"})
+
+
+UPSERT_CASE_CORRECTIONS_SQL = f"""
+    WITH {LATEST_ROWS}, held AS (SELECT case_id, {_VALUES} AS before FROM stored_cases)
+    SELECT {CASE_LIST}, CASE WHEN held.case_id IS NULL THEN 'inserted'
+        WHEN before IS NOT DISTINCT FROM {_VALUES} THEN 'unchanged' ELSE 'updated' END AS action
+    FROM latest_rows LEFT JOIN held USING (case_id)
+    UNION ALL SELECT {CASE_LIST}, 'kept' FROM stored_cases ANTI JOIN latest_rows USING (case_id)"""
+
+
+def reload_case_year(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """Replace one year of the table from the latest raw rows, and return the whole table."""
+    store = _working_copy(spark, data_dir)
+    merge.reload_year(read_dataset(spark, data_dir, "notifications"), store, year)
+    return store.read(CASES).selectExpr(*CASE_COLUMNS, "source_file IS NOT NULL AS reloaded")
+
+
+RELOAD_CASE_YEAR_SQL = f"""
+    WITH {LATEST_ROWS}, fresh AS (FROM latest_rows WHERE year(notified_on) = 2025)
+    SELECT {CASE_LIST}, true AS reloaded FROM fresh
+    UNION ALL SELECT {CASE_LIST}, false FROM stored_cases ANTI JOIN fresh USING (case_id)
+    WHERE year(notified_on) IS DISTINCT FROM 2025"""
+
+
+def update_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise the table by day and state, load the raw rows, and add only the new counts."""
+    store = _working_copy(spark, data_dir)
+    summary.refresh_daily_summary(store)
+    merge.append_new_cases(read_dataset(spark, data_dir, "notifications"), store)
+    return summary.refresh_daily_summary(store)
+
+
+UPDATE_DAILY_SUMMARY_SQL = f"""
+    SELECT notified_on, state, count(*) AS cases, {DEATHS} AS deaths,
+        {counted("icu = 'Sim'")} AS icu_cases,
+        {counted("covid_vaccinated = 'Sim'")} AS vaccinated_cases, {counted("inserted")} AS added
+    FROM ({APPEND_NEW_CASES_SQL}) GROUP BY ALL"""
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered lines into the table, and say per file what became of each line."""
+    extracts = Extracts.from_lines(read_dataset(spark, data_dir, "extract_lines"))
+    with _working_copy(spark, data_dir).commit() as changes:
+        return load.load_extracts(extracts, changes).drop("store_version")
+
+
+LOAD_AUDIT_SQL = f"""
+    WITH {EXTRACT_CASES}, fates AS (
+        SELECT source_file, line_no, CASE
+            WHEN case_id IS NULL THEN 'bad_key'
+            WHEN line_no > min(line_no) OVER (PARTITION BY case_id, source_file) THEN 'duplicate'
+            WHEN source_file > min(source_file) OVER (PARTITION BY case_id)
+                OR case_id IN (SELECT case_id FROM stored_cases) THEN 'already_present'
+            ELSE 'inserted' END AS fate
+        FROM decoded_records)
+    SELECT source_file, if(headers.complete, 'loaded', 'skipped') AS status,
+        count(line_no) AS data_lines,
+        {counted("headers.complete AND len(fields) > len(headers.names)")} AS rejected,
+        {counted("fate = 'bad_key'")} AS bad_key, {counted("fate = 'duplicate'")} AS duplicate,
+        {counted("fate = 'already_present'")} AS already_present,
+        {counted("fate = 'inserted'")} AS inserted
+    FROM headers LEFT JOIN data_lines USING (source_file)
+        LEFT JOIN fates USING (source_file, line_no)
+    GROUP BY 1, 2"""
+
+
+def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields in which an insert-only table disagrees with the latest raw rows."""
+    return revisions.ignored_corrections(
+        read_dataset(spark, data_dir, "notifications"), read_dataset(spark, data_dir, "stored_cases")
+    )
+
+
+IGNORED_CORRECTIONS_SQL = f"WITH kept AS ({APPEND_NEW_CASES_SQL}), {LATEST_ROWS} " + (
+    " UNION ALL ".join(
+        f"""SELECT case_id, '{name}' AS field, CAST(kept.{name} AS VARCHAR) AS kept_value,
+            CAST(latest_rows.{name} AS VARCHAR) AS latest_value, NOT inserted AS "stored"
+        FROM kept JOIN latest_rows USING (case_id)
+        WHERE kept.{name} IS DISTINCT FROM latest_rows.{name}"""
+        for name in CASE_VALUES
+    )
+)
+
+
+def case_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each published version of each case with the period in which it was current."""
+    history = revisions.case_history(read_dataset(spark, data_dir, "notifications"))
+    with Store(spark, work_folder(spark, "store").path).commit() as changes:
+        return changes.replace(CASE_HISTORY, history)
+
+
+CASE_HISTORY_SQL = f"""
+    WITH {DECODED}, issues AS (
+        SELECT DISTINCT ON (case_id, published_at) * FROM decoded WHERE case_id IS NOT NULL
+        ORDER BY case_id, published_at, source_file DESC, source_row DESC),
+    starts AS (
+        FROM issues QUALIFY {_VALUES} IS DISTINCT FROM
+            lag({_VALUES}) OVER (PARTITION BY case_id ORDER BY published_at))
+    SELECT case_id, row_number() OVER w AS version, published_at AS valid_from,
+        lead(published_at) OVER w AS valid_to, {", ".join(CASE_VALUES)}
+    FROM starts WINDOW w AS (PARTITION BY case_id ORDER BY published_at)"""
+
+
+def reissue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cases that each new issue of an extract adds, removes or changes."""
+    return revisions.reissue_changes(read_dataset(spark, data_dir, "notifications"))
+
+
+REISSUE_CHANGES_SQL = f"""
+    WITH pairs AS (
+        SELECT source_file AS later_file, lag(source_file) OVER (
+            PARTITION BY split_part(source_file, '-', 1)
+            ORDER BY max(published_at), source_file) AS previous_file
+        FROM notifications GROUP BY source_file QUALIFY previous_file IS NOT NULL),
+    keyed AS (
+        SELECT * EXCLUDE (source_row, published_at, nu_notific), {whole("nu_notific")} AS case_id
+        FROM notifications WHERE case_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY source_file, case_id ORDER BY source_row) = 1),
+    cells AS (
+        SELECT later_file, case_id, previous_file, field,
+            bool_or(source_file = later_file) AS in_later,
+            bool_or(source_file = previous_file) AS in_previous,
+            count(DISTINCT coalesce({filled("text")}, '')) > 1 AS differs
+        FROM keyed
+            UNPIVOT INCLUDE NULLS (text FOR field IN (COLUMNS(* EXCLUDE (source_file, case_id))))
+            JOIN pairs ON source_file IN (later_file, previous_file)
+        GROUP BY ALL)
+    SELECT later_file AS source_file, case_id, previous_file,
+        if(NOT in_previous, 'added', if(NOT in_later, 'removed', 'changed')) AS change,
+        coalesce(list(field ORDER BY field) FILTER (differs), []) AS changed_fields
+    FROM cells WHERE differs OR in_later <> in_previous GROUP BY ALL"""

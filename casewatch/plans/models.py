@@ -1,0 +1,38 @@
+"""Model predictions. Their quality on held-out rows goes to the log."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from casewatch.models import forecast, linkage, patients, seasons
+from casewatch.sources.datasets import read_dataset
+
+
+def death_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each case's risk of death, learned from the cases whose outcome is known."""
+    return patients.death_risk(read_dataset(spark, data_dir, "notifications")).reported()
+
+
+def icu_stay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected length of each ICU stay, open ones included."""
+    return patients.icu_stay(read_dataset(spark, data_dir, "notifications")).reported()
+
+
+def impute_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely cause of each case, also where the form leaves it unspecified."""
+    return patients.likely_cause(read_dataset(spark, data_dir, "notifications")).reported()
+
+
+def weekly_case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's cases in the next four weeks, with a test on the last four whole weeks."""
+    return forecast.weekly_case_forecast(read_dataset(spark, data_dir, "stored_cases")).reported()
+
+
+def seasonal_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four groups of municipalities whose cases peak at similar times of the year."""
+    return seasons.seasonal_profile_clusters(read_dataset(spark, data_dir, "notifications"))
+
+
+def probabilistic_patient_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored links between cases of one patient, despite a mistyped or missing field."""
+    return linkage.link_patients(read_dataset(spark, data_dir, "notifications"))

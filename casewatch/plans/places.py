@@ -1,0 +1,113 @@
+"""Regions, municipalities and the movements of patients between them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from casewatch.analysis import episodes, places
+from casewatch.plans.terms import DEATHS, FIRST_ROWS, counted, day, month, pct, whole
+from casewatch.sources.datasets import read_dataset
+
+_PLACED = f"""{FIRST_ROWS}, placed AS (
+    SELECT *, {whole("co_mun_res")} AS home_code, {whole("co_mun_not")} AS care_code,
+        {month("notified_on")} AS month
+    FROM first_rows)"""
+_FLOWS = f"""{_PLACED}, flows AS MATERIALIZED (
+    SELECT home_code, care_code, count(*) AS cases, {counted("icu = 'Sim'")} AS icu_cases
+    FROM placed WHERE home_code IS NOT NULL AND care_code IS NOT NULL GROUP BY ALL)"""
+
+
+def _raw_and_register(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_dataset(spark, data_dir, name) for name in ("notifications", "municipalities")]
+
+
+def regional_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each health region's monthly cases and deaths per 100,000 residents."""
+    return places.regional_incidence(*_raw_and_register(spark, data_dir))
+
+
+REGIONAL_INCIDENCE_SQL = f"""
+    WITH {_PLACED}, counts AS (
+        SELECT region_code, month, count(*) AS cases, {DEATHS} AS deaths
+        FROM placed LEFT JOIN municipalities ON home_code = municipality_code
+        WHERE month IS NOT NULL GROUP BY ALL),
+    regions AS (
+        SELECT region_code, CAST(sum(population) AS BIGINT) AS population
+        FROM municipalities GROUP BY ALL)
+    SELECT *, CASE WHEN population > 0 THEN cases / population * 100000 END AS cases_per_100k,
+        CASE WHEN population > 0 THEN deaths / population * 100000 END AS deaths_per_100k
+    FROM counts LEFT JOIN regions USING (region_code)"""
+
+
+def top_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five municipalities of each state and month with the most cases among residents."""
+    return places.top_municipalities(*_raw_and_register(spark, data_dir))
+
+
+TOP_MUNICIPALITIES_SQL = f"""
+    WITH {_PLACED}, counts AS (
+        SELECT municipalities.state, month, municipality_code, municipality_name, count(*) AS cases
+        FROM placed JOIN municipalities ON home_code = municipality_code
+        WHERE month IS NOT NULL GROUP BY ALL)
+    SELECT state, month, row_number() OVER (w ORDER BY cases DESC, municipality_code) AS position,
+        municipality_code, municipality_name, cases, {pct("cases", "sum(cases) OVER w")} AS share_pct
+    FROM counts WINDOW w AS (PARTITION BY state, month) QUALIFY position <= 5"""
+
+
+def patient_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases by the municipality where patients live and the one that notified them."""
+    return places.patient_flows(*_raw_and_register(spark, data_dir))
+
+
+PATIENT_FLOWS_SQL = f"""
+    WITH {_FLOWS}
+    SELECT flows.*, {pct("cases", "sum(cases) OVER (PARTITION BY home_code)")} AS home_share_pct,
+        home.state <> care.state AS crosses_state
+    FROM flows LEFT JOIN municipalities AS home ON home_code = home.municipality_code
+        LEFT JOIN municipalities AS care ON care_code = care.municipality_code"""
+
+
+def referral_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Municipalities scored by the patients that they draw, directly and through others."""
+    return places.referral_hub_rank(read_dataset(spark, data_dir, "notifications"))
+
+
+def care_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The centre of care at which each municipality's main flow of patients ends."""
+    return places.care_catchments(read_dataset(spark, data_dir, "notifications"))
+
+
+CARE_CATCHMENTS_SQL = f"""
+    WITH RECURSIVE {_FLOWS}, towns AS MATERIALIZED (
+        SELECT code, (SELECT coalesce(sum(cases), 0) FROM flows WHERE care_code = code) AS size,
+            (SELECT first(care_code ORDER BY cases DESC, care_code <> home_code, care_code)
+                FROM flows WHERE home_code = code) AS main
+        FROM (SELECT home_code AS code FROM flows UNION SELECT care_code FROM flows)),
+    parents AS MATERIALIZED (
+        SELECT own.code, other.code AS parent
+        FROM towns AS own LEFT JOIN towns AS other ON own.main = other.code AND other.size > own.size),
+    chains AS (
+        SELECT code, parent, code AS centre, CAST(0 AS BIGINT) AS hops FROM parents WHERE parent IS NULL
+        UNION ALL
+        SELECT parents.*, centre, hops + 1 FROM parents JOIN chains ON parents.parent = chains.code)
+    SELECT code AS municipality_code, parent AS parent_code, centre AS centre_code, hops FROM chains"""
+
+
+def link_patient_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the cases that look like one patient notified under several numbers."""
+    return episodes.link_patient_episodes(read_dataset(spark, data_dir, "notifications"))
+
+
+LINK_PATIENT_EPISODES_SQL = f"""
+    WITH RECURSIVE {_PLACED}, patients AS MATERIALIZED (
+        SELECT case_id, cs_sexo, {day("dt_nasc")} AS born, notified_on, home_code, care_code
+        FROM placed),
+    links AS MATERIALIZED (
+        SELECT a.case_id AS src, b.case_id AS dst
+        FROM patients AS a JOIN patients AS b USING (cs_sexo, born)
+        WHERE cs_sexo IN ('M', 'F') AND abs(a.notified_on - b.notified_on) <= 14
+            AND (a.home_code = b.home_code OR a.care_code = b.care_code)),
+    reach AS (
+        SELECT case_id, case_id AS other FROM patients
+        UNION SELECT case_id, dst FROM reach JOIN links ON other = src)
+    SELECT case_id, min(other) AS episode_id, count(*) AS episode_cases FROM reach GROUP BY 1"""

@@ -1,0 +1,251 @@
+"""Checks and profiles of the delivered extracts and of the raw notification rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from casewatch.codebook import CODED_FIELDS, REQUIRED_FIELDS
+from casewatch.plans.terms import (
+    DECODED,
+    EXTRACTS,
+    FIRST_ROWS,
+    counted,
+    data_type,
+    day,
+    filled,
+    month,
+    pct,
+    whole,
+)
+from casewatch.quality import estimates, layouts, profiles, validation
+from casewatch.scratch import work_folder, write_and_read
+from casewatch.sources.datasets import read_dataset
+from casewatch.sources.extracts import Extracts
+
+
+def _extracts(spark: SparkSession, data_dir: str) -> Extracts:
+    return Extracts.from_lines(read_dataset(spark, data_dir, "extract_lines"))
+
+
+def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the extracts all have the same columns, and which ones each lacks."""
+    return layouts.header_check(_extracts(spark, data_dir))
+
+
+HEADER_CHECK_SQL = f"""
+    WITH {EXTRACTS}, all_names AS (SELECT DISTINCT unnest(names) AS name FROM headers)
+    SELECT source_file, len(list_distinct(names)) AS column_count,
+        (SELECT count(*) FROM all_names) AS union_count,
+        (SELECT coalesce(list(name ORDER BY name), []) FROM all_names
+            WHERE NOT list_contains(names, name)) AS absent_columns,
+        len(list_distinct(names)) = (SELECT count(*) FROM all_names) AS matches_union, complete
+    FROM headers"""
+
+
+def inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A catalogue of the inferred type of each column in each extract."""
+    return layouts.inferred_types(_extracts(spark, data_dir))
+
+
+INFERRED_TYPES_SQL = f"""
+    WITH {EXTRACTS},
+    places AS (
+        SELECT source_file, column_name, min(place) AS place
+        FROM (
+            SELECT source_file, unnest(names) AS column_name, generate_subscripts(names, 1) AS place
+            FROM headers)
+        GROUP BY ALL),
+    cells AS (
+        SELECT source_file, place, {filled("text")} AS value
+        FROM (
+            SELECT source_file, unnest(fields) AS text, generate_subscripts(fields, 1) AS place
+            FROM records))
+    SELECT source_file, column_name, place - 1 AS position, count(value) AS non_null,
+        {data_type("value")} AS data_type
+    FROM places LEFT JOIN cells USING (source_file, place) GROUP BY 1, 2, 3"""
+
+
+def type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns whose inferred type is not the one they have in the first extract."""
+    return layouts.type_drift(_extracts(spark, data_dir))
+
+
+TYPE_DRIFT_SQL = f"""
+    WITH catalogue AS MATERIALIZED ({INFERRED_TYPES_SQL})
+    SELECT own.source_file, column_name, base.data_type AS base_type, own.data_type
+    FROM catalogue AS own JOIN catalogue AS base USING (column_name)
+    WHERE base.source_file = (SELECT min(source_file) FROM catalogue)
+        AND own.data_type <> base.data_type"""
+
+
+def extract_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records and columns of each extract, and the records of all."""
+    return layouts.extract_sizes(_extracts(spark, data_dir))
+
+
+EXTRACT_SIZES_SQL = f"""
+    WITH {EXTRACTS}
+    SELECT source_file,
+        (SELECT count(*) FROM records WHERE source_file = headers.source_file) AS row_count,
+        len(names) AS column_count
+    FROM headers
+    UNION ALL SELECT NULL, count(*), NULL FROM records"""
+
+
+def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the lines that have more fields than their header to a quarantine folder."""
+    rejected = _extracts(spark, data_dir).rejected_lines()
+    return write_and_read(rejected.hint("rebalance"), work_folder(spark, "rejected-lines").path)
+
+
+REJECTED_LINES_SQL = f"""
+    WITH {EXTRACTS}
+    SELECT source_file, line_no, len(names) AS expected_fields, len(fields) AS seen_fields, line_text
+    FROM data_lines WHERE len(fields) > len(names)"""
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The position, filled count and inferred type of each raw field."""
+    return profiles.column_profile(read_dataset(spark, data_dir, "notifications"))
+
+
+COLUMN_PROFILE_SQL = f"""
+    WITH places AS (
+        SELECT column_name, row_number() OVER () - 1 AS position
+        FROM (DESCRIBE SELECT * EXCLUDE (source_file, source_row, published_at) FROM notifications)),
+    cells AS (
+        SELECT column_name, {filled("text")} AS value
+        FROM (
+            UNPIVOT notifications ON COLUMNS(* EXCLUDE (source_file, source_row, published_at))
+            INTO NAME column_name VALUE text))
+    SELECT column_name, position, position // 10 AS block, count(value) AS non_null,
+        (SELECT count(*) FROM notifications) - count(value) AS missing,
+        {data_type("value")} AS data_type
+    FROM places LEFT JOIN cells USING (column_name) GROUP BY 1, 2"""
+
+
+def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each raw text occurs in the coded fields."""
+    return profiles.value_counts(read_dataset(spark, data_dir, "notifications"))
+
+
+VALUE_COUNTS_SQL = f"""
+    WITH counts AS (
+        SELECT column_name, {filled("text")} AS value, count(*) AS occurrences,
+            if(value IS NULL, NULL, occurrences) AS filled
+        FROM notifications
+        UNPIVOT INCLUDE NULLS (text FOR column_name IN ({", ".join(profiles.COUNTED_FIELDS)}))
+        GROUP BY 1, 2)
+    SELECT column_name, value, occurrences,
+        {pct("filled", "sum(filled) OVER (PARTITION BY column_name)")} AS filled_pct,
+        row_number() OVER (
+            PARTITION BY column_name ORDER BY occurrences DESC, value NULLS LAST) AS position
+    FROM counts"""
+
+
+def extract_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five and the last five rows of each raw file."""
+    return profiles.extract_preview(read_dataset(spark, data_dir, "notifications"))
+
+
+EXTRACT_PREVIEW_SQL = f"""
+    SELECT source_file, side,
+        row_number() OVER (PARTITION BY source_file, side ORDER BY source_row) AS position,
+        source_row, {", ".join(REQUIRED_FIELDS)}
+    FROM (
+        SELECT *, 'head' AS side FROM notifications
+        QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY source_row) <= 5
+        UNION ALL
+        SELECT *, 'tail' AS side FROM notifications
+        QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY source_row DESC) <= 5)"""
+
+
+def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each notifying state fills in the fields that the indicators use, by month."""
+    return profiles.field_completeness(read_dataset(spark, data_dir, "notifications"))
+
+
+FIELD_COMPLETENESS_SQL = f"""
+    WITH {FIRST_ROWS}, cells AS (
+        SELECT {filled("sg_uf_not")} AS state, {month("notified_on")} AS month, field,
+            {filled("text")} AS value, {whole("text")} AS code
+        FROM first_rows
+        UNPIVOT INCLUDE NULLS (text FOR field IN (evolucao, hospital, uti, vacina_cov, vacina)))
+    SELECT state, month, field, count(*) AS cases, {counted("value IS NULL")} AS missing,
+        {counted("code = 9")} AS ignored,
+        {counted("code IN (1, 2) OR (code = 3 AND field = 'evolucao')")} AS informative,
+        cases - missing - ignored - informative AS invalid,
+        {pct("informative", "cases")} AS informative_pct
+    FROM cells GROUP BY 1, 2, 3"""
+
+
+def code_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the mix of labels in each raw file lies from that in the first."""
+    return profiles.code_distribution_drift(read_dataset(spark, data_dir, "notifications"))
+
+
+CODE_DISTRIBUTION_DRIFT_SQL = f"""
+    WITH {DECODED}, shares AS (
+        SELECT source_file, field, coalesce(label, '') AS label, count(*) AS n,
+            n / sum(count(*)) OVER (PARTITION BY source_file, field) AS share
+        FROM decoded UNPIVOT INCLUDE NULLS (label FOR field IN ({", ".join(CODED_FIELDS)}))
+        GROUP BY 1, 2, 3),
+    base AS (FROM shares WHERE source_file = (SELECT min(source_file) FROM shares))
+    SELECT own.source_file, field, CAST(sum(own.n) AS BIGINT) AS row_count,
+        1 - sum(least(own.share, coalesce(base.share, 0))) AS distance
+    FROM shares AS own LEFT JOIN base USING (field, label)
+    WHERE own.source_file > (SELECT min(source_file) FROM shares) GROUP BY ALL"""
+
+
+def validate_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the raw rows into passing and quarantined ones, and list each failed check."""
+    raw = read_dataset(spark, data_dir, "notifications")
+    return validation.quarantine(raw, work_folder(spark, "validated").path)
+
+
+_FINDINGS = (
+    ("nu_notific", "bad_key", "case_id IS NULL"),
+    ("dt_notific", "bad_date", "notified_on IS NULL"),
+    ("dt_saiduti", "negative_stay", f"{day('dt_saiduti')} < {day('dt_entuti')}"),
+    *(
+        (field.raw_name, "unknown_code", f"{filled(field.raw_name)} IS NOT NULL AND {name} IS NULL")
+        for name, field in CODED_FIELDS.items()
+    ),
+)
+VALIDATE_NOTIFICATIONS_SQL = f"WITH {DECODED} " + " UNION ALL ".join(
+    f"""SELECT source_file, source_row, '{field}' AS field, '{problem}' AS problem,
+        {field} AS raw_value FROM decoded WHERE {condition}"""
+    for field, problem, condition in _FINDINGS
+)
+
+
+def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty random cases from each state and year, with weights, for checking by hand."""
+    return validation.review_sample(read_dataset(spark, data_dir, "stored_cases"))
+
+
+def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimate of the distinct values in each raw field."""
+    return estimates.column_cardinality(read_dataset(spark, data_dir, "notifications"))
+
+
+def approx_frequent_remarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The free-text remarks that each make up a hundredth or more of all remarks."""
+    return estimates.frequent_remarks(read_dataset(spark, data_dir, "notifications"))
+
+
+APPROX_FREQUENT_REMARKS_SQL = f"""
+    SELECT lower(trim(observa, ' ')) AS remark, count(*) AS occurrences,
+        CAST(sum(count(*)) OVER () AS BIGINT) AS total
+    FROM notifications WHERE {filled("observa")} IS NOT NULL
+    GROUP BY 1 QUALIFY occurrences * 100 >= total"""
+
+
+def approx_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates of the distinct cases by state and month, with subtotals, from raw rows."""
+    return estimates.distinct_case_counts(read_dataset(spark, data_dir, "notifications"))
+
+
+def approx_extract_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of raw files that share a tenth or more of their cases."""
+    return estimates.extract_overlap(read_dataset(spark, data_dir, "notifications"))

@@ -1,0 +1,83 @@
+"""The report, its datasets and questions in SQL."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from casewatch.analysis import report_data
+from casewatch.codebook import DIED, FEMALE
+from casewatch.jobs import questions, report
+from casewatch.plans.terms import counted, indicators, month
+from casewatch.scratch import work_folder
+from casewatch.sources.datasets import read_dataset
+
+STANDING_QUESTIONS = {
+    "all_cases": "SELECT count(*) FROM cases",
+    "women": f"SELECT count(*) FROM cases WHERE {FEMALE}",
+    "women_deaths": f"SELECT count(*) FROM cases WHERE {FEMALE} AND {DIED}",
+}
+
+_SERIES = f"""
+    days AS (
+        SELECT scope, notified_on AS date, count(*) AS cases
+        FROM scoped WHERE notified_on IS NOT NULL GROUP BY ALL),
+    months AS (
+        SELECT scope, {month("notified_on")} AS month, count(*) AS cases,
+            {counted("sex = 'Masculino'")} AS male_cases,
+            {counted("sex = 'Feminino'")} AS female_cases
+        FROM scoped WHERE notified_on IS NOT NULL GROUP BY ALL)"""
+_ARRAY = """(
+    SELECT coalesce(list_sort(list(struct_pack({1}))), []) FROM {0}
+    WHERE {0}.scope IS NOT DISTINCT FROM figures.scope)"""
+_RECORD = f"""
+    {_ARRAY.format("days", "date, cases")}[-30:] AS daily_cases,
+    {_ARRAY.format("months", "month, cases")}[-12:] AS monthly_cases,
+    {_ARRAY.format("months", "month, cases")} AS monthly_cases_all,
+    {_ARRAY.format("months", "month, male_cases, female_cases")} AS monthly_cases_by_sex,
+    struct_pack(growth_pct, mortality_pct, icu_pct, vaccination_pct, deaths, total) AS metrics"""
+
+
+def report_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's four series and its indicators, as one nested record."""
+    return report_data.report_dataset(read_dataset(spark, data_dir, "stored_cases"))
+
+
+REPORT_DATASET_SQL = f"""
+    WITH scoped AS (SELECT *, 'country' AS scope FROM stored_cases), {_SERIES},
+    figures AS (SELECT *, 'country' AS scope FROM ({indicators("scoped")}))
+    SELECT {_RECORD} FROM figures"""
+
+
+def state_report_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's nested record for each state, also written as JSON lines."""
+    cases = read_dataset(spark, data_dir, "stored_cases")
+    return report.publish_state_reports(cases, work_folder(spark, "state-reports").path)
+
+
+STATE_REPORT_DATASETS_SQL = f"""
+    WITH scoped AS (SELECT *, state AS scope FROM stored_cases), {_SERIES},
+    figures AS ({indicators("scoped", ["scope"])})
+    SELECT scope AS state, {_RECORD} FROM figures"""
+
+
+def surveillance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the Markdown report from the stored cases and the latest news search."""
+    return report.surveillance_report(
+        read_dataset(spark, data_dir, "stored_cases"),
+        read_dataset(spark, data_dir, "news_responses"),
+        work_folder(spark, "reports").path,
+    )
+
+
+def adhoc_case_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer three standing questions, each given as SQL text over the case table."""
+    cases = read_dataset(spark, data_dir, "stored_cases")
+    return questions.answer_counts(cases, STANDING_QUESTIONS)
+
+
+ADHOC_CASE_SQL_SQL = f"""
+    UNPIVOT (
+        SELECT count(*) AS all_cases, {counted("sex = 'Feminino'")} AS women,
+            {counted("sex = 'Feminino' AND outcome = 'Óbito'")} AS women_deaths
+        FROM stored_cases)
+    ON all_cases, women, women_deaths INTO NAME question VALUE answer"""

@@ -1,0 +1,133 @@
+"""Intensive care, mortality and survival."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from casewatch.analysis import intensive_care, severity
+from casewatch.codebook import SIGNS
+from casewatch.plans.terms import AGE_BAND, DEATHS, FIRST_ROWS, counted, day, filled, pct, whole
+from casewatch.sources.datasets import read_dataset
+
+_STAYS = f"""{FIRST_ROWS}, stays AS (
+    SELECT {filled("sg_uf_not")} AS state, classification, {day("dt_entuti")} AS entry,
+        {day("dt_saiduti")} - entry AS length
+    FROM first_rows WHERE length > 0)"""
+
+
+def icu_daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patients in intensive care on each day, by notifying state."""
+    return intensive_care.icu_daily_census(read_dataset(spark, data_dir, "notifications"))
+
+
+ICU_DAILY_CENSUS_SQL = f"""
+    WITH {_STAYS}
+    SELECT state, entry + CAST(night AS INTEGER) AS date, count(*) AS patients,
+        {counted("night = 0")} AS admissions
+    FROM (SELECT state, entry, unnest(range(length)) AS night FROM stays)
+    WHERE date <= (SELECT max(notified_on) FROM first_rows) GROUP BY ALL"""
+
+
+def icu_stay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean, median, 90th percentile and maximum ICU stay, by state and classification."""
+    return intensive_care.icu_stay_distribution(read_dataset(spark, data_dir, "notifications"))
+
+
+ICU_STAY_DISTRIBUTION_SQL = f"""
+    WITH {_STAYS}
+    SELECT state, classification, count(*) AS stays, avg(length) AS mean_days,
+        quantile_cont(length, 0.5) AS median_days, quantile_cont(length, 0.9) AS p90_days,
+        max(length) AS max_days
+    FROM stays GROUP BY ALL"""
+
+
+def survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kaplan-Meier survival after first symptoms, by classification."""
+    return severity.survival_curves(read_dataset(spark, data_dir, "notifications"))
+
+
+SURVIVAL_CURVES_SQL = f"""
+    WITH {FIRST_ROWS}, steps AS (
+        SELECT classification, elapsed AS day, CAST(sum(count(*)) OVER (
+            PARTITION BY classification ORDER BY elapsed DESC) AS BIGINT) AS at_risk,
+            {DEATHS} AS deaths
+        FROM (SELECT *, {day("dt_evoluca")} - {day("dt_sin_pri")} AS elapsed FROM first_rows)
+        WHERE elapsed >= 0 AND {whole("evolucao")} IN (1, 2, 3) GROUP BY 1, 2)
+    SELECT *,
+        product(1 - deaths / at_risk) OVER (PARTITION BY classification ORDER BY day) AS survival
+    FROM steps WHERE deaths > 0"""
+
+
+def age_sex_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mortality and ICU use by year, age band and sex."""
+    return severity.age_sex_severity(read_dataset(spark, data_dir, "notifications"))
+
+
+AGE_SEX_SEVERITY_SQL = f"""
+    WITH {FIRST_ROWS}
+    SELECT year(notified_on) AS year, {AGE_BAND} AS age_band, sex, count(*) AS cases,
+        {DEATHS} AS deaths, {counted("admitted")} AS hospitalised,
+        {counted("admitted AND icu = 'Sim'")} AS hospitalised_icu,
+        {pct("deaths", "cases")} AS mortality_pct,
+        {pct("hospitalised_icu", "hospitalised")} AS icu_pct
+    FROM (SELECT *, {whole("hospital")} = 1 AS admitted FROM first_rows) GROUP BY 1, 2, 3"""
+
+
+def standardised_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each municipality's deaths against those expected for its mix of patients."""
+    return severity.standardised_mortality(read_dataset(spark, data_dir, "notifications"))
+
+
+STANDARDISED_MORTALITY_SQL = f"""
+    WITH {FIRST_ROWS}, rated AS (
+        SELECT *, avg(if(outcome = 'Óbito', 1, 0)) OVER (
+            PARTITION BY {AGE_BAND}, sex, classification) AS rate
+        FROM first_rows)
+    SELECT {whole("co_mun_not")} AS municipality_code, count(*) AS cases, {DEATHS} AS deaths,
+        sum(rate) AS expected_deaths, deaths / nullif(expected_deaths, 0) AS mortality_ratio
+    FROM rated GROUP BY 1"""
+
+
+def vaccination_risk_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk of death with a vaccine against that without, crude and adjusted, by year."""
+    return severity.vaccination_risk_ratio(read_dataset(spark, data_dir, "notifications"))
+
+
+VACCINATION_RISK_RATIO_SQL = f"""
+    WITH {FIRST_ROWS}, cohorts AS (
+        SELECT *, 'covid' AS vaccine, covid_vaccinated AS dose FROM first_rows
+        WHERE classification = 'SRAG por COVID-19'
+        UNION ALL
+        SELECT *, 'flu', flu_vaccinated FROM first_rows WHERE classification = 'SRAG por Influenza'),
+    strata AS (
+        SELECT vaccine, year(notified_on) AS year, {AGE_BAND} AS age_band, state,
+            {counted("dose = 'Sim'")} AS n, {counted("dose = 'Sim' AND outcome = 'Óbito'")} AS a,
+            {counted("dose = 'Não'")} AS m, {counted("dose = 'Não' AND outcome = 'Óbito'")} AS b
+        FROM cohorts
+        WHERE dose IN ('Sim', 'Não') AND outcome IN ('Cura', 'Óbito') AND notified_on IS NOT NULL
+        GROUP BY ALL)
+    SELECT vaccine, year, CAST(sum(n) AS BIGINT) AS vaccinated,
+        CAST(sum(a) AS BIGINT) AS vaccinated_deaths, CAST(sum(m) AS BIGINT) AS unvaccinated,
+        CAST(sum(b) AS BIGINT) AS unvaccinated_deaths,
+        sum(a) * sum(m) / nullif(sum(b) * sum(n), 0) AS crude_ratio,
+        sum(a * m / (n + m)) / nullif(sum(b * n / (n + m)), 0) AS adjusted_ratio
+    FROM strata GROUP BY ALL"""
+
+
+def frequent_sign_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The common combinations of symptoms and risk factors, and how deadly each is."""
+    return severity.frequent_sign_sets(read_dataset(spark, data_dir, "notifications"))
+
+
+FREQUENT_SIGN_SETS_SQL = f"""
+    WITH RECURSIVE {FIRST_ROWS}, present AS MATERIALIZED (
+        SELECT case_id, outcome, sign FROM first_rows UNPIVOT (text FOR sign IN ({", ".join(SIGNS)}))
+        WHERE {whole("text")} = 1),
+    subsets AS (
+        SELECT case_id, outcome, sign AS signs, sign AS last, CAST(1 AS BIGINT) AS size FROM present
+        UNION ALL
+        SELECT case_id, subsets.outcome, signs || '+' || sign, sign, size + 1
+        FROM subsets JOIN present USING (case_id) WHERE sign > last)
+    SELECT signs, size AS sign_count, count(*) AS cases, {DEATHS} AS deaths,
+        {pct("deaths", "cases")} AS mortality_pct
+    FROM subsets GROUP BY 1, 2 HAVING cases * 100 >= (SELECT count(*) FROM first_rows)"""

@@ -1,0 +1,147 @@
+"""The pieces of DuckDB SQL that the ``*_SQL`` statements of the named queries share."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from casewatch.codebook import CASE_COLUMNS, CODED_FIELDS, REQUIRED_FIELDS, REQUIRED_HEADER
+from casewatch.functions.parsing import MISSING_TOKENS
+
+_SPACE = r"[ \t\n\v\f\r]*"
+_NUMBER = rf"{_SPACE}[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?{_SPACE}"
+_DATE = rf"^{_SPACE}(\d{{4}}-\d\d-\d\d)([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?{_SPACE}$"
+
+
+def filled(text: str) -> str:
+    """The text, or null if it is missing."""
+    return f"(CASE WHEN {text} NOT IN {MISSING_TOKENS} THEN {text} END)"
+
+
+def whole(text: str) -> str:
+    """The text as a whole number."""
+    number = f"TRY_CAST({text} AS DECIMAL(38, 18))"
+    return f"""(CASE WHEN regexp_full_match({text}, '{_NUMBER}') AND {number} = floor({number})
+        THEN TRY_CAST({number} AS BIGINT) END)"""
+
+
+def day(text: str) -> str:
+    """The text as a date."""
+    date = f"TRY_CAST(regexp_extract({text}, '{_DATE}', 1) AS DATE)"
+    return f"(CASE WHEN year({date}) BETWEEN 1678 AND 2261 THEN {date} END)"
+
+
+def month(date: str) -> str:
+    """The first day of a date's month."""
+    return f"CAST(date_trunc('month', {date}) AS DATE)"
+
+
+def week(date: str) -> str:
+    """The Sunday of a date's week."""
+    return f"({date} - CAST(dayofweek({date}) AS INTEGER))"
+
+
+def pct(part: str, base: str) -> str:
+    """A percentage; null if its base is zero."""
+    return f"(CAST({part} AS DOUBLE) / nullif({base}, 0) * 100)"
+
+
+def counted(condition: str) -> str:
+    """How many rows of a group meet a condition."""
+    return f"count(*) FILTER ({condition})"
+
+
+def data_type(value: str) -> str:
+    """An aggregate: the inferred type of a column of non-missing values and nulls."""
+    number = f"regexp_full_match({value}, '{_NUMBER}')"
+    integer = f"NOT regexp_matches({value}, '[.eE]') AND TRY_CAST({value} AS BIGINT) IS NOT NULL"
+    return f"""CASE WHEN count({value}) = 0 THEN 'empty'
+        WHEN {counted(f"{number} AND {integer}")} = count({value}) THEN 'bigint'
+        WHEN {counted(number)} = count({value}) THEN 'double' ELSE 'string' END"""
+
+
+def indicators(source: str, by: Sequence[str] = (), more: str = "") -> str:
+    """A query: the headline indicators of decoded cases, per group."""
+    keys = "".join(f"{key}, " for key in by)
+    recent, before = (
+        counted(f"notified_on IS NOT NULL AND recency BETWEEN {first} AND {first + 6}")
+        for first in (1, 8)
+    )
+    return f"""
+        SELECT {keys}{more}
+            CASE WHEN count(DISTINCT notified_on) >= 14
+                THEN {pct(f"{recent} - {before}", before)} END AS growth_pct,
+            {RATES}, {DEATHS} AS deaths, count(*) AS total
+        FROM (
+            SELECT *, dense_rank() OVER (
+                PARTITION BY {keys}NULL ORDER BY notified_on DESC NULLS LAST) AS recency
+            FROM {source})
+        GROUP BY ALL"""
+
+
+def _label(name: str) -> str:
+    field = CODED_FIELDS[name]
+    text = f"coalesce({filled(field.raw_name)}, '{field.default}')"
+    code = whole(text) if isinstance(field.default, int) else text
+    branches = " ".join(f"WHEN {code!r} THEN '{label}'" for code, label in field.labels.items())
+    return f"CASE {code} {branches} END AS {name}"
+
+
+DEATHS = counted("outcome = 'Óbito'")
+RATES = f"""{pct(DEATHS, "count(*)")} AS mortality_pct,
+    {pct(counted("icu = 'Sim'"), "count(*)")} AS icu_pct,
+    {pct(counted("covid_vaccinated = 'Sim'"), "count(*)")} AS vaccination_pct"""
+
+AGE_BAND = f"""(CASE WHEN {whole("nu_idade_n")} BETWEEN 0 AND 120 THEN CASE {whole("tp_idade")}
+    WHEN 1 THEN 0
+    WHEN 2 THEN {whole("nu_idade_n")} // 120 * 10
+    WHEN 3 THEN least({whole("nu_idade_n")} // 10 * 10, 90) END END)"""
+
+CASE_LIST = ", ".join(CASE_COLUMNS)
+_DECODE = f"""{whole("nu_notific")} AS case_id, {day("dt_notific")} AS notified_on,
+    {", ".join(map(_label, CODED_FIELDS))}, {filled("sg_uf")} AS state"""
+
+# Common table expressions over the raw notifications, which keep the raw fields too.
+DECODED = f"decoded AS (SELECT *, {_DECODE} FROM notifications)"
+FIRST_ROWS = f"""{DECODED}, first_rows AS (
+    SELECT * FROM decoded WHERE case_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY source_file, source_row) = 1)"""
+LATEST_ROWS = f"""{FIRST_ROWS}, latest_rows AS (
+    SELECT * FROM decoded WHERE case_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY case_id ORDER BY published_at DESC, source_file DESC, source_row DESC) = 1)"""
+
+# Common table expressions over the lines of delivered files.
+_QUOTED = """'(?s)^"((?:[^"]|"")*)"?(.*)$'"""
+EXTRACTS = f"""split_lines AS (
+    SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY line_no) AS place,
+        list_transform(
+            regexp_extract_all(';' || line_text, ';((?:"(?:[^"]|"")*"?)?[^;]*)', 1),
+            lambda field: CASE WHEN field LIKE '"%'
+                THEN replace(regexp_extract(field, {_QUOTED}, 1), '""', '"')
+                    || regexp_extract(field, {_QUOTED}, 2)
+                ELSE field END) AS fields
+    FROM extract_lines
+    WHERE source_file LIKE '%.csv' AND source_file NOT LIKE '%/%'
+        AND NOT regexp_full_match(line_text, ' *')),
+headers AS (
+    SELECT source_file, fields AS names, list_has_all(fields, {list(REQUIRED_HEADER)}) AS complete
+    FROM split_lines WHERE place = 1),
+data_lines AS (SELECT * FROM split_lines JOIN headers USING (source_file) WHERE place > 1),
+records AS (SELECT * FROM data_lines WHERE len(fields) <= len(names))"""
+
+
+def bound_fields(names: Sequence[str]) -> str:
+    """A select list over ``records``: the named fields, each found through its file's header."""
+    return ", ".join(
+        f"""{filled(f"fields[list_position(names, '{name.upper()}')]")} AS {name}"""
+        for name in names
+    )
+
+
+EXTRACT_CASES = f"""{EXTRACTS},
+decoded_records AS (
+    SELECT source_file, line_no, {_DECODE}
+    FROM (SELECT source_file, line_no, {bound_fields(REQUIRED_FIELDS)} FROM records WHERE complete)),
+first_records AS (
+    SELECT * FROM decoded_records WHERE case_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY source_file, line_no) = 1)"""

@@ -1,0 +1,148 @@
+"""Trends, alerts and reporting delays."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from casewatch.analysis import alerts, delays, trends
+from casewatch.plans.terms import DEATHS, FIRST_ROWS, day, month, pct, week, whole
+from casewatch.sources.datasets import read_dataset
+
+_DAILY = """daily AS (
+    SELECT state, notified_on AS date, count(*) AS cases
+    FROM stored_cases WHERE notified_on IS NOT NULL GROUP BY ALL)"""
+_CASES_ON = """coalesce((
+    SELECT cases FROM {0} AS other
+    WHERE other.state IS NOT DISTINCT FROM own.state AND other.{1} = {2}), 0)"""
+
+
+def weekly_state_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's weekly cases against the week before and the same week a year before."""
+    return trends.weekly_state_trends(read_dataset(spark, data_dir, "stored_cases"))
+
+
+WEEKLY_STATE_TRENDS_SQL = f"""
+    WITH weekly AS (
+        SELECT state, {week("notified_on")} AS week, count(*) AS cases
+        FROM stored_cases WHERE notified_on IS NOT NULL GROUP BY ALL)
+    SELECT *, {pct("cases - previous_cases", "previous_cases")} AS week_growth_pct,
+        {pct("cases - year_ago_cases", "year_ago_cases")} AS year_growth_pct
+    FROM (
+        SELECT *, {_CASES_ON.format("weekly", "week", "own.week - 7")} AS previous_cases,
+            {_CASES_ON.format("weekly", "week", "own.week - 364")} AS year_ago_cases
+        FROM weekly AS own)"""
+
+
+def daily_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's cases on every calendar day, with a seven-day mean and a running total."""
+    return trends.daily_moving_average(read_dataset(spark, data_dir, "stored_cases"))
+
+
+DAILY_MOVING_AVERAGE_SQL = f"""
+    WITH {_DAILY}, calendar AS (
+        SELECT state, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date
+        FROM daily GROUP BY state),
+    filled AS (SELECT *, {_CASES_ON.format("daily", "date", "own.date")} AS cases FROM calendar AS own)
+    SELECT *,
+        CASE WHEN row_number() OVER w > 6 THEN avg(cases) OVER (w ROWS 6 PRECEDING) END AS mean_7d,
+        CAST(sum(cases) OVER w AS BIGINT) AS cumulative_cases
+    FROM filled WINDOW w AS (PARTITION BY state ORDER BY date)"""
+
+
+def growth_rate_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An exponential trend through each state's daily cases in each month."""
+    return trends.growth_rate_fit(read_dataset(spark, data_dir, "stored_cases"))
+
+
+GROWTH_RATE_FIT_SQL = f"""
+    WITH {_DAILY}, calendar AS (
+        SELECT *, CAST(unnest(generate_series(month, last_day(month), INTERVAL 1 DAY)) AS DATE) AS date
+        FROM (SELECT DISTINCT state, {month("date")} AS month FROM daily)),
+    points AS (
+        SELECT state, month, date - month AS x, {_CASES_ON.format("daily", "date", "own.date")} AS n
+        FROM calendar AS own
+        WHERE date BETWEEN (SELECT min(date) FROM daily) AND (SELECT max(date) FROM daily))
+    SELECT state, month, count(*) AS days, CAST(sum(n) AS BIGINT) AS cases,
+        CASE WHEN days > 1 THEN exp(regr_slope(ln(1 + n), x)) END AS daily_factor,
+        CASE WHEN days > 1
+            THEN exp(regr_intercept(ln(1 + n), x) + regr_slope(ln(1 + n), x) * max(x)) END AS end_level
+    FROM points GROUP BY 1, 2"""
+
+
+def trend_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weeks at which each state turns between rising, steady and falling case counts."""
+    return trends.trend_change_points(read_dataset(spark, data_dir, "stored_cases"))
+
+
+def outbreak_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weeks in which a municipality has far more cases than in the eight before."""
+    return alerts.outbreak_alerts(read_dataset(spark, data_dir, "notifications"))
+
+
+OUTBREAK_ALERTS_SQL = f"""
+    WITH {FIRST_ROWS}, weekly AS (
+        SELECT {whole("co_mun_res")} AS municipality_code, {week("notified_on")} AS week,
+            count(*) AS cases
+        FROM first_rows WHERE municipality_code IS NOT NULL AND notified_on IS NOT NULL
+        GROUP BY ALL),
+    baselines AS (
+        SELECT own.*, coalesce(sum(past.cases), 0) AS total,
+            8 * coalesce(sum(past.cases * past.cases), 0) - total * total AS scatter
+        FROM weekly AS own LEFT JOIN weekly AS past
+            ON own.municipality_code = past.municipality_code
+            AND past.week BETWEEN own.week - 56 AND own.week - 7
+        GROUP BY 1, 2, 3)
+    SELECT municipality_code, week, cases, total / 8 AS baseline_mean,
+        sqrt(scatter / 56) AS baseline_sd
+    FROM baselines
+    WHERE cases >= 5 AND week - 56 >= (SELECT min(week) FROM weekly) AND 8 * cases > total
+        AND 7 * (8 * cases - total) * (8 * cases - total) > 72 * scatter"""
+
+
+def epidemic_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The start, end, peak and deaths of each state's waves."""
+    return alerts.epidemic_waves(read_dataset(spark, data_dir, "stored_cases"))
+
+
+EPIDEMIC_WAVES_SQL = f"""
+    WITH weekly AS (
+        SELECT state, {week("notified_on")} AS week, count(*) AS n, {DEATHS} AS died
+        FROM stored_cases WHERE notified_on IS NOT NULL AND state IS NOT NULL GROUP BY ALL),
+    high AS (
+        FROM weekly QUALIFY 2 * n * (SELECT (max(week) - min(week)) // 7 + 1 FROM weekly)
+            > 3 * sum(n) OVER (PARTITION BY state))
+    SELECT state, min(week) AS start_week, max(week) AS end_week, CAST(sum(n) AS BIGINT) AS cases,
+        CAST(sum(died) AS BIGINT) AS deaths, first(week ORDER BY n DESC, week) AS peak_week,
+        max(n) AS peak_cases
+    FROM (
+        SELECT *, week - CAST(7 * row_number() OVER (PARTITION BY state ORDER BY week) AS INT) AS run
+        FROM high)
+    GROUP BY state, run HAVING count(*) >= 3"""
+
+
+def nowcast_recent_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's latest twelve weeks, corrected for the cases not yet entered."""
+    return delays.nowcast_recent_weeks(read_dataset(spark, data_dir, "notifications"))
+
+
+NOWCAST_RECENT_WEEKS_SQL = f"""
+    WITH {FIRST_ROWS}, timed AS (
+        SELECT state, {week("notified_on")} AS week, ({week("entered")} - week) // 7 AS delay,
+            (max({week("entered")}) OVER () - week) // 7 AS age
+        FROM (SELECT *, {day("dt_digita")} AS entered FROM first_rows)
+        WHERE entered >= notified_on),
+    factors AS (
+        SELECT state, step, coalesce(
+            count(*) FILTER (age > step AND delay <= step + 1)
+                / nullif(count(*) FILTER (age > step AND delay <= step), 0), 1) AS factor
+        FROM (SELECT *, unnest(range(12)) AS step FROM timed) GROUP BY ALL)
+    SELECT state, week, reported, reported * (
+        SELECT product(factor) FROM factors
+        WHERE factors.state IS NOT DISTINCT FROM recent.state AND step >= age) AS estimated
+    FROM (SELECT state, week, age, count(*) AS reported FROM timed GROUP BY ALL) AS recent
+    WHERE age < 12"""
+
+
+def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles of the days from first symptoms to notification, by state and year."""
+    return delays.notification_delay_quantiles(read_dataset(spark, data_dir, "notifications"))
