@@ -8,6 +8,7 @@ separate steps, so that a reader of nine fields does not pay for unquoting two h
 from __future__ import annotations
 
 _SEPARATOR_AND_FIELD = r';((?:"(?:[^"]++|"")*+"?)?[^;]*+)'
+_ENDS_IN_OPEN_QUOTE = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^;]*+;)*+"(?:[^"]++|"")*+\z'
 _UP_TO_NEXT_QUOTE = r'(?s)\G([^"]*+)"(?:(")|(.*+))'
 
 
@@ -25,6 +26,11 @@ def split_fields(line: str) -> str:
     )"""
 
 
+def ends_in_open_quote(line: str) -> str:
+    """True if the line's last field starts with a quote that the line does not close."""
+    return f"({line} RLIKE r'{_ENDS_IN_OPEN_QUOTE}')"
+
+
 def unquote(field: str) -> str:
     """The text of a field: enclosing quotes go, and doubled quotes between them become one."""
     return f"""IF(

@@ -14,7 +14,14 @@ from casewatch.functions.sql import named
 from casewatch.jobs.merge import insert_unseen
 from casewatch.jobs.tables import CASES, LOAD_LOG, REJECTED_LINES
 from casewatch.scratch import staged, write_and_read
-from casewatch.sources.extracts import ENCODING, OVER_LONG, Extracts, has_names, list_extracts
+from casewatch.sources.extracts import (
+    DIALECT,
+    OVER_LONG,
+    Dialect,
+    Extracts,
+    has_names,
+    list_extracts,
+)
 from casewatch.sources.store import Changes, Store
 
 log = logging.getLogger(__name__)
@@ -24,7 +31,7 @@ PIECE_BYTES = 2 * 1024**4
 
 
 def load_folder(
-    folder: str, store: Store, piece_bytes: int = PIECE_BYTES, encoding: str = ENCODING
+    folder: str, store: Store, piece_bytes: int = PIECE_BYTES, dialect: Dialect = DIALECT
 ) -> DataFrame:
     """Add the unseen cases of a folder's extracts to the case table; return this run's audit.
 
@@ -32,13 +39,13 @@ def load_folder(
     stopped when it is run again.
     """
     before = store.snapshot()
-    for piece in load_pieces(folder, store, piece_bytes, encoding):
+    for piece in load_pieces(folder, store, piece_bytes, dialect):
         log.info("committed %d files, up to %s", len(piece), piece[-1].name)
     return store.snapshot().read_beyond(LOAD_LOG, before)
 
 
 def load_pieces(
-    folder: str, store: Store, piece_bytes: int = PIECE_BYTES, encoding: str = ENCODING
+    folder: str, store: Store, piece_bytes: int = PIECE_BYTES, dialect: Dialect = DIALECT
 ) -> Iterator[Sequence[FileInfo]]:
     """Load a folder in name order, in pieces of about ``piece_bytes``; yield each once committed.
 
@@ -56,7 +63,7 @@ def load_pieces(
             changes.create(CASES)
     for piece in _pieces(pending, piece_bytes):
         with store.commit() as changes:
-            load_extracts(Extracts.from_files(store.spark, piece, encoding), changes)
+            load_extracts(Extracts.from_files(store.spark, piece, dialect), changes)
             changes.progress.update({file.path: _fingerprint(file) for file in piece})
         yield piece
 

@@ -1,21 +1,47 @@
-"""Putting named files into a folder: from an archive of their lines, or from their urls."""
+"""Putting files into a folder: from rows, from an archive of their lines, or from their urls."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.folders import Folder, OwnFolder
 from casewatch.functions.sql import literal
 from casewatch.operators.joins import lookup_join
 from casewatch.scratch import materialize
+from casewatch.sources.datasets import SCHEMAS
 from casewatch.sources.extracts import ENCODING
 
 # Saves each (file_name, url) in a folder, and returns (file_name, url, error) for all of them.
 Fetcher = Callable[[DataFrame, str], DataFrame]
 
 
+def folder_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a download folder, in the shape of ``local_files``; none if it is absent."""
+    files = Folder(spark, folder).files()
+    columns = {
+        "file_name": pa.array([file.name for file in files], pa.string()),
+        "size_bytes": pa.array([file.size_bytes for file in files], pa.int64()),
+        "modified_at": pa.array([file.modified_ms * 1000 for file in files], pa.timestamp("us")),
+    }
+    return spark.createDataFrame(pa.table(columns), SCHEMAS["local_files"])
+
+
+def write_extracts(rows: DataFrame, folder: str, encoding: str = ENCODING) -> None:
+    """Write rows to a new folder of extracts, quoting the fields that need it."""
+    rows.toDF(*(name.upper() for name in rows.columns)).write.csv(
+        folder,
+        header=True,
+        sep=";",
+        escape='"',
+        encoding=encoding,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
+
+
 def write_files(lines: DataFrame, folder: str, encoding: str = ENCODING) -> None:
     """Write (``source_file``, ``line_no``, ``line_text``) rows as the files that they name.
 

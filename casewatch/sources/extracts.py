@@ -11,15 +11,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casewatch.folders import FileInfo, Folder, literal_path
 from casewatch.functions.delimited import is_blank, split_fields, unquote
 from casewatch.functions.parsing import present
 from casewatch.functions.sql import literal, literals, named, over
 from casewatch.operators.dedupe import first_per_key
 from casewatch.operators.frames import empty_frame, evaluate_once
 from casewatch.operators.joins import lookup_join
-from casewatch.sources.datasets import SCHEMAS
-from casewatch.folders import FileInfo, Folder, literal_path
 from casewatch.scratch import materialize, work_folder
+from casewatch.sources.datasets import SCHEMAS
+from casewatch.sources.multiline import join_quoted_lines
 
 ENCODING = "ISO-8859-1"
 SUFFIX = ".csv"
@@ -30,6 +31,21 @@ OVER_LONG = "seen_fields > expected_fields"
 _UNHIDDEN = "casewatch-unhidden-copy-of-"
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """How extracts are written.
+
+    With ``multiline``, a quoted field of a data line may hold line breaks, which read as line
+    feeds. That costs a shuffle of the text, and a quote left open swallows the lines after it.
+    """
+
+    encoding: str = ENCODING
+    multiline: bool = False
+
+
+DIALECT = Dialect()
+
+
 @dataclass(frozen=True)
 class Extracts:
     """A set of extracts.
@@ -52,22 +68,22 @@ class Extracts:
         return cls(lines, materialize(_headers(lines)))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, encoding: str = ENCODING) -> Extracts:
+    def from_folder(cls, spark: SparkSession, folder: str, dialect: Dialect = DIALECT) -> Extracts:
         """The extracts that lie directly in a folder."""
-        return cls.from_files(spark, list_extracts(spark, folder), encoding)
+        return cls.from_files(spark, list_extracts(spark, folder), dialect)
 
     @classmethod
     def from_files(
-        cls, spark: SparkSession, files: Sequence[FileInfo], encoding: str = ENCODING
+        cls, spark: SparkSession, files: Sequence[FileInfo], dialect: Dialect = DIALECT
     ) -> Extracts:
         """The given files, whose names must differ."""
         if not files:
             return cls.from_lines(empty_frame(spark, SCHEMAS["extract_lines"]))
         text = spark.read.text([literal_path(_readable_path(spark, file)) for file in files])
-        return cls.from_splits(with_splits(text), encoding)
+        return cls.from_splits(with_splits(text), dialect)
 
     @classmethod
-    def from_splits(cls, text: DataFrame, encoding: str = ENCODING) -> Extracts:
+    def from_splits(cls, text: DataFrame, dialect: Dialect = DIALECT) -> Extracts:
         """Number the lines of whole files that were scanned through ``with_splits``.
 
         A first pass, which parses nothing, counts the lines of each split and notes its first
@@ -75,18 +91,23 @@ class Extracts:
         """
         scanned = text.selectExpr("*", "monotonically_increasing_id() AS id")
         splits = materialize(_index_splits(scanned))
-        decoded = f"decode(CAST(value AS BINARY), {literal(encoding)}) AS line_text"
-        openings = splits.where("opening IS NOT NULL").select("source_file", "shift", "opening.*")
-        headers = _headers(openings.selectExpr("source_file", "id + shift AS line_no", decoded))
-
+        decoded = f"decode(CAST(value AS BINARY), {literal(dialect.encoding)}) AS line_text"
         line_no = """IF(
             id BETWEEN first_id AND last_id,
             id + shift,
             raise_error(concat(file, ' changed or was split differently while being read'))
         ) AS line_no"""
         located = lookup_join(scanned, splits.drop("opening"), ["file", "split_start"], "left")
-        lines = located.where(f"NOT {is_blank('value')}")
-        return cls(lines.selectExpr("source_file", line_no, decoded), materialize(headers))
+        if dialect.multiline:
+            joined = join_quoted_lines(located.selectExpr("source_file", line_no, decoded))
+            lines = joined.where(f"NOT {is_blank('line_text')}")
+        else:
+            filled = located.where(f"NOT {is_blank('value')}")
+            lines = filled.selectExpr("source_file", line_no, decoded)
+
+        openings = splits.where("opening IS NOT NULL").select("source_file", "shift", "opening.*")
+        headers = _headers(openings.selectExpr("source_file", "id + shift AS line_no", decoded))
+        return cls(lines, materialize(headers))
 
     def data_lines(self, names: Sequence[str] = ()) -> DataFrame:
         """The lines after each header, split into ``fields`` that are still quoted.

@@ -1,41 +1,85 @@
-"""Extracts whose quoted fields may span several lines."""
+"""Records whose quoted fields span several lines.
+
+Spark's ``multiLine`` option reads each file in one task. Here files stay splittable: all that a
+line needs to know of the lines before it is whether they left a quote open, and that one bit can
+be carried from block to block.
+"""
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
-
-from casewatch.folders import literal_path
-from casewatch.functions.parsing import present
-from casewatch.functions.sql import identifier, named
-from casewatch.sources.extracts import ENCODING, Extracts, column_names, list_extracts
-
-_DIALECT = {
-    "header": True,
-    "sep": ";",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-
-def write_extracts(rows: DataFrame, folder: str, encoding: str = ENCODING) -> None:
-    """Write rows to a new folder of extracts, quoting the fields that need it."""
-    with_header = rows.toDF(*(name.upper() for name in rows.columns))
-    with_header.write.options(**_DIALECT, encoding=encoding).csv(folder)
-
-
-def read_multiline_extracts(spark: SparkSession, folder: str, encoding: str = ENCODING) -> DataFrame:
-    """All records of a folder as text columns aligned by name, with missing values as null."""
-    files = list_extracts(spark, folder)
-    paths = {file.name: literal_path(file.path) for file in files}
-    headers = Extracts.from_files(spark, files, encoding).headers
-    scans = []
-    for names, sharing in headers.groupBy("names").agg(*named(files="collect_list(source_file)")).collect():
-        columns = column_names(names)
-        schema = ", ".join(f"{identifier(column)} string" for column in columns)
-        reader = spark.read.options(**_DIALECT, encoding=encoding, multiLine=True).schema(schema)
-        scan = reader.csv([paths[name] for name in sharing])
-        scans.append(scan.select(*named(**{name: present(identifier(name)) for name in columns})))
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from casewatch.functions.delimited import ends_in_open_quote
+from casewatch.functions.sql import named, over
+from casewatch.scratch import materialize
+
+BLOCK_LINES = 20_000
+
+
+def join_quoted_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Join the lines of each record with line feeds, under the ``line_no`` of the first.
+
+    ``lines`` must hold whole files, blank lines included, and is read twice.
+    """
+    continued = """concat('"', line_text)"""
+    marked = lines.select(
+        "source_file",
+        "line_no",
+        "line_text",
+        *named(
+            block=f"line_no DIV {block_lines}",
+            # Whether the line ends inside quotes if it starts outside them, and if inside.
+            opens=f"""contains(line_text, '"') AND {ends_in_open_quote("line_text")}""",
+            stays=f"""NOT contains(line_text, '"') OR {ends_in_open_quote(continued)}""",
+        ),
+    )
+    block = ["source_file", "block"]
+    carried = marked.unionByName(_carried_quotes(marked), allowMissingColumns=True)
+    traced = _trace(carried, block, "line_no NULLS FIRST").where("line_no IS NOT NULL")
+    pieces = materialize(_glue(traced, block))
+
+    at_border = "starts_inside OR ends_inside"
+    rejoined = _glue(pieces.where(at_border), ["source_file"])
+    whole = pieces.where(f"NOT ({at_border})").unionByName(rejoined)
+    return whole.select("source_file", "line_no", "line_text")
+
+
+def _carried_quotes(marked: DataFrame) -> DataFrame:
+    """A row that opens a quote, for the top of each block that starts inside one."""
+    blocks = marked.groupBy("source_file", "block").agg(
+        *named(
+            settled="max(IF(opens = stays, line_no, NULL))",
+            flips="collect_list(IF(opens, line_no, NULL))",
+        )
+    )
+    opens = "size(filter(flips, flip -> settled IS NULL OR flip >= settled)) % 2 = 1"
+    as_lines = blocks.select("*", *named(opens=opens, stays=f"({opens}) <> (settled IS NULL)"))
+    inside = _trace(as_lines, ["source_file"], "block").where("starts_inside")
+    return inside.selectExpr("source_file", "block", "true AS opens", "true AS stays")
+
+
+def _trace(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """Add ``starts_inside`` and ``ends_inside`` to a sequence that starts outside quotes.
+
+    A row with equal ``opens`` and ``stays`` settles the state whatever came before. From the last
+    such row on, each row that ``opens`` flips it.
+    """
+    so_far = over(by, order, "ROWS UNBOUNDED PRECEDING")
+    counted = rows.selectExpr("*", f"sum(int(opens)) {so_far} AS flipped")
+    void = f"coalesce(max(IF(opens = stays, flipped - int(opens), NULL)) {so_far}, 0)"
+    ended = counted.selectExpr("*", f"(flipped - {void}) % 2 = 1 AS ends_inside")
+    return ended.selectExpr("*", f"lag(ends_inside, 1, false) {over(by, order)} AS starts_inside")
+
+
+def _glue(pieces: DataFrame, by: Sequence[str]) -> DataFrame:
+    so_far = over(by, "line_no", "ROWS UNBOUNDED PRECEDING")
+    numbered = pieces.selectExpr("*", f"sum(int(NOT starts_inside)) {so_far} AS record")
+    glued = {
+        "line_no": "min(line_no)",
+        "line_text": r"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n')",
+        "starts_inside": "bool_and(starts_inside)",
+        "ends_inside": "bool_and(ends_inside)",
+    }
+    return numbered.groupBy(*by, "record").agg(*named(**glued)).select("source_file", *glued)

@@ -13,13 +13,13 @@ from casewatch.jobs.tables import CASES
 from casewatch.operators.dedupe import last_per_key
 from casewatch.operators.joins import stored_matches
 from casewatch.scratch import materialize
-from casewatch.sources.extracts import ENCODING, SUFFIX, Extracts, with_splits
+from casewatch.sources.extracts import DIALECT, SUFFIX, Dialect, Extracts, with_splits
 from casewatch.sources.store import Changes, Store
 from casewatch.streaming.runner import FILES_PER_BATCH, store_writer
 
 
 def ingest_extracts(
-    folder: str, store: Store, files_per_batch: int = FILES_PER_BATCH, encoding: str = ENCODING
+    folder: str, store: Store, files_per_batch: int = FILES_PER_BATCH, dialect: Dialect = DIALECT
 ) -> DataStreamWriter:
     """Watch a folder and load each extract that arrives, just as the batch loader would.
 
@@ -32,7 +32,7 @@ def ingest_extracts(
     )
 
     def load(batch: DataFrame, changes: Changes) -> None:
-        load_extracts(Extracts.from_splits(batch, encoding), changes)
+        load_extracts(Extracts.from_splits(batch, dialect), changes)
 
     return store_writer(with_splits(text), store, "ingest_extracts", load)
 
