@@ -83,9 +83,10 @@ def trend_change_points(
     """The weeks at which a state's trend turns between ``rising``, ``steady`` and ``falling``.
 
     A week's trend is the slope through the ``reach`` weeks on either side of it. It counts as
-    rising or falling if the slope exceeds both ``min_growth_pct`` of the level per week and twice
-    what Poisson noise explains. A trend must hold for ``min_weeks`` to make a turn. The table's
-    unfinished last week is left out, since it would always look like a fall.
+    rising or falling if the slope exceeds both ``min_growth_pct`` of the level per week and two
+    standard errors of Poisson noise. Over hundreds of weeks noise does that too, so such a spell
+    must also reach three standard errors once. A trend must hold for ``min_weeks`` to make a turn.
+    The table's unfinished last week is left out, since it would always look like a fall.
     """
     weekly = materialize(state_counts(cases.where("state IS NOT NULL"), "week"))
     spanned = with_totals(weekly, open_week="max(week)")
@@ -102,14 +103,16 @@ def trend_change_points(
             spread=f"regr_sxx(cases, {time}) {near}",
         ),
     )
-    threshold = f"greatest({min_growth_pct} / 100 * level, 2 * sqrt(try_divide(level, spread)))"
-    trend = f"IF(abs(slope) > {threshold}, IF(slope > 0, 'rising', 'falling'), 'steady') AS trend"
+    error = "sqrt(try_divide(level, spread))"
+    moving = f"abs(slope) > greatest({min_growth_pct} / 100 * level, 2 * {error})"
+    lean = f"IF({moving}, IF(slope > 0, 'rising', 'falling'), 'steady') AS lean"
     spells = (
-        with_runs(fitted.selectExpr("*", trend), "week", ["state", "trend"], max_gap_days=7)
-        .groupBy("state", "trend", "run")
+        with_runs(fitted.selectExpr("*", lean), "week", ["state", "lean"], max_gap_days=7)
+        .groupBy("state", "lean", "run")
         .agg(
             *named(
                 weeks="count(*)",
+                trend=f"IF(bool_or(abs(slope) > 3 * {error}), lean, 'steady')",
                 weekly_cases="min_by(level, week)",
                 weekly_growth_pct="coalesce(try_divide(sum(slope), sum(level)), 0) * 100",
                 week="min(week)",
@@ -118,5 +121,6 @@ def trend_change_points(
         .where(f"weeks >= {min_weeks}")
     )
     previous = f"lag(trend) {over(BY_STATE, 'week')} AS previous_trend"
-    turns = spells.selectExpr("state", "week", previous, "trend", "weekly_cases", "weekly_growth_pct")
-    return turns.where("trend <> previous_trend")
+    return spells.selectExpr(
+        "state", "week", previous, "trend", "weekly_cases", "weekly_growth_pct"
+    ).where("trend <> previous_trend")

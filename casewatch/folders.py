@@ -38,6 +38,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def encoded_path(self) -> str:
+        """The path without scheme and host, percent-encoded as scans report it."""
+        return self._new_path(self.path).toUri().getRawPath()
+
     def create(self) -> None:
         """Make the folder and its parents, if absent."""
         self._fs.mkdirs(self._new_path(self.path))

@@ -16,6 +16,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from casewatch.cases import AGE, AGE_PARTS, ICU_DATES, STAY_DAYS, first_rows
 from casewatch.codebook import SIGNS
@@ -65,8 +66,10 @@ def icu_stay(raw: DataFrame) -> ModelResult:
     )
     plausible = examples.where(f"split = 'train' AND stay_days <= {PLAUSIBLE_STAY_DAYS}")
     training = plausible.selectExpr("features", "ln(stay_days) AS label")
-    model = _fit(LinearRegression(solver="l-bfgs"), training)
-    scored = model.transform(examples) if model else examples.selectExpr("*", "0D AS prediction")
+    if size := training.count():
+        scored = _fit(LinearRegression(solver="l-bfgs"), training, size).transform(examples)
+    else:
+        scored = examples.selectExpr("*", "0D AS prediction")
     predictions = materialize(
         scored.selectExpr("case_id", "split", "stay_days", "exp(prediction) AS predicted_days")
     )
@@ -116,23 +119,19 @@ def _examples(cases: DataFrame, target: str, value: str, more: Mapping[str, str]
     return materialize(hashed.selectExpr("case_id", target, split, "features"))
 
 
-def _fit(estimator: Estimator, training: DataFrame) -> Model | None:
-    """The fitted model, or None if there is nothing to learn from."""
-    size = training.count()
-    if size == 0:
-        return None
-    estimator.setParams(regParam=_PRIOR_CASES / size, tol=1e-4)
-    return estimator.fit(training)
+def _fit(estimator: Estimator, training: DataFrame, size: int) -> Model:
+    return estimator.setParams(regParam=_PRIOR_CASES / size, tol=1e-4).fit(training)
 
 
 def _class_probabilities(examples: DataFrame, label: str, classes: int) -> DataFrame:
-    """Add ``probabilities``, one per class. Without training cases all classes are equal."""
-    labelled = examples.selectExpr("*", f"double({label}) AS label").withMetadata(
-        "label", {"ml_attr": {"type": "nominal", "num_vals": classes}}
-    )
-    model = _fit(LogisticRegression(), labelled.where("split = 'train'"))
-    if model is None:
-        return examples.selectExpr("*", f"array_repeat(1 / {classes}, {classes}) AS probabilities")
+    """Add ``probabilities``, one per class. They are constant unless two classes were seen."""
+    labelled = examples.where("split = 'train'").selectExpr("features", f"double({label}) AS label")
+    sizes = dict(labelled.groupBy("label").count().collect())
+    if len(sizes) < 2:
+        shares = (float(index in sizes) if sizes else 1 / classes for index in range(classes))
+        return examples.withColumn("probabilities", F.lit(list(shares)))
+    training = labelled.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": classes}})
+    model = _fit(LogisticRegression(), training, sum(sizes.values()))
     return model.transform(examples).withColumn("probabilities", vector_to_array("probability"))
 
 

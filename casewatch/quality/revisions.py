@@ -48,7 +48,7 @@ def reissue_changes(raw: DataFrame) -> DataFrame:
     Each row is sent to the comparison with the issue before and the one after, if they exist, so
     all comparisons share one shuffle and a series that was issued once never enters it.
     """
-    names = sorted(raw_fields(raw))
+    names = sorted(set(raw_fields(raw)) - {"nu_notific"})
     content = f"array({', '.join(map(identifier, names))})"
     rows = keyed_rows(raw, FILE_ORDER, content=content)
     sides = lookup_join(rows, materialize(_comparisons(raw)), ["source_file"])

@@ -120,7 +120,7 @@ class Changes(Snapshot):
             matches = located.join(keys, keys.columns, "left_semi").select("file").distinct()
             touched = {row.file for row in matches.collect()}
             others = self._scan(table, sorted(touched)).join(keys, keys.columns, "left_anti")
-            rows = rows.unionByName(others, allowMissingColumns=True)
+            rows = others.unionByName(rows, allowMissingColumns=True)
             self.files[table.name] = [file for file in stored if file not in touched]
         self.append(table, rows)
 

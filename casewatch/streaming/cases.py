@@ -15,7 +15,7 @@ from casewatch.operators.joins import stored_matches
 from casewatch.scratch import materialize
 from casewatch.sources.extracts import DIALECT, SUFFIX, Dialect, Extracts, with_splits
 from casewatch.sources.store import Changes, Store
-from casewatch.streaming.runner import FILES_PER_BATCH, store_writer
+from casewatch.streaming.runner import FILES_PER_BATCH, file_reader, store_writer
 
 
 def ingest_extracts(
@@ -26,10 +26,11 @@ def ingest_extracts(
     Files must arrive whole and under a new name; one that starts with ``_`` or ``.`` is taken to
     be still on its way. The case table itself is the record of seen keys.
     """
-    reader = store.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    text = reader.option("maxFileAge", "36500d").text(
-        f"{literal_path(Folder(store.spark, folder).path)}/*{SUFFIX}"
-    )
+    inbox = Folder(store.spark, folder)
+    matches = file_reader(store.spark, files_per_batch).text(f"{literal_path(inbox.path)}/*{SUFFIX}")
+    # The pattern also matches subfolders with such a name, whose files are not extracts.
+    own_path = f"concat({literal(inbox.encoded_path())}, '/', _metadata.file_name)"
+    text = matches.where(f"endswith(_metadata.file_path, {own_path})")
 
     def load(batch: DataFrame, changes: Changes) -> None:
         load_extracts(Extracts.from_splits(batch, dialect), changes)

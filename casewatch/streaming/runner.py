@@ -6,7 +6,7 @@ import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from casewatch.sources.store import Changes, Store
@@ -14,6 +14,11 @@ from casewatch.sources.store import Changes, Store
 FILES_PER_BATCH = 1000
 
 
+def file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files that takes them however old their modification time is."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def read_feed(
     spark: SparkSession,
     folder: str,
@@ -21,8 +26,7 @@ def read_feed(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    return file_reader(spark, files_per_batch).schema(schema).parquet(folder)
 
 
 def store_writer(
