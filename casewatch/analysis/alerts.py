@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from casewatch.analysis.series import BY_STATE, case_counts, known_state_counts
 from casewatch.cases import first_rows
-from casewatch.codebook import DIED
+from casewatch.codebook import died
+from casewatch.functions.columns import sum_if, sums
 from casewatch.functions.dates import weeks_between
 from casewatch.functions.rates import growth_percent
-from casewatch.functions.sql import named, over
 from casewatch.operators.frames import with_totals
-from casewatch.operators.series import ALL, bucket_counts, sum_between, with_runs
+from casewatch.operators.series import sum_between, with_runs
 from casewatch.scratch import materialize
 
+_BY_MUNICIPALITY = ("municipality_code",)
+
 
 def outbreak_alerts(
     raw: DataFrame, baseline_weeks: int = 8, deviations: int = 3, min_cases: int = 5
@@ -22,53 +26,48 @@ def outbreak_alerts(
     The test, cases > mean + deviations * sd, is squared out and done in whole numbers, so a week
     exactly on the limit never raises an alert through floating-point error.
     """
-    by, n = ["municipality_code"], baseline_weeks
-    cases = first_rows(raw, "notified_on", "home_code").where("home_code IS NOT NULL")
-    weekly = bucket_counts(
-        cases.withColumnRenamed("home_code", *by), "notified_on", "week", by, cases=ALL
-    )
-    exact = "CAST(cases AS DECIMAL(13, 0))"
-    summed = with_totals(materialize(weekly), first_week="min(week)").select(
-        "*",
-        *named(
-            total=sum_between(exact, "week", by, 7 * n, 7),
-            squares=sum_between(f"{exact} * {exact}", "week", by, 7 * n, 7),
-        ),
-    )
-    excess, scatter = f"({n} * cases - total)", f"({n} * squares - total * total)"
-    alerts = summed.where(
-        f"cases >= {min_cases} AND datediff(week, first_week) >= {7 * n} AND {excess} > 0"
-        f" AND {n - 1} * {excess} * {excess} > {n * deviations**2} * {scatter}"
-    )
-    return alerts.selectExpr(
-        *by,
-        "week",
-        "cases",
-        f"CAST(total AS DOUBLE) / {n} AS baseline_mean",
-        f"sqrt(CAST({scatter} AS DOUBLE) / {n * (n - 1)}) AS baseline_sd",
+    by, n = _BY_MUNICIPALITY, baseline_weeks
+    residents = first_rows(raw, "notified_on", "home_code").withColumnRenamed("home_code", *by)
+    weekly = materialize(case_counts(residents.dropna(), "week", by))
+
+    cases, total = F.col("cases").cast("decimal(13, 0)"), F.col("total")
+    excess, scatter = n * cases - total, n * F.col("squares") - total * total
+    return (
+        with_totals(weekly, first_week=F.min("week"))
+        .withColumn("total", sum_between(cases, "week", by, 7 * n, 7))
+        .withColumn("squares", sum_between(cases * cases, "week", by, 7 * n, 7))
+        .where((cases >= min_cases) & (weeks_between("first_week", "week") >= n))
+        .where((excess > 0) & ((n - 1) * excess * excess > n * deviations**2 * scatter))
+        .select(
+            *weekly.columns,
+            (total.cast("double") / n).alias("baseline_mean"),
+            F.sqrt(scatter.cast("double") / (n * (n - 1))).alias("baseline_sd"),
+        )
     )
 
 
 def epidemic_waves(cases: DataFrame, factor: float = 1.5, min_weeks: int = 3) -> DataFrame:
     """Each state's runs of weeks above ``factor`` times its weekly mean, with peak and toll."""
-    by = ["state"]
-    located = cases.where("state IS NOT NULL")
-    weekly = materialize(bucket_counts(located, "notified_on", "week", by, cases=ALL, deaths=DIED))
-    spanned = with_totals(weekly, all_weeks=f"{weeks_between('min(week)', 'max(week)')} + 1")
-    flagged = spanned.selectExpr("*", f"cases * all_weeks > {factor} * sum(cases) {over(by)} AS high")
-    runs = with_runs(flagged.where("high"), "week", by, max_gap_days=7).groupBy(*by, "run")
-    waves = runs.agg(
-        *named(
-            weeks="count(*)",
-            start_week="min(week)",
-            end_week="max(week)",
-            cases="sum(cases)",
-            deaths="sum(deaths)",
-            peak_week="min(struct(-cases, week)).week",
-            peak_cases="max(cases)",
+    weekly = materialize(known_state_counts(cases, "week", deaths=died()))
+    high = (
+        with_totals(weekly, all_weeks=weeks_between(F.min("week"), F.max("week")) + 1)
+        .withColumn("all_cases", F.sum("cases").over(Window.partitionBy("state")))
+        .where(F.col("cases") * F.col("all_weeks") > factor * F.col("all_cases"))
+    )
+    return (
+        with_runs(high, "week", BY_STATE, max_gap_days=7)
+        .groupBy("state", "run")
+        .agg(
+            F.count("*").alias("weeks"),
+            F.min("week").alias("start_week"),
+            F.max("week").alias("end_week"),
+            *sums("cases", "deaths"),
+            F.min_by("week", F.struct(-F.col("cases"), "week")).alias("peak_week"),
+            F.max("cases").alias("peak_cases"),
         )
+        .where(F.col("weeks") >= min_weeks)
+        .drop("run", "weeks")
     )
-    return waves.where(f"weeks >= {min_weeks}").drop("run", "weeks")
 
 
 def growth_alerts(daily: DataFrame, min_growth_pct: int = 10) -> DataFrame:
@@ -77,26 +76,28 @@ def growth_alerts(daily: DataFrame, min_growth_pct: int = 10) -> DataFrame:
     ``daily`` holds materialised ``state``, ``date`` and ``cases``. Each count is credited to the
     fourteen dates that look back on it, which also covers the dates without cases.
     """
-    credited = with_totals(daily, latest="max(date)").selectExpr(
-        "*", "explode(sequence(0, 13)) AS age"
-    )
-    windows = (
-        credited.where("date_add(date, age) <= latest")
-        .groupBy("state", *named(date="date_add(date, age)"))
+    age, recent, previous = F.col("age"), F.col("recent_cases"), F.col("previous_cases")
+    return (
+        with_totals(daily, latest=F.max("date"))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(13))))
+        .withColumn("date", F.date_add("date", age))
+        .where(F.col("date") <= F.col("latest"))
+        .groupBy("state", "date")
         .agg(
-            *named(
-                recent_cases="sum(IF(age < 7, cases, 0))", previous_cases="sum(IF(age < 7, 0, cases))"
-            )
+            sum_if(age < 7, F.col("cases")).alias("recent_cases"),
+            sum_if(age >= 7, F.col("cases")).alias("previous_cases"),
         )
+        .where((previous > 0) & (100 * recent >= (100 + min_growth_pct) * previous))
+        .withColumn("growth_pct", growth_percent(recent, previous))
     )
-    growing = f"previous_cases > 0 AND 100 * recent_cases >= {100 + min_growth_pct} * previous_cases"
-    growth = growth_percent("recent_cases", "previous_cases")
-    return windows.where(growing).selectExpr("*", f"{growth} AS growth_pct")
 
 
 def case_clusters(daily: DataFrame, max_gap_days: int = 7, min_cases: int = 2) -> DataFrame:
     """Chains of cases in one municipality, from ``municipality_code``, ``date`` and ``cases``."""
-    by = ["municipality_code"]
-    chains = with_runs(daily, "date", by, max_gap_days).groupBy(*by, "run")
-    clusters = chains.agg(*named(first_date="min(date)", last_date="max(date)", cases="sum(cases)"))
-    return clusters.where(f"cases >= {min_cases}").drop("run")
+    return (
+        with_runs(daily, "date", _BY_MUNICIPALITY, max_gap_days)
+        .groupBy(*_BY_MUNICIPALITY, "run")
+        .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"), *sums("cases"))
+        .where(F.col("cases") >= min_cases)
+        .drop("run")
+    )

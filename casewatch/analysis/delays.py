@@ -2,29 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from casewatch.cases import first_rows
-from casewatch.functions.dates import week_of, weeks_between, year_of
-from casewatch.functions.sql import named, over
+from casewatch.functions.columns import sum_if
+from casewatch.functions.dates import days_between, week_of, weeks_between, year_of
 from casewatch.operators.frames import with_totals
 from casewatch.scratch import materialize
 
+_PERCENTILES = (50, 90, 99)
+
 
 def notification_delay_quantiles(raw: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Percentiles of the days from first symptoms to notification, by notifying state and year.
 
     They come from mergeable summaries and are within about ``1 / accuracy`` of the true rank.
     """
-    cases = first_rows(raw, "care_state", "onset_on", "notified_on").where("notified_on >= onset_on")
-    delay = "CAST(datediff(notified_on, onset_on) AS BIGINT)"
-    quantiles = f"percentile_approx({delay}, array(0.5, 0.9, 0.99), {accuracy})"
-    return cases.groupBy(*named(state="care_state", year=year_of("notified_on"))).agg(
-        *named(
-            cases="count(*)",
-            p50_days=f"{quantiles}[0]",
-            p90_days=f"{quantiles}[1]",
-            p99_days=f"{quantiles}[2]",
+    delay = days_between("onset_on", "notified_on")
+    quantiles = F.percentile_approx(delay, [p / 100 for p in _PERCENTILES], accuracy)
+    return (
+        first_rows(raw, "care_state", "onset_on", "notified_on")
+        .where(delay >= 0)
+        .groupBy(F.col("care_state").alias("state"), year_of("notified_on").alias("year"))
+        .agg(
+            F.count("*").alias("cases"),
+            *(quantiles[index].alias(f"p{p}_days") for index, p in enumerate(_PERCENTILES)),
         )
     )
 
@@ -35,23 +38,32 @@ def nowcast_recent_weeks(raw: DataFrame, weeks: int = 12) -> DataFrame:
     This is the chain-ladder method: older weeks show by what factor a count grows from one week
     of delay to the next, and a recent week gets the factors of all the steps it has yet to take.
     """
-    cases = first_rows(raw, "state", "notified_on", "entered_on").where("entered_on >= notified_on")
-    triangle = cases.groupBy(
-        "state", *named(week=week_of("notified_on"), entry_week=week_of("entered_on"))
-    ).agg(*named(cases="count(*)"))
-    cells = with_totals(materialize(triangle), today="max(entry_week)").select(
-        "*", *named(age=weeks_between("week", "today"), delay=weeks_between("week", "entry_week"))
+    triangle = materialize(
+        first_rows(raw, "state", "notified_on", "entered_on")
+        .where(F.col("entered_on") >= F.col("notified_on"))
+        .withColumns({"week": week_of("notified_on"), "entry_week": week_of("entered_on")})
+        .groupBy("state", "week", "entry_week")
+        .count()
     )
-    entered = {f"within_{d}": f"sum(IF(delay <= {d}, cases, 0))" for d in range(weeks + 1)}
-    by_week = cells.groupBy("state", "week", "age").agg(*named(reported="sum(cases)", **entered))
-
-    def factor(step: int) -> str:
-        after, before = (
-            f"sum(IF(age > {step}, within_{delay}, 0)) {over(['state'])}"
-            for delay in (step + 1, step)
+    cases, step, age = F.col("count"), F.col("step"), F.col("age")
+    delay = weeks_between("week", "entry_week")
+    steps = (
+        with_totals(triangle, today=F.max("entry_week"))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
+        .groupBy("state", "week", weeks_between("week", "today").alias("age"), step)
+        .agg(
+            F.sum(cases).alias("reported"),
+            sum_if(delay <= step, cases).alias("before"),
+            sum_if(delay <= step + 1, cases).alias("after"),
         )
-        return f"IF(age <= {step}, coalesce(try_divide({after}, {before}), 1), 1)"
-
-    estimated = " * ".join(["reported", *map(factor, range(weeks))])
-    scaled = by_week.selectExpr("state", "week", "age", "reported", f"{estimated} AS estimated")
-    return scaled.where(f"age < {weeks}").drop("age")
+    )
+    before, after = (
+        F.sum(F.when(age > step, F.col(name))).over(Window.partitionBy("state", step))
+        for name in ("before", "after")
+    )
+    return (
+        steps.withColumn("factor", F.coalesce(F.try_divide(after, before), F.lit(1.0)))
+        .where(age <= step)
+        .groupBy("state", "week", "reported")
+        .agg((F.col("reported") * F.product("factor")).alias("estimated"))
+    )

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from casewatch.cases import first_rows
 from casewatch.codebook import FEMALE, MALE
-from casewatch.functions.sql import named, over
 from casewatch.operators.graph import component_labels
 from casewatch.operators.series import with_runs
 from casewatch.scratch import materialize
@@ -22,20 +22,21 @@ def link_patient_episodes(raw: DataFrame, max_gap_days: int = 14) -> DataFrame:
     the least case of its run, which connects the same cases with two edges per case at most.
     """
     cases = materialize(first_rows(raw, "sex", "born_on", "notified_on", "home_code", "care_code"))
-    block = ["sex", "born_on", "role", "place"]
+    block = ["born_on", "place", "role", "male"]
     day = [*block, "notified_on"]
     visits = (
-        cases.where(f"{MALE} OR {FEMALE}")
-        .selectExpr("*", "posexplode(array(home_code, care_code)) AS (role, place)")
+        cases.where(F.col("sex").isin(MALE, FEMALE))
+        .withColumn("male", F.col("sex") == MALE)
+        .select("*", F.posexplode(F.array("home_code", "care_code")).alias("role", "place"))
         .select("case_id", *day)
         .dropna()
     )
-    days = visits.groupBy(*day).agg(*named(least="min(case_id)", cases="count(*)"))
-    run = over([*block, "run"])
-    runs = with_runs(days, "notified_on", block, max_gap_days).selectExpr(
-        *day, f"min(least) {run} AS dst", f"sum(cases) {run} AS run_cases"
+    days = visits.groupBy(*day).agg(F.min("case_id").alias("least"), F.count("*").alias("cases"))
+    run = Window.partitionBy(*block, "run")
+    runs = with_runs(days, "notified_on", block, max_gap_days).select(
+        *day, F.min("least").over(run).alias("dst"), F.sum("cases").over(run).alias("cases")
     )
-    shared_runs = materialize(runs.where("run_cases > 1"))
-    edges = visits.join(shared_runs, day).selectExpr("case_id AS src", "dst")
-    labels = component_labels(cases.selectExpr("case_id AS node"), edges)
+    shared_runs = materialize(runs.where(F.col("cases") > 1))
+    edges = visits.join(shared_runs, day).select(F.col("case_id").alias("src"), "dst")
+    labels = component_labels(cases.select(F.col("case_id").alias("node")), edges)
     return labels.toDF("case_id", "episode_id", "episode_cases")

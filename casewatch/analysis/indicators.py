@@ -8,56 +8,65 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from casewatch.cases import ICU_DATES, STAY_DAYS, first_rows, read_attributes
-from casewatch.codebook import COVID_VACCINATED, DIED, IN_ICU
+from casewatch.analysis.series import case_counts
+from casewatch.cases import ICU_DATES, first_rows, read_attributes, stay_days
+from casewatch.codebook import died, is_yes
+from casewatch.functions.columns import array_sum, named, or_zero
 from casewatch.functions.dates import year_of
 from casewatch.functions.rates import growth_percent, percent, percent_label
-from casewatch.functions.sql import named
-from casewatch.operators.series import ALL, bucket_counts, with_growth
+from casewatch.operators.series import with_growth
 
 GROWTH_DATES = 7
 
-# The additive counts from which every indicator follows.
-TALLIES = {
-    "cases": "count(*)",
-    "deaths": f"count_if({DIED})",
-    "icu_cases": f"count_if({IN_ICU})",
-    "vaccinated_cases": f"count_if({COVID_VACCINATED})",
-}
-
-# Aggregates over rows of tallies.
-RATES = {
-    "mortality_pct": percent("sum(deaths)", "sum(cases)"),
-    "icu_pct": percent("sum(icu_cases)", "sum(cases)"),
-    "vaccination_pct": percent("sum(vaccinated_cases)", "sum(cases)"),
-}
-TOTALS = {"deaths": "coalesce(sum(deaths), 0)", "total": "coalesce(sum(cases), 0)"}
-DATED_COUNTS = (
-    "collect_list(struct(notified_on AS date, cases)) FILTER (WHERE notified_on IS NOT NULL)"
-)
-
-
-def daily_tallies(cases: DataFrame, by: Sequence[str] = (), **more: str) -> DataFrame:
-    """The ``TALLIES``, and further aggregates, per date and group; undated cases form a row."""
-    return cases.groupBy("notified_on", *by).agg(*named(**TALLIES, **more))
+# The additive counts from which every indicator follows, and the rate that each gives.
+TALLIES = ("cases", "deaths", "icu_cases", "vaccinated_cases")
+RATES = {"mortality_pct": "deaths", "icu_pct": "icu_cases", "vaccination_pct": "vaccinated_cases"}
+INDICATORS = ("growth_pct", *RATES, "deaths", "total")
 
 
-def recent_growth(dated_counts: str) -> str:
-    """Growth from an array of (date, cases) in any order; null without two full periods."""
-    newest_first = f"sort_array({dated_counts}, false).cases"
-    recent, before = (
-        f"aggregate(slice({newest_first}, {start}, {GROWTH_DATES}), 0L, (total, n) -> total + n)"
-        for start in (1, GROWTH_DATES + 1)
-    )
-    return f"IF(size({dated_counts}) >= {2 * GROWTH_DATES}, {growth_percent(recent, before)}, NULL)"
+def tallies() -> list[Column]:
+    """Aggregates over cases: the ``TALLIES``."""
+    return [
+        F.count("*").alias("cases"),
+        F.count_if(died()).alias("deaths"),
+        F.count_if(is_yes("icu")).alias("icu_cases"),
+        F.count_if(is_yes("covid_vaccinated")).alias("vaccinated_cases"),
+    ]
+
+
+def rates_and_totals() -> list[Column]:
+    """Aggregates over rows of tallies: the ``RATES``, ``deaths`` and ``total``."""
+    total = F.sum("cases")
+    rates = [percent(F.sum(tally), total).alias(rate) for rate, tally in RATES.items()]
+    return [*rates, or_zero(F.sum("deaths")).alias("deaths"), or_zero(total).alias("total")]
+
+
+def dated_counts() -> Column:
+    """An aggregate over daily tallies: one small (date, cases) entry per date, in any order."""
+    date = F.col("notified_on")
+    return F.collect_list(F.when(date.isNotNull(), F.struct(date.alias("date"), "cases")))
+
 
+def recent_growth(counts: Column) -> Column:
+    """Growth from an array of ``dated_counts``; null without two full periods."""
+    newest_first = F.sort_array(counts, asc=False)["cases"]
+    recent = array_sum(F.slice(newest_first, 1, GROWTH_DATES))
+    before = array_sum(F.slice(newest_first, GROWTH_DATES + 1, GROWTH_DATES))
+    return F.when(F.size(counts) >= 2 * GROWTH_DATES, growth_percent(recent, before))
 
-def indicators_from_tallies(tallies: DataFrame, by: Sequence[str] = (), **more: str) -> DataFrame:
-    """One row of indicators per group. A group gathers one small entry per date, no more."""
-    growth = recent_growth(DATED_COUNTS)
-    return tallies.groupBy(*by).agg(*named(**more, growth_pct=growth, **RATES, **TOTALS))
+
+def daily_tallies(cases: DataFrame, by: Sequence[str] = (), **more: Column) -> DataFrame:
+    """The ``TALLIES``, and further aggregates, per date and group; undated cases form a row."""
+    return cases.groupBy("notified_on", *by).agg(*tallies(), *named(more))
+
+
+def indicators_from_tallies(daily: DataFrame, by: Sequence[str] = (), **more: Column) -> DataFrame:
+    """One row of ``INDICATORS``, after any further aggregates, per group of daily tallies."""
+    growth = recent_growth(dated_counts()).alias("growth_pct")
+    return daily.groupBy(*by).agg(*named(more), growth, *rates_and_totals())
 
 
 def headline_indicators(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -67,11 +76,13 @@ def headline_indicators(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def municipality_indicators(raw: DataFrame, municipalities: DataFrame) -> DataFrame:
     """The headline indicators of every notifying municipality, named from the register."""
-    cases = first_rows(raw, "care_code", "notified_on", "outcome", "icu", "covid_vaccinated")
     code = "municipality_code"
-    indicators = headline_indicators(cases.withColumnRenamed("care_code", code), [code])
-    named_places = indicators.join(municipalities, code, "left")
-    return named_places.select(code, "municipality_name", *indicators.columns[1:])
+    cases = first_rows(raw, "care_code", "notified_on", "outcome", "icu", "covid_vaccinated")
+    return (
+        headline_indicators(cases.withColumnRenamed("care_code", code), [code])
+        .join(municipalities, code, "left")
+        .select(code, "municipality_name", *INDICATORS)
+    )
 
 
 def indicator_cube(cases: DataFrame) -> DataFrame:
@@ -81,10 +92,13 @@ def indicator_cube(cases: DataFrame) -> DataFrame:
     ones. The finest cells are counted first, so only they are copied sixteen times.
     """
     dimensions = ["state", "year", "classification", "sex"]
-    cells = cases.groupBy("state", *named(year=year_of("notified_on")), "classification", "sex")
-    cube = cells.agg(*named(**TALLIES)).cube(*dimensions)
-    return cube.agg(*named(level="grouping_id()", **RATES, **TOTALS)).select(
-        "level", *dimensions, "total", "deaths", *RATES
+    return (
+        cases.withColumn("year", year_of("notified_on"))
+        .groupBy(*dimensions)
+        .agg(*tallies())
+        .cube(*dimensions)
+        .agg(F.grouping_id().alias("level"), *rates_and_totals())
+        .select("level", *dimensions, "total", "deaths", *RATES)
     )
 
 
@@ -93,20 +107,19 @@ def extract_indicators(raw: DataFrame) -> DataFrame:
 
     Unlike the headline rate, the ICU rate here is a share of the hospitalised.
     """
-    codes = ["outcome_code", "hospital_code", "icu_code", "covid_vaccine_code"]
-    rows = read_attributes(raw, ["source_file", *codes, *ICU_DATES])
+    answers = ["outcome", "hospitalised", "icu", "covid_vaccinated"]
+    rows = read_attributes(raw, ["source_file", *answers, *ICU_DATES])
+    total, in_hospital = F.count("*"), is_yes("hospitalised")
     shares = {
-        "mortality": ("count_if(outcome_code = 2)", "count(*)"),
-        "icu": ("count_if(hospital_code = 1 AND icu_code = 1)", "count_if(hospital_code = 1)"),
-        "vaccination": ("count_if(covid_vaccine_code = 1)", "count(*)"),
+        "mortality": (F.count_if(died()), total),
+        "icu": (F.count_if(in_hospital & is_yes("icu")), F.count_if(in_hospital)),
+        "vaccination": (F.count_if(is_yes("covid_vaccinated")), total),
     }
     return rows.groupBy("source_file").agg(
-        *named(
-            total="count(*)",
-            **{f"{name}_pct": percent(*counts) for name, counts in shares.items()},
-            mean_icu_days=f"avg({STAY_DAYS})",
-            **{f"{name}_label": percent_label(*counts) for name, counts in shares.items()},
-        )
+        total.alias("total"),
+        *(percent(*counts).alias(f"{name}_pct") for name, counts in shares.items()),
+        F.avg(stay_days()).alias("mean_icu_days"),
+        *(percent_label(*counts).alias(f"{name}_label") for name, counts in shares.items()),
     )
 
 
@@ -114,7 +127,8 @@ def extract_monthly_rates(raw: DataFrame) -> DataFrame:
     """Monthly growth and mortality within each raw file, repeats and bad keys included."""
     by = ["source_file"]
     rows = read_attributes(raw, [*by, "notified_on", "outcome"])
-    months = bucket_counts(rows, "notified_on", "month", by, cases=ALL, deaths=DIED)
-    return with_growth(months, "month", "cases", by).selectExpr(
-        *by, "month", "cases", "growth_pct", f"{percent('deaths', 'cases')} AS mortality_pct"
+    return (
+        with_growth(case_counts(rows, "month", by, deaths=died()), "month", "cases", by)
+        .withColumn("mortality_pct", percent("deaths", "cases"))
+        .drop("deaths")
     )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from casewatch.cases import ICU_DATES, STAY_DAYS, first_rows
-from casewatch.functions.sql import named, over
+from casewatch.cases import ICU_DATES, first_rows, stay_days
 from casewatch.operators.frames import with_totals
 from casewatch.operators.series import fill_gaps
 from casewatch.scratch import materialize
@@ -17,19 +17,26 @@ def icu_daily_census(raw: DataFrame) -> DataFrame:
     A stay is one arrival and one departure rather than a row per day, so a mistyped exit year
     costs no more than a short stay. The census is their running balance.
     """
-    cases = first_rows(raw, "care_state", "notified_on", *ICU_DATES)
-    moves = "array(struct(icu_from AS date, 1 AS move), struct(icu_until AS date, -1 AS move))"
     # A case without a stay keeps one row with a null date, since it may be the latest notified.
-    events = cases.selectExpr(
-        "care_state AS state", "notified_on", f"inline_outer(IF({STAY_DAYS} > 0, {moves}, NULL))"
+    moves = F.posexplode_outer(F.when(stay_days().isNotNull(), F.array(*ICU_DATES)))
+    days = materialize(
+        first_rows(raw, "care_state", "notified_on", *ICU_DATES)
+        .select("*", moves.alias("is_exit", "date"))
+        .groupBy(F.col("care_state").alias("state"), "date")
+        .agg(
+            F.count_if(F.col("is_exit") == 0).alias("admissions"),
+            F.count_if(F.col("is_exit") == 1).alias("exits"),
+            F.max("notified_on").alias("last_notified"),
+        )
     )
-    days = events.groupBy("state", "date").agg(
-        *named(balance="sum(move)", admissions="count_if(move = 1)", notified="max(notified_on)")
+    balance = F.sum(F.col("admissions") - F.col("exits"))
+    census = (
+        with_totals(days, today=F.max("last_notified"))
+        .where(F.col("date") <= F.col("today"))
+        .withColumn("patients", balance.over(Window.partitionBy("state").orderBy("date")))
     )
-    past = with_totals(materialize(days), today="max(notified)").where("date <= today")
-    census = past.selectExpr("*", f"sum(balance) {over(['state'], 'date')} AS patients")
     filled = fill_gaps(census, "date", "admissions", ["state"], until="today")
-    return filled.where("patients > 0").select("state", "date", "patients", "admissions")
+    return filled.where(F.col("patients") > 0).select("state", "date", "patients", "admissions")
 
 
 def icu_stay_distribution(raw: DataFrame) -> DataFrame:
@@ -37,16 +44,20 @@ def icu_stay_distribution(raw: DataFrame) -> DataFrame:
 
     The percentiles are read off a histogram, which has one row per length of stay.
     """
-    cases = first_rows(raw, "care_state", "classification", *ICU_DATES)
-    stays = cases.selectExpr("care_state AS state", "classification", f"{STAY_DAYS} AS days")
-    histogram = stays.where("days IS NOT NULL").groupBy(*stays.columns).agg(*named(n="count(*)"))
-    percentiles = "percentile(days, array(0.5, 0.9), n)"
-    return histogram.groupBy("state", "classification").agg(
-        *named(
-            stays="sum(n)",
-            mean_days="sum(days * n) / sum(n)",
-            median_days=f"{percentiles}[0]",
-            p90_days=f"{percentiles}[1]",
-            max_days="max(days)",
+    days, stays = F.col("days"), F.col("count")
+    percentiles = F.percentile(days, [0.5, 0.9], stays)
+    return (
+        first_rows(raw, "care_state", "classification", *ICU_DATES)
+        .withColumn("days", stay_days())
+        .where(days.isNotNull())
+        .groupBy(F.col("care_state").alias("state"), "classification", days)
+        .count()
+        .groupBy("state", "classification")
+        .agg(
+            F.sum(stays).alias("stays"),
+            (F.sum(days * stays) / F.sum(stays)).alias("mean_days"),
+            percentiles[0].alias("median_days"),
+            percentiles[1].alias("p90_days"),
+            F.max(days).alias("max_days"),
         )
     )

@@ -6,14 +6,17 @@ city is one row to every join and window here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from casewatch.analysis.series import case_counts
 from casewatch.cases import first_rows
+from casewatch.codebook import died, is_yes
+from casewatch.functions.columns import named, sums
 from casewatch.functions.rates import percent
-from casewatch.functions.sql import named, over
-from casewatch.operators.graph import forest_roots, page_rank
+from casewatch.operators.graph import forest_roots
+from casewatch.operators.pagerank import page_rank
 from casewatch.operators.ranking import top_per_group
-from casewatch.operators.series import ALL, bucket_counts
 from casewatch.scratch import materialize
 
 CODE = "municipality_code"
@@ -24,54 +27,56 @@ def regional_incidence(raw: DataFrame, municipalities: DataFrame) -> DataFrame:
 
     Cases whose home is not in the register form a null region without a population.
     """
-    cases = first_rows(raw, "home_code", "notified_on", "outcome_code")
-    months = _resident_months(cases, cases=ALL, deaths="outcome_code = 2")
-    regions = municipalities.selectExpr(
-        CODE, "region_code", f"sum(population) {over(['region_code'])} AS population"
-    )
-    totals = (
-        months.join(regions, CODE, "left")
-        .groupBy("region_code", "month")
-        .agg(*named(cases="sum(cases)", deaths="sum(deaths)", population="max(population)"))
-    )
+    population = F.col("population")
+    of_region = F.sum(population).over(Window.partitionBy("region_code"))
     rates = {
-        f"{count}_per_100k": f"IF(population > 0, {count} / population * 100000, NULL)"
+        f"{count}_per_100k": F.when(population > 0, F.col(count) / population * 100_000)
         for count in ("cases", "deaths")
     }
-    return totals.select("*", *named(**rates))
+    return (
+        _resident_months(raw, "outcome", deaths=died())
+        .join(municipalities.withColumn("population", of_region), CODE, "left")
+        .groupBy("region_code", "month")
+        .agg(*sums("cases", "deaths"), F.max(population).alias("population"))
+        .withColumns(rates)
+    )
 
 
 def top_municipalities(raw: DataFrame, municipalities: DataFrame, count: int = 5) -> DataFrame:
     """The registered municipalities with the most resident cases in each state and month."""
     by = ["state", "month"]
-    months = _resident_months(first_rows(raw, "home_code", "notified_on"), cases=ALL)
-    share = percent("cases", f"sum(cases) {over(by)}")
-    shares = months.join(municipalities, CODE).selectExpr("*", f"{share} AS share_pct")
-    return top_per_group(shares, by, f"cases DESC, {CODE}", count).select(
+    share = percent("cases", F.sum("cases").over(Window.partitionBy(*by)))
+    shares = _resident_months(raw).join(municipalities, CODE).withColumn("share_pct", share)
+    return top_per_group(shares, by, [F.desc("cases"), CODE], count).select(
         *by, "position", CODE, "municipality_name", "cases", "share_pct"
     )
 
 
 def patient_flows(raw: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Cases by home and notifying municipality, and whether the two lie in different states."""
-    flows = _flows(raw, "icu_code", icu_cases="count_if(icu_code = 1)")
-    share = percent("cases", f"sum(cases) {over(['home_code'])}")
-    located = flows.selectExpr("*", f"{share} AS home_share_pct")
+    flows = _flows(raw, "icu", icu_cases=F.count_if(is_yes("icu")))
+    residents = F.sum("cases").over(Window.partitionBy("home_code"))
+    located = flows.withColumn("home_share_pct", percent("cases", residents))
     for end in ("home", "care"):
-        states = municipalities.selectExpr(f"{CODE} AS {end}_code", f"state AS {end}_state")
+        states = municipalities.select(CODE, "state").toDF(f"{end}_code", f"{end}_state")
         located = located.join(states, f"{end}_code", "left")
-    return located.selectExpr(
-        *flows.columns, "home_share_pct", "home_state <> care_state AS crosses_state"
-    )
+    crosses_state = F.col("home_state") != F.col("care_state")
+    return located.select(*flows.columns, "home_share_pct", crosses_state.alias("crosses_state"))
 
 
 def referral_hub_rank(raw: DataFrame) -> DataFrame:
     """PageRank of the municipalities over the journeys of patients treated away from home."""
-    journeys = _flows(raw).where("home_code <> care_code")
+    journeys = _flows(raw).where(F.col("home_code") != F.col("care_code"))
     edges = materialize(journeys.toDF("src", "dst", "weight"))
-    ends = edges.selectExpr("stack(2, dst, weight, 0L, src, 0L, weight) AS (node, came, went)")
-    traffic = ends.groupBy("node").agg(*named(cases_in="sum(came)", cases_out="sum(went)"))
-    return traffic.join(page_rank(edges), "node").withColumnRenamed("node", CODE)
+    arrival, departure = ("dst", "weight", F.lit(None)), ("src", F.lit(None), "weight")
+    return (
+        edges.select(F.stack(F.lit(2), *arrival, *departure).alias("node", "cases_in", "cases_out"))
+        .groupBy("node")
+        .agg(*sums("cases_in", "cases_out"))
+        .fillna(0, ["cases_in", "cases_out"])
+        .join(page_rank(edges), "node")
+        .withColumnRenamed("node", CODE)
+    )
 
 
 def care_catchments(raw: DataFrame) -> DataFrame:
@@ -81,30 +86,35 @@ def care_catchments(raw: DataFrame) -> DataFrame:
     treats more patients in all. Sizes grow along every chain, so chains cannot loop.
     """
     # A flow tells its home of a destination, and adds to the size of that destination.
-    preference = "struct(-cases AS fewest, care_code <> home_code AS away, care_code)"
-    facts = _flows(raw).selectExpr(
-        f"stack(2, home_code, {preference}, 0L, care_code, NULL, cases) AS (node, option, treated)"
-    )
+    option = F.struct(-F.col("cases"), F.col("care_code") != F.col("home_code"), "care_code")
+    at_home, at_care = ("home_code", option, F.lit(None)), ("care_code", F.lit(None), "cases")
     places = materialize(
-        facts.groupBy("node").agg(*named(parent="min(option).care_code", size="sum(treated)"))
+        _flows(raw)
+        .select(F.stack(F.lit(2), *at_home, *at_care).alias("node", "option", "size"))
+        .groupBy("node")
+        .agg(F.min("option")["care_code"].alias("parent"), *sums("size"))
+        .fillna({"size": 0})
+    )
+    parents = (
+        places.join(places.select("node", "size").toDF("parent", "parent_size"), "parent")
+        .where(F.col("parent_size") > F.col("size"))
+        .select("node", "parent")
     )
-    destinations = places.selectExpr("node AS parent", "size AS parent_size")
-    parents = places.join(destinations, "parent").where("parent_size > size").select("node", "parent")
-    chains = parents.join(forest_roots(parents), "node")
-    return places.select("node").join(chains, "node", "left").selectExpr(
-        f"node AS {CODE}",
-        "parent AS parent_code",
-        "coalesce(root, node) AS centre_code",
-        "coalesce(hops, 0) AS hops",
+    return (
+        places.select("node")
+        .join(parents.join(forest_roots(parents), "node"), "node", "left")
+        .select("node", "parent", F.coalesce("root", "node"), "hops")
+        .toDF(CODE, "parent_code", "centre_code", "hops")
+        .fillna({"hops": 0})
     )
 
 
-def _resident_months(cases: DataFrame, /, **conditions: str) -> DataFrame:
-    residents = cases.withColumnRenamed("home_code", CODE)
-    return bucket_counts(residents, "notified_on", "month", [CODE], **conditions)
+def _resident_months(raw: DataFrame, *attributes: str, **conditions: Column) -> DataFrame:
+    cases = first_rows(raw, "home_code", "notified_on", *attributes)
+    return case_counts(cases.withColumnRenamed("home_code", CODE), "month", [CODE], **conditions)
 
 
-def _flows(raw: DataFrame, *attributes: str, **more: str) -> DataFrame:
+def _flows(raw: DataFrame, *attributes: str, **more: Column) -> DataFrame:
     ends = ["home_code", "care_code"]
     cases = first_rows(raw, *ends, *attributes).dropna(subset=ends)
-    return cases.groupBy(*ends).agg(*named(cases="count(*)", **more))
+    return cases.groupBy(*ends).agg(F.count("*").alias("cases"), *named(more))

@@ -4,22 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from casewatch.analysis.indicators import (
-    DATED_COUNTS,
-    RATES,
+    INDICATORS,
     TALLIES,
-    TOTALS,
     daily_tallies,
+    dated_counts,
+    rates_and_totals,
     recent_growth,
 )
-from casewatch.analysis.series import RECENT_DATES, RECENT_MONTHS
-from casewatch.codebook import FEMALE, MALE
+from casewatch.analysis.series import RECENT_DATES, RECENT_MONTHS, sex_conditions
+from casewatch.functions.columns import sums
 from casewatch.functions.dates import month_of
-from casewatch.functions.sql import named
-
-_BY_SEX = {"male_cases": f"count_if({MALE})", "female_cases": f"count_if({FEMALE})"}
 
 
 def report_dataset(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -28,38 +26,34 @@ def report_dataset(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     One scan is rolled up from days to months to the record. Arrays hold one entry per day or
     month that has cases, so their size does not grow with the number of cases.
     """
-    sums = {name: f"sum({name})" for name in (*TALLIES, *_BY_SEX)}
-    months = (
-        daily_tallies(cases, by, **_BY_SEX)
-        .groupBy(*by, *named(month=month_of("notified_on")))
-        .agg(*named(month_days=DATED_COUNTS, **sums))
-    )
-    month_entry = f"struct(month, cases, {', '.join(_BY_SEX)})"
-    records = months.groupBy(*by).agg(
-        *named(
-            days="sort_array(flatten(collect_list(month_days)))",
-            months=f"sort_array(collect_list({month_entry}) FILTER (WHERE month IS NOT NULL))",
-            **RATES,
-            **TOTALS,
+    by_sex = {name: F.count_if(condition) for name, condition in sex_conditions().items()}
+    month_entry = F.when(F.isnotnull("month"), F.struct("month", "cases", *by_sex))
+    days, months = F.col("days"), F.col("months")
+    return (
+        daily_tallies(cases, by, **by_sex)
+        .groupBy(*by, month_of("notified_on").alias("month"))
+        .agg(dated_counts().alias("days"), *sums(*TALLIES, *by_sex))
+        .groupBy(*by)
+        .agg(
+            F.sort_array(F.flatten(F.collect_list(days))).alias("days"),
+            F.sort_array(F.collect_list(month_entry)).alias("months"),
+            *rates_and_totals(),
+        )
+        .withColumn("growth_pct", recent_growth(days))
+        .select(
+            *by,
+            _last(days, RECENT_DATES).alias("daily_cases"),
+            _members(_last(months, RECENT_MONTHS), "month", "cases").alias("monthly_cases"),
+            _members(months, "month", "cases").alias("monthly_cases_all"),
+            _members(months, "month", *by_sex).alias("monthly_cases_by_sex"),
+            F.struct(*INDICATORS).alias("metrics"),
         )
-    )
-    metrics = ", ".join([f"{recent_growth('days')} AS growth_pct", *RATES, *TOTALS])
-    return records.select(
-        *by,
-        *named(
-            daily_cases=_last("days", RECENT_DATES),
-            monthly_cases=_monthly(_last("months", RECENT_MONTHS), "cases"),
-            monthly_cases_all=_monthly("months", "cases"),
-            monthly_cases_by_sex=_monthly("months", *_BY_SEX),
-            metrics=f"struct({metrics})",
-        ),
     )
 
 
-def _last(entries: str, count: int) -> str:
-    return f"slice({entries}, greatest(size({entries}) - {count}, 0) + 1, {count})"
+def _last(entries: Column, count: int) -> Column:
+    return F.reverse(F.slice(F.reverse(entries), 1, count))
 
 
-def _monthly(entries: str, *measures: str) -> str:
-    members = ", ".join(f"entry.{name} AS {name}" for name in ("month", *measures))
-    return f"transform({entries}, entry -> struct({members}))"
+def _members(entries: Column, *names: str) -> Column:
+    return F.transform(entries, lambda entry: F.struct(*(entry[n].alias(n) for n in names)))

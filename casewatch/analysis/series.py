@@ -2,29 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-from casewatch.codebook import COVID_VACCINATED, DIED, FEMALE, FLU_VACCINATED, IN_ICU, MALE
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from casewatch.codebook import FEMALE, MALE, died, is_yes
 from casewatch.functions.rates import percent
-from casewatch.operators.series import ALL, breakdown, bucket_counts, latest_buckets, with_growth
+from casewatch.operators.series import breakdown, latest_buckets, time_series, with_growth
 
 RECENT_DATES = 30
 RECENT_MONTHS = 12
+BY_STATE = ("state",)
+
+
+def case_counts(
+    cases: DataFrame, bucket: str, by: Sequence[str] = (), **conditions: Column
+) -> DataFrame:
+    """Dated ``cases`` per group and ``date``, ``week`` or ``month`` of notification.
+
+    Each keyword adds a count of the cases that meet its condition.
+    """
+    counts = {name: F.count_if(condition) for name, condition in conditions.items()}
+    return time_series(cases, "notified_on", bucket, by, cases=F.count("*"), **counts)
+
+
+def known_state_counts(cases: DataFrame, bucket: str, **conditions: Column) -> DataFrame:
+    """``case_counts`` per state, without the cases that have no state."""
+    return case_counts(cases.where(F.col("state").isNotNull()), bucket, BY_STATE, **conditions)
 
 
-def monthly_counts(cases: DataFrame, /, **conditions: str) -> DataFrame:
-    """Per month of notification that has cases, how many of them meet each condition."""
-    return bucket_counts(cases, "notified_on", "month", **conditions)
+def sex_conditions() -> dict[str, Column]:
+    """Who counts as a man or a woman. A case of unknown sex is neither."""
+    return {"male_cases": F.col("sex") == MALE, "female_cases": F.col("sex") == FEMALE}
 
 
 def monthly_cases(cases: DataFrame) -> DataFrame:
     """The full history of cases per month."""
-    return monthly_counts(cases, cases=ALL)
+    return case_counts(cases, "month")
 
 
 def latest_daily_cases(cases: DataFrame, dates: int = RECENT_DATES) -> DataFrame:
     """Cases on the latest dates that have any. Today's date plays no part."""
-    return latest_buckets(bucket_counts(cases, "notified_on", "date", cases=ALL), "date", dates)
+    return latest_buckets(case_counts(cases, "date"), "date", dates)
 
 
 def latest_monthly_cases(cases: DataFrame, months: int = RECENT_MONTHS) -> DataFrame:
@@ -39,25 +59,24 @@ def monthly_growth(cases: DataFrame) -> DataFrame:
 
 def monthly_deaths(cases: DataFrame) -> DataFrame:
     """Deaths per month, also as a share of all cases, whether their outcome is known or not."""
-    counts = monthly_counts(cases, cases=ALL, deaths=DIED)
-    return counts.selectExpr("*", f"{percent('deaths', 'cases')} AS mortality_pct")
+    counts = case_counts(cases, "month", deaths=died())
+    return counts.withColumn("mortality_pct", percent("deaths", "cases"))
 
 
 def monthly_icu_cases(cases: DataFrame) -> DataFrame:
     """Cases admitted to intensive care per month; not beds or days."""
-    return monthly_counts(cases, icu_cases=IN_ICU)
+    return case_counts(cases, "month", icu_cases=is_yes("icu")).drop("cases")
 
 
 def monthly_vaccinated(cases: DataFrame) -> DataFrame:
     """Cases vaccinated against COVID and against influenza per month."""
-    return monthly_counts(
-        cases, covid_vaccinated_cases=COVID_VACCINATED, flu_vaccinated_cases=FLU_VACCINATED
-    )
+    vaccinated = {f"{name}_cases": is_yes(name) for name in ("covid_vaccinated", "flu_vaccinated")}
+    return case_counts(cases, "month", **vaccinated).drop("cases")
 
 
 def monthly_cases_by_sex(cases: DataFrame) -> DataFrame:
-    """Cases of men and of women per month. Cases of unknown sex count in neither."""
-    return monthly_counts(cases, male_cases=MALE, female_cases=FEMALE)
+    """Cases of men and of women per month."""
+    return case_counts(cases, "month", **sex_conditions()).drop("cases")
 
 
 def monthly_breakdown(cases: DataFrame, category: str) -> DataFrame:

@@ -5,32 +5,41 @@ Cases are first counted into cells of a few coded values. All further work is on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from casewatch.cases import AGE_BAND, AGE_PARTS, ATTRIBUTES, first_rows
-from casewatch.codebook import SIGNS
-from casewatch.functions.dates import year_of
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from casewatch.cases import AGE_PARTS, ATTRIBUTES, age_band, first_rows
+from casewatch.codebook import (
+    COVID,
+    DEATH,
+    INFLUENZA,
+    NO,
+    RECOVERY,
+    SIGNS,
+    YES,
+    died,
+    is_closed,
+    is_yes,
+)
+from casewatch.functions.columns import lookup, sums
+from casewatch.functions.dates import days_between, year_of
 from casewatch.functions.rates import percent
-from casewatch.functions.sql import literals, named, over
-
-_COUNTS = {"cases": "count(*)", "deaths": "count_if(outcome_code = 2)"}
-_SUMS = {"cases": "sum(cases)", "deaths": "sum(deaths)"}
-_MORTALITY = f"{percent('deaths', 'cases')} AS mortality_pct"
 
 
 def age_sex_severity(raw: DataFrame) -> DataFrame:
     """Mortality, and ICU use among the hospitalised, by year, age band and sex."""
-    codes = ["outcome_code", "hospital_code", "icu_code"]
-    cases = first_rows(raw, "notified_on", "sex", *AGE_PARTS, *codes)
-    groups = cases.groupBy(*named(year=year_of("notified_on"), age_band=AGE_BAND), "sex").agg(
-        *named(
-            **_COUNTS,
-            hospitalised="count_if(hospital_code = 1)",
-            hospitalised_icu="count_if(hospital_code = 1 AND icu_code = 1)",
+    in_hospital = is_yes("hospitalised")
+    return (
+        first_rows(raw, "notified_on", "sex", *AGE_PARTS, "outcome", "hospitalised", "icu")
+        .groupBy(year_of("notified_on").alias("year"), age_band().alias("age_band"), "sex")
+        .agg(
+            *_cases_and_deaths(),
+            F.count_if(in_hospital).alias("hospitalised"),
+            F.count_if(in_hospital & is_yes("icu")).alias("hospitalised_icu"),
         )
+        .withColumn("mortality_pct", percent("deaths", "cases"))
+        .withColumn("icu_pct", percent("hospitalised_icu", "hospitalised"))
     )
-    icu = percent("hospitalised_icu", "hospitalised")
-    return groups.selectExpr("*", _MORTALITY, f"{icu} AS icu_pct")
 
 
 def standardised_mortality(raw: DataFrame) -> DataFrame:
@@ -38,16 +47,19 @@ def standardised_mortality(raw: DataFrame) -> DataFrame:
 
     A case is expected to die at the country-wide rate of its age band, sex and classification.
     """
-    stratum = ["age_band", "sex", "classification"]
-    cases = first_rows(raw, "care_code", "sex", "classification", "outcome_code", *AGE_PARTS)
-    cells = cases.groupBy(
-        *named(municipality_code="care_code", age_band=AGE_BAND), "sex", "classification"
-    ).agg(*named(**_COUNTS))
-    rated = cells.selectExpr("*", f"sum(deaths) {over(stratum)} / sum(cases) {over(stratum)} AS rate")
-    places = rated.groupBy("municipality_code").agg(
-        *named(**_SUMS, expected_deaths="sum(cases * rate)")
+    strata = ["age_band", "sex", "classification"]
+    stratum = Window.partitionBy(*strata)
+    rate = F.sum("deaths").over(stratum) / F.sum("cases").over(stratum)
+    return (
+        first_rows(raw, "care_code", "sex", "classification", "outcome", *AGE_PARTS)
+        .withColumn("age_band", age_band())
+        .groupBy("care_code", *strata)
+        .agg(*_cases_and_deaths())
+        .withColumn("expected_deaths", F.col("cases") * rate)
+        .groupBy(F.col("care_code").alias("municipality_code"))
+        .agg(*sums("cases", "deaths", "expected_deaths"))
+        .withColumn("mortality_ratio", F.try_divide("deaths", "expected_deaths"))
     )
-    return places.selectExpr("*", "try_divide(deaths, expected_deaths) AS mortality_ratio")
 
 
 def vaccination_risk_ratio(raw: DataFrame) -> DataFrame:
@@ -55,38 +67,28 @@ def vaccination_risk_ratio(raw: DataFrame) -> DataFrame:
 
     ``adjusted_ratio`` is the Mantel-Haenszel ratio over strata of age band and home state.
     """
-    codes = ["cause_code", "outcome_code", "covid_vaccine_code", "flu_vaccine_code"]
-    cases = first_rows(raw, "notified_on", "state", *AGE_PARTS, *codes).select(
-        "state",
-        "outcome_code",
-        *named(
-            vaccine="CASE cause_code WHEN 5 THEN 'covid' WHEN 1 THEN 'flu' END",
-            dose="CASE cause_code WHEN 5 THEN covid_vaccine_code WHEN 1 THEN flu_vaccine_code END",
-            year=year_of("notified_on"),
-            age_band=AGE_BAND,
-        ),
+    answers = ["classification", "outcome", "covid_vaccinated", "flu_vaccinated"]
+    cause = F.col("classification")
+    dose = F.when(cause == COVID, F.col("covid_vaccinated")).otherwise(F.col("flu_vaccinated"))
+    strata = (
+        first_rows(raw, "notified_on", "state", *AGE_PARTS, *answers)
+        .where(dose.isin(YES, NO) & F.col("outcome").isin(RECOVERY, DEATH))
+        .withColumn("vaccine", lookup(cause, {COVID: "covid", INFLUENZA: "flu"}))
+        .dropna(subset=["vaccine", "notified_on"])
+        .groupBy("vaccine", year_of("notified_on").alias("year"), age_band(), "state")
+        .agg(
+            F.count_if(dose == YES).alias("vaccinated"),
+            F.count_if((dose == YES) & died()).alias("vaccinated_deaths"),
+            F.count_if(dose == NO).alias("unvaccinated"),
+            F.count_if((dose == NO) & died()).alias("unvaccinated_deaths"),
+        )
     )
-    counts = {
-        "vaccinated": "count_if(dose = 1)",
-        "vaccinated_deaths": "count_if(dose = 1 AND outcome_code = 2)",
-        "unvaccinated": "count_if(dose = 2)",
-        "unvaccinated_deaths": "count_if(dose = 2 AND outcome_code = 2)",
-    }
-    closed = cases.where("dose IN (1, 2) AND outcome_code IN (1, 2) AND year IS NOT NULL")
-    strata = closed.groupBy("vaccine", "year", "age_band", "state").agg(*named(**counts))
-    size = "(vaccinated + unvaccinated)"
+    counts = ["vaccinated", "vaccinated_deaths", "unvaccinated", "unvaccinated_deaths"]
+    n, a, m, b = (F.col(name).cast("double") for name in counts)
     return strata.groupBy("vaccine", "year").agg(
-        *named(
-            **{name: f"sum({name})" for name in counts},
-            crude_ratio="""try_divide(
-                double(sum(vaccinated_deaths)) * sum(unvaccinated),
-                double(sum(unvaccinated_deaths)) * sum(vaccinated)
-            )""",
-            adjusted_ratio=f"""try_divide(
-                sum(vaccinated_deaths / {size} * unvaccinated),
-                sum(unvaccinated_deaths / {size} * vaccinated)
-            )""",
-        )
+        *sums(*counts),
+        F.try_divide(F.sum(a) * F.sum(m), F.sum(b) * F.sum(n)).alias("crude_ratio"),
+        F.try_divide(F.sum(a * m / (n + m)), F.sum(b * n / (n + m))).alias("adjusted_ratio"),
     )
 
 
@@ -95,17 +97,18 @@ def survival_curves(raw: DataFrame) -> DataFrame:
 
     Recovery and death from another cause end the observation without being an event.
     """
-    by = ["classification"]
-    cases = first_rows(raw, *by, "outcome_code", "onset_on", "closed_on")
-    days = (
-        cases.where("outcome_code IN (1, 2, 3) AND closed_on >= onset_on")
-        .groupBy(*by, *named(day="CAST(datediff(closed_on, onset_on) AS BIGINT)"))
-        .agg(*named(**_COUNTS))
+    curve = Window.partitionBy("classification")
+    day = days_between("onset_on", "closed_on")
+    survival = F.product(1 - F.col("deaths") / F.col("at_risk")).over(curve.orderBy("day"))
+    return (
+        first_rows(raw, "classification", "outcome", "onset_on", "closed_on")
+        .where(is_closed() & (day >= 0))
+        .groupBy("classification", day.alias("day"))
+        .agg(*_cases_and_deaths())
+        .withColumn("at_risk", F.sum("cases").over(curve.orderBy(F.desc("day"))))
+        .where(F.col("deaths") > 0)
+        .select("classification", "day", "at_risk", "deaths", survival.alias("survival"))
     )
-    steps = days.selectExpr(*by, "day", f"sum(cases) {over(by, 'day DESC')} AS at_risk", "deaths")
-    product = f"exp(sum(log1p(-deaths / at_risk)) {over(by, 'day')})"
-    survival = f"IF(deaths = at_risk, 0, {product}) AS survival"
-    return steps.where("deaths > 0").selectExpr("*", survival)
 
 
 def frequent_sign_sets(raw: DataFrame, min_share_pct: float = 1) -> DataFrame:
@@ -114,26 +117,29 @@ def frequent_sign_sets(raw: DataFrame, min_share_pct: float = 1) -> DataFrame:
     A case's signs are one bit mask, so any number of cases reduces to 2,048 counts, each of which
     is then credited to its subsets. The empty set counts all cases.
     """
-    signs = sorted(SIGNS)
-    mask = " + ".join(f"IF({ATTRIBUTES[sign]} = 1, {1 << bit}, 0)" for bit, sign in enumerate(signs))
-    masks = first_rows(raw, "outcome_code", mask=mask).groupBy("mask").agg(*named(**_COUNTS))
-    subsets = f"""aggregate(
-        sequence(0, {len(signs) - 1}),
-        array(0),
-        (found, bit) -> IF(
-            getbit(mask, bit) = 1, found || transform(found, s -> s + shiftleft(1, bit)), found
+    codes = F.reverse(ATTRIBUTES["sign_codes"]())
+    mask = F.aggregate(codes, F.lit(0), lambda bits, code: 2 * bits + code.eqNullSafe(1).cast("int"))
+    subset, cases = F.col("subset"), F.col("cases")
+    members = F.filter(F.lit(list(SIGNS)), lambda _, bit: F.getbit(subset, bit) == 1)
+    return (
+        first_rows(raw, "outcome", mask=mask)
+        .groupBy("mask")
+        .agg(*_cases_and_deaths())
+        .withColumn("subset", F.explode(F.sequence(F.lit(0), "mask")))
+        .where(subset.bitwiseAND(F.col("mask")) == subset)
+        .groupBy(subset)
+        .agg(*sums("cases", "deaths"))
+        .withColumn("all_cases", F.max(cases).over(Window.partitionBy()))
+        .where((subset > 0) & (100 * cases >= min_share_pct * F.col("all_cases")))
+        .select(
+            F.array_join(F.sort_array(members), "+").alias("signs"),
+            F.bit_count(subset).cast("bigint").alias("sign_count"),
+            cases,
+            "deaths",
+            percent("deaths", cases).alias("mortality_pct"),
         )
-    )"""
-    credited = masks.selectExpr("cases", "deaths", f"explode({subsets}) AS subset")
-    support = credited.groupBy("subset").agg(*named(**_SUMS))
-    frequent = support.selectExpr("*", f"max(cases) {over()} AS all_cases").where(
-        f"subset > 0 AND 100 * cases >= {min_share_pct} * all_cases"
-    )
-    members = f"filter(array({literals(signs)}), (sign, bit) -> getbit(subset, bit) = 1)"
-    return frequent.selectExpr(
-        f"array_join({members}, '+') AS signs",
-        "CAST(bit_count(subset) AS BIGINT) AS sign_count",
-        "cases",
-        "deaths",
-        _MORTALITY,
     )
+
+
+def _cases_and_deaths() -> list[Column]:
+    return [F.count("*").alias("cases"), F.count_if(died()).alias("deaths")]

@@ -2,50 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from casewatch.functions.dates import month_of, weeks_between
-from casewatch.functions.rates import growth_percent
-from casewatch.functions.sql import named, over
+from casewatch.analysis.series import BY_STATE, case_counts, known_state_counts
+from casewatch.functions.columns import or_zero, sums
+from casewatch.functions.dates import days_between, month_of, weeks_between
+from casewatch.functions.rates import growth_percent, percent
 from casewatch.operators.frames import with_totals
-from casewatch.operators.series import ALL, bucket_counts, fill_gaps, sum_between, with_runs
+from casewatch.operators.series import fill_gaps, sum_between, with_runs
 from casewatch.scratch import materialize
 
-BY_STATE = ("state",)
-
-
-def state_counts(cases: DataFrame, bucket: str) -> DataFrame:
-    """Dated cases per state and ``date``, ``week`` or ``month``."""
-    return bucket_counts(cases, "notified_on", bucket, BY_STATE, cases=ALL)
-
 
 def weekly_state_trends(cases: DataFrame) -> DataFrame:
     """Each week's cases against the week before and the same week 52 weeks earlier."""
-    compared = state_counts(cases, "week").select(
-        "*",
-        *named(
-            previous_cases=sum_between("cases", "week", BY_STATE, 7, 7),
-            year_ago_cases=sum_between("cases", "week", BY_STATE, 364, 364),
-        ),
-    )
-    return compared.select(
-        "*",
-        *named(
-            week_growth_pct=growth_percent("cases", "previous_cases"),
-            year_growth_pct=growth_percent("cases", "year_ago_cases"),
-        ),
+    return (
+        case_counts(cases, "week", BY_STATE)
+        .withColumn("previous_cases", sum_between("cases", "week", BY_STATE, 7, 7))
+        .withColumn("year_ago_cases", sum_between("cases", "week", BY_STATE, 364, 364))
+        .withColumn("week_growth_pct", growth_percent("cases", "previous_cases"))
+        .withColumn("year_growth_pct", growth_percent("cases", "year_ago_cases"))
     )
 
 
 def daily_moving_average(cases: DataFrame) -> DataFrame:
     """A gap-free daily series per state, with its seven-day mean and running total."""
-    week = over(BY_STATE, "date", "ROWS 6 PRECEDING")
-    return fill_gaps(state_counts(cases, "date"), "date", "cases", BY_STATE).select(
-        "*",
-        *named(
-            mean_7d=f"IF(count(*) {week} = 7, avg(cases) {week}, NULL)",
-            cumulative_cases=f"sum(cases) {over(BY_STATE, 'date')}",
-        ),
+    so_far = Window.partitionBy("state").orderBy("date")
+    week = so_far.rowsBetween(-6, Window.currentRow)
+    return (
+        fill_gaps(case_counts(cases, "date", BY_STATE), "date", "cases", BY_STATE)
+        .withColumn("mean_7d", F.when(F.count("*").over(week) == 7, F.avg("cases").over(week)))
+        .withColumn("cumulative_cases", F.sum("cases").over(so_far))
     )
 
 
@@ -55,26 +42,29 @@ def growth_rate_fit(cases: DataFrame) -> DataFrame:
     The line runs over all days of the month within the table's time span. Days without cases add
     nothing to its sums and the days are evenly spaced, so no gaps need filling.
     """
-    daily = materialize(state_counts(cases, "date"))
-    spanned = with_totals(daily, earliest="min(date)", latest="max(date)")
-    first, last = f"greatest({month_of('date')}, earliest)", "least(last_day(date), latest)"
-    from_middle = f"(datediff(date, {first}) + datediff(date, {last})) / 2"
-    months = spanned.groupBy(
-        "state", *named(month=month_of("date"), days=f"datediff({last}, {first}) + 1L")
-    ).agg(
-        *named(
-            level="sum(log1p(cases))", tilt=f"sum({from_middle} * log1p(cases))", cases="sum(cases)"
+    daily = materialize(case_counts(cases, "date", BY_STATE))
+    first, last = F.greatest("month", "earliest"), F.least(F.last_day("month"), "latest")
+    from_middle = (F.datediff("date", first) + F.datediff("date", last)) / 2
+    value, days = F.log1p("cases"), F.col("days")
+    slope = F.try_divide(F.sum(from_middle * value), days * (days * days - 1) / 12)
+    return (
+        with_totals(daily, earliest=F.min("date"), latest=F.max("date"))
+        .withColumn("month", month_of("date"))
+        .withColumn("days", days_between(first, last) + 1)
+        .groupBy("state", "month", days)
+        .agg(
+            *sums("cases"),
+            F.exp(slope).alias("daily_factor"),
+            F.exp(F.sum(value) / days + slope * (days - 1) / 2).alias("end_level"),
         )
     )
-    slope = "try_divide(tilt, days * (days * days - 1) / 12)"
-    return months.selectExpr(
-        "state",
-        "month",
-        "days",
-        "cases",
-        f"exp({slope}) AS daily_factor",
-        f"exp(level / days + {slope} * (days - 1) / 2) AS end_level",
-    )
+
+
+def whole_weeks(cases: DataFrame) -> DataFrame:
+    """Each state's gap-free weekly cases, up to the table's unfinished last week, ``open_week``."""
+    weekly = with_totals(materialize(known_state_counts(cases, "week")), open_week=F.max("week"))
+    filled = fill_gaps(weekly, "week", "cases", BY_STATE, until="open_week")
+    return filled.where(F.col("week") < F.col("open_week"))
 
 
 def trend_change_points(
@@ -88,39 +78,37 @@ def trend_change_points(
     must also reach three standard errors once. A trend must hold for ``min_weeks`` to make a turn.
     The table's unfinished last week is left out, since it would always look like a fall.
     """
-    weekly = materialize(state_counts(cases.where("state IS NOT NULL"), "week"))
-    spanned = with_totals(weekly, open_week="max(week)")
-    whole = fill_gaps(spanned, "week", "cases", BY_STATE, "open_week").where("week < open_week")
-
-    near = over(BY_STATE, "week", f"ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING")
+    in_order = Window.partitionBy("state").orderBy("week")
+    near = in_order.rowsBetween(-reach, reach)
     time = weeks_between("open_week", "week")
-    fitted = whole.select(
+    fitted = whole_weeks(cases).select(
         "state",
         "week",
-        *named(
-            level=f"avg(cases) {near}",
-            slope=f"regr_slope(cases, {time}) {near}",
-            spread=f"regr_sxx(cases, {time}) {near}",
-        ),
+        F.avg("cases").over(near).alias("level"),
+        F.regr_slope("cases", time).over(near).alias("slope"),
+        F.regr_sxx("cases", time).over(near).alias("spread"),
     )
-    error = "sqrt(try_divide(level, spread))"
-    moving = f"abs(slope) > greatest({min_growth_pct} / 100 * level, 2 * {error})"
-    lean = f"IF({moving}, IF(slope > 0, 'rising', 'falling'), 'steady') AS lean"
+
+    level, slope = F.col("level"), F.col("slope")
+    error = F.sqrt(F.try_divide(level, "spread"))
+    threshold = F.greatest(min_growth_pct / 100 * level, 2 * error)
+    lean = F.when(slope > threshold, "rising").when(-slope > threshold, "falling")
+    trend = F.when(F.bool_or(F.abs(slope) > 3 * error), F.col("lean")).otherwise("steady")
+    leaning = fitted.withColumn("lean", lean.otherwise("steady"))
     spells = (
-        with_runs(fitted.selectExpr("*", lean), "week", ["state", "lean"], max_gap_days=7)
+        with_runs(leaning, "week", ["state", "lean"], max_gap_days=7)
         .groupBy("state", "lean", "run")
         .agg(
-            *named(
-                weeks="count(*)",
-                trend=f"IF(bool_or(abs(slope) > 3 * {error}), lean, 'steady')",
-                weekly_cases="min_by(level, week)",
-                weekly_growth_pct="coalesce(try_divide(sum(slope), sum(level)), 0) * 100",
-                week="min(week)",
-            )
+            F.min("week").alias("week"),
+            F.count("*").alias("weeks"),
+            trend.alias("trend"),
+            F.min_by(level, "week").alias("weekly_cases"),
+            or_zero(percent(F.sum(slope), F.sum(level))).alias("weekly_growth_pct"),
         )
-        .where(f"weeks >= {min_weeks}")
     )
-    previous = f"lag(trend) {over(BY_STATE, 'week')} AS previous_trend"
-    return spells.selectExpr(
-        "state", "week", previous, "trend", "weekly_cases", "weekly_growth_pct"
-    ).where("trend <> previous_trend")
+    return (
+        spells.where(F.col("weeks") >= min_weeks)
+        .withColumn("previous_trend", F.lag("trend").over(in_order))
+        .where(F.col("trend") != F.col("previous_trend"))
+        .select("state", "week", "previous_trend", "trend", "weekly_cases", "weekly_growth_pct")
+    )

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from casewatch.codebook import (
     CASE_COLUMNS,
@@ -12,55 +14,67 @@ from casewatch.codebook import (
     CODED_FIELDS,
     FILE_ORDER,
     ORIGIN_COLUMNS,
+    OTHER_CODED_FIELDS,
     PUBLICATION_ORDER,
     REQUIRED_FIELDS,
     SIGNS,
 )
-from casewatch.functions.parsing import iso_date, present, whole_number
-from casewatch.functions.sql import named
+from casewatch.functions.columns import named, quotient
+from casewatch.functions.dates import days_between
+from casewatch.functions.parsing import (
+    day_first_as_iso,
+    digit_code,
+    digit_codes,
+    iso_date,
+    present,
+    whole_number,
+)
 from casewatch.operators.dedupe import first_per_key, last_per_key
-from casewatch.operators.frames import require_columns
+from casewatch.operators.frames import evaluate_once, require_columns
 
-CASE_ID = whole_number("nu_notific")
+_LABELLED = CODED_FIELDS | OTHER_CODED_FIELDS
 
 # Everything that can be read off a raw row, by the name it has throughout the library.
-ATTRIBUTES = {
-    "notified_on": iso_date("dt_notific"),
-    **{name: field.label() for name, field in CODED_FIELDS.items()},
-    "state": present("sg_uf"),
-    "care_state": present("sg_uf_not"),
-    "home_code": whole_number("co_mun_res"),
-    "care_code": whole_number("co_mun_not"),
-    "born_on": iso_date("dt_nasc"),
-    "onset_on": iso_date("dt_sin_pri"),
-    "entered_on": iso_date("dt_digita"),
-    "closed_on": iso_date("dt_evoluca"),
-    "icu_from": iso_date("dt_entuti"),
-    "icu_until": iso_date("dt_saiduti"),
-    "age_amount": whole_number("nu_idade_n"),
-    "age_unit": whole_number("tp_idade"),
-    "outcome_code": whole_number("evolucao"),
-    "cause_code": whole_number("classi_fin"),
-    "icu_code": whole_number("uti"),
-    "hospital_code": whole_number("hospital"),
-    "nosocomial_code": whole_number("nosocomial"),
-    "covid_vaccine_code": whole_number("vacina_cov"),
-    "flu_vaccine_code": whole_number("vacina"),
-    **{sign: whole_number(sign) for sign in SIGNS},
+ATTRIBUTES: dict[str, Callable[[], Column]] = {
+    "case_id": partial(whole_number, "nu_notific"),
+    "notified_on": partial(iso_date, "dt_notific"),
+    "born_on": partial(iso_date, "dt_nasc"),
+    "onset_on": partial(iso_date, "dt_sin_pri"),
+    "entered_on": partial(iso_date, "dt_digita"),
+    "closed_on": partial(iso_date, "dt_evoluca"),
+    "icu_from": partial(iso_date, "dt_entuti"),
+    "icu_until": partial(iso_date, "dt_saiduti"),
+    "state": partial(present, "sg_uf"),
+    "care_state": partial(present, "sg_uf_not"),
+    "home_code": partial(whole_number, "co_mun_res"),
+    "care_code": partial(whole_number, "co_mun_not"),
+    "age_amount": partial(whole_number, "nu_idade_n"),
+    "age_unit": partial(digit_code, "tp_idade"),
+    "cause_code": partial(digit_code, "classi_fin"),
+    "sign_codes": partial(digit_codes, SIGNS),
+    **{name: field.code for name, field in _LABELLED.items()},
 }
-
-# Age in whole years, from an amount of days (unit 1), months (2) or years (3).
 AGE_PARTS = ("age_amount", "age_unit")
-AGE = """IF(
-    age_amount >= 0 AND age_amount <= 120,
-    CASE age_unit WHEN 1 THEN 0L WHEN 2 THEN age_amount DIV 12 WHEN 3 THEN age_amount END,
-    NULL
-)"""
-AGE_BAND = f"IF({AGE} >= 90, 90L, {AGE} DIV 10 * 10)"
-
-# Days in intensive care; null for a stay that is open, or that ends no later than it starts.
 ICU_DATES = ("icu_from", "icu_until")
-STAY_DAYS = "IF(icu_until > icu_from, CAST(datediff(icu_until, icu_from) AS BIGINT), NULL)"
+
+
+def age() -> Column:
+    """Age in whole years, from ``AGE_PARTS``: days (unit 1), months (2) or years (3)."""
+    amount, unit = map(F.col, AGE_PARTS)
+    years = F.when(unit == 1, 0).when(unit == 2, quotient(amount, 12)).when(unit == 3, amount)
+    return F.when(amount.between(0, 120), years)
+
+
+def age_band() -> Column:
+    """The first year of the age's decade; the last band is 90 and over."""
+    years = age()
+    return F.when(years >= 90, 90).otherwise(years - years % 10)
+
+
+def stay_days() -> Column:
+    """Days between the ``ICU_DATES``; null for a stay that is open, or that has no length."""
+    days = days_between(*ICU_DATES)
+    return F.when(days > 0, days)
 
 
 def raw_fields(raw: DataFrame) -> list[str]:
@@ -68,43 +82,76 @@ def raw_fields(raw: DataFrame) -> list[str]:
     return [name for name in raw.columns if name not in ORIGIN_COLUMNS]
 
 
-def read_attributes(raw: DataFrame, names: Sequence[str], **more: str) -> DataFrame:
-    """Project raw rows on ``ATTRIBUTES``, on columns kept as they are, and on new expressions."""
-    return raw.select(*named(**more, **{name: ATTRIBUTES.get(name, name) for name in names}))
+def date_fields(raw: DataFrame) -> list[str]:
+    """The fields of the form that hold dates."""
+    return [name for name in raw.columns if name.startswith("dt_")]
+
+
+def accept_day_first_dates(raw: DataFrame) -> DataFrame:
+    """Rewrite ``dd/MM/yyyy`` in all date fields, for sources that are known to use it."""
+    return raw.withColumns({name: day_first_as_iso(name) for name in date_fields(raw)})
 
 
-def keyed_rows(raw: DataFrame, names: Sequence[str], **more: str) -> DataFrame:
+def read_attributes(raw: DataFrame, names: Sequence[str], **more: Column) -> DataFrame:
+    """Project raw rows on ``ATTRIBUTES``, on columns kept as they are, and on new columns."""
+    return _with_labels(_parse(raw, names, more))
+
+
+def keyed_rows(raw: DataFrame, names: Sequence[str], **more: Column) -> DataFrame:
     """Like ``read_attributes``, with ``case_id`` and without the rows that have none."""
-    return read_attributes(raw, names, case_id=CASE_ID, **more).where("case_id IS NOT NULL")
+    return _with_labels(_parse_keyed(raw, names, more))
 
 
-def first_rows(raw: DataFrame, *names: str, **more: str) -> DataFrame:
+def first_rows(raw: DataFrame, *names: str, **more: Column) -> DataFrame:
     """One row per case: ``case_id`` and the chosen attributes of its first row in file order.
 
-    Only the attributes asked for are read, parsed and shuffled.
+    Only the attributes asked for are read and parsed, and they cross the shuffle as codes.
     """
-    rows = keyed_rows(raw, [*FILE_ORDER, *names], **more)
-    return first_per_key(rows, ["case_id"], FILE_ORDER).select("case_id", *names, *more)
+    first = first_per_key(_parse_keyed(raw, [*FILE_ORDER, *names], more), ["case_id"], FILE_ORDER)
+    return _with_labels(first.drop(*FILE_ORDER))
 
 
 def decode(raw: DataFrame) -> DataFrame:
     """Every keyed raw row as the nine case columns, followed by its origin columns."""
-    require_columns(raw, [*REQUIRED_FIELDS, *FILE_ORDER])
-    origin = [name for name in ORIGIN_COLUMNS if name in raw.columns]
-    return keyed_rows(raw, [*CASE_VALUES, *origin])
+    return _with_labels(_coded_versions(raw))
 
 
 def first_versions(raw: DataFrame) -> DataFrame:
     """Each case as its first row says, with the origin of that row."""
-    return first_per_key(decode(raw), ["case_id"], FILE_ORDER)
+    return _with_labels(first_per_key(_coded_versions(raw), ["case_id"], FILE_ORDER))
 
 
 def latest_versions(raw: DataFrame) -> DataFrame:
     """Each case as its most recently published row says, with the origin of that row."""
     require_columns(raw, PUBLICATION_ORDER)
-    return last_per_key(decode(raw), ["case_id"], PUBLICATION_ORDER)
+    return _with_labels(last_per_key(_coded_versions(raw), ["case_id"], PUBLICATION_ORDER))
 
 
 def prepare_cases(raw: DataFrame) -> DataFrame:
     """Typed, decoded cases. The first row of a key wins whole, even if a later one is fuller."""
     return first_versions(raw).select(*CASE_COLUMNS)
+
+
+def _columns(names: Sequence[str], more: Mapping[str, Column]) -> list[Column | str]:
+    read = [ATTRIBUTES[name]().alias(name) if name in ATTRIBUTES else name for name in names]
+    return [*read, *named(more)]
+
+
+def _parse(raw: DataFrame, names: Sequence[str], more: Mapping[str, Column]) -> DataFrame:
+    return raw.select(*_columns(names, more))
+
+
+def _parse_keyed(raw: DataFrame, names: Sequence[str], more: Mapping[str, Column]) -> DataFrame:
+    keyed = evaluate_once(raw, "case_id", ATTRIBUTES["case_id"]()).where(F.isnotnull("case_id"))
+    return keyed.select("case_id", *_columns(names, more))
+
+
+def _coded_versions(raw: DataFrame) -> DataFrame:
+    require_columns(raw, [*REQUIRED_FIELDS, *FILE_ORDER])
+    origin = [name for name in ORIGIN_COLUMNS if name in raw.columns]
+    return _parse_keyed(raw, [*CASE_VALUES, *origin], {})
+
+
+def _with_labels(rows: DataFrame) -> DataFrame:
+    coded = [name for name in rows.columns if name in _LABELLED]
+    return rows.withColumns({name: _LABELLED[name].label(F.col(name)) for name in coded})

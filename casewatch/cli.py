@@ -8,21 +8,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casewatch.collection.portal import PORTAL_URL
 from casewatch.jobs.load import load_folder
-from casewatch.jobs.merge import read_cases
+from casewatch.jobs.merge import compact_cases, read_cases, reload_year, upsert_corrections
 from casewatch.jobs.questions import query_cases
 from casewatch.jobs.report import surveillance_report
-from casewatch.jobs.update import update_case_database
+from casewatch.jobs.summary import refresh_daily_summary
+from casewatch.jobs.update import update_from_portal
+from casewatch.operators.frames import empty_frame
 from casewatch.plans.catalog import QUERIES
+from casewatch.quality import layouts
 from casewatch.session import build_session
-from casewatch.sources.datasets import read_dataset
-from casewatch.sources.delivery import folder_listing, url_fetcher
-from casewatch.sources.extracts import ENCODING, Dialect
+from casewatch.sources.datasets import SCHEMAS
+from casewatch.sources.extracts import ENCODING, Dialect, Extracts
 from casewatch.sources.store import Store
 from casewatch.streaming.cases import ingest_extracts
 from casewatch.streaming.runner import drain
 
+_PROFILES = {
+    "headers": layouts.header_check,
+    "sizes": layouts.extract_sizes,
+    "types": layouts.inferred_types,
+    "drift": layouts.type_drift,
+    "rejects": Extracts.rejected_lines,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -40,6 +49,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(arguments.rows, truncate=80)
 
 
+def _update(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Download the new and changed files that the portal's pages link to, and load them."""
+    store, dialect = Store(spark, arguments.store), _dialect(arguments)
+    run = update_from_portal(arguments.page, arguments.base_url, arguments.folder, store, dialect)
+    return run.audit.orderBy("source_file")
+
+
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Add the unseen cases of a folder of extracts to the case table, and show the audit."""
     store = Store(spark, arguments.store)
@@ -56,24 +72,39 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
         drain(writer)
 
 
-def _update(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """Download the new and changed files that stored portal pages link to, and load them."""
-    report = update_case_database(
-        read_dataset(spark, arguments.data_dir, "portal_pages"),
-        read_dataset(spark, arguments.data_dir, "remote_files"),
-        folder_listing(spark, arguments.folder),
-        url_fetcher(),
-        arguments.folder,
-        Store(spark, arguments.store),
-        arguments.base_url,
-    )
-    return report.audit.orderBy("source_file")
+def _correct(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Let the latest raw row of each case replace the stored one, and count what that did."""
+    actions = upsert_corrections(spark.read.parquet(arguments.raw), Store(spark, arguments.store))
+    return actions.groupBy("action").count()
+
+
+def _reload(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Replace one year of the case table with the latest raw rows."""
+    reload_year(spark.read.parquet(arguments.raw), Store(spark, arguments.store), arguments.year)
+
+
+def _summarise(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Bring the stored summary by day and state up to date."""
+    summary = refresh_daily_summary(Store(spark, arguments.store))
+    return summary.orderBy("notified_on", "state", ascending=[False, True])
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Merge the small files that many loads leave in the case table."""
+    compact_cases(Store(spark, arguments.store))
+
+
+def _profile(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Look at a folder of extracts without loading it."""
+    extracts = Extracts.from_folder(spark, arguments.folder, _dialect(arguments))
+    return _PROFILES[arguments.aspect](extracts).orderBy("source_file")
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Write the Markdown report on the case table, with the latest stored news search."""
-    responses = read_dataset(spark, arguments.data_dir, "news_responses")
-    surveillance_report(read_cases(Store(spark, arguments.store)), responses, arguments.folder)
+    no_news = empty_frame(spark, SCHEMAS["news_responses"])
+    responses = spark.read.parquet(arguments.news) if arguments.news else no_news
+    surveillance_report(read_cases(Store(spark, arguments.store)), responses, arguments.reports)
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -87,29 +118,43 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _dialect(arguments: argparse.Namespace) -> Dialect:
-    return Dialect(arguments.encoding, arguments.multiline)
+    return Dialect(arguments.encoding, arguments.multiline, arguments.day_first)
 
 
 _ARGUMENTS = {
     "store": {"help": "the location of the case table and its logs"},
-    "folder": {"help": "the folder of extracts, or of reports"},
+    "folder": {"help": "the folder of extracts"},
+    "raw": {"help": "a Parquet table of raw notification rows"},
+    "year": {"type": int},
+    "aspect": {"choices": _PROFILES},
+    "reports": {"help": "the folder of reports"},
     "data_dir": {"help": "the folder of input tables"},
     "text": {"help": "the query"},
     "name": {"choices": QUERIES, "metavar": "name", "help": 'a name that "list" shows'},
+    "--page": {"action": "append", "required": True, "help": "the url of an index page"},
+    "--base-url": {"required": True, "help": "what relative links are appended to"},
+    "--news": {"help": "a Parquet table of stored news searches"},
     "--encoding": {"default": ENCODING},
     "--multiline": {"action": "store_true", "help": "let quoted fields span lines"},
+    "--day-first": {"action": "store_true", "help": "also read dates written as dd/MM/yyyy"},
     "--every": {"help": 'keep running and look this often, such as "5 minutes"'},
-    "--base-url": {"default": PORTAL_URL, "help": "what relative links are appended to"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show otherwise"},
 }
+_DIALECT = ("--encoding", "--multiline", "--day-first")
+_RESULT = ("--output", "--rows")
 _COMMANDS = {
-    "load": (_load, "folder", "store", "--encoding", "--multiline", "--output", "--rows"),
-    "watch": (_watch, "folder", "store", "--encoding", "--multiline", "--every"),
-    "update": (_update, "data_dir", "folder", "store", "--base-url", "--output", "--rows"),
-    "report": (_report, "store", "data_dir", "folder"),
-    "sql": (_sql, "store", "text", "--output", "--rows"),
-    "query": (_query, "name", "data_dir", "--output", "--rows"),
+    "update": (_update, "folder", "store", "--page", "--base-url", *_DIALECT, *_RESULT),
+    "load": (_load, "folder", "store", *_DIALECT, *_RESULT),
+    "watch": (_watch, "folder", "store", "--every", *_DIALECT),
+    "correct": (_correct, "raw", "store", *_RESULT),
+    "reload": (_reload, "raw", "store", "year"),
+    "summarise": (_summarise, "store", *_RESULT),
+    "compact": (_compact, "store"),
+    "profile": (_profile, "aspect", "folder", *_DIALECT, *_RESULT),
+    "report": (_report, "store", "reports", "--news"),
+    "sql": (_sql, "store", "text", *_RESULT),
+    "query": (_query, "name", "data_dir", *_RESULT),
 }
 
 

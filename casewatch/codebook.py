@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from casewatch.functions.parsing import is_missing, whole_number
-from casewatch.functions.sql import literal, lookup
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from casewatch.functions.columns import lookup
+from casewatch.functions.parsing import digit_code, present
 
 
 @dataclass(frozen=True)
@@ -17,11 +20,14 @@ class CodedField:
     labels: Mapping[str | int, str]
     default: str | int
 
-    def label(self) -> str:
-        """The field's label. Numeric codes match as numbers; an unknown code gives null."""
-        code = whole_number(self.raw_name) if isinstance(self.default, int) else self.raw_name
-        default = literal(self.labels[self.default])
-        return f"IF({is_missing(self.raw_name)}, {default}, {lookup(code, self.labels)})"
+    def code(self) -> Column:
+        """The code in a raw row. Numeric codes match as numbers, letters exactly."""
+        parse = digit_code if isinstance(self.default, int) else present
+        return F.coalesce(parse(self.raw_name), F.lit(self.default))
+
+    def label(self, code: Column) -> Column:
+        """The label for a code; null for an unknown one."""
+        return lookup(code, self.labels)
 
 
 # The form's code lists. The labels are data, and stay in Portuguese.
@@ -36,6 +42,12 @@ CLASSIFICATIONS = {
 }
 YES_NO = {1: "Sim", 2: "Não", 9: "Ignorado"}
 
+MALE, FEMALE = SEXES["M"], SEXES["F"]
+RECOVERY, DEATH, OTHER_DEATH = OUTCOMES[1], OUTCOMES[2], OUTCOMES[3]
+INFLUENZA, COVID = CLASSIFICATIONS[1], CLASSIFICATIONS[5]
+YES, NO = YES_NO[1], YES_NO[2]
+
+# The coded columns of the case table.
 CODED_FIELDS = {
     "sex": CodedField("cs_sexo", SEXES, default="I"),
     "outcome": CodedField("evolucao", OUTCOMES, default=9),
@@ -44,6 +56,11 @@ CODED_FIELDS = {
     "covid_vaccinated": CodedField("vacina_cov", YES_NO, default=9),
     "flu_vaccinated": CodedField("vacina", YES_NO, default=9),
 }
+# Coded fields that some analyses read, but that the case table does not keep.
+OTHER_CODED_FIELDS = {
+    "hospitalised": CodedField("hospital", YES_NO, default=9),
+    "hospital_acquired": CodedField("nosocomial", YES_NO, default=9),
+}
 
 # The raw fields without which a row cannot become a case. Extracts spell them in upper case.
 REQUIRED_FIELDS = (
@@ -76,15 +93,21 @@ PUBLICATION_ORDER = ("published_at", *FILE_ORDER)
 
 CASE_VALUES = ("notified_on", *CODED_FIELDS, "state")
 CASE_COLUMNS = ("case_id", *CASE_VALUES)
-CASE_SCHEMA = "case_id bigint, notified_on date, " + ", ".join(
-    f"{name} string" for name in CASE_VALUES[1:]
-)
+VALUES_SCHEMA = ", ".join(["notified_on date", *(f"{name} string" for name in CASE_VALUES[1:])])
+CASE_SCHEMA = f"case_id bigint, {VALUES_SCHEMA}"
 ORIGIN_SCHEMA = "source_file string, source_row bigint, published_at timestamp_ntz"
 
-# Conditions on decoded cases. A death from another cause is not a death from the illness.
-DIED = f"outcome = {literal(OUTCOMES[2])}"
-IN_ICU = f"icu = {literal(YES_NO[1])}"
-COVID_VACCINATED = f"covid_vaccinated = {literal(YES_NO[1])}"
-FLU_VACCINATED = f"flu_vaccinated = {literal(YES_NO[1])}"
-MALE = f"sex = {literal(SEXES['M'])}"
-FEMALE = f"sex = {literal(SEXES['F'])}"
+
+def died() -> Column:
+    """Whether a decoded case died of the illness. A death from another cause does not count."""
+    return F.col("outcome") == DEATH
+
+
+def is_closed() -> Column:
+    """Whether a decoded case has a known outcome."""
+    return F.col("outcome").isin(RECOVERY, DEATH, OTHER_DEATH)
+
+
+def is_yes(name: str) -> Column:
+    """Whether a decoded yes/no column says yes."""
+    return F.col(name) == YES

@@ -3,42 +3,44 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from casewatch.functions.dates import month_of
-from casewatch.functions.sql import named
 from casewatch.functions.web import cited_urls, host_of, search_sources, strip_white_space
-from casewatch.operators.frames import evaluate_once
 from casewatch.operators.ranking import top_per_group
 
-_SOURCES = search_sources("executed_tools")
-
 
 def news_digest(responses: DataFrame) -> DataFrame:
     """Each response's trimmed summary and the urls that its searches returned, in order."""
     return responses.select(
-        "response_id", *named(news_summary=strip_white_space("content"), sources=_SOURCES)
+        "response_id",
+        strip_white_space("content").alias("news_summary"),
+        search_sources("executed_tools").alias("sources"),
     )
 
 
 def citation_check(responses: DataFrame) -> DataFrame:
     """For each url that a summary cites, whether one of its own searches returned it."""
-    with_sources = evaluate_once(responses.where("contains(content, 'http')"), sources=_SOURCES)
-    citations = with_sources.selectExpr("*", f"explode({cited_urls('content')}) AS url")
-    return citations.groupBy("response_id", "url").agg(
-        *named(mentions="count(*)", in_sources="bool_or(array_contains(sources, url))")
+    return (
+        responses.where(F.col("content").contains("http"))
+        .withColumn("sources", search_sources("executed_tools"))
+        .withColumn("url", F.explode(cited_urls("content")))
+        .groupBy("response_id", "url")
+        .agg(
+            F.count("*").alias("mentions"),
+            F.bool_or(F.array_contains("sources", F.col("url"))).alias("in_sources"),
+        )
     )
 
 
 def top_hosts(responses: DataFrame, count: int = 10) -> DataFrame:
     """The sites that the searches of each month returned most often."""
-    sources = responses.selectExpr("response_id", "asked_at", f"explode({_SOURCES}) AS source")
-    hosts = sources.select(
-        "response_id", *named(month=month_of("to_date(asked_at)"), host=host_of("source"))
-    )
+    hosts = F.transform(search_sources("executed_tools"), host_of)
     counts = (
-        hosts.where("host <> ''")
-        .groupBy("month", "host")
-        .agg(*named(mentions="count(*)", responses="count(DISTINCT response_id)"))
+        responses.withColumn("host", F.explode(hosts))
+        .where(F.col("host") != "")
+        .groupBy(month_of(F.to_date("asked_at")).alias("month"), "host")
+        .agg(F.count("*").alias("mentions"), F.count_distinct("response_id").alias("responses"))
     )
-    leading = top_per_group(counts, ["month"], "mentions DESC, host", count)
+    leading = top_per_group(counts, ["month"], [F.desc("mentions"), "host"], count)
     return leading.select("month", "position", "host", "mentions", "responses")

@@ -5,9 +5,10 @@ A file counts as unchanged if its local and remote sizes are equal. An unknown r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from casewatch.functions.sql import literal, named
+from casewatch.functions.columns import or_zero
 from casewatch.functions.web import anchor_targets
 from casewatch.operators.changes import with_previous
 from casewatch.operators.ranking import top_per_group
@@ -15,69 +16,81 @@ from casewatch.scratch import materialize
 
 PORTAL_URL = "https://dados.example"
 
-_REMOTE_SIZE = "coalesce(size_bytes, 0)"
-_ACTION = """CASE
-    WHEN local_size IS NULL THEN 'new'
-    WHEN remote_size IS NULL THEN 'orphan'
-    WHEN remote_size = local_size THEN 'current'
-    ELSE 'changed'
-END AS action"""
-
 
 def data_links(pages: DataFrame, base_url: str = PORTAL_URL, suffix: str = ".csv") -> DataFrame:
     """Every link to a data file in page order, repeats included.
 
     A target that does not start with ``http`` is appended to ``base_url`` as it stands.
     """
-    targets = f"filter({anchor_targets('html')}, target -> endswith(target, {literal(suffix)}))"
-    url = f"IF(startswith(target, 'http'), target, concat({literal(base_url)}, target))"
-    return pages.selectExpr("page_id", f"posexplode({targets}) AS (index, target)").selectExpr(
+    targets = F.filter(anchor_targets("html"), lambda href: href.endswith(suffix))
+    target = F.col("target")
+    url = F.when(target.startswith("http"), target).otherwise(F.concat(F.lit(base_url), target))
+    return pages.select("page_id", F.posexplode(targets).alias("index", "target")).select(
         "page_id",
-        "index + 1L AS position",
-        f"substring_index({url}, '/', -1) AS file_name",
-        f"{url} AS url",
+        (F.col("index") + 1).cast("bigint").alias("position"),
+        F.substring_index(url, "/", -1).alias("file_name"),
+        url.alias("url"),
     )
 
 
 def plan_downloads(links: DataFrame, checks: DataFrame, local_files: DataFrame) -> DataFrame:
     """Judge each linked url ``new``, ``changed`` or ``current`` by its latest size check."""
-    urls = links.groupBy("url", "file_name").agg(*named(links="count(*)"))
-    latest = f"max(struct(checked_at, {_REMOTE_SIZE} AS size)).size"
-    sized = urls.join(checks.groupBy("url").agg(*named(size_bytes=latest)), "url", "left")
-    remote = sized.selectExpr("url", "file_name", "links", f"{_REMOTE_SIZE} AS remote_size")
-    compared = remote.join(_local_sizes(local_files), "file_name", "left")
-    return compared.selectExpr(*remote.columns, "local_size", _ACTION)
+    latest = F.max(F.struct("checked_at", or_zero("size_bytes").alias("size")))["size"]
+    return (
+        links.groupBy("url", "file_name")
+        .agg(F.count("*").alias("links"))
+        .join(checks.groupBy("url").agg(latest.alias("remote_size")), "url", "left")
+        .fillna({"remote_size": 0})
+        .join(_local_sizes(local_files), "file_name", "left")
+        .select("url", "file_name", "links", "remote_size", "local_size", _action())
+    )
 
 
 def download_list(plan: DataFrame) -> DataFrame:
     """The rows of a plan that call for a download."""
-    return plan.where("action IN ('new', 'changed')")
+    return plan.where(F.col("action").isin("new", "changed"))
 
 
 def refresh_plan(checks: DataFrame, local_files: DataFrame) -> DataFrame:
     """Reconcile all file names on the portal with the download folder, ``orphan``s included."""
-    sized = checks.selectExpr("file_name", "url", "checked_at", f"{_REMOTE_SIZE} AS remote_size")
-    remote = top_per_group(sized, ["file_name"], "checked_at DESC, remote_size DESC, url", 1)
-    compared = remote.join(_local_sizes(local_files), "file_name", "full")
-    return compared.selectExpr("file_name", "url", "remote_size", "local_size", _ACTION)
+    sized = checks.withColumn("remote_size", or_zero("size_bytes"))
+    newest_first = [F.desc("checked_at"), F.desc("remote_size"), "url"]
+    return (
+        top_per_group(sized, ["file_name"], newest_first, 1)
+        .join(_local_sizes(local_files), "file_name", "full")
+        .select("file_name", "url", "remote_size", "local_size", _action())
+    )
 
 
 def distinct_checks(checks: DataFrame) -> DataFrame:
     """One size per url and moment: the largest that was reported."""
-    return checks.groupBy("url", "checked_at").agg(*named(size_bytes=f"max({_REMOTE_SIZE})"))
+    largest = F.max(or_zero("size_bytes"))
+    return checks.groupBy("url", "checked_at").agg(largest.alias("size_bytes"))
 
 
 def file_changes(checks: DataFrame) -> DataFrame:
     """A ``new`` event for each url's first check, and a ``changed`` one whenever its size moves."""
     history = with_previous(materialize(distinct_checks(checks)), "url", "checked_at", "size_bytes")
-    return history.where("NOT previous <=> size_bytes").selectExpr(
+    previous = F.col("previous")
+    return history.where(~previous.eqNullSafe(F.col("size_bytes"))).select(
         "url",
         "checked_at",
-        "IF(previous IS NULL, 'new', 'changed') AS event",
+        F.when(previous.isNull(), "new").otherwise("changed").alias("event"),
         "size_bytes",
-        "previous AS previous_size",
+        previous.alias("previous_size"),
     )
 
 
 def _local_sizes(local_files: DataFrame) -> DataFrame:
-    return local_files.selectExpr("file_name", "size_bytes AS local_size")
+    return local_files.select("file_name", F.col("size_bytes").alias("local_size"))
+
+
+def _action() -> Column:
+    local, remote = F.col("local_size"), F.col("remote_size")
+    return (
+        F.when(local.isNull(), "new")
+        .when(remote.isNull(), "orphan")
+        .when(remote == local, "current")
+        .otherwise("changed")
+        .alias("action")
+    )

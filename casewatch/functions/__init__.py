@@ -1,6 +1 @@
-"""Scalar functions, all made of Spark built-ins.
-
-Each takes and returns Spark SQL expression text, so it fits ``selectExpr``, ``where`` and
-hand-written SQL alike. Text also reaches the JVM in one call, where the same tree of ``Column``
-objects takes hundreds.
-"""
+"""Scalar functions. Each returns a ``Column`` made of Spark built-ins; none is a Python UDF."""

@@ -2,22 +2,32 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def week_of(date: str) -> str:
+from casewatch.functions.columns import quotient
+
+
+def week_of(date: Column | str) -> Column:
     """The Sunday that opens the epidemiological week."""
-    return f"next_day(date_sub({date}, 7), 'SUN')"
+    return F.next_day(F.date_sub(date, 7), "SUN")
 
 
-def month_of(date: str) -> str:
+def month_of(date: Column | str) -> Column:
     """The first day of the month."""
-    return f"trunc({date}, 'month')"
+    return F.trunc(date, "month")
 
 
-def year_of(date: str) -> str:
+def year_of(date: Column | str) -> Column:
     """The calendar year, as a 64-bit integer like every other count and code."""
-    return f"CAST(year({date}) AS BIGINT)"
+    return F.year(date).cast("bigint")
+
+
+def days_between(earlier: Column | str, later: Column | str) -> Column:
+    """The number of days from one date to another."""
+    return F.datediff(later, earlier).cast("bigint")
 
 
-def weeks_between(earlier: str, later: str) -> str:
+def weeks_between(earlier: Column | str, later: Column | str) -> Column:
     """The number of weeks from one week to another."""
-    return f"(datediff({later}, {earlier}) DIV 7)"
+    return quotient(F.datediff(later, earlier), 7)

@@ -1,40 +1,49 @@
 """Fields of one semicolon-separated line.
 
 Spark's CSV reader binds all files of a scan to one column order and cannot tell a short line
-from an over-long one, so lines are split with expressions instead. Splitting and unquoting are
-separate steps, so that a reader of nine fields does not pay for unquoting two hundred.
+from an over-long one, so lines are split with expressions instead. Counting, splitting and
+unquoting are separate steps, so that a reader of nine fields does not pay for two hundred.
 """
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_QUOTED_SEPARATOR = r'"(?<![^;]")(?:[^";]++|"")*+;'
 _SEPARATOR_AND_FIELD = r';((?:"(?:[^"]++|"")*+"?)?[^;]*+)'
 _ENDS_IN_OPEN_QUOTE = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^;]*+;)*+"(?:[^"]++|"")*+\z'
 _UP_TO_NEXT_QUOTE = r'(?s)\G([^"]*+)"(?:(")|(.*+))'
 
 
-def is_blank(line: str) -> str:
+def is_blank(line: Column | str) -> Column:
     """True for a line that is empty or holds only spaces."""
-    return f"(ltrim({line}) = '')"
+    return F.ltrim(line) == ""
+
+
+def split_fields(line: Column, leading: Column | None = None) -> Column:
+    """The line's fields, still quoted. A quote left open runs to the end of the line.
+
+    If only the ``leading`` so many fields are needed, the rest may be left in one piece.
+    """
+    needs_care = line.contains('"') & line.rlike(_QUOTED_SEPARATOR)
+    careful = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_SEPARATOR_AND_FIELD))
+    plain = F.split(line, ";", -1 if leading is None else leading + 1)
+    return F.when(needs_care, careful).otherwise(plain)
 
 
-def split_fields(line: str) -> str:
-    """The line's fields, still quoted. A quote left open runs to the end of the line."""
-    return f"""IF(
-        contains({line}, '"'),
-        regexp_extract_all(concat(';', {line}), r'{_SEPARATOR_AND_FIELD}'),
-        split({line}, ';')
-    )"""
+def has_more_fields(line: Column, count: Column) -> Column:
+    """Whether the line has over ``count`` fields. One with too few semicolons is never split."""
+    head = F.call_function("substring_index", line, F.lit(";"), count)
+    return (F.octet_length(head) < F.octet_length(line)) & (F.size(split_fields(line)) > count)
 
 
-def ends_in_open_quote(line: str) -> str:
+def ends_in_open_quote(line: Column) -> Column:
     """True if the line's last field starts with a quote that the line does not close."""
-    return f"({line} RLIKE r'{_ENDS_IN_OPEN_QUOTE}')"
+    return line.rlike(_ENDS_IN_OPEN_QUOTE)
 
 
-def unquote(field: str) -> str:
+def unquote(field: Column) -> Column:
     """The text of a field: enclosing quotes go, and doubled quotes between them become one."""
-    return f"""IF(
-        startswith({field}, '"'),
-        regexp_replace(substring({field}, 2), r'{_UP_TO_NEXT_QUOTE}', '$1$2$3'),
-        {field}
-    )"""
+    inner = F.regexp_replace(F.substr(field, F.lit(2)), _UP_TO_NEXT_QUOTE, "$1$2$3")
+    return F.when(field.startswith('"'), inner).otherwise(field)

@@ -1,12 +1,18 @@
-"""What raw text means: missing values, numbers and dates.
+"""What raw text means: missing values, numbers, codes and dates.
 
-Bad text never raises; it reads as null. Every cast sits behind a pattern, because Spark's casts
-accept more than these rules do and a failing ``try_cast`` costs an exception per row.
+Each function takes the name of a text column. Bad text never raises. Every cast sits behind a
+pattern, because Spark's casts accept more than these rules do and a failing ``try_cast`` costs an
+exception per row. The rules are written in SQL, which reaches the JVM in one call per field.
 """
 
 from __future__ import annotations
 
-from casewatch.functions.sql import literals
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from casewatch.functions.columns import or_zero, quoted
 
 # The spellings of "no value" that spreadsheet and data-frame exports leave in a field.
 MISSING_TOKENS = (
@@ -34,62 +40,105 @@ MISSING_TOKENS = (
 # Inferred column types, from narrowest to widest. A column has the widest type of its values.
 DATA_TYPES = ("empty", "bigint", "double", "string")
 
-_MISSING = literals(MISSING_TOKENS)
+_MISSING = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
+
 _SIGN = r"^\s*+[+-]?"
 _DIGITS = r"(?:\d++\.?\d*+|\.\d++)"
 _EXPONENT = r"(?:[eE][+-]?\d++)?\s*+\z"
 _NUMBER = _SIGN + _DIGITS + _EXPONENT
 _ZERO = _SIGN + r"(?:0++\.?0*+|\.0++)" + _EXPONENT
+# With one significant digit, a number that is close to a code is that code, even as a double.
+_ONE_DIGIT_NUMBER = _SIGN + r"(?:0*+[1-9]0*+\.?0*+|0*+\.0*+[1-9]0*+)" + _EXPONENT
 # A 64-bit integer has at most 19 significant digits, which DECIMAL(38, 19) holds exactly.
 _SHORT_NUMBER = _SIGN + r"(?![0.]*+[1-9](?:\.?\d){18}[0.]*+[1-9])" + _DIGITS + _EXPONENT
 
 _YEAR_1678_TO_2261 = r"(?:2[01]\d\d|1[7-9]\d\d|16[89]\d|167[89]|22[0-5]\d|226[01])"
 _TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _DATE = rf"^\s*+{_YEAR_1678_TO_2261}-\d\d-\d\d(?:[ T]{_TIME_OF_DAY})?\s*+\z"
+_DAY_FIRST = r"^\s*+(\d\d)/(\d\d)/(\d{4})"
 
 
-def is_missing(text: str) -> str:
+def is_missing(name: str) -> Column:
     """True for null and for the missing-value tokens. A lone space is a value."""
-    return f"({text} IS NULL OR {text} IN ({_MISSING}))"
+    return F.expr(f"coalesce({quoted(name)} IN ({_MISSING}), true)")
 
 
-def present(text: str) -> str:
+def present(name: str) -> Column:
     """The text as written, or null if it is missing."""
-    return f"IF({text} IN ({_MISSING}), NULL, {text})"
+    return F.expr(_present(quoted(name)))
+
+
+def present_items(name: str) -> Column:
+    """An array of texts, with null in place of each missing one."""
+    return F.expr(f"transform({quoted(name)}, item -> {_present('item')})")
 
 
-def whole_number(text: str) -> str:
+def whole_number(name: str) -> Column:
     """The exact 64-bit integer that the text spells, such as ``2``, `` 02 ``, ``2.0`` or ``2E0``.
 
-    The first two branches are shortcuts for the spellings that nearly all values have.
+    Anything else is null. The first branch is a shortcut for the usual spellings.
     """
-    decimal = f"CAST(try_cast({text} AS DECIMAL(38, 19)) AS STRING)"
-    return rf"""CASE
-        WHEN octet_length({text}) = 1 AND {text} >= '0' AND {text} <= '9'
-            THEN CAST({text} AS BIGINT)
-        WHEN {text} RLIKE r'^\d{{1,18}}+(?:\.0*+)?\z'
-            THEN CAST(substring_index({text}, '.', 1) AS BIGINT)
+    text = quoted(name)
+    decimal = f"string(try_cast({text} AS DECIMAL(38, 19)))"
+    return F.expr(rf"""CASE
+        WHEN {text} RLIKE r'^\d{{1,18}}+(?:\.0*+)?\z' THEN bigint(substring_index({text}, '.', 1))
         WHEN {text} RLIKE r'{_ZERO}' THEN 0L
         WHEN {text} RLIKE r'{_SHORT_NUMBER}'
             THEN try_cast(regexp_extract({decimal}, r'^(-?[1-9]\d*)\.0+$') AS BIGINT)
-    END"""
+    END""")
+
+
+def digit_code(name: str) -> Column:
+    """The code from 1 to 9 that the text spells as a number; null if missing, otherwise 0.
+
+    This generates far less code than ``whole_number``. That matters where many fields are read at
+    once, since the JVM does not compile a method beyond 8 KB and then runs it five times slower.
+    """
+    return F.expr(_digit_code(quoted(name)))
 
 
-def iso_date(text: str) -> str:
+def digit_codes(names: Sequence[str]) -> Column:
+    """An array with the ``digit_code`` of each column. Being a loop, it suits any number."""
+    return F.expr(f"transform(array({', '.join(map(quoted, names))}), x -> {_digit_code('x')})")
+
+
+def iso_date(name: str) -> Column:
     """The day in ``yyyy-MM-dd`` text, with or without a time; null outside 1678 to 2261."""
-    return f"IF({text} RLIKE r'{_DATE}', try_cast({text} AS DATE), NULL)"
+    return F.expr(f"IF({quoted(name)} RLIKE r'{_DATE}', try_cast({quoted(name)} AS DATE), NULL)")
+
 
+def day_first_as_iso(name: str) -> Column:
+    """The text with a leading ``dd/MM/yyyy`` rewritten as ``yyyy-MM-dd``."""
+    return F.regexp_replace(quoted(name), _DAY_FIRST, "$3-$2-$1")
 
-def type_rank(text: str) -> str:
-    """The index in ``DATA_TYPES`` of the narrowest type that holds a non-missing value."""
-    return rf"""CASE
-        WHEN octet_length({text}) = 1 AND {text} >= '0' AND {text} <= '9' THEN 1
+
+def type_rank(name: str) -> Column:
+    """The index in ``DATA_TYPES`` of the narrowest type that holds a value; null if missing."""
+    text = quoted(name)
+    return F.expr(rf"""CASE
+        WHEN octet_length({text}) = 1 THEN IF({text} >= '0' AND {text} <= '9', 1, 3)
+        WHEN {text} IS NULL OR {text} IN ({_MISSING}) THEN NULL
+        WHEN {text} >= 'A' THEN 3
+        WHEN {text} RLIKE r'^\d{{1,18}}+\z' THEN 1
         WHEN NOT {text} RLIKE r'{_NUMBER}' THEN 3
         WHEN {text} RLIKE '[.eE]' OR try_cast({text} AS BIGINT) IS NULL THEN 2
         ELSE 1
-    END"""
+    END""")
 
 
-def type_name(rank: str) -> str:
+def type_name(rank: Column | str) -> Column:
     """The name for the greatest ``type_rank`` of a column, which is null if it has no values."""
-    return f"array({literals(DATA_TYPES)})[coalesce({rank}, 0)]"
+    return F.get(F.lit(list(DATA_TYPES)), or_zero(rank))
+
+
+def _present(text: str) -> str:
+    return f"IF({text} IN ({_MISSING}), NULL, {text})"
+
+
+def _digit_code(text: str) -> str:
+    return f"""CASE
+        WHEN octet_length({text}) = 1 THEN instr('123456789', {text})
+        WHEN {text} RLIKE r'{_ONE_DIGIT_NUMBER}'
+            THEN array_position(array(1D, 2D, 3D, 4D, 5D, 6D, 7D, 8D, 9D), double({text}))
+        WHEN {text} NOT IN ({_MISSING}) THEN 0
+    END"""

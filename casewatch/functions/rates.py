@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def percent(part: str, whole: str) -> str:
+
+def percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` as a percentage of ``whole``, at full precision."""
-    return f"(try_divide({part}, {whole}) * 100)"
+    return F.try_divide(part, whole) * 100
 
 
-def growth_percent(current: str, previous: str) -> str:
+def growth_percent(current: Column | str, previous: Column | str) -> Column:
     """The change from ``previous`` to ``current`` as a percentage of ``previous``."""
-    return percent(f"({current}) - ({previous})", previous)
+    return percent(F.try_subtract(current, previous), previous)
 
 
-def percent_label(part: str, whole: str) -> str:
+def percent_label(part: Column, whole: Column) -> Column:
     """A percentage of two counts as text, like ``12.50%``, with halves going to the even digit.
 
     The division is decimal, since a binary fraction cannot tell whether it is exactly a half.
     """
-    exact = f"try_divide(CAST({part} * 100 AS DECIMAL(19, 0)), CAST({whole} AS DECIMAL(18, 0)))"
-    return f"concat(CAST(bround({exact}, 2) AS STRING), '%')"
+    exact = F.try_divide((part * 100).cast("decimal(19, 0)"), whole.cast("decimal(18, 0)"))
+    return F.concat(F.bround(exact, 2).cast("string"), F.lit("%"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from casewatch.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from casewatch.functions.columns import bind
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
@@ -29,63 +32,68 @@ _HREF = (
 _CITATION = r'https?://[^\p{IsWhite_Space}"()\[\]<>]*+'
 
 
-def anchor_targets(html: str) -> str:
+def anchor_targets(html: Column | str) -> Column:
     """The ``href`` of every anchor in page order, with ``&amp;`` decoded; '' if it has none."""
-    anchors = f"array_remove(regexp_extract_all({html}, {literal(_MARKUP)}, 2), '')"
-    href = f"replace(regexp_extract(tag, {literal(_HREF)}), '&amp;', '&')"
-    return f"transform({anchors}, tag -> {href})"
+
+    def href(attributes: Column) -> Column:
+        return F.replace(F.regexp_extract(attributes, _HREF, 1), F.lit("&amp;"), F.lit("&"))
+
+    return F.transform(F.array_remove(F.regexp_extract_all(html, F.lit(_MARKUP), 2), ""), href)
 
 
-def strip_white_space(text: str) -> str:
+def strip_white_space(text: Column | str) -> Column:
     """The text without leading and trailing Unicode white space."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def cited_urls(text: str) -> str:
+def cited_urls(text: Column | str) -> Column:
     """Every url written in prose, without the punctuation that ends its sentence."""
-    found = f"regexp_extract_all({text}, {literal(_CITATION)}, 0)"
-    return f"transform({found}, cited -> trim(TRAILING '.,;' FROM cited))"
+    found = F.regexp_extract_all(text, F.lit(_CITATION), 0)
+    return F.transform(found, lambda url: F.rtrim(url, F.lit(".,;")))
 
 
-def host_of(url: str) -> str:
+def host_of(url: Column | str) -> Column:
     """The lower-case host of an http or https url; '' for any other text."""
-    return f"lower(regexp_extract({url}, '(?i)^https?://([^/:?#]*)'))"
+    return F.lower(F.regexp_extract(url, "(?i)^https?://([^/:?#]*)", 1))
+
+
+def search_sources(executed_tools: Column | str) -> Column:
+    """The sources of all results of all tools, in order; empty for broken JSON."""
 
+    def sources_of(tool: Column) -> Column:
+        results = F.try_variant_get(tool, "$.search_results", "array<variant>")
+        return F.array_compact(F.transform(results, _result_source))
 
-def json_items(text: str) -> str:
+    per_tool = F.transform(_json_items(executed_tools), sources_of)
+    return F.coalesce(F.flatten(F.array_compact(per_tool)), F.array())
+
+
+def _json_items(text: Column | str) -> Column:
     """The items of a JSON array as variants; null unless the whole text is one valid array.
 
     Spark's parser ignores whatever follows the first JSON value. Parsing the text as the first of
     two items, and checking that the second arrived, catches that.
     """
-    pair = f"""try_cast(try_parse_json(concat('[', {text}, ', "end"]')) AS ARRAY<VARIANT>)"""
-    whole = "size(pair) = 2 AND CAST(pair[1] AS STRING) = 'end'"
-    first = f"IF({whole}, try_cast(pair[0] AS ARRAY<VARIANT>), NULL)"
-    return f"transform(array({pair}), pair -> {first})[0]"
 
+    def first_if_whole(pair: Column) -> Column:
+        whole = (F.size(pair) == 2) & (F.get(pair, 1).cast("string") == "end")
+        return F.when(whole, F.get(pair, 0).try_cast("array<variant>"))
 
-def search_results(tool: str) -> str:
-    """The results of one executed tool; null if it has no such array."""
-    return f"try_variant_get({tool}, '$.search_results', 'ARRAY<VARIANT>')"
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "end"]')))
+    return bind(parsed.try_cast("array<variant>"), first_if_whole)
 
 
-def result_source(result: str) -> str:
+def _result_source(result: Column) -> Column:
     """Where a search result points: its ``url``, else its ``source``, else ''.
 
     A result that is an array points to its first item. Anything else gives null.
     """
     url, source, first = (_json_string(result, path) for path in ("$.url", "$.source", "$[0]"))
-    is_object = f"try_cast({result} AS STRUCT<url: VARIANT>) IS NOT NULL"
-    return f"IF({is_object}, IF({url} <> '', {url}, coalesce({source}, '')), {first})"
-
-
-def search_sources(executed_tools: str) -> str:
-    """The sources of all results of all tools, in order; empty for broken JSON."""
-    of_tool = f"transform({search_results('tool')}, result -> {result_source('result')})"
-    of_tools = f"transform({json_items(executed_tools)}, tool -> coalesce({of_tool}, array()))"
-    return f"coalesce(filter(flatten({of_tools}), found -> found IS NOT NULL), array())"
+    is_object = result.try_cast("struct<url: variant>").isNotNull()
+    of_object = F.coalesce(F.when(url != "", url), source, F.lit(""))
+    return F.when(is_object, of_object).otherwise(first)
 
 
-def _json_string(variant: str, path: str) -> str:
-    member = f"try_variant_get({variant}, '{path}')"
-    return f"IF(schema_of_variant({member}) = 'STRING', CAST({member} AS STRING), NULL)"
+def _json_string(variant: Column, path: str) -> Column:
+    member = F.try_variant_get(variant, path, "variant")
+    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))

@@ -6,21 +6,22 @@ import logging
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from casewatch.cases import CASE_ID, read_attributes
-from casewatch.codebook import CASE_COLUMNS, CASE_VALUES, REQUIRED_FIELDS, REQUIRED_HEADER
+from casewatch.cases import accept_day_first_dates, read_attributes
+from casewatch.codebook import CASE_COLUMNS, REQUIRED_FIELDS, REQUIRED_HEADER
 from casewatch.folders import FileInfo
-from casewatch.functions.sql import named
+from casewatch.functions.columns import sum_if, sums
 from casewatch.jobs.merge import insert_unseen
 from casewatch.jobs.tables import CASES, LOAD_LOG, REJECTED_LINES
 from casewatch.scratch import staged, write_and_read
 from casewatch.sources.extracts import (
     DIALECT,
-    OVER_LONG,
     Dialect,
     Extracts,
     has_names,
     list_extracts,
+    over_long_lines,
 )
 from casewatch.sources.store import Changes, Store
 
@@ -76,18 +77,17 @@ def load_extracts(extracts: Extracts, changes: Changes) -> DataFrame:
     (within its file), ``already_present`` (stored, or in an earlier file) and ``inserted``.
     """
     with staged(_parse(extracts)) as lines:
-        loaded = lines.where("complete")
-        cases = loaded.selectExpr(*CASE_COLUMNS, "source_file", "line_no AS source_row")
-        inserted = insert_unseen(cases, changes)
-        audit = _audit(extracts.headers, lines, inserted)
-        logged = changes.append(LOAD_LOG, audit.selectExpr("*", f"{changes.version + 1} AS store_version"))
-        totals = logged.selectExpr("count_if(status = 'skipped')", "sum(rejected)")
-        skipped, rejected = totals.first()
+        cases = lines.select(*CASE_COLUMNS, "source_file", F.col("line_no").alias("source_row"))
+        audit = _audit(extracts.headers, lines, insert_unseen(cases, changes))
+        version = F.lit(changes.version + 1)
+        logged = changes.append(LOAD_LOG, audit.withColumn("store_version", version))
+        problems = logged.select(F.count_if(F.col("status") == "skipped"), F.sum("rejected"))
+        skipped, rejected = problems.first()
         if rejected:
-            changes.append(REJECTED_LINES, loaded.where(OVER_LONG))
+            changes.append(REJECTED_LINES, over_long_lines(lines.where("complete")))
             log.warning("%d over-long lines went to the table %s", rejected, REJECTED_LINES.name)
-        if skipped:
-            log.warning("%d extracts lack a required field; see the table %s", skipped, LOAD_LOG.name)
+    if skipped:
+        log.warning("%d extracts lack a required field; see the table %s", skipped, LOAD_LOG.name)
     return logged
 
 
@@ -101,40 +101,43 @@ def write_raw_table(extracts: Extracts, path: str, always: Sequence[str] = ()) -
 
 
 def _parse(extracts: Extracts) -> DataFrame:
-    """One narrow row per data line. Only over-long lines keep their text."""
-    lines = extracts.data_lines(REQUIRED_HEADER)
-    fields = (f"values[{index}] AS {name}" for index, name in enumerate(REQUIRED_FIELDS))
+    """One narrow row per data line. Only records to load have a key, only rejects their text."""
+    fields = {name: F.get("values", index) for index, name in enumerate(REQUIRED_FIELDS)}
+    fields["nu_notific"] = F.when(F.col("complete") & ~F.col("over_long"), fields["nu_notific"])
+    raw = extracts.data_lines(REQUIRED_HEADER).withColumns(fields)
+    if extracts.dialect.day_first_dates:
+        raw = accept_day_first_dates(raw)
     return read_attributes(
-        lines.selectExpr("*", *fields),
-        [*CASE_VALUES, "source_file", "line_no", "expected_fields", "seen_fields", "complete"],
-        case_id=f"IF(complete AND NOT {OVER_LONG}, {CASE_ID}, NULL)",
-        line_text=f"IF({OVER_LONG}, line_text, NULL)",
+        raw,
+        [*CASE_COLUMNS, "source_file", "line_no", "expected_fields", "over_long", "complete"],
+        line_text=F.when(F.col("over_long"), F.col("line_text")),
     )
 
 
 def _audit(headers: DataFrame, lines: DataFrame, inserted: DataFrame) -> DataFrame:
-    keys = lines.groupBy("source_file", "case_id").agg(
-        *named(lines="count(*)", over_long=f"count_if({OVER_LONG})")
-    )
-    counts = keys.groupBy("source_file").agg(
-        *named(
-            data_lines="sum(lines)",
-            over_long="sum(over_long)",
-            keyed="sum(IF(case_id IS NULL, 0, lines))",
-            keys="count(case_id)",
+    counts = (
+        lines.groupBy("source_file", "case_id")
+        .agg(F.count("*").alias("data_lines"), F.count_if("over_long").alias("over_long"))
+        .groupBy("source_file")
+        .agg(
+            *sums("data_lines", "over_long"),
+            sum_if(F.isnotnull("case_id"), F.col("data_lines")).alias("keyed"),
+            F.count("case_id").alias("keys"),
         )
     )
-    growth = inserted.groupBy("source_file").agg(*named(inserted="count(*)"))
-    files = headers.selectExpr("source_file", f"{has_names(REQUIRED_HEADER)} AS complete")
-    counted = files.join(counts, "source_file", "left").join(growth, "source_file", "left")
-    return counted.fillna(0).selectExpr(
+    growth = inserted.groupBy("source_file").agg(F.count("*").alias("inserted"))
+    files = headers.join(counts, "source_file", "left").join(growth, "source_file", "left")
+
+    complete = has_names(REQUIRED_HEADER)
+    data_lines, over_long, keyed, keys = map(F.col, ("data_lines", "over_long", "keyed", "keys"))
+    return files.fillna(0).select(
         "source_file",
-        "IF(complete, 'loaded', 'skipped') AS status",
-        "data_lines",
-        "IF(complete, over_long, 0) AS rejected",
-        "IF(complete, data_lines - over_long - keyed, 0) AS bad_key",
-        "keyed - keys AS duplicate",
-        "keys - inserted AS already_present",
+        F.when(complete, "loaded").otherwise("skipped").alias("status"),
+        data_lines,
+        F.when(complete, over_long).otherwise(0).alias("rejected"),
+        F.when(complete, data_lines - over_long - keyed).otherwise(0).alias("bad_key"),
+        (keyed - keys).alias("duplicate"),
+        (keys - F.col("inserted")).alias("already_present"),
         "inserted",
     )
 

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from casewatch.cases import decode, latest_versions
 from casewatch.codebook import CASE_COLUMNS, CASE_VALUES, FILE_ORDER, ORIGIN_COLUMNS
-from casewatch.functions.sql import named
 from casewatch.jobs.tables import CASES
 from casewatch.operators.dedupe import first_per_key
 from casewatch.operators.frames import require_columns
@@ -14,8 +14,6 @@ from casewatch.operators.joins import stored_matches
 from casewatch.scratch import materialize, staged
 from casewatch.sources.store import Changes, Store, Table
 
-_VALUES = f"struct({', '.join(CASE_VALUES)})"
-
 
 def read_cases(store: Store) -> DataFrame:
     """The case table without the columns that only serve its storage."""
@@ -26,40 +24,42 @@ def replace_cases(cases: DataFrame, store: Store) -> None:
     """Make decoded cases, whose keys must be unique, the whole content of the case table."""
     require_columns(cases, CASE_COLUMNS)
     with store.commit() as changes:
-        changes.replace(CASES, with_origin(cases))
+        changes.replace(CASES, _with_origin(cases))
+
+
+def compact_cases(store: Store) -> None:
+    """Write the case table again in few large files, after many small loads."""
+    with store.commit() as changes:
+        changes.replace(CASES, changes.read(CASES))
 
 
 def describe_cases(store: Store) -> DataFrame:
     """The position, type and counts of each column of the written case table."""
     cases = read_cases(store)
-    entries = ", ".join(
-        f"struct('{name}' AS column_name, {position}L AS position, '{data_type}' AS data_type,"
-        f" count(*) AS row_count, count({name}) AS non_null)"
-        for position, (name, data_type) in enumerate(cases.dtypes)
+    rows = F.count("*")
+    entries = (
+        F.struct(F.lit(name), F.lit(position).cast("bigint"), F.lit(kind), rows, F.count(name))
+        for position, (name, kind) in enumerate(cases.dtypes)
     )
-    return cases.selectExpr(f"array({entries}) AS entries").selectExpr("inline(entries)")
-
-
-def with_origin(rows: DataFrame) -> DataFrame:
-    """Fill in nulls for the origin columns that the rows lack."""
-    absent = set(ORIGIN_COLUMNS).difference(rows.columns)
-    return rows.select("*", *named(**dict.fromkeys(sorted(absent), "NULL")))
+    described = cases.select(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    return described.toDF("column_name", "position", "data_type", "row_count", "non_null")
 
 
 def insert_unseen(rows: DataFrame, changes: Changes, table: Table = CASES) -> DataFrame:
-    """Append the first of the materialised rows of each key that the table lacks; return those.
+    """Append the first row of each key that the table lacks, and return those rows.
 
     Keys are checked against every year, since a repeated notification may carry another date.
+    The key column of ``rows`` is read up to three times, the others once.
     """
     known = stored_matches(changes.read(table).select("case_id"), rows, "case_id")
-    candidates = first_per_key(rows.where("case_id IS NOT NULL"), ["case_id"], FILE_ORDER)
-    return changes.append(table, with_origin(candidates.join(known, "case_id", "left_anti")))
+    candidates = first_per_key(rows.where(F.isnotnull("case_id")), ["case_id"], FILE_ORDER)
+    return changes.append(table, _with_origin(candidates.join(known, "case_id", "left_anti")))
 
 
 def append_new_cases(raw: DataFrame, store: Store) -> DataFrame:
     """Insert the unseen cases of raw rows and return them. Stored rows never change."""
-    with staged(decode(raw)) as rows, store.commit() as changes:
-        return insert_unseen(rows, changes)
+    with store.commit() as changes:
+        return insert_unseen(decode(raw), changes)
 
 
 def upsert_corrections(raw: DataFrame, store: Store) -> DataFrame:
@@ -68,17 +68,18 @@ def upsert_corrections(raw: DataFrame, store: Store) -> DataFrame:
     Returns ``case_id`` and ``action`` (inserted, updated or unchanged) for each incoming case.
     Only files that hold an updated case are written again.
     """
+    values, held, action = F.struct(*CASE_VALUES), F.col("held"), F.col("action")
+    verdict = F.when(held.isNull(), "inserted").when(held == values, "unchanged")
     with store.commit() as changes:
         incoming = materialize(latest_versions(raw))
-        held = stored_matches(changes.read(CASES), incoming, "case_id")
-        action = f"IF(held IS NULL, 'inserted', IF(held = {_VALUES}, 'unchanged', 'updated'))"
-        compared = incoming.join(held.selectExpr("case_id", f"{_VALUES} AS held"), "case_id", "left")
-        judged = materialize(compared.selectExpr("* EXCEPT (held)", f"{action} AS action"))
-        changes.replace_keys(
-            CASES,
-            keys=judged.where("action = 'updated'").select("case_id"),
-            rows=judged.where("action <> 'unchanged'"),
+        stored = stored_matches(changes.read(CASES), incoming, "case_id")
+        judged = materialize(
+            incoming.join(stored.select("case_id", values.alias("held")), "case_id", "left")
+            .withColumn("action", verdict.otherwise("updated"))
+            .drop("held")
         )
+        outdated = judged.where(action == "updated").select("case_id")
+        changes.replace_keys(CASES, outdated, judged.where(action != "unchanged"))
     return judged.select("case_id", "action")
 
 
@@ -88,7 +89,12 @@ def reload_year(raw: DataFrame, store: Store, year: int) -> None:
     A case whose date moved into that year leaves the year it was stored in. No other files are
     written again.
     """
-    fresh_rows = latest_versions(raw).where(f"year(notified_on) = {year:d}")
+    fresh_rows = latest_versions(raw).where(F.year("notified_on") == year)
     with staged(fresh_rows) as fresh, store.commit() as changes:
-        outdated = changes.read(CASES).where(f"year = {year:d}").select("case_id")
+        outdated = changes.read(CASES).where(F.col("year") == year).select("case_id")
         changes.replace_keys(CASES, outdated.union(fresh.select("case_id")), fresh)
+
+
+def _with_origin(rows: DataFrame) -> DataFrame:
+    absent = [name for name in ORIGIN_COLUMNS if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(absent, F.lit(None)))

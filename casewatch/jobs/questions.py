@@ -7,8 +7,7 @@ from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
-
-from casewatch.functions.sql import literal
+from pyspark.sql import functions as F
 
 VIEW_NAME = "cases"
 
@@ -25,7 +24,7 @@ def query_cases(cases: DataFrame, sql: str, args: Mapping[str, Any] | None = Non
 def answer_counts(cases: DataFrame, questions: Mapping[str, str]) -> DataFrame:
     """One ``question`` and ``answer`` per named query, each of which must give a single count."""
     answers = (
-        query_cases(cases, sql).toDF("answer").selectExpr(f"{literal(name)} AS question", "answer")
+        query_cases(cases, sql).select(F.lit(name), "*").toDF("question", "answer")
         for name, sql in questions.items()
     )
     return reduce(DataFrame.unionByName, answers)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from casewatch.analysis.report_data import report_dataset
 from casewatch.collection.news import news_digest
 from casewatch.folders import Folder
-from casewatch.functions.sql import named
 from casewatch.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -33,8 +32,9 @@ def surveillance_report(cases: DataFrame, responses: DataFrame, folder: str) ->
     job itself calls no service. Earlier reports are kept.
     """
     latest = responses.orderBy(F.desc("asked_at"), F.desc("response_id")).limit(1)
-    news = news_digest(latest).selectExpr("struct(news_summary, sources)").scalar()
-    commentary_input = "struct(metrics, monthly_cases_all, monthly_cases_by_sex)"
+    news = news_digest(latest).select(F.struct("news_summary", "sources")).scalar()
+    summary = F.when(F.isnull("news"), "").otherwise(F.col("news.news_summary"))
+    commentary_input = F.struct("metrics", "monthly_cases_all", "monthly_cases_by_sex")
     content = materialize(
         report_dataset(cases)
         .withColumn("news", news)
@@ -42,11 +42,9 @@ def surveillance_report(cases: DataFrame, responses: DataFrame, folder: str) ->
             "daily_cases",
             "monthly_cases",
             "metrics",
-            *named(
-                news_summary="IF(news IS NULL, '', news.news_summary)",
-                sources="coalesce(news.sources, array())",
-                payload=f"to_json({commentary_input}, map('ignoreNullFields', 'false'))",
-            ),
+            summary.alias("news_summary"),
+            F.coalesce("news.sources", F.array()).alias("sources"),
+            F.to_json(commentary_input, {"ignoreNullFields": "false"}).alias("payload"),
         )
     )
     now = datetime.now(UTC)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from casewatch.analysis.indicators import TALLIES, daily_tallies
 from casewatch.jobs.tables import CASES, DAILY_SUMMARY
@@ -21,10 +22,10 @@ def refresh_daily_summary(store: Store) -> DataFrame:
     """
     with store.commit() as changes:
         counted = store.snapshot(changes.progress.get(DAILY_SUMMARY.name, 0))
-        added = "count(*)" if changes.has(DAILY_SUMMARY) else "0L"
+        added = F.count("*") if changes.has(DAILY_SUMMARY) else F.lit(0)
         came = daily_tallies(changes.read_beyond(CASES, counted), ["state"], added=added)
         went = daily_tallies(counted.read_beyond(CASES, changes), ["state"], added=added)
-        withdrawn = went.selectExpr(*_KEY, *(f"-{name} AS {name}" for name in (*TALLIES, "added")))
+        withdrawn = went.withColumns({name: -F.col(name) for name in (*TALLIES, "added")})
         summary = add_counts([changes.read(DAILY_SUMMARY), came, withdrawn], _KEY)
         changes.progress[DAILY_SUMMARY.name] = changes.version
         return changes.replace(DAILY_SUMMARY, summary.where("cases > 0"))

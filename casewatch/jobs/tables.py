@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from casewatch.codebook import CASE_SCHEMA, ORIGIN_SCHEMA
+from casewatch.codebook import CASE_SCHEMA, ORIGIN_SCHEMA, VALUES_SCHEMA
 from casewatch.sources.store import Table
 
 # Besides the nine case columns, each row records the raw row that it came from. That origin is
@@ -16,9 +16,8 @@ CASES = Table(
 
 CASE_HISTORY = Table(
     "case_history",
-    CASE_SCHEMA.replace(
-        ",", ", version bigint, valid_from timestamp_ntz, valid_to timestamp_ntz,", 1
-    ),
+    "case_id bigint, version bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, "
+    + VALUES_SCHEMA,
     sort_by=("case_id", "version"),
 )
 

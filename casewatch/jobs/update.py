@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from casewatch.collection.portal import PORTAL_URL, data_links, download_list, plan_downloads
 from casewatch.folders import Folder, OwnFolder
-from casewatch.functions.sql import named
 from casewatch.jobs.load import load_folder
 from casewatch.jobs.tables import FETCH_LOG
-from casewatch.sources.delivery import Fetcher
+from casewatch.sources import remote
+from casewatch.sources.delivery import Fetcher, folder_listing
+from casewatch.sources.extracts import DIALECT, Dialect
 from casewatch.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -34,21 +37,36 @@ def update_case_database(
     folder: str,
     store: Store,
     base_url: str = PORTAL_URL,
+    dialect: Dialect = DIALECT,
 ) -> UpdateReport:
     """Fetch the new and changed files that the pages link to, then add the folder's unseen cases.
 
     A failed fetch is logged and leaves any older copy of the file in place.
     """
     plan = plan_downloads(data_links(pages, base_url), checks, local_files)
-    downloads = download_list(plan).groupBy("file_name").agg(*named(url="min(url)"))
+    downloads = download_list(plan).groupBy("file_name").agg(F.min("url").alias("url"))
     outcomes = _fetch_into(downloads, fetch, Folder(store.spark, folder))
     with store.commit() as changes:
-        fetches = changes.append(
-            FETCH_LOG, outcomes.selectExpr("*", f"{changes.version + 1} AS store_version")
-        )
-    if failed := fetches.where("error IS NOT NULL").count():
+        version = F.lit(changes.version + 1)
+        fetches = changes.append(FETCH_LOG, outcomes.withColumn("store_version", version))
+    if failed := fetches.where(F.isnotnull("error")).count():
         log.warning("%d files could not be fetched; see the table %s", failed, FETCH_LOG.name)
-    return UpdateReport(fetches, load_folder(folder, store))
+    return UpdateReport(fetches, load_folder(folder, store, dialect=dialect))
+
+
+def update_from_portal(
+    page_urls: Sequence[str], base_url: str, folder: str, store: Store, dialect: Dialect = DIALECT
+) -> UpdateReport:
+    """Run the update against the live portal. It fails if one of the pages cannot be read."""
+    spark = store.spark
+    pages = remote.fetch_pages(spark.createDataFrame([(url,) for url in page_urls], "url string"))
+    if unread := pages.where(F.isnotnull("error")).select("url", "error").first():
+        raise OSError(f"could not read {unread.url}: {unread.error}")
+    checks = remote.check_sizes(data_links(pages, base_url))
+    local_files = folder_listing(spark, folder)
+    return update_case_database(
+        pages, checks, local_files, remote.download, folder, store, base_url, dialect
+    )
 
 
 def _fetch_into(downloads: DataFrame, fetch: Fetcher, target: Folder) -> DataFrame:

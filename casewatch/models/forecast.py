@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from casewatch.analysis.trends import state_counts
+from casewatch.analysis.series import known_state_counts
+from casewatch.functions.columns import or_zero, sum_if
 from casewatch.functions.dates import weeks_between
-from casewatch.functions.sql import named, over
 from casewatch.models.result import ModelResult
 from casewatch.operators.frames import with_totals
 from casewatch.scratch import materialize
@@ -26,37 +27,44 @@ def weekly_case_forecast(cases: DataFrame, horizon: int = 4) -> ModelResult:
     noise, so its level is drawn towards its usual share of the country's level. Each forecast
     uses only the weeks before its own first week.
     """
-    weekly = materialize(state_counts(cases.where("state IS NOT NULL"), "week"))
-    origins = f"stack(2, 'test', date_sub(last, {7 * horizon}), 'future', last) AS (split, origin)"
-    placed = with_totals(weekly, first="min(week)", last="max(week)").selectExpr("*", origins)
-
-    def discounted(memory: float) -> str:
-        age = weeks_between("week", "origin")
-        return f"sum(IF(week < origin, cases * pow({memory}, {age} - 1), 0))"
-
-    history_weeks = f"greatest({weeks_between('min(first)', 'origin')}, 1)"
-    actuals = (f"sum(IF(week = origin + {7 * step}, cases, 0))" for step in range(horizon))
-    states = placed.groupBy("state", "split", "origin").agg(
-        *named(
-            recent=discounted(_LEVEL_MEMORY),
-            usual=discounted(_SHARE_MEMORY),
-            weight=f"(1 - pow({_LEVEL_MEMORY}, {history_weeks})) / (1 - {_LEVEL_MEMORY})",
-            actuals=f"array({', '.join(actuals)})",
-        )
-    )
-    country = over(["split"])
-    expected = f"coalesce(try_divide(usual, sum(usual) {country}), 0) * sum(recent) {country}"
-    level = f"expected * (recent + {_PRIOR_CASES}) / (expected + {_PRIOR_CASES}) / weight"
+    country = Window.partitionBy("split")
+    usual_share = or_zero(F.try_divide("usual", F.sum("usual").over(country)))
+    recent, expected = F.col("recent"), F.col("expected")
+    level = expected * (recent + _PRIOR_CASES) / (expected + _PRIOR_CASES) / F.col("weight")
     predictions = materialize(
-        states.selectExpr("*", f"{expected} AS expected")
-        .selectExpr("*", "posexplode(actuals) AS (step, actual)")
-        .selectExpr(
+        _histories(materialize(known_state_counts(cases, "week")), horizon)
+        .withColumn("expected", usual_share * F.sum(recent).over(country))
+        .select("*", F.posexplode("actuals").alias("step", "actual"))
+        .select(
             "state",
-            "date_add(origin, 7 * step) AS week",
+            F.date_add("origin", 7 * F.col("step")).alias("week"),
             "split",
-            "IF(split = 'test', actual, NULL) AS actual",
-            f"{level} AS forecast",
+            F.when(F.col("split") == "test", F.col("actual")).alias("actual"),
+            level.alias("forecast"),
+        )
+    )
+    error = F.avg(F.abs(F.col("forecast") - F.col("actual")))
+    quality = predictions.agg(F.count("actual").alias("weeks"), error.alias("mean_absolute_error"))
+    return ModelResult("weekly forecast", predictions, quality.first().asDict())
+
+
+def _histories(weekly: DataFrame, horizon: int) -> DataFrame:
+    """Per state and split: discounted sums of the weeks before its ``origin``, and those after."""
+    cases, age = F.col("cases"), weeks_between("week", "origin")
+
+    def discounted(memory: float) -> Column:
+        return sum_if(age > 0, cases * F.pow(memory, age - 1))
+
+    origins = F.create_map(F.lit("test"), F.date_sub("last", 7 * horizon), F.lit("future"), "last")
+    weeks_seen = F.greatest(weeks_between(F.min("first"), "origin"), F.lit(1))
+    return (
+        with_totals(weekly, first=F.min("week"), last=F.max("week"))
+        .select("*", F.explode(origins).alias("split", "origin"))
+        .groupBy("state", "split", "origin")
+        .agg(
+            discounted(_LEVEL_MEMORY).alias("recent"),
+            discounted(_SHARE_MEMORY).alias("usual"),
+            ((1 - F.pow(_LEVEL_MEMORY, weeks_seen)) / (1 - _LEVEL_MEMORY)).alias("weight"),
+            F.array(*(sum_if(age == -step, cases) for step in range(horizon))).alias("actuals"),
         )
     )
-    figures = named(weeks="count(actual)", mean_absolute_error="avg(abs(forecast - actual))")
-    return ModelResult("weekly forecast", predictions, predictions.agg(*figures).first().asDict())

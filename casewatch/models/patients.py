@@ -7,21 +7,19 @@ text can neither blow up the model nor break scoring with a value that training
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.cases import AGE, AGE_PARTS, ICU_DATES, STAY_DAYS, first_rows
-from casewatch.codebook import SIGNS
+from casewatch.cases import AGE_PARTS, ICU_DATES, age, first_rows, stay_days
+from casewatch.codebook import SIGNS, died, is_closed
+from casewatch.functions.columns import named, or_zero
 from casewatch.functions.dates import month_of
-from casewatch.functions.sql import literals, named
 from casewatch.models.result import ModelResult
 from casewatch.scratch import materialize
 
@@ -29,7 +27,8 @@ KNOWN_CAUSES = (1, 2, 3, 5)
 # A longer stay is taken for a mistyped year: it is scored and tested, but not learned from.
 PLAUSIBLE_STAY_DAYS = 300
 
-_PATIENT = ("sex", *AGE_PARTS, *SIGNS, "covid_vaccine_code", "flu_vaccine_code")
+_ANSWERS = ("sex", "covid_vaccinated", "flu_vaccinated")
+_PATIENT = (*_ANSWERS, *AGE_PARTS, "sign_codes")
 _FEATURE_WIDTH = 2**13
 # The ridge penalty weighs as much as this many cases, so it fades as the data grows.
 _PRIOR_CASES = 30
@@ -37,19 +36,17 @@ _PRIOR_CASES = 30
 
 def death_risk(raw: DataFrame) -> ModelResult:
     """Score every case's ``risk`` of death by logistic regression on the closed cases."""
-    cases = first_rows(raw, *_PATIENT, "icu_code", "classification", "care_state", "outcome_code")
-    examples = _examples(
-        cases,
-        "died",
-        "IF(outcome_code IN (1, 2, 3), outcome_code = 2, NULL)",
-        {"icu": _answer("icu_code"), "cause": "classification", "state": "care_state"},
-    )
-    scored = _class_probabilities(examples, "int(died)", classes=2).selectExpr(
-        "case_id", "split", "died", "probabilities[1] AS risk"
+    more = ("icu", "classification", "care_state")
+    cases = first_rows(raw, *_PATIENT, *more, "outcome")
+    examples = _examples(cases.withColumn("died", F.when(is_closed(), died())), "died", *more)
+    label = F.col("died").cast("double")
+    scored = _class_probabilities(examples, label, classes=2)
+    predictions = materialize(
+        scored.select("case_id", "split", "died", F.get("probabilities", 1).alias("risk"))
     )
-    predictions = materialize(scored)
-    quality = _test_figures(predictions, mean_risk="avg(risk)", death_share="avg(int(died))")
-    tested = predictions.where("split = 'test'").selectExpr("risk", "double(died) AS label")
+
+    quality = _test_figures(predictions, mean_risk=F.avg("risk"), death_share=F.avg(label))
+    tested = _split(predictions, "test").withColumn("label", label)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
     quality["area_under_roc"] = evaluator.evaluate(tested) if quality["cases"] else None
     return ModelResult("death risk", predictions, quality)
@@ -57,84 +54,86 @@ def death_risk(raw: DataFrame) -> ModelResult:
 
 def icu_stay(raw: DataFrame) -> ModelResult:
     """Predict the typical stay of every case that entered intensive care, open stays included."""
-    cases = first_rows(raw, *_PATIENT, "classification", "care_state", *ICU_DATES)
-    examples = _examples(
-        cases.where("icu_from IS NOT NULL"),
-        "stay_days",
-        STAY_DAYS,
-        {"cause": "classification", "state": "care_state"},
-    )
-    plausible = examples.where(f"split = 'train' AND stay_days <= {PLAUSIBLE_STAY_DAYS}")
-    training = plausible.selectExpr("features", "ln(stay_days) AS label")
+    more = ("classification", "care_state")
+    cases = first_rows(raw, *_PATIENT, *more, *ICU_DATES).where(F.isnotnull("icu_from"))
+    examples = _examples(cases.withColumn("stay_days", stay_days()), "stay_days", *more)
+    plausible = _split(examples, "train").where(F.col("stay_days") <= PLAUSIBLE_STAY_DAYS)
+    training = plausible.withColumn("label", F.ln("stay_days"))
     if size := training.count():
         scored = _fit(LinearRegression(solver="l-bfgs"), training, size).transform(examples)
     else:
-        scored = examples.selectExpr("*", "0D AS prediction")
+        scored = examples.withColumn("prediction", F.lit(0.0))
     predictions = materialize(
-        scored.selectExpr("case_id", "split", "stay_days", "exp(prediction) AS predicted_days")
+        scored.select("case_id", "split", "stay_days", F.exp("prediction").alias("predicted_days"))
     )
-    quality = _test_figures(predictions, mean_log_error="avg(abs(ln(predicted_days / stay_days)))")
-    return ModelResult("ICU stay", predictions, quality)
+    error = F.avg(F.abs(F.ln(F.col("predicted_days") / F.col("stay_days"))))
+    return ModelResult("ICU stay", predictions, _test_figures(predictions, mean_log_error=error))
 
 
 def likely_cause(raw: DataFrame) -> ModelResult:
     """Predict one of the ``KNOWN_CAUSES`` for every case, from the cases whose cause is known."""
-    causes = f"array({literals(KNOWN_CAUSES)})"
-    examples = _examples(
-        first_rows(raw, *_PATIENT, "notified_on", "state", "cause_code"),
-        "known_code",
-        f"IF(array_contains({causes}, cause_code), cause_code, NULL)",
-        {"month": month_of("notified_on"), "season": "month(notified_on)", "state": "state"},
+    causes, code = F.lit(list(KNOWN_CAUSES)).cast("array<bigint>"), F.col("cause_code")
+    cases = first_rows(raw, *_PATIENT, "notified_on", "state", "cause_code").withColumns(
+        {
+            "known_code": F.when(code.isin(*KNOWN_CAUSES), code),
+            "month": month_of("notified_on"),
+            "season": F.month("notified_on"),
+        }
     )
-    label = f"array_position({causes}, known_code) - 1"
-    scored = _class_probabilities(examples, label, classes=len(KNOWN_CAUSES)).selectExpr(
-        "case_id",
-        "split",
-        "known_code",
-        f"{causes}[array_position(probabilities, array_max(probabilities)) - 1] AS predicted_code",
-        "array_max(probabilities) AS probability",
+    examples = _examples(cases, "known_code", "month", "season", "state")
+    label = F.array_position(causes, F.col("known_code")) - 1.0
+    best = F.array_max("probabilities")
+    predictions = materialize(
+        _class_probabilities(examples, label, classes=len(KNOWN_CAUSES)).select(
+            "case_id",
+            "split",
+            "known_code",
+            causes[F.array_position("probabilities", best) - 1].alias("predicted_code"),
+            best.alias("probability"),
+        )
     )
-    predictions = materialize(scored)
-    quality = _test_figures(predictions, accuracy="avg(int(predicted_code = known_code))")
-    return ModelResult("likely cause", predictions, quality)
+    accuracy = F.avg((F.col("predicted_code") == F.col("known_code")).cast("int"))
+    return ModelResult("likely cause", predictions, _test_figures(predictions, accuracy=accuracy))
 
 
-def _answer(code: str) -> str:
-    return f"IF({code} IN (1, 2), {code}, NULL)"
-
-
-def _examples(cases: DataFrame, target: str, value: str, more: Mapping[str, str]) -> DataFrame:
+def _examples(cases: DataFrame, target: str, *more: str) -> DataFrame:
     """``case_id``, the target, ``split`` and the ``features`` of the patient and of ``more``."""
+    years = F.col("age")
     categories = {
-        "age_group": f"IF({AGE} < 3, {AGE}, 5 + {AGE} DIV 10 * 10)",
-        "sex": "sex",
-        **{name: _answer(name) for name in (*SIGNS, "covid_vaccine_code", "flu_vaccine_code")},
-        **more,
+        "age_group": F.when(years < 3, years).otherwise(years - years % 10 + 5),
+        **{sign: F.get("sign_codes", index) for index, sign in enumerate(SIGNS)},
+        **{name: F.col(name) for name in (*_ANSWERS, *more)},
     }
-    inputs = {name: f"coalesce(string({sql}), '')" for name, sql in categories.items()}
-    inputs["age"] = f"coalesce({AGE}, 0) / 100"
+    inputs = {name: F.concat_ws("", value) for name, value in categories.items()}
+    inputs["age"] = or_zero(years) / 100
     hasher = FeatureHasher(numFeatures=_FEATURE_WIDTH, inputCols=list(inputs), outputCol="features")
-    hashed = hasher.transform(cases.select("case_id", *named(**{target: value}, **inputs)))
-    split = f"IF({target} IS NULL, 'open', IF(case_id % 5 = 0, 'test', 'train')) AS split"
-    return materialize(hashed.selectExpr("case_id", target, split, "features"))
+    split = F.when(F.isnull(target), "open").when(F.col("case_id") % 5 == 0, "test")
+    described = cases.withColumn("age", age()).select(
+        "case_id", target, split.otherwise("train").alias("split"), *named(inputs)
+    )
+    return materialize(hasher.transform(described).drop(*inputs))
+
+
+def _split(examples: DataFrame, name: str) -> DataFrame:
+    return examples.where(F.col("split") == name)
 
 
 def _fit(estimator: Estimator, training: DataFrame, size: int) -> Model:
     return estimator.setParams(regParam=_PRIOR_CASES / size, tol=1e-4).fit(training)
 
 
-def _class_probabilities(examples: DataFrame, label: str, classes: int) -> DataFrame:
+def _class_probabilities(examples: DataFrame, label: Column, classes: int) -> DataFrame:
     """Add ``probabilities``, one per class. They are constant unless two classes were seen."""
-    labelled = examples.where("split = 'train'").selectExpr("features", f"double({label}) AS label")
-    sizes = dict(labelled.groupBy("label").count().collect())
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": classes}}
+    training = _split(examples, "train").select("features", label.alias("label", metadata=nominal))
+    sizes = dict(training.groupBy("label").count().collect())
     if len(sizes) < 2:
         shares = (float(index in sizes) if sizes else 1 / classes for index in range(classes))
         return examples.withColumn("probabilities", F.lit(list(shares)))
-    training = labelled.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": classes}})
     model = _fit(LogisticRegression(), training, sum(sizes.values()))
     return model.transform(examples).withColumn("probabilities", vector_to_array("probability"))
 
 
-def _test_figures(predictions: DataFrame, **figures: str) -> dict[str, float | None]:
-    tested = predictions.where("split = 'test'")
-    return tested.agg(*named(cases="count(*)", **figures)).first().asDict()
+def _test_figures(predictions: DataFrame, **figures: Column) -> dict[str, float | None]:
+    totals = _split(predictions, "test").agg(F.count("*").alias("cases"), *named(figures))
+    return totals.first().asDict()

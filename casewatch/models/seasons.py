@@ -3,20 +3,16 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.cases import first_rows
-from casewatch.functions.sql import named
+from casewatch.functions.columns import array_sum
 from casewatch.operators.frames import with_totals
 from casewatch.scratch import materialize
 
-_MONTHS = range(12)
-_DISTANCE = """sqrt(aggregate(
-    zip_with(profile, centre, (own, mean) -> pow(own - mean, 2)), 0D, (total, part) -> total + part
-))"""
-
 
 def seasonal_profile_clusters(
     raw: DataFrame, clusters: int = 4, min_cases: int = 20, seed: int = 0
@@ -26,44 +22,45 @@ def seasonal_profile_clusters(
     A ``cluster`` is named after its least municipality, and ``distance`` is to its mean profile.
     There are fewer clusters than asked for only if there are fewer distinct profiles.
     """
-    cases = first_rows(raw, "home_code", "notified_on").dropna()
-    months = ", ".join(f"count_if(month(notified_on) = {month + 1})" for month in _MONTHS)
-    counts = cases.groupBy(*named(municipality_code="home_code")).agg(
-        *named(cases="count(*)", months=f"array({months})")
-    )
+    month = F.month("notified_on")
+    months = F.array(*(F.count_if(month == number) for number in range(1, 13)))
     # Sorted, because the starting centres depend on the order of the rows.
     profiles = materialize(
-        counts.where(f"cases >= {min_cases}")
-        .selectExpr("*", "transform(months, count -> count / cases) AS profile")
+        first_rows(raw, "home_code", "notified_on")
+        .dropna()
+        .groupBy(F.col("home_code").alias("municipality_code"))
+        .agg(F.count("*").alias("cases"), months.alias("months"))
+        .where(F.col("cases") >= min_cases)
+        .withColumn("profile", F.transform("months", lambda count: count / F.col("cases")))
         .sortWithinPartitions("municipality_code")
     )
-    return _with_centres(_assign(profiles, clusters, seed)).selectExpr(
-        "municipality_code",
-        "cases",
-        "array_position(months, array_max(months)) AS peak_month",
-        "cluster",
-        f"{_DISTANCE} AS distance",
+    peak_month = F.array_position("months", F.array_max("months")).alias("peak_month")
+    return _with_distances(_assign(profiles, clusters, seed)).select(
+        "municipality_code", "cases", peak_month, "cluster", "distance"
     )
 
 
 def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     wanted = profiles.select("profile").distinct().limit(clusters).count()
     if wanted < 2:
-        return profiles.selectExpr("*", "0 AS label")
+        return profiles.withColumn("label", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector("profile"))
     model = KMeans(k=wanted, seed=seed, maxIter=100, tol=0.0, predictionCol="label").fit(vectors)
     labelled = materialize(model.transform(vectors).drop("features"))
     # K-means can leave a cluster empty. The worst-fitting profile then founds a new one.
     for spare in range(wanted - labelled.select("label").distinct().count()):
-        fitted = with_totals(_with_centres(labelled), worst=f"max_by(profile, {_DISTANCE})")
-        moved = fitted.withColumn("label", F.expr(f"IF(profile = worst, {-1 - spare}, label)"))
-        labelled = materialize(moved.select(*labelled.columns))
+        fitted = with_totals(_with_distances(labelled), worst=F.max_by("profile", "distance"))
+        label = F.when(F.col("profile") == F.col("worst"), -1 - spare).otherwise(F.col("label"))
+        labelled = materialize(fitted.withColumn("label", label).select(*labelled.columns))
     return labelled
 
 
-def _with_centres(labelled: DataFrame) -> DataFrame:
-    means = ", ".join(f"avg(profile[{month}])" for month in _MONTHS)
+def _with_distances(labelled: DataFrame) -> DataFrame:
+    centre = vector_to_array(Summarizer.mean(array_to_vector("profile")))
     one_row_per_cluster = labelled.groupBy("label").agg(
-        *named(cluster="min(municipality_code)", centre=f"array({means})")
+        F.min("municipality_code").alias("cluster"), centre.alias("centre")
+    )
+    squares = F.zip_with("profile", "centre", lambda own, mean: F.pow(own - mean, 2))
+    return labelled.join(F.broadcast(one_row_per_cluster), "label").withColumn(
+        "distance", F.sqrt(array_sum(squares, "double"))
     )
-    return labelled.join(F.broadcast(one_row_per_cluster), "label")

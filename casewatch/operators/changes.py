@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from casewatch.functions.sql import named, over
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def with_previous(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
@@ -15,14 +14,15 @@ def with_previous(rows: DataFrame, key: str, time: str, value: str) -> DataFrame
     A key's log may be too long for one task, so it is cut into days. Each day gets one extra row
     that carries over the last value of the key's day before. The frame is read twice.
     """
-    dated = rows.selectExpr("*", f"to_date({time}) AS _day")
-    closing = dated.groupBy(key, "_day").agg(*named(last=f"max_by({value}, {time})"))
-    carried = closing.selectExpr(key, "_day", f"lag(last) {over([key], '_day')} AS {value}")
-    within_day = over([key, "_day"], f"{time} NULLS FIRST")
+    dated = rows.withColumn("_day", F.to_date(time))
+    closing = dated.groupBy(key, "_day").agg(F.max_by(value, time).alias(value))
+    carried = closing.withColumn(value, F.lag(value).over(Window.partitionBy(key).orderBy("_day")))
+    within_day = Window.partitionBy(key, "_day").orderBy(F.asc_nulls_first(time))
     return (
         dated.unionByName(carried, allowMissingColumns=True)
-        .selectExpr("* EXCEPT (_day)", f"lag({value}) {within_day} AS previous")
-        .where(f"{time} IS NOT NULL")
+        .withColumn("previous", F.lag(value).over(within_day))
+        .where(F.isnotnull(time))
+        .drop("_day")
     )
 
 
@@ -32,13 +32,13 @@ def versions(rows: DataFrame, key: str, time: str, values: Sequence[str]) -> Dat
     Adds ``version`` from 1, ``valid_from`` and ``valid_to``, which is null for the current one.
     A window holds at most one row per snapshot.
     """
-    in_order = over([key], time)
-    state = f"struct({', '.join(values)})"
-    flagged = rows.selectExpr("*", f"{state} <=> lag({state}) {in_order} AS _repeats")
-    return flagged.where("NOT _repeats").selectExpr(
+    in_order = Window.partitionBy(key).orderBy(time)
+    state = F.struct(*values)
+    flagged = rows.withColumn("_starts", ~state.eqNullSafe(F.lag(state).over(in_order)))
+    return flagged.where("_starts").select(
         key,
-        f"CAST(row_number() {in_order} AS BIGINT) AS version",
-        f"{time} AS valid_from",
-        f"lead({time}) {in_order} AS valid_to",
+        F.row_number().over(in_order).cast("bigint").alias("version"),
+        F.col(time).alias("valid_from"),
+        F.lead(time).over(in_order).alias("valid_to"),
         *values,
     )

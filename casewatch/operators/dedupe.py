@@ -7,28 +7,30 @@ which keeps the choice the same when a lost task runs again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from casewatch.functions.sql import identifier, named
+from casewatch.functions.columns import quoted
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key with the least values in the ``order`` columns."""
-    return _pick("min", rows, key, order)
+    return _pick(F.min, rows, key, order)
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key with the greatest values in the ``order`` columns."""
-    return _pick("max", rows, key, order)
+    return _pick(F.max, rows, key, order)
 
 
-def _pick(extreme: str, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    columns = rows.columns
-    rest = [name for name in columns if name not in key and name not in order]
-    members = ", ".join(identifier(name) for name in [*order, *rest])
-    picked = rows.groupBy(*key).agg(*named(_picked=f"{extreme}(struct({members}))"))
-    return picked.selectExpr(
-        *(identifier(name) if name in key else f"_picked.{identifier(name)}" for name in columns)
+def _pick(
+    extreme: Callable[[Column], Column], rows: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    rest = [name for name in rows.columns if name not in key and name not in order]
+    members = F.struct(*map(quoted, [*order, *rest]))
+    picked = rows.groupBy(*key).agg(extreme(members).alias("_picked"))
+    return picked.select(
+        *(name if name in key else f"_picked.{quoted(name)}" for name in rows.columns)
     )

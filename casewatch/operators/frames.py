@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casewatch.functions.sql import identifier, named
-
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Raise a ``ValueError`` that lists every absent column."""
@@ -19,27 +18,23 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimiser knows to be empty, so that joins with it vanish."""
-    nulls = {
-        column.name: f"CAST(NULL AS {column.dataType.simpleString()})"
-        for column in StructType.fromDDL(schema)
-    }
-    return spark.range(1).select(*named(**nulls)).limit(0)
+    no_row = F.lit(None).cast(StructType.fromDDL(schema)).alias("row")
+    return spark.range(1).select(no_row).select("row.*").limit(0)
 
 
-def evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:
-    """Add costly columns that are computed once per row.
+def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that is computed once per row.
 
     The optimiser copies a plain projection into every filter and lambda that uses it. It leaves
     the output of a generator alone.
     """
-    members = ", ".join(f"{sql} AS {identifier(name)}" for name, sql in expressions.items())
-    return rows.selectExpr("*", f"inline(array(struct({members})))")
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_totals(rows: DataFrame, **aggregates: str) -> DataFrame:
+def with_totals(rows: DataFrame, **aggregates: Column) -> DataFrame:
     """Add aggregates over the whole frame to each of its rows, as scalar subqueries.
 
     The frame is read again for them, so pass one that is materialised.
     """
-    totals = {name: rows.selectExpr(sql).scalar() for name, sql in aggregates.items()}
+    totals = {name: rows.select(total).scalar() for name, total in aggregates.items()}
     return rows.withColumns(totals)

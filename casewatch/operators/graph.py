@@ -1,19 +1,15 @@
-"""Graph algorithms as repeated joins. Each pass is checkpointed, so lineage stays short."""
+"""Chains and connected components, as repeated joins with a checkpoint after each pass."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from casewatch.functions.sql import named
-from casewatch.operators.frames import with_totals
+from casewatch.functions.columns import or_zero
 from casewatch.scratch import materialize
 
-_STEPS_PER_CYCLE = 13
-_MAX_CYCLES = 100
-
 
 def forest_roots(parents: DataFrame) -> DataFrame:
     """Follow ``node`` to ``parent`` links, which must not form a cycle, to their end.
@@ -21,16 +17,17 @@ def forest_roots(parents: DataFrame) -> DataFrame:
     Returns ``node``, ``root`` and ``hops`` for every node that has a parent. Each pass doubles
     the distance covered, so a chain of a million nodes takes twenty.
     """
-    reached = materialize(parents.selectExpr("node", "parent AS root", "1L AS hops", "true AS open"))
+    first_hops = parents.select("node", "parent", F.lit(1).cast("bigint"), F.lit(True))
+    reached = materialize(first_hops.toDF("node", "root", "hops", "open"))
+    advance = [
+        "node",
+        F.coalesce("next_root", "root").alias("root"),
+        (F.col("hops") + or_zero("next_hops")).alias("hops"),
+        F.coalesce("next_open", F.lit(False)).alias("open"),
+    ]
     while True:
         onward = reached.toDF("root", "next_root", "next_hops", "next_open")
-        jumped = reached.where("open").join(onward, "root", "left")
-        advanced = jumped.selectExpr(
-            "node",
-            "coalesce(next_root, root) AS root",
-            "hops + coalesce(next_hops, 0) AS hops",
-            "coalesce(next_open, false) AS open",
-        )
+        advanced = reached.where("open").join(onward, "root", "left").select(*advance)
         reached = materialize(reached.where("NOT open").unionByName(advanced))
         if reached.where("open").isEmpty():
             return reached.drop("open")
@@ -44,20 +41,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     forests = []
     remaining = _descending_edges(edges)
-    while True:
-        roots = forest_roots(remaining.groupBy(*named(node="src")).agg(*named(parent="min(dst)")))
-        forests.append(roots.selectExpr("node", "root AS parent"))
+    while not forests or not remaining.isEmpty():
+        roots = forest_roots(remaining.groupBy("src").agg(F.min("dst")).toDF("node", "parent"))
+        merges = roots.select("node", F.col("root").alias("parent"))
+        forests.append(merges)
         for end in ("src", "dst"):
-            merged = remaining.join(forests[-1].toDF(end, "parent"), end, "left")
-            remaining = merged.selectExpr(
-                f"* EXCEPT ({end}, parent)", f"coalesce(parent, {end}) AS {end}"
-            )
+            merged = remaining.join(merges.toDF(end, "parent"), end, "left")
+            remaining = merged.withColumn(end, F.coalesce("parent", end)).drop("parent")
         remaining = _descending_edges(remaining)
-        if remaining.isEmpty():
-            break
     if len(forests) > 1:
         roots = forest_roots(reduce(DataFrame.unionByName, forests))
-    return roots.selectExpr("node", "root AS component")
+    return roots.select("node", F.col("root").alias("component"))
 
 
 def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -65,76 +59,18 @@ def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     members = connected_components(edges)
     # Materialised, the sizes reach the join through a plain shuffle, which lets Spark split the
     # side of a giant component.
-    sizes = materialize(members.groupBy("component").agg(*named(size="count(*) + 1")))
-    linked = members.join(sizes, "component").unionByName(sizes.selectExpr("*", "component AS node"))
-    return nodes.join(linked, "node", "left").selectExpr(
-        "node", "coalesce(component, node) AS component", "coalesce(size, 1) AS size"
-    )
-
-
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
-    """Weighted PageRank of materialised ``src``, ``dst``, ``weight`` edges: ``node``, ``score``.
-
-    A node without outgoing edges shares its score among all nodes. Since that share and the
-    random jump are both even, the scores are proportional to the solution of ``x = 1 + Ax``,
-    where ``A`` passes on the damped share of each edge; so no step needs a graph-wide sum. The
-    greatest residual of that equation bounds the relative error of every ``x``, and the loop
-    ends once this proves each score to be within ``tolerance``.
-    """
-    nodes = edges.selectExpr("explode(array(src, dst)) AS src").distinct()
-    outgoing = edges.groupBy("src").agg(*named(outgoing="sum(weight)"))
-    shares = edges.join(outgoing, "src").selectExpr(
-        "src", "dst", f"{damping}D * weight / outgoing AS share"
+    sizes = materialize(members.groupBy("component").agg((F.count("*") + 1).alias("size")))
+    leaders = sizes.withColumn("node", F.col("component"))
+    return nodes.join(members.join(sizes, "component").unionByName(leaders), "node", "left").select(
+        "node",
+        F.coalesce("component", "node").alias("component"),
+        F.coalesce("size", F.lit(1)).alias("size"),
     )
-    # Links that pass on nothing keep the nodes without incoming edges in every step.
-    idle = nodes.selectExpr("src", "src AS dst", "0D AS share")
-    links = materialize(shares.unionByName(idle).selectExpr("*", "1D AS x0"))
-
-    for _ in range(_MAX_CYCLES):
-        estimate = _extrapolate(materialize(_iterate(links)))
-        if estimate.where(f"abs(residual) > {tolerance / (2 + tolerance)}D").isEmpty():
-            totalled = with_totals(estimate, total="sum(x0)")
-            return totalled.selectExpr("src AS node", "x0 / total AS score")
-        links = materialize(links.drop("x0").join(estimate.drop("residual"), "src"))
-    raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
 def _descending_edges(edges: DataFrame) -> DataFrame:
-    ordered = edges.where("src <> dst").selectExpr("greatest(src, dst)", "least(src, dst)")
-    return materialize(ordered.toDF("src", "dst").distinct())
-
-
-def _iterate(links: DataFrame) -> DataFrame:
-    """Per node, the successive values ``x1``, ``x2``, ... that follow from the links' ``x0``."""
-    senders = links
-    for step in range(_STEPS_PER_CYCLE):
-        received = {f"x{k + 1}": f"1 + sum(share * x{k})" for k in range(step + 1)}
-        values = senders.groupBy(*named(src="dst")).agg(*named(**received))
-        senders = links.join(values.hint("shuffle_hash"), "src")
-    return values
-
-
-def _extrapolate(values: DataFrame) -> DataFrame:
-    """The mix of successive values with the least residual (reduced rank extrapolation).
-
-    It saves more than half of the steps, for one aggregate and a system of a dozen equations.
-    """
-    steps = range(1, _STEPS_PER_CYCLE)
-    changes = f"array({', '.join(f'x{k + 1} - x{k}' for k in steps)})"
-    pairs = values.selectExpr(f"{changes} AS changes", f"posexplode({changes}) AS (k, change)")
-    sums = ", ".join(f"sum(change * changes[{k - 1}])" for k in steps)
-    gram = np.zeros((len(steps), len(steps)))
-    for k, products in pairs.groupBy("k").agg(*named(products=f"array({sums})")).collect():
-        gram[k] = products
-
-    norms = np.sqrt(np.diag(gram)) + 1e-100
-    scaled = gram / np.outer(norms, norms) + 1e-14 * np.eye(len(steps))
-    weights = np.linalg.solve(scaled, 1 / norms) / norms
-    mix = dict(zip(steps, (weights / weights.sum()).tolist(), strict=True))
-    return values.select(
-        "src",
-        *named(
-            x0=" + ".join(f"{weight}D * x{k + 1}" for k, weight in mix.items()),
-            residual=" + ".join(f"{weight}D * (x{k + 1} - x{k})" for k, weight in mix.items()),
-        ),
+    return materialize(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .distinct()
     )

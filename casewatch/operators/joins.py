@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 BROADCAST_KEYS = 2_000_000
-SALTS = 64
+SALTS = 256
 
 
 def lookup_join(
@@ -25,24 +25,23 @@ def lookup_join(
     broadcast and the facts stay where they are. Beyond that the facts are shuffled, with each key
     spread over ``SALTS`` tasks by a hash of the row.
     """
-    measured = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    if measured <= broadcast_bytes:
+    (size,) = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if (size or 0) <= broadcast_bytes:
         return facts.join(F.broadcast(lookup), list(on), how)
-    salted = facts.selectExpr("*", f"pmod(hash(*), {SALTS}) AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+    salted = facts.withColumn("_salt", F.pmod(F.hash("*"), F.lit(SALTS)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def stored_matches(
     stored: DataFrame, incoming: DataFrame, key: str, broadcast_keys: int = BROADCAST_KEYS
 ) -> DataFrame:
-    """Narrow a large table to rows that may share an integer key with a materialised delivery.
+    """Narrow a large table to the rows that may share an integer key with a delivery.
 
     The delivery's key range is pushed into the scan. If the delivery is small, its keys also
     filter the table where it lies, so a daily load never shuffles years of stored rows.
     """
-    extent = incoming.selectExpr(f"count({key})", f"min({key})", f"max({key})")
-    size, least, greatest = extent.first()
+    size, least, greatest = incoming.select(F.count(key), F.min(key), F.max(key)).first()
     if size == 0:
         return stored.limit(0)
     in_range = stored.where(F.col(key).between(least, greatest))

@@ -4,22 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from casewatch.functions.sql import named, over
 from casewatch.scratch import materialize
 
+Order = Sequence[Column | str]
 
-def top_per_group(rows: DataFrame, by: Sequence[str], order: str, k: int) -> DataFrame:
+
+def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``position`` from 1.
 
     For ``k`` up to a thousand, Spark trims each group inside every task before the shuffle.
     """
-    ranked = rows.selectExpr("*", f"row_number() {over(by, order)} AS _rank").where(f"_rank <= {k}")
-    return ranked.selectExpr("* EXCEPT (_rank)", "CAST(_rank AS BIGINT) AS position")
+    position = F.col("position")
+    return (
+        rows.withColumn("position", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+        .where(position <= k)
+        .withColumn("position", position.cast("bigint"))
+    )
 
 
-def number_by_block(rows: DataFrame, block: str, order: str, by: Sequence[str] = ()) -> DataFrame:
+def number_by_block(rows: DataFrame, block: str, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """Add each row's ``position`` in its group, by the ``block`` column (null last) and ``order``.
 
     Blocks are numbered in parallel and then shifted by the sizes of the blocks before them, so
@@ -27,22 +33,21 @@ def number_by_block(rows: DataFrame, block: str, order: str, by: Sequence[str] =
     """
     keys = [*by, block]
     # Unlike plain columns, structs are equal when they hold the same nulls.
-    block_key = f"struct({', '.join(keys)}) AS _block"
-    sizes = rows.groupBy(*keys).agg(*named(size="count(*)"))
-    before = f"sum(size) {over(by, f'{block} NULLS LAST')} - size AS _before"
-    ranked = rows.selectExpr("*", block_key, f"row_number() {over(keys, order)} AS _rank")
-    return ranked.join(sizes.selectExpr(block_key, before), "_block").selectExpr(
-        "* EXCEPT (_block, _before, _rank)", "_before + _rank AS position"
+    block_key = F.struct(*keys).alias("_block")
+    reach = F.sum("count").over(Window.partitionBy(*by).orderBy(F.asc_nulls_last(block)))
+    shifts = rows.groupBy(*keys).count().select(block_key, (reach - F.col("count")).alias("_shift"))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return (
+        rows.select("*", block_key, rank.alias("_rank"))
+        .join(shifts, "_block")
+        .select(*rows.columns, (F.col("_shift") + F.col("_rank")).alias("position"))
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
+def number_rows(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """Add each row's ``position`` in its group, for groups of any size."""
     ranges = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     # Range bounds come from a sample, so the rows are pinned before they are read twice.
-    pinned = materialize(
-        ranges.selectExpr(
-            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _place"
-        )
-    )
-    return number_by_block(pinned, "_range", "_place", by).drop("_range", "_place")
+    pinned = materialize(ranges.withColumns(places))
+    return number_by_block(pinned, "_range", ["_place"], by).drop(*places)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from casewatch.functions.sql import named, over
+from casewatch.functions.columns import quotient
 from casewatch.operators.ranking import top_per_group
 
+_CELL = ["_stratum", "_cell"]
+
 
 def stratified_sample(
     rows: DataFrame, key: str, strata: Sequence[str], balance_on: str, size: int, seed: int = 0
@@ -19,27 +22,34 @@ def stratified_sample(
     sampling from a random start, so the sample's mix follows the stratum's while every row keeps
     the same chance. Chance comes from hashes of the unique ``key``, so row order plays no part.
     """
-    keyed = rows.selectExpr(
-        "*", f"struct({', '.join(strata)}) AS _stratum", f"struct({balance_on}) AS _cell"
-    )
-    cell = ["_stratum", "_cell"]
-    cells = keyed.groupBy(*cell).agg(*named(members="count(*)"))
-    laid_out = cells.selectExpr(
-        "*",
-        f"sum(members) {over(['_stratum'], '_cell')} AS reach",
-        f"sum(members) {over(['_stratum'])} AS stratum_size",
+    keyed = rows.withColumns({"_stratum": F.struct(*strata), "_cell": F.struct(balance_on)})
+    leading = top_per_group(keyed, _CELL, [F.xxhash64(F.lit(seed), key), key], size)
+    return (
+        leading.join(_quotas(keyed, size, seed), _CELL)
+        .where(F.col("position") <= F.col("_quota"))
+        .drop(*_CELL, "position", "_quota")
     )
-    drawn = f"least(stratum_size, {size})"
-    start = f"pmod(xxhash64({seed}, _stratum), stratum_size)"
 
-    def draws_before(place: str) -> str:
-        return f"((({place}) * {drawn} + {start}) DIV stratum_size)"
 
-    quotas = laid_out.selectExpr(
-        *cell,
-        "stratum_size",
-        f"stratum_size / {drawn} AS weight",
-        f"{draws_before('reach')} - {draws_before('reach - members')} AS _quota",
+def _quotas(keyed: DataFrame, size: int, seed: int) -> DataFrame:
+    """Lay each stratum's cells end to end and count the evenly spaced draws that hit each."""
+    stratum = Window.partitionBy("_stratum")
+    members, reach, stratum_size = F.col("count"), F.col("reach"), F.col("stratum_size")
+    drawn = F.least(stratum_size, F.lit(size))
+    start = F.pmod(F.xxhash64(F.lit(seed), "_stratum"), stratum_size)
+
+    def draws_before(place: Column) -> Column:
+        return quotient(place * drawn + start, stratum_size)
+
+    return (
+        keyed.groupBy(*_CELL)
+        .count()
+        .withColumn("reach", F.sum(members).over(stratum.orderBy("_cell")))
+        .withColumn("stratum_size", F.sum(members).over(stratum))
+        .select(
+            *_CELL,
+            stratum_size,
+            (stratum_size / drawn).alias("weight"),
+            (draws_before(reach) - draws_before(reach - members)).alias("_quota"),
+        )
     )
-    leading = top_per_group(keyed, cell, f"xxhash64({seed}, {key}), {key}", size)
-    return leading.join(quotas, cell).where("position <= _quota").drop(*cell, "position", "_quota")

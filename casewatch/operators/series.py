@@ -9,49 +9,43 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casewatch.functions.columns import named, or_zero, sums
 from casewatch.functions.dates import month_of, week_of
 from casewatch.functions.rates import growth_percent
-from casewatch.functions.sql import named, over
 from casewatch.operators.ranking import number_by_block
 from casewatch.scratch import materialize
 
-ALL = "true"
-
-_BUCKETS = {"date": str, "week": week_of, "month": month_of}
+_BUCKETS = {"date": F.col, "week": week_of, "month": month_of}
 _BUCKET_DAYS = {"date": 1, "week": 7}
 
 
-def bucket_counts(
-    records: DataFrame, date: str, bucket: str, by: Sequence[str] = (), **conditions: str
+def time_series(
+    records: DataFrame, date: str, bucket: str, by: Sequence[str] = (), /, **measures: Column
 ) -> DataFrame:
-    """Count dated records per group and bucket, which is ``date``, ``week`` or ``month``.
+    """Aggregate dated records per group and bucket, which is ``date``, ``week`` or ``month``.
 
-    Each keyword becomes a count of the records that meet its condition. Buckets without any
-    record are absent.
+    Undated records are left out, and buckets without any record are absent.
     """
-    counts = {name: f"count_if({condition})" for name, condition in conditions.items()}
     return (
-        records.where(f"{date} IS NOT NULL")
-        .groupBy(*by, *named(**{bucket: _BUCKETS[bucket](date)}))
-        .agg(*named(**counts))
+        records.where(F.col(date).isNotNull())
+        .groupBy(*by, _BUCKETS[bucket](date).alias(bucket))
+        .agg(*named(measures))
     )
 
 
 def latest_buckets(series: DataFrame, bucket: str, count: int) -> DataFrame:
     """The last ``count`` rows of a series, with their ``position`` from 1, oldest first."""
-    position = f"CAST(row_number() {over(order=bucket)} AS BIGINT) AS position"
-    return series.orderBy(F.desc(bucket)).limit(count).selectExpr("*", position)
+    position = F.row_number().over(Window.orderBy(bucket)).cast("bigint")
+    return series.orderBy(F.desc(bucket)).limit(count).withColumn("position", position)
 
 
 def with_growth(series: DataFrame, bucket: str, measure: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``growth_pct`` against the previous bucket that has a row, however far back it is."""
-    previous = series.selectExpr("*", f"lag({measure}) {over(by, bucket)} AS _previous")
-    return previous.selectExpr(
-        "* EXCEPT (_previous)", f"{growth_percent(measure, '_previous')} AS growth_pct"
-    )
+    previous = F.lag(measure).over(Window.partitionBy(*by).orderBy(bucket))
+    return series.withColumn("growth_pct", growth_percent(measure, previous))
 
 
 def breakdown(records: DataFrame, date: str, category: str, measure: str) -> DataFrame:
@@ -59,10 +53,9 @@ def breakdown(records: DataFrame, date: str, category: str, measure: str) -> Dat
 
     ``position`` orders the result by month, then by count descending, then by category.
     """
-    counts = records.groupBy(category, *named(month=month_of(date))).agg(
-        *named(**{measure: "count(*)"})
-    )
-    return number_by_block(materialize(counts), "month", f"{measure} DESC, {category} NULLS LAST")
+    groups = records.groupBy(category, month_of(date).alias("month"))
+    counts = materialize(groups.agg(F.count("*").alias(measure)))
+    return number_by_block(counts, "month", [F.desc(measure), F.asc_nulls_last(category)])
 
 
 def fill_gaps(
@@ -74,28 +67,37 @@ def fill_gaps(
     columns are carried forward from the row before the gap.
     """
     days = _BUCKET_DAYS[bucket]
-    following = f"coalesce(lead({bucket}) {over(by, bucket)}, date_add({until or bucket}, {days}))"
-    spans = series.selectExpr("*", f"datediff({following}, {bucket}) AS _span")
-    steps = spans.selectExpr("*", f"explode(sequence(0, _span - {days}, {days})) AS _step")
-    filled = {bucket: f"date_add({bucket}, _step)", measure: f"IF(_step = 0, {measure}, 0)"}
-    return steps.select(*named(**{name: filled.get(name, name) for name in series.columns}))
+    following = F.lead(bucket).over(Window.partitionBy(*by).orderBy(bucket))
+    gap_end = F.coalesce(F.date_sub(following, days), until or bucket)
+    step = F.col("_step")
+    return (
+        series.withColumn("_gap", F.datediff(gap_end, bucket))
+        .withColumn("_step", F.explode(F.sequence(F.lit(0), "_gap", F.lit(days))))
+        .withColumn(bucket, F.date_add(bucket, step))
+        .withColumn(measure, F.when(step == 0, F.col(measure)).otherwise(0))
+        .drop("_gap", "_step")
+    )
 
 
-def sum_between(measure: str, bucket: str, by: Sequence[str], first: int, last: int) -> str:
+def sum_between(
+    measure: Column | str, bucket: str, by: Sequence[str], first: int, last: int
+) -> Column:
     """The sum of a measure from ``first`` to ``last`` days back; absent buckets count as zero."""
-    frame = f"RANGE BETWEEN {first} PRECEDING AND {last} PRECEDING"
-    return f"coalesce(sum({measure}) {over(by, f'unix_date({bucket})', frame)}, 0)"
+    period = Window.partitionBy(*by).orderBy(F.unix_date(bucket)).rangeBetween(-first, -last)
+    return or_zero(F.sum(measure).over(period))
 
 
 def with_runs(series: DataFrame, bucket: str, by: Sequence[str], max_gap_days: int) -> DataFrame:
     """Number each group's ``run``s: rows that follow one another within ``max_gap_days``."""
-    in_order = over(by, bucket)
-    continues = f"datediff({bucket}, lag({bucket}) {in_order}) <= {max_gap_days}"
-    starts = series.selectExpr("*", f"IF({continues}, 0, 1) AS _starts")
-    return starts.selectExpr("* EXCEPT (_starts)", f"sum(_starts) {in_order} AS run")
+    in_order = Window.partitionBy(*by).orderBy(bucket)
+    return (
+        series.withColumn("_gap", F.datediff(bucket, F.lag(bucket).over(in_order)))
+        .withColumn("run", F.count_if(F.col("_gap") > max_gap_days).over(in_order))
+        .drop("_gap")
+    )
 
 
 def add_counts(tables: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """Add up tables of counts that have the same columns. Null is a key like any other."""
-    sums = {name: f"sum({name})" for name in tables[0].columns if name not in key}
-    return reduce(DataFrame.unionByName, tables).groupBy(*key).agg(*named(**sums))
+    counts = [name for name in tables[0].columns if name not in key]
+    return reduce(DataFrame.unionByName, tables).groupBy(*key).agg(*sums(*counts))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casewatch.functions.sql import named, over
 from casewatch.operators.joins import lookup_join
 from casewatch.scratch import materialize
 
@@ -14,9 +15,9 @@ _HLL_BITS = 14
 _HASH_RANGE = 2**63 - 1
 
 
-def distinct_sketch(value: str) -> str:
+def distinct_sketch(value: Column | str) -> Column:
     """An aggregate: the mergeable HyperLogLog sketch of the non-null values."""
-    return f"hll_sketch_agg({value}, {_HLL_BITS})"
+    return F.hll_sketch_agg(value, _HLL_BITS)
 
 
 def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
@@ -26,12 +27,14 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
     only those. The long tail is never shuffled and the counts are exact.
     """
     most = int(2 / min_share)
-    fingerprint = f"xxhash64({column})"
-    summary = rows.selectExpr("count(*)", f"approx_top_k({fingerprint}, {most}, {16 * most}).item")
-    total, candidates = summary.first()
-    counts = rows.where(F.expr(fingerprint).isin(candidates or [])).groupBy(column)
-    return counts.agg(*named(occurrences="count(*)", total=f"{total}L")).where(
-        f"occurrences >= {min_share} * total"
+    fingerprint = F.xxhash64(column)
+    leaders = F.call_function("approx_top_k", fingerprint, F.lit(most), F.lit(16 * most))
+    total, candidates = rows.select(F.count("*"), leaders["item"]).first()
+    return (
+        rows.where(fingerprint.isin(candidates or []))
+        .groupBy(column)
+        .agg(F.count("*").alias("occurrences"), F.lit(total).cast("bigint").alias("total"))
+        .where(F.col("occurrences") >= Decimal(str(min_share)) * total)
     )
 
 
@@ -45,22 +48,29 @@ def similar_sets(
     error of at most ``0.5 / sqrt(sample_size)``.
     """
     samples = materialize(_hash_samples(members, name, member, sample_size))
-    sides = [samples.toDF(side, f"{side}_limit", f"{side}_tokens") for side in ("first", "second")]
-    pairs = _candidate_pairs(samples, min_overlap).join(sides[0], "first").join(sides[1], "second")
-    covered = "token -> token <= least(first_limit, second_limit)"
-    either = f"size(filter(array_union(first_tokens, second_tokens), {covered}))"
-    both = "size(array_intersect(first_tokens, second_tokens))"
-    scored = pairs.selectExpr("first", "second", f"{both} / {either} AS overlap")
-    return scored.where(f"overlap >= {min_overlap}")
+    pairs = _candidate_pairs(samples, min_overlap)
+    for side in ("first", "second"):
+        pairs = pairs.join(samples.toDF(side, f"{side}_limit", f"{side}_tokens"), side)
+
+    covered = F.least("first_limit", "second_limit")
+    either = F.filter(F.array_union("first_tokens", "second_tokens"), lambda t: t <= covered)
+    both = F.array_intersect("first_tokens", "second_tokens")
+    scored = pairs.select("first", "second", (F.size(both) / F.size(either)).alias("overlap"))
+    return scored.where(F.col("overlap") >= min_overlap)
 
 
 def _hash_samples(members: DataFrame, name: str, member: str, sample_size: int) -> DataFrame:
-    hashed = members.selectExpr(f"{name} AS name", f"xxhash64({member}) & {_HASH_RANGE} AS token")
-    rate = f"{sample_size} / greatest(approx_count_distinct(token), 1)"
-    limit = f"IF({rate} >= 1, {_HASH_RANGE}, CAST({rate} * {_HASH_RANGE} AS BIGINT))"
-    limits = materialize(hashed.groupBy("name").agg(*named(limit=limit)))
-    kept = lookup_join(hashed, limits, ["name"]).where("token <= limit")
-    return kept.groupBy("name", "limit").agg(*named(tokens="collect_set(token)"))
+    """Per set, the hash ``limit`` below which it is sampled and the ``tokens`` up to there."""
+    hashed = members.select(name, F.xxhash64(member).bitwiseAND(_HASH_RANGE)).toDF("name", "token")
+    rate = sample_size / F.greatest(F.approx_count_distinct("token"), F.lit(1))
+    limit = F.when(rate >= 1, _HASH_RANGE).otherwise((rate * _HASH_RANGE).cast("bigint"))
+    limits = materialize(hashed.groupBy("name").agg(limit.alias("limit")))
+    return (
+        lookup_join(hashed, limits, ["name"])
+        .where(F.col("token") <= F.col("limit"))
+        .groupBy("name", "limit")
+        .agg(F.collect_set("token").alias("tokens"))
+    )
 
 
 def _candidate_pairs(samples: DataFrame, min_overlap: float) -> DataFrame:
@@ -68,18 +78,22 @@ def _candidate_pairs(samples: DataFrame, min_overlap: float) -> DataFrame:
 
     A qualifying pair shares too many tokens for all to lie in the part that is set aside, so none
     is lost, while a member that is in every set pairs up nothing. The part is measured against
-    the tokens that a set has in the hash range of its largest possible partner.
+    the tokens that a set has in the hash range of its largest possible partner. Tokens with the
+    same holders count as one, so copies of a set meet once rather than once per token.
     """
-    tokens = samples.selectExpr("name", "limit", "explode(tokens) AS token")
-    spread = tokens.groupBy("token").agg(*named(sets="count(*)"))
-    comparable = f"count_if(token <= limit * {min_overlap / 2}D) {over(['name'])}"
-    ranked = tokens.join(spread, "token").selectExpr(
-        "name",
-        "token",
-        "sets",
-        f"row_number() {over(['name'], 'sets DESC, token')} AS place",
-        f"{min_overlap} * {comparable} AS least_shared",
+    tokens = samples.select("name", "limit", F.explode("tokens").alias("token"))
+    spread = tokens.groupBy("token").agg(
+        F.count("*").alias("sets"), F.bit_xor(F.xxhash64("name")).alias("holders")
+    )
+    own = Window.partitionBy("name")
+    place = F.row_number().over(own.orderBy(F.desc("sets"), "token"))
+    comparable = F.count_if(F.col("token") <= F.col("limit") * (min_overlap / 2)).over(own)
+    telling = materialize(
+        tokens.join(spread, "token")
+        .withColumn("telling", (F.col("sets") > 1) & (place >= F.floor(min_overlap * comparable)))
+        .where("telling")
+        .select("holders", "name")
+        .distinct()
     )
-    telling = materialize(ranked.where("sets > 1 AND place >= least_shared").select("token", "name"))
-    pairs = telling.toDF("token", "first").join(telling.toDF("token", "second"), "token")
-    return pairs.where("first < second").select("first", "second").distinct()
+    pairs = telling.toDF("holders", "first").join(telling.toDF("holders", "second"), "holders")
+    return pairs.where(F.col("first") < F.col("second")).select("first", "second").distinct()

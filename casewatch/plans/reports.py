@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.analysis import report_data
-from casewatch.codebook import DIED, FEMALE
 from casewatch.jobs import questions, report
 from casewatch.plans.terms import counted, indicators, month
 from casewatch.scratch import work_folder
@@ -13,8 +12,8 @@ from casewatch.sources.datasets import read_dataset
 
 STANDING_QUESTIONS = {
     "all_cases": "SELECT count(*) FROM cases",
-    "women": f"SELECT count(*) FROM cases WHERE {FEMALE}",
-    "women_deaths": f"SELECT count(*) FROM cases WHERE {FEMALE} AND {DIED}",
+    "women": "SELECT count(*) FROM cases WHERE sex = 'Feminino'",
+    "women_deaths": "SELECT count(*) FROM cases WHERE sex = 'Feminino' AND outcome = 'Óbito'",
 }
 
 _SERIES = f"""

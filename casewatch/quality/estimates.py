@@ -3,32 +3,36 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from casewatch.cases import keyed_rows, raw_fields
+from casewatch.cases import keyed_rows
+from casewatch.functions.columns import or_zero, sums
 from casewatch.functions.dates import month_of
-from casewatch.functions.parsing import is_missing, present
-from casewatch.functions.sql import identifier, literal, named
+from casewatch.functions.parsing import is_missing
 from casewatch.operators.sketches import distinct_sketch, frequent_values, similar_sets
+from casewatch.quality.profiles import field_values, for_every_field
+
+_LEVELS = ["state_month", "state", "month", "all"]
 
 
 def column_cardinality(raw: DataFrame) -> DataFrame:
-    """Filled and estimated distinct values of every raw field, to tell keys, codes and text apart."""
-    names = raw_fields(raw)
-    filled = raw.select(*named(**{name: present(identifier(name)) for name in names}))
-    entries = ", ".join(
-        f"""struct(
-            {literal(name)} AS column_name,
-            count({identifier(name)}) AS non_null,
-            hll_sketch_estimate({distinct_sketch(identifier(name))}) AS distinct_values
-        )"""
-        for name in names
+    """Filled and estimated distinct values of each raw field, to tell keys from codes and text."""
+    figures = (
+        field_values(raw)
+        .where(~is_missing("value"))
+        .groupBy("position")
+        .agg(F.count("*").alias("filled"), distinct_sketch(F.xxhash64("value")).alias("sketch"))
+    )
+    return for_every_field(raw, figures).select(
+        "column_name",
+        or_zero("filled").alias("non_null"),
+        or_zero(F.hll_sketch_estimate("sketch")).alias("distinct_values"),
     )
-    return filled.selectExpr(f"array({entries}) AS entries").selectExpr("inline(entries)")
 
 
 def frequent_remarks(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
     """The remarks that make up at least ``min_share`` of all, ignoring case and outer spaces."""
-    remarks = raw.where(f"NOT {is_missing('observa')}").selectExpr("lower(trim(observa)) AS remark")
+    remarks = raw.where(~is_missing("observa")).select(F.lower(F.trim("observa")).alias("remark"))
     return frequent_values(remarks, "remark", min_share)
 
 
@@ -37,21 +41,22 @@ def distinct_case_counts(raw: DataFrame) -> DataFrame:
 
     Subtotals merge the sketches of their cells, so a case seen in several cells counts once.
     """
-    rows = keyed_rows(raw, ["state", "notified_on"]).where("notified_on IS NOT NULL")
-    cells = rows.groupBy("state", *named(month=month_of("notified_on"))).agg(
-        *named(row_count="count(*)", sketch=distinct_sketch("case_id"))
-    )
-    totals = cells.cube("state", "month").agg(
-        *named(
-            level="array('state_month', 'state', 'month', 'all')[grouping_id()]",
-            row_count="sum(row_count)",
-            cases="hll_sketch_estimate(hll_union_agg(sketch))",
+    return (
+        keyed_rows(raw, ["state", "notified_on"])
+        .where(F.isnotnull("notified_on"))
+        .groupBy("state", month_of("notified_on").alias("month"))
+        .agg(F.count("*").alias("row_count"), distinct_sketch("case_id").alias("sketch"))
+        .cube("state", "month")
+        .agg(
+            F.get(F.lit(_LEVELS), F.grouping_id().cast("int")).alias("level"),
+            *sums("row_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("cases"),
         )
+        .select("level", "state", "month", "row_count", "cases")
     )
-    return totals.select("level", "state", "month", "row_count", "cases")
 
 
 def extract_overlap(raw: DataFrame, min_overlap: float = 0.1) -> DataFrame:
     """Pairs of files that hold largely the same cases, whatever the files are called."""
-    keys = keyed_rows(raw, ["source_file"])
-    return similar_sets(keys, "source_file", "case_id", min_overlap).toDF("file_a", "file_b", "overlap")
+    pairs = similar_sets(keyed_rows(raw, ["source_file"]), "source_file", "case_id", min_overlap)
+    return pairs.toDF("file_a", "file_b", "overlap")

@@ -6,68 +6,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.codebook import REQUIRED_HEADER
-from casewatch.functions.delimited import unquote
-from casewatch.functions.parsing import is_missing, type_name, type_rank
-from casewatch.functions.sql import named
+from casewatch.functions.columns import or_zero
+from casewatch.functions.delimited import split_fields, unquote
+from casewatch.functions.parsing import type_name, type_rank
+from casewatch.operators.frames import with_totals
 from casewatch.scratch import materialize
-from casewatch.sources.extracts import OVER_LONG, Extracts, has_names
+from casewatch.sources.extracts import Extracts, has_names
 
 
 def header_check(extracts: Extracts) -> DataFrame:
     """Each header as a set of names, against the names of all headers and the required ones."""
-    names = extracts.headers.selectExpr("explode(names) AS name")
-    all_names = names.selectExpr("sort_array(collect_set(name))").scalar()
+    names = extracts.headers.select(F.explode("names").alias("name"))
+    all_names = names.select(F.sort_array(F.collect_set("name"))).scalar()
+    own_count, union_count = F.size(F.array_distinct("names")), F.size("all_names")
     return extracts.headers.withColumn("all_names", all_names).select(
         "source_file",
-        *named(
-            column_count="CAST(size(array_distinct(names)) AS BIGINT)",
-            union_count="CAST(size(all_names) AS BIGINT)",
-            absent_columns="array_except(all_names, names)",
-            matches_union="size(array_distinct(names)) = size(all_names)",
-            complete=has_names(REQUIRED_HEADER),
-        ),
+        own_count.cast("bigint").alias("column_count"),
+        union_count.cast("bigint").alias("union_count"),
+        F.array_except("all_names", "names").alias("absent_columns"),
+        (own_count == union_count).alias("matches_union"),
+        has_names(REQUIRED_HEADER).alias("complete"),
     )
 
 
 def inferred_types(extracts: Extracts) -> DataFrame:
     """The type and filled count of every column of every extract, from all of its records."""
-    column = ["source_file", "position"]
-    records = extracts.data_lines().where(f"NOT {OVER_LONG}")
-    fields = records.selectExpr("source_file", "posexplode(fields) AS (position, field)")
-    values = fields.where("field <> ''").selectExpr(*column, f"{unquote('field')} AS value")
-    ranks = values.selectExpr(*column, f"IF({is_missing('value')}, NULL, {type_rank('value')}) AS rank")
-    seen = ranks.groupBy(*column).agg(*named(filled="count(rank)", widest="max(rank)"))
-
-    places = extracts.headers.selectExpr("*", "posexplode(names) AS (position, column_name)")
-    first_places = places.where("array_position(names, column_name) = position + 1")
-    return first_places.join(seen, column, "left").selectExpr(
-        "source_file",
-        "column_name",
-        "CAST(position AS BIGINT) AS position",
-        "coalesce(filled, 0) AS non_null",
-        f"{type_name('widest')} AS data_type",
+    fields = F.posexplode(split_fields(F.col("line_text"))).alias("position", "field")
+    seen = (
+        extracts.data_lines()
+        .where("NOT over_long")
+        .select("source_file", fields)
+        .where(F.col("field") != "")
+        .withColumn("value", unquote(F.col("field")))
+        .withColumn("rank", type_rank("value"))
+        .groupBy("source_file", "position")
+        .agg(F.count("rank").alias("filled"), F.max("rank").alias("widest"))
+    )
+    return (
+        extracts.headers.select("*", F.posexplode("names").alias("position", "column_name"))
+        .where(F.array_position("names", F.col("column_name")) == F.col("position") + 1)
+        .join(seen, ["source_file", "position"], "left")
+        .select(
+            "source_file",
+            "column_name",
+            F.col("position").cast("bigint"),
+            or_zero("filled").alias("non_null"),
+            type_name("widest").alias("data_type"),
+        )
     )
 
 
 def type_drift(extracts: Extracts) -> DataFrame:
     """The columns whose type differs from the one they have in the first extract by name."""
     types = materialize(inferred_types(extracts).select("source_file", "column_name", "data_type"))
-    first_file = types.selectExpr("min(source_file)").scalar()
-    baseline = types.where(F.col("source_file") == first_file)
-    compared = types.join(baseline.selectExpr("column_name", "data_type AS base_type"), "column_name")
-    drifted = compared.where("data_type <> base_type")
-    return drifted.select("source_file", "column_name", "base_type", "data_type")
+    baseline = (
+        with_totals(types, first_file=F.min("source_file"))
+        .where(F.col("source_file") == F.col("first_file"))
+        .select("column_name", F.col("data_type").alias("base_type"))
+    )
+    return (
+        types.join(baseline, "column_name")
+        .where(F.col("data_type") != F.col("base_type"))
+        .select("source_file", "column_name", "base_type", "data_type")
+    )
 
 
 def extract_sizes(extracts: Extracts) -> DataFrame:
     """Records and header fields of each extract, and a total row with a null name."""
-    counts = extracts.records([]).groupBy("source_file").agg(*named(records="count(*)"))
+    counts = extracts.records([]).groupBy("source_file").count()
     sizes = materialize(
-        extracts.headers.join(counts, "source_file", "left").selectExpr(
+        extracts.headers.join(counts, "source_file", "left").select(
             "source_file",
-            "coalesce(records, 0) AS row_count",
-            "CAST(size(names) AS BIGINT) AS column_count",
+            or_zero("count").alias("row_count"),
+            F.size("names").cast("bigint").alias("column_count"),
         )
     )
-    total = sizes.selectExpr("coalesce(sum(row_count), 0) AS row_count")
+    total = sizes.select(or_zero(F.sum("row_count")).alias("row_count"))
     return sizes.unionByName(total, allowMissingColumns=True)

@@ -1,58 +1,66 @@
-"""Profiles of raw notification rows. Each covers all its columns in a single scan."""
+"""Profiles of raw notification rows. Each covers all its columns at once."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewatch.cases import first_rows, raw_fields, read_attributes
 from casewatch.codebook import CODED_FIELDS, FILE_ORDER, REQUIRED_FIELDS
+from casewatch.functions.columns import or_zero, quoted, quotient, sum_if, sums
 from casewatch.functions.dates import month_of
-from casewatch.functions.parsing import is_missing, present, type_name, type_rank, whole_number
+from casewatch.functions.parsing import digit_code, present, type_name, type_rank
 from casewatch.functions.rates import percent
-from casewatch.functions.sql import identifier, literal, literals, lookup, named, over
 from casewatch.operators.frames import with_totals
 from casewatch.operators.ranking import number_rows, top_per_group
 from casewatch.scratch import materialize
 
+BLOCK_SIZE = 10
 COUNTED_FIELDS = (*(field.raw_name for field in CODED_FIELDS.values()), "hospital", "sg_uf")
 
-# For the fields behind the indicators, the codes that answer the question on the form.
-INFORMATIVE_CODES = {
-    "evolucao": (1, 2, 3),
-    "hospital": (1, 2),
-    "uti": (1, 2),
-    "vacina_cov": (1, 2),
-    "vacina": (1, 2),
-}
+# The fields behind the indicators. Codes 1 and 2 answer each of them, and 3 also the outcome.
+INDICATOR_FIELDS = ("evolucao", "hospital", "uti", "vacina_cov", "vacina")
 IGNORED_CODE = 9
-_GRADES = ("missing", "ignored", "informative", "invalid")
 
 
-def column_profile(raw: DataFrame, block_size: int = 10) -> DataFrame:
-    """Position, filled and missing counts and inferred type of every raw field.
+def field_values(raw: DataFrame) -> DataFrame:
+    """The ``value`` of every raw field of every row, with the field's ``position``."""
+    values = F.array(*map(quoted, raw_fields(raw)))
+    return raw.select(F.posexplode(values).alias("position", "value"))
 
-    ``block`` numbers the fields in pages of ``block_size``, for reading a wide table bit by bit.
-    """
-    names = raw_fields(raw)
-    texts = f"array({', '.join(map(identifier, names))})"
-    values = raw.selectExpr(f"posexplode({texts}) AS (position, value)")
-    ranks = values.selectExpr(
-        "position", f"IF({is_missing('value')}, NULL, {type_rank('value')}) AS rank"
-    )
-    seen = ranks.groupBy("position").agg(
-        *named(total="count(*)", filled="count(rank)", widest="max(rank)")
+
+def for_every_field(raw: DataFrame, figures: DataFrame) -> DataFrame:
+    """Add the ``column_name`` to figures per ``position``, and a row for each field without any."""
+    names = F.posexplode(F.lit(raw_fields(raw))).alias("position", "column_name")
+    return raw.sparkSession.range(0, 1, 1, 1).select(names).join(figures, "position", "left")
+
+
+def column_block(raw: DataFrame, block: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """One block of raw fields, counted from 0, for going through a wide table bit by bit."""
+    return raw.select(*map(quoted, raw_fields(raw)[block * block_size : (block + 1) * block_size]))
+
+
+def column_profile(raw: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Position, block, filled and missing counts and inferred type of every raw field."""
+    figures = (
+        field_values(raw)
+        .withColumn("rank", type_rank("value"))
+        .groupBy("position")
+        .agg(
+            F.count("rank").alias("filled"),
+            F.count_if(F.isnull("rank")).alias("unfilled"),
+            F.max("rank").alias("widest"),
+        )
     )
-    positions = raw.sparkSession.range(0, len(names), numPartitions=1).toDF("position")
-    return positions.join(seen, "position", "left").selectExpr(
-        f"array({literals(names)})[position] AS column_name",
-        "position",
-        f"position DIV {block_size} AS block",
-        "coalesce(filled, 0) AS non_null",
-        "coalesce(total - filled, 0) AS missing",
-        f"{type_name('widest')} AS data_type",
+    return for_every_field(raw, figures).select(
+        "column_name",
+        F.col("position").cast("bigint"),
+        quotient("position", block_size).alias("block"),
+        or_zero("filled").alias("non_null"),
+        or_zero("unfilled").alias("missing"),
+        type_name("widest").alias("data_type"),
     )
 
 
@@ -61,67 +69,83 @@ def value_counts(raw: DataFrame, names: Sequence[str] = COUNTED_FIELDS) -> DataF
 
     Missing values form one null value; ``filled_pct`` is a share of the others.
     """
-    values = raw.unpivot([], list(names), "column_name", "text")
-    counts = values.groupBy("column_name", *named(value=present("text")))
-    order = [F.desc("occurrences"), F.asc_nulls_last("value")]
-    numbered = number_rows(counts.agg(*named(occurrences="count(*)")), order, ["column_name"])
-    filled = numbered.where("value IS NOT NULL").groupBy("column_name")
-    totalled = numbered.join(filled.agg(*named(filled="sum(occurrences)")), "column_name", "left")
-    return totalled.selectExpr(
-        "column_name",
-        "value",
-        "occurrences",
-        f"IF(value IS NULL, NULL, {percent('occurrences', 'filled')}) AS filled_pct",
-        "position",
+    counts = (
+        raw.unpivot([], list(names), "column_name", "text")
+        .groupBy("column_name", present("text").alias("value"))
+        .agg(F.count("*").alias("occurrences"))
     )
+    order = [F.desc("occurrences"), F.asc_nulls_last("value")]
+    numbered = number_rows(counts, order, ["column_name"])
+    is_filled, occurrences = F.isnotnull("value"), F.col("occurrences")
+    filled = numbered.groupBy("column_name").agg(sum_if(is_filled, occurrences).alias("filled"))
+    share = F.when(is_filled, percent(occurrences, "filled")).alias("filled_pct")
+    return numbered.join(filled, "column_name").select(*counts.columns, share, "position")
 
 
 def extract_preview(raw: DataFrame, count: int = 5) -> DataFrame:
     """The required fields of the first and the last rows of every file, as they stand."""
     rows = raw.select(*FILE_ORDER, *REQUIRED_FIELDS)
     head, tail = (
-        top_per_group(rows, ["source_file"], order, count).selectExpr("*", f"'{side}' AS side")
-        for side, order in (("head", "source_row"), ("tail", "source_row DESC"))
+        top_per_group(rows, ["source_file"], [order], count).withColumn("side", F.lit(side))
+        for side, order in (("head", F.asc("source_row")), ("tail", F.desc("source_row")))
     )
-    position = f"row_number() {over(['source_file', 'side'], 'source_row')}"
-    return head.unionByName(tail).selectExpr(
-        "source_file", "side", f"bigint({position}) AS position", "source_row", *REQUIRED_FIELDS
+    in_order = Window.partitionBy("source_file", "side").orderBy("source_row")
+    position = F.row_number().over(in_order).cast("bigint").alias("position")
+    return head.unionByName(tail).select(
+        "source_file", "side", position, "source_row", *REQUIRED_FIELDS
     )
 
 
 def field_completeness(raw: DataFrame) -> DataFrame:
     """Per notifying state, month and field: how many cases leave it missing, ignored or invalid."""
-    grades = {name: _grade(name, codes) for name, codes in INFORMATIVE_CODES.items()}
-    cases = first_rows(raw, "care_state", "notified_on", **grades)
-    group = named(state="care_state", month=month_of("notified_on"))
-    graded = cases.unpivot(group, list(grades), "field", "grade")
-    counts = graded.groupBy("state", "month", "field").agg(
-        *named(cases="count(*)", **{grade: f"count_if(grade = '{grade}')" for grade in _GRADES})
+    code, cases = F.col("code"), F.col("count")
+    informative = code.isin(1, 2) | ((code == 3) & (F.col("field") == "evolucao"))
+    codes = {name: digit_code(name) for name in INDICATOR_FIELDS}
+    return (
+        first_rows(raw, "care_state", "notified_on", **codes)
+        .groupBy(F.col("care_state").alias("state"), month_of("notified_on").alias("month"), *codes)
+        .count()
+        .unpivot(["state", "month", "count"], list(codes), "field", "code")
+        .groupBy("state", "month", "field")
+        .agg(
+            F.sum(cases).alias("cases"),
+            sum_if(code.isNull(), cases).alias("missing"),
+            sum_if(code == IGNORED_CODE, cases).alias("ignored"),
+            sum_if(informative, cases).alias("informative"),
+            sum_if(~informative & (code != IGNORED_CODE), cases).alias("invalid"),
+        )
+        .withColumn("informative_pct", percent("informative", "cases"))
     )
-    return counts.selectExpr("*", f"{percent('informative', 'cases')} AS informative_pct")
 
 
 def code_distribution_drift(raw: DataFrame) -> DataFrame:
-    """The total variation distance between each file's mix of labels and the first file's."""
-    rows = read_attributes(raw, ["source_file", *CODED_FIELDS])
-    mixes = rows.groupBy(*rows.columns).agg(*named(n="count(*)"))
-
-    def shares(field: str) -> str:
-        labels = [*map(literal, CODED_FIELDS[field].labels.values()), "NULL"]
-        return f"array({', '.join(f'sum(IF({field} <=> {x}, n, 0)) / sum(n)' for x in labels)})"
-
-    all_shares = f"array({', '.join(map(shares, CODED_FIELDS))})"
-    files = mixes.groupBy("source_file").agg(*named(row_count="sum(n)", shares=all_shares))
-    compared = with_totals(materialize(files), base="min(struct(source_file, shares))")
-    fields = compared.where("source_file <> base.source_file").selectExpr(
-        "*", f"posexplode(array({literals(CODED_FIELDS)})) AS (index, field)"
+    """The total variation distance between each file's mix of labels and the first file's.
+
+    As both mixes sum to 1, that is the sum of the amounts by which a share exceeds the first
+    file's, so labels that a file lacks need no row.
+    """
+    group = ["source_file", "field"]
+    shares = materialize(
+        read_attributes(raw, ["source_file", *CODED_FIELDS])
+        .groupBy("source_file", *CODED_FIELDS)
+        .count()
+        .unpivot(["source_file", "count"], list(CODED_FIELDS), "field", "label")
+        .fillna({"label": ""})
+        .groupBy(*group, "label")
+        .agg(*sums("count"))
+        .withColumn("row_count", F.sum("count").over(Window.partitionBy(*group)))
+        .withColumn("share", F.col("count") / F.col("row_count"))
+    )
+    is_first = F.col("source_file") == F.col("first_file")
+    marked = with_totals(shares, first_file=F.min("source_file"))
+    baseline = marked.where(is_first).select("field", "label", F.col("share").alias("base"))
+    return (
+        marked.where(~is_first)
+        .join(baseline, ["field", "label"], "left")
+        .groupBy(*group, "row_count")
+        .agg(F.sum(_positive_part(F.col("share") - or_zero("base"))).alias("distance"))
     )
-    gaps = "zip_with(shares[index], base.shares[index], (own, first) -> abs(own - first))"
-    distance = f"aggregate({gaps}, 0D, (total, gap) -> total + gap) / 2 AS distance"
-    return fields.selectExpr("source_file", "field", "row_count", distance)
 
 
-def _grade(field: str, informative: Sequence[int]) -> str:
-    known = {IGNORED_CODE: "ignored", **dict.fromkeys(informative, "informative")}
-    graded = f"coalesce({lookup(whole_number(field), known)}, 'invalid')"
-    return f"IF({is_missing(field)}, 'missing', {graded})"
+def _positive_part(value: Column) -> Column:
+    return F.greatest(value, F.lit(0.0))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from casewatch.cases import decode, keyed_rows, raw_fields
 from casewatch.codebook import CASE_VALUES, FILE_ORDER, PUBLICATION_ORDER
-from casewatch.functions.parsing import is_missing
-from casewatch.functions.sql import identifier, literals, named, over
+from casewatch.functions.columns import quoted
+from casewatch.functions.parsing import present_items
 from casewatch.operators.changes import versions
 from casewatch.operators.dedupe import last_per_key
+from casewatch.operators.frames import evaluate_once
 from casewatch.operators.joins import lookup_join
 from casewatch.scratch import materialize
 
@@ -25,21 +27,27 @@ def ignored_corrections(raw: DataFrame, cases: DataFrame) -> DataFrame:
 
     That table keeps the stored row if there is one, and otherwise the case's first row.
     """
-    values = f"struct({', '.join(CASE_VALUES)})"
-    rows = decode(raw).selectExpr("case_id", *PUBLICATION_ORDER, f"{values} AS version")
-    extremes = rows.groupBy("case_id").agg(
-        *named(
-            first=f"min(struct({', '.join(FILE_ORDER)}, version)).version",
-            latest=f"max(struct({', '.join(PUBLICATION_ORDER)}, version)).version",
+    values = F.struct(*CASE_VALUES)
+    version = values.alias("version")
+    extremes = decode(raw).groupBy("case_id").agg(
+        F.min(F.struct(*FILE_ORDER, version))["version"].alias("first"),
+        F.max(F.struct(*PUBLICATION_ORDER, version))["version"].alias("latest"),
+    )
+    kept, latest = F.coalesce("held", "first"), F.col("latest")
+    fields = (
+        F.struct(F.lit(name), kept[name].cast("string"), latest[name].cast("string"))
+        for name in CASE_VALUES
+    )
+    return (
+        extremes.join(cases.select("case_id", values.alias("held")), "case_id", "left")
+        .where(kept != latest)
+        .select(
+            "case_id",
+            F.inline(F.array(*fields)).alias("field", "kept_value", "latest_value"),
+            F.isnotnull("held").alias("stored"),
         )
+        .where(~F.col("kept_value").eqNullSafe(F.col("latest_value")))
     )
-    matched = extremes.join(cases.selectExpr("case_id", f"{values} AS held"), "case_id", "left")
-    differing = matched.selectExpr(
-        "case_id", "coalesce(held, first) AS kept", "latest", "held IS NOT NULL AS stored"
-    ).where("kept <> latest")
-    pairs = ", ".join(f"'{name}', string(kept.{name}), string(latest.{name})" for name in CASE_VALUES)
-    fields = f"stack({len(CASE_VALUES)}, {pairs}) AS (field, kept_value, latest_value)"
-    return differing.selectExpr("case_id", fields, "stored").where("NOT kept_value <=> latest_value")
 
 
 def reissue_changes(raw: DataFrame) -> DataFrame:
@@ -49,33 +57,46 @@ def reissue_changes(raw: DataFrame) -> DataFrame:
     all comparisons share one shuffle and a series that was issued once never enters it.
     """
     names = sorted(set(raw_fields(raw)) - {"nu_notific"})
-    content = f"array({', '.join(map(identifier, names))})"
-    rows = keyed_rows(raw, FILE_ORDER, content=content)
-    sides = lookup_join(rows, materialize(_comparisons(raw)), ["source_file"])
-    first_row = "min_by(content, IF(source_file = {}, source_row, NULL))"
-    pairs = sides.groupBy("later_file", "case_id", "previous_file").agg(
-        *named(old=first_row.format("previous_file"), new=first_row.format("later_file"))
+    sides = lookup_join(raw, materialize(_comparisons(raw)), ["source_file"])
+    rows = keyed_rows(
+        sides, [*FILE_ORDER, "previous_file", "later_file"], content=F.array(*map(quoted, names))
+    )
+    old, new = F.col("old"), F.col("new")
+    differing = (
+        rows.groupBy("case_id", "later_file", "previous_file")
+        .agg(_first_content("previous_file").alias("old"), _first_content("later_file").alias("new"))
+        .where(~old.eqNullSafe(new))
     )
 
-    same = f"old[i] <=> new[i] OR ({is_missing('old[i]')} AND {is_missing('new[i]')})"
-    differences = f"filter(array({literals(names)}), (name, i) -> NOT ({same}))"
-    changes = pairs.where("NOT old <=> new").selectExpr(
-        "later_file AS source_file",
-        "case_id",
-        "previous_file",
-        "IF(old IS NULL, 'added', IF(new IS NULL, 'removed', 'changed')) AS change",
-        f"IF(old IS NULL OR new IS NULL, array(), {differences}) AS changed_fields",
+    same = F.zip_with(present_items("old"), present_items("new"), F.equal_null)
+    changed = F.zip_with(F.lit(names), same, lambda name, equal: F.when(~equal, name))
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    return (
+        evaluate_once(differing, "changed_fields", F.coalesce(F.array_compact(changed), F.array()))
+        .where((change != "changed") | (F.size("changed_fields") > 0))
+        .select(
+            F.col("later_file").alias("source_file"),
+            "case_id",
+            "previous_file",
+            change.alias("change"),
+            "changed_fields",
+        )
     )
-    return changes.where("change <> 'changed' OR size(changed_fields) > 0")
+
+
+def _first_content(file: str) -> Column:
+    """An aggregate: the content of the first row that came from the file in the given column."""
+    return F.min_by("content", F.when(F.col("source_file") == F.col(file), F.col("source_row")))
 
 
 def _comparisons(raw: DataFrame) -> DataFrame:
     """Each pair of successive issues, once under each of its two files."""
-    files = raw.groupBy("source_file").agg(*named(issued="max(published_at)"))
-    in_series = over(["substring_index(source_file, '-', 1)"], "issued, source_file")
-    pairs = files.selectExpr(
-        "source_file AS later_file", f"lag(source_file) {in_series} AS previous_file"
-    )
-    return pairs.where("previous_file IS NOT NULL").selectExpr(
-        "*", "explode(array(previous_file, later_file)) AS source_file"
+    series = Window.partitionBy(F.substring_index("later_file", "-", 1))
+    previous = F.lag("later_file").over(series.orderBy("issued", "later_file"))
+    return (
+        raw.groupBy(F.col("source_file").alias("later_file"))
+        .agg(F.max("published_at").alias("issued"))
+        .select("later_file", previous.alias("previous_file"))
+        .dropna()
+        .withColumn("source_file", F.explode(F.array("previous_file", "later_file")))
     )

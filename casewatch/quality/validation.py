@@ -2,30 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from casewatch.cases import ATTRIBUTES, CASE_ID
 from casewatch.codebook import CODED_FIELDS, FILE_ORDER
 from casewatch.functions.dates import year_of
+from casewatch.functions.parsing import iso_date, whole_number
 from casewatch.operators.sampling import stratified_sample
 from casewatch.scratch import write_and_read
 
-# Each check is the field it reports, the name of the problem and the condition for failing.
-CHECKS = (
-    ("nu_notific", "bad_key", f"{CASE_ID} IS NULL"),
-    ("dt_notific", "bad_date", f"{ATTRIBUTES['notified_on']} IS NULL"),
-    *((code.raw_name, "unknown_code", f"{code.label()} IS NULL") for code in CODED_FIELDS.values()),
-    ("dt_saiduti", "negative_stay", f"{ATTRIBUTES['icu_until']} < {ATTRIBUTES['icu_from']}"),
-)
-
 
 def with_problems(raw: DataFrame) -> DataFrame:
     """Add ``problems``: the field, problem and raw value of each check that the row fails."""
-    findings = ", ".join(
-        f"IF({fails}, struct('{field}' AS field, '{problem}' AS problem, {field} AS raw_value), NULL)"
-        for field, problem, fails in CHECKS
-    )
-    return raw.selectExpr("*", f"array_except(array({findings}), array(NULL)) AS problems")
+    findings = (F.when(fails, _finding(field, problem)) for field, problem, fails in _checks())
+    return raw.withColumn("problems", F.array_compact(F.array(*findings)))
 
 
 def quarantine(raw: DataFrame, folder: str) -> DataFrame:
@@ -34,13 +26,34 @@ def quarantine(raw: DataFrame, folder: str) -> DataFrame:
     One write fills ``<folder>/verdict=passed`` and ``<folder>/verdict=quarantined``, so every row
     lands in exactly one of them. The folder must not exist yet.
     """
-    verdict = "IF(size(problems) = 0, 'passed', 'quarantined') AS verdict"
-    written = write_and_read(with_problems(raw).selectExpr("*", verdict), folder, ["verdict"])
-    return written.where("verdict = 'quarantined'").selectExpr(*FILE_ORDER, "inline(problems)")
+    verdict = F.when(F.size("problems") == 0, "passed").otherwise("quarantined")
+    judged = with_problems(raw).withColumn("verdict", verdict)
+    return (
+        write_and_read(judged, folder, partition_by=["verdict"])
+        .where(F.col("verdict") == "quarantined")
+        .select(*FILE_ORDER, F.inline("problems"))
+    )
 
 
 def review_sample(cases: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """A weighted random sample from every state and year, balanced on the outcome."""
-    rows = cases.selectExpr("case_id", "state", f"{year_of('notified_on')} AS year", "outcome")
+    rows = cases.select("case_id", "state", year_of("notified_on").alias("year"), "outcome")
     sample = stratified_sample(rows, "case_id", ["state", "year"], "outcome", size, seed)
     return sample.withColumnRenamed("stratum_size", "stratum_cases")
+
+
+def _checks() -> Iterator[tuple[str, str, Column]]:
+    """For each check: the field it reports, the name of the problem and when it fails."""
+    yield "nu_notific", "bad_key", whole_number("nu_notific").isNull()
+    yield "dt_notific", "bad_date", iso_date("dt_notific").isNull()
+    for field in CODED_FIELDS.values():
+        yield field.raw_name, "unknown_code", ~field.code().isin(*field.labels)
+    yield "dt_saiduti", "negative_stay", iso_date("dt_saiduti") < iso_date("dt_entuti")
+
+
+def _finding(field: str, problem: str) -> Column:
+    return F.struct(
+        F.lit(field).alias("field"),
+        F.lit(problem).alias("problem"),
+        F.col(field).alias("raw_value"),
+    )

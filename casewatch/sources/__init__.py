@@ -1 +1 @@
-"""Readers and writers: input datasets, CSV extracts, stored tables and shared working space."""
+"""Readers and writers: input datasets, CSV extracts, files on the web and stored tables."""

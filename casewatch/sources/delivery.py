@@ -1,4 +1,4 @@
-"""Putting files into a folder: from rows, from an archive of their lines, or from their urls."""
+"""Putting files into a folder: from rows, or from an archive of their lines."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casewatch.folders import Folder, OwnFolder
-from casewatch.functions.sql import literal
 from casewatch.operators.joins import lookup_join
 from casewatch.scratch import materialize
 from casewatch.sources.datasets import SCHEMAS
@@ -49,14 +49,16 @@ def write_files(lines: DataFrame, folder: str, encoding: str = ENCODING) -> None
     on disk if it must. A file appears under its name only once it is complete.
     """
     spark = lines.sparkSession
-    tagged = lines.selectExpr("*", "concat('f', sha1(source_file)) AS tag")
-    names = dict(tagged.select("tag", "source_file").distinct().collect())
+    tag = F.concat(F.lit("f"), F.sha1("source_file")).alias("tag")
+    names = dict(lines.select("source_file").distinct().select(tag, "source_file").collect())
     if unsafe := [name for name in names.values() if {"", ".", ".."} & set(name.split("/"))]:
         raise ValueError(f"not a plain relative path: {unsafe[0]!r}")
 
-    ordered = tagged.repartition("tag").sortWithinPartitions("tag", "line_no")
+    ordered = lines.select(tag, "line_no", "line_text").repartition("tag")
     # The text writer copies a string's bytes as they are, whatever their encoding.
-    encoded = ordered.selectExpr("tag", f"string(encode(line_text, {literal(encoding)})) AS value")
+    encoded = ordered.sortWithinPartitions("tag", "line_no").select(
+        "tag", F.encode("line_text", encoding).cast("string").alias("value")
+    )
     target = Folder(spark, folder)
     with OwnFolder(spark, target.path, "_incoming-") as incoming:
         encoded.write.partitionBy("tag").option("maxRecordsPerFile", 0).text(incoming.path)
@@ -68,58 +70,13 @@ def archive_fetcher(lines: DataFrame) -> Fetcher:
     """Fetch files from a table of their lines. A name that it lacks is a failed fetch."""
 
     def fetch(downloads: DataFrame, folder: str) -> DataFrame:
-        archived = lines.selectExpr("source_file AS file_name", "true AS archived").distinct()
-        outcomes = materialize(
-            downloads.join(archived, "file_name", "left").selectExpr(
-                "file_name", "url", "IF(archived, NULL, 'not in the archive') AS error"
-            )
+        archived = lines.select("source_file").distinct()
+        matched = materialize(
+            downloads.join(archived, F.col("file_name") == F.col("source_file"), "left")
         )
-        found = outcomes.where("error IS NULL").selectExpr("file_name AS source_file")
+        found = matched.select("source_file").dropna()
         write_files(lookup_join(lines, found, ["source_file"]), folder)
-        return outcomes
-
-    return fetch
-
-
-def url_fetcher(parallelism: int = 16, timeout_seconds: float = 60) -> Fetcher:
-    """Download files in ``parallelism`` tasks, each streaming straight into the folder.
-
-    The tasks reach the folder through Arrow's file systems, so it must be one that they support.
-    """
-
-    def fetch(downloads: DataFrame, folder: str) -> DataFrame:
-        # Self-contained, so that executors need no copy of this package.
-        def download(batches):
-            import shutil
-            import uuid
-            from http.client import HTTPException
-            from urllib.parse import quote
-            from urllib.request import urlopen
-
-            from pyarrow.fs import FileSystem
-
-            files, root = FileSystem.from_uri(quote(folder.replace("s3a:", "s3:", 1), safe=":/@"))
-            files.create_dir(f"{root}/_partial")
-
-            def save(name, url):
-                partial = f"{root}/_partial/{uuid.uuid4().hex}"
-                try:
-                    with (
-                        urlopen(quote(url, safe="%/:=&?~#+!$,;'@()*[]"), None, timeout_seconds) as body,
-                        files.open_output_stream(partial) as copy,
-                    ):
-                        shutil.copyfileobj(body, copy)
-                        if int(body.headers.get("Content-Length", copy.tell())) != copy.tell():
-                            return "the transfer was cut off"
-                    files.move(partial, f"{root}/{name}")
-                except (OSError, ValueError, HTTPException) as error:
-                    return str(error)
-                return None
-
-            for batch in batches:
-                yield batch.assign(error=list(map(save, batch["file_name"], batch["url"])))
-
-        spread = downloads.select("file_name", "url").repartition(parallelism, "file_name")
-        return materialize(spread.mapInPandas(download, "file_name string, url string, error string"))
+        error = F.when(F.isnull("source_file"), "not in the archive")
+        return matched.select("file_name", "url", error.alias("error"))
 
     return fetch

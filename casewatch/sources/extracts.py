@@ -9,14 +9,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from casewatch.folders import FileInfo, Folder, literal_path
-from casewatch.functions.delimited import is_blank, split_fields, unquote
-from casewatch.functions.parsing import present
-from casewatch.functions.sql import literal, literals, named, over
+from casewatch.functions.columns import bind
+from casewatch.functions.delimited import has_more_fields, is_blank, split_fields, unquote
+from casewatch.functions.parsing import present_items
 from casewatch.operators.dedupe import first_per_key
-from casewatch.operators.frames import empty_frame, evaluate_once
+from casewatch.operators.frames import empty_frame
 from casewatch.operators.joins import lookup_join
 from casewatch.scratch import materialize, work_folder
 from casewatch.sources.datasets import SCHEMAS
@@ -24,7 +25,6 @@ from casewatch.sources.multiline import join_quoted_lines
 
 ENCODING = "ISO-8859-1"
 SUFFIX = ".csv"
-OVER_LONG = "seen_fields > expected_fields"
 
 # Spark's readers pass over names that start with "_" or "."; such a file is read from a copy
 # whose name has this prefix.
@@ -33,14 +33,16 @@ _UNHIDDEN = "casewatch-unhidden-copy-of-"
 
 @dataclass(frozen=True)
 class Dialect:
-    """How extracts are written.
+    """How extracts are written. The ``encoding`` must be a superset of ASCII.
 
     With ``multiline``, a quoted field of a data line may hold line breaks, which read as line
     feeds. That costs a shuffle of the text, and a quote left open swallows the lines after it.
+    With ``day_first_dates``, the loader also takes ``dd/MM/yyyy`` for a date.
     """
 
     encoding: str = ENCODING
     multiline: bool = False
+    day_first_dates: bool = False
 
 
 DIALECT = Dialect()
@@ -57,14 +59,13 @@ class Extracts:
 
     lines: DataFrame
     headers: DataFrame
+    dialect: Dialect = DIALECT
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> Extracts:
         """The extracts in a table of delivered lines: the ``.csv`` files outside subfolders."""
-        lines = lines.where(
-            f"endswith(source_file, '{SUFFIX}') AND NOT contains(source_file, '/')"
-            f" AND NOT {is_blank('line_text')}"
-        )
+        path = F.col("source_file")
+        lines = lines.where(path.endswith(SUFFIX) & ~path.contains("/") & ~is_blank("line_text"))
         return cls(lines, materialize(_headers(lines)))
 
     @classmethod
@@ -89,72 +90,74 @@ class Extracts:
         A first pass, which parses nothing, counts the lines of each split and notes its first
         line. That gives every header and every split's offset without shuffling any line.
         """
-        scanned = text.selectExpr("*", "monotonically_increasing_id() AS id")
+        scanned = text.withColumn("id", F.monotonically_increasing_id())
         splits = materialize(_index_splits(scanned))
-        decoded = f"decode(CAST(value AS BINARY), {literal(dialect.encoding)}) AS line_text"
-        line_no = """IF(
-            id BETWEEN first_id AND last_id,
-            id + shift,
-            raise_error(concat(file, ' changed or was split differently while being read'))
-        ) AS line_no"""
         located = lookup_join(scanned, splits.drop("opening"), ["file", "split_start"], "left")
         if dialect.multiline:
-            joined = join_quoted_lines(located.selectExpr("source_file", line_no, decoded))
-            lines = joined.where(f"NOT {is_blank('line_text')}")
+            lines = join_quoted_lines(_numbered(located, dialect)).where(~is_blank("line_text"))
         else:
-            filled = located.where(f"NOT {is_blank('value')}")
-            lines = filled.selectExpr("source_file", line_no, decoded)
-
-        openings = splits.where("opening IS NOT NULL").select("source_file", "shift", "opening.*")
-        headers = _headers(openings.selectExpr("source_file", "id + shift AS line_no", decoded))
-        return cls(lines, materialize(headers))
+            lines = _numbered(located.where(~is_blank("value")), dialect)
+        openings = splits.where(F.isnotnull("opening")).select("*", "opening.*")
+        return cls(lines, materialize(_headers(_numbered(openings, dialect))), dialect)
 
     def data_lines(self, names: Sequence[str] = ()) -> DataFrame:
-        """The lines after each header, split into ``fields`` that are still quoted.
+        """The lines after each header, with what their header says about them.
 
-        ``seen_fields`` and ``expected_fields`` count the fields of the line and of its header.
+        ``expected_fields`` counts the header's fields and a line is ``over_long`` if it has more.
         ``values`` holds the text under each of ``names``, null where it is missing or absent,
         and ``complete`` says whether the header has all of them.
         """
-        places = ", ".join(f"array_position(names, {literal(name)}) - 1" for name in names)
-        layouts = self.headers.selectExpr(
+        places = F.transform(_texts(names), lambda name: F.array_position("names", name) - 1)
+        layouts = self.headers.select(
             "source_file",
             "header_line",
-            "CAST(size(names) AS BIGINT) AS expected_fields",
-            f"CAST(array({places}) AS ARRAY<INT>) AS places",
-            f"{has_names(names)} AS complete",
+            F.size("names").cast("bigint").alias("expected_fields"),
+            places.cast("array<int>").alias("places"),
+            has_names(names).alias("complete"),
         )
-        lines = lookup_join(self.lines, layouts, ["source_file"]).where("line_no > header_line")
-        texts = f"transform(places, place -> {unquote('get(fields, place)')})"
-        return evaluate_once(lines, fields=split_fields("line_text")).selectExpr(
-            "source_file",
-            "line_no",
-            "expected_fields",
-            "CAST(size(fields) AS BIGINT) AS seen_fields",
-            "line_text",
-            "fields",
-            f"transform({texts}, text -> {present('text')}) AS values",
-            "complete",
+        line = F.col("line_text")
+        values = bind(
+            split_fields(line, leading=F.array_max("places") + 1),
+            lambda fields: F.transform("places", lambda place: unquote(F.get(fields, place))),
+        )
+        return (
+            lookup_join(self.lines, layouts, ["source_file"])
+            .where(F.col("line_no") > F.col("header_line"))
+            .withColumn("over_long", has_more_fields(line, F.col("expected_fields")))
+            .withColumn("values", values)
+            .withColumn("values", present_items("values"))
+            .drop("header_line", "places")
         )
 
     def records(self, names: Sequence[str]) -> DataFrame:
         """``source_file``, ``line_no`` and one text column per name, without over-long lines."""
-        lines = self.data_lines(names).where(f"NOT {OVER_LONG}")
-        values = (f"values[{index}]" for index in range(len(names)))
         origin = ["source_file", "line_no"]
-        return lines.selectExpr(*origin, *values).toDF(*origin, *column_names(names, origin))
+        return (
+            self.data_lines(names)
+            .where("NOT over_long")
+            .selectExpr(*origin, *(f"values[{index}]" for index in range(len(names))))
+            .toDF(*origin, *column_names(names, origin))
+        )
 
     def rejected_lines(self) -> DataFrame:
         """The data lines with more fields than their header, which cannot be bound to it."""
-        return self.data_lines().where(OVER_LONG).drop("fields", "values", "complete")
+        return over_long_lines(self.data_lines())
 
     def all_names(self) -> list[str]:
         """The names in any header, by the earliest place that they have in one."""
-        places = self.headers.selectExpr("posexplode(names) AS (place, name)")
-        earliest = places.groupBy("name").agg(*named(place="min(place)")).collect()
+        places = self.headers.select(F.posexplode("names").alias("place", "name"))
+        earliest = places.groupBy("name").agg(F.min("place").alias("place")).collect()
         return [name for _, name in sorted((row.place, row.name) for row in earliest)]
 
 
+def over_long_lines(data_lines: DataFrame) -> DataFrame:
+    """Each over-long row of ``Extracts.data_lines``, with the number of its fields."""
+    seen_fields = F.size(split_fields(F.col("line_text"))).cast("bigint").alias("seen_fields")
+    return data_lines.where("over_long").select(
+        "source_file", "line_no", "expected_fields", seen_fields, "line_text"
+    )
+
+
 def list_extracts(spark: SparkSession, folder: str) -> list[FileInfo]:
     """The ``.csv`` files directly in a folder, in name order."""
     root = Folder(spark, folder)
@@ -165,14 +168,13 @@ def list_extracts(spark: SparkSession, folder: str) -> list[FileInfo]:
 
 def with_splits(text: DataFrame) -> DataFrame:
     """Tag each line of a text scan, batch or streaming, with its file and split."""
-    return text.selectExpr(
-        "_metadata.file_name AS file", "_metadata.file_block_start AS split_start", "value"
-    )
+    columns = ("_metadata.file_name", "_metadata.file_block_start", "value")
+    return text.select(*columns).toDF("file", "split_start", "value")
 
 
-def has_names(names: Iterable[str]) -> str:
-    """The condition that a row of ``Extracts.headers`` has all these names."""
-    return f"(size(array_except(array({literals(names)}), names)) = 0)"
+def has_names(names: Iterable[str]) -> Column:
+    """Whether a row of ``Extracts.headers`` has all these names."""
+    return F.size(F.array_except(_texts(names), "names")) == 0
 
 
 def column_names(header_names: Sequence[str], reserved: Iterable[str] = ()) -> list[str]:
@@ -191,26 +193,42 @@ def column_names(header_names: Sequence[str], reserved: Iterable[str] = ()) -> l
     return [columns[name] for name in header_names]
 
 
+def _texts(values: Iterable[str]) -> Column:
+    return F.lit(list(values)).cast("array<string>")
+
+
 def _headers(lines: DataFrame) -> DataFrame:
-    names = f"transform({split_fields('line_text')}, field -> {unquote('field')})"
-    return first_per_key(lines, ["source_file"], ["line_no"]).selectExpr(
-        "source_file", "line_no AS header_line", f"{names} AS names"
+    names = F.transform(split_fields(F.col("line_text")), unquote)
+    return first_per_key(lines, ["source_file"], ["line_no"]).select(
+        "source_file", F.col("line_no").alias("header_line"), names.alias("names")
     )
 
 
 def _index_splits(scanned: DataFrame) -> DataFrame:
     """Per split: its range of ids, its first non-blank line, and what turns ids into numbers."""
     splits = scanned.groupBy("file", "split_start").agg(
-        *named(
-            first_id="min(id)",
-            last_id="max(id)",
-            opening=f"min(struct(id, value)) FILTER (WHERE NOT {is_blank('value')})",
-        )
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
+        F.min(F.when(~is_blank("value"), F.struct("id", "value"))).alias("opening"),
     )
     # Scans report file names percent-encoded, but with "+" standing for itself.
-    name = f"regexp_replace(url_decode(replace(file, '+', '%2B')), '^{_UNHIDDEN}', '')"
-    last_line = f"sum(last_id - first_id + 1) {over(['file'], 'split_start')}"
-    return splits.select("*", *named(source_file=name, shift=f"{last_line} - last_id"))
+    name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    lines = F.col("last_id") - F.col("first_id") + 1
+    last_line = F.sum(lines).over(Window.partitionBy("file").orderBy("split_start"))
+    return splits.select(
+        "*",
+        F.regexp_replace(name, f"^{_UNHIDDEN}", "").alias("source_file"),
+        (last_line - F.col("last_id")).alias("shift"),
+    )
+
+
+def _numbered(located: DataFrame, dialect: Dialect) -> DataFrame:
+    """Decode and number scanned lines that carry the index row of their split."""
+    complaint = F.concat("file", F.lit(" changed or was split differently while being read"))
+    as_indexed = F.col("id").between(F.col("first_id"), F.col("last_id"))
+    line_no = F.when(as_indexed, F.col("id") + F.col("shift")).otherwise(F.raise_error(complaint))
+    line_text = F.decode(F.col("value").cast("binary"), dialect.encoding)
+    return located.select("source_file", line_no.alias("line_no"), line_text.alias("line_text"))
 
 
 def _readable_path(spark: SparkSession, file: FileInfo) -> str:

@@ -9,55 +9,54 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from casewatch.functions.columns import or_zero
 from casewatch.functions.delimited import ends_in_open_quote
-from casewatch.functions.sql import named, over
 from casewatch.scratch import materialize
 
 BLOCK_LINES = 20_000
 
+_BLOCK = ("source_file", "block")
+
 
 def join_quoted_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Join the lines of each record with line feeds, under the ``line_no`` of the first.
 
     ``lines`` must hold whole files, blank lines included, and is read twice.
     """
-    continued = """concat('"', line_text)"""
+    text = F.col("line_text")
+    has_quote = text.contains('"')
     marked = lines.select(
         "source_file",
         "line_no",
-        "line_text",
-        *named(
-            block=f"line_no DIV {block_lines}",
-            # Whether the line ends inside quotes if it starts outside them, and if inside.
-            opens=f"""contains(line_text, '"') AND {ends_in_open_quote("line_text")}""",
-            stays=f"""NOT contains(line_text, '"') OR {ends_in_open_quote(continued)}""",
-        ),
+        text,
+        F.floor(F.col("line_no") / block_lines).alias("block"),
+        # Whether the line ends inside quotes if it starts outside them, and if it starts inside.
+        (has_quote & ends_in_open_quote(text)).alias("opens"),
+        (~has_quote | ends_in_open_quote(F.concat(F.lit('"'), text))).alias("stays"),
     )
-    block = ["source_file", "block"]
     carried = marked.unionByName(_carried_quotes(marked), allowMissingColumns=True)
-    traced = _trace(carried, block, "line_no NULLS FIRST").where("line_no IS NOT NULL")
-    pieces = materialize(_glue(traced, block))
+    traced = _trace(carried, _BLOCK, "line_no").where(F.isnotnull("line_no"))
+    pieces = materialize(_glue(traced, _BLOCK))
 
-    at_border = "starts_inside OR ends_inside"
+    at_border = F.col("starts_inside") | F.col("ends_inside")
     rejoined = _glue(pieces.where(at_border), ["source_file"])
-    whole = pieces.where(f"NOT ({at_border})").unionByName(rejoined)
-    return whole.select("source_file", "line_no", "line_text")
+    return pieces.where(~at_border).unionByName(rejoined).select("source_file", "line_no", text)
 
 
 def _carried_quotes(marked: DataFrame) -> DataFrame:
     """A row that opens a quote, for the top of each block that starts inside one."""
-    blocks = marked.groupBy("source_file", "block").agg(
-        *named(
-            settled="max(IF(opens = stays, line_no, NULL))",
-            flips="collect_list(IF(opens, line_no, NULL))",
-        )
+    line_no, opens, settled = F.col("line_no"), F.col("opens"), F.col("settled")
+    blocks = marked.groupBy(*_BLOCK).agg(
+        F.max(F.when(opens == F.col("stays"), line_no)).alias("settled"),
+        F.collect_list(F.when(opens, line_no)).alias("flips"),
     )
-    opens = "size(filter(flips, flip -> settled IS NULL OR flip >= settled)) % 2 = 1"
-    as_lines = blocks.select("*", *named(opens=opens, stays=f"({opens}) <> (settled IS NULL)"))
+    odd = F.size(F.filter("flips", lambda flip: settled.isNull() | (flip >= settled))) % 2 == 1
+    as_lines = blocks.withColumns({"opens": odd, "stays": odd != settled.isNull()})
     inside = _trace(as_lines, ["source_file"], "block").where("starts_inside")
-    return inside.selectExpr("source_file", "block", "true AS opens", "true AS stays")
+    return inside.select(*_BLOCK, F.lit(True).alias("opens"), F.lit(True).alias("stays"))
 
 
 def _trace(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:
@@ -66,20 +65,30 @@ def _trace(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     A row with equal ``opens`` and ``stays`` settles the state whatever came before. From the last
     such row on, each row that ``opens`` flips it.
     """
-    so_far = over(by, order, "ROWS UNBOUNDED PRECEDING")
-    counted = rows.selectExpr("*", f"sum(int(opens)) {so_far} AS flipped")
-    void = f"coalesce(max(IF(opens = stays, flipped - int(opens), NULL)) {so_far}, 0)"
-    ended = counted.selectExpr("*", f"(flipped - {void}) % 2 = 1 AS ends_inside")
-    return ended.selectExpr("*", f"lag(ends_inside, 1, false) {over(by, order)} AS starts_inside")
+    in_order = Window.partitionBy(*by).orderBy(F.asc_nulls_first(order))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flip, flips = F.col("opens").cast("int"), F.col("flips")
+    void_flips = F.max(F.when(F.col("opens") == F.col("stays"), flips - flip)).over(so_far)
+    return (
+        rows.withColumn("flips", F.sum(flip).over(so_far))
+        .withColumn("ends_inside", (flips - or_zero(void_flips)) % 2 == 1)
+        .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(in_order))
+    )
 
 
 def _glue(pieces: DataFrame, by: Sequence[str]) -> DataFrame:
-    so_far = over(by, "line_no", "ROWS UNBOUNDED PRECEDING")
-    numbered = pieces.selectExpr("*", f"sum(int(NOT starts_inside)) {so_far} AS record")
-    glued = {
-        "line_no": "min(line_no)",
-        "line_text": r"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n')",
-        "starts_inside": "bool_and(starts_inside)",
-        "ends_inside": "bool_and(ends_inside)",
-    }
-    return numbered.groupBy(*by, "record").agg(*named(**glued)).select("source_file", *glued)
+    """Join each piece that starts outside quotes with those that continue it."""
+    in_order = Window.partitionBy(*by).orderBy("line_no")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    texts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    return (
+        pieces.withColumn("record", F.count_if(~F.col("starts_inside")).over(so_far))
+        .groupBy(*by, "record")
+        .agg(
+            F.min("line_no").alias("line_no"),
+            F.array_join(texts, "\n").alias("line_text"),
+            F.bool_and("starts_inside").alias("starts_inside"),
+            F.bool_and("ends_inside").alias("ends_inside"),
+        )
+        .drop("block", "record")
+    )

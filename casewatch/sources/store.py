@@ -19,11 +19,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casewatch.functions.sql import named
-from casewatch.operators.frames import empty_frame
 from casewatch.folders import Folder, OwnFolder, literal_path
+from casewatch.operators.frames import empty_frame
 
 
 @dataclass(frozen=True)
@@ -85,13 +85,10 @@ class Changes(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows without touching stored files, and return them as written."""
         partitions = list(table.partition_by)
-        typed = {
-            column.name: f"CAST({table.partition_by.get(column.name, column.name)}"
-            f" AS {column.dataType.simpleString()})"
-            for column in StructType.fromDDL(table.schema)
-        }
+        schema = StructType.fromDDL(table.schema)
+        placed = rows.withColumns({name: F.expr(sql) for name, sql in table.partition_by.items()})
         # Rebalancing merges small partitions and splits hot ones into files of even size.
-        shaped = rows.select(*named(**typed)).hint("rebalance", *partitions)
+        shaped = placed.select(*schema.names).to(schema).hint("rebalance", *partitions)
         if table.sort_by:
             shaped = shaped.sortWithinPartitions(*partitions, *table.sort_by)
 
@@ -115,8 +112,8 @@ class Changes(Snapshot):
         """
         if stored := self.files.get(table.name):
             depth = 2 + len(table.partition_by)
-            file = f"substring_index(_metadata.file_path, '/', -{depth}) AS file"
-            located = self.read(table).selectExpr(*keys.columns, file)
+            path = F.substring_index("_metadata.file_path", "/", -depth)
+            located = self.read(table).select(*keys.columns, path.alias("file"))
             matches = located.join(keys, keys.columns, "left_semi").select("file").distinct()
             touched = {row.file for row in matches.collect()}
             others = self._scan(table, sorted(touched)).join(keys, keys.columns, "left_anti")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from casewatch.cases import decode
@@ -27,10 +28,11 @@ def ingest_extracts(
     be still on its way. The case table itself is the record of seen keys.
     """
     inbox = Folder(store.spark, folder)
-    matches = file_reader(store.spark, files_per_batch).text(f"{literal_path(inbox.path)}/*{SUFFIX}")
+    pattern = f"{literal_path(inbox.path)}/*{SUFFIX}"
+    matches = file_reader(store.spark, files_per_batch).text(pattern)
     # The pattern also matches subfolders with such a name, whose files are not extracts.
-    own_path = f"concat({literal(inbox.encoded_path())}, '/', _metadata.file_name)"
-    text = matches.where(f"endswith(_metadata.file_path, {own_path})")
+    own_path = F.concat(F.lit(f"{inbox.encoded_path()}/"), "_metadata.file_name")
+    text = matches.where(F.col("_metadata.file_path").endswith(own_path))
 
     def load(batch: DataFrame, changes: Changes) -> None:
         load_extracts(Extracts.from_splits(batch, dialect), changes)
@@ -40,14 +42,16 @@ def ingest_extracts(
 
 def upsert_cases(raw: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the latest published row of every case, in whatever order raw rows arrive."""
-    recency = f"struct({', '.join(PUBLICATION_ORDER)})"
+    recency, held = F.struct(*PUBLICATION_ORDER), F.col("held")
 
     def upsert(batch: DataFrame, changes: Changes) -> None:
-        incoming = materialize(last_per_key(batch, ["case_id"], PUBLICATION_ORDER))
-        held = stored_matches(changes.read(CASES), incoming, "case_id")
-        compared = incoming.join(held.selectExpr("case_id", f"{recency} AS held"), "case_id", "left")
-        newer = materialize(compared.where(f"held IS NULL OR {recency} > held"))
-        outdated = newer.where("held IS NOT NULL").select("case_id")
+        stored = stored_matches(changes.read(CASES), batch, "case_id")
+        newer = materialize(
+            last_per_key(batch, ["case_id"], PUBLICATION_ORDER)
+            .join(stored.select("case_id", recency.alias("held")), "case_id", "left")
+            .where(held.isNull() | (recency > held))
+        )
+        outdated = newer.where(held.isNotNull()).select("case_id")
         changes.replace_keys(CASES, outdated, newer.drop("held"))
 
     return store_writer(decode(raw), store, "upsert_cases", upsert)

@@ -7,14 +7,15 @@ Spark's state store.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from casewatch.analysis.alerts import case_clusters
+from casewatch.analysis.series import case_counts
 from casewatch.cases import keyed_rows
-from casewatch.codebook import DIED, FILE_ORDER, IN_ICU
+from casewatch.codebook import FILE_ORDER, died, is_yes
 from casewatch.jobs.merge import insert_unseen
-from casewatch.operators.series import ALL, add_counts, bucket_counts
-from casewatch.scratch import staged
+from casewatch.operators.series import add_counts
 from casewatch.sources.store import Changes, Store, Table
 from casewatch.streaming.runner import store_writer
 
@@ -32,23 +33,22 @@ _COUNTED_CASES = Table(
 )
 _SCREENED_CASES = Table(
     "hospital_clusters_seen",
-    "case_id bigint, notified_on date, care_code bigint, nosocomial_code bigint",
+    "case_id bigint, notified_on date, care_code bigint, hospital_acquired string",
     sort_by=("case_id",),
 )
-_HOSPITAL_DAYS = Table("hospital_clusters_days", "municipality_code bigint, date date, cases bigint")
+_HOSPITAL_DAYS = Table(
+    "hospital_clusters_days", "municipality_code bigint, date date, cases bigint"
+)
 
 
 def count_daily_cases(raw: DataFrame, store: Store) -> DataStreamWriter:
     """Keep ``DAILY_CASES``: cases, deaths and ICU admissions per date and home state."""
 
     def count(batch: DataFrame, changes: Changes) -> None:
-        with staged(batch) as rows:
-            new = insert_unseen(rows, changes, _COUNTED_CASES)
-        counts = bucket_counts(
-            new, "notified_on", "date", ["state"], cases=ALL, deaths=DIED, icu_cases=IN_ICU
-        ).withColumnRenamed("date", "notified_on")
-        totals = add_counts([changes.read(DAILY_CASES), counts], ["notified_on", "state"])
-        changes.replace(DAILY_CASES, totals)
+        new = insert_unseen(batch, changes, _COUNTED_CASES)
+        counts = case_counts(new, "date", ["state"], deaths=died(), icu_cases=is_yes("icu"))
+        parts = [changes.read(DAILY_CASES), counts.withColumnRenamed("date", "notified_on")]
+        changes.replace(DAILY_CASES, add_counts(parts, ["notified_on", "state"]))
 
     rows = keyed_rows(raw, [*FILE_ORDER, "notified_on", "state", "outcome", "icu"])
     return store_writer(rows, store, DAILY_CASES.name, count)
@@ -62,12 +62,11 @@ def detect_hospital_clusters(raw: DataFrame, store: Store) -> DataStreamWriter:
     code = "municipality_code"
 
     def detect(batch: DataFrame, changes: Changes) -> None:
-        with staged(batch) as rows:
-            new = insert_unseen(rows, changes, _SCREENED_CASES).withColumnRenamed("care_code", code)
-        acquired = new.where(f"nosocomial_code = 1 AND {code} IS NOT NULL")
-        counts = bucket_counts(acquired, "notified_on", "date", [code], cases=ALL)
-        totals = add_counts([changes.read(_HOSPITAL_DAYS), counts], [code, "date"])
-        changes.replace(HOSPITAL_CLUSTERS, case_clusters(changes.replace(_HOSPITAL_DAYS, totals)))
+        new = insert_unseen(batch, changes, _SCREENED_CASES).withColumnRenamed("care_code", code)
+        acquired = new.where(is_yes("hospital_acquired") & F.isnotnull(code))
+        parts = [changes.read(_HOSPITAL_DAYS), case_counts(acquired, "date", [code])]
+        daily = changes.replace(_HOSPITAL_DAYS, add_counts(parts, [code, "date"]))
+        changes.replace(HOSPITAL_CLUSTERS, case_clusters(daily))
 
-    rows = keyed_rows(raw, [*FILE_ORDER, "notified_on", "care_code", "nosocomial_code"])
+    rows = keyed_rows(raw, [*FILE_ORDER, "notified_on", "care_code", "hospital_acquired"])
     return store_writer(rows, store, HOSPITAL_CLUSTERS.name, detect)

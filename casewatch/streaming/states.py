@@ -6,11 +6,12 @@ Spark's state store holds one row of counts per state and date, however many cas
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from casewatch.analysis.alerts import growth_alerts
 from casewatch.analysis.indicators import daily_tallies, indicators_from_tallies
-from casewatch.analysis.trends import BY_STATE, state_counts
+from casewatch.analysis.series import BY_STATE, known_state_counts
 from casewatch.scratch import materialize
 from casewatch.sources.store import Changes, Store, Table
 from casewatch.streaming.runner import store_writer
@@ -30,18 +31,20 @@ def track_state_indicators(cases: DataFrame, store: Store) -> DataStreamWriter:
     """Keep ``STATE_INDICATORS``: every state's headline indicators and latest date."""
 
     def publish(tallies: DataFrame, changes: Changes) -> None:
-        indicators = indicators_from_tallies(tallies, BY_STATE, latest_date="max(notified_on)")
+        indicators = indicators_from_tallies(tallies, BY_STATE, latest_date=F.max("notified_on"))
         changes.replace(STATE_INDICATORS, indicators)
 
     writer = store_writer(daily_tallies(cases, BY_STATE), store, STATE_INDICATORS.name, publish)
     return writer.outputMode("complete")
 
 
-def raise_growth_alerts(cases: DataFrame, store: Store, min_growth_pct: int = 10) -> DataStreamWriter:
+def raise_growth_alerts(
+    cases: DataFrame, store: Store, min_growth_pct: int = 10
+) -> DataStreamWriter:
     """Keep ``GROWTH_ALERTS``. A late case can raise an alert on a past date, or withdraw one."""
 
     def publish(daily: DataFrame, changes: Changes) -> None:
         changes.replace(GROWTH_ALERTS, growth_alerts(materialize(daily), min_growth_pct))
 
-    daily = state_counts(cases.where("state IS NOT NULL"), "date")
+    daily = known_state_counts(cases, "date")
     return store_writer(daily, store, GROWTH_ALERTS.name, publish).outputMode("complete")

@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from casewatch.codebook import CASE_SCHEMA, ORIGIN_SCHEMA, REQUIRED_FIELDS, REQUIRED_HEADER, SIGNS
 
@@ -76,8 +76,8 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, collected), key=lambda row: [(v is not None, v) for v in row])
 
 
-def evaluate(spark: SparkSession, expression: str, texts: Sequence[str | None]) -> list:
+def evaluate(spark: SparkSession, expression: Column, texts: Sequence[str | None]) -> list:
     """The value of an expression over the column ``text``, for each text in order."""
     inputs = frame(spark, "place bigint, text string", enumerate(texts)).repartition(2)
-    results = dict(inputs.selectExpr("place", expression).collect())
+    results = dict(inputs.select("place", expression).collect())
     return [results[place] for place in range(len(texts))]

@@ -6,7 +6,7 @@ import pytest
 
 from casewatch.analysis.indicators import headline_indicators
 from casewatch.analysis.series import latest_daily_cases
-from casewatch.cases import AGE, AGE_BAND, AGE_PARTS, first_rows, latest_versions, prepare_cases
+from casewatch.cases import AGE_PARTS, age, age_band, first_rows, latest_versions, prepare_cases
 from tests.builders import case_rows, day, raw_rows, rows
 
 
@@ -50,7 +50,7 @@ def test_absent_columns_are_named(spark):
 def test_ages(spark):
     given = [(40, 1), (23, 2), (120, 2), (89, 3), (120, 3), (121, 3), (5, 4), (None, 1), (-1, 3)]
     raw = raw_rows(spark, [{"nu_idade_n": amount, "tp_idade": unit} for amount, unit in given])
-    ages = rows(first_rows(raw, *AGE_PARTS).selectExpr("case_id", AGE, AGE_BAND))
+    ages = rows(first_rows(raw, *AGE_PARTS).select("case_id", age(), age_band()))
     known = [(0, 0), (1, 0), (10, 10), (89, 80), (120, 90)]
     assert [age[1:] for age in ages] == known + [(None, None)] * 4
 

@@ -7,6 +7,7 @@ import io
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from casewatch.functions.delimited import split_fields, unquote
 from casewatch.jobs.load import write_raw_table
@@ -84,8 +85,8 @@ def test_joined_lines_agree_with_a_csv_parser(spark, block_lines):
     }
     lines = [(name, n, text) for name in files for n, text in enumerate(files[name])]
     joined = join_quoted_lines(frame(spark, LINES, lines), block_lines)
-    fields = f"transform({split_fields('line_text')}, field -> {unquote('field')})"
-    result = rows(joined.selectExpr("source_file", "line_no", fields))
+    fields = F.transform(split_fields(F.col("line_text")), unquote)
+    result = rows(joined.select("source_file", "line_no", fields))
     assert [(name, record) for name, _, record in result] == [
         (name, record or [""])
         for name in files

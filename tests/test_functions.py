@@ -9,11 +9,16 @@ from datetime import date
 from fractions import Fraction
 from random import Random
 
+from pyspark.sql import functions as F
+
 from casewatch.functions import web
 from casewatch.functions.dates import week_of
-from casewatch.functions.delimited import split_fields, unquote
+from casewatch.functions.delimited import has_more_fields, split_fields, unquote
 from casewatch.functions.parsing import (
     MISSING_TOKENS,
+    day_first_as_iso,
+    digit_code,
+    digit_codes,
     iso_date,
     present,
     type_name,
@@ -21,7 +26,6 @@ from casewatch.functions.parsing import (
     whole_number,
 )
 from casewatch.functions.rates import percent_label
-from casewatch.functions.sql import literal
 from tests.builders import evaluate
 
 
@@ -58,16 +62,30 @@ def test_whole_numbers(spark):
     check(spark, whole_number("text"), dict.fromkeys(twos, 2) | dict.fromkeys(others) | edges)
 
 
-def test_whole_numbers_agree_with_exact_fractions(spark):
+def exact_whole_numbers(alphabet):
     def exact(text):
         if not re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)? *", text):
             return None
         value = Fraction(text.strip())
         return int(value) if value.denominator == 1 and -(2**63) <= value < 2**63 else None
 
-    texts = random_texts(["0", "0", "000000", "1", "9", "123456", ".", "e", "-", "+", " "], 7)
-    short_exponents = [text for text in texts if not re.search(r"e[+-]?\d{4}", text)]
-    check(spark, whole_number("text"), {text: exact(text) for text in short_exponents})
+    texts = random_texts(alphabet, 7)
+    return {text: exact(text) for text in texts if not re.search(r"e[+-]?\d{4}", text)}
+
+
+def test_whole_numbers_agree_with_exact_fractions(spark):
+    alphabet = ["0", "0", "000000", "1", "9", "123456", ".", "e", "-", "+", " "]
+    check(spark, whole_number("text"), exact_whole_numbers(alphabet))
+
+
+def test_codes_agree_with_exact_fractions(spark):
+    numbers = exact_whole_numbers("000129.e-+ ")
+    expected = {text: value if value in range(1, 10) else 0 for text, value in numbers.items()}
+    expected |= dict.fromkeys((None, *MISSING_TOKENS))
+    expected |= dict.fromkeys(["2d", "٢", ",", "1." + "0" * 30 + "1", "1e999", "2e-999"], 0)
+    expected |= dict.fromkeys(["200E-2", "." + "0" * 39 + "2e40", "\t2.\n"], 2)
+    check(spark, digit_code("text"), expected)
+    check(spark, digit_codes(["text", "text"])[1], expected)
 
 
 def test_dates(spark):
@@ -81,41 +99,48 @@ def test_dates(spark):
     check(spark, iso_date("text"), expected)
 
 
+def test_day_first_dates_can_be_rewritten(spark):
+    expected = {" 29/02/2024 10:00:00": "2024-02-29 10:00:00", "2024-01-02": "2024-01-02"}
+    check(spark, day_first_as_iso("text"), expected | {"1/2/2024": "1/2/2024", None: None})
+
+
 def test_value_types(spark):
     expected = {
         **dict.fromkeys(["1", " -07 ", "9223372036854775807"], "bigint"),
         **dict.fromkeys(["1.0", "1e0", ".5", "9223372036854775808"], "double"),
-        **dict.fromkeys(["2024-01-01", " ", "x", "1,0"], "string"),
+        **dict.fromkeys(["2024-01-01", " ", "x", "1,0", "inf"], "string"),
+        **dict.fromkeys([None, "", "NA", "-nan"], "empty"),
     }
     check(spark, type_name(type_rank("text")), expected)
 
 
 def test_weeks_start_on_sunday(spark):
     expected = {"2024-01-06": date(2023, 12, 31), "2024-01-07": date(2024, 1, 7)}
-    check(spark, week_of("date(text)"), expected)
+    check(spark, week_of(F.to_date("text")), expected)
 
 
 def test_percent_labels_send_halves_to_the_even_digit(spark):
     expected = {"25": "0.12%", "27": "0.14%", "2500": "12.50%", "0": "0.00%", "20000": "100.00%"}
-    check(spark, percent_label("bigint(text)", "20000"), expected)
-    check(spark, percent_label("0", "bigint(text)"), {"0": None})
-
-
-def test_literals_survive_the_parser(spark):
-    text = "it's \\n ${spark.app.name} `x` \n"
-    assert evaluate(spark, literal(text), [""]) == [text]
+    check(spark, percent_label(F.expr("bigint(text)"), F.lit(20_000)), expected)
+    check(spark, percent_label(F.lit(0), F.expr("bigint(text)")), {"0": None})
 
 
 def test_fields_agree_with_a_csv_parser(spark):
-    fields = f"transform({split_fields('text')}, field -> {unquote('field')})"
+    text = F.col("text")
     lines = random_texts('"";;a \\é\x85', 9)
-    check(spark, fields, {line: next(csv.reader([line], delimiter=";")) for line in lines})
+    parsed = {line: next(csv.reader([line], delimiter=";")) for line in lines}
+    check(spark, F.transform(split_fields(text), unquote), parsed)
+
+    leading = F.transform(F.slice(split_fields(text, leading=F.lit(2)), 1, 2), unquote)
+    check(spark, leading, {line: fields[:2] for line, fields in parsed.items()})
+    over_long = has_more_fields(text, F.lit(2))
+    check(spark, over_long, {line: len(fields) > 2 for line, fields in parsed.items()})
 
 
 def test_a_huge_quoted_field_is_read_whole(spark):
     remark = 'a;"' * 100_000
     line = '1;"' + remark.replace('"', '""') + '";2'
-    assert evaluate(spark, unquote(f"{split_fields('text')}[1]"), [line]) == [remark]
+    assert evaluate(spark, unquote(split_fields(F.col("text"))[1]), [line]) == [remark]
 
 
 def test_anchor_targets(spark):
@@ -129,7 +154,7 @@ def test_anchor_targets(spark):
         "1 < 2, it's <b>x</b> <a href=a>": ["a"],
         "<p>" + "x " * 500_000 + "<a " + "b='c' " * 50_000 + "href=a>": ["a"],
     }
-    check(spark, f"array_remove({web.anchor_targets('text')}, '')", expected)
+    check(spark, F.array_remove(web.anchor_targets("text"), ""), expected)
 
 
 def test_search_sources(spark):

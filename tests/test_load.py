@@ -11,10 +11,12 @@ import pytest
 from casewatch.jobs import load
 from casewatch.jobs.merge import read_cases, replace_cases
 from casewatch.jobs.tables import CASES, LOAD_LOG, REJECTED_LINES
-from casewatch.jobs.update import update_case_database
+from casewatch.jobs.update import update_case_database, update_from_portal
 from casewatch.scratch import shared_folder
 from casewatch.sources.datasets import SCHEMAS
-from casewatch.sources.delivery import archive_fetcher, folder_listing, url_fetcher
+from casewatch.sources.delivery import archive_fetcher, folder_listing
+from casewatch.sources.extracts import Dialect
+from casewatch.sources.remote import download
 from casewatch.sources.store import Store
 from tests.builders import HEADER, case_rows, frame, rows, write_csv
 
@@ -81,6 +83,13 @@ def test_an_empty_folder_gives_an_empty_table(tmp_path, store):
     assert read_cases(store).isEmpty()
 
 
+def test_a_dialect_sets_the_encoding_and_the_date_format(tmp_path, store):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n1;05/01/2024;;;;;;;Ç\n2;2024-01-06", "utf-8")
+    load.load_folder(str(tmp_path), store, dialect=Dialect("UTF-8", day_first_dates=True))
+    cases = rows(read_cases(store), "notified_on", "state")
+    assert cases == [(date(2024, 1, 5), "Ç"), (date(2024, 1, 6), None)]
+
+
 def test_a_load_that_fails_midway_resumes(spark, folder, store, monkeypatch):
     scratch = Path(urlparse(shared_folder(spark)).path)
     staging_before = set(scratch.glob("staging-*"))
@@ -123,7 +132,7 @@ def test_update_fetches_what_changed_and_goes_on_after_a_failure(spark, tmp_path
 
     def update():
         local = folder_listing(spark, str(folder))
-        return update_case_database(pages, checks, local, url_fetcher(2), str(folder), store, base)
+        return update_case_database(pages, checks, local, download, str(folder), store, base)
 
     assert rows(update().fetches.selectExpr("file_name", "error IS NULL")) == [
         ("changed.csv", True),
@@ -151,3 +160,21 @@ def test_update_can_fetch_from_an_archive_of_lines(spark, tmp_path, store):
     outcomes = [("a.csv", None), ("gone.csv", "not in the archive")]
     assert rows(report.fetches, "file_name", "error") == outcomes
     assert rows(store.read(CASES), "case_id", "source_file", "source_row") == [(1, "a.csv", 2)]
+
+
+def test_update_from_a_portal_downloads_each_size_once(tmp_path, store):
+    # The portal is a folder, reached through file urls.
+    site, folder = tmp_path / "site", str(tmp_path / "extracts")
+    page = write_csv(site, "index.html", '<a href="/a.csv"><a href="/b.csv">').as_uri()
+    write_csv(site, "a.csv", HEADER, "1")
+    write_csv(site, "b.csv", HEADER, "2")
+
+    def fetched():
+        return rows(update_from_portal([page], site.as_uri(), folder, store).fetches, "file_name")
+
+    assert fetched() == [("a.csv",), ("b.csv",)]
+    write_csv(site, "b.csv", HEADER, "2", "3")
+    assert fetched() == [("b.csv",)]
+    assert rows(read_cases(store), "case_id") == [(1,), (2,), (3,)]
+    with pytest.raises(OSError, match="could not read"):
+        update_from_portal([f"{page}.gone"], site.as_uri(), folder, store)

@@ -90,3 +90,12 @@ def test_summary_follows_loads_and_corrections_without_counting_twice(raw, seede
         assert refreshed() == [*first, (JUNE, 1, 1)]
     merge.upsert_corrections(raw, seeded)
     assert refreshed() == [first[0], first[1], first[3], (JUNE, 2, 2)]
+
+
+def test_compaction_merges_files_and_changes_no_row(raw, seeded):
+    merge.append_new_cases(raw, seeded)
+    table, summary = rows(seeded.read(CASES)), rows(refresh_daily_summary(seeded))
+    assert len(seeded.read(CASES).inputFiles()) == 5
+    merge.compact_cases(seeded)
+    assert len(seeded.read(CASES).inputFiles()) == 4
+    assert (rows(seeded.read(CASES)), rows(refresh_daily_summary(seeded))) == (table, summary)
