@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casewatch.cases import first_rows
 from casewatch.codebook import FEMALE, MALE
 from casewatch.operators.graph import component_labels
+from casewatch.operators.joins import join_side
 from casewatch.operators.series import with_runs
 from casewatch.scratch import materialize
 
@@ -37,6 +38,6 @@ def link_patient_episodes(raw: DataFrame, max_gap_days: int = 14) -> DataFrame:
         *day, F.min("least").over(run).alias("dst"), F.sum("cases").over(run).alias("cases")
     )
     shared_runs = materialize(runs.where(F.col("cases") > 1))
-    edges = visits.join(shared_runs, day).select(F.col("case_id").alias("src"), "dst")
+    edges = visits.join(join_side(shared_runs), day).select(F.col("case_id").alias("src"), "dst")
     labels = component_labels(cases.select(F.col("case_id").alias("node")), edges)
     return labels.toDF("case_id", "episode_id", "episode_cases")

@@ -15,6 +15,8 @@ RECENT_DATES = 30
 RECENT_MONTHS = 12
 BY_STATE = ("state",)
 
+_VACCINES = ("covid_vaccinated", "flu_vaccinated")
+
 
 def case_counts(
     cases: DataFrame, bucket: str, by: Sequence[str] = (), **conditions: Column
@@ -70,8 +72,7 @@ def monthly_icu_cases(cases: DataFrame) -> DataFrame:
 
 def monthly_vaccinated(cases: DataFrame) -> DataFrame:
     """Cases vaccinated against COVID and against influenza per month."""
-    vaccinated = {f"{name}_cases": is_yes(name) for name in ("covid_vaccinated", "flu_vaccinated")}
-    return case_counts(cases, "month", **vaccinated).drop("cases")
+    return case_counts(cases, "month", **_yes_conditions(*_VACCINES)).drop("cases")
 
 
 def monthly_cases_by_sex(cases: DataFrame) -> DataFrame:
@@ -82,3 +83,13 @@ def monthly_cases_by_sex(cases: DataFrame) -> DataFrame:
 def monthly_breakdown(cases: DataFrame, category: str) -> DataFrame:
     """Cases per month and value of one column. Undated cases form a null month."""
     return breakdown(cases, "notified_on", category, "cases")
+
+
+def monthly_overview(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """All monthly counts in one wide table, for the price of a single series."""
+    conditions = {"deaths": died(), **_yes_conditions("icu", *_VACCINES), **sex_conditions()}
+    return with_growth(case_counts(cases, "month", by, **conditions), "month", "cases", by)
+
+
+def _yes_conditions(*names: str) -> dict[str, Column]:
+    return {f"{name}_cases": is_yes(name) for name in names}

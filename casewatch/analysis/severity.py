@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casewatch.cases import AGE_PARTS, ATTRIBUTES, age_band, first_rows
+from casewatch.analysis.series import BY_STATE, case_counts
+from casewatch.cases import AGE_PARTS, age_band, first_rows
 from casewatch.codebook import (
     COVID,
     DEATH,
@@ -23,7 +24,7 @@ from casewatch.codebook import (
 )
 from casewatch.functions.columns import lookup, sums
 from casewatch.functions.dates import days_between, year_of
-from casewatch.functions.rates import percent
+from casewatch.functions.rates import percent, percent_interval
 
 
 def age_sex_severity(raw: DataFrame) -> DataFrame:
@@ -42,6 +43,20 @@ def age_sex_severity(raw: DataFrame) -> DataFrame:
     )
 
 
+def closed_case_fatality(cases: DataFrame) -> DataFrame:
+    """Deaths as a share of the cases with a known outcome, by state and month, with 95% limits.
+
+    The plain mortality rate counts open cases as survivors, so it flatters recent months and the
+    states that are slow to close their cases.
+    """
+    deaths, closed = F.col("deaths"), F.col("closed_cases")
+    lower, upper = percent_interval(deaths, closed)
+    counts = case_counts(cases, "month", BY_STATE, closed_cases=is_closed(), deaths=died())
+    return counts.withColumns(
+        {"fatality_pct": percent(deaths, closed), "lower_pct": lower, "upper_pct": upper}
+    )
+
+
 def standardised_mortality(raw: DataFrame) -> DataFrame:
     """Each notifying municipality's deaths against those expected for its mix of patients.
 
@@ -117,16 +132,14 @@ def frequent_sign_sets(raw: DataFrame, min_share_pct: float = 1) -> DataFrame:
     A case's signs are one bit mask, so any number of cases reduces to 2,048 counts, each of which
     is then credited to its subsets. The empty set counts all cases.
     """
-    codes = F.reverse(ATTRIBUTES["sign_codes"]())
-    mask = F.aggregate(codes, F.lit(0), lambda bits, code: 2 * bits + code.eqNullSafe(1).cast("int"))
-    subset, cases = F.col("subset"), F.col("cases")
+    mask, subset, cases = F.col("sign_mask"), F.col("subset"), F.col("cases")
     members = F.filter(F.lit(list(SIGNS)), lambda _, bit: F.getbit(subset, bit) == 1)
     return (
-        first_rows(raw, "outcome", mask=mask)
-        .groupBy("mask")
+        first_rows(raw, "outcome", "sign_mask")
+        .groupBy(mask)
         .agg(*_cases_and_deaths())
-        .withColumn("subset", F.explode(F.sequence(F.lit(0), "mask")))
-        .where(subset.bitwiseAND(F.col("mask")) == subset)
+        .withColumn("subset", F.explode(F.sequence(F.lit(0), mask)))
+        .where(subset.bitwiseAND(mask) == subset)
         .groupBy(subset)
         .agg(*sums("cases", "deaths"))
         .withColumn("all_cases", F.max(cases).over(Window.partitionBy()))

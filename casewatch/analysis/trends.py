@@ -112,3 +112,32 @@ def trend_change_points(
         .where(F.col("trend") != F.col("previous_trend"))
         .select("state", "week", "previous_trend", "trend", "weekly_cases", "weekly_growth_pct")
     )
+
+
+def endemic_channel(cases: DataFrame, years: int = 5, reach: int = 2) -> DataFrame:
+    """Each state's whole weeks against what is usual for the time of year.
+
+    The usual range comes from the same week, give or take ``reach``, in up to ``years`` earlier
+    years. The ``zone`` is ``epidemic`` above its upper quartile, ``alert`` above its median,
+    ``low`` below its lower quartile and ``expected`` otherwise. A state's first year has no rows.
+    """
+    near = range(-reach, reach + 1)
+    lags = [7 * (52 * year + shift) for year in range(1, years + 1) for shift in near]
+    count, lag = F.col("cases"), F.col("lag")
+    quartiles = F.percentile(F.when(lag > 0, count), [0.25, 0.5, 0.75])
+    limits = ("lower_quartile", "median", "upper_quartile")
+    lower, median, upper = map(F.col, limits)
+    zone = F.when(count > upper, "epidemic").when(count > median, "alert")
+    return (
+        whole_weeks(cases)
+        .withColumn("lag", F.explode(F.lit([0, *lags])))
+        .groupBy("state", F.date_add("week", lag).alias("week"))
+        .agg(
+            F.max(F.when(lag == 0, count)).alias("cases"),
+            F.count_if(lag > 0).alias("past_weeks"),
+            *(quartiles[index].alias(name) for index, name in enumerate(limits)),
+        )
+        .where(count.isNotNull() & (F.col("past_weeks") >= len(near)))
+        .withColumn("zone", zone.when(count < lower, "low").otherwise("expected"))
+        .drop("past_weeks")
+    )

@@ -22,9 +22,9 @@ from casewatch.codebook import (
 from casewatch.functions.columns import named, quotient
 from casewatch.functions.dates import days_between
 from casewatch.functions.parsing import (
+    code_mask,
     day_first_as_iso,
     digit_code,
-    digit_codes,
     iso_date,
     present,
     whole_number,
@@ -51,7 +51,7 @@ ATTRIBUTES: dict[str, Callable[[], Column]] = {
     "age_amount": partial(whole_number, "nu_idade_n"),
     "age_unit": partial(digit_code, "tp_idade"),
     "cause_code": partial(digit_code, "classi_fin"),
-    "sign_codes": partial(digit_codes, SIGNS),
+    "sign_mask": partial(code_mask, SIGNS, 1),
     **{name: field.code for name, field in _LABELLED.items()},
 }
 AGE_PARTS = ("age_amount", "age_unit")

@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The pattern for the start of a quoted field, up to its closing quote if there is one.
+QUOTED_PART = r'(?:"(?:[^"]++|"")*+"?)'
+
 _QUOTED_SEPARATOR = r'"(?<![^;]")(?:[^";]++|"")*+;'
-_SEPARATOR_AND_FIELD = r';((?:"(?:[^"]++|"")*+"?)?[^;]*+)'
+_SEPARATOR_AND_FIELD = f";({QUOTED_PART}?[^;]*+)"
 _ENDS_IN_OPEN_QUOTE = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^;]*+;)*+"(?:[^"]++|"")*+\z'
 _UP_TO_NEXT_QUOTE = r'(?s)\G([^"]*+)"(?:(")|(.*+))'
 

@@ -76,14 +76,15 @@ def present_items(name: str) -> Column:
 def whole_number(name: str) -> Column:
     """The exact 64-bit integer that the text spells, such as ``2``, `` 02 ``, ``2.0`` or ``2E0``.
 
-    Anything else is null. The first branch is a shortcut for the usual spellings.
+    Anything else is null. The first branch is a shortcut for the usual spellings. The last keeps
+    tiny numbers from the decimal cast, which would work out ``1e-999999999`` digit by digit.
     """
     text = quoted(name)
     decimal = f"string(try_cast({text} AS DECIMAL(38, 19)))"
     return F.expr(rf"""CASE
         WHEN {text} RLIKE r'^\d{{1,18}}+(?:\.0*+)?\z' THEN bigint(substring_index({text}, '.', 1))
         WHEN {text} RLIKE r'{_ZERO}' THEN 0L
-        WHEN {text} RLIKE r'{_SHORT_NUMBER}'
+        WHEN {text} RLIKE r'{_SHORT_NUMBER}' AND abs(double({text})) >= 1
             THEN try_cast(regexp_extract({decimal}, r'^(-?[1-9]\d*)\.0+$') AS BIGINT)
     END""")
 
@@ -97,9 +98,14 @@ def digit_code(name: str) -> Column:
     return F.expr(_digit_code(quoted(name)))
 
 
-def digit_codes(names: Sequence[str]) -> Column:
-    """An array with the ``digit_code`` of each column. Being a loop, it suits any number."""
-    return F.expr(f"transform(array({', '.join(map(quoted, names))}), x -> {_digit_code('x')})")
+def code_mask(names: Sequence[str], code: int) -> Column:
+    """An integer whose nth bit says whether the nth column holds the ``digit_code``.
+
+    It is a loop, so the generated code does not grow with the number of columns.
+    """
+    texts = ", ".join(map(quoted, reversed(names)))
+    bit = f"int({_digit_code('item')} <=> {code:d})"
+    return F.expr(f"aggregate(array({texts}), 0, (mask, item) -> 2 * mask + {bit})")
 
 
 def iso_date(name: str) -> Column:

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The standard deviations on either side of a mean that hold 95% of a normal distribution.
+Z_95 = 1.96
+
 
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` as a percentage of ``whole``, at full precision."""
@@ -23,3 +26,10 @@ def percent_label(part: Column, whole: Column) -> Column:
     """
     exact = F.try_divide((part * 100).cast("decimal(19, 0)"), whole.cast("decimal(18, 0)"))
     return F.concat(F.bround(exact, 2).cast("string"), F.lit("%"))
+
+
+def percent_interval(part: Column, whole: Column, z: float = Z_95) -> tuple[Column, Column]:
+    """The lower and upper Wilson limits of a percentage, which also hold for small counts."""
+    centre = part + z**2 / 2
+    reach = z * F.sqrt(F.try_divide(part, whole) * (whole - part) + z**2 / 4)
+    return percent(centre - reach, whole + z**2), percent(centre + reach, whole + z**2)

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.cases import decode, latest_versions
+from casewatch.cases import decode, keyed_rows, latest_versions
 from casewatch.codebook import CASE_COLUMNS, CASE_VALUES, FILE_ORDER, ORIGIN_COLUMNS
 from casewatch.jobs.tables import CASES
 from casewatch.operators.dedupe import first_per_key
 from casewatch.operators.frames import require_columns
-from casewatch.operators.joins import stored_matches
 from casewatch.scratch import materialize, staged
 from casewatch.sources.store import Changes, Store, Table
 
@@ -51,7 +50,7 @@ def insert_unseen(rows: DataFrame, changes: Changes, table: Table = CASES) -> Da
     Keys are checked against every year, since a repeated notification may carry another date.
     The key column of ``rows`` is read up to three times, the others once.
     """
-    known = stored_matches(changes.read(table).select("case_id"), rows, "case_id")
+    known = changes.read_matching(table, rows, "case_id").select("case_id")
     candidates = first_per_key(rows.where(F.isnotnull("case_id")), ["case_id"], FILE_ORDER)
     return changes.append(table, _with_origin(candidates.join(known, "case_id", "left_anti")))
 
@@ -71,10 +70,10 @@ def upsert_corrections(raw: DataFrame, store: Store) -> DataFrame:
     values, held, action = F.struct(*CASE_VALUES), F.col("held"), F.col("action")
     verdict = F.when(held.isNull(), "inserted").when(held == values, "unchanged")
     with store.commit() as changes:
-        incoming = materialize(latest_versions(raw))
-        stored = stored_matches(changes.read(CASES), incoming, "case_id")
+        stored = changes.read_matching(CASES, keyed_rows(raw, []), "case_id")
         judged = materialize(
-            incoming.join(stored.select("case_id", values.alias("held")), "case_id", "left")
+            latest_versions(raw)
+            .join(stored.select("case_id", values.alias("held")), "case_id", "left")
             .withColumn("action", verdict.otherwise("updated"))
             .drop("held")
         )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from casewatch.cases import AGE_PARTS, ICU_DATES, age, first_rows, stay_days
 from casewatch.codebook import SIGNS, died, is_closed
-from casewatch.functions.columns import named, or_zero
+from casewatch.functions.columns import named
 from casewatch.functions.dates import month_of
 from casewatch.models.result import ModelResult
 from casewatch.scratch import materialize
@@ -28,7 +28,7 @@ KNOWN_CAUSES = (1, 2, 3, 5)
 PLAUSIBLE_STAY_DAYS = 300
 
 _ANSWERS = ("sex", "covid_vaccinated", "flu_vaccinated")
-_PATIENT = (*_ANSWERS, *AGE_PARTS, "sign_codes")
+_PATIENT = (*_ANSWERS, *AGE_PARTS, "sign_mask")
 _FEATURE_WIDTH = 2**13
 # The ridge penalty weighs as much as this many cases, so it fades as the data grows.
 _PRIOR_CASES = 30
@@ -99,19 +99,24 @@ def likely_cause(raw: DataFrame) -> ModelResult:
 def _examples(cases: DataFrame, target: str, *more: str) -> DataFrame:
     """``case_id``, the target, ``split`` and the ``features`` of the patient and of ``more``."""
     years = F.col("age")
-    categories = {
-        "age_group": F.when(years < 3, years).otherwise(years - years % 10 + 5),
-        **{sign: F.get("sign_codes", index) for index, sign in enumerate(SIGNS)},
+    # Fine and coarse bands together let a thin band borrow from its neighbours.
+    traits = {
+        "age_band": F.when(years < 3, years).otherwise(years - years % 10 + 5),
+        "age_class": years - years % 30,
+        "is_elderly": years >= 70,
         **{name: F.col(name) for name in (*_ANSWERS, *more)},
     }
-    inputs = {name: F.concat_ws("", value) for name, value in categories.items()}
-    inputs["age"] = or_zero(years) / 100
-    hasher = FeatureHasher(numFeatures=_FEATURE_WIDTH, inputCols=list(inputs), outputCol="features")
+    signs = (F.when(F.getbit("sign_mask", F.lit(bit)) == 1, bit) for bit in range(len(SIGNS)))
+    terms = F.array(*signs, *(F.hash(F.lit(name), value) for name, value in traits.items()))
     split = F.when(F.isnull(target), "open").when(F.col("case_id") % 5 == 0, "test")
     described = cases.withColumn("age", age()).select(
-        "case_id", target, split.otherwise("train").alias("split"), *named(inputs)
+        "case_id",
+        target,
+        split.otherwise("train").alias("split"),
+        F.array_compact(terms).alias("terms"),
     )
-    return materialize(hasher.transform(described).drop(*inputs))
+    hasher = HashingTF(numFeatures=_FEATURE_WIDTH, inputCol="terms", outputCol="features")
+    return materialize(hasher.transform(described).drop("terms"))
 
 
 def _split(examples: DataFrame, name: str) -> DataFrame:

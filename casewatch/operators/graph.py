@@ -1,14 +1,15 @@
-"""Chains and connected components, as repeated joins with a checkpoint after each pass."""
+"""Chains and connected components, as repeated joins whose lineage is cut after each pass."""
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.functions.columns import or_zero
-from casewatch.scratch import materialize
+from casewatch.scratch import as_table, materialize
 
 
 def forest_roots(parents: DataFrame) -> DataFrame:
@@ -25,10 +26,11 @@ def forest_roots(parents: DataFrame) -> DataFrame:
         (F.col("hops") + or_zero("next_hops")).alias("hops"),
         F.coalesce("next_open", F.lit(False)).alias("open"),
     ]
+    cuts = cycle([materialize, materialize, materialize, as_table])
     while True:
-        onward = reached.toDF("root", "next_root", "next_hops", "next_open")
+        onward = reached.toDF("root", "next_root", "next_hops", "next_open").hint("merge")
         advanced = reached.where("open").join(onward, "root", "left").select(*advance)
-        reached = materialize(reached.where("NOT open").unionByName(advanced))
+        reached = next(cuts)(reached.where("NOT open").unionByName(advanced))
         if reached.where("open").isEmpty():
             return reached.drop("open")
 
@@ -40,15 +42,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges every node into its least neighbour, so at least half the nodes go in two passes.
     """
     forests = []
-    remaining = _descending_edges(edges)
+    remaining = materialize(_descending_edges(edges))
     while not forests or not remaining.isEmpty():
         roots = forest_roots(remaining.groupBy("src").agg(F.min("dst")).toDF("node", "parent"))
         merges = roots.select("node", F.col("root").alias("parent"))
         forests.append(merges)
         for end in ("src", "dst"):
-            merged = remaining.join(merges.toDF(end, "parent"), end, "left")
+            merged = remaining.join(merges.toDF(end, "parent").hint("merge"), end, "left")
             remaining = merged.withColumn(end, F.coalesce("parent", end)).drop("parent")
-        remaining = _descending_edges(remaining)
+        remaining = as_table(_descending_edges(remaining))
     if len(forests) > 1:
         roots = forest_roots(reduce(DataFrame.unionByName, forests))
     return roots.select("node", F.col("root").alias("component"))
@@ -61,7 +63,8 @@ def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     # side of a giant component.
     sizes = materialize(members.groupBy("component").agg((F.count("*") + 1).alias("size")))
     leaders = sizes.withColumn("node", F.col("component"))
-    return nodes.join(members.join(sizes, "component").unionByName(leaders), "node", "left").select(
+    linked = members.join(sizes.hint("merge"), "component").unionByName(leaders)
+    return nodes.join(linked.hint("merge"), "node", "left").select(
         "node",
         F.coalesce("component", "node").alias("component"),
         F.coalesce("size", F.lit(1)).alias("size"),
@@ -69,7 +72,7 @@ def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _descending_edges(edges: DataFrame) -> DataFrame:
-    return materialize(
+    return (
         edges.where(F.col("src") != F.col("dst"))
         .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
         .distinct()

@@ -1,16 +1,31 @@
-"""Joins that hold up when one side is huge or one key is hot."""
+"""Joins that hold up when one side is huge or one key is hot.
+
+Spark decides to broadcast from an estimate, which can be far too low for well-compressed files
+and for checkpoints. These helpers measure instead.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casewatch.functions.columns import or_zero
+
 BROADCAST_BYTES = 64 * 1024 * 1024
-BROADCAST_KEYS = 2_000_000
 SALTS = 256
 
+_BYTES_PER_ENTRY = 64
+
+
+def join_side(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark rows that are cheap to read for broadcast if they are small, else for a merge join."""
+    (size,) = rows.select(_size_in_bytes()).first()
+    if size == 0:
+        return rows.limit(0)
+    return F.broadcast(rows) if size <= broadcast_bytes else rows.hint("merge")
+
 
 def lookup_join(
     facts: DataFrame,
@@ -25,8 +40,8 @@ def lookup_join(
     broadcast and the facts stay where they are. Beyond that the facts are shuffled, with each key
     spread over ``SALTS`` tasks by a hash of the row.
     """
-    (size,) = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    if (size or 0) <= broadcast_bytes:
+    (size,) = lookup.select(_size_in_bytes()).first()
+    if size <= broadcast_bytes:
         return facts.join(F.broadcast(lookup), list(on), how)
     salted = facts.withColumn("_salt", F.pmod(F.hash("*"), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
@@ -34,17 +49,23 @@ def lookup_join(
 
 
 def stored_matches(
-    stored: DataFrame, incoming: DataFrame, key: str, broadcast_keys: int = BROADCAST_KEYS
+    stored: DataFrame, incoming: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Narrow a large table to the rows that may share an integer key with a delivery.
+    """Narrow a large table to the rows that may share their key with a delivery.
 
     The delivery's key range is pushed into the scan. If the delivery is small, its keys also
     filter the table where it lies, so a daily load never shuffles years of stored rows.
     """
-    size, least, greatest = incoming.select(F.count(key), F.min(key), F.max(key)).first()
+    keys = incoming.select(key).dropna()
+    size, least, greatest = keys.select(_size_in_bytes(), F.min(key), F.max(key)).first()
     if size == 0:
         return stored.limit(0)
     in_range = stored.where(F.col(key).between(least, greatest))
-    if size > broadcast_keys:
+    if size > broadcast_bytes:
         return in_range
-    return in_range.join(F.broadcast(incoming.select(key).dropna()), key, "left_semi")
+    return in_range.join(F.broadcast(keys), key, "left_semi")
+
+
+def _size_in_bytes() -> Column:
+    """An aggregate: about how much memory the rows take up in a hash table."""
+    return or_zero(F.sum(F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ENTRY))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from casewatch.functions.columns import array_sum
 from casewatch.operators.frames import with_totals
-from casewatch.scratch import materialize
+from casewatch.scratch import as_table, materialize
 
 _STEPS_PER_CYCLE = 13
 _MAX_CYCLES = 100
@@ -40,7 +40,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
             return with_totals(estimate, total=F.sum("x0")).select(
                 F.col("src").alias("node"), (F.col("x0") / F.col("total")).alias("score")
             )
-        links = materialize(links.drop("x0").join(estimate.drop("residual"), "src"))
+        links = as_table(links.drop("x0").join(estimate.drop("residual"), "src"))
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
 
 

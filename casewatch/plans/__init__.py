@@ -1,6 +1,6 @@
 """Named queries over a data folder. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 The data folder is only read; a query that writes does so in a new folder of the shared space.
-The ``*_SQL`` constant beside a query states the same result in DuckDB's dialect. It never runs
-in production: it is a second, independent definition that the tests hold the query to.
+The ``.sql`` file beside a query states the same result in DuckDB's dialect. It never runs in
+production: it is a second, independent definition that the tests hold the query to.
 """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,4 +46,11 @@ QUERIES: dict[str, Query] = {
 
 def equivalent_sql(query: Query) -> str | None:
     """The DuckDB statement that lies beside a query, if SQL can state its result."""
-    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
+    path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+    return with_terms(path.read_text("utf-8")) if path.exists() else None
+
+
+def with_terms(statement: str) -> str:
+    """A DuckDB statement, preceded by the shared table expressions that it may use."""
+    terms = Path(__file__).with_name("terms.sql").read_text("utf-8")
+    return f"WITH\n{terms}SELECT * FROM (\n{statement}\n)"

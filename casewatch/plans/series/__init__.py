@@ -5,109 +5,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.analysis import series
-from casewatch.plans.terms import DEATHS, counted, month, pct
 from casewatch.sources.datasets import read_dataset
 
-_MONTH = f"{month('notified_on')} AS month"
-_PER_BUCKET = "FROM stored_cases WHERE notified_on IS NOT NULL GROUP BY 1"
-_BREAKDOWN = f"""
-    SELECT *, row_number() OVER (
-        ORDER BY month NULLS LAST, cases DESC, {{0}} NULLS LAST) AS position
-    FROM (SELECT {{0}}, {_MONTH}, count(*) AS cases FROM stored_cases GROUP BY ALL)"""
-
 
 def daily_cases_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases per day on the latest 30 dates that have cases."""
     return series.latest_daily_cases(read_dataset(spark, data_dir, "stored_cases"))
 
 
-DAILY_CASES_LATEST_SQL = f"""
-    SELECT *, row_number() OVER (ORDER BY date) AS position
-    FROM (SELECT notified_on AS date, count(*) AS cases {_PER_BUCKET} ORDER BY 1 DESC LIMIT 30)"""
-
-
 def monthly_cases_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases per month in the latest 12 months that have cases."""
     return series.latest_monthly_cases(read_dataset(spark, data_dir, "stored_cases"))
 
 
-MONTHLY_CASES_LATEST_SQL = f"""
-    SELECT *, row_number() OVER (ORDER BY month) AS position
-    FROM (SELECT {_MONTH}, count(*) AS cases {_PER_BUCKET} ORDER BY 1 DESC LIMIT 12)"""
-
-
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole monthly history of cases, with the growth from month to month."""
     return series.monthly_growth(read_dataset(spark, data_dir, "stored_cases"))
 
 
-MONTHLY_GROWTH_SQL = f"""
-    SELECT *, {pct("cases - lag(cases) OVER w", "lag(cases) OVER w")} AS growth_pct
-    FROM (SELECT {_MONTH}, count(*) AS cases {_PER_BUCKET})
-    WINDOW w AS (ORDER BY month)"""
-
-
 def monthly_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths and mortality by month of notification."""
     return series.monthly_deaths(read_dataset(spark, data_dir, "stored_cases"))
 
 
-MONTHLY_DEATHS_SQL = f"""
-    SELECT {_MONTH}, count(*) AS cases, {DEATHS} AS deaths,
-        {pct(DEATHS, "count(*)")} AS mortality_pct
-    {_PER_BUCKET}"""
-
-
 def monthly_icu_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions to intensive care by month of notification."""
     return series.monthly_icu_cases(read_dataset(spark, data_dir, "stored_cases"))
 
 
-MONTHLY_ICU_CASES_SQL = f"""SELECT {_MONTH}, {counted("icu = 'Sim'")} AS icu_cases {_PER_BUCKET}"""
-
-
 def monthly_vaccinated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases with a COVID vaccine and with an influenza vaccine, by month of notification."""
     return series.monthly_vaccinated(read_dataset(spark, data_dir, "stored_cases"))
 
 
-MONTHLY_VACCINATED_SQL = f"""
-    SELECT {_MONTH}, {counted("covid_vaccinated = 'Sim'")} AS covid_vaccinated_cases,
-        {counted("flu_vaccinated = 'Sim'")} AS flu_vaccinated_cases
-    {_PER_BUCKET}"""
-
-
 def monthly_cases_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cases of men and of women."""
     return series.monthly_cases_by_sex(read_dataset(spark, data_dir, "stored_cases"))
 
 
-MONTHLY_CASES_BY_SEX_SQL = f"""
-    SELECT {_MONTH}, {counted("sex = 'Masculino'")} AS male_cases,
-        {counted("sex = 'Feminino'")} AS female_cases
-    {_PER_BUCKET}"""
-
-
 def monthly_by_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases by month and final classification."""
     cases = read_dataset(spark, data_dir, "stored_cases")
     return series.monthly_breakdown(cases, "classification")
 
 
-MONTHLY_BY_CLASSIFICATION_SQL = _BREAKDOWN.format("classification")
-
-
 def monthly_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases by month and outcome."""
     return series.monthly_breakdown(read_dataset(spark, data_dir, "stored_cases"), "outcome")
 
 
-MONTHLY_BY_OUTCOME_SQL = _BREAKDOWN.format("outcome")
-
-
 def monthly_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases by month and home state."""
     return series.monthly_breakdown(read_dataset(spark, data_dir, "stored_cases"), "state")
 
 
-MONTHLY_BY_STATE_SQL = _BREAKDOWN.format("state")
+def monthly_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All monthly counts and their growth side by side, from one scan."""
+    return series.monthly_overview(read_dataset(spark, data_dir, "stored_cases"))

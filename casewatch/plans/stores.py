@@ -1,0 +1,22 @@
+"""Stores in the shared space, for the named queries that write tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from casewatch.jobs.merge import replace_cases
+from casewatch.scratch import work_folder
+from casewatch.sources.datasets import read_dataset
+from casewatch.sources.store import Store
+
+
+def empty_store(spark: SparkSession) -> Store:
+    """A store at a new location."""
+    return Store(spark, work_folder(spark, "store").path)
+
+
+def working_copy(spark: SparkSession, data_dir: str) -> Store:
+    """A new store whose case table starts as the data folder's ``stored_cases``."""
+    store = empty_store(spark)
+    replace_cases(read_dataset(spark, data_dir, "stored_cases"), store)
+    return store

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casewatch.analysis.indicators import RATES, TALLIES, tallies
 from casewatch.cases import decode, keyed_rows, raw_fields
 from casewatch.codebook import CASE_VALUES, FILE_ORDER, PUBLICATION_ORDER
 from casewatch.functions.columns import quoted
 from casewatch.functions.parsing import present_items
+from casewatch.functions.rates import percent
 from casewatch.operators.changes import versions
 from casewatch.operators.dedupe import last_per_key
 from casewatch.operators.frames import evaluate_once
@@ -22,6 +24,35 @@ def case_history(raw: DataFrame) -> DataFrame:
     return versions(issues, "case_id", "published_at", CASE_VALUES)
 
 
+def indicators_as_published(raw: DataFrame) -> DataFrame:
+    """The totals and rates that the latest rows gave at the moment of each publication.
+
+    Each issue of a case is counted in when it is published and out when the next one is, so all
+    moments follow from running sums over one row per publication.
+    """
+    rows = keyed_rows(raw, [*PUBLICATION_ORDER, "outcome", "icu", "covid_vaccinated"])
+    next_issue = F.lead("published_at").over(Window.partitionBy("case_id").orderBy("published_at"))
+    moves = F.create_map(F.lit(1), "published_at", F.lit(-1), "replaced_at")
+    so_far = Window.orderBy("moment")
+    return (
+        last_per_key(rows, ["case_id", "published_at"], FILE_ORDER)
+        .withColumn("replaced_at", next_issue)
+        .select("*", F.explode(moves).alias("sign", "moment"))
+        .where(F.isnotnull("moment"))
+        .groupBy("moment", "sign")
+        .agg(*tallies())
+        .groupBy("moment")
+        .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in TALLIES))
+        .withColumns({name: F.sum(name).over(so_far) for name in TALLIES})
+        .select(
+            F.col("moment").alias("published_at"),
+            F.col("cases").alias("total"),
+            "deaths",
+            *(percent(tally, "cases").alias(rate) for rate, tally in RATES.items()),
+        )
+    )
+
+
 def ignored_corrections(raw: DataFrame, cases: DataFrame) -> DataFrame:
     """The fields in which the latest row of a case differs from what an insert-only table keeps.
 
@@ -33,13 +64,14 @@ def ignored_corrections(raw: DataFrame, cases: DataFrame) -> DataFrame:
         F.min(F.struct(*FILE_ORDER, version))["version"].alias("first"),
         F.max(F.struct(*PUBLICATION_ORDER, version))["version"].alias("latest"),
     )
+    stored = cases.select("case_id", values.alias("held")).hint("merge")
     kept, latest = F.coalesce("held", "first"), F.col("latest")
     fields = (
         F.struct(F.lit(name), kept[name].cast("string"), latest[name].cast("string"))
         for name in CASE_VALUES
     )
     return (
-        extremes.join(cases.select("case_id", values.alias("held")), "case_id", "left")
+        extremes.join(stored, "case_id", "left")
         .where(kept != latest)
         .select(
             "case_id",
@@ -64,7 +96,7 @@ def reissue_changes(raw: DataFrame) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     differing = (
         rows.groupBy("case_id", "later_file", "previous_file")
-        .agg(_first_content("previous_file").alias("old"), _first_content("later_file").alias("new"))
+        .agg(_content_in("previous_file").alias("old"), _content_in("later_file").alias("new"))
         .where(~old.eqNullSafe(new))
     )
 
@@ -84,7 +116,7 @@ def reissue_changes(raw: DataFrame) -> DataFrame:
     )
 
 
-def _first_content(file: str) -> Column:
+def _content_in(file: str) -> Column:
     """An aggregate: the content of the first row that came from the file in the given column."""
     return F.min_by("content", F.when(F.col("source_file") == F.col(file), F.col("source_row")))
 

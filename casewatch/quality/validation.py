@@ -14,25 +14,20 @@ from casewatch.operators.sampling import stratified_sample
 from casewatch.scratch import write_and_read
 
 
-def with_problems(raw: DataFrame) -> DataFrame:
-    """Add ``problems``: the field, problem and raw value of each check that the row fails."""
-    findings = (F.when(fails, _finding(field, problem)) for field, problem, fails in _checks())
-    return raw.withColumn("problems", F.array_compact(F.array(*findings)))
-
-
 def quarantine(raw: DataFrame, folder: str) -> DataFrame:
-    """Split raw rows into two tables and return one row per failed check.
+    """Split raw rows into two new tables and return one row per failed check.
 
-    One write fills ``<folder>/verdict=passed`` and ``<folder>/verdict=quarantined``, so every row
-    lands in exactly one of them. The folder must not exist yet.
+    Rows that pass all checks go to ``<folder>/passed``. The others go to ``<folder>/quarantined``,
+    with the field, problem and raw value of each failed check in the array ``problems``.
     """
-    verdict = F.when(F.size("problems") == 0, "passed").otherwise("quarantined")
-    judged = with_problems(raw).withColumn("verdict", verdict)
-    return (
-        write_and_read(judged, folder, partition_by=["verdict"])
-        .where(F.col("verdict") == "quarantined")
-        .select(*FILE_ORDER, F.inline("problems"))
-    )
+    findings = (F.when(fails, _finding(field, problem)) for field, problem, fails in _checks())
+    problems = F.array_compact(F.array(*findings))
+    passes = F.size(problems) == 0
+    # Scanning twice costs less than the sort of all fields that one partitioned write would need.
+    raw.where(passes).write.parquet(f"{folder}/passed")
+    failing = raw.where(~passes).withColumn("problems", problems).hint("rebalance")
+    quarantined = write_and_read(failing, f"{folder}/quarantined")
+    return quarantined.select(*FILE_ORDER, F.inline("problems"))
 
 
 def review_sample(cases: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """Cut the rows' lineage by writing them, so that their size is known afresh.
+
+    A checkpoint inherits the planner's size estimate, and each join multiplies estimates. In a
+    loop they soon have millions of digits, and planning never ends.
+    """
+    return write_and_read(rows, work_folder(rows.sparkSession, "table").path)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold the rows as Parquet for the length of a ``with`` block.
@@ -46,7 +55,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield write_and_read(rows, folder.path)
 
 
-def write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows to a new Parquet folder and return what it holds."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))

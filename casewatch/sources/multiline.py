@@ -1,94 +1,88 @@
 """Records whose quoted fields span several lines.
 
 Spark's ``multiLine`` option reads each file in one task. Here files stay splittable: all that a
-line needs to know of the lines before it is whether they left a quote open, and that one bit can
-be carried from block to block.
+block of lines needs to know of the blocks before it is whether they left a quote open. A first
+pass works out that one bit, and a second cuts each block into records.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casewatch.functions.columns import or_zero
-from casewatch.functions.delimited import ends_in_open_quote
+from casewatch.functions.columns import or_zero, quotient
+from casewatch.functions.delimited import QUOTED_PART, ends_in_open_quote
+from casewatch.operators.joins import lookup_join
 from casewatch.scratch import materialize
 
-BLOCK_LINES = 20_000
+BLOCK_LINES = 2000
 
-_BLOCK = ("source_file", "block")
+_BLOCK = ["source_file", "block"]
+# In the text of a block, each line follows its number, which stands between LF and CR.
+_LINE_MARK = r"\n\d++\r"
+_FIELD = rf"{QUOTED_PART}?+[^;\n]*+"
+_RECORD = rf'{_LINE_MARK}(?:[^"\n]*+(?!")|{_FIELD}(?:;{_FIELD})*+)'
 
 
 def join_quoted_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Join the lines of each record with line feeds, under the ``line_no`` of the first.
 
-    ``lines`` must hold whole files, blank lines included, and is read twice.
+    ``lines`` must hold whole files, blank lines included, and is read twice. A group gathers
+    ``block_lines`` lines and the rest of its last record.
     """
-    text = F.col("line_text")
-    has_quote = text.contains('"')
-    marked = lines.select(
-        "source_file",
-        "line_no",
-        text,
-        F.floor(F.col("line_no") / block_lines).alias("block"),
-        # Whether the line ends inside quotes if it starts outside them, and if it starts inside.
-        (has_quote & ends_in_open_quote(text)).alias("opens"),
-        (~has_quote | ends_in_open_quote(F.concat(F.lit('"'), text))).alias("stays"),
-    )
-    carried = marked.unionByName(_carried_quotes(marked), allowMissingColumns=True)
-    traced = _trace(carried, _BLOCK, "line_no").where(F.isnotnull("line_no"))
-    pieces = materialize(_glue(traced, _BLOCK))
-
-    at_border = F.col("starts_inside") | F.col("ends_inside")
-    rejoined = _glue(pieces.where(at_border), ["source_file"])
-    return pieces.where(~at_border).unionByName(rejoined).select("source_file", "line_no", text)
-
-
-def _carried_quotes(marked: DataFrame) -> DataFrame:
-    """A row that opens a quote, for the top of each block that starts inside one."""
-    line_no, opens, settled = F.col("line_no"), F.col("opens"), F.col("settled")
-    blocks = marked.groupBy(*_BLOCK).agg(
-        F.max(F.when(opens == F.col("stays"), line_no)).alias("settled"),
-        F.collect_list(F.when(opens, line_no)).alias("flips"),
+    blocked = lines.withColumn("block", quotient("line_no", block_lines))
+    continues = F.col("line_no") <= F.col("last_continued")
+    marked = F.concat(F.lit("\n"), F.col("line_no").cast("string"), F.lit("\r"), "line_text")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", marked.alias("marked"))))
+
+    record = F.col("record")
+    mark = F.substring_index(record, "\r", 1)
+    text = F.substr(record, F.length(mark) + 2)
+    return (
+        lookup_join(blocked, materialize(_continuations(blocked)), _BLOCK, "left")
+        .withColumn("block", F.when(continues, F.col("owner")).otherwise(F.col("block")))
+        .groupBy(*_BLOCK)
+        .agg(F.array_join(in_order["marked"], "").alias("text"))
+        .withColumn("record", F.explode(F.regexp_extract_all("text", F.lit(_RECORD), 0)))
+        .select(
+            "source_file",
+            mark.cast("bigint").alias("line_no"),
+            F.regexp_replace(text, _LINE_MARK, "\n").alias("line_text"),
+        )
     )
-    odd = F.size(F.filter("flips", lambda flip: settled.isNull() | (flip >= settled))) % 2 == 1
-    as_lines = blocks.withColumns({"opens": odd, "stays": odd != settled.isNull()})
-    inside = _trace(as_lines, ["source_file"], "block").where("starts_inside")
-    return inside.select(*_BLOCK, F.lit(True).alias("opens"), F.lit(True).alias("stays"))
 
 
-def _trace(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-    """Add ``starts_inside`` and ``ends_inside`` to a sequence that starts outside quotes.
+def _continuations(blocked: DataFrame) -> DataFrame:
+    """The blocks that start inside quotes.
 
-    A row with equal ``opens`` and ``stays`` settles the state whatever came before. From the last
-    such row on, each row that ``opens`` flips it.
+    Their lines up to ``last_continued`` belong to a record that began in the block ``owner``.
+    A line either settles the state whatever came before, or flips it, or leaves it as it is.
     """
-    in_order = Window.partitionBy(*by).orderBy(F.asc_nulls_first(order))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flip, flips = F.col("opens").cast("int"), F.col("flips")
-    void_flips = F.max(F.when(F.col("opens") == F.col("stays"), flips - flip)).over(so_far)
-    return (
-        rows.withColumn("flips", F.sum(flip).over(so_far))
-        .withColumn("ends_inside", (flips - or_zero(void_flips)) % 2 == 1)
-        .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(in_order))
+    text, line_no, settled = F.col("line_text"), F.col("line_no"), F.col("settled")
+    # Whether the line ends inside quotes if it starts outside them, and if it starts inside.
+    opens = text.contains('"') & ends_in_open_quote(text)
+    stays = ~text.contains('"') | ends_in_open_quote(F.concat(F.lit('"'), text))
+    blocks = (
+        blocked.withColumns({"opens": opens, "stays": stays})
+        .groupBy(*_BLOCK)
+        .agg(
+            F.max(line_no).alias("last"),
+            F.min(F.when(~F.col("stays"), line_no)).alias("first_closing"),
+            F.max(F.when(F.col("opens") == F.col("stays"), line_no)).alias("settled"),
+            F.collect_list(F.when(F.col("opens"), line_no)).alias("openers"),
+        )
     )
 
-
-def _glue(pieces: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Join each piece that starts outside quotes with those that continue it."""
-    in_order = Window.partitionBy(*by).orderBy("line_no")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    texts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    earlier = Window.partitionBy("source_file").orderBy("block")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.size(F.filter("openers", lambda line: settled.isNull() | (line >= settled)))
+    flips_before = F.col("flips_before")
+    void_flips = or_zero(F.max(F.when(settled.isNotNull(), flips_before)).over(earlier))
+    starts_record = ~F.col("inside") | (F.col("first_closing") < F.col("last"))
     return (
-        pieces.withColumn("record", F.count_if(~F.col("starts_inside")).over(so_far))
-        .groupBy(*by, "record")
-        .agg(
-            F.min("line_no").alias("line_no"),
-            F.array_join(texts, "\n").alias("line_text"),
-            F.bool_and("starts_inside").alias("starts_inside"),
-            F.bool_and("ends_inside").alias("ends_inside"),
-        )
-        .drop("block", "record")
+        blocks.withColumn("flips_before", or_zero(F.sum(flips).over(earlier)))
+        .withColumn("inside", (flips_before - void_flips) % 2 == 1)
+        .withColumn("owner", F.max(F.when(starts_record, F.col("block"))).over(earlier))
+        .where("inside")
+        .select(*_BLOCK, "owner", F.coalesce("first_closing", "last").alias("last_continued"))
     )

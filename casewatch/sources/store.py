@@ -14,7 +14,7 @@ one that started from the same version fails when it publishes.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -24,6 +24,10 @@ from pyspark.sql.types import StructType
 
 from casewatch.folders import Folder, OwnFolder, literal_path
 from casewatch.operators.frames import empty_frame
+from casewatch.operators.joins import join_side, stored_matches
+
+# Up to this size it is quicker to shuffle a whole table than to find the part that matters.
+SMALL_TABLE_BYTES = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,8 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: Folder, version: int):
         self._spark, self._root, self.version = spark, root, version
         listing = json.loads(root.read_text(_commit_file(version))) if version else {}
-        self.files: dict[str, list[str]] = listing.get("files", {})
+        # Per table, the size of each live file.
+        self.files: dict[str, dict[str, int]] = listing.get("files", {})
         self.progress: dict[str, int | str] = listing.get("progress", {})
 
     def has(self, table: Table) -> bool:
@@ -55,20 +60,29 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it is absent."""
-        return self._scan(table, self.files.get(table.name, []))
+        return self._scan(table, self._sizes(table))
+
+    def read_matching(self, table: Table, incoming: DataFrame, key: str) -> DataFrame:
+        """The stored side of a merge: at least the rows whose key occurs in ``incoming``."""
+        stored = self.read(table)
+        if sum(self._sizes(table).values()) > SMALL_TABLE_BYTES:
+            stored = stored_matches(stored, incoming, key)
+        return stored.hint("merge")
 
     def read_beyond(self, table: Table, other: Snapshot) -> DataFrame:
         """The rows in the table's files that are live here but not in another version."""
-        shared = set(other.files.get(table.name, []))
-        own = [file for file in self.files.get(table.name, []) if file not in shared]
-        return self._scan(table, own)
+        return self._scan(table, self._sizes(table).keys() - other._sizes(table).keys())
+
+    def _sizes(self, table: Table) -> dict[str, int]:
+        return self.files.get(table.name, {})
 
-    def _scan(self, table: Table, files: list[str]) -> DataFrame:
+    def _scan(self, table: Table, files: Collection[str]) -> DataFrame:
         if not files:
             return empty_frame(self._spark, table.schema)
         base = self._root.child(table.name)
         reader = self._spark.read.schema(f"{table.schema}, write string").option("basePath", base)
-        return reader.parquet(*(literal_path(f"{base}/{file}") for file in files)).drop("write")
+        paths = (literal_path(f"{base}/{file}") for file in sorted(files))
+        return reader.parquet(*paths).drop("write")
 
 
 class Changes(Snapshot):
@@ -80,7 +94,7 @@ class Changes(Snapshot):
 
     def create(self, table: Table) -> None:
         """Create the table if it is absent."""
-        self.files.setdefault(table.name, [])
+        self.files.setdefault(table.name, {})
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows without touching stored files, and return them as written."""
@@ -96,29 +110,30 @@ class Changes(Snapshot):
         self._written.append(folder)
         shaped.write.partitionBy(*partitions).parquet(folder.path)
         parts = folder.files("*/" * len(partitions) + "part-*")
-        added = [folder.name + part.path.removeprefix(folder.path) for part in parts]
-        self.files[table.name] = self.files.get(table.name, []) + added
+        added = {folder.name + p.path.removeprefix(folder.path): p.size_bytes for p in parts}
+        self.files[table.name] = self._sizes(table) | added
         return self._scan(table, added)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return them as written."""
-        self.files[table.name] = []
+        self.files[table.name] = {}
         return self.append(table, rows)
 
     def replace_keys(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows that match a row of ``keys``, and add ``rows``.
 
-        Only the files that hold one of the keys are written again.
+        Only the files that hold one of the keys are written again. The keys are read three times.
         """
-        if stored := self.files.get(table.name):
+        if stored := self._sizes(table):
+            keys = join_side(keys)
             depth = 2 + len(table.partition_by)
             path = F.substring_index("_metadata.file_path", "/", -depth)
             located = self.read(table).select(*keys.columns, path.alias("file"))
             matches = located.join(keys, keys.columns, "left_semi").select("file").distinct()
             touched = {row.file for row in matches.collect()}
-            others = self._scan(table, sorted(touched)).join(keys, keys.columns, "left_anti")
+            others = self._scan(table, touched).join(keys, keys.columns, "left_anti")
             rows = others.unionByName(rows, allowMissingColumns=True)
-            self.files[table.name] = [file for file in stored if file not in touched]
+            self.files[table.name] = {file: stored[file] for file in stored.keys() - touched}
         self.append(table, rows)
 
     def drop(self, table: Table) -> None:

@@ -12,7 +12,6 @@ from casewatch.folders import Folder, literal_path
 from casewatch.jobs.load import load_extracts
 from casewatch.jobs.tables import CASES
 from casewatch.operators.dedupe import last_per_key
-from casewatch.operators.joins import stored_matches
 from casewatch.scratch import materialize
 from casewatch.sources.extracts import DIALECT, SUFFIX, Dialect, Extracts, with_splits
 from casewatch.sources.store import Changes, Store
@@ -45,7 +44,7 @@ def upsert_cases(raw: DataFrame, store: Store) -> DataStreamWriter:
     recency, held = F.struct(*PUBLICATION_ORDER), F.col("held")
 
     def upsert(batch: DataFrame, changes: Changes) -> None:
-        stored = stored_matches(changes.read(CASES), batch, "case_id")
+        stored = changes.read_matching(CASES, batch, "case_id")
         newer = materialize(
             last_per_key(batch, ["case_id"], PUBLICATION_ORDER)
             .join(stored.select("case_id", recency.alias("held")), "case_id", "left")

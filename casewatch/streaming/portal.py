@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from casewatch.collection.portal import distinct_checks, file_changes
+from casewatch.collection.portal import file_changes
+from casewatch.operators.joins import join_side
+from casewatch.scratch import materialize
 from casewatch.sources.store import Changes, Store, Table
 from casewatch.streaming.runner import store_writer
 
@@ -29,8 +31,8 @@ def follow_file_changes(checks: DataFrame, store: Store) -> DataStreamWriter:
     """
 
     def update(batch: DataFrame, changes: Changes) -> None:
-        urls = changes.append(_CHECKS, distinct_checks(batch)).select("url").distinct()
-        history = changes.read(_CHECKS).join(urls, "url", "left_semi")
+        urls = materialize(changes.append(_CHECKS, batch).select("url").distinct())
+        history = changes.read(_CHECKS).join(join_side(urls), "url", "left_semi")
         changes.replace_keys(FILE_EVENTS, urls, file_changes(history))
 
     sizes = checks.select("url", "checked_at", "size_bytes")

@@ -36,3 +36,8 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def dirty_folder(tmp_path_factory):
     return write_dirty_tables(tmp_path_factory.mktemp("dirty"))
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory):
+    return write_dirty_tables(tmp_path_factory.mktemp("empty"), empty=True)

@@ -128,7 +128,8 @@ def _stored_cases(random: Random):
 def _municipalities(random: Random):
     for code in range(10, 19):
         population = None if code > 15 else random.choice([0, 5_000, 80_000])
-        yield code, random.choice(["VILA", "SERRA"]), code // 2, "AA" if code < 18 else "BB", population
+        state = "AA" if code < 18 else "BB"
+        yield code, random.choice(["VILA", "SERRA"]), code // 2, state, population
 
 
 def _portal_pages(random: Random):

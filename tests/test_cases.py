@@ -19,7 +19,8 @@ def test_missing_codes_take_defaults_and_unknown_ones_give_null(spark):
             {"cs_sexo": "F", "evolucao": "2.0", "classi_fin": " 05", "uti": "1E0"},
         ],
     )
-    assert rows(prepare_cases(raw), "case_id", "sex", "outcome", "classification", "icu", "state") == [
+    columns = ("case_id", "sex", "outcome", "classification", "icu", "state")
+    assert rows(prepare_cases(raw), *columns) == [
         (1, "Ignorado", "Ignorado", "SRAG não especificado", "Ignorado", None),
         (2, None, None, None, None, "sp "),
         (3, "Feminino", "Óbito", "SRAG por COVID-19", "Sim", None),

@@ -21,7 +21,11 @@ def test_column_cardinality(spark):
     spellings = ["1", "1.0", " ", "NA", None]
     raw = raw_rows(spark, [{"uti": spellings[n % 5], "observa": n % 3000} for n in range(10_000)])
     result = {name: counts for name, *counts in rows(column_cardinality(raw))}
-    filled = {"nu_notific": [10_000, near(10_000)], "observa": [10_000, near(3000)], "uti": [6000, 3]}
+    filled = {
+        "nu_notific": [10_000, near(10_000)],
+        "observa": [10_000, near(3000)],
+        "uti": [6000, 3],
+    }
     assert result == dict.fromkeys(RAW_FIELDS, [0, 0]) | filled
 
 

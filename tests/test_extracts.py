@@ -72,7 +72,8 @@ def test_raw_table_keeps_every_field_of_every_file(spark, tmp_path):
     write_csv(tmp_path, "b.csv", "NEW;UTI", "5;6")
     extracts = Extracts.from_folder(spark, str(tmp_path))
     first, second = write_raw_table(extracts, str(tmp_path / "raw")).sort("source_file").collect()
-    assert [first[name] for name in ("uti", "uti_", "source_file_", "a.b", "new")] == [*"1234", None]
+    columns = ("uti", "uti_", "source_file_", "a.b", "new")
+    assert [first[name] for name in columns] == [*"1234", None]
     assert (second.source_file, second.uti, second.new) == ("b.csv", "6", "5")
 
 

@@ -16,9 +16,9 @@ from casewatch.functions.dates import week_of
 from casewatch.functions.delimited import has_more_fields, split_fields, unquote
 from casewatch.functions.parsing import (
     MISSING_TOKENS,
+    code_mask,
     day_first_as_iso,
     digit_code,
-    digit_codes,
     iso_date,
     present,
     type_name,
@@ -85,13 +85,14 @@ def test_codes_agree_with_exact_fractions(spark):
     expected |= dict.fromkeys(["2d", "٢", ",", "1." + "0" * 30 + "1", "1e999", "2e-999"], 0)
     expected |= dict.fromkeys(["200E-2", "." + "0" * 39 + "2e40", "\t2.\n"], 2)
     check(spark, digit_code("text"), expected)
-    check(spark, digit_codes(["text", "text"])[1], expected)
+    check(spark, code_mask(["text"] * 2, 1), {t: 3 * (code == 1) for t, code in expected.items()})
 
 
 def test_dates(spark):
     readable = ["2024-02-29", " 2024-02-29\n", "2024-02-29 23:59:59", "2024-02-29T00:00:00"]
     unreadable = [
-        *("2023-02-29", "29/02/2024", "2024-2-29", "2024", "1677-12-31", "2262-01-01", "0000-00-00"),
+        *("2023-02-29", "29/02/2024", "2024-2-29", "2024", "1677-12-31", "2262-01-01"),
+        "0000-00-00",
         *("2024-02-29 24:00:00", "2024-02-29 10:00", "2024-02-29T10:00:00Z", "2024-13-01", None),
     ]
     limits = {"1678-01-01": date(1678, 1, 1), "2261-12-31": date(2261, 12, 31)}
@@ -170,8 +171,10 @@ def test_search_sources(spark):
 
 def test_citations_end_at_white_space_or_brackets(spark):
     text = "(http://a/x), https://b/y?q=1.,;\u2003HTTP://no [https://c,https://d]"
-    check(spark, web.cited_urls("text"), {text: ["http://a/x", "https://b/y?q=1", "https://c,https://d"]})
+    cited = ["http://a/x", "https://b/y?q=1", "https://c,https://d"]
+    check(spark, web.cited_urls("text"), {text: cited})
 
 
 def test_unicode_white_space_is_stripped(spark):
-    check(spark, web.strip_white_space("text"), {"\u3000\r\na \u200b\xa0": "a \u200b", "\t": "", None: None})
+    expected = {"\u3000\r\na \u200b\xa0": "a \u200b", "\t": "", None: None}
+    check(spark, web.strip_white_space("text"), expected)

@@ -1,0 +1,89 @@
+"""Models and estimates on the sample tables, against simple baselines and exact figures."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from casewatch.plans import models, quality
+from casewatch.plans.catalog import with_terms
+from tests.comparison import data_folder, run_sql
+
+
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def folder(request):
+    return data_folder(request.param)
+
+
+def exact(folder: str, statement: str) -> pd.DataFrame:
+    return run_sql(folder, with_terms(statement)).to_pandas()
+
+
+def area_under_roc(scores: pd.Series, positive: pd.Series) -> float:
+    ranks = scores.rank()[positive]
+    return (ranks.mean() - (len(ranks) + 1) / 2) / (~positive).sum()
+
+
+def test_death_risk_is_calibrated_and_beats_age_alone(spark, folder):
+    ages = """
+        SELECT case_id, nu_idade_n_number AS amount, coalesce(if(amount BETWEEN 0 AND 120,
+            CASE tp_idade_number WHEN 2 THEN amount // 12 WHEN 3 THEN amount END, NULL), 0) AS age
+        FROM first_rows"""
+    scored = models.death_risk_model(spark, folder).where("split = 'test'").toPandas()
+    held_out = scored.merge(exact(folder, ages))
+    area, by_age = (area_under_roc(held_out[name], held_out.died) for name in ("risk", "age"))
+    assert area > by_age + 0.02
+    assert held_out.risk.mean() == pytest.approx(held_out.died.mean(), abs=0.03)
+
+
+def test_icu_stay_beats_the_median(spark, folder):
+    scored = models.icu_stay_model(spark, folder).toPandas()
+    held_out = scored[scored.split == "test"]
+    median = scored[scored.split == "train"].stay_days.median()
+    error = np.log(held_out.predicted_days / held_out.stay_days).abs().mean()
+    assert error < np.log(median / held_out.stay_days).abs().mean()
+
+
+def test_likely_cause_beats_the_most_common_one(spark, folder):
+    scored = models.impute_classification(spark, folder).toPandas()
+    held_out = scored[scored.split == "test"]
+    most_common = scored[scored.split == "train"].known_code.mode()[0]
+    accuracy = (held_out.predicted_code == held_out.known_code).mean()
+    assert accuracy > (held_out.known_code == most_common).mean() + 0.15
+
+
+def test_forecast_beats_the_mean_of_the_year_before(spark, folder):
+    held_out = models.weekly_case_forecast(spark, folder).where("split = 'test'").toPandas()
+    means = f"""SELECT state, count(*) / 52 AS usual FROM held_cases
+        WHERE DATE '{held_out.week.min()}' - week BETWEEN 7 AND 364 GROUP BY 1"""
+    both = held_out.merge(exact(folder, means), "left").fillna({"usual": 0})
+    assert (both.forecast - both.actual).abs().mean() < (both.usual - both.actual).abs().mean()
+
+
+def test_seasonal_clusters_are_tight_and_stable(spark, folder):
+    clustered = models.seasonal_profile_clusters(spark, folder)
+    result = clustered.toPandas().set_index("municipality_code")
+    cases = exact(folder, "SELECT home_code AS code, month(notified_on) AS month FROM first_rows")
+    profiles = pd.crosstab(cases.code, cases.month, normalize="index").loc[result.index]
+    centres = profiles.groupby(result.cluster).mean()
+    nearest = np.linalg.norm(profiles.values[:, None] - centres.values, axis=2).min(axis=1)
+    assert len(centres) == 4
+    assert np.isclose(nearest, result.distance).mean() >= 0.95
+    assert (result.distance**2).sum() <= 0.85 * ((profiles - profiles.mean()) ** 2).values.sum()
+
+
+def test_overlaps_are_close_to_the_exact_ones(spark, folder):
+    overlaps = """
+        WITH keys AS (
+            SELECT source_file, case_id, count(*) OVER (PARTITION BY source_file) AS size
+            FROM decoded WHERE case_id IS NOT NULL GROUP BY 1, 2)
+        SELECT a.source_file AS file_a, b.source_file AS file_b,
+            count(*) / (a.size + b.size - count(*)) AS exact
+        FROM keys AS a JOIN keys AS b USING (case_id)
+        WHERE file_a < file_b GROUP BY 1, 2, a.size, b.size"""
+    found = quality.approx_extract_overlap(spark, folder).toPandas()
+    pairs = found.merge(exact(folder, overlaps), "outer").fillna({"exact": 0})
+    assert len(found) > 0
+    assert pairs[pairs.overlap.isna()].exact.lt(0.15).all()
+    assert (pairs.overlap - pairs.exact).abs().max() < 0.05

@@ -19,8 +19,10 @@ def stored(spark):
     return case_rows(spark, [{"notified_on": notified} for _, notified in STORED])
 
 
-@pytest.fixture
-def seeded(stored, store):
+@pytest.fixture(params=["small table", "large table"])
+def seeded(request, monkeypatch, stored, store):
+    if request.param == "large table":
+        monkeypatch.setattr("casewatch.sources.store.SMALL_TABLE_BYTES", 0)
     merge.replace_cases(stored, store)
     return store
 

@@ -81,14 +81,16 @@ def test_likely_cause_follows_the_waves(spark, forms):
     scored = patients.likely_cause(raw_rows(spark, forms + ODD_ROWS)).predictions.collect()
     assert len(scored) == len(forms) + 2
     assert all(0.25 <= row.probability <= 1 for row in scored)
-    assert mean(row.predicted_code == row.known_code for row in scored if row.split == "test") > 0.75
+    held_out = [row for row in scored if row.split == "test"]
+    assert mean(row.predicted_code == row.known_code for row in held_out) > 0.75
 
 
 @pytest.mark.parametrize("known", [{}, {"evolucao": 1, "classi_fin": 2, "dt_saiduti": day(4)}])
 def test_models_cope_with_no_answers_or_a_single_one(spark, known):
     raw = raw_rows(spark, [{"dt_entuti": day(0), **known}])
     assert patients.death_risk(raw).predictions.first().risk == pytest.approx(0 if known else 0.5)
-    assert patients.icu_stay(raw).predictions.first().predicted_days == pytest.approx(4 if known else 1)
+    stay = patients.icu_stay(raw).predictions.first()
+    assert stay.predicted_days == pytest.approx(4 if known else 1)
     assert patients.likely_cause(raw).predictions.first().predicted_code == (2 if known else 1)
 
 
@@ -122,7 +124,8 @@ def test_forecast_follows_a_new_level_and_sees_only_the_past(spark):
 def test_turning_points_of_a_wave_are_found_and_noise_has_none(spark):
     wave = [20] * 20 + list(range(20, 200, 12)) + list(range(200, 20, -12)) + [20] * 20 + [1]
     noise = np.random.default_rng(0).poisson(20, 70).tolist()
-    turns = rows(trend_change_points(weekly_cases(spark, {"wave": wave, "noise": noise, "one": [1]})))
+    cases = weekly_cases(spark, {"wave": wave, "noise": noise, "one": [1]})
+    turns = rows(trend_change_points(cases))
     assert [(row[0], *row[2:4]) for row in turns] == [
         ("wave", "steady", "rising"),
         ("wave", "rising", "steady"),
@@ -141,9 +144,10 @@ def test_municipalities_cluster_by_their_season(spark):
     records = [{"co_mun_res": code, "dt_notific": date} for code in dates for date in dates[code]]
     result = rows(seasonal_profile_clusters(raw_rows(spark, records + ODD_ROWS * 20)))
 
-    months = np.array([np.bincount([d.month - 1 for d in dates[n]], minlength=12) for n in range(24)])
-    assert [row[:4] for row in result] == [(n, 40, months[n].argmax() + 1, n % 4) for n in range(24)]
-    distances = [np.linalg.norm(months[n] - months[n % 4 :: 4].mean(0)) / 40 for n in range(24)]
+    kept = range(24)
+    months = np.array([np.bincount([d.month - 1 for d in dates[n]], minlength=12) for n in kept])
+    assert [row[:4] for row in result] == [(n, 40, months[n].argmax() + 1, n % 4) for n in kept]
+    distances = [np.linalg.norm(months[n] - months[n % 4 :: 4].mean(0)) / 40 for n in kept]
     assert [row[4] for row in result] == pytest.approx(distances)
 
 

@@ -36,6 +36,25 @@ def test_query_matches_sql_on_dirty_tables(spark, dirty_folder, name):
     assert_matches_sql(query(spark, dirty_folder), dirty_folder, equivalent_sql(query))
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_copes_with_empty_tables(spark, empty_folder, name):
+    result = QUERIES[name](spark, empty_folder)
+    if name in STATED:
+        assert_matches_sql(result, empty_folder, equivalent_sql(QUERIES[name]))
+    else:
+        assert result.count() == (1 if name == "surveillance_report" else 0)
+
+
+@pytest.mark.parametrize(
+    "name", ["prepare_cases", "ignored_corrections", "age_sex_severity", "column_profile"]
+)
+def test_generated_code_is_small_enough_to_be_compiled(spark, configure, capsys, name):
+    configure("spark.sql.adaptive.enabled", "false")
+    QUERIES[name](spark, data_folder("sf0.001")).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000
+
+
 @pytest.mark.parametrize(
     "name", ["headline_indicators", "report_dataset", "indicator_cube", "column_profile"]
 )

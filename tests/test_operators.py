@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from datetime import datetime, timedelta
 from itertools import combinations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from casewatch.analysis.places import referral_hub_rank
 from casewatch.operators.changes import with_previous
 from casewatch.operators.graph import component_labels, forest_roots
-from casewatch.operators.joins import lookup_join, stored_matches
+from casewatch.operators.joins import join_side, lookup_join, stored_matches
 from casewatch.operators.ranking import number_rows
 from casewatch.operators.sampling import stratified_sample
 from casewatch.operators.sketches import frequent_values, similar_sets
@@ -24,7 +25,8 @@ from tests.builders import frame, raw_rows, rows
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
 def test_lookup_join_is_whole_on_both_sides_of_its_size_check(spark, capsys, broadcast_bytes):
-    facts = frame(spark, "id bigint, key string", enumerate(["hot"] * 200 + ["cold", "other", None]))
+    keys = ["hot"] * 200 + ["cold", "other", None]
+    facts = frame(spark, "id bigint, key string", enumerate(keys))
     lookup = frame(spark, "key string, value bigint", [("hot", 1), ("cold", 2)])
     joined = lookup_join(facts, lookup, ["key"], "left", broadcast_bytes)
     assert Counter(rows(joined, "value")) == {(1,): 200, (2,): 1, (None,): 2}
@@ -32,10 +34,18 @@ def test_lookup_join_is_whole_on_both_sides_of_its_size_check(spark, capsys, bro
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == bool(broadcast_bytes)
 
 
-@pytest.mark.parametrize(("broadcast_keys", "expected"), [(9, [3, 6]), (1, [3, 4, 5, 6])])
-def test_stored_matches_keep_every_shared_key(spark, broadcast_keys, expected):
+@pytest.mark.parametrize(("size", "strategy"), [(3, "BroadcastHashJoin"), (300, "SortMergeJoin")])
+def test_a_side_is_broadcast_only_if_it_measures_small(spark, capsys, size, strategy):
+    joined = spark.range(999).join(join_side(spark.range(size), broadcast_bytes=1000), "id")
+    assert joined.count() == size
+    joined.explain()
+    assert strategy in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "expected"), [(999, [3, 6]), (1, [3, 4, 5, 6])])
+def test_stored_matches_keep_every_shared_key(spark, broadcast_bytes, expected):
     incoming = frame(spark, "id bigint", [(3,), (6,), (6,), (None,)])
-    matches = stored_matches(spark.range(10), incoming, "id", broadcast_keys)
+    matches = stored_matches(spark.range(10), incoming, "id", broadcast_bytes)
     assert rows(matches) == [(key,) for key in expected]
 
 
@@ -54,9 +64,12 @@ def test_previous_values_are_carried_across_days(spark):
     assert rows(result, "k", "v", "previous") == [(k, n, n - 1 if n else None) for k, _, n in log]
 
 
-def test_roots_of_a_long_chain(spark):
-    chain = spark.range(1, 70).selectExpr("id AS node", "id - 1 AS parent")
-    assert rows(forest_roots(chain)) == [(node, 0, node) for node in range(1, 70)]
+def test_roots_of_a_long_chain(spark, capsys):
+    roots = forest_roots(spark.range(1, 5000).selectExpr("id AS node", "id - 1 AS parent"))
+    assert rows(roots) == [(node, 0, node) for node in range(1, 5000)]
+    # Left alone, the planner's size estimate would have thousands of digits by now.
+    roots.explain("cost")
+    assert not re.search(r"sizeInBytes=\S+E\+\d{3}", capsys.readouterr().out)
 
 
 def test_components_of_a_shuffled_path_a_star_and_loners(spark):
@@ -64,7 +77,8 @@ def test_components_of_a_shuffled_path_a_star_and_loners(spark):
     edges = [*zip(path, path[1:], strict=False), *((99, leaf) for leaf in range(70, 100)), (71, 99)]
     labels = components(range(100), edges)
     sizes = Counter(labels.values())
-    result = component_labels(spark.range(100).toDF("node"), frame(spark, "src bigint, dst bigint", edges))
+    nodes = spark.range(100).toDF("node")
+    result = component_labels(nodes, frame(spark, "src bigint, dst bigint", edges))
     assert rows(result) == [(node, label, sizes[label]) for node, label in labels.items()]
 
 
@@ -110,9 +124,11 @@ def test_similar_sets_against_exact_overlaps(spark):
     # One member that every small set shares makes none of them similar.
     sets |= {f"t{n}": {5, *range(10**6 * n, 10**6 * n + 300)} for n in range(1, 30)}
     members = [(name, member) for name, held in sets.items() for member in held] + [("s0", 1)] * 999
-    result = similar_sets(frame(spark, "name string, member bigint", members), "name", "member", 0.1)
+    listed = frame(spark, "name string, member bigint", members)
+    result = similar_sets(listed, "name", "member", 0.1)
 
-    exact = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sets, 2)}
+    pairs = combinations(sets, 2)
+    exact = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in pairs}
     expected = {pair: overlap for pair, overlap in exact.items() if overlap >= 0.1}
     assert {row[:2]: row[2] for row in rows(result)} == pytest.approx(expected, abs=0.03)
 

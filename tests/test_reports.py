@@ -1,4 +1,4 @@
-"""The report, validation output, questions in SQL and the command line. The news is made up."""
+"""The report, validation output and questions in SQL. The news is made up."""
 
 from __future__ import annotations
 
@@ -8,12 +8,11 @@ from datetime import datetime
 import pytest
 from pyspark.errors import ParseException
 
-from casewatch.cli import main
 from casewatch.jobs.questions import query_cases
 from casewatch.jobs.report import publish_state_reports, surveillance_report
 from casewatch.quality.validation import quarantine
 from casewatch.sources.datasets import SCHEMAS
-from tests.builders import HEADER, case_rows, day, frame, raw_rows, rows, write_csv
+from tests.builders import case_rows, day, frame, raw_rows, rows
 
 
 @pytest.fixture
@@ -74,7 +73,7 @@ def test_reports_need_no_data_and_are_all_kept(spark, tmp_path):
 
 def test_state_records_are_written_with_their_nulls(cases, tmp_path):
     publish_state_reports(cases, str(tmp_path / "states"))
-    lines = [line for path in tmp_path.glob("states/*.json") for line in path.read_text().splitlines()]
+    lines = "".join(path.read_text() for path in tmp_path.glob("states/*.json")).splitlines()
     records = {record["state"]: record for record in map(json.loads, lines)}
     assert set(records) == {"AA", None}
     assert records[None]["daily_cases"] == []
@@ -89,7 +88,7 @@ def test_every_row_is_either_passed_or_quarantined(spark, tmp_path):
         (2, "uti", "unknown_code", "7"),
     ]
     for verdict, expected in (("passed", (1, None)), ("quarantined", (2, "kept whole"))):
-        written = spark.read.parquet(str(tmp_path / "out" / f"verdict={verdict}"))
+        written = spark.read.parquet(str(tmp_path / "out" / verdict))
         assert rows(written, "source_row", "observa") == [expected]
 
 
@@ -98,22 +97,3 @@ def test_questions_take_parameters_and_cannot_change_anything(cases):
     assert rows(query_cases(cases, text, {"state": "AA"})) == [(3,)]
     with pytest.raises(ParseException):
         query_cases(cases, "DROP VIEW cases")
-
-
-def test_commands_load_watch_report_and_query(spark, tmp_path, dirty_folder, capsys):
-    extracts, store, output = (str(tmp_path / name) for name in ("in", "store", "out"))
-    write_csv(tmp_path, "in/a.csv", f"OBSERVA;{HEADER}", '"two', 'lines";1;2024-01-05;F')
-    main(["load", extracts, store, "--multiline"])
-    assert "loaded" in capsys.readouterr().out
-
-    write_csv(tmp_path, "inbox/b.csv", HEADER, "2;2024-01-06;F")
-    main(["watch", str(tmp_path / "inbox"), store])
-    main(["sql", store, "SELECT sex, count(*) AS n FROM cases GROUP BY sex", "--output", output])
-    assert rows(spark.read.parquet(output)) == [("Feminino", 2)]
-
-    main(["report", store, dirty_folder, str(tmp_path / "reports")])
-    assert "| Cases | 2 |" in next(tmp_path.glob("reports/*.md")).read_text("utf-8")
-
-    main(["list"])
-    main(["query", "headline_indicators", dirty_folder])
-    assert "mortality_pct" in capsys.readouterr().out

@@ -79,7 +79,8 @@ def test_daily_counts_take_each_first_row_once(feed, store, lose_last_acknowledg
     first = [{"dt_notific": day(900), "evolucao": 2}, {"dt_notific": "unreadable"}]
     feed(notifications.count_daily_cases, RAW_SCHEMA, numbered(first))
     lose_last_acknowledgement()
-    feed(notifications.count_daily_cases, RAW_SCHEMA, numbered([{"dt_notific": day(0)}] * 3, "b.csv"))
+    late = [{"dt_notific": day(0)}] * 3
+    feed(notifications.count_daily_cases, RAW_SCHEMA, numbered(late, "b.csv"))
     counts = rows(store.read(notifications.DAILY_CASES))
     assert counts == [(day(0), None, 1, 0, 0), (day(900), None, 1, 1, 0)]
 
