@@ -7,10 +7,12 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from casewatch.jobs.load import load_folder
 from casewatch.jobs.merge import compact_cases, read_cases, reload_year, upsert_corrections
 from casewatch.jobs.questions import query_cases
+from casewatch.jobs.raw_tables import write_notifications
 from casewatch.jobs.report import surveillance_report
 from casewatch.jobs.summary import refresh_daily_summary
 from casewatch.jobs.update import update_from_portal
@@ -22,6 +24,7 @@ from casewatch.sources.datasets import SCHEMAS
 from casewatch.sources.extracts import ENCODING, Dialect, Extracts
 from casewatch.sources.store import Store
 from casewatch.streaming.cases import ingest_extracts
+from casewatch.streaming.feeds import FEED_JOBS, follow_feed
 from casewatch.streaming.runner import drain
 
 _PROFILES = {
@@ -65,11 +68,18 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load the extracts that arrive in a folder."""
     store = Store(spark, arguments.store)
-    writer = ingest_extracts(arguments.folder, store, dialect=_dialect(arguments))
-    if arguments.every:
-        writer.trigger(processingTime=arguments.every).start().awaitTermination()
-    else:
-        drain(writer)
+    _run_stream(ingest_extracts(arguments.folder, store, dialect=_dialect(arguments)), arguments)
+
+
+def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Keep a table current from the Parquet files that arrive in a folder."""
+    store = Store(spark, arguments.store)
+    _run_stream(follow_feed(arguments.job, arguments.feed, store), arguments)
+
+
+def _stage(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write all fields of a folder of extracts as a new table of raw notification rows."""
+    write_notifications(spark, arguments.folder, arguments.raw, _dialect(arguments))
 
 
 def _correct(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -117,6 +127,13 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return QUERIES[arguments.name](spark, arguments.data_dir)
 
 
+def _run_stream(writer: DataStreamWriter, arguments: argparse.Namespace) -> None:
+    if arguments.every:
+        writer.trigger(processingTime=arguments.every).start().awaitTermination()
+    else:
+        drain(writer)
+
+
 def _dialect(arguments: argparse.Namespace) -> Dialect:
     return Dialect(arguments.encoding, arguments.multiline, arguments.day_first)
 
@@ -125,6 +142,8 @@ _ARGUMENTS = {
     "store": {"help": "the location of the case table and its logs"},
     "folder": {"help": "the folder of extracts"},
     "raw": {"help": "a Parquet table of raw notification rows"},
+    "job": {"choices": FEED_JOBS},
+    "feed": {"help": "the folder in which Parquet files arrive"},
     "year": {"type": int},
     "aspect": {"choices": _PROFILES},
     "reports": {"help": "the folder of reports"},
@@ -147,6 +166,8 @@ _COMMANDS = {
     "update": (_update, "folder", "store", "--page", "--base-url", *_DIALECT, *_RESULT),
     "load": (_load, "folder", "store", *_DIALECT, *_RESULT),
     "watch": (_watch, "folder", "store", "--every", *_DIALECT),
+    "follow": (_follow, "job", "feed", "store", "--every"),
+    "stage": (_stage, "folder", "raw", *_DIALECT),
     "correct": (_correct, "raw", "store", *_RESULT),
     "reload": (_reload, "raw", "store", "year"),
     "summarise": (_summarise, "store", *_RESULT),

@@ -13,8 +13,8 @@ from casewatch.codebook import CASE_COLUMNS, REQUIRED_FIELDS, REQUIRED_HEADER
 from casewatch.folders import FileInfo
 from casewatch.functions.columns import sum_if, sums
 from casewatch.jobs.merge import insert_unseen
-from casewatch.jobs.tables import CASES, LOAD_LOG, REJECTED_LINES
-from casewatch.scratch import staged, write_and_read
+from casewatch.jobs.tables import CASES, LOAD_LOG, LOADED_FILES, REJECTED_LINES
+from casewatch.scratch import staged
 from casewatch.sources.extracts import (
     DIALECT,
     Dialect,
@@ -54,18 +54,17 @@ def load_pieces(
     committed before and have not changed since are not read again.
     """
     snapshot = store.snapshot()
-    pending = [
-        file
-        for file in list_extracts(store.spark, folder)
-        if snapshot.progress.get(file.path) != _fingerprint(file)
-    ]
+    loaded = snapshot.progress.get(LOADED_FILES, {})
+    files = list_extracts(store.spark, folder)
+    pending = [file for file in files if loaded.get(file.path) != _fingerprint(file)]
     if not pending and not snapshot.has(CASES):
         with store.commit() as changes:
             changes.create(CASES)
     for piece in _pieces(pending, piece_bytes):
         with store.commit() as changes:
             load_extracts(Extracts.from_files(store.spark, piece, dialect), changes)
-            changes.progress.update({file.path: _fingerprint(file) for file in piece})
+            fingerprints = {file.path: _fingerprint(file) for file in piece}
+            changes.progress.setdefault(LOADED_FILES, {}).update(fingerprints)
         yield piece
 
 
@@ -81,25 +80,18 @@ def load_extracts(extracts: Extracts, changes: Changes) -> DataFrame:
         audit = _audit(extracts.headers, lines, insert_unseen(cases, changes))
         version = F.lit(changes.version + 1)
         logged = changes.append(LOAD_LOG, audit.withColumn("store_version", version))
-        problems = logged.select(F.count_if(F.col("status") == "skipped"), F.sum("rejected"))
-        skipped, rejected = problems.first()
+        skipped, read, inserted, rejected = logged.select(
+            F.count_if(F.col("status") == "skipped"), *sums("data_lines", "inserted", "rejected")
+        ).first()
         if rejected:
             changes.append(REJECTED_LINES, over_long_lines(lines.where("complete")))
             log.warning("%d over-long lines went to the table %s", rejected, REJECTED_LINES.name)
+    log.info("read %d lines and inserted %d cases", read or 0, inserted or 0)
     if skipped:
         log.warning("%d extracts lack a required field; see the table %s", skipped, LOAD_LOG.name)
     return logged
 
 
-def write_raw_table(extracts: Extracts, path: str, always: Sequence[str] = ()) -> DataFrame:
-    """Write all fields of all records to a new Parquet table, aligned by name, and return it.
-
-    The header names in ``always`` get a column even if no extract has them.
-    """
-    names = list(dict.fromkeys([*extracts.all_names(), *always]))
-    return write_and_read(extracts.records(names), path)
-
-
 def _parse(extracts: Extracts) -> DataFrame:
     """One narrow row per data line. Only records to load have a key, only rejects their text."""
     fields = {name: F.get("values", index) for index, name in enumerate(REQUIRED_FIELDS)}

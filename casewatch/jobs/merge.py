@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casewatch.cases import decode, keyed_rows, latest_versions
 from casewatch.codebook import CASE_COLUMNS, CASE_VALUES, FILE_ORDER, ORIGIN_COLUMNS
-from casewatch.jobs.tables import CASES
+from casewatch.jobs.tables import CASES, LOADED_FILES
 from casewatch.operators.dedupe import first_per_key
 from casewatch.operators.frames import require_columns
 from casewatch.scratch import materialize, staged
@@ -24,6 +24,7 @@ def replace_cases(cases: DataFrame, store: Store) -> None:
     require_columns(cases, CASE_COLUMNS)
     with store.commit() as changes:
         changes.replace(CASES, _with_origin(cases))
+        changes.progress.pop(LOADED_FILES, None)
 
 
 def compact_cases(store: Store) -> None:
@@ -48,7 +49,6 @@ def insert_unseen(rows: DataFrame, changes: Changes, table: Table = CASES) -> Da
     """Append the first row of each key that the table lacks, and return those rows.
 
     Keys are checked against every year, since a repeated notification may carry another date.
-    The key column of ``rows`` is read up to three times, the others once.
     """
     known = changes.read_matching(table, rows, "case_id").select("case_id")
     candidates = first_per_key(rows.where(F.isnotnull("case_id")), ["case_id"], FILE_ORDER)

@@ -14,6 +14,9 @@ CASES = Table(
     partition_by={"year": "year(notified_on)"},
 )
 
+# The entry in a store's progress that lists the extracts whose cases are in the table.
+LOADED_FILES = "loaded_files"
+
 CASE_HISTORY = Table(
     "case_history",
     "case_id bigint, version bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, "

@@ -16,7 +16,9 @@ from casewatch.functions.columns import array_sum
 from casewatch.operators.frames import with_totals
 from casewatch.scratch import as_table, materialize
 
-_STEPS_PER_CYCLE = 13
+# A cycle takes plain steps, then steps whose values it keeps, and extrapolates from those.
+_PLAIN_STEPS = 8
+_KEPT_STEPS = 9
 _MAX_CYCLES = 100
 
 
@@ -32,42 +34,49 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
     # Links that pass on nothing keep the nodes without incoming edges in every step.
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
     idle = nodes.withColumns({"dst": F.col("src"), "share": F.lit(0.0)})
-    links = materialize(shares.unionByName(idle).withColumn("x0", F.lit(1.0)))
+    links = materialize(shares.unionByName(idle))
 
+    estimate = nodes.withColumn("x0", F.lit(1.0))
     for _ in range(_MAX_CYCLES):
-        estimate = _extrapolate(materialize(_iterate(links)))
+        advanced = materialize(_iterate(links, estimate, _PLAIN_STEPS, keep=1))
+        steps = materialize(_iterate(links, advanced, _KEPT_STEPS, keep=_KEPT_STEPS))
+        estimate = as_table(_extrapolate(steps))
         if estimate.where(F.abs("residual") > tolerance / (2 + tolerance)).isEmpty():
             return with_totals(estimate, total=F.sum("x0")).select(
                 F.col("src").alias("node"), (F.col("x0") / F.col("total")).alias("score")
             )
-        links = as_table(links.drop("x0").join(estimate.drop("residual"), "src"))
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
-def _iterate(links: DataFrame) -> DataFrame:
-    """Per node, the ``values`` that follow from the links' ``x0``, and the ``changes`` into them.
+def _iterate(links: DataFrame, values: DataFrame, steps: int, keep: int) -> DataFrame:
+    """From each node's ``x0``, its values after the last ``keep`` steps, as ``x0``, ``x1``, ...
 
-    Each step advances all values so far by one, which keeps the series without a further join.
+    Each step advances all values so far by one. The oldest stays with its node through the idle
+    link, which builds the series without a further join.
     """
-    received = [
-        (1 + F.sum(F.col("share") * F.col(f"x{step}"))).alias(f"x{step + 1}")
-        for step in range(_STEPS_PER_CYCLE)
-    ]
-    receiver, senders = F.col("dst").alias("src"), links
-    for step in range(_STEPS_PER_CYCLE):
-        series = senders.groupBy(receiver).agg(*received[: step + 1])
-        senders = links.join(series.hint("shuffle_hash"), "src")
-    before, after = F.array(*series.columns[1:-1]), F.array(*series.columns[2:])
-    changes = F.zip_with(after, before, lambda new, old: new - old)
-    return series.select("src", after.alias("values"), changes.alias("changes"))
-
-
-def _extrapolate(series: DataFrame) -> DataFrame:
+    receiver, share = F.col("dst").alias("src"), F.col("share")
+    oldest = F.max(F.when(share == 0, F.col("x0")))
+    advanced = [1 + F.sum(share * F.col(f"x{index}")) for index in range(keep)]
+    for step in range(steps):
+        count = max(step + 1 + keep - steps, 1)
+        series = [oldest, *advanced[: count - 1]] if count > 1 else advanced[:1]
+        values = (
+            links.join(values.hint("shuffle_hash"), "src")
+            .groupBy(receiver)
+            .agg(*(value.alias(f"x{index}") for index, value in enumerate(series)))
+        )
+    return values
+
+
+def _extrapolate(steps: DataFrame) -> DataFrame:
     """The mix of successive values with the least residual (reduced rank extrapolation).
 
-    It saves more than half of the steps, for one aggregate and a system of a dozen equations.
+    It saves more than half of the steps, for one aggregate and a system of eight equations.
     """
-    size = _STEPS_PER_CYCLE - 1
+    size = _KEPT_STEPS - 1
+    before, after = F.array(*steps.columns[1:-1]), F.array(*steps.columns[2:])
+    changes = F.zip_with(after, before, lambda new, old: new - old)
+    series = steps.select("src", after.alias("values"), changes.alias("changes"))
     products = (
         series.select("changes", F.posexplode("changes").alias("i", "first"))
         .select("i", "first", F.posexplode("changes").alias("j", "second"))

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casewatch.codebook import ORIGIN_COLUMNS
 from casewatch.folders import FileInfo, Folder, literal_path
 from casewatch.functions.columns import bind
 from casewatch.functions.delimited import has_more_fields, is_blank, split_fields, unquote
@@ -26,6 +27,7 @@ from casewatch.sources.multiline import join_quoted_lines
 ENCODING = "ISO-8859-1"
 SUFFIX = ".csv"
 
+_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 # Spark's readers pass over names that start with "_" or "."; such a file is read from a copy
 # whose name has this prefix.
 _UNHIDDEN = "casewatch-unhidden-copy-of-"
@@ -136,7 +138,7 @@ class Extracts:
             self.data_lines(names)
             .where("NOT over_long")
             .selectExpr(*origin, *(f"values[{index}]" for index in range(len(names))))
-            .toDF(*origin, *column_names(names, origin))
+            .toDF(*origin, *column_names(names, reserved=[*origin, *ORIGIN_COLUMNS]))
         )
 
     def rejected_lines(self) -> DataFrame:
@@ -167,7 +169,14 @@ def list_extracts(spark: SparkSession, folder: str) -> list[FileInfo]:
 
 
 def with_splits(text: DataFrame) -> DataFrame:
-    """Tag each line of a text scan, batch or streaming, with its file and split."""
+    """Tag each line of a text scan, batch or streaming, with its file and split.
+
+    Unless told otherwise, Spark sizes splits by the cores that are alive when it plans a scan.
+    That number is pinned here, so the splits stay the same although executors come and go.
+    """
+    spark = text.sparkSession
+    if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
+        spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
     columns = ("_metadata.file_name", "_metadata.file_block_start", "value")
     return text.select(*columns).toDF("file", "split_start", "value")
 

@@ -38,17 +38,14 @@ def join_quoted_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataF
     record = F.col("record")
     mark = F.substring_index(record, "\r", 1)
     text = F.substr(record, F.length(mark) + 2)
+    unmarked = F.when(text.contains("\n"), F.regexp_replace(text, _LINE_MARK, "\n")).otherwise(text)
     return (
         lookup_join(blocked, materialize(_continuations(blocked)), _BLOCK, "left")
         .withColumn("block", F.when(continues, F.col("owner")).otherwise(F.col("block")))
         .groupBy(*_BLOCK)
         .agg(F.array_join(in_order["marked"], "").alias("text"))
         .withColumn("record", F.explode(F.regexp_extract_all("text", F.lit(_RECORD), 0)))
-        .select(
-            "source_file",
-            mark.cast("bigint").alias("line_no"),
-            F.regexp_replace(text, _LINE_MARK, "\n").alias("line_text"),
-        )
+        .select("source_file", mark.cast("bigint").alias("line_no"), unmarked.alias("line_text"))
     )
 
 

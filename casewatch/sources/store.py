@@ -17,6 +17,7 @@ import json
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ class Snapshot:
         listing = json.loads(root.read_text(_commit_file(version))) if version else {}
         # Per table, the size of each live file.
         self.files: dict[str, dict[str, int]] = listing.get("files", {})
-        self.progress: dict[str, int | str] = listing.get("progress", {})
+        self.progress: dict[str, Any] = listing.get("progress", {})
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written, even without rows."""

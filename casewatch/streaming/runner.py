@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
+from casewatch.folders import literal_path
 from casewatch.sources.store import Changes, Store
 
 FILES_PER_BATCH = 1000
@@ -26,7 +27,7 @@ def read_feed(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream."""
-    return file_reader(spark, files_per_batch).schema(schema).parquet(folder)
+    return file_reader(spark, files_per_batch).schema(schema).parquet(literal_path(folder))
 
 
 def store_writer(

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import csv
 import io
+import os
+from datetime import date, datetime
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from casewatch.cases import latest_versions
 from casewatch.functions.delimited import split_fields, unquote
-from casewatch.jobs.load import write_raw_table
+from casewatch.jobs.raw_tables import write_notifications, write_raw_table
 from casewatch.sources.datasets import SCHEMAS
 from casewatch.sources.delivery import write_extracts, write_files
 from casewatch.sources.extracts import Dialect, Extracts
@@ -48,6 +51,15 @@ def test_line_numbers_hold_when_files_are_split(spark, tmp_path, configure):
     assert records == [(n, str(n)) for n in [2, 3, *range(11, 900)]]
 
 
+def test_line_numbers_hold_when_executors_are_lost_between_the_passes(spark, tmp_path, configure):
+    configure("spark.sql.files.openCostInBytes", "0")
+    write_csv(tmp_path, "a.csv", "N", *map(str, range(2, 900)))
+    configure("spark.sql.leafNodeDefaultParallelism", "9")
+    records = Extracts.from_folder(spark, str(tmp_path)).records(["N"])
+    configure("spark.sql.leafNodeDefaultParallelism", "5")
+    assert rows(records, "line_no", "n") == [(n, str(n)) for n in range(2, 900)]
+
+
 def test_files_come_back_as_they_were_written(spark, tmp_path):
     names = ["a b+%20.csv", "ç[1]{2}*.csv", "_under.csv", ".dot.csv", "a=1#?.csv"]
     lines = [(name, n, f"ÿ{n}") for name in names for n in range(1, 30)]
@@ -77,6 +89,20 @@ def test_raw_table_keeps_every_field_of_every_file(spark, tmp_path):
     assert (second.source_file, second.uti, second.new) == ("b.csv", "6", "5")
 
 
+def test_notifications_are_dated_by_file_name_or_else_by_modification(spark, tmp_path):
+    write_csv(tmp_path, "a-30-01-2025.csv", "NU_NOTIFIC;DT_NOTIFIC", "1;01/01/2025", "2")
+    write_csv(tmp_path, "a-01-02-2025.csv", "DT_NOTIFIC;NU_NOTIFIC", "02/01/2025;1")
+    os.utime(write_csv(tmp_path, "undated.csv", "NU_NOTIFIC", "2", "3"), (0, 86_400))
+    raw = write_notifications(
+        spark, str(tmp_path), str(tmp_path / "raw"), Dialect(day_first_dates=True)
+    )
+    assert rows(latest_versions(raw), "case_id", "notified_on", "published_at") == [
+        (1, date(2025, 1, 2), datetime(2025, 2, 1)),
+        (2, None, datetime(2025, 1, 30)),
+        (3, None, datetime(1970, 1, 2)),
+    ]
+
+
 @pytest.mark.parametrize("block_lines", [1, 4, 1000])
 def test_joined_lines_agree_with_a_csv_parser(spark, block_lines):
     random = Random(block_lines)

@@ -83,6 +83,13 @@ def test_an_empty_folder_gives_an_empty_table(tmp_path, store):
     assert read_cases(store).isEmpty()
 
 
+def test_files_are_read_again_once_the_table_was_replaced(spark, folder, store):
+    load.load_folder(str(folder), store)
+    replace_cases(case_rows(spark, []), store)
+    load.load_folder(str(folder), store)
+    assert loaded(store) == LOADED
+
+
 def test_a_dialect_sets_the_encoding_and_the_date_format(tmp_path, store):
     (tmp_path / "a.csv").write_text(f"{HEADER}\n1;05/01/2024;;;;;;;Ç\n2;2024-01-06", "utf-8")
     load.load_folder(str(tmp_path), store, dialect=Dialect("UTF-8", day_first_dates=True))
