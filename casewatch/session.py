@@ -1,4 +1,7 @@
-"""The Spark session that the command line and the tests run on."""
+"""The Spark session that the command line and the tests run on.
+
+The library works in any session; these settings make it faster and tidier.
+"""
 
 from __future__ import annotations
 
@@ -8,17 +11,26 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Split a hot join key even where that costs a later stage one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond this size the JVM would interpret a generated method; Spark then splits it up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # With one user there is nothing to isolate, and a class loader per session makes Spark
+    # compile the same generated code again and again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
+}
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
+    # A local file is cheap to open, so even a small table is worth spreading over the cores.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 
@@ -28,6 +40,6 @@ def build_session(
     """Start or reuse a session: on this machine if ``local_cores`` is given, else as submitted."""
     builder = SparkSession.builder.appName("casewatch").config(map=DEFAULT_SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]")
+        builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=dict(settings or {})).getOrCreate()

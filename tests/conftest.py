@@ -9,7 +9,7 @@ from tests.dirty_tables import write_dirty_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(4, {"spark.driver.memory": "4g"})
+    session = build_session(local_cores=4)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

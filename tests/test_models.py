@@ -195,6 +195,15 @@ def test_linkage_finds_spoiled_copies_without_labels(spark, transfers):
     ]
 
 
+def test_the_stated_age_stands_in_for_a_missing_birth_date(spark, transfers):
+    aged = [form | {"nu_idade_n": n % 90, "tp_idade": 3} for n, form in enumerate(transfers[:3000])]
+    copies = [form | {"dt_nasc": None} for form in aged[:300]]
+    found = {link[:2] for link in rows(linkage.link_patients(raw_rows(spark, aged + copies)))}
+    truth = {(n, n + 3000) for n in range(1, 301)}
+    assert len(found & truth) > 0.9 * len(truth)
+    assert len(found & truth) > 0.8 * len(found)
+
+
 def test_links_connect_the_same_cases_as_all_pairs_would(spark):
     random = Random(0)
 

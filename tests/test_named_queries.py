@@ -7,6 +7,7 @@ import re
 import pytest
 
 from casewatch.plans.catalog import QUERIES, equivalent_sql
+from tests.builders import RAW_FIELDS
 from tests.comparison import assert_matches_sql, data_folder
 
 STATED = [name for name, query in QUERIES.items() if equivalent_sql(query)]
@@ -42,7 +43,8 @@ def test_query_copes_with_empty_tables(spark, empty_folder, name):
     if name in STATED:
         assert_matches_sql(result, empty_folder, equivalent_sql(QUERIES[name]))
     else:
-        assert result.count() == (1 if name == "surveillance_report" else 0)
+        fixed_rows = {"surveillance_report": 1, "approx_column_cardinality": len(RAW_FIELDS)}
+        assert len(result.collect()) == fixed_rows.get(name, 0)
 
 
 @pytest.mark.parametrize(
