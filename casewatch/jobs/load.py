@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from casewatch.cases import accept_day_first_dates, read_attributes
 from casewatch.codebook import CASE_COLUMNS, REQUIRED_FIELDS, REQUIRED_HEADER
 from casewatch.folders import FileInfo
-from casewatch.functions.columns import sum_if, sums
+from casewatch.functions.columns import or_zero, sum_if, sums
 from casewatch.jobs.merge import insert_unseen
 from casewatch.jobs.tables import CASES, LOAD_LOG, LOADED_FILES, REJECTED_LINES
 from casewatch.scratch import staged
@@ -107,31 +107,30 @@ def _parse(extracts: Extracts) -> DataFrame:
 
 
 def _audit(headers: DataFrame, lines: DataFrame, inserted: DataFrame) -> DataFrame:
-    counts = (
-        lines.groupBy("source_file", "case_id")
-        .agg(F.count("*").alias("data_lines"), F.count_if("over_long").alias("over_long"))
+    """Add up what the headers, the lines and the inserted cases say about each file."""
+    files = headers.select("source_file", has_names(REQUIRED_HEADER).alias("complete"))
+    per_key = lines.groupBy("source_file", "case_id").agg(
+        F.count("*").alias("lines"), F.count_if("over_long").alias("over_long")
+    )
+    growth = inserted.select("source_file", F.lit(True).alias("is_new"))
+
+    complete, keys, new = F.bool_or("complete"), F.count("case_id"), F.count("is_new")
+    data_lines, over_long = or_zero(F.sum("lines")), or_zero(F.sum("over_long"))
+    keyed = sum_if(F.isnotnull("case_id"), F.col("lines"))
+    return (
+        files.unionByName(per_key, allowMissingColumns=True)
+        .unionByName(growth, allowMissingColumns=True)
         .groupBy("source_file")
         .agg(
-            *sums("data_lines", "over_long"),
-            sum_if(F.isnotnull("case_id"), F.col("data_lines")).alias("keyed"),
-            F.count("case_id").alias("keys"),
+            F.when(complete, "loaded").otherwise("skipped").alias("status"),
+            data_lines.alias("data_lines"),
+            F.when(complete, over_long).otherwise(0).alias("rejected"),
+            F.when(complete, data_lines - over_long - keyed).otherwise(0).alias("bad_key"),
+            (keyed - keys).alias("duplicate"),
+            (keys - new).alias("already_present"),
+            new.alias("inserted"),
         )
     )
-    growth = inserted.groupBy("source_file").agg(F.count("*").alias("inserted"))
-    files = headers.join(counts, "source_file", "left").join(growth, "source_file", "left")
-
-    complete = has_names(REQUIRED_HEADER)
-    data_lines, over_long, keyed, keys = map(F.col, ("data_lines", "over_long", "keyed", "keys"))
-    return files.fillna(0).select(
-        "source_file",
-        F.when(complete, "loaded").otherwise("skipped").alias("status"),
-        data_lines,
-        F.when(complete, over_long).otherwise(0).alias("rejected"),
-        F.when(complete, data_lines - over_long - keyed).otherwise(0).alias("bad_key"),
-        (keyed - keys).alias("duplicate"),
-        (keys - F.col("inserted")).alias("already_present"),
-        "inserted",
-    )
 
 
 def _fingerprint(file: FileInfo) -> str:

@@ -2,7 +2,8 @@
 
 Both operators are aggregates, so each task reduces a key to one row before the shuffle and a key
 that holds a third of the table costs no more than any other. Ties fall to the remaining columns,
-which keeps the choice the same when a lost task runs again.
+which keeps the choice the same when a lost task runs again. The result starts with the key and the
+order columns.
 """
 
 from __future__ import annotations
@@ -30,7 +31,4 @@ def _pick(
 ) -> DataFrame:
     rest = [name for name in rows.columns if name not in key and name not in order]
     members = F.struct(*map(quoted, [*order, *rest]))
-    picked = rows.groupBy(*key).agg(extreme(members).alias("_picked"))
-    return picked.select(
-        *(name if name in key else f"_picked.{quoted(name)}" for name in rows.columns)
-    )
+    return rows.groupBy(*key).agg(extreme(members).alias("_picked")).select(*key, "_picked.*")

@@ -8,6 +8,8 @@ of that equation bounds the relative error of every ``x``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +18,10 @@ from casewatch.functions.columns import array_sum
 from casewatch.operators.frames import with_totals
 from casewatch.scratch import as_table, materialize
 
-# A cycle takes plain steps, then steps whose values it keeps, and extrapolates from those.
-_PLAIN_STEPS = 8
-_KEPT_STEPS = 9
+# Most of the error dies out in a warm-up of plain steps. What remains has few components, which
+# each cycle then cancels by extrapolation. Lineage is cut after each run of steps.
+_WARM_UP_STEPS = (9, 9)
+_STEPS_PER_CYCLE = 14
 _MAX_CYCLES = 100
 
 
@@ -37,10 +40,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
     links = materialize(shares.unionByName(idle))
 
     estimate = nodes.withColumn("x0", F.lit(1.0))
+    for steps in _WARM_UP_STEPS:
+        for _ in range(steps):
+            estimate = _step(links, estimate, [_received("x0")])
+        estimate = materialize(estimate)
     for _ in range(_MAX_CYCLES):
-        advanced = materialize(_iterate(links, estimate, _PLAIN_STEPS, keep=1))
-        steps = materialize(_iterate(links, advanced, _KEPT_STEPS, keep=_KEPT_STEPS))
-        estimate = as_table(_extrapolate(steps))
+        estimate = as_table(_extrapolate(materialize(_successive_values(links, estimate))))
         if estimate.where(F.abs("residual") > tolerance / (2 + tolerance)).isEmpty():
             return with_totals(estimate, total=F.sum("x0")).select(
                 F.col("src").alias("node"), (F.col("x0") / F.col("total")).alias("score")
@@ -48,32 +53,40 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
-def _iterate(links: DataFrame, values: DataFrame, steps: int, keep: int) -> DataFrame:
-    """From each node's ``x0``, its values after the last ``keep`` steps, as ``x0``, ``x1``, ...
+def _received(value: str) -> Column:
+    return 1 + F.sum(F.col("share") * F.col(value))
+
+
+def _step(links: DataFrame, values: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
+    """Send each node's values along its links; aggregate them per receiver as ``x0``, ``x1``..."""
+    return (
+        links.join(values.hint("shuffle_hash"), "src")
+        .groupBy("dst")
+        .agg(*aggregates)
+        .toDF("src", *(f"x{index}" for index in range(len(aggregates))))
+    )
+
+
+def _successive_values(links: DataFrame, start: DataFrame) -> DataFrame:
+    """Each node's values after every step of a cycle.
 
-    Each step advances all values so far by one. The oldest stays with its node through the idle
-    link, which builds the series without a further join.
+    A step advances all values so far by one. The first stays with its node through the idle link,
+    which builds the series without a further join.
     """
-    receiver, share = F.col("dst").alias("src"), F.col("share")
-    oldest = F.max(F.when(share == 0, F.col("x0")))
-    advanced = [1 + F.sum(share * F.col(f"x{index}")) for index in range(keep)]
-    for step in range(steps):
-        count = max(step + 1 + keep - steps, 1)
-        series = [oldest, *advanced[: count - 1]] if count > 1 else advanced[:1]
-        values = (
-            links.join(values.hint("shuffle_hash"), "src")
-            .groupBy(receiver)
-            .agg(*(value.alias(f"x{index}") for index, value in enumerate(series)))
-        )
+    first = F.max(F.when(F.col("share") == 0, F.col("x0")))
+    advanced = [_received(f"x{index}") for index in range(_STEPS_PER_CYCLE - 1)]
+    values = _step(links, start, advanced[:1])
+    for count in range(1, _STEPS_PER_CYCLE):
+        values = _step(links, values, [first, *advanced[:count]])
     return values
 
 
 def _extrapolate(steps: DataFrame) -> DataFrame:
     """The mix of successive values with the least residual (reduced rank extrapolation).
 
-    It saves more than half of the steps, for one aggregate and a system of eight equations.
+    It saves more than half of the steps, for one aggregate and a system of a dozen equations.
     """
-    size = _KEPT_STEPS - 1
+    size = _STEPS_PER_CYCLE - 1
     before, after = F.array(*steps.columns[1:-1]), F.array(*steps.columns[2:])
     changes = F.zip_with(after, before, lambda new, old: new - old)
     series = steps.select("src", after.alias("values"), changes.alias("changes"))

@@ -68,7 +68,8 @@ class Extracts:
         """The extracts in a table of delivered lines: the ``.csv`` files outside subfolders."""
         path = F.col("source_file")
         lines = lines.where(path.endswith(SUFFIX) & ~path.contains("/") & ~is_blank("line_text"))
-        return cls(lines, materialize(_headers(lines)))
+        header_lines = first_per_key(lines, ["source_file"], ["line_no"])
+        return cls(lines, materialize(_headers(header_lines)))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, dialect: Dialect = DIALECT) -> Extracts:
@@ -94,13 +95,13 @@ class Extracts:
         """
         scanned = text.withColumn("id", F.monotonically_increasing_id())
         splits = materialize(_index_splits(scanned))
-        located = lookup_join(scanned, splits.drop("opening"), ["file", "split_start"], "left")
+        located = lookup_join(scanned, splits.drop("header"), ["file", "split_start"], "left")
         if dialect.multiline:
             lines = join_quoted_lines(_numbered(located, dialect)).where(~is_blank("line_text"))
         else:
             lines = _numbered(located.where(~is_blank("value")), dialect)
-        openings = splits.where(F.isnotnull("opening")).select("*", "opening.*")
-        return cls(lines, materialize(_headers(_numbered(openings, dialect))), dialect)
+        header_lines = splits.where(F.isnotnull("header")).select("*", "header.*")
+        return cls(lines, _headers(_numbered(header_lines, dialect)), dialect)
 
     def data_lines(self, names: Sequence[str] = ()) -> DataFrame:
         """The lines after each header, with what their header says about them.
@@ -206,15 +207,15 @@ def _texts(values: Iterable[str]) -> Column:
     return F.lit(list(values)).cast("array<string>")
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def _headers(header_lines: DataFrame) -> DataFrame:
     names = F.transform(split_fields(F.col("line_text")), unquote)
-    return first_per_key(lines, ["source_file"], ["line_no"]).select(
+    return header_lines.select(
         "source_file", F.col("line_no").alias("header_line"), names.alias("names")
     )
 
 
 def _index_splits(scanned: DataFrame) -> DataFrame:
-    """Per split: its range of ids, its first non-blank line, and what turns ids into numbers."""
+    """Per split: its range of ids, what turns them into numbers, and the header if it has it."""
     splits = scanned.groupBy("file", "split_start").agg(
         F.min("id").alias("first_id"),
         F.max("id").alias("last_id"),
@@ -223,12 +224,13 @@ def _index_splits(scanned: DataFrame) -> DataFrame:
     # Scans report file names percent-encoded, but with "+" standing for itself.
     name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
     lines = F.col("last_id") - F.col("first_id") + 1
-    last_line = F.sum(lines).over(Window.partitionBy("file").orderBy("split_start"))
+    so_far = Window.partitionBy("file").orderBy("split_start")
     return splits.select(
         "*",
         F.regexp_replace(name, f"^{_UNHIDDEN}", "").alias("source_file"),
-        (last_line - F.col("last_id")).alias("shift"),
-    )
+        (F.sum(lines).over(so_far) - F.col("last_id")).alias("shift"),
+        F.when(F.count("opening").over(so_far) == 1, F.col("opening")).alias("header"),
+    ).drop("opening")
 
 
 def _numbered(located: DataFrame, dialect: Dialect) -> DataFrame:

@@ -2,24 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from casewatch.codebook import CASE_SCHEMA, ORIGIN_SCHEMA, REQUIRED_FIELDS
+from casewatch.scratch import shared_folder
 from casewatch.sources.datasets import SCHEMAS
 from casewatch.sources.store import Store
 from casewatch.streaming import cases, notifications, portal, states
 from casewatch.streaming.runner import FILES_PER_BATCH, read_feed
 
+# Every partition of a stream's state costs a file per batch. Counts per state and date need few,
+# however many the session uses for shuffling cases.
+SMALL_STATE_PARTITIONS = 4
+
 _RAW_FIELDS = (*REQUIRED_FIELDS, "co_mun_not", "nosocomial")
 RAW_SCHEMA = ", ".join([ORIGIN_SCHEMA, *(f"{name} string" for name in _RAW_FIELDS)])
 
+
+@dataclass(frozen=True)
+class FeedJob:
+    """A streaming job. With ``small_state``, it shuffles nothing but counts per state and date."""
+
+    writer: Callable[[DataFrame, Store], DataStreamWriter]
+    schema: str
+    small_state: bool = False
+
+
 FEED_JOBS = {
-    "latest-cases": (cases.upsert_cases, RAW_SCHEMA),
-    "daily-cases": (notifications.count_daily_cases, RAW_SCHEMA),
-    "hospital-clusters": (notifications.detect_hospital_clusters, RAW_SCHEMA),
-    "state-indicators": (states.track_state_indicators, CASE_SCHEMA),
-    "growth-alerts": (states.raise_growth_alerts, CASE_SCHEMA),
-    "file-changes": (portal.follow_file_changes, SCHEMAS["remote_files"]),
+    "latest-cases": FeedJob(cases.upsert_cases, RAW_SCHEMA),
+    "daily-cases": FeedJob(notifications.count_daily_cases, RAW_SCHEMA),
+    "hospital-clusters": FeedJob(notifications.detect_hospital_clusters, RAW_SCHEMA),
+    "state-indicators": FeedJob(states.track_state_indicators, CASE_SCHEMA, small_state=True),
+    "growth-alerts": FeedJob(states.raise_growth_alerts, CASE_SCHEMA, small_state=True),
+    "file-changes": FeedJob(portal.follow_file_changes, SCHEMAS["remote_files"]),
 }
 
 
@@ -27,5 +46,17 @@ def follow_feed(
     name: str, folder: str, store: Store, files_per_batch: int = FILES_PER_BATCH
 ) -> DataStreamWriter:
     """One of the ``FEED_JOBS``, reading the folder with its declared schema."""
-    job, schema = FEED_JOBS[name]
-    return job(read_feed(store.spark, folder, schema, files_per_batch), store)
+    job = FEED_JOBS[name]
+    spark = _with_few_partitions(store.spark) if job.small_state else store.spark
+    return job.writer(read_feed(spark, folder, job.schema, files_per_batch), store)
+
+
+def _with_few_partitions(spark: SparkSession) -> SparkSession:
+    """A second session with the same settings and shared folder, so that the first is unchanged."""
+    shared_folder(spark)
+    session = spark.newSession()
+    for setting, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(setting):
+            session.conf.set(setting, value)
+    session.conf.set("spark.sql.shuffle.partitions", SMALL_STATE_PARTITIONS)
+    return session

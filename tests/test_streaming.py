@@ -12,6 +12,7 @@ from casewatch.codebook import CASE_SCHEMA
 from casewatch.jobs.tables import CASES, LOAD_LOG
 from casewatch.sources.datasets import SCHEMAS
 from casewatch.streaming import cases, notifications, portal, states
+from casewatch.streaming.feeds import SMALL_STATE_PARTITIONS, follow_feed
 from casewatch.streaming.runner import drain, read_feed
 from tests.builders import HEADER, RAW_SCHEMA, day, numbered, rows, table, write_csv
 
@@ -103,6 +104,16 @@ def test_state_indicators_survive_a_replay(feed, store, lose_last_acknowledgemen
     assert rows(store.read(states.STATE_INDICATORS)) == [(None, day(9), None, 25, 0, 0, 1, 4)]
 
 
+def test_small_state_gets_few_partitions_in_any_session(spark, store, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "500")
+    (tmp_path / "feed").mkdir()
+    pq.write_table(table(CASE_SCHEMA, [(1, day(0))]), tmp_path / "feed" / "a.parquet")
+    drain(follow_feed("state-indicators", str(tmp_path / "feed"), store))
+    assert rows(store.read(states.STATE_INDICATORS), "total") == [(1,)]
+    assert len(list(tmp_path.glob("store/_streams/*/state/0/[0-9]*"))) == SMALL_STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_a_late_case_withdraws_an_alert(feed, store):
     def deliver(offsets):
         records = [{"notified_on": day(offset), "state": "AA"} for offset in offsets]
