@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from casewatch.jobs import tables
 from casewatch.jobs.load import load_folder
 from casewatch.jobs.merge import compact_cases, read_cases, reload_year, upsert_corrections
 from casewatch.jobs.questions import query_cases
@@ -23,10 +24,26 @@ from casewatch.session import build_session
 from casewatch.sources.datasets import SCHEMAS
 from casewatch.sources.extracts import ENCODING, Dialect, Extracts
 from casewatch.sources.store import Store
+from casewatch.streaming import notifications, portal, states
 from casewatch.streaming.cases import ingest_extracts
 from casewatch.streaming.feeds import FEED_JOBS, follow_feed
 from casewatch.streaming.runner import drain
 
+_TABLES = {
+    table.name: table
+    for table in (
+        tables.CASES,
+        tables.LOAD_LOG,
+        tables.REJECTED_LINES,
+        tables.FETCH_LOG,
+        tables.DAILY_SUMMARY,
+        notifications.DAILY_CASES,
+        notifications.HOSPITAL_CLUSTERS,
+        states.STATE_INDICATORS,
+        states.GROWTH_ALERTS,
+        portal.FILE_EVENTS,
+    )
+}
 _PROFILES = {
     "headers": layouts.header_check,
     "sizes": layouts.extract_sizes,
@@ -117,6 +134,11 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     surveillance_report(read_cases(Store(spark, arguments.store)), responses, arguments.reports)
 
 
+def _show(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Show or export a table of a store, such as its load log or its rejected lines."""
+    return Store(spark, arguments.store).read(_TABLES[arguments.table])
+
+
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a Spark SQL query in which the case table is called "cases"."""
     return query_cases(read_cases(Store(spark, arguments.store)), arguments.text)
@@ -145,6 +167,7 @@ _ARGUMENTS = {
     "job": {"choices": FEED_JOBS},
     "feed": {"help": "the folder in which Parquet files arrive"},
     "year": {"type": int},
+    "table": {"choices": _TABLES},
     "aspect": {"choices": _PROFILES},
     "reports": {"help": "the folder of reports"},
     "data_dir": {"help": "the folder of input tables"},
@@ -174,6 +197,7 @@ _COMMANDS = {
     "compact": (_compact, "store"),
     "profile": (_profile, "aspect", "folder", *_DIALECT, *_RESULT),
     "report": (_report, "store", "reports", "--news"),
+    "show": (_show, "table", "store", *_RESULT),
     "sql": (_sql, "store", "text", *_RESULT),
     "query": (_query, "name", "data_dir", *_RESULT),
 }

@@ -1,8 +1,8 @@
 """Fields of one semicolon-separated line.
 
 Spark's CSV reader binds all files of a scan to one column order and cannot tell a short line
-from an over-long one, so lines are split with expressions instead. Counting, splitting and
-unquoting are separate steps, so that a reader of nine fields does not pay for two hundred.
+from an over-long one, so lines are split with expressions instead. Splitting and unquoting are
+separate steps, so that a reader of nine fields does not pay for unquoting two hundred.
 """
 
 from __future__ import annotations
@@ -24,21 +24,11 @@ def is_blank(line: Column | str) -> Column:
     return F.ltrim(line) == ""
 
 
-def split_fields(line: Column, leading: Column | None = None) -> Column:
-    """The line's fields, still quoted. A quote left open runs to the end of the line.
-
-    If only the ``leading`` so many fields are needed, the rest may be left in one piece.
-    """
+def split_fields(line: Column) -> Column:
+    """The line's fields, still quoted. A quote left open runs to the end of the line."""
     needs_care = line.contains('"') & line.rlike(_QUOTED_SEPARATOR)
     careful = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_SEPARATOR_AND_FIELD))
-    plain = F.split(line, ";", -1 if leading is None else leading + 1)
-    return F.when(needs_care, careful).otherwise(plain)
-
-
-def has_more_fields(line: Column, count: Column) -> Column:
-    """Whether the line has over ``count`` fields. One with too few semicolons is never split."""
-    head = F.call_function("substring_index", line, F.lit(";"), count)
-    return (F.octet_length(head) < F.octet_length(line)) & (F.size(split_fields(line)) > count)
+    return F.when(needs_care, careful).otherwise(F.split(line, ";"))
 
 
 def ends_in_open_quote(line: Column) -> Column:

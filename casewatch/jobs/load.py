@@ -15,14 +15,7 @@ from casewatch.functions.columns import or_zero, sum_if, sums
 from casewatch.jobs.merge import insert_unseen
 from casewatch.jobs.tables import CASES, LOAD_LOG, LOADED_FILES, REJECTED_LINES
 from casewatch.scratch import staged
-from casewatch.sources.extracts import (
-    DIALECT,
-    Dialect,
-    Extracts,
-    has_names,
-    list_extracts,
-    over_long_lines,
-)
+from casewatch.sources.extracts import DIALECT, Dialect, Extracts, has_names, list_extracts
 from casewatch.sources.store import Changes, Store
 
 log = logging.getLogger(__name__)
@@ -84,7 +77,7 @@ def load_extracts(extracts: Extracts, changes: Changes) -> DataFrame:
             F.count_if(F.col("status") == "skipped"), *sums("data_lines", "inserted", "rejected")
         ).first()
         if rejected:
-            changes.append(REJECTED_LINES, over_long_lines(lines.where("complete")))
+            changes.append(REJECTED_LINES, lines.where("complete AND over_long"))
             log.warning("%d over-long lines went to the table %s", rejected, REJECTED_LINES.name)
     log.info("read %d lines and inserted %d cases", read or 0, inserted or 0)
     if skipped:
@@ -99,11 +92,9 @@ def _parse(extracts: Extracts) -> DataFrame:
     raw = extracts.data_lines(REQUIRED_HEADER).withColumns(fields)
     if extracts.dialect.day_first_dates:
         raw = accept_day_first_dates(raw)
-    return read_attributes(
-        raw,
-        [*CASE_COLUMNS, "source_file", "line_no", "expected_fields", "over_long", "complete"],
-        line_text=F.when(F.col("over_long"), F.col("line_text")),
-    )
+    kept = ("source_file", "line_no", "expected_fields", "seen_fields", "over_long", "complete")
+    line_text = F.when(F.col("over_long"), F.col("line_text"))
+    return read_attributes(raw, [*CASE_COLUMNS, *kept], line_text=line_text)
 
 
 def _audit(headers: DataFrame, lines: DataFrame, inserted: DataFrame) -> DataFrame:

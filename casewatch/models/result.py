@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from casewatch.folders import Folder
+
 log = logging.getLogger(__name__)
 
 
@@ -19,7 +22,9 @@ class ModelResult:
     predictions: DataFrame
     quality: Mapping[str, float | None]
 
-    def reported(self) -> DataFrame:
-        """Log the quality figures and return the predictions."""
-        log.info("%s on held-out rows: %s", self.name, dict(self.quality))
+    def reported(self, folder: str) -> DataFrame:
+        """The predictions, after logging their quality and saving it as ``quality.json``."""
+        figures = json.dumps(dict(self.quality))
+        log.info("%s on held-out rows: %s", self.name, figures)
+        Folder(self.predictions.sparkSession, folder).write_text("quality.json", figures)
         return self.predictions

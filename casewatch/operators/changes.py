@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 def with_previous(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Add the ``previous`` value of each key, for a log with one row per key and timestamp.
 
-    A key's log may be too long for one task, so it is cut into days. Each day gets one extra row
-    that carries over the last value of the key's day before. The frame is read twice.
+    A key's log may be too long for one task, so it is cut into hours. Each hour gets one extra
+    row that carries over the last value before it. The frame is read twice.
     """
-    dated = rows.withColumn("_day", F.to_date(time))
-    closing = dated.groupBy(key, "_day").agg(F.max_by(value, time).alias(value))
-    carried = closing.withColumn(value, F.lag(value).over(Window.partitionBy(key).orderBy("_day")))
-    within_day = Window.partitionBy(key, "_day").orderBy(F.asc_nulls_first(time))
+    cut = rows.withColumn("_hour", F.unix_date(F.to_date(time)) * 24 + F.hour(time))
+    closing = cut.groupBy(key, "_hour").agg(F.max_by(value, time).alias(value))
+    carried = closing.withColumn(value, F.lag(value).over(Window.partitionBy(key).orderBy("_hour")))
+    within_hour = Window.partitionBy(key, "_hour").orderBy(F.asc_nulls_first(time))
     return (
-        dated.unionByName(carried, allowMissingColumns=True)
-        .withColumn("previous", F.lag(value).over(within_day))
+        cut.unionByName(carried, allowMissingColumns=True)
+        .withColumn("previous", F.lag(value).over(within_hour))
         .where(F.isnotnull(time))
-        .drop("_day")
+        .drop("_hour")
     )
 
 

@@ -47,10 +47,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = forest_roots(remaining.groupBy("src").agg(F.min("dst")).toDF("node", "parent"))
         merges = roots.select("node", F.col("root").alias("parent"))
         forests.append(merges)
-        for end in ("src", "dst"):
-            merged = remaining.join(merges.toDF(end, "parent").hint("merge"), end, "left")
-            remaining = merged.withColumn(end, F.coalesce("parent", end)).drop("parent")
-        remaining = as_table(_descending_edges(remaining))
+        # Copies of one edge compress so well that Spark would not see them as skew in a join.
+        half_merged = _relabel(remaining, "src", merges).distinct()
+        remaining = as_table(_descending_edges(_relabel(half_merged, "dst", merges)))
     if len(forests) > 1:
         roots = forest_roots(reduce(DataFrame.unionByName, forests))
     return roots.select("node", F.col("root").alias("component"))
@@ -71,6 +70,15 @@ def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def _relabel(edges: DataFrame, end: str, merges: DataFrame) -> DataFrame:
+    return (
+        edges.join(merges.toDF(end, "parent").hint("merge"), end, "left")
+        .withColumn(end, F.coalesce("parent", end))
+        .where(F.col("src") != F.col("dst"))
+        .drop("parent")
+    )
+
+
 def _descending_edges(edges: DataFrame) -> DataFrame:
     return (
         edges.where(F.col("src") != F.col("dst"))

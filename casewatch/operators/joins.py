@@ -19,6 +19,12 @@ SALTS = 256
 _BYTES_PER_ENTRY = 64
 
 
+def fits_broadcast(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether rows that are cheap to read are small enough to send to every executor."""
+    (size,) = rows.select(_size_in_bytes()).first()
+    return size <= broadcast_bytes
+
+
 def join_side(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Mark rows that are cheap to read for broadcast if they are small, else for a merge join."""
     (size,) = rows.select(_size_in_bytes()).first()
@@ -40,8 +46,7 @@ def lookup_join(
     broadcast and the facts stay where they are. Beyond that the facts are shuffled, with each key
     spread over ``SALTS`` tasks by a hash of the row.
     """
-    (size,) = lookup.select(_size_in_bytes()).first()
-    if size <= broadcast_bytes:
+    if fits_broadcast(lookup, broadcast_bytes):
         return facts.join(F.broadcast(lookup), list(on), how)
     salted = facts.withColumn("_salt", F.pmod(F.hash("*"), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.collection import news, portal
-from casewatch.scratch import materialize, work_folder
+from casewatch.plans.outputs import output_folder
+from casewatch.scratch import materialize
 from casewatch.sources.datasets import read_dataset
 
 
@@ -23,7 +24,7 @@ def plan_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
             read_dataset(spark, data_dir, "local_files"),
         )
     )
-    portal.download_list(plan).write.json(work_folder(spark, "downloads").path)
+    portal.download_list(plan).write.json(output_folder(spark, "downloads"))
     return plan
 
 

@@ -11,7 +11,7 @@ from casewatch import cases
 from casewatch.codebook import CASE_COLUMNS
 from casewatch.jobs import load, merge, summary
 from casewatch.jobs.tables import CASE_HISTORY, CASES
-from casewatch.plans.stores import empty_store, working_copy
+from casewatch.plans.outputs import empty_store, working_copy
 from casewatch.quality import revisions
 from casewatch.sources.datasets import read_dataset
 from casewatch.sources.extracts import Extracts

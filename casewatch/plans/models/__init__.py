@@ -1,31 +1,36 @@
-"""Model predictions. Their quality on held-out rows goes to the log."""
+"""Model predictions. Their quality on held-out rows goes to the log and to a new folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.models import forecast, linkage, patients, seasons
+from casewatch.plans.outputs import output_folder
 from casewatch.sources.datasets import read_dataset
 
 
 def death_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case's risk of death, learned from the cases whose outcome is known."""
-    return patients.death_risk(read_dataset(spark, data_dir, "notifications")).reported()
+    result = patients.death_risk(read_dataset(spark, data_dir, "notifications"))
+    return result.reported(output_folder(spark, "death-risk"))
 
 
 def icu_stay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected length of each ICU stay, open ones included."""
-    return patients.icu_stay(read_dataset(spark, data_dir, "notifications")).reported()
+    result = patients.icu_stay(read_dataset(spark, data_dir, "notifications"))
+    return result.reported(output_folder(spark, "icu-stay"))
 
 
 def impute_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely cause of each case, also where the form leaves it unspecified."""
-    return patients.likely_cause(read_dataset(spark, data_dir, "notifications")).reported()
+    result = patients.likely_cause(read_dataset(spark, data_dir, "notifications"))
+    return result.reported(output_folder(spark, "likely-cause"))
 
 
 def weekly_case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's cases in the next four weeks, with a test on the last four whole weeks."""
-    return forecast.weekly_case_forecast(read_dataset(spark, data_dir, "stored_cases")).reported()
+    result = forecast.weekly_case_forecast(read_dataset(spark, data_dir, "stored_cases"))
+    return result.reported(output_folder(spark, "weekly-case-forecast"))
 
 
 def seasonal_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

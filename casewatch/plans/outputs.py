@@ -1,7 +1,9 @@
-"""Stores in the shared space, for the named queries that write tables."""
+"""Where named queries write: new folders and stores in the shared space."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import SparkSession
 
 from casewatch.jobs.merge import replace_cases
@@ -9,10 +11,19 @@ from casewatch.scratch import work_folder
 from casewatch.sources.datasets import read_dataset
 from casewatch.sources.store import Store
 
+log = logging.getLogger(__name__)
+
+
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new folder, which is logged so that the output can be found."""
+    path = work_folder(spark, purpose).path
+    log.info("writing to %s", path)
+    return path
+
 
 def empty_store(spark: SparkSession) -> Store:
     """A store at a new location."""
-    return Store(spark, work_folder(spark, "store").path)
+    return Store(spark, output_folder(spark, "store"))
 
 
 def working_copy(spark: SparkSession, data_dir: str) -> Store:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casewatch.plans.outputs import output_folder
 from casewatch.quality import estimates, layouts, profiles, timelines, validation
-from casewatch.scratch import work_folder, write_and_read
+from casewatch.scratch import write_and_read
 from casewatch.sources.datasets import read_dataset
 from casewatch.sources.extracts import Extracts
 
@@ -37,7 +38,7 @@ def extract_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lines that have more fields than their header to a quarantine folder."""
     rejected = _extracts(spark, data_dir).rejected_lines()
-    return write_and_read(rejected.hint("rebalance"), work_folder(spark, "rejected-lines").path)
+    return write_and_read(rejected.hint("rebalance"), output_folder(spark, "rejected-lines"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def code_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw rows into passing and quarantined ones, and list each failed check."""
     raw = read_dataset(spark, data_dir, "notifications")
-    return validation.quarantine(raw, work_folder(spark, "validated").path)
+    return validation.quarantine(raw, output_folder(spark, "validated"))
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.analysis import report_data
 from casewatch.jobs import questions, report
-from casewatch.scratch import work_folder
+from casewatch.plans.outputs import output_folder
 from casewatch.sources.datasets import read_dataset
 
 STANDING_QUESTIONS = {
@@ -24,7 +24,7 @@ def report_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_report_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's nested record for each state, also written as JSON lines."""
     cases = read_dataset(spark, data_dir, "stored_cases")
-    return report.publish_state_reports(cases, work_folder(spark, "state-reports").path)
+    return report.publish_state_reports(cases, output_folder(spark, "state-reports"))
 
 
 def surveillance_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def surveillance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.surveillance_report(
         read_dataset(spark, data_dir, "stored_cases"),
         read_dataset(spark, data_dir, "news_responses"),
-        work_folder(spark, "reports").path,
+        output_folder(spark, "reports"),
     )
 
 

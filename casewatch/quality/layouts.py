@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from casewatch.codebook import REQUIRED_HEADER
 from casewatch.functions.columns import or_zero
-from casewatch.functions.delimited import split_fields, unquote
 from casewatch.functions.parsing import type_name, type_rank
 from casewatch.operators.frames import with_totals
 from casewatch.scratch import materialize
@@ -31,13 +30,8 @@ def header_check(extracts: Extracts) -> DataFrame:
 
 def inferred_types(extracts: Extracts) -> DataFrame:
     """The type and filled count of every column of every extract, from all of its records."""
-    fields = F.posexplode(split_fields(F.col("line_text"))).alias("position", "field")
     seen = (
-        extracts.data_lines()
-        .where("NOT over_long")
-        .select("source_file", fields)
-        .where(F.col("field") != "")
-        .withColumn("value", unquote(F.col("field")))
+        extracts.fields()
         .withColumn("rank", type_rank("value"))
         .groupBy("source_file", "position")
         .agg(F.count("rank").alias("filled"), F.max("rank").alias("widest"))

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from casewatch.codebook import ORIGIN_COLUMNS
 from casewatch.folders import FileInfo, Folder, literal_path
 from casewatch.functions.columns import bind
-from casewatch.functions.delimited import has_more_fields, is_blank, split_fields, unquote
+from casewatch.functions.delimited import is_blank, split_fields, unquote
 from casewatch.functions.parsing import present_items
 from casewatch.operators.dedupe import first_per_key
-from casewatch.operators.frames import empty_frame
+from casewatch.operators.frames import empty_frame, evaluate_once
 from casewatch.operators.joins import lookup_join
 from casewatch.scratch import materialize, work_folder
 from casewatch.sources.datasets import SCHEMAS
@@ -106,30 +106,32 @@ class Extracts:
     def data_lines(self, names: Sequence[str] = ()) -> DataFrame:
         """The lines after each header, with what their header says about them.
 
-        ``expected_fields`` counts the header's fields and a line is ``over_long`` if it has more.
+        A line is ``over_long`` if its ``seen_fields`` exceed the header's ``expected_fields``.
         ``values`` holds the text under each of ``names``, null where it is missing or absent,
         and ``complete`` says whether the header has all of them.
         """
-        places = F.transform(_texts(names), lambda name: F.array_position("names", name) - 1)
-        layouts = self.headers.select(
-            "source_file",
-            "header_line",
-            F.size("names").cast("bigint").alias("expected_fields"),
-            places.cast("array<int>").alias("places"),
-            has_names(names).alias("complete"),
-        )
-        line = F.col("line_text")
-        values = bind(
-            split_fields(line, leading=F.array_max("places") + 1),
-            lambda fields: F.transform("places", lambda place: unquote(F.get(fields, place))),
-        )
+
+        def read(fields: Column) -> Column:
+            values = F.transform("places", lambda place: unquote(F.get(fields, place)))
+            seen_fields = F.size(fields).cast("bigint")
+            return F.struct(seen_fields.alias("seen_fields"), values.alias("values"))
+
+        content = bind(split_fields(F.col("line_text")), read)
         return (
-            lookup_join(self.lines, layouts, ["source_file"])
-            .where(F.col("line_no") > F.col("header_line"))
-            .withColumn("over_long", has_more_fields(line, F.col("expected_fields")))
-            .withColumn("values", values)
+            evaluate_once(self._with_layouts(names), "content", content)
+            .select(*self.lines.columns, "expected_fields", "complete", "content.*")
+            .withColumn("over_long", F.col("seen_fields") > F.col("expected_fields"))
             .withColumn("values", present_items("values"))
-            .drop("header_line", "places")
+        )
+
+    def fields(self) -> DataFrame:
+        """``source_file``, ``position`` and ``value`` of every non-empty field of every record."""
+        return (
+            evaluate_once(self._with_layouts(), "fields", split_fields(F.col("line_text")))
+            .where(F.size("fields") <= F.col("expected_fields"))
+            .select("source_file", F.posexplode("fields").alias("position", "value"))
+            .where(F.col("value") != "")
+            .withColumn("value", unquote(F.col("value")))
         )
 
     def records(self, names: Sequence[str]) -> DataFrame:
@@ -144,7 +146,8 @@ class Extracts:
 
     def rejected_lines(self) -> DataFrame:
         """The data lines with more fields than their header, which cannot be bound to it."""
-        return over_long_lines(self.data_lines())
+        columns = ("source_file", "line_no", "expected_fields", "seen_fields", "line_text")
+        return self.data_lines().where("over_long").select(*columns)
 
     def all_names(self) -> list[str]:
         """The names in any header, by the earliest place that they have in one."""
@@ -152,13 +155,18 @@ class Extracts:
         earliest = places.groupBy("name").agg(F.min("place").alias("place")).collect()
         return [name for _, name in sorted((row.place, row.name) for row in earliest)]
 
-
-def over_long_lines(data_lines: DataFrame) -> DataFrame:
-    """Each over-long row of ``Extracts.data_lines``, with the number of its fields."""
-    seen_fields = F.size(split_fields(F.col("line_text"))).cast("bigint").alias("seen_fields")
-    return data_lines.where("over_long").select(
-        "source_file", "line_no", "expected_fields", seen_fields, "line_text"
-    )
+    def _with_layouts(self, names: Sequence[str] = ()) -> DataFrame:
+        """The lines after each header, with the ``places`` that the names have in it."""
+        places = F.transform(_texts(names), lambda name: F.array_position("names", name) - 1)
+        layouts = self.headers.select(
+            "source_file",
+            "header_line",
+            F.size("names").cast("bigint").alias("expected_fields"),
+            places.cast("array<int>").alias("places"),
+            has_names(names).alias("complete"),
+        )
+        lines = lookup_join(self.lines, layouts, ["source_file"])
+        return lines.where(F.col("line_no") > F.col("header_line"))
 
 
 def list_extracts(spark: SparkSession, folder: str) -> list[FileInfo]:

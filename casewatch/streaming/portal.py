@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from casewatch.collection.portal import file_changes
-from casewatch.operators.joins import join_side
+from casewatch.operators.joins import BROADCAST_BYTES, fits_broadcast
 from casewatch.scratch import materialize
 from casewatch.sources.store import Changes, Store, Table
 from casewatch.streaming.runner import store_writer
@@ -23,17 +24,24 @@ _CHECKS = Table(
 )
 
 
-def follow_file_changes(checks: DataFrame, store: Store) -> DataStreamWriter:
+def follow_file_changes(
+    checks: DataFrame, store: Store, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataStreamWriter:
     """Keep ``FILE_EVENTS``: when each url first appeared and whenever its size changed.
 
     A late check can add or withdraw events, so all checks are kept and the events of the urls
-    that a batch mentions are derived again.
+    that a batch mentions are derived again. If those urls are too many to broadcast, all events
+    are: a join would shuffle every check too, and would put all checks of one url in one task.
     """
 
     def update(batch: DataFrame, changes: Changes) -> None:
         urls = materialize(changes.append(_CHECKS, batch).select("url").distinct())
-        history = changes.read(_CHECKS).join(join_side(urls), "url", "left_semi")
-        changes.replace_keys(FILE_EVENTS, urls, file_changes(history))
+        history = changes.read(_CHECKS)
+        if changes.has(FILE_EVENTS) and fits_broadcast(urls, broadcast_bytes):
+            touched = history.join(F.broadcast(urls), "url", "left_semi")
+            changes.replace_keys(FILE_EVENTS, urls, file_changes(touched))
+        else:
+            changes.replace(FILE_EVENTS, file_changes(history))
 
     sizes = checks.select("url", "checked_at", "size_bytes")
     return store_writer(sizes, store, FILE_EVENTS.name, update)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 
 from casewatch.cli import main
-from casewatch.streaming.notifications import DAILY_CASES
 from tests.builders import HEADER, RAW_SCHEMA, day, numbered, rows, table, write_csv
 
 
@@ -48,8 +47,10 @@ def test_a_folder_can_be_profiled_without_loading_it(spark, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "out"))) == [("b.csv", "UTI", "bigint", "double")]
 
 
-def test_a_staged_folder_can_feed_a_stream(store, tmp_path):
+def test_a_staged_folder_can_feed_a_stream(spark, tmp_path):
+    raw, store, output = (str(tmp_path / name) for name in ("raw", "store", "out"))
     write_csv(tmp_path, "a.csv", HEADER, f"1;{day(0)};F;2", f"1;{day(1)}")
-    main(["stage", str(tmp_path), str(tmp_path / "raw")])
-    main(["follow", "daily-cases", str(tmp_path / "raw"), store.root.path])
-    assert rows(store.read(DAILY_CASES)) == [(day(0), None, 1, 1, 0)]
+    main(["stage", str(tmp_path), raw])
+    main(["follow", "daily-cases", raw, store])
+    main(["show", "daily_cases", store, "--output", output])
+    assert rows(spark.read.parquet(output)) == [(day(0), None, 1, 1, 0)]

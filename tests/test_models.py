@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 from itertools import combinations
@@ -121,6 +122,12 @@ def test_forecast_follows_a_new_level_and_sees_only_the_past(spark):
     assert forecasts[1][4][4] < 5
 
 
+def test_the_error_on_the_test_weeks_is_saved(spark, tmp_path):
+    weekly_case_forecast(weekly_cases(spark, {"AA": [5] * 20 + [7] * 4 + [1]})).reported(tmp_path)
+    saved = json.loads((tmp_path / "quality.json").read_text())
+    assert saved == {"weeks": 4, "mean_absolute_error": pytest.approx(2)}
+
+
 def test_turning_points_of_a_wave_are_found_and_noise_has_none(spark):
     wave = [20] * 20 + list(range(20, 200, 12)) + list(range(200, 20, -12)) + [20] * 20 + [1]
     noise = np.random.default_rng(0).poisson(20, 70).tolist()

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from casewatch.scratch import shared_folder
+from casewatch.scratch import as_table, materialize, shared_folder
 from casewatch.sources.store import Table
 from tests.builders import rows
 
@@ -60,6 +60,15 @@ def test_replacing_keys_rewrites_only_their_files(spark, store):
     assert set(rows(rewritten, "tens")) == {(1,)}
 
 
+def test_lineage_is_cut_in_the_configured_folder(spark, configure, monkeypatch, tmp_path):
+    # Spark fixes the real setting when the session starts, so another name stands in for it.
+    monkeypatch.setattr("casewatch.scratch.SHARED_FOLDER_SETTING", "test.checkpoint.dir")
+    configure("test.checkpoint.dir", str(tmp_path))
+    assert materialize(spark.range(3)).count() == as_table(spark.range(3)).count() == 3
+    assert list(tmp_path.glob("*/rdd-*/part-*"))
+    assert list(tmp_path.glob("table-*/*.parquet"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     # A stand-in for a cluster session in which no checkpoint folder is set.
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -124,10 +125,13 @@ def test_a_late_case_withdraws_an_alert(feed, store):
     assert deliver([0]) == []
 
 
-def test_a_late_check_takes_its_place_in_time(feed, store):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
+def test_a_late_check_takes_its_place_in_time(feed, store, broadcast_bytes):
+    job = partial(portal.follow_file_changes, broadcast_bytes=broadcast_bytes)
+
     def deliver(*checks):
         records = [(url, "a.csv", size, datetime(2025, 1, date)) for url, date, size in checks]
-        feed(portal.follow_file_changes, SCHEMAS["remote_files"], records)
+        feed(job, SCHEMAS["remote_files"], records)
         events = store.read(portal.FILE_EVENTS)
         return rows(events.selectExpr("url", "day(checked_at)", "event", "previous_size"))
 
