@@ -40,9 +40,8 @@ def death_risk(raw: DataFrame) -> ModelResult:
     cases = first_rows(raw, *_PATIENT, *more, "outcome")
     examples = _examples(cases.withColumn("died", F.when(is_closed(), died())), "died", *more)
     label = F.col("died").cast("double")
-    scored = _class_probabilities(examples, label, classes=2)
-    predictions = materialize(
-        scored.select("case_id", "split", "died", F.get("probabilities", 1).alias("risk"))
+    predictions = _class_probabilities(examples, label, classes=2).select(
+        "case_id", "split", "died", F.get("probabilities", 1).alias("risk")
     )
 
     quality = _test_figures(predictions, mean_risk=F.avg("risk"), death_share=F.avg(label))
@@ -63,8 +62,8 @@ def icu_stay(raw: DataFrame) -> ModelResult:
         scored = _fit(LinearRegression(solver="l-bfgs"), training, size).transform(examples)
     else:
         scored = examples.withColumn("prediction", F.lit(0.0))
-    predictions = materialize(
-        scored.select("case_id", "split", "stay_days", F.exp("prediction").alias("predicted_days"))
+    predictions = scored.select(
+        "case_id", "split", "stay_days", F.exp("prediction").alias("predicted_days")
     )
     error = F.avg(F.abs(F.ln(F.col("predicted_days") / F.col("stay_days"))))
     return ModelResult("ICU stay", predictions, _test_figures(predictions, mean_log_error=error))
@@ -83,14 +82,12 @@ def likely_cause(raw: DataFrame) -> ModelResult:
     examples = _examples(cases, "known_code", "month", "season", "state")
     label = F.array_position(causes, F.col("known_code")) - 1.0
     best = F.array_max("probabilities")
-    predictions = materialize(
-        _class_probabilities(examples, label, classes=len(KNOWN_CAUSES)).select(
-            "case_id",
-            "split",
-            "known_code",
-            causes[F.array_position("probabilities", best) - 1].alias("predicted_code"),
-            best.alias("probability"),
-        )
+    predictions = _class_probabilities(examples, label, classes=len(KNOWN_CAUSES)).select(
+        "case_id",
+        "split",
+        "known_code",
+        causes[F.array_position("probabilities", best) - 1].alias("predicted_code"),
+        best.alias("probability"),
     )
     accuracy = F.avg((F.col("predicted_code") == F.col("known_code")).cast("int"))
     return ModelResult("likely cause", predictions, _test_figures(predictions, accuracy=accuracy))

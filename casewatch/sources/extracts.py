@@ -163,7 +163,7 @@ class Extracts:
             "header_line",
             F.size("names").cast("bigint").alias("expected_fields"),
             places.cast("array<int>").alias("places"),
-            has_names(names).alias("complete"),
+            (~F.array_contains(places, -1)).alias("complete"),
         )
         lines = lookup_join(self.lines, layouts, ["source_file"])
         return lines.where(F.col("line_no") > F.col("header_line"))

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from casewatch.plans import models, quality
+from casewatch.plans import models, places, quality
 from casewatch.plans.catalog import with_terms
 from tests.comparison import data_folder, run_sql
 
@@ -87,3 +87,33 @@ def test_overlaps_are_close_to_the_exact_ones(spark, folder):
     assert len(found) > 0
     assert pairs[pairs.overlap.isna()].exact.lt(0.15).all()
     assert (pairs.overlap - pairs.exact).abs().max() < 0.05
+
+
+def test_distinct_values_are_close_to_the_exact_counts(spark, folder):
+    counts = """
+        SELECT column_name, count(*) AS non_null, count(DISTINCT text) AS exact
+        FROM (FROM filled_rows WHERE complete IS NULL) UNPIVOT (text FOR column_name IN (
+            COLUMNS(* EXCLUDE (complete, source_file, source_row, published_at))))
+        GROUP BY ALL"""
+    estimates = quality.approx_column_cardinality(spark, folder).toPandas()
+    both = estimates.merge(exact(folder, counts), "left").fillna({"exact": 0})
+    assert list(both.distinct_values) == pytest.approx(list(both.exact), rel=0.05, abs=2)
+
+
+def test_the_review_sample_weighs_up_to_the_mortality_of_the_table(spark, folder):
+    sample = quality.review_sample(spark, folder).toPandas()
+    died = exact(folder, "SELECT outcome FROM stored_cases").outcome == "Óbito"
+    assert sample.weight.sum() == pytest.approx(len(died))
+    share = np.average(sample.outcome == "Óbito", weights=sample.weight)
+    assert share == pytest.approx(died.mean(), abs=0.01)
+
+
+def test_hub_scores_match_a_direct_solution(spark, folder):
+    scores = places.referral_hub_rank(spark, folder).toPandas().set_index("municipality_code").score
+    journeys = exact(folder, "FROM flows WHERE home_code <> care_code")
+    flow = journeys.pivot(index="care_code", columns="home_code", values="cases")
+    flow = flow.reindex(index=scores.index, columns=scores.index).fillna(0)
+    passed = (flow / flow.sum()).fillna(1 / len(flow))
+    jump = np.full(len(flow), 0.15 / len(flow))
+    solution = np.linalg.solve(np.eye(len(flow)) - 0.85 * passed, jump)
+    assert list(scores) == pytest.approx(solution, rel=1e-4)
