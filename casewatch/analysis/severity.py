@@ -1,4 +1,4 @@
-"""Who dies: mortality by patient group, place, vaccination, signs and time since onset.
+"""Who dies: mortality by patient group, place, signs and time since onset.
 
 Cases are first counted into cells of a few coded values. All further work is on those cells.
 """
@@ -10,19 +10,8 @@ from pyspark.sql import functions as F
 
 from casewatch.analysis.series import BY_STATE, case_counts
 from casewatch.cases import AGE_PARTS, age_band, first_rows
-from casewatch.codebook import (
-    COVID,
-    DEATH,
-    INFLUENZA,
-    NO,
-    RECOVERY,
-    SIGNS,
-    YES,
-    died,
-    is_closed,
-    is_yes,
-)
-from casewatch.functions.columns import lookup, sums
+from casewatch.codebook import SIGNS, died, is_closed, is_yes
+from casewatch.functions.columns import sums
 from casewatch.functions.dates import days_between, year_of
 from casewatch.functions.rates import percent, percent_interval
 
@@ -77,36 +66,6 @@ def standardised_mortality(raw: DataFrame) -> DataFrame:
     )
 
 
-def vaccination_risk_ratio(raw: DataFrame) -> DataFrame:
-    """Risk of death with a vaccine against that without, among cases of the matching illness.
-
-    ``adjusted_ratio`` is the Mantel-Haenszel ratio over strata of age band and home state.
-    """
-    answers = ["classification", "outcome", "covid_vaccinated", "flu_vaccinated"]
-    cause = F.col("classification")
-    dose = F.when(cause == COVID, F.col("covid_vaccinated")).otherwise(F.col("flu_vaccinated"))
-    strata = (
-        first_rows(raw, "notified_on", "state", *AGE_PARTS, *answers)
-        .where(dose.isin(YES, NO) & F.col("outcome").isin(RECOVERY, DEATH))
-        .withColumn("vaccine", lookup(cause, {COVID: "covid", INFLUENZA: "flu"}))
-        .dropna(subset=["vaccine", "notified_on"])
-        .groupBy("vaccine", year_of("notified_on").alias("year"), age_band(), "state")
-        .agg(
-            F.count_if(dose == YES).alias("vaccinated"),
-            F.count_if((dose == YES) & died()).alias("vaccinated_deaths"),
-            F.count_if(dose == NO).alias("unvaccinated"),
-            F.count_if((dose == NO) & died()).alias("unvaccinated_deaths"),
-        )
-    )
-    counts = ["vaccinated", "vaccinated_deaths", "unvaccinated", "unvaccinated_deaths"]
-    n, a, m, b = (F.col(name).cast("double") for name in counts)
-    return strata.groupBy("vaccine", "year").agg(
-        *sums(*counts),
-        F.try_divide(F.sum(a) * F.sum(m), F.sum(b) * F.sum(n)).alias("crude_ratio"),
-        F.try_divide(F.sum(a * m / (n + m)), F.sum(b * n / (n + m))).alias("adjusted_ratio"),
-    )
-
-
 def survival_curves(raw: DataFrame) -> DataFrame:
     """Kaplan-Meier survival by days since first symptoms, for each classification.
 

@@ -45,6 +45,7 @@ YES_NO = {1: "Sim", 2: "Não", 9: "Ignorado"}
 MALE, FEMALE = SEXES["M"], SEXES["F"]
 RECOVERY, DEATH, OTHER_DEATH = OUTCOMES[1], OUTCOMES[2], OUTCOMES[3]
 INFLUENZA, COVID = CLASSIFICATIONS[1], CLASSIFICATIONS[5]
+OTHER_CAUSES = CLASSIFICATIONS[2], CLASSIFICATIONS[3]
 YES, NO = YES_NO[1], YES_NO[2]
 
 # The coded columns of the case table.

@@ -1,10 +1,10 @@
-"""Intensive care, mortality and survival."""
+"""Intensive care, mortality, survival and the effect of vaccines."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casewatch.analysis import intensive_care, severity
+from casewatch.analysis import intensive_care, severity, vaccines
 from casewatch.sources.datasets import read_dataset
 
 
@@ -35,7 +35,12 @@ def standardised_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vaccination_risk_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of death with a vaccine against that without, crude and adjusted, by year."""
-    return severity.vaccination_risk_ratio(read_dataset(spark, data_dir, "notifications"))
+    return vaccines.vaccination_risk_ratio(read_dataset(spark, data_dir, "notifications"))
+
+
+def vaccine_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vaccine's yearly protection against severe illness, with other causes as controls."""
+    return vaccines.vaccine_effectiveness(read_dataset(spark, data_dir, "notifications"))
 
 
 def frequent_sign_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from casewatch.analysis.intensive_care import icu_daily_census
 from casewatch.analysis.severity import closed_case_fatality, survival_curves
 from casewatch.analysis.transmission import reproduction_numbers
 from casewatch.analysis.trends import endemic_channel
+from casewatch.analysis.vaccines import vaccine_effectiveness
 from casewatch.quality.profiles import column_block
 from casewatch.quality.revisions import indicators_as_published
 from casewatch.quality.timelines import date_spellings, reporting_gaps, timeline_conflicts
@@ -81,6 +82,24 @@ def test_fatality_leaves_out_open_cases(spark):
     assert closed[2:] == pytest.approx((12, 10, 1, 10, 1.79, 40.42), abs=0.01)
 
 
+def test_a_vaccine_that_halves_the_odds_at_every_age_is_half_effective(spark):
+    # The old are both vaccinated and infected more often, so the crude odds ratio is above 1.
+    tables = {5: (2, 16, 20, 80), 80: (80, 40, 16, 4)}
+    cells = [(5, 1), (5, 2), (2, 1), (3, 2)]
+    records = [
+        {"nu_idade_n": age, "tp_idade": 3, "classi_fin": cause, "vacina_cov": dose}
+        for age, counts in tables.items()
+        for (cause, dose), count in zip(cells, counts, strict=True)
+        for _ in range(count)
+    ]
+    unusable = [{"classi_fin": 4, "vacina_cov": 1}, {"classi_fin": 1, "vacina_cov": 1}, {}]
+    raw = raw_rows(spark, [record | {"dt_notific": day(0)} for record in records + unusable])
+    ((*counts, effectiveness, lower, upper),) = rows(vaccine_effectiveness(raw))
+    assert counts == ["covid", 2024, 82, 56, 36, 84]
+    assert effectiveness == pytest.approx(50)
+    assert lower < 0 < 50 < upper < 100
+
+
 def test_cases_that_double_with_each_generation_have_a_reproduction_number_of_two(spark):
     onsets = [day(2 * generation) for generation in range(11) for _ in range(2**generation)]
     records = [{"sg_uf": "AA", "dt_sin_pri": onset, "dt_notific": day(30)} for onset in onsets]
