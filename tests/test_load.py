@@ -185,3 +185,13 @@ def test_update_from_a_portal_downloads_each_size_once(tmp_path, store):
     assert rows(read_cases(store), "case_id") == [(1,), (2,), (3,)]
     with pytest.raises(OSError, match="could not read"):
         update_from_portal([f"{page}.gone"], site.as_uri(), folder, store)
+
+
+def test_a_name_that_cannot_be_stored_is_one_failed_fetch(tmp_path, store):
+    site = tmp_path / "site"
+    page = write_csv(site, "index.html", '<a href="/a.csv"><a href="/at 10:30.csv">').as_uri()
+    write_csv(site, "a.csv", HEADER, "1")
+    write_csv(site, "at 10:30.csv", HEADER, "2")
+    report = update_from_portal([page], site.as_uri(), str(tmp_path / "extracts"), store)
+    assert rows(report.fetches.where("error IS NOT NULL"), "file_name") == [("at 10:30.csv",)]
+    assert rows(read_cases(store), "case_id") == [(1,)]
