@@ -69,10 +69,14 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> str:
         """Publish a small UTF-8 file, whole or not at all, under a name not yet taken."""
+        return self.write_bytes(name, text.encode("utf-8"))
+
+    def write_bytes(self, name: str, content: bytes) -> str:
+        """Publish a small file, whole or not at all, under a name not yet taken."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._entry(draft), False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         try:
