@@ -89,3 +89,30 @@ def unlisted(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
 def single(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     """A column of a table or of a batch as one array."""
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+
+
+def packed_counts(counts: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Like ``packed``, in LEB128: seven bits to a byte, so that small counts take one byte."""
+    sizes = np.ones(len(counts), np.uint8)
+    for bits in range(7, int(counts.max(initial=0)).bit_length(), 7):
+        sizes += counts >= 1 << bits
+    starts = offsets_of(sizes)
+    data, places = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(counts):
+        goes_on = counts > 0x7F
+        data[places] = counts.astype(np.uint8) | goes_on * np.uint8(0x80)
+        counts, places = counts[goes_on] >> 7, places[goes_on] + 1
+    return packed(data, starts[offsets])
+
+
+def unpacked_counts(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """All the counts that ``packed_counts`` put into a column, row after row."""
+    data, _ = raw_bytes(single(column))
+    places = np.flatnonzero(np.roll(data < 0x80, 1))
+    counts = (data[places] & 0x7F).astype(np.int64)
+    longer, bits = np.flatnonzero(data[places] > 0x7F), 7
+    while len(longer):
+        following = data[places[longer] + bits // 7]
+        counts[longer] |= (following & 0x7F).astype(np.int64) << bits
+        longer, bits = longer[following > 0x7F], bits + 7
+    return counts
