@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.llm import packing, quality
+from casewatch.llm import mixing, packing, quality
 from casewatch.llm.encoding import tokenizer_path
 from casewatch.llm.html_text import extract_main_text
+from casewatch.llm.jaccard import similarity_classes
 from casewatch.llm.language import fit_language_model, identify_languages
+from casewatch.llm.passages import remove_repeated_passages
+from casewatch.llm.scoring import score_texts
 from casewatch.llm.search import quantise, top_k_search
 from casewatch.llm.tables import saved
 from casewatch.llm.token_counts import count_tokens
@@ -30,6 +33,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_search(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The draws that spend as many tokens as the corpus has on a flatter mix of its sources."""
+    documents = read_table(spark, data_dir, "documents")
+    sized = mixing.sized_documents(documents, tokenizer_path(TRAINING_TOKENIZER))
+    return mixing.draw_mixture(sized, mixing.plan_mixture(sized))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(read_table(spark, data_dir, "pages"))
@@ -78,5 +88,21 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and number of links, by five-word n-grams at a similarity of 0.8."""
+    return similarity_classes(read_table(spark, data_dir, "documents"))
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the passages of 50 words or more that an earlier document has."""
+    documents = read_table(spark, data_dir, "documents")
+    return remove_repeated_passages(documents.select("doc_id", "text"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a trigram model of six sevenths of the corpus."""
+    return score_texts(read_table(spark, data_dir, "documents"), ~_in_fold(2, of=7)).scores
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
