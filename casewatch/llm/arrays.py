@@ -54,6 +54,18 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def window_sums(values: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the ``size`` values from each place on, for all places that have that many."""
+    before = offsets_of(values)
+    return before[size:] - before[:-size]
+
+
+def in_ranges(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """A mask of the places below ``size`` that lie in any of the ranges."""
+    opened, closed = (np.bincount(at, minlength=size + 1) for at in (starts, ends))
+    return np.cumsum(opened - closed)[:size] > 0
+
+
 def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of an Arrow string or binary array, and the offsets of its values in them."""
     wide = strings.cast(pa.large_binary())
@@ -75,7 +87,7 @@ def unpacked(column: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarra
     return np.require(data.view(dtype), requirements="A"), offsets // np.dtype(dtype).itemsize
 
 
-def listed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def listed(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """An Arrow list array with one run in each value."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
@@ -86,6 +98,12 @@ def unlisted(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
 
 
+def unnested(lists: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
+    """The row of each struct in an Arrow array of lists, and the structs' fields."""
+    sizes = lists.value_lengths().fill_null(0).to_numpy()
+    return owners_of(offsets_of(sizes)), lists.flatten().flatten()
+
+
 def single(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     """A column of a table or of a batch as one array."""
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

@@ -18,6 +18,10 @@ class Match(NamedTuple):
     source_end: int
     edits: int = 0
 
+    def source_moved(self, by: int) -> Match:
+        """The same match, with the source's words counted from another origin."""
+        return Match(self.start, self.end, self.source_start + by, self.source_end + by, self.edits)
+
 
 class PrefixMaxTree:
     """A Fenwick tree for the greatest value stored below a position."""

@@ -14,8 +14,6 @@ linked to each other. This *core* is counted without being compared.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -29,13 +27,12 @@ from pyspark.sql import functions as F
 from casewatch.functions.columns import or_zero
 from casewatch.llm.arrays import listed, mix, packed, run_sums, unlisted
 from casewatch.llm.minhash import Banding, ngram_sets, shared_counts
-from casewatch.llm.tables import held, id_and_text, one_row_per_id, saved
+from casewatch.llm.tables import Hold, id_and_text, one_row_per_id, saved, staging
 from casewatch.llm.tasks import Columns, map_groups, map_texts
 from casewatch.operators.graph import connected_components
 
 _TILE = ("first_group", "first_part", "second_group", "second_part")
-
-Hold = Callable[[DataFrame], DataFrame]
+_SIGNED_SCHEMA = "doc_id bigint, fingerprint binary, bands array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -71,25 +68,26 @@ def similarity_classes(documents: DataFrame, settings: JoinSettings = JoinSettin
     wordless text stands alone. Rows with one id are one document, a row without an id is left out,
     other columns are ignored, and an empty table gives no rows.
     """
-    with _prepared(documents, settings, count_cores=True) as (signed, sets, placed, tiles):
+    with staging() as hold:
+        signed, sets, placed, tiles = _prepare(documents, settings, hold, count_cores=True)
         work = partial(_summarise_tile, least_share=settings.least_share)
         compared = map_groups(tiles, _TILE, work, "id bigint, root bigint, links bigint")
         counted = placed.where("core").select("id", "group", F.col("members") - F.col("copies"))
-        with held(compared.union(counted)) as found:
-            classes = connected_components(found.select("id", "root").toDF("src", "dst"))
-            links = found.groupBy("id").agg(F.sum("links").alias("links"))
-            per_set = (
-                sets.join(links.hint("merge"), "id", "left")
-                .join(classes.toDF("id", "class_id").hint("merge"), "id", "left")
-                .where("copies > 1 OR links > 0")
-            )
-            return saved(
-                signed.join(per_set.hint("merge"), "fingerprint", "left").select(
-                    "doc_id",
-                    F.coalesce("class_id", "id", "doc_id").alias("class_id"),
-                    (or_zero(F.col("copies") - 1) + or_zero("links")).alias("n_links"),
-                )
+        found = hold(compared.union(counted))
+        classes = connected_components(found.select("id", "root").toDF("src", "dst"))
+        links = found.groupBy("id").agg(F.sum("links").alias("links"))
+        per_set = (
+            sets.join(links.hint("merge"), "id", "left")
+            .join(classes.toDF("id", "class_id").hint("merge"), "id", "left")
+            .where("copies > 1 OR links > 0")
+        )
+        return saved(
+            signed.join(per_set.hint("merge"), "fingerprint", "left").select(
+                "doc_id",
+                F.coalesce("class_id", "id", "doc_id").alias("class_id"),
+                (or_zero(F.col("copies") - 1) + or_zero("links")).alias("n_links"),
             )
+        )
 
 
 def similar_pairs(
@@ -100,7 +98,8 @@ def similar_pairs(
     Returns the pairs of representatives (``left_id`` < ``right_id``, ``similarity``), and each
     ``doc_id`` with its ``representative``. A large class has very many pairs.
     """
-    with _prepared(documents, settings, count_cores=False) as (signed, sets, _, tiles):
+    with staging() as hold:
+        signed, sets, _, tiles = _prepare(documents, settings, hold, count_cores=False)
         work = partial(_list_tile, least_share=settings.least_share)
         pairs = map_groups(tiles, _TILE, work, "left_id bigint, right_id bigint, similarity double")
         members = signed.join(sets.hint("merge"), "fingerprint", "left").select(
@@ -109,39 +108,35 @@ def similar_pairs(
         return saved(pairs), saved(members)
 
 
-def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, settings: JoinSettings = JoinSettings()
+) -> DataFrame:
     """The first document of every similarity class, once and with all its columns."""
     documents = one_row_per_id(documents)
     firsts = similarity_classes(documents, settings).where("doc_id = class_id").select("doc_id")
     return documents.join(firsts.hint("merge"), "doc_id", "left_semi")
 
 
-@contextmanager
-def _prepared(
-    documents: DataFrame, settings: JoinSettings, count_cores: bool
-) -> Iterator[_Prepared]:
+def _prepare(
+    documents: DataFrame, settings: JoinSettings, hold: Hold, count_cores: bool
+) -> _Prepared:
     banding = Banding.for_recall(settings.threshold, settings.recall, settings.max_hashes)
     texts = id_and_text(one_row_per_id(documents))
-    with ExitStack() as tables:
-
-        def hold(rows: DataFrame) -> DataFrame:
-            return tables.enter_context(held(rows))
-
-        sign = partial(_sign, size=settings.ngram_words, banding=banding)
-        signed = hold(map_texts(texts, sign, "doc_id bigint, fingerprint binary, bands array<long>"))
-        representatives = hold(
-            signed.dropna(subset="fingerprint")
-            .groupBy("fingerprint")
-            .agg(F.min("doc_id"), F.count("*"), F.first("bands"))
-            .toDF("fingerprint", "id", "copies", "bands")
-        )
-        candidates = hold(_with_ngrams(_candidates(representatives, hold), texts, settings))
-        marked = candidates.withColumn("core", F.lit(False))
-        if count_cores:
-            marked = _mark_cores(marked, settings, hold)
-        placed = hold(_place_in_blocks(marked, settings, hold))
-        visitors = candidates.select("id", "copies", "ngrams").hint("merge")
-        yield _Prepared(signed, representatives, placed, _visits(placed).join(visitors, "id"))
+    sign = partial(_sign, size=settings.ngram_words, banding=banding)
+    signed = hold(map_texts(texts, sign, _SIGNED_SCHEMA))
+    representatives = hold(
+        signed.dropna(subset="fingerprint")
+        .groupBy("fingerprint")
+        .agg(F.min("doc_id"), F.count("*"), F.first("bands"))
+        .toDF("fingerprint", "id", "copies", "bands")
+    )
+    candidates = hold(_with_ngrams(_candidates(representatives, hold), texts, settings))
+    marked = candidates.withColumn("core", F.lit(False))
+    if count_cores:
+        marked = _mark_cores(marked, settings, hold)
+    placed = hold(_place_in_blocks(marked, settings, hold))
+    visitors = candidates.select("id", "copies", "ngrams").hint("merge")
+    return _Prepared(signed, representatives, placed, _visits(placed).join(visitors, "id"))
 
 
 def _candidates(representatives: DataFrame, hold: Hold) -> DataFrame:
@@ -208,13 +203,14 @@ def _visits(placed: DataFrame) -> DataFrame:
     own, other = F.struct("group", "part"), F.struct(F.col("host").alias("group"), "other.part")
     first, second = F.least(own, other), F.greatest(own, other)
     host_parts = F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
+    tile = first.group, first.part, second.group, second.part
     return (
         entries.join(hosts.hint("merge"), "bucket")
         .where("host != group OR NOT core")
         .select("id", "group", "part", "host", "blocks")
         .distinct()
         .withColumn("other", F.explode(F.arrays_zip(host_parts.alias("part"))))
-        .select("id", own == first, own == second, first.group, first.part, second.group, second.part)
+        .select("id", own == first, own == second, *tile)
         .toDF("id", "is_left", "is_right", *_TILE)
     )
 

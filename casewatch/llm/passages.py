@@ -4,7 +4,10 @@
 2. Every seed is joined to its first occurrence in the corpus. A passage that a million documents
    share thus gives a million matches, not all their pairs.
 3. The matches of a document with one source are chained, with a cost for gaps.
-4. Only the words around each chain are fetched from both documents, and aligned.
+4. The source's words around each chain are sent to the document, and aligned with it.
+5. An exact check follows, because all seeds of a passage may occur first in other places, as in a
+   patchwork of stock phrases. Wherever shared seeds run on and a word is still in no passage,
+   every k-mer of a passage's full length is joined to its first occurrence too.
 """
 
 from __future__ import annotations
@@ -16,25 +19,27 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.functions.columns import quoted
-from casewatch.llm.arrays import listed, owners_of, run_starts, unlisted
+from casewatch.llm.arrays import in_ranges, listed, unlisted, unnested, window_sums
 from casewatch.llm.chaining import Match, align_chain, chain_matches
-from casewatch.llm.tables import held, id_and_text, one_row_per_id, saved
-from casewatch.llm.tasks import Columns, as_columns, map_batches, map_texts
-from casewatch.llm.words import Words, ngram_places, window_hashes
-
-_SEED_SCHEMA = "seed bigint, doc_id bigint, position int, first_here boolean"
-_CHAIN_SCHEMA = (
-    "doc_id bigint, source_id bigint, start int, end int, source_start int, source_end int, "
-    "matches array<int>"
+from casewatch.llm.seeds import SEED_SCHEMA, Anchors, anchors_by_document, minimisers, seeds_at
+from casewatch.llm.tables import id_and_text, one_row_per_id, saved, staging
+from casewatch.llm.tasks import Columns, map_each, map_texts
+from casewatch.llm.words import Words, window_hashes
+
+_CHAIN = "source_id bigint, window_start int, window_words int, matches array<int>"
+_PASSAGE = (
+    "source_id bigint, start_word int, end_word int, source_start_word int, source_end_word int, "
+    "edits int"
 )
-_PASSAGE_SCHEMA = (
-    "doc_id bigint, source_id bigint, start_word int, end_word int, source_start_word int, "
-    "source_end_word int, edits int"
+_LEAD_SCHEMA = (
+    f"doc_id bigint, chains array<struct<{_CHAIN}>>, stretches array<struct<start int, end int>>"
+)
+_ALIGNED_SCHEMA = (
+    f"doc_id bigint, passages array<struct<{_PASSAGE}>>, long_seeds array<struct<{SEED_SCHEMA}>>"
 )
 
 
@@ -53,6 +58,10 @@ class PassageSettings:
     gap_cost: float = 0.1
     max_gap_edits: int = 12
 
+    def __post_init__(self) -> None:
+        if self.seed_words + self.seed_window - 1 > self.min_words:
+            raise ValueError("a passage of min_words must be long enough to hold a seed")
+
     @property
     def reach(self) -> int:
         """How far alignment looks beyond a chain: enough for one seed to grow into a passage."""
@@ -62,43 +71,29 @@ class PassageSettings:
 def repeated_passages(
     documents: DataFrame, settings: PassageSettings = PassageSettings()
 ) -> DataFrame:
-    """Every passage that a document shares with one of smaller ``doc_id``, its source.
+    """The passages that a document shares with one of smaller ``doc_id``, its source.
 
     Returns ``doc_id``, ``source_id``, the word range in each (from 0, end excluded) and the
-    number of word ``edits``. Passages from several sources may overlap. Words compare exactly and
-    texts count whole. Repeats within one document, and null or empty texts, give nothing. Rows
-    with one id are one document, a row without an id is left out, other columns are ignored, and
-    an empty table gives no rows.
-    """
-    texts = id_and_text(one_row_per_id(documents))
-    with held(map_texts(texts, partial(_seeds, settings=settings), _SEED_SCHEMA)) as seeds:
-        with held(_first_occurrences(seeds)) as firsts:
-            chains = saved(_chains(seeds, firsts, settings))
-
-    words = map_texts(texts, _word_hashes, "id bigint, words array<int>").hint("merge")
+    number of word ``edits``. Passages may overlap. Of the documents that have the same
+    ``min_words`` words in a row, all but at most one have all those words in passages.
 
-    def around(start: str, end: str) -> Column:
-        return F.slice("words", F.col(start) + 1, F.col(end) - F.col(start))
-
-    windows = (
-        chains.join(words.toDF("source_id", "words"), "source_id")
-        .select(*chains.columns, around("source_start", "source_end").alias("source_words"))
-        .join(words.toDF("doc_id", "words"), "doc_id")
-        .withColumn("words", around("start", "end"))
-    )
-    return saved(map_batches(windows, partial(_align, settings=settings), _PASSAGE_SCHEMA).distinct())
+    Words compare exactly and texts count whole. Repeats within one document, and null or empty
+    texts, give nothing. Rows with one id are one document, a row without an id is left out, other
+    columns are ignored, and an empty table gives no rows.
+    """
+    return _find_passages(id_and_text(one_row_per_id(documents)), settings)
 
 
 def remove_repeated_passages(
     documents: DataFrame, settings: PassageSettings = PassageSettings()
 ) -> DataFrame:
-    """Each document with its ``repeated_passages`` cut out of ``text``; the first copy stays.
+    """Each document, once, with its ``repeated_passages`` cut out of ``text``.
 
     Adds, or replaces, ``removed_words`` and the list of ``passages``; all other columns pass
     through. A text without such a passage is unchanged, also a null one. A whole copy ends empty.
     """
     documents = one_row_per_id(documents)
-    found = repeated_passages(documents, settings)
+    found = _find_passages(id_and_text(documents), settings)
     passage = F.struct("start_word", "end_word", "source_id", "source_start_word", "edits")
     lists = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(passage)).alias("passages"))
     rows = documents.select("doc_id", F.struct("*").alias("row"))
@@ -117,73 +112,66 @@ def remove_repeated_passages(
     )
 
 
-def _first_occurrences(seeds: DataFrame) -> DataFrame:
-    """Where each seed that several documents have occurs first."""
-    return (
-        seeds.where("first_here")
-        .groupBy("seed")
-        .agg(F.min("doc_id"), F.min_by("position", "doc_id"), F.count("*"))
-        .toDF("seed", "source_id", "source_position", "n_documents")
-        .where("n_documents > 1")
-        .drop("n_documents")
+def _find_passages(texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    seed, chain, align, merge = (
+        partial(step, settings=settings) for step in (_seed, _chain, _align, _merge_long_seeds)
     )
-
-
-def _chains(seeds: DataFrame, firsts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """A document's matches with one source are no more than its words, so they fit in a row."""
-    both_positions = F.shiftleft(F.col("position").cast("bigint"), 32) + F.col("source_position")
-    anchors = (
-        seeds.join(firsts.hint("merge"), "seed")
-        .where("source_id < doc_id")
-        .groupBy("doc_id", "source_id")
-        .agg(F.collect_list(both_positions).alias("anchors"))
+    with staging() as hold:
+        with staging() as hold_briefly:
+            seeds = hold_briefly(map_texts(texts, seed, SEED_SCHEMA))
+            leads = hold(map_each(anchors_by_document(seeds, hold_briefly), chain, _LEAD_SCHEMA))
+        chains = hold(_chains_with_source_words(leads, texts)).hint("merge")
+        with_chains = leads.drop("chains").join(chains, "doc_id", "left")
+        with_texts = with_chains.join(texts.hint("merge"), "doc_id")
+        aligned = hold(map_texts(with_texts, align, _ALIGNED_SCHEMA))
+
+        long_anchors = anchors_by_document(aligned.select(F.inline("long_seeds")), hold)
+        missed = map_each(long_anchors, merge, f"doc_id bigint, {_PASSAGE}")
+        return saved(aligned.select("doc_id", F.inline("passages")).union(missed))
+
+
+def _chains_with_source_words(leads: DataFrame, texts: DataFrame) -> DataFrame:
+    sources = map_texts(texts, _word_hashes, "source_id bigint, words array<int>")
+    window = F.slice("words", F.col("window_start") + 1, "window_words").alias("window")
+    chain = F.struct("source_id", "window_start", "matches", window)
+    return (
+        leads.select("doc_id", F.inline("chains"))
+        .join(sources.hint("merge"), "source_id")
+        .select("doc_id", chain.alias("chain"))
+        .groupBy("doc_id")
+        .agg(F.collect_list("chain").alias("chains"))
     )
-    return map_batches(anchors, partial(_chain, settings=settings), _CHAIN_SCHEMA)
 
 
-def _seeds(batch: pa.RecordBatch, settings: PassageSettings) -> Columns:
-    """The least k-mer of every window. In periodic text, one of its kind per stretch suffices."""
+def _seed(batch: pa.RecordBatch, settings: PassageSettings) -> Columns:
     words = Words.of(batch["text"])
-    windows, texts = ngram_places(words.offsets, settings.seed_words + settings.seed_window - 1)
-    if not len(windows):
-        return as_columns([], 4)
     kmers = window_hashes(words.hashes(), settings.seed_words)
-    least = windows + sliding_window_view(kmers, settings.seed_window).argmin(axis=1)[windows]
-    chosen = np.flatnonzero(run_starts(least))
-    chosen = chosen[np.argsort(kmers[least[chosen]], kind="stable")]
-    seeds, positions = kmers[least[chosen]], (least - words.offsets[texts])[chosen]
-    first_here = run_starts(seeds, texts[chosen])
-    kept = np.flatnonzero(first_here | run_starts(positions // settings.min_words))
-    kept = kept[np.argsort(chosen[kept])]
-    doc_ids = batch["doc_id"].take(texts[chosen[kept]])
-    return [seeds[kept].view(np.int64), doc_ids, positions[kept], first_here[kept]]
-
-
-def _chain(batches: Iterator[pa.RecordBatch], settings: PassageSettings) -> Iterator[Columns]:
-    """Each chain, with the window of words that it needs and its matches within that window."""
-    for batch in batches:
-        pairs, rows = list(zip(batch["doc_id"].to_pylist(), batch["source_id"].to_pylist())), []
-        runs = _exact_runs(*unlisted(batch["anchors"]), settings.seed_words)
-        for pair, members in groupby(runs.tolist(), key=lambda run: run[0]):
-            for chain in chain_matches([Match(*run[1:]) for run in members], settings.gap_cost):
-                start = max(chain[0].start - settings.reach, 0)
-                source_start = max(chain[0].source_start - settings.reach, 0)
-                end, source_end = (at + settings.reach for at in chain[-1][1:4:2])
-                origin = (start, start, source_start, source_start)
-                matches = [at - shift for match in chain for at, shift in zip(match, origin)]
-                rows.append((*pairs[pair], start, end, source_start, source_end, matches))
-        yield as_columns(rows, 7)
-
-
-def _exact_runs(anchors: np.ndarray, offsets: np.ndarray, seed_words: int) -> np.ndarray:
-    """Merge the seeds that touch on one diagonal: rows of (pair, the four ends of a match)."""
-    pairs, positions = owners_of(offsets), anchors >> 32
-    diagonals = (anchors & 0xFFFFFFFF) - positions
-    order = np.lexsort((positions, diagonals, pairs))
-    pairs, positions, diagonals = pairs[order], positions[order], diagonals[order]
-    first = run_starts(pairs, diagonals) | (np.diff(positions, prepend=0) > seed_words)
-    start, end, shift = positions[first], positions[np.roll(first, -1)] + seed_words, diagonals[first]
-    return np.column_stack([pairs[first], start, end, start + shift, end + shift])
+    places = minimisers(kmers, words.offsets, settings.seed_words, settings.seed_window)
+    return seeds_at(places, kmers, words.offsets, batch["doc_id"]).columns
+
+
+def _chain(batch: pa.RecordBatch, settings: PassageSettings) -> Columns:
+    """Each document's chains, and the stretches that are long enough to hold an exact repeat.
+
+    A chain names the window of source words that it needs, and counts source places from there.
+    """
+    anchors, chains = Anchors.of(batch), [[] for _ in range(len(batch))]
+    borrowed = anchors.borrowed(batch["doc_id"]).thinned(settings.min_words)
+    runs = borrowed.matches(settings.seed_words).tolist()
+    for (row, source_id), members in groupby(runs, key=lambda run: run[:2]):
+        for chain in chain_matches([Match(*run[2:]) for run in members], settings.gap_cost):
+            start = max(chain[0].source_start - settings.reach, 0)
+            size = chain[-1].source_end + settings.reach - start
+            ends = [at for match in chain for at in match.source_moved(-start)[:4]]
+            chains[row].append((source_id, start, size, ends))
+
+    rows, first, last = anchors.stretches(settings.seed_window)
+    margin = settings.seed_window - 1
+    start, end = np.maximum(first - margin, 0), last + settings.seed_words + margin
+    is_long = end - start >= settings.min_words
+    stretches = pa.record_batch({"start": start[is_long], "end": end[is_long]}).to_struct_array()
+    offsets = np.searchsorted(rows[is_long], np.arange(len(batch) + 1))
+    return [batch["doc_id"], chains, listed(stretches, offsets)]
 
 
 def _word_hashes(batch: pa.RecordBatch) -> Columns:
@@ -191,22 +179,60 @@ def _word_hashes(batch: pa.RecordBatch) -> Columns:
     return [batch["doc_id"], listed(words.hashes().astype(np.int32), words.offsets)]
 
 
-def _align(batches: Iterator[pa.RecordBatch], settings: PassageSettings) -> Iterator[Columns]:
+def _align(batch: pa.RecordBatch, settings: PassageSettings) -> Columns:
+    """Each document's passages, and the long seeds that are left for the exact check."""
+    words = Words.of(batch["text"])
+    hashes, offsets = words.hashes(), words.offsets
+    passages = _passages_along(batch["chains"], hashes.astype(np.int32), offsets, settings)
+
+    stays = np.ones(len(hashes), bool)
+    for first, own in zip(offsets, passages):
+        for _, start, end, *_ in own:
+            stays[first + start : first + end] = False
+    rows, bounds = unnested(batch["stretches"])
+    starts, ends = (np.minimum(offsets[rows] + at.to_numpy(), offsets[rows + 1]) for at in bounds)
+    size = settings.min_words
+    all_shared = window_sums(in_ranges(starts, ends, len(hashes)), size) == size
+    places = np.flatnonzero(all_shared & (window_sums(stays, size) > 0))
+    places = places[places + size <= offsets[np.searchsorted(offsets, places, "right")]]
+    seeds = seeds_at(places, window_hashes(hashes, size), offsets, batch["doc_id"])
+    long_seeds = listed(seeds.to_struct_array(), np.searchsorted(places, offsets))
+    return [batch["doc_id"], passages, long_seeds]
+
+
+def _passages_along(
+    chains: pa.Array, words: np.ndarray, offsets: np.ndarray, settings: PassageSettings
+) -> list[list[tuple]]:
+    rows, (source_ids, window_starts, *lists) = unnested(chains)
+    (ends, ends_at), (windows, windows_at) = map(unlisted, lists)
     limits = settings.words_per_edit, settings.max_gap_edits, settings.reach
-    for batch in batches:
-        lists = [unlisted(batch[name]) for name in ("words", "source_words", "matches")]
-        keys = (batch[name].to_pylist() for name in ("doc_id", "source_id", "start", "source_start"))
-        rows = []
-        for row, (doc_id, source_id, start, source_start) in enumerate(zip(*keys)):
-            words, source, ends = (values[at[row] : at[row + 1]].tolist() for values, at in lists)
-            chain = [Match(*ends[at : at + 4]) for at in range(0, len(ends), 4)]
-            origin = (start, start, source_start, source_start, 0)
-            rows += [
-                (doc_id, source_id, *map(sum, zip(passage, origin)))
-                for passage in align_chain(words, source, chain, *limits)
-                if passage.end - passage.start >= settings.min_words
-            ]
-        yield as_columns(rows, 7)
+    passages = [[] for _ in range(len(chains))]
+    keys = zip(rows.tolist(), source_ids.to_pylist(), window_starts.to_pylist())
+    for number, (row, source_id, window_start) in enumerate(keys):
+        own = memoryview(words[offsets[row] : offsets[row + 1]])
+        window = memoryview(windows[windows_at[number] : windows_at[number + 1]])
+        matches = ends[ends_at[number] : ends_at[number + 1]].reshape(-1, 4).tolist()
+        passages[row].extend(
+            (source_id, *passage.source_moved(window_start))
+            for passage in align_chain(own, window, [Match(*m) for m in matches], *limits)
+            if passage.end - passage.start >= settings.min_words
+        )
+    return [list(_outermost(own)) for own in passages]
+
+
+def _outermost(passages: list[tuple]) -> Iterator[tuple]:
+    """The passages that lie in no other. Of those with equal ends, the least source counts."""
+    reached = 0
+    for passage in sorted(passages, key=lambda passage: (passage[1], -passage[2], passage)):
+        if passage[2] > reached:
+            reached = passage[2]
+            yield passage
+
+
+def _merge_long_seeds(batch: pa.RecordBatch, settings: PassageSettings) -> Columns:
+    matches = Anchors.of(batch).borrowed(batch["doc_id"]).matches(settings.min_words)
+    rows, *columns = matches.T
+    return [batch["doc_id"].take(rows), *columns, np.zeros_like(rows)]
 
 
 def _cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:

@@ -9,7 +9,6 @@ likeliest. Scoring then uses the counts of all training texts.
 
 from __future__ import annotations
 
-from contextlib import ExitStack
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from casewatch.functions.columns import or_zero, sum_if
 from casewatch.llm.arrays import run_sums
 from casewatch.llm.ngram_counts import Block, Role, count_ngrams, counts_per_token, token_blocks
-from casewatch.llm.tables import held, id_and_text, saved
+from casewatch.llm.tables import id_and_text, saved, staging
 from casewatch.llm.tasks import Columns, map_groups
 
 _SCORE_SCHEMA = (
@@ -74,19 +73,16 @@ def score_texts(
     in_training = F.when(is_deleted, int(Role.DELETED)).otherwise(int(Role.RETAINED))
     role = F.when(is_training, in_training).otherwise(int(Role.SCORED_ONLY))
     texts = id_and_text(documents, role.alias("role"))
-    with ExitStack() as tables:
-        blocks = tables.enter_context(held(token_blocks(texts, block_bytes)))
+    with staging() as hold:
+        blocks = hold(token_blocks(texts, block_bytes))
         retained, training, everything = _totals(blocks)
         n_shards = everything.tokens // shard_tokens + 1
         # The highest order has the largest shuffle, so it runs while the least is stored.
-        answers = [
-            tables.enter_context(held(count_ngrams(blocks, n, n_shards)))
-            for n in range(order, 0, -1)
-        ]
+        answers = [hold(count_ngrams(blocks, n, n_shards)) for n in range(order, 0, -1)]
         (n_types,) = answers[-1].select(or_zero(F.sum("n_types"))).first()
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers, blocks)
 
-        deleted = rows.where((F.col("role") == int(Role.DELETED)) | (F.length("retained_counts") > 0))
+        deleted = rows.where(f"role = {Role.DELETED} OR length(retained_counts) > 0")
         weights = _learn_weights(deleted.drop("counts"), order, retained, n_types)
         score = partial(_score, weights=weights, training=training, n_types=n_types)
         scores = saved(map_groups(rows.drop("retained_counts"), ["block"], score, _SCORE_SCHEMA))
@@ -126,7 +122,8 @@ def _learn_weights(deleted: DataFrame, order: int, retained: Totals, n_types: in
         .agg(F.sum("tokens").alias("tokens"))
     )
     fit = partial(_fit_bucket, n_types=n_types)
-    fitted = dict(map_groups(tallies, ["bucket"], fit, "bucket int, weights array<double>").collect())
+    per_bucket = map_groups(tallies, ["bucket"], fit, "bucket int, weights array<double>")
+    fitted = dict(per_bucket.collect())
     weights = np.zeros((order + 1, _COUNT_CLASSES, order + 1))
     for bucket, row in enumerate(weights.reshape(-1, order + 1)):
         n_seen = bucket // _COUNT_CLASSES

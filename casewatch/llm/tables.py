@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ _WRITE_OPTIONS = {
     "parquet.page.size.row.check.min": 1,
 }
 
+Hold = Callable[[DataFrame], DataFrame]
+
 
 def saved(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder, where they outlive any executor, and read them back."""
@@ -27,14 +29,19 @@ def saved(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def held(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``saved``, but the space is given back at the end of the ``with`` block."""
-    with work_folder(rows.sparkSession, "staging") as folder:
-        yield _write(rows, folder.path)
+def staging() -> Iterator[Hold]:
+    """A function like ``saved``, whose tables are removed at the end of the ``with`` block."""
+    with ExitStack() as folders:
+
+        def hold(rows: DataFrame) -> DataFrame:
+            folder = folders.enter_context(work_folder(rows.sparkSession, "staging"))
+            return _write(rows, folder.path)
+
+        yield hold
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
-    """Once the table is written its shuffle files are dead weight, so Spark is told to drop them."""
+    """The shuffle files are of no use once the table is written, so Spark may drop them."""
     spark = rows.sparkSession
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
@@ -58,10 +65,11 @@ def id_and_text(documents: DataFrame, *more: Column | str) -> DataFrame:
 def one_row_per_id(documents: DataFrame) -> DataFrame:
     """The rows that have a ``doc_id``; of several with one id, that with the greatest text.
 
-    Ids are checked first, so that texts are shuffled only if some id does repeat.
+    Ties fall to the other columns, so a task that runs again picks the same row. Ids are checked
+    first, so that texts are shuffled only if some id does repeat.
     """
     keyed = documents.where(F.col("doc_id").isNotNull())
     if keyed.groupBy("doc_id").count().where("count > 1").isEmpty():
         return keyed
-    greatest = F.max_by(F.struct("*"), whole_text())
+    greatest = F.max_by(F.struct("*"), F.struct(whole_text(), F.md5(F.struct("*").cast("string"))))
     return keyed.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")

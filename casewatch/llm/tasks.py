@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -29,6 +30,11 @@ def map_batches(
     return rows.mapInArrow(lambda batches: (_batch(c, fields) for c in work(batches)), schema)
 
 
+def map_each(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    """Apply ``work`` to each batch of rows."""
+    return map_batches(rows, lambda batches: map(work, batches), schema)
+
+
 def map_texts(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], Columns],
@@ -42,6 +48,21 @@ def map_texts(
     )
 
 
+def text_function(
+    spark: SparkSession, work: Callable[[pa.Array], Columns], schema: str
+) -> Callable[[Column], Column]:
+    """A column function that gives a struct per text, so that other columns stay in the JVM."""
+    ship_package(spark)
+    fields = _arrow_schema(schema)
+
+    def apply(texts: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch({"text": texts})])
+        results = pa.Table.from_batches((_batch(work(s["text"]), fields) for s in slices), fields)
+        return results.to_struct_array().combine_chunks()
+
+    return F.arrow_udf(apply, schema)
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
@@ -75,11 +96,6 @@ def text_slices(
             yield batch.slice(start, end - start)
 
 
-def as_columns(rows: Sequence[tuple], width: int) -> Columns:
-    """The columns of a list of rows, which may be empty."""
-    return list(zip(*rows)) or [()] * width
-
-
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
