@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from casewatch.functions.columns import sum_if
 from casewatch.llm.arrays import mix, raw_bytes, run_starts, run_sums
-from casewatch.llm.tables import id_and_text
-from casewatch.llm.tasks import Columns, map_texts
+from casewatch.llm.tables import whole_text
+from casewatch.llm.tasks import Columns, text_function
 from casewatch.llm.words import Words, ngram_places, window_hashes
+from casewatch.operators.frames import evaluate_once
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -114,9 +115,21 @@ def quality_ledger(
     only ``too_short``. Repeated rows give repeated entries, other columns are ignored, and an
     empty table gives an empty ledger. Nothing is shuffled.
     """
-    schema = ", ".join(f"{name} bigint" for name in ("doc_id", *MEASUREMENTS))
-    work = partial(_measure, blocked_words=sorted(word.lower() for word in blocked_words))
-    return with_failure_bits(map_texts(id_and_text(documents), work, schema), rules)
+    return _ledger(documents, F.col("doc_id").cast("bigint"), rules, blocked_words)
+
+
+def passing_documents(
+    documents: DataFrame,
+    policy: Policy = CIVIL_PROSE,
+    rules: Sequence[Rule] = RULES,
+    blocked_words: Collection[str] = INSULTS,
+) -> DataFrame:
+    """The rows whose entry in the ``quality_ledger`` the policy keeps, with all their columns.
+
+    Each row travels with its own entry, so nothing is joined or shuffled.
+    """
+    ledger = _ledger(documents, F.struct("*").alias("row"), rules, blocked_words)
+    return ledger.where(policy.keeps(rules)).select("row.*")
 
 
 def with_failure_bits(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -184,18 +197,29 @@ def policy_changes(
     ).agg(F.count("*").alias("docs"), F.sum("n_words").alias("words"))
 
 
-def _measure(batch: pa.RecordBatch, blocked_words: list[str]) -> Columns:
-    words = Words.of(batch["text"])
+def _ledger(
+    documents: DataFrame, key: Column, rules: Sequence[Rule], blocked_words: Collection[str]
+) -> DataFrame:
+    schema = ", ".join(f"{name} bigint" for name in MEASUREMENTS)
+    work = partial(_measure, blocked_words=sorted(word.lower() for word in blocked_words))
+    measure = text_function(documents.sparkSession, work, schema)
+    keyed = documents.select(key, whole_text())
+    measured = evaluate_once(keyed, "measured", measure(F.col("text")))
+    return with_failure_bits(measured.select(keyed.columns[0], "measured.*"), rules)
+
+
+def _measure(texts: pa.Array, blocked_words: list[str]) -> Columns:
+    words = Words.of(texts)
     encoded = words.strings().dictionary_encode()
     vocabulary, word_ids = encoded.dictionary, encoded.indices.to_numpy()
 
     def per_text(per_distinct_word: pa.Array) -> np.ndarray:
         return run_sums(per_distinct_word.to_numpy(zero_copy_only=False)[word_ids], words.offsets)
 
-    data, bounds = raw_bytes(batch["text"])
+    data, bounds = raw_bytes(texts)
     is_symbol = np.isin(np.arange(256), list(SYMBOLS))
     bare = pc.utf8_lower(pc.utf8_trim(vocabulary, ".,;:!?\"'()[]*"))
-    n_lines, n_distinct_lines = _count_lines(batch["text"])
+    n_lines, n_distinct_lines = _count_lines(texts)
     measured = {
         "n_words": words.counts,
         "word_chars": per_text(pc.utf8_length(vocabulary)),
@@ -207,7 +231,7 @@ def _measure(batch: pa.RecordBatch, blocked_words: list[str]) -> Columns:
         "n_upper_words": per_text(pc.utf8_is_upper(vocabulary)),
         "n_blocked_words": per_text(pc.is_in(bare, pa.array(blocked_words, bare.type))),
     }
-    return [batch["doc_id"], *(measured[name] for name in MEASUREMENTS)]
+    return [measured[name] for name in MEASUREMENTS]
 
 
 def _count_lines(texts: pa.Array) -> np.ndarray:

@@ -71,9 +71,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measurements and failed rules of every document, and the current policy's verdict."""
+    """The measurements and failed rules of every document, and the current policy's verdict.
+
+    Where one rule alone rejects a document, ``decisive_docs`` says how many it rejects alone.
+    """
     ledger = saved(quality.quality_ledger(read_table(spark, data_dir, "documents")))
-    return quality.apply_policy(ledger).select(
+    per_rule = quality.rule_ablations(ledger).withColumn("rejected_by", F.array("rule"))
+    verdicts = quality.apply_policy(ledger).join(F.broadcast(per_rule), "rejected_by", "left")
+    return verdicts.select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -85,6 +90,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "failure_bits",
         "policy_version",
         "rejected_by",
+        "decisive_docs",
     )
 
 
