@@ -30,7 +30,7 @@ from casewatch.llm.tasks import Columns, map_texts
 CAPACITY = 1024
 
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "offset")
+_SLOT_COLUMNS = ("length", "first_rank", "end_rank", "n_sequences", "first_sequence", "offset")
 
 
 @dataclass(frozen=True, order=True)
@@ -91,14 +91,15 @@ def pack_pieces(
 
     slot_rows = np.array(list(_slots(plan_layouts(histogram, capacity))), np.int64).reshape(-1, 6)
     slots = pieces.sparkSession.createDataFrame(pa.table(list(slot_rows.T), _SLOT_COLUMNS))
-    nth, per_sequence = F.col("rank") - F.col("first_rank"), F.col("per_sequence")
+    # Ranks are dealt out in turn, which sends the repeats of one document to different sequences.
+    nth, n_sequences = F.col("rank") - F.col("first_rank"), F.col("n_sequences")
     return (
         ranked.join(F.broadcast(slots), "length")
         .where("first_rank <= rank AND rank < end_rank")
         .select(
             "row.*",
-            (F.col("first_sequence") + quotient(nth, per_sequence)).alias("sequence_id"),
-            (F.col("offset") + nth % per_sequence * F.col("length")).alias("offset"),
+            (F.col("first_sequence") + nth % n_sequences).alias("sequence_id"),
+            (F.col("offset") + quotient(nth, n_sequences) * F.col("length")).alias("offset"),
         )
     )
 
@@ -166,7 +167,7 @@ def _slots(layouts: list[Layout]) -> Iterator[tuple[int, ...]]:
         for length, pieces in layout.runs:
             first_rank = ranks[length]
             ranks[length] += pieces * layout.count
-            yield length, first_rank, ranks[length], pieces, first_sequence, offset
+            yield length, first_rank, ranks[length], layout.count, first_sequence, offset
             offset += length * pieces
         first_sequence += layout.count
 
