@@ -41,6 +41,11 @@ class Hill:
         """The kind of place in which the longest line stands."""
         return max(self.lines, key=lambda line: line.weight).kinds
 
+    @property
+    def is_marked(self) -> bool:
+        """Whether the page itself declares some of these lines to be its article or headline."""
+        return any(line.article or line.headline for line in self.lines)
+
 
 def extract_main_text(pages: DataFrame, window_lines: int = 3, surge_chars: int = 80) -> DataFrame:
     """One row per input row: ``page_id``, ``url``, the main ``text`` of ``html`` and ``n_chars``.
@@ -58,16 +63,19 @@ def extract_main_text(pages: DataFrame, window_lines: int = 3, surge_chars: int
 
 
 def main_text(html: str, window_lines: int = 3, surge_chars: int = 80) -> str:
-    """The text of the main hill and of the hills that continue it in the same kind of container.
+    """The text from the first surge to the last dive, in containers of the main hill's kind.
 
-    A hill surges if its curve reaches ``surge_chars``, or the page's peak if that is lower.
+    A hill surges if its curve reaches ``surge_chars``, or the page's peak if that is lower. A
+    marked hill counts however low it is.
     """
     hills = _hills(_spaced(text_lines(html), window_lines), window_lines)
     if not hills:
         return ""
     surge = min(surge_chars, max(hill.peak for hill in hills))
     main = max((hill for hill in hills if hill.peak >= surge), key=_prominence)
-    kept = (hill for hill in hills if hill.container == main.container)
+    alike = [hill for hill in hills if hill.container == main.container]
+    surging = [at for at, hill in enumerate(alike) if hill.peak >= surge or hill.is_marked]
+    kept = alike[surging[0] : surging[-1] + 1]
     return " ".join(line.text for hill in kept for line in hill.lines)
 
 
