@@ -25,22 +25,25 @@ from casewatch.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the current policy rejects, null and empty texts among it. An id stays once."""
-    docs = one_row_per_id(docs)
-    verdicts = quality.apply_policy(saved(quality.quality_ledger(docs)))
-    kept = verdicts.where("kept").select("doc_id")
-    return _like(docs, docs.join(kept.hint("merge"), "doc_id", "left_semi"))
+    """Drop what the current policy rejects, null and empty texts among it.
+
+    Each row is judged by its text alone, so repeated rows and null ids fare like any other.
+    """
+    return quality.passing_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of copies and near copies. Texts without words all stay."""
+    """Keep the least id of each group of copies and near copies.
+
+    Texts without words all stay. An id stays once, and a row without one goes.
+    """
     return _like(docs, jaccard.drop_near_duplicates(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave a passage only to its least id, and drop the documents that consist of such repeats.
 
-    Null and empty texts pass unchanged, and an id stays once.
+    Null and empty texts pass unchanged. An id stays once, and a row without one goes.
     """
     wrapped = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
     cut = passages.remove_repeated_passages(wrapped).where("removed_words = 0 OR text != ''")
@@ -52,7 +55,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per draw: documents of large sources may go, and those of small ones repeat.
 
-    A null source is a source, a null text counts one token, and rows with one id are one document.
+    A null source is a source, and a null text counts one token. Rows with one id are one
+    document, and a row without one goes.
     """
     docs = one_row_per_id(docs)
     sized = mixing.sized_documents(docs, tokenizer_path(TRAINING_TOKENIZER))
