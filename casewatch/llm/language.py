@@ -249,9 +249,11 @@ def _calibrate(
     right = (chances.argmax(axis=1) == labels)[order]
     precise = np.flatnonzero(np.cumsum(right) >= target_precision * np.arange(1, len(right) + 1))
     least_score = chances[order[precise[-1]]].max() if len(precise) else 1.0
+    if right.mean() >= target_precision:
+        least_score = min(least_score, 0.5)
     return replace(
         model,
-        least_score=float(least_score if right.mean() < target_precision else min(least_score, 0.5)),
+        least_score=float(least_score),
         least_familiarity=float(np.quantile(means[:, -1], 1 - target_precision)) * 0.9,
     )
 
