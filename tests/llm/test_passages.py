@@ -87,7 +87,7 @@ def test_no_run_of_words_stays_in_two_documents_and_every_passage_is_real(spark)
 
 
 def test_a_passage_in_every_document_gives_one_row_each(spark):
-    corpus = {n: text(prose(100 + n, n % 9), EXACT, [f"end{n}"]) for n in range(1500)}
+    corpus = {n: text([f"lead{n}"] * (n % 9), EXACT, [f"end{n}"]) for n in range(1500)}
     passages = rows(repeated_passages(documents(spark, corpus)))
     assert passages == [(n, 0, n % 9, n % 9 + 50, 0, 50, 0) for n in range(1, 1500)]
 
