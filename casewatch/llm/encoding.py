@@ -11,7 +11,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from casewatch.llm.arrays import offsets_of, packed, ranges, raw_bytes, run_starts
+from casewatch.llm.arrays import offsets_of, packed, raw_bytes, run_starts
+from casewatch.llm.word_memo import Encoded, WordMemo
 
 # The pre-tokeniser pattern of word-end BPE vocabularies. None of its matches holds white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -21,9 +22,8 @@ _LOCAL_NORMALISERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
-# Every call looks at all remembered words, so callers should bring about this much text at a time.
+# Every call copies the remembered words, so callers should bring about this much text at a time.
 ENCODE_BYTES = 4 * 1024 * 1024
-_MEMO_BYTES = 8 * 1024 * 1024
 _WORDS_PER_CALL = 256
 
 
@@ -61,8 +61,8 @@ class JsonEncoder:
         self._tokenizer.no_padding()
         added = self._tokenizer.get_added_tokens_decoder().values()
         self.longest_special = max((len(token.content) for token in added), default=0)
-        self._by_word = _words_are_independent(self._tokenizer)
-        self._forget()
+        by_word = _words_are_independent(self._tokenizer)
+        self._memo = WordMemo(self._encode_words) if by_word else None
 
     def locate(self, text: str) -> Located:
         """Encode one text with offsets."""
@@ -73,36 +73,22 @@ class JsonEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's ids."""
-        if not self._by_word:
+        if self._memo is None:
             encode = self._tokenizer.encode
             return _ragged([encode(t, add_special_tokens=False).ids for t in texts.to_pylist()])
         data, bounds = raw_bytes(texts)
         cuts = _word_ends(data, bounds)
-        entries = self._remember(packed(data, cuts))
-        sizes = np.diff(self._offsets)[entries]
-        ids = self._ids[ranges(self._offsets[entries], sizes)]
+        ids, sizes = self._memo.encode(packed(data, cuts))
         return ids, offsets_of(sizes)[np.searchsorted(cuts, bounds)]
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._ids, self._offsets = _ragged([])
-
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """Encode the words not seen before, and give the memo entry of every word."""
-        if self._words.nbytes > _MEMO_BYTES:
-            self._forget()
-        n_known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        unseen = numbered.dictionary.view(pa.large_string())[n_known:]
-        ids, sizes = [self._ids], [np.diff(self._offsets)]
-        for start in range(0, len(unseen), _WORDS_PER_CALL):
-            group = unseen[start : start + _WORDS_PER_CALL].to_pylist()
+    def _encode_words(self, words: pa.Array) -> Encoded:
+        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            group = words[start : start + _WORDS_PER_CALL].view(pa.large_string()).to_pylist()
             tokens = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(tokens.ids, np.uint32))
             sizes.append(np.bincount(np.array(tokens.word_ids, np.int64), minlength=len(group)))
-        self._words = numbered.dictionary
-        self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(sizes))
-        return numbered.indices.to_numpy()[n_known:]
+        return np.concatenate(ids), np.concatenate(sizes)
 
 
 class PieceEncoder:
@@ -146,7 +132,8 @@ def _words_are_independent(tokenizer) -> bool:
         last["type"] == "ByteLevel"
         and not last["add_prefix_space"]
         and earlier == ([] if last["use_regex"] else [by_pattern])
-        and not any(token.rstrip or token.single_word or " " in token.content for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(set(token.content) & set(" \n.,") for token in added)
     )
 
 
@@ -158,14 +145,20 @@ def _steps(component, members: str) -> list[dict]:
 
 
 def _word_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The texts' bounds, and each space after a character that is certainly not white space.
+    """The texts' bounds, and places where a pre-token must end. Leaving one out is harmless.
 
-    Those are the printable ASCII characters and U+00C0 to U+07FF. Leaving a cut out is harmless.
+    They lie before a space or line feed that follows a solid character, after a lone line feed,
+    and between a letter and a full stop or comma. Solid means certainly not white space: printable
+    ASCII or U+00C0 to U+07FF.
     """
-    spaces = np.flatnonzero(data[2:] == 0x20) + 2
-    last, lead = data[spaces - 1], data[spaces - 2]
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))]] = True
+    padded = np.pad(data, 2)
+    printable, leads = (padded > 0x20) & (padded < 0x7F), (padded >= 0xC3) & (padded <= 0xDF)
+    after_solid, before_solid = printable[1:-3] | leads[:-4], (printable | leads)[3:-1]
+    after_letter = (padded[1:-3] >= ord("a")) & (padded[1:-3] <= ord("z"))
+    line_end = after_solid & (data == ord("\n"))
+    stop = after_letter & ((data == ord(".")) | (data == ord(",")))
+    is_cut = np.append(after_solid & (data == ord(" ")) | line_end | stop, False)
+    is_cut[1:] |= line_end & before_solid
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
 

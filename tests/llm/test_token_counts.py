@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from casewatch.llm.encoding import load_encoder, tokenizer_path
 from casewatch.llm.token_counts import count_tokens, spliced_stretches
+from casewatch.llm.word_memo import WordMemo
 from tests.builders import rows
 from tests.llm.corpus import documents, prose, text, with_clashing_columns
 
@@ -19,8 +20,8 @@ TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
 
 # Made-up fragments at whose edges a cut changes the tokens.
 FRAGMENTS = [
-    *"the theory I'll 's ' 1234 . ?! ΟΔΟΣ İ ß é 漢字 😀 <|endoftext|> <|startoftext|> </s>".split(),
-    *(" ", " ", " ", "   ", "\n", "\r\n\t", "\xa0", "\x85", " ", "é", "́", "\0"),
+    *"the theory I'll 's ' 12 . , ?! ΟΔΟΣ İ ß é 漢字 😀 <|endoftext|> <|startoftext|> </s>".split(),
+    *(" ", " ", " ", "   ", "\n", "\n", "\r\n\t", "\xa0", "\x85", " ", "́", "\0"),
 ]
 awkward_texts = st.lists(st.sampled_from(FRAGMENTS), min_size=20, max_size=150).map("".join)
 
@@ -50,6 +51,21 @@ def test_remembered_words_equal_the_whole_texts(name, texts):
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [*map(library(name), texts)]
 
 
+@pytest.mark.parametrize(("max_bytes", "encodings"), [(1000, 3), (10, 4)])
+def test_a_word_is_encoded_once_until_the_memo_is_full(max_bytes, encodings):
+    asked = []
+
+    def spell(words: pa.Array):
+        asked.extend(own := words.to_pylist())
+        return np.array(list(b"".join(own)), np.uint32), np.array([*map(len, own)], np.int64)
+
+    memo = WordMemo(spell, max_bytes)
+    for words in ([b"ab", b"c", b"ab"], [b"de", b"c"]):
+        ids, sizes = memo.encode(pa.array(words, pa.large_binary()))
+        assert (ids.tolist(), sizes.tolist()) == (list(b"".join(words)), [*map(len, words)])
+    assert len(asked) == encodings
+
+
 def test_an_overlap_inside_one_long_word_is_widened():
     content = text(prose(0, 10), ["ab" * 400], prose(1, 200))
     encoder = load_encoder(tokenizer_path(TOKENIZERS[0]))
