@@ -15,6 +15,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -61,13 +62,14 @@ def cut_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, rows_per_group: int = 4096
+    pieces: DataFrame, capacity: int = CAPACITY, rows_per_group: int = 256
 ) -> DataFrame:
     """Add, or replace, each piece's ``sequence_id`` and its gapless ``offset`` in that sequence.
 
     Needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; other columns are carried
     along. Equal lengths are ranked by a hash of id and piece, in groups of about
-    ``rows_per_group``, so a common length spreads over many tasks. Repeated rows each get a place.
+    ``rows_per_group`` or, for n pieces, of the square root of n if that is more. So neither a group
+    nor the list of groups is large, however common a length is. Repeated rows each get a place.
     """
     carried = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
     row = F.struct(*map(quoted, carried)).alias("row")
@@ -77,7 +79,8 @@ def pack_pieces(
     if not all(length in range(1, capacity + 1) for length in histogram):
         raise ValueError(f"piece lengths must lie between 1 and {capacity}")
 
-    n_groups = [-(-histogram.get(length, 1) // rows_per_group) for length in range(capacity + 1)]
+    counts = (histogram.get(length, 0) for length in range(capacity + 1))
+    n_groups = [min(count // rows_per_group, isqrt(count)) + 1 for count in counts]
     groups_by_length = F.expr(f"array({', '.join(map(str, n_groups))})")
     grouped = stored.withColumn("group", F.pmod("lot", F.get(groups_by_length, "length")))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("group")) - F.col("count")
