@@ -31,6 +31,15 @@ _HREF = (
 )
 _CITATION = r'https?://[^\p{IsWhite_Space}"()\[\]<>]*+'
 
+# Group 1 is all of a JSON string but its opening quote. No other JSON value starts with the tag.
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_TAG = "_"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1)),
+}
+
 
 def anchor_targets(html: Column | str) -> Column:
     """The ``href`` of every anchor in page order, with ``&amp;`` decoded; '' if it has none."""
@@ -58,29 +67,40 @@ def host_of(url: Column | str) -> Column:
 
 
 def search_sources(executed_tools: Column | str) -> Column:
-    """The sources of all results of all tools, in order; empty for broken JSON."""
+    """The sources of all results of all tools, in order; empty for broken JSON.
+
+    Of a repeated member name the last counts. Asked for a string, Spark's parser gives the text of
+    any value, so a string that spells an object would pass for one. Every string therefore first
+    gets a tag before its content, and the JSON is then taken apart level by level.
+    """
 
     def sources_of(tool: Column) -> Column:
-        results = F.try_variant_get(tool, "$.search_results", "array<variant>")
+        results = _members(tool, "array<string>", "search_results")[f"{_TAG}search_results"]
         return F.array_compact(F.transform(results, _result_source))
 
-    per_tool = F.transform(_json_items(executed_tools), sources_of)
+    tagged = F.regexp_replace(executed_tools, _JSON_STRING, f'"{_TAG}$1')
+    per_tool = F.transform(_whole_array(tagged), sources_of)
     return F.coalesce(F.flatten(F.array_compact(per_tool)), F.array())
 
 
-def _json_items(text: Column | str) -> Column:
-    """The items of a JSON array as variants; null unless the whole text is one valid array.
+def _whole_array(tagged: Column) -> Column:
+    """The items of a JSON array; null unless the whole text is one valid array.
 
     Spark's parser ignores whatever follows the first JSON value. Parsing the text as the first of
-    two items, and checking that the second arrived, catches that.
+    two items, and checking that the untagged second one arrived, catches that.
     """
 
     def first_if_whole(pair: Column) -> Column:
-        whole = (F.size(pair) == 2) & (F.get(pair, 1).cast("string") == "end")
-        return F.when(whole, F.get(pair, 0).try_cast("array<variant>"))
+        return F.when(F.get(pair, 1) == F.array(F.lit("end")), F.get(pair, 0))
+
+    pair = F.concat(F.lit("["), tagged, F.lit(', ["end"]]'))
+    return bind(F.from_json(pair, "array<array<string>>", _STANDARD_JSON), first_if_whole)
 
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "end"]')))
-    return bind(parsed.try_cast("array<variant>"), first_if_whole)
+
+def _members(value: Column, kind: str, *names: str) -> Column:
+    """A struct of the named members if the value is an object, otherwise null."""
+    schema = ", ".join(f"{_TAG}{name} {kind}" for name in names)
+    return F.when(value.startswith("{"), F.from_json(value, schema, _STANDARD_JSON))
 
 
 def _result_source(result: Column) -> Column:
@@ -88,12 +108,15 @@ def _result_source(result: Column) -> Column:
 
     A result that is an array points to its first item. Anything else gives null.
     """
-    url, source, first = (_json_string(result, path) for path in ("$.url", "$.source", "$[0]"))
-    is_object = result.try_cast("struct<url: variant>").isNotNull()
-    of_object = F.coalesce(F.when(url != "", url), source, F.lit(""))
-    return F.when(is_object, of_object).otherwise(first)
+
+    def of_object(members: Column) -> Column:
+        url, source = (_string(members[_TAG + name]) for name in ("url", "source"))
+        return F.when(members.isNotNull(), F.coalesce(F.when(url != "", url), source, F.lit("")))
+
+    first = _string(F.get(F.from_json(result, "array<string>", _STANDARD_JSON), 0))
+    members = _members(result, "string", "url", "source")
+    return F.when(result.startswith("["), first).otherwise(bind(members, of_object))
 
 
-def _json_string(variant: Column, path: str) -> Column:
-    member = F.try_variant_get(variant, path, "variant")
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+def _string(value: Column) -> Column:
+    return F.when(value.startswith(_TAG), F.substr(value, F.lit(len(_TAG) + 1)))

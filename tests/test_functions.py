@@ -164,6 +164,16 @@ def test_search_sources(spark):
     check(spark, web.search_sources("text"), expected)
 
 
+def test_valid_json_keeps_its_sources_whatever_else_it_holds(spark):
+    def tools(members: str) -> str:
+        return f'[{{"search_results": [{{"url": "a\\"\\u00e9", {members}}}, {{"url": "b"}}]}}]'
+
+    valid = ['"title": "x", "title": "y"', f'"page": "{"x" * 21_000_000}"', f'"n": {"9" * 2000}']
+    invalid = ["'title': 1", '"n": NaN', '"n": 01', '"title": "\\x"']
+    found = evaluate(spark, web.search_sources("text"), [*map(tools, valid + invalid)])
+    assert found == [['a"é', "b"]] * len(valid) + [[]] * len(invalid)
+
+
 def test_citations_end_at_white_space_or_brackets(spark):
     text = "(http://a/x), https://b/y?q=1.,;\u2003HTTP://no [https://c,https://d]"
     cited = ["http://a/x", "https://b/y?q=1", "https://c,https://d"]
