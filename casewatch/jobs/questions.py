@@ -15,10 +15,13 @@ VIEW_NAME = "cases"
 def query_cases(cases: DataFrame, sql: str, args: Mapping[str, Any] | None = None) -> DataFrame:
     """Run a query in which the case table is called ``cases``; ``args`` fills its ``:name``s.
 
-    The text is run as a subquery, so a statement that would change something does not parse.
+    Spark is first asked to describe the text as a query. That runs nothing, and fails for any
+    statement that would change something.
     """
+    spark, args = cases.sparkSession, dict(args or {})
     cases.createOrReplaceTempView(VIEW_NAME)
-    return cases.sparkSession.sql(f"(\n{sql.strip().rstrip(';')}\n)", args=dict(args or {}))
+    spark.sql(f"DESCRIBE QUERY\n{sql}", args)
+    return spark.sql(sql, args)
 
 
 def answer_counts(cases: DataFrame, questions: Mapping[str, str]) -> DataFrame:

@@ -95,5 +95,8 @@ def test_every_row_is_either_passed_or_quarantined(spark, tmp_path):
 def test_questions_take_parameters_and_cannot_change_anything(cases):
     text = "WITH mine AS (SELECT * FROM cases WHERE state = :state) SELECT count(*) FROM mine;"
     assert rows(query_cases(cases, text, {"state": "AA"})) == [(3,)]
-    with pytest.raises(ParseException):
-        query_cases(cases, "DROP VIEW cases")
+    assert rows(query_cases(cases, "-- first\nSELECT count(*) FROM cases; -- all")) == [(4,)]
+    changing = "DROP VIEW cases", "WITH t AS (SELECT 1) INSERT INTO u TABLE t", "SELECT 1; RESET"
+    for statement in changing:
+        with pytest.raises(ParseException):
+            query_cases(cases, statement)
