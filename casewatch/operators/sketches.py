@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,57 +44,83 @@ def similar_sets(
 ) -> DataFrame:
     """Pairs of sets (``first``, ``second``) whose Jaccard ``overlap`` is at least ``min_overlap``.
 
-    Each set is reduced to about ``sample_size`` members with the smallest hashes; smaller sets
-    stay whole. Two sets are compared on the hash range that both cover, which gives a standard
-    error of at most ``0.5 / sqrt(sample_size)``.
+    Two sets are compared on the members with the smallest hashes, of which the larger set keeps
+    about ``sample_size`` or more; smaller sets stay whole. That gives a standard error of at most
+    ``0.5 / sqrt(sample_size)``.
     """
-    samples = materialize(_hash_samples(members, name, member, sample_size))
-    pairs = _candidate_pairs(samples, min_overlap)
-    for side in ("first", "second"):
-        pairs = pairs.join(samples.toDF(side, f"{side}_limit", f"{side}_tokens"), side)
-
-    covered = F.least("first_limit", "second_limit")
-    either = F.filter(F.array_union("first_tokens", "second_tokens"), lambda t: t <= covered)
-    both = F.array_intersect("first_tokens", "second_tokens")
-    scored = pairs.select("first", "second", (F.size(both) / F.size(either)).alias("overlap"))
-    return scored.where(F.col("overlap") >= min_overlap)
-
-
-def _hash_samples(members: DataFrame, name: str, member: str, sample_size: int) -> DataFrame:
-    """Per set, the hash ``limit`` below which it is sampled and the ``tokens`` up to there."""
-    hashed = members.select(name, F.xxhash64(member).bitwiseAND(_HASH_RANGE)).toDF("name", "token")
-    rate = sample_size / F.greatest(F.approx_count_distinct("token"), F.lit(1))
-    limit = F.when(rate >= 1, _HASH_RANGE).otherwise((rate * _HASH_RANGE).cast("bigint"))
-    limits = materialize(hashed.groupBy("name").agg(limit.alias("limit")))
+    groups = shared_groups(members, name, member, min_overlap, sample_size)
+    held = groups.select("name", "level", "holders")
+    weighed = groups.select(F.col("name").alias("first"), "level", "holders", "members")
+    both = F.sum("members")
     return (
-        lookup_join(hashed, limits, ["name"])
-        .where(F.col("token") <= F.col("limit"))
-        .groupBy("name", "limit")
-        .agg(F.collect_set("token").alias("tokens"))
+        candidate_pairs(groups, min_overlap)
+        .join(weighed, ["first", "level"])
+        .join(held.withColumnRenamed("name", "second"), ["second", "level", "holders"])
+        .groupBy("first", "second")
+        .agg((both / (F.max("sizes") - both)).alias("overlap"))
+        .where(F.col("overlap") >= min_overlap)
     )
 
 
-def _candidate_pairs(samples: DataFrame, min_overlap: float) -> DataFrame:
-    """Pairs that share a token outside the most widespread tokens of each (prefix filtering).
+def shared_groups(
+    members: DataFrame, name: str, member: str, min_overlap: float, sample_size: int = 4096
+) -> DataFrame:
+    """Each set's sampled members that other sets have too, in groups with the same ``holders``.
 
-    A qualifying pair shares too many tokens for all to lie in the part that is set aside, so none
-    is lost, while a member that is in every set pairs up nothing. The part is measured against
-    the tokens that a set has in the hash range of its largest possible partner. Tokens with the
-    same holders count as one, so copies of a set meet once rather than once per token.
+    The sample at ``level`` n holds one hash in 2**n. A set is listed at its ``own`` level, and at
+    each coarser one at which a larger set could still be similar. ``size`` is that of the whole
+    sample, and ``reach`` counts the ``members`` of a group and of all more widespread ones.
     """
-    tokens = samples.select("name", "limit", F.explode("tokens").alias("token"))
+    hashed = members.select(name, F.xxhash64(member).bitwiseAND(_HASH_RANGE)).toDF("name", "token")
+    excess = F.greatest(F.approx_count_distinct("token") / sample_size, F.lit(1))
+    levels = materialize(hashed.groupBy("name").agg(F.floor(F.log2(excess)).alias("own_level")))
+
+    def sampled_at(level: str) -> Column:
+        return F.expr(f"token <= shiftright({_HASH_RANGE}, int({level}))")
+
+    sampled = lookup_join(hashed, levels, ["name"]).where(sampled_at("own_level"))
+    tokens = materialize(sampled.distinct())
     spread = tokens.groupBy("token").agg(
         F.count("*").alias("sets"), F.bit_xor(F.xxhash64("name")).alias("holders")
     )
-    own = Window.partitionBy("name")
-    place = F.row_number().over(own.orderBy(F.desc("sets"), "token"))
-    comparable = F.count_if(F.col("token") <= F.col("limit") * (min_overlap / 2)).over(own)
-    telling = materialize(
-        tokens.join(spread, "token")
-        .withColumn("telling", (F.col("sets") > 1) & (place >= F.floor(min_overlap * comparable)))
-        .where("telling")
-        .select("holders", "name")
+    coarser = math.ceil(-math.log2(min_overlap)) + 1
+    sample = Window.partitionBy("name", "level")
+    return materialize(
+        tokens.join(materialize(spread).hint("merge"), "token")
+        .withColumn("level", F.explode(F.sequence("own_level", F.col("own_level") + coarser)))
+        .where(sampled_at("level"))
+        .groupBy("name", "level", F.expr("level = own_level AS own"), "sets", "holders")
+        .agg(F.count("*").alias("members"))
+        .withColumn("size", F.sum("members").over(sample))
+        .withColumn("reach", F.sum("members").over(sample.orderBy(F.desc("sets"), "holders")))
+        .where(F.col("own") | (F.col("size") >= min_overlap * sample_size / 2))
+        .where("sets > 1")
+    )
+
+
+def candidate_pairs(groups: DataFrame, min_overlap: float) -> DataFrame:
+    """The pairs that ``shared_groups`` cannot rule out, with their ``level`` and summed ``sizes``.
+
+    All that two sets share lies within the reach of the rarest group they share. So only groups
+    whose reach suffices for the overlap are joined, and a few members that are in every set pair
+    up nothing. The smaller set of a pair needs the larger share of its members in common.
+    """
+    share = min_overlap / (1 + min_overlap) - 1e-9
+
+    def side(least_share: float, alias: str) -> DataFrame:
+        return groups.where(F.col("reach") >= least_share * F.col("size")).alias(alias)
+
+    sizes = F.col("small.size") + F.col("large.size")
+    return (
+        side(2 * share, "small")
+        .join(side(min_overlap - 1e-9, "large"), ["level", "holders"])
+        .where("(small.size, small.name) < (large.size, large.name) AND (small.own OR large.own)")
+        .where(F.least("small.reach", "large.reach") >= share * sizes)
+        .select(
+            F.least("small.name", "large.name").alias("first"),
+            F.greatest("small.name", "large.name").alias("second"),
+            "level",
+            sizes.alias("sizes"),
+        )
         .distinct()
     )
-    pairs = telling.toDF("holders", "first").join(telling.toDF("holders", "second"), "holders")
-    return pairs.where(F.col("first") < F.col("second")).select("first", "second").distinct()

@@ -18,7 +18,12 @@ from casewatch.operators.graph import component_labels, forest_roots
 from casewatch.operators.joins import join_side, lookup_join, stored_matches
 from casewatch.operators.ranking import number_rows
 from casewatch.operators.sampling import stratified_sample
-from casewatch.operators.sketches import frequent_values, similar_sets
+from casewatch.operators.sketches import (
+    candidate_pairs,
+    frequent_values,
+    shared_groups,
+    similar_sets,
+)
 from tests.brute_force import components
 from tests.builders import frame, raw_rows, rows
 
@@ -133,6 +138,16 @@ def test_similar_sets_against_exact_overlaps(spark):
     assert {row[:2]: row[2] for row in rows(result)} == pytest.approx(expected, abs=0.03)
 
 
+@pytest.mark.parametrize(
+    ("sets", "size", "common"), [(300, 100, 1), (200, 4000, 40), (200, 100, 15)]
+)
+def test_members_that_every_set_has_make_no_candidates(spark, sets, size, common):
+    member = f"IF(id % {size} < {common}, -(id % {size}), id % {size * (sets - 1)})"
+    members = spark.range(sets * size).selectExpr(f"id DIV {size} AS name", f"{member} AS member")
+    candidates = candidate_pairs(shared_groups(members, "name", "member", 0.1), 0.1)
+    assert rows(candidates, "first", "second") == [(0, sets - 1)]
+
+
 def test_a_balanced_sample_gives_every_row_the_same_chance(spark):
     population = spark.range(20_000).selectExpr(
         "id", "nullif(id DIV 10, 0) AS stratum", "IF(id % 10 = 0, NULL, id % 10 < 4) AS kind"
