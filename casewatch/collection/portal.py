@@ -68,9 +68,12 @@ def distinct_checks(checks: DataFrame) -> DataFrame:
     return checks.groupBy("url", "checked_at").agg(largest.alias("size_bytes"))
 
 
-def file_changes(checks: DataFrame) -> DataFrame:
-    """A ``new`` event for each url's first check, and a ``changed`` one whenever its size moves."""
-    history = with_previous(materialize(distinct_checks(checks)), "url", "checked_at", "size_bytes")
+def size_events(sizes: DataFrame) -> DataFrame:
+    """A ``new`` event for each url's first check, and a ``changed`` one whenever its size moves.
+
+    ``sizes`` are ``distinct_checks``, and are read twice.
+    """
+    history = with_previous(sizes, "url", "checked_at", "size_bytes")
     previous = F.col("previous")
     return history.where(~previous.eqNullSafe(F.col("size_bytes"))).select(
         "url",

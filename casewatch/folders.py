@@ -4,9 +4,22 @@ from __future__ import annotations
 
 import re
 import uuid
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass
+from functools import cached_property
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+FILE_SCHEMA = "name string, path string, size_bytes bigint, modified_ms bigint"
+
+# On a local disk Hadoop looks for a checksum file beside each file, and fails to name it if the
+# file's own name holds a colon. These settings do without, and affect no other file system.
+WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 @dataclass(frozen=True, order=True)
@@ -19,6 +32,21 @@ class FileInfo:
     modified_ms: int
 
 
+def file_table(spark: SparkSession, files: Iterable[FileInfo]) -> DataFrame:
+    """Listed files as rows of ``FILE_SCHEMA``."""
+    texts, numbers = pa.string(), pa.int64()
+    kinds = pa.schema({"name": texts, "path": texts, "size_bytes": numbers, "modified_ms": numbers})
+    return spark.createDataFrame(pa.Table.from_pylist([*map(asdict, files)], kinds), FILE_SCHEMA)
+
+
+def folder_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a download folder, in the shape of ``local_files``; none if it is absent."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    modified_at = F.timestamp_add("millisecond", "modified_ms", epoch).alias("modified_at")
+    listed = file_table(spark, Folder(spark, folder).files())
+    return listed.select(F.col("name").alias("file_name"), "size_bytes", modified_at)
+
+
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which take every path for a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -38,10 +66,6 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
-    def encoded_path(self) -> str:
-        """The path without scheme and host, percent-encoded as scans report it."""
-        return self._new_path(self.path).toUri().getRawPath()
-
     def create(self) -> None:
         """Make the folder and its parents, if absent."""
         self._fs.mkdirs(self._new_path(self.path))
@@ -51,13 +75,16 @@ class Folder:
         return self._fs.exists(self._entry(name))
 
     def files(self, pattern: str = "*") -> list[FileInfo]:
-        """The files that match a glob pattern, in name order."""
-        return sorted(self._info(status) for status in self._glob(pattern) if status.isFile())
+        """The files directly in the folder that match a glob pattern, in name order."""
+        if not self.has():
+            return []
+        matching = self._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        return self._files_among(self._fs.listStatus(self._new_path(self.path), matching))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern."""
-        matches = self._glob(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def find(self, pattern: str) -> list[FileInfo]:
+        """Like ``files``, for a pattern that leads into subfolders without colons in any name."""
+        matches = self._fs.globStatus(self._new_path(f"{literal_path(self.path)}/{pattern}"))
+        return self._files_among(matches or [])
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -74,7 +101,7 @@ class Folder:
     def write_bytes(self, name: str, content: bytes) -> str:
         """Publish a small file, whole or not at all, under a name not yet taken."""
         draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._entry(draft), False)
+        stream = self._fs_without_checksums.create(self._entry(draft), False)
         try:
             stream.write(content)
         finally:
@@ -92,38 +119,40 @@ class Folder:
         if self._fs.exists(target):
             raise FileExistsError(self.child(name))
         self._fs.mkdirs(target.getParent())
-        if not self._fs.rename(self._new_path(source), target):
+        if not self._fs_without_checksums.rename(self._new_path(source), target):
             raise OSError(f"could not move {source} to {self.child(name)}")
 
-    def copy_in(self, source: str, name: str) -> str:
-        """Copy a file of any file system here and return the path of the copy."""
-        origin, settings = self._new_path(source), self._fs.getConf()
-        self._jvm.org.apache.hadoop.fs.FileUtil.copy(
-            origin.getFileSystem(settings), origin, self._fs, self._entry(name), False, settings
-        )
-        return self.child(name)
+    @cached_property
+    def _fs_without_checksums(self):
+        settings = self._jvm.org.apache.hadoop.conf.Configuration(self._fs.getConf())
+        for name, value in WITHOUT_CHECKSUMS.items():
+            settings.set(name, value)
+        return self._new_path(self.path).getFileSystem(settings)
 
     def _entry(self, name: str):
         return self._new_path(self.child(name))
 
-    def _glob(self, pattern: str):
-        return self._fs.globStatus(self._new_path(f"{literal_path(self.path)}/{pattern}")) or []
-
     @staticmethod
-    def _info(status) -> FileInfo:
-        path = status.getPath().toString()
-        return FileInfo(path.rsplit("/", 1)[1], path, status.getLen(), status.getModificationTime())
+    def _files_among(entries) -> list[FileInfo]:
+        located = ((entry.getPath().toString(), entry) for entry in entries if entry.isFile())
+        return sorted(
+            FileInfo(path.rsplit("/", 1)[1], path, entry.getLen(), entry.getModificationTime())
+            for path, entry in located
+        )
 
 
 class OwnFolder(Folder):
-    """A uniquely named folder of this run, and so the only kind that the library ever removes.
+    """A new folder of this run, and so the only kind that the library ever removes.
 
-    Used as a context manager, it is removed on the way out.
+    If ``unique``, its name gets a random ending. Used as a context manager, it is removed on the
+    way out.
     """
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.name = f"{prefix}{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, name: str, unique: bool = True):
+        self.name = f"{name}{uuid.uuid4().hex}" if unique else name
         super().__init__(spark, f"{parent}/{self.name}")
+        if self.has():
+            raise FileExistsError(self.path)
 
     def remove(self) -> None:
         """Remove the folder with all that this run put in it."""

@@ -1,28 +1,37 @@
-"""Loading CSV extracts into the case table, with an account of every line."""
+"""Loading CSV extracts into the case table, with an account of every line.
+
+A load writes nothing but the store's tables. What it needs more than once is cached on the
+executors, so even a killed load leaves no staging data.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.cases import accept_day_first_dates, read_attributes
-from casewatch.codebook import CASE_COLUMNS, REQUIRED_FIELDS, REQUIRED_HEADER
-from casewatch.folders import FileInfo
-from casewatch.functions.columns import or_zero, sum_if, sums
-from casewatch.jobs.merge import insert_unseen
+from casewatch.codebook import CASE_COLUMNS, CASE_VALUES, REQUIRED_FIELDS, REQUIRED_HEADER
+from casewatch.folders import FileInfo, file_table
+from casewatch.functions.columns import sums
 from casewatch.jobs.tables import CASES, LOAD_LOG, LOADED_FILES, REJECTED_LINES
-from casewatch.scratch import staged
-from casewatch.sources.extracts import DIALECT, Dialect, Extracts, has_names, list_extracts
+from casewatch.scratch import cached
+from casewatch.sources.extracts import (
+    DIALECT,
+    PIECE_BYTES,
+    Dialect,
+    Extracts,
+    has_names,
+    in_pieces,
+    list_extracts,
+)
 from casewatch.sources.store import Changes, Store
 
 log = logging.getLogger(__name__)
 
-# Large enough to keep a big cluster busy, and small enough that a stop loses only minutes.
-PIECE_BYTES = 2 * 1024**4
-
 
 def load_folder(
     folder: str, store: Store, piece_bytes: int = PIECE_BYTES, dialect: Dialect = DIALECT
@@ -30,34 +39,34 @@ def load_folder(
     """Add the unseen cases of a folder's extracts to the case table; return this run's audit.
 
     The first record of a key wins, by file name and then line. A stopped load continues where it
-    stopped when it is run again.
+    stopped when it is run again. A folder without extracts gives a warning and no error.
     """
-    before = store.snapshot()
-    for piece in load_pieces(folder, store, piece_bytes, dialect):
+    before, files = store.snapshot(), list_extracts(store.spark, folder)
+    if not files:
+        log.warning("there is no extract in %s", folder)
+    for piece in load_pieces(files, store, piece_bytes, dialect):
         log.info("committed %d files, up to %s", len(piece), piece[-1].name)
+    if not store.snapshot().has(CASES):
+        with store.commit() as changes:
+            changes.create(CASES)
     return store.snapshot().read_beyond(LOAD_LOG, before)
 
 
 def load_pieces(
-    folder: str, store: Store, piece_bytes: int = PIECE_BYTES, dialect: Dialect = DIALECT
+    files: Sequence[FileInfo],
+    store: Store,
+    piece_bytes: int = PIECE_BYTES,
+    dialect: Dialect = DIALECT,
 ) -> Iterator[Sequence[FileInfo]]:
-    """Load a folder in name order, in pieces of about ``piece_bytes``; yield each once committed.
+    """Load files in name order, in pieces of about ``piece_bytes``; yield each once committed.
 
     A piece's cases, audit rows, rejected lines and list of files are one commit. Files that were
     committed before and have not changed since are not read again.
     """
-    snapshot = store.snapshot()
-    loaded = snapshot.progress.get(LOADED_FILES, {})
-    files = list_extracts(store.spark, folder)
-    pending = [file for file in files if loaded.get(file.path) != _fingerprint(file)]
-    if not pending and not snapshot.has(CASES):
-        with store.commit() as changes:
-            changes.create(CASES)
-    for piece in _pieces(pending, piece_bytes):
-        with store.commit() as changes:
-            load_extracts(Extracts.from_files(store.spark, piece, dialect), changes)
-            fingerprints = {file.path: _fingerprint(file) for file in piece}
-            changes.progress.setdefault(LOADED_FILES, {}).update(fingerprints)
+    for piece in in_pieces(_pending(files, store), piece_bytes):
+        with store.commit(work=sha256(repr((piece, dialect)).encode()).hexdigest()[:32]) as changes:
+            load_extracts(Extracts.from_piece(store.spark, piece, dialect), changes)
+            changes.append(LOADED_FILES, file_table(store.spark, piece).coalesce(1))
         yield piece
 
 
@@ -68,23 +77,34 @@ def load_extracts(extracts: Extracts, changes: Changes) -> DataFrame:
     the first that applies of: ``rejected`` (over-long, and quarantined), ``bad_key``, ``duplicate``
     (within its file), ``already_present`` (stored, or in an earlier file) and ``inserted``.
     """
-    with staged(_parse(extracts)) as lines:
-        cases = lines.select(*CASE_COLUMNS, "source_file", F.col("line_no").alias("source_row"))
-        audit = _audit(extracts.headers, lines, insert_unseen(cases, changes))
-        version = F.lit(changes.version + 1)
+    with cached(_parse(extracts)) as lines, cached(_first_records(lines, changes)) as keys:
+        changes.append(CASES, keys.where("is_new").withColumn("published_at", F.lit(None)))
+        audit, version = _audit(extracts.headers, lines, keys), F.lit(changes.version + 1)
         logged = changes.append(LOAD_LOG, audit.withColumn("store_version", version))
-        skipped, read, inserted, rejected = logged.select(
-            F.count_if(F.col("status") == "skipped"), *sums("data_lines", "inserted", "rejected")
+        counts = F.count("*"), F.count_if(F.col("status") == "skipped")
+        n_files, skipped, read, inserted, rejected = logged.select(
+            *counts, *sums("data_lines", "inserted", "rejected")
         ).first()
         if rejected:
             changes.append(REJECTED_LINES, lines.where("complete AND over_long"))
             log.warning("%d over-long lines went to the table %s", rejected, REJECTED_LINES.name)
     log.info("read %d lines and inserted %d cases", read or 0, inserted or 0)
+    if not n_files:
+        log.warning("there is no extract among the files: none has a header")
     if skipped:
         log.warning("%d extracts lack a required field; see the table %s", skipped, LOAD_LOG.name)
     return logged
 
 
+def _pending(files: Sequence[FileInfo], store: Store) -> list[FileInfo]:
+    snapshot = store.snapshot()
+    if files and snapshot.has(LOADED_FILES):
+        listed = file_table(store.spark, files)
+        unseen = listed.join(snapshot.read(LOADED_FILES), listed.columns, "left_anti")
+        files = [FileInfo(*row) for row in unseen.collect()]
+    return sorted(set(files))
+
+
 def _parse(extracts: Extracts) -> DataFrame:
     """One narrow row per data line. Only records to load have a key, only rejects their text."""
     fields = {name: F.get("values", index) for index, name in enumerate(REQUIRED_FIELDS)}
@@ -97,44 +117,43 @@ def _parse(extracts: Extracts) -> DataFrame:
     return read_attributes(raw, [*CASE_COLUMNS, *kept], line_text=line_text)
 
 
-def _audit(headers: DataFrame, lines: DataFrame, inserted: DataFrame) -> DataFrame:
-    """Add up what the headers, the lines and the inserted cases say about each file."""
-    files = headers.select("source_file", has_names(REQUIRED_HEADER).alias("complete"))
-    per_key = lines.groupBy("source_file", "case_id").agg(
-        F.count("*").alias("lines"), F.count_if("over_long").alias("over_long")
+def _first_records(lines: DataFrame, changes: Changes) -> DataFrame:
+    """Per key, in one shuffle: its first record, its ``files``, and whether it ``is_new``.
+
+    Keys are checked against every year, since a repeated notification may carry another date.
+    """
+    keyed = lines.where(F.isnotnull("case_id"))
+    first = F.min(F.struct("source_file", F.col("line_no").alias("source_row"), *CASE_VALUES))
+    stored = changes.read_matching(CASES, keyed, "case_id").selectExpr("case_id", "true AS stored")
+    return (
+        keyed.groupBy("case_id")
+        .agg(first.alias("first"), F.collect_set("source_file").alias("files"))
+        .join(stored, "case_id", "left")
+        .select("case_id", "first.*", "files", F.isnull("stored").alias("is_new"))
     )
-    growth = inserted.select("source_file", F.lit(True).alias("is_new"))
 
-    complete, keys, new = F.bool_or("complete"), F.count("case_id"), F.count("is_new")
-    data_lines, over_long = or_zero(F.sum("lines")), or_zero(F.sum("over_long"))
-    keyed = sum_if(F.isnotnull("case_id"), F.col("lines"))
+
+def _audit(headers: DataFrame, lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add up what the headers, the lines and the keys say about each file."""
+    files = headers.select("source_file", has_names(REQUIRED_HEADER).alias("complete"))
+    records = lines.select("source_file", "over_long", "case_id")
+    holders = keys.withColumn("file", F.explode("files")).selectExpr(
+        "file AS source_file", "is_new AND file = source_file AS inserts"
+    )
+    complete, data_lines = F.bool_or("complete"), F.count("over_long")
+    over_long, keyed = F.count_if("over_long"), F.count("case_id")
+    distinct, new = F.count("inserts"), F.count_if("inserts")
     return (
-        files.unionByName(per_key, allowMissingColumns=True)
-        .unionByName(growth, allowMissingColumns=True)
+        files.unionByName(records, allowMissingColumns=True)
+        .unionByName(holders, allowMissingColumns=True)
         .groupBy("source_file")
         .agg(
             F.when(complete, "loaded").otherwise("skipped").alias("status"),
             data_lines.alias("data_lines"),
             F.when(complete, over_long).otherwise(0).alias("rejected"),
             F.when(complete, data_lines - over_long - keyed).otherwise(0).alias("bad_key"),
-            (keyed - keys).alias("duplicate"),
-            (keys - new).alias("already_present"),
+            (keyed - distinct).alias("duplicate"),
+            (distinct - new).alias("already_present"),
             new.alias("inserted"),
         )
     )
-
-
-def _fingerprint(file: FileInfo) -> str:
-    return f"{file.size_bytes} bytes at {file.modified_ms}"
-
-
-def _pieces(files: Sequence[FileInfo], piece_bytes: int) -> Iterator[list[FileInfo]]:
-    piece, size = [], 0
-    for file in files:
-        piece.append(file)
-        size += file.size_bytes
-        if size >= piece_bytes:
-            yield piece
-            piece, size = [], 0
-    if piece:
-        yield piece

@@ -24,13 +24,21 @@ def replace_cases(cases: DataFrame, store: Store) -> None:
     require_columns(cases, CASE_COLUMNS)
     with store.commit() as changes:
         changes.replace(CASES, _with_origin(cases))
-        changes.progress.pop(LOADED_FILES, None)
+        changes.drop(LOADED_FILES.name)
+
+
+def drop_table(name: str, store: Store) -> None:
+    """Drop a table if it exists. Without a case table, no file counts as loaded."""
+    with store.commit() as changes:
+        changes.drop(name)
+        if name == CASES.name:
+            changes.drop(LOADED_FILES.name)
 
 
 def compact_cases(store: Store) -> None:
-    """Write the case table again in few large files, after many small loads."""
+    """Write the case table again in large files of one key range each, after small loads."""
     with store.commit() as changes:
-        changes.replace(CASES, changes.read(CASES))
+        changes.compact(CASES, changes.read(CASES))
 
 
 def describe_cases(store: Store) -> DataFrame:

@@ -9,21 +9,19 @@ from pyspark.sql import functions as F
 
 from casewatch.cases import accept_day_first_dates, raw_fields
 from casewatch.codebook import ORIGIN_COLUMNS, REQUIRED_HEADER
+from casewatch.folders import folder_listing, literal_path
 from casewatch.functions.columns import quoted
-from casewatch.operators.joins import lookup_join
-from casewatch.scratch import write_and_read
-from casewatch.sources.delivery import folder_listing
-from casewatch.sources.extracts import DIALECT, Dialect, Extracts
+from casewatch.sources.extracts import DIALECT, Dialect, Extracts, folder_pieces, header_names
 
 _DATE_IN_NAME = r"(\d\d-\d\d-\d{4})\.csv$"
 
 
-def write_raw_table(extracts: Extracts, path: str, always: Sequence[str] = ()) -> DataFrame:
+def write_raw_table(pieces: Sequence[Extracts], path: str, always: Sequence[str] = ()) -> DataFrame:
     """Write all fields of all records to a new Parquet table, aligned by name, and return it.
 
     The header names in ``always`` get a column even if no extract has them.
     """
-    return write_and_read(_all_records(extracts, always), path)
+    return _write_in_turn(_aligned_records(pieces, always), path)
 
 
 def write_notifications(
@@ -39,12 +37,28 @@ def write_notifications(
         F.col("file_name").alias("source_file"),
         F.coalesce(named_day.cast("timestamp_ntz"), "modified_at").alias("published_at"),
     )
-    records = _all_records(Extracts.from_folder(spark, folder, dialect), REQUIRED_HEADER)
-    raw = lookup_join(records.withColumnRenamed("line_no", "source_row"), files, ["source_file"])
-    if dialect.day_first_dates:
-        raw = accept_day_first_dates(raw)
-    return write_and_read(raw.select(*ORIGIN_COLUMNS, *map(quoted, raw_fields(raw))), path)
 
+    def as_notifications(piece: Extracts, records: DataFrame) -> DataFrame:
+        own_files = files.join(piece.headers, "source_file", "left_semi")
+        raw = piece.lookup(records, own_files, ["source_file"], "inner")
+        raw = raw.withColumnRenamed("line_no", "source_row")
+        if dialect.day_first_dates:
+            raw = accept_day_first_dates(raw)
+        return raw.select(*ORIGIN_COLUMNS, *map(quoted, raw_fields(raw)))
 
-def _all_records(extracts: Extracts, always: Sequence[str]) -> DataFrame:
-    return extracts.records(list(dict.fromkeys([*extracts.all_names(), *always])))
+    pieces = folder_pieces(spark, folder, dialect)
+    records = _aligned_records(pieces, REQUIRED_HEADER)
+    return _write_in_turn(list(map(as_notifications, pieces, records)), path)
+
+
+def _aligned_records(pieces: Sequence[Extracts], always: Sequence[str]) -> list[DataFrame]:
+    names = list(dict.fromkeys([*header_names(pieces), *always]))
+    return [piece.records(names) for piece in pieces]
+
+
+def _write_in_turn(parts: Sequence[DataFrame], path: str) -> DataFrame:
+    first, *others = parts
+    first.write.parquet(path)
+    for part in others:
+        part.write.mode("append").parquet(path)
+    return first.sparkSession.read.schema(first.schema).parquet(literal_path(path))

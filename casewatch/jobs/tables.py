@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from casewatch.codebook import CASE_SCHEMA, ORIGIN_SCHEMA, VALUES_SCHEMA
+from casewatch.folders import FILE_SCHEMA
 from casewatch.sources.store import Table
 
 # Besides the nine case columns, each row records the raw row that it came from. That origin is
@@ -14,8 +15,10 @@ CASES = Table(
     partition_by={"year": "year(notified_on)"},
 )
 
-# The entry in a store's progress that lists the extracts whose cases are in the table.
-LOADED_FILES = "loaded_files"
+# The files whose cases are in the case table.
+LOADED_FILES = Table("loaded_files", FILE_SCHEMA)
+
+WITHDRAWN_CASES = Table("withdrawn_cases", f"{CASE_SCHEMA}, last_file string", sort_by=("case_id",))
 
 CASE_HISTORY = Table(
     "case_history",
@@ -40,6 +43,7 @@ REJECTED_LINES = Table(
     "rejected_lines",
     "source_file string, line_no bigint, expected_fields bigint, seen_fields bigint, "
     "line_text string",
+    sort_by=("source_file", "line_no"),
 )
 
 FETCH_LOG = Table("fetch_log", "file_name string, url string, error string, store_version bigint")

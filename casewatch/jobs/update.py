@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.collection.portal import PORTAL_URL, data_links, download_list, plan_downloads
-from casewatch.folders import Folder, OwnFolder
+from casewatch.folders import Folder, OwnFolder, folder_listing
 from casewatch.jobs.load import load_folder
 from casewatch.jobs.tables import FETCH_LOG
+from casewatch.scratch import materialize
 from casewatch.sources import remote
-from casewatch.sources.delivery import Fetcher, folder_listing
 from casewatch.sources.extracts import DIALECT, Dialect
 from casewatch.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+# Saves each (file_name, url) in a folder, and returns (file_name, url, error) for all of them.
+Fetcher = Callable[[DataFrame, str], DataFrame]
+
 
 @dataclass(frozen=True)
 class UpdateReport:
@@ -41,9 +44,12 @@ def update_case_database(
 ) -> UpdateReport:
     """Fetch the new and changed files that the pages link to, then add the folder's unseen cases.
 
-    A failed fetch is logged and leaves any older copy of the file in place.
+    A failed fetch is logged and leaves any older copy of the file in place. Pages without any
+    data link give a warning, since the portal's layout may have changed.
     """
-    plan = plan_downloads(data_links(pages, base_url), checks, local_files)
+    plan = materialize(plan_downloads(data_links(pages, base_url), checks, local_files))
+    if plan.isEmpty():
+        log.warning("the portal's pages link to no CSV file")
     downloads = download_list(plan).groupBy("file_name").agg(F.min("url").alias("url"))
     outcomes = _fetch_into(downloads, fetch, Folder(store.spark, folder))
     with store.commit() as changes:

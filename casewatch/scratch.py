@@ -59,6 +59,20 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield write_and_read(rows, folder.path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of a ``with`` block.
+
+    Their lineage stays, so what a lost executor held is computed again, and nothing outlives the
+    application.
+    """
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows to a new Parquet folder and return what it holds."""
     rows.write.partitionBy(*partition_by).parquet(path)

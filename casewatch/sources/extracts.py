@@ -2,35 +2,46 @@
 
 Lines are read in parallel splits and joined to a table of one header per file, so one scan
 covers any number of files and layouts, and a single huge file is spread over the whole cluster.
+Jobs read a folder in *pieces*, which bounds that table, so the text itself is never shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.codebook import ORIGIN_COLUMNS
-from casewatch.folders import FileInfo, Folder, literal_path
+from casewatch.folders import FileInfo, Folder
 from casewatch.functions.columns import bind
 from casewatch.functions.delimited import is_blank, split_fields, unquote
 from casewatch.functions.parsing import present_items
 from casewatch.operators.dedupe import first_per_key
 from casewatch.operators.frames import empty_frame, evaluate_once
 from casewatch.operators.joins import lookup_join
-from casewatch.scratch import materialize, work_folder
+from casewatch.scratch import materialize
 from casewatch.sources.datasets import SCHEMAS
+from casewatch.sources.lines import (
+    SPLIT_KEY,
+    header_lines,
+    index_splits,
+    mark,
+    numbered,
+    scan_lines,
+)
 from casewatch.sources.multiline import join_quoted_lines
 
 ENCODING = "ISO-8859-1"
 SUFFIX = ".csv"
 
-_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
-# Spark's readers pass over names that start with "_" or "."; such a file is read from a copy
-# whose name has this prefix.
-_UNHIDDEN = "casewatch-unhidden-copy-of-"
+# A piece keeps a big cluster busy, yet a stop loses only minutes. With splits of 128 MB its index
+# has fewer than 30,000 rows, and one more per split by which its last file overshoots.
+PIECE_BYTES = 2 * 1024**4
+PIECE_FILES = 10_000
+
+Lookup = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -39,12 +50,14 @@ class Dialect:
 
     With ``multiline``, a quoted field of a data line may hold line breaks, which read as line
     feeds. That costs a shuffle of the text, and a quote left open swallows the lines after it.
-    With ``day_first_dates``, the loader also takes ``dd/MM/yyyy`` for a date.
+    With ``day_first_dates``, the loader also takes ``dd/MM/yyyy`` for a date. With
+    ``byte_order_mark``, such a mark before the header is dropped; otherwise it is plain text.
     """
 
     encoding: str = ENCODING
     multiline: bool = False
     day_first_dates: bool = False
+    byte_order_mark: bool = False
 
 
 DIALECT = Dialect()
@@ -56,59 +69,69 @@ class Extracts:
 
     ``lines`` has ``source_file``, ``line_no`` and ``line_text`` of every line that is not blank.
     ``headers`` has one row per extract: ``source_file``, the ``header_line`` number and the
-    header's ``names`` in order.
+    header's ``names`` in order. ``lookup`` joins lines to a table of one row per file.
     """
 
     lines: DataFrame
     headers: DataFrame
     dialect: Dialect = DIALECT
+    lookup: Lookup = lookup_join
 
     @classmethod
-    def from_lines(cls, lines: DataFrame) -> Extracts:
+    def from_lines(cls, lines: DataFrame, dialect: Dialect = DIALECT) -> Extracts:
         """The extracts in a table of delivered lines: the ``.csv`` files outside subfolders."""
         path = F.col("source_file")
         lines = lines.where(path.endswith(SUFFIX) & ~path.contains("/") & ~is_blank("line_text"))
-        header_lines = first_per_key(lines, ["source_file"], ["line_no"])
-        return cls(lines, materialize(_headers(header_lines)))
+        first_lines = first_per_key(lines, ["source_file"], ["line_no"])
+        return cls(lines, materialize(_headers(first_lines, dialect)), dialect)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, dialect: Dialect = DIALECT) -> Extracts:
-        """The extracts that lie directly in a folder."""
-        return cls.from_files(spark, list_extracts(spark, folder), dialect)
+        """All extracts that lie directly in a folder at once, for comparing them."""
+        return cls._read(spark, list_extracts(spark, folder), dialect, materialize, lookup_join)
 
     @classmethod
-    def from_files(
+    def from_piece(
         cls, spark: SparkSession, files: Sequence[FileInfo], dialect: Dialect = DIALECT
     ) -> Extracts:
-        """The given files, whose names must differ."""
-        if not files:
-            return cls.from_lines(empty_frame(spark, SCHEMAS["extract_lines"]))
-        text = spark.read.text([literal_path(_readable_path(spark, file)) for file in files])
-        return cls.from_splits(with_splits(text), dialect)
+        """The files of one piece. Its bounded index is kept in memory, so nothing is written."""
 
-    @classmethod
-    def from_splits(cls, text: DataFrame, dialect: Dialect = DIALECT) -> Extracts:
-        """Number the lines of whole files that were scanned through ``with_splits``.
+        def in_memory(index: DataFrame) -> DataFrame:
+            return spark.createDataFrame(index.toArrow())
 
-        A first pass, which parses nothing, counts the lines of each split and notes its first
-        line. That gives every header and every split's offset without shuffling any line.
-        """
-        scanned = text.withColumn("id", F.monotonically_increasing_id())
-        splits = materialize(_index_splits(scanned))
-        located = lookup_join(scanned, splits.drop("header"), ["file", "split_start"], "left")
+        def lookup(lines: DataFrame, small: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+            return lines.join(F.broadcast(small), list(on), how)
+
+        return cls._read(spark, files, dialect, in_memory, lookup)
+
+    @classmethod
+    def _read(
+        cls,
+        spark: SparkSession,
+        files: Sequence[FileInfo],
+        dialect: Dialect,
+        hold: Callable[[DataFrame], DataFrame],
+        lookup: Lookup,
+    ) -> Extracts:
+        if not files:
+            lines = empty_frame(spark, SCHEMAS["extract_lines"])
+            return cls(lines, _headers(lines, dialect), dialect, lookup)
+        scanned = scan_lines(spark, files, dialect.encoding)
+        splits = hold(index_splits(scanned, dialect.encoding))
+        located = lookup(scanned, splits.drop("header_id", "header_text"), SPLIT_KEY, "left")
         if dialect.multiline:
-            lines = join_quoted_lines(_numbered(located, dialect)).where(~is_blank("line_text"))
+            lines = join_quoted_lines(numbered(located)).where(~is_blank("line_text"))
         else:
-            lines = _numbered(located.where(~is_blank("value")), dialect)
-        header_lines = splits.where(F.isnotnull("header")).select("*", "header.*")
-        return cls(lines, _headers(_numbered(header_lines, dialect)), dialect)
+            lines = numbered(located.where(~is_blank("line_text")))
+        return cls(lines, _headers(header_lines(splits), dialect), dialect, lookup)
 
     def data_lines(self, names: Sequence[str] = ()) -> DataFrame:
         """The lines after each header, with what their header says about them.
 
-        A line is ``over_long`` if its ``seen_fields`` exceed the header's ``expected_fields``.
-        ``values`` holds the text under each of ``names``, null where it is missing or absent,
-        and ``complete`` says whether the header has all of them.
+        A line is ``over_long`` if its ``seen_fields`` exceed the header's ``expected_fields``, and
+        ``repeats_header`` if its fields are the header's. ``values`` holds the text under each of
+        ``names``, null where it is missing or absent, and ``complete`` says whether the header
+        has all of them.
         """
 
         def read(fields: Column) -> Column:
@@ -116,10 +139,11 @@ class Extracts:
             seen_fields = F.size(fields).cast("bigint")
             return F.struct(seen_fields.alias("seen_fields"), values.alias("values"))
 
-        content = bind(split_fields(F.col("line_text")), read)
+        line = F.col("line_text")
+        repeats_header = (F.xxhash64(_names(line)) == F.col("header_hash")).alias("repeats_header")
         return (
-            evaluate_once(self._with_layouts(names), "content", content)
-            .select(*self.lines.columns, "expected_fields", "complete", "content.*")
+            evaluate_once(self._with_layouts(names), "content", bind(split_fields(line), read))
+            .select(*self.lines.columns, "expected_fields", "complete", repeats_header, "content.*")
             .withColumn("over_long", F.col("seen_fields") > F.col("expected_fields"))
             .withColumn("values", present_items("values"))
         )
@@ -141,7 +165,7 @@ class Extracts:
             self.data_lines(names)
             .where("NOT over_long")
             .selectExpr(*origin, *(f"values[{index}]" for index in range(len(names))))
-            .toDF(*origin, *column_names(names, reserved=[*origin, *ORIGIN_COLUMNS]))
+            .toDF(*origin, *column_names(names))
         )
 
     def rejected_lines(self) -> DataFrame:
@@ -149,45 +173,54 @@ class Extracts:
         columns = ("source_file", "line_no", "expected_fields", "seen_fields", "line_text")
         return self.data_lines().where("over_long").select(*columns)
 
-    def all_names(self) -> list[str]:
-        """The names in any header, by the earliest place that they have in one."""
-        places = self.headers.select(F.posexplode("names").alias("place", "name"))
-        earliest = places.groupBy("name").agg(F.min("place").alias("place")).collect()
-        return [name for _, name in sorted((row.place, row.name) for row in earliest)]
-
     def _with_layouts(self, names: Sequence[str] = ()) -> DataFrame:
         """The lines after each header, with the ``places`` that the names have in it."""
         places = F.transform(_texts(names), lambda name: F.array_position("names", name) - 1)
         layouts = self.headers.select(
             "source_file",
             "header_line",
+            F.xxhash64("names").alias("header_hash"),
             F.size("names").cast("bigint").alias("expected_fields"),
             places.cast("array<int>").alias("places"),
             (~F.array_contains(places, -1)).alias("complete"),
         )
-        lines = lookup_join(self.lines, layouts, ["source_file"])
+        lines = self.lookup(self.lines, layouts, ["source_file"], "inner")
         return lines.where(F.col("line_no") > F.col("header_line"))
 
 
-def list_extracts(spark: SparkSession, folder: str) -> list[FileInfo]:
-    """The ``.csv`` files directly in a folder, in name order."""
+def list_extracts(spark: SparkSession, folder: str, start: str = "") -> list[FileInfo]:
+    """The ``.csv`` files directly in a folder whose names have this start, in name order."""
     root = Folder(spark, folder)
     if not root.has():
         raise FileNotFoundError(f"no extract folder at {root.path}")
-    return root.files(f"*{SUFFIX}")
+    return [file for file in root.files(f"{start}*") if file.name.endswith(SUFFIX)]
 
 
-def with_splits(text: DataFrame) -> DataFrame:
-    """Tag each line of a text scan, batch or streaming, with its file and split.
+def in_pieces(files: Iterable[FileInfo], max_bytes: int = PIECE_BYTES) -> Iterator[list[FileInfo]]:
+    """The files in their order, in runs that end at ``PIECE_FILES`` files or at ``max_bytes``."""
+    piece, size = [], 0
+    for file in files:
+        piece.append(file)
+        size += file.size_bytes
+        if size >= max_bytes or len(piece) == PIECE_FILES:
+            yield piece
+            piece, size = [], 0
+    if piece:
+        yield piece
 
-    Unless told otherwise, Spark sizes splits by the cores that are alive when it plans a scan.
-    That number is pinned here, so the splits stay the same although executors come and go.
-    """
-    spark = text.sparkSession
-    if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
-        spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
-    columns = ("_metadata.file_name", "_metadata.file_block_start", "value")
-    return text.select(*columns).toDF("file", "split_start", "value")
+
+def folder_pieces(spark: SparkSession, folder: str, dialect: Dialect = DIALECT) -> list[Extracts]:
+    """The extracts of a folder, piece by piece. An empty folder is one empty piece."""
+    pieces = list(in_pieces(list_extracts(spark, folder))) or [[]]
+    return [Extracts.from_piece(spark, files, dialect) for files in pieces]
+
+
+def header_names(pieces: Iterable[Extracts]) -> list[str]:
+    """The names in any header, by the first file that has each and by its place there."""
+    origin = F.min(F.struct("source_file", "place"))
+    places = (p.headers.select("*", F.posexplode("names").alias("place", "name")) for p in pieces)
+    origins = [row for rows in places for row in rows.groupBy("name").agg(origin).collect()]
+    return list(dict.fromkeys(name for name, _ in sorted(origins, key=lambda row: row[1])))
 
 
 def has_names(names: Iterable[str]) -> Column:
@@ -195,62 +228,34 @@ def has_names(names: Iterable[str]) -> Column:
     return F.size(F.array_except(_texts(names), "names")) == 0
 
 
-def column_names(header_names: Sequence[str], reserved: Iterable[str] = ()) -> list[str]:
+def column_names(names: Sequence[str]) -> list[str]:
     """Distinct column names for distinct header names, although Spark ignores case.
 
     A name in upper case, as the form spells it, becomes lower case. Other spellings, and names
     that would clash, also get trailing underscores.
     """
-    taken, columns = {"", *reserved}, {}
-    for name in sorted(header_names, key=lambda name: name != name.upper()):
+    taken, columns = {"", "line_no", "write", *ORIGIN_COLUMNS}, {}
+    for name in sorted(names, key=lambda name: name != name.upper()):
         column = name.lower() if name == name.upper() else f"{name.lower()}_"
         while column in taken:
             column += "_"
         taken.add(column)
         columns[name] = column
-    return [columns[name] for name in header_names]
+    return [columns[name] for name in names]
 
 
 def _texts(values: Iterable[str]) -> Column:
     return F.lit(list(values)).cast("array<string>")
 
 
-def _headers(header_lines: DataFrame) -> DataFrame:
-    names = F.transform(split_fields(F.col("line_text")), unquote)
-    return header_lines.select(
-        "source_file", F.col("line_no").alias("header_line"), names.alias("names")
-    )
+def _names(line: Column) -> Column:
+    return F.transform(split_fields(line), unquote)
 
 
-def _index_splits(scanned: DataFrame) -> DataFrame:
-    """Per split: its range of ids, what turns them into numbers, and the header if it has it."""
-    splits = scanned.groupBy("file", "split_start").agg(
-        F.min("id").alias("first_id"),
-        F.max("id").alias("last_id"),
-        F.min(F.when(~is_blank("value"), F.struct("id", "value"))).alias("opening"),
+def _headers(first_lines: DataFrame, dialect: Dialect) -> DataFrame:
+    line = F.col("line_text")
+    if dialect.byte_order_mark:
+        line = F.regexp_replace(line, F.concat(F.lit("^"), mark(dialect.encoding)), "")
+    return first_lines.select(
+        "source_file", F.col("line_no").alias("header_line"), _names(line).alias("names")
     )
-    # Scans report file names percent-encoded, but with "+" standing for itself.
-    name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
-    lines = F.col("last_id") - F.col("first_id") + 1
-    so_far = Window.partitionBy("file").orderBy("split_start")
-    return splits.select(
-        "*",
-        F.regexp_replace(name, f"^{_UNHIDDEN}", "").alias("source_file"),
-        (F.sum(lines).over(so_far) - F.col("last_id")).alias("shift"),
-        F.when(F.count("opening").over(so_far) == 1, F.col("opening")).alias("header"),
-    ).drop("opening")
-
-
-def _numbered(located: DataFrame, dialect: Dialect) -> DataFrame:
-    """Decode and number scanned lines that carry the index row of their split."""
-    complaint = F.concat("file", F.lit(" changed or was split differently while being read"))
-    as_indexed = F.col("id").between(F.col("first_id"), F.col("last_id"))
-    line_no = F.when(as_indexed, F.col("id") + F.col("shift")).otherwise(F.raise_error(complaint))
-    line_text = F.decode(F.col("value").cast("binary"), dialect.encoding)
-    return located.select("source_file", line_no.alias("line_no"), line_text.alias("line_text"))
-
-
-def _readable_path(spark: SparkSession, file: FileInfo) -> str:
-    if not file.name.startswith(("_", ".")):
-        return file.path
-    return work_folder(spark, "extract").copy_in(file.path, _UNHIDDEN + file.name)

@@ -98,8 +98,8 @@ def _read_size(row: dict) -> str | None:
 
 
 def _save(folder: str, row: dict) -> None:
-    if {":", "/"} & set(row["file_name"]):
-        raise ValueError("Hadoop file systems cannot hold a file of this name")
+    if "/" in row["file_name"]:
+        raise ValueError("a file name cannot hold a slash")
     files, root = FileSystem.from_uri(quote(folder.replace("s3a:", "s3:", 1), safe=":/@"))
     files.create_dir(f"{root}/_partial")
     unfinished = f"{root}/_partial/{uuid.uuid4().hex}"

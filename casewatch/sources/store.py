@@ -14,6 +14,7 @@ one that started from the same version fails when it publishes.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -24,12 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casewatch.folders import Folder, OwnFolder, literal_path
+from casewatch.functions.columns import quoted
 from casewatch.operators.frames import empty_frame
 from casewatch.operators.joins import join_side, stored_matches
 
-# Up to this size it is quicker to shuffle a whole table than to find the part that matters.
-SMALL_TABLE_BYTES = 128 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Table:
@@ -51,14 +50,19 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: Folder, version: int):
         self._spark, self._root, self.version = spark, root, version
         listing = json.loads(root.read_text(_commit_file(version))) if version else {}
-        # Per table, the size of each live file.
+        # Per table, the size of each live file, and the columns it has beyond its declared ones.
         self.files: dict[str, dict[str, int]] = listing.get("files", {})
+        self.added_columns: dict[str, dict[str, str]] = listing.get("added_columns", {})
         self.progress: dict[str, Any] = listing.get("progress", {})
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written, even without rows."""
         return table.name in self.files
 
+    def size_bytes(self, table: Table) -> int:
+        """The size of the table's live files."""
+        return sum(self._sizes(table).values())
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it is absent."""
         return self._scan(table, self._sizes(table))
@@ -66,9 +70,7 @@ class Snapshot:
     def read_matching(self, table: Table, incoming: DataFrame, key: str) -> DataFrame:
         """The stored side of a merge: at least the rows whose key occurs in ``incoming``."""
         stored = self.read(table)
-        if sum(self._sizes(table).values()) > SMALL_TABLE_BYTES:
-            stored = stored_matches(stored, incoming, key)
-        return stored.hint("merge")
+        return stored_matches(stored, incoming, key).hint("merge") if self._sizes(table) else stored
 
     def read_beyond(self, table: Table, other: Snapshot) -> DataFrame:
         """The rows in the table's files that are live here but not in another version."""
@@ -77,74 +79,104 @@ class Snapshot:
     def _sizes(self, table: Table) -> dict[str, int]:
         return self.files.get(table.name, {})
 
+    def _added(self, table: Table) -> dict[str, str]:
+        return self.added_columns.get(table.name, {})
+
+    def _schema(self, table: Table) -> str:
+        return ", ".join([table.schema, *map(" ".join, self._added(table).items())])
+
     def _scan(self, table: Table, files: Collection[str]) -> DataFrame:
         if not files:
-            return empty_frame(self._spark, table.schema)
+            return empty_frame(self._spark, self._schema(table))
         base = self._root.child(table.name)
-        reader = self._spark.read.schema(f"{table.schema}, write string").option("basePath", base)
+        reader = self._spark.read.schema(f"{self._schema(table)}, write string")
         paths = (literal_path(f"{base}/{file}") for file in sorted(files))
-        return reader.parquet(*paths).drop("write")
+        return reader.option("basePath", base).parquet(*paths).drop("write")
 
 
 class Changes(Snapshot):
     """The next version in the making. It reads its own writes; nobody else sees them yet."""
 
-    def __init__(self, spark: SparkSession, root: Folder, version: int):
+    def __init__(self, spark: SparkSession, root: Folder, version: int, work: str | None = None):
         super().__init__(spark, root, version)
+        self._named_folder = work and f"write={version + 1}-{work}"
         self._written: list[OwnFolder] = []
 
     def create(self, table: Table) -> None:
         """Create the table if it is absent."""
         self.files.setdefault(table.name, {})
 
+    def widen(self, table: Table, columns: Mapping[str, str]) -> None:
+        """Add columns, given with their types. Rows that come without them hold nulls there."""
+        self.added_columns[table.name] = self._added(table) | dict(columns)
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows without touching stored files, and return them as written."""
-        partitions = list(table.partition_by)
-        schema = StructType.fromDDL(table.schema)
-        placed = rows.withColumns({name: F.expr(sql) for name, sql in table.partition_by.items()})
-        # Rebalancing merges small partitions and splits hot ones into files of even size.
-        shaped = placed.select(*schema.names).to(schema).hint("rebalance", *partitions)
-        if table.sort_by:
-            shaped = shaped.sortWithinPartitions(*partitions, *table.sort_by)
-
-        folder = OwnFolder(self._spark, self._root.child(table.name), "write=")
-        self._written.append(folder)
-        shaped.write.partitionBy(*partitions).parquet(folder.path)
-        parts = folder.files("*/" * len(partitions) + "part-*")
-        added = {folder.name + p.path.removeprefix(folder.path): p.size_bytes for p in parts}
-        self.files[table.name] = self._sizes(table) | added
-        return self._scan(table, added)
+        shaped = self._shaped(table, rows)
+        if table.partition_by or table.sort_by:
+            # Rebalancing merges small partitions and splits hot ones into files of even size.
+            shaped = shaped.hint("rebalance", *table.partition_by)
+        return self._write(table, shaped)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return them as written."""
         self.files[table.name] = {}
         return self.append(table, rows)
 
+    def compact(self, table: Table, rows: DataFrame) -> None:
+        """Like ``replace``, but each file gets its own range of the table's ``sort_by`` columns."""
+        self.files[table.name] = {}
+        shaped = self._shaped(table, rows)
+        self._write(table, shaped.repartitionByRange(*table.partition_by, *table.sort_by))
+
     def replace_keys(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove the stored rows that match a row of ``keys``, and add ``rows``.
+        """Remove the stored rows whose key is in the one column of ``keys``, and add ``rows``.
 
-        Only the files that hold one of the keys are written again. The keys are read three times.
+        Only the files that hold one of the keys are written again. The keys are read several times.
         """
         if stored := self._sizes(table):
-            keys = join_side(keys)
-            depth = 2 + len(table.partition_by)
-            path = F.substring_index("_metadata.file_path", "/", -depth)
-            located = self.read(table).select(*keys.columns, path.alias("file"))
-            matches = located.join(keys, keys.columns, "left_semi").select("file").distinct()
+            (key,), side = keys.columns, join_side(keys)
+            path = F.substring_index("_metadata.file_path", "/", -2 - len(table.partition_by))
+            located = stored_matches(self.read(table).select(key, path.alias("file")), keys, key)
+            matches = located.join(side, key, "left_semi").select("file").distinct()
             touched = {row.file for row in matches.collect()}
-            others = self._scan(table, touched).join(keys, keys.columns, "left_anti")
+            others = self._scan(table, touched).join(side, key, "left_anti")
             rows = others.unionByName(rows, allowMissingColumns=True)
             self.files[table.name] = {file: stored[file] for file in stored.keys() - touched}
         self.append(table, rows)
 
-    def drop(self, table: Table) -> None:
-        """Drop the table if it exists."""
-        self.files.pop(table.name, None)
+    def drop(self, name: str) -> None:
+        """Drop the table of this name if it exists."""
+        self.files.pop(name, None)
+        self.added_columns.pop(name, None)
 
     def discard(self) -> None:
-        """Remove what was written for this version, which must not be published afterwards."""
+        """Remove what this run wrote for the version, which must not be published afterwards."""
+        overtaken = self._root.has(_commit_file(self.version + 1))
         for folder in self._written:
-            folder.remove()
+            if not (overtaken and folder.name == self._named_folder):
+                folder.remove()
+
+    def _shaped(self, table: Table, rows: DataFrame) -> DataFrame:
+        schema = StructType.fromDDL(self._schema(table))
+        filled = {name: F.lit(None) for name in self._added(table) if name not in rows.columns}
+        filled |= {name: F.expr(sql) for name, sql in table.partition_by.items()}
+        return rows.withColumns(filled).selectExpr(*map(quoted, schema.names)).to(schema)
+
+    def _write(self, table: Table, rows: DataFrame) -> DataFrame:
+        home, name = Folder(self._spark, self._root.child(table.name)), self._named_folder
+        if not (name and home.has(f"{name}/_SUCCESS")):
+            is_free = name and not home.has(name)
+            own = OwnFolder(self._spark, home.path, name if is_free else "write=", not is_free)
+            self._written.append(own)
+            if table.sort_by:
+                rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
+            rows.write.partitionBy(*table.partition_by).parquet(own.path)
+            name = own.name
+        parts = home.find(f"{name}/{'*/' * len(table.partition_by)}part-*")
+        added = {part.path.removeprefix(f"{home.path}/"): part.size_bytes for part in parts}
+        self.files[table.name] = self._sizes(table) | added
+        return self._scan(table, added)
 
 
 class Store:
@@ -155,9 +187,15 @@ class Store:
         self.root = Folder(spark, location)
 
     def version(self) -> int:
-        """The number of commits so far."""
-        newest = self.root.last_name("_commits/*.json")
-        return int(newest.removesuffix(".json")) if newest else 0
+        """The number of commits so far. They have no gaps, so bisection finds the last."""
+
+        def is_absent(version: int) -> bool:
+            return not self.root.has(_commit_file(version))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_absent)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The store as it is now, or as it was after an earlier commit."""
@@ -168,17 +206,21 @@ class Store:
         return self.snapshot().read(table)
 
     @contextmanager
-    def commit(self) -> Iterator[Changes]:
-        """Publish all changes of a ``with`` block at its end, or none of them if it fails."""
-        changes = Changes(self.spark, self.root, self.version())
+    def commit(self, work: str | None = None) -> Iterator[Changes]:
+        """Publish all changes of a ``with`` block at its end, or none of them if it fails.
+
+        A job that writes each table once can name its ``work`` by a digest of its input. Its
+        folders then get that name, and a restart after a kill takes over the finished ones.
+        """
+        changes = Changes(self.spark, self.root, self.version(), work)
         try:
             yield changes
         except BaseException:
             changes.discard()
             raise
-        listing = json.dumps({"files": changes.files, "progress": changes.progress})
+        listing = {name: getattr(changes, name) for name in ("files", "added_columns", "progress")}
         try:
-            self.root.write_text(_commit_file(changes.version + 1), listing)
+            self.root.write_text(_commit_file(changes.version + 1), json.dumps(listing))
         except FileExistsError as error:
             changes.discard()
             raise RuntimeError(f"another job changed {self.root.path}; run again") from error

@@ -1,56 +1,66 @@
-"""Streams that write the case table."""
+"""Streams that keep tables of cases."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from casewatch.cases import decode
-from casewatch.codebook import PUBLICATION_ORDER
-from casewatch.folders import Folder, literal_path
-from casewatch.jobs.load import load_extracts
-from casewatch.jobs.tables import CASES
-from casewatch.operators.dedupe import last_per_key
-from casewatch.scratch import materialize
-from casewatch.sources.extracts import DIALECT, SUFFIX, Dialect, Extracts, with_splits
-from casewatch.sources.store import Changes, Store
-from casewatch.streaming.runner import FILES_PER_BATCH, file_reader, store_writer
-
-
-def ingest_extracts(
-    folder: str, store: Store, files_per_batch: int = FILES_PER_BATCH, dialect: Dialect = DIALECT
-) -> DataStreamWriter:
+from casewatch.codebook import CASE_SCHEMA, ORIGIN_SCHEMA, PUBLICATION_ORDER
+from casewatch.folders import WITHOUT_CHECKSUMS, FileInfo, Folder, literal_path
+from casewatch.jobs.load import load_pieces
+from casewatch.sources.extracts import DIALECT, SUFFIX, Dialect, list_extracts
+from casewatch.sources.lines import HIDING_PREFIXES
+from casewatch.sources.store import Changes, Store, Table
+from casewatch.streaming.runner import checkpointed, file_reader, store_writer
+from casewatch.streaming.upserts import UpsertTable
+
+log = logging.getLogger(__name__)
+
+LATEST_CASES = UpsertTable(
+    Table("latest_cases", f"{CASE_SCHEMA}, {ORIGIN_SCHEMA}", sort_by=("case_id",)),
+    key=("case_id",),
+    order=PUBLICATION_ORDER,
+)
+
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def ingest_extracts(folder: str, store: Store, dialect: Dialect = DIALECT) -> DataStreamWriter:
     """Watch a folder and load each extract that arrives, just as the batch loader would.
 
-    Files must arrive whole and under a new name; one that starts with ``_`` or ``.`` is taken to
-    be still on its way. The case table itself is the record of seen keys.
+    Files must arrive whole and under a new name. Spark's file stream never reports a name that
+    starts with ``_`` or ``.``, so each batch looks for those itself, and a clock makes sure that
+    every trigger has a batch. A replayed batch finds its files loaded and inserts nothing.
     """
-    inbox = Folder(store.spark, folder)
-    pattern = f"{literal_path(inbox.path)}/*{SUFFIX}"
-    matches = file_reader(store.spark, files_per_batch).text(pattern)
-    # The pattern also matches subfolders with such a name, whose files are not extracts.
-    own_path = F.concat(F.lit(f"{inbox.encoded_path()}/"), "_metadata.file_name")
-    text = matches.where(F.col("_metadata.file_path").endswith(own_path))
+    spark, inbox = store.spark, Folder(store.spark, folder).path
+    name = F.substring_index("path", "/", -1)
+    arrivals = (
+        file_reader(spark)
+        .options(recursiveFileLookup=True, pathGlobFilter=f"*{SUFFIX}", **WITHOUT_CHECKSUMS)
+        .load(literal_path(inbox), "binaryFile", _BINARY_FILE_SCHEMA)
+        .where(F.col("path") == F.concat(F.lit(f"{inbox}/"), name))
+        .select(name.alias("name"), "path", "length", F.unix_millis("modificationTime").alias("ms"))
+    )
+    clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
 
-    def load(batch: DataFrame, changes: Changes) -> None:
-        load_extracts(Extracts.from_splits(batch, dialect), changes)
+    def load(batch: DataFrame, _: int) -> None:
+        files = [FileInfo(*row) for row in batch.collect() if row.path]
+        files += [file for start in HIDING_PREFIXES for file in list_extracts(spark, inbox, start)]
+        for piece in load_pieces(files, store, dialect=dialect):
+            log.info("committed %d files, up to %s", len(piece), piece[-1].name)
 
-    return store_writer(with_splits(text), store, "ingest_extracts", load)
+    stream = arrivals.unionByName(clock.select(), allowMissingColumns=True)
+    return checkpointed(stream, store, "ingest_extracts").foreachBatch(load)
 
 
 def upsert_cases(raw: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep the latest published row of every case, in whatever order raw rows arrive."""
-    recency, held = F.struct(*PUBLICATION_ORDER), F.col("held")
+    """Keep ``LATEST_CASES``: each case's latest published row, in whatever order rows arrive."""
 
     def upsert(batch: DataFrame, changes: Changes) -> None:
-        stored = changes.read_matching(CASES, batch, "case_id")
-        newer = materialize(
-            last_per_key(batch, ["case_id"], PUBLICATION_ORDER)
-            .join(stored.select("case_id", recency.alias("held")), "case_id", "left")
-            .where(held.isNull() | (recency > held))
-        )
-        outdated = newer.where(held.isNotNull()).select("case_id")
-        changes.replace_keys(CASES, outdated, newer.drop("held"))
-
-    return store_writer(decode(raw), store, "upsert_cases", upsert)
+        LATEST_CASES.upsert(changes, LATEST_CASES.current(batch))
+
+    return store_writer(decode(raw), store, LATEST_CASES.table.name, upsert)

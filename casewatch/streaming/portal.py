@@ -6,42 +6,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from casewatch.collection.portal import file_changes
-from casewatch.operators.joins import BROADCAST_BYTES, fits_broadcast
-from casewatch.scratch import materialize
+from casewatch.collection.portal import distinct_checks, size_events
+from casewatch.operators.joins import join_side
+from casewatch.scratch import cached
 from casewatch.sources.store import Changes, Store, Table
 from casewatch.streaming.runner import store_writer
+from casewatch.streaming.upserts import UpsertTable
 
-FILE_EVENTS = Table(
-    "file_events",
-    "url string, checked_at timestamp_ntz, event string, size_bytes bigint, previous_size bigint",
-    sort_by=("url", "checked_at"),
+_KEY = ("url", "checked_at")
+_CHECK = (*_KEY, "size_bytes")
+_EVENT = ("event", "size_bytes", "previous_size")
+
+# A version without an event withdraws the one before it.
+FILE_EVENTS = UpsertTable(
+    Table(
+        "file_events",
+        "url string, checked_at timestamp_ntz, event string, size_bytes bigint, "
+        "previous_size bigint, store_version bigint",
+        sort_by=_KEY,
+    ),
+    key=_KEY,
+    order=("store_version",),
+    is_live="event IS NOT NULL",
 )
-_CHECKS = Table(
+CHECK_HISTORY = Table(
     "file_events_checks",
-    "url string, checked_at timestamp_ntz, size_bytes bigint",
-    sort_by=("url", "checked_at"),
+    "url string, checked_at timestamp_ntz, size_bytes bigint, month date",
+    sort_by=("checked_at",),
+    partition_by={"month": "trunc(date(checked_at), 'month')"},
 )
 
 
-def follow_file_changes(
-    checks: DataFrame, store: Store, broadcast_bytes: int = BROADCAST_BYTES
-) -> DataStreamWriter:
+def follow_file_changes(checks: DataFrame, store: Store) -> DataStreamWriter:
     """Keep ``FILE_EVENTS``: when each url first appeared and whenever its size changed.
 
-    A late check can add or withdraw events, so all checks are kept and the events of the urls
-    that a batch mentions are derived again. If those urls are too many to broadcast, all events
-    are: a join would shuffle every check too, and would put all checks of one url in one task.
+    A late check can add or withdraw events, so all checks are kept. A url's events are derived
+    again only from its earliest check in the batch onwards, starting with the size that its last
+    event before then gives. Older months of the history are not read, and only differences are
+    written.
     """
 
     def update(batch: DataFrame, changes: Changes) -> None:
-        urls = materialize(changes.append(_CHECKS, batch).select("url").distinct())
-        history = changes.read(_CHECKS)
-        if changes.has(FILE_EVENTS) and fits_broadcast(urls, broadcast_bytes):
-            touched = history.join(F.broadcast(urls), "url", "left_semi")
-            changes.replace_keys(FILE_EVENTS, urls, file_changes(touched))
-        else:
-            changes.replace(FILE_EVENTS, file_changes(history))
-
-    sizes = checks.select("url", "checked_at", "size_bytes")
-    return store_writer(sizes, store, FILE_EVENTS.name, update)
+        arrived = changes.append(CHECK_HISTORY, distinct_checks(batch))
+        with cached(arrived.groupBy("url").agg(F.min("checked_at").alias("since"))) as starts:
+            (earliest,) = starts.select(F.min("since").cast("string")).first()
+            if earliest is not None:
+                _revise_events(starts, earliest, changes)
+
+    return store_writer(checks.select(*_CHECK), store, FILE_EVENTS.table.name, update)
+
+
+def _revise_events(starts: DataFrame, earliest: str, changes: Changes) -> None:
+    touched, is_open = join_side(starts), F.col("checked_at") >= F.col("since")
+    moment = F.lit(earliest).cast("timestamp_ntz")
+    in_reach = (F.col("month") >= F.trunc(moment, "month")) & (F.col("checked_at") >= moment)
+    recent = changes.read(CHECK_HISTORY).where(in_reach).join(touched, "url").where(is_open)
+    versions = changes.read_matching(FILE_EVENTS.table, starts, "url").join(touched, "url")
+
+    with cached(FILE_EVENTS.current(versions)) as stored:
+        last = F.max(F.struct("checked_at", "size_bytes")).alias("last")
+        settled = stored.where(~is_open).groupBy("url", "since").agg(last).select("*", "last.*")
+        checks = recent.select(*_CHECK).union(settled.select(*_CHECK))
+        with cached(distinct_checks(checks)) as sizes:
+            derived = size_events(sizes).join(touched, "url").where(is_open)
+            differences = _differences(stored.where(is_open), derived)
+            version = F.lit(changes.version + 1)
+            FILE_EVENTS.upsert(changes, differences.withColumn("store_version", version))
+
+
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The new and the changed events, and an empty row for each one that is gone."""
+    before, after = (rows.select(*_KEY, F.struct(*_EVENT)) for rows in (old, new))
+    return (
+        before.toDF(*_KEY, "old")
+        .join(after.toDF(*_KEY, "new"), list(_KEY), "full")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(*_KEY, "new.*")
+    )

@@ -14,10 +14,12 @@ from casewatch.sources.store import Changes, Store
 
 FILES_PER_BATCH = 1000
 
+_PROGRESS = "_streams"
 
-def file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+
+def file_reader(spark: SparkSession) -> DataStreamReader:
     """A reader of arriving files that takes them however old their modification time is."""
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return spark.readStream.option("maxFileAge", "36500d")
 
 
 def read_feed(
@@ -27,7 +29,13 @@ def read_feed(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream."""
-    return file_reader(spark, files_per_batch).schema(schema).parquet(literal_path(folder))
+    reader = file_reader(spark).option("maxFilesPerTrigger", files_per_batch)
+    return reader.schema(schema).parquet(literal_path(folder))
+
+
+def checkpointed(stream: DataFrame, store: Store, name: str) -> DataStreamWriter:
+    """A writer that saves its progress inside the store."""
+    return stream.writeStream.option("checkpointLocation", store.root.child(f"{_PROGRESS}/{name}"))
 
 
 def store_writer(
@@ -38,11 +46,10 @@ def store_writer(
     The batch's number is committed together with its changes. If Spark replays the batch, because
     the job stopped before its own progress was saved, it is recognised and changes nothing.
     """
-    checkpoint = f"_streams/{name}"
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         # A new checkpoint counts batches from zero again, and has another id.
-        stream_id = json.loads(store.root.read_text(f"{checkpoint}/metadata"))["id"]
+        stream_id = json.loads(store.root.read_text(f"{_PROGRESS}/{name}/metadata"))["id"]
         if batch_id <= store.snapshot().progress.get(stream_id, -1):
             # Stateful operators save their state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
@@ -51,8 +58,7 @@ def store_writer(
             apply(batch, changes)
             changes.progress[stream_id] = batch_id
 
-    writer = stream.writeStream.foreachBatch(commit_batch)
-    return writer.option("checkpointLocation", store.root.child(checkpoint))
+    return checkpointed(stream, store, name).foreachBatch(commit_batch)
 
 
 def drain(writer: DataStreamWriter) -> None:

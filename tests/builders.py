@@ -15,6 +15,7 @@ RAW_FIELDS = (
     *REQUIRED_FIELDS,
     *"sg_uf_not co_mun_not co_mun_res id_mn_resi dt_nasc dt_sin_pri dt_digita dt_evoluca".split(),
     *"dt_entuti dt_saiduti nu_idade_n tp_idade hospital nosocomial observa".split(),
+    *"id_municip dt_ut_dose cs_raca".split(),
     *SIGNS,
 )
 RAW_SCHEMA = ", ".join([ORIGIN_SCHEMA, *(f"{name} string" for name in RAW_FIELDS)])

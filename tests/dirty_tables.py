@@ -22,6 +22,9 @@ _STATES = ["AA", "AA", "AA", "BB", "BB", "aa", "AA ", "ÁA", None]
 _TOWNS = [11, 11, 11, 11, 12, 12, 13, 14, 15, 16, 17, 18, 99]
 _REMARKS = ["dor", " DOR ", 'a;"b"', "c:\\", "um\ndois", "um\r\n\r\n;dois\r", '"', "ÇÃO", "€😀"]
 _EXTRACT_NAMES = ["b.csv", "B 1+%20.csv", "c[1].csv", "ç.csv", "d.csv", "e.CSV", "old/f.csv"]
+# Names that Hadoop or Spark cannot take as they are, and a file with a byte order mark.
+_AWKWARD_NAMES = ["_i.csv", ".j.csv", "k 10:30.csv", "notes 10:30.txt", "marked.csv"]
+_HOME_NAMES = ["VILA", " vila", "SERRA", "SÃO JOÃO", "são joão ", "SAO JOAO", "PRAIA"]
 _ISSUES = {
     "R24-15-07.csv": datetime(2025, 7, 15),
     "R24-01-09.csv": datetime(2025, 9, 1),
@@ -80,6 +83,7 @@ def _form(random: Random) -> dict[str, str | None]:
         "sg_uf": random.choice(_STATES),
         "sg_uf_not": random.choice(_STATES),
         "co_mun_res": random.choice(_TOWNS),
+        "id_mn_resi": random.choice(_HOME_NAMES),
         "co_mun_not": random.choice(_TOWNS),
         "nu_idade_n": random.choice([0, 11, 12, 45, 90, 120, 121]),
         "observa": random.choice(_REMARKS),
@@ -104,8 +108,8 @@ def _extract_lines(random: Random):
         quoted = '"' + text.replace('"', '""') + '"'
         return quoted if random.random() < (0.9 if ";" in text else 0.1) else text
 
-    for name in _EXTRACT_NAMES:
-        columns = random.sample(RAW_FIELDS, len(RAW_FIELDS))
+    for name in _EXTRACT_NAMES + _AWKWARD_NAMES:
+        columns = RAW_FIELDS if name == "marked.csv" else random.sample(RAW_FIELDS, len(RAW_FIELDS))
         header = [column.upper() for column in columns] + ["UTI", "uti", ""]
         if name == "d.csv":
             header[columns.index("sg_uf")] = "SG_UF "
@@ -113,6 +117,8 @@ def _extract_lines(random: Random):
         for form in (_form(random) for _ in range(40)):
             line = ";".join(field(form[column]) for column in columns) + ";1;2;3"
             lines.append(random.choice([line] * 12 + [line + ";", line[:99], "", " ", lines[1]]))
+        if name == "marked.csv":
+            lines[:2] = ["ï»¿" + lines[1]]
         yield from ((name, 2 * number, line) for number, line in enumerate(lines))
     yield from [("g.csv", 1, "NU_NOTIFIC"), ("h.csv", 1, " ")]
 
@@ -129,7 +135,8 @@ def _municipalities(random: Random):
     for code in range(10, 19):
         population = None if code > 15 else random.choice([0, 5_000, 80_000])
         state = "AA" if code < 18 else "BB"
-        yield code, random.choice(["VILA", "SERRA"]), code // 2, state, population
+        name = {10: "São João", 11: "PRAIA", 18: "Praia"}.get(code, _HOME_NAMES[code % 3])
+        yield code, name, code // 2, state, population
 
 
 def _portal_pages(random: Random):
@@ -146,6 +153,8 @@ def _portal_pages(random: Random):
     for page in range(12):
         parts = (random.choice(patterns).format(random.choice(_EXTRACT_NAMES)) for _ in range(9))
         yield page, "https://dados.example", datetime(2025, 1, 1), "".join(parts) if page else None
+    yield 12, "https://dados.example/down", datetime(2025, 1, 1), None
+    yield 13, "https://dados.example/moved", datetime(2025, 1, 1), patterns[4].format("b.csv")
 
 
 def _remote_files(random: Random):
@@ -157,7 +166,7 @@ def _remote_files(random: Random):
 
 
 def _local_files(random: Random):
-    for name in ["b.csv", "B.csv", "ç.csv", "d.csv", "left over.csv"]:
+    for name in ["b.csv", "B.csv", "ç.csv", "d.csv", "left over.csv", *_AWKWARD_NAMES]:
         yield name, random.choice([0, 10, 20]), datetime(2025, 1, 1)
 
 

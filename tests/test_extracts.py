@@ -15,8 +15,7 @@ from casewatch.cases import latest_versions
 from casewatch.functions.delimited import split_fields, unquote
 from casewatch.jobs.raw_tables import write_notifications, write_raw_table
 from casewatch.sources.datasets import SCHEMAS
-from casewatch.sources.delivery import write_extracts, write_files
-from casewatch.sources.extracts import Dialect, Extracts
+from casewatch.sources.extracts import Dialect, Extracts, folder_pieces
 from casewatch.sources.multiline import join_quoted_lines
 from tests.builders import frame, rows, write_csv
 
@@ -47,8 +46,10 @@ def test_line_numbers_hold_when_files_are_split(spark, tmp_path, configure):
     configure("spark.sql.files.openCostInBytes", "0")
     write_csv(tmp_path, "a.csv", *[" " * 70] * 9, "N", *map(str, range(11, 900)))
     write_csv(tmp_path, "b.csv", "N", "2", "3")
-    records = rows(Extracts.from_folder(spark, str(tmp_path)).records(["N"]), "line_no", "n")
-    assert records == [(n, str(n)) for n in [2, 3, *range(11, 900)]]
+    folder = str(tmp_path)
+    for extracts in (Extracts.from_folder(spark, folder), *folder_pieces(spark, folder)):
+        records = rows(extracts.records(["N"]), "line_no", "n")
+        assert records == [(n, str(n)) for n in [2, 3, *range(11, 900)]]
 
 
 def test_line_numbers_hold_when_executors_are_lost_between_the_passes(spark, tmp_path, configure):
@@ -60,18 +61,36 @@ def test_line_numbers_hold_when_executors_are_lost_between_the_passes(spark, tmp
     assert rows(records, "line_no", "n") == [(n, str(n)) for n in range(2, 900)]
 
 
-def test_files_come_back_as_they_were_written(spark, tmp_path):
-    names = ["a b+%20.csv", "ç[1]{2}*.csv", "_under.csv", ".dot.csv", "a=1#?.csv"]
-    lines = [(name, n, f"ÿ{n}") for name in names for n in range(1, 30)]
-    folder = tmp_path / "odd [folder]"
-    write_files(frame(spark, LINES, Random(0).sample(lines, len(lines))), str(folder))
-    assert (folder / names[0]).read_bytes().startswith(b"\xff1\n\xff2\n")
-    assert rows(Extracts.from_folder(spark, str(folder)).lines) == sorted(lines)
+def test_files_of_any_name_are_read(spark, tmp_path):
+    plain = ["a b+%20.csv", "ç[1]{2}*.csv", "a=1#?.csv", "at 10:30.csv", "${x}.csv"]
+    names = [start + name for name in plain for start in ("", "_", ".")]
+    names += [".csv", "_A.csv", "_a.csv"]
+    folder = tmp_path / "odd [folder] 100%"
+    for name in [*names, "notes 10:30.txt"]:
+        write_csv(folder, name, "ÿ", name)
+    expected = [(name, *line) for name in names for line in enumerate(["ÿ", name], 1)]
+    assert rows(Extracts.from_folder(spark, str(folder)).lines) == sorted(expected)
 
 
-def test_files_cannot_be_written_outside_their_folder(spark, tmp_path):
-    with pytest.raises(ValueError, match="relative path"):
-        write_files(frame(spark, LINES, [("../a.csv", 1, "")]), str(tmp_path / "in"))
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
+@pytest.mark.parametrize(("dropped", "mark"), [(False, "ï»¿"), (True, "")])
+def test_a_byte_order_mark_is_text_unless_the_dialect_has_one(spark, tmp_path, end, dropped, mark):
+    files = {"a.csv": ["ï»¿A;B", "1;2", "3;4"], "b.csv": ["A;B", "ï»¿5;6", ""]}
+    for name, lines in files.items():
+        (tmp_path / name).write_bytes(end.join(lines).encode("latin-1"))
+    table = frame(spark, LINES, [(n, *line) for n in files for line in enumerate(files[n], 1)])
+    dialect = Dialect(byte_order_mark=dropped)
+    (from_files,) = folder_pieces(spark, str(tmp_path), dialect)
+    for extracts in (from_files, Extracts.from_lines(table, dialect)):
+        assert rows(extracts.headers) == [("a.csv", 1, [f"{mark}A", "B"]), ("b.csv", 1, ["A", "B"])]
+        assert rows(extracts.records(["B"]), "line_no", "b") == [(2, "2"), (2, "6"), (3, "4")]
+
+
+def test_the_text_of_a_piece_is_never_shuffled(spark, tmp_path, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    write_csv(tmp_path, "a.csv", "A", "1")
+    folder_pieces(spark, str(tmp_path))[0].records(["A"]).explain()
+    assert "partitioning" not in capsys.readouterr().out
 
 
 def test_an_absent_folder_is_an_error(spark, tmp_path):
@@ -79,11 +98,12 @@ def test_an_absent_folder_is_an_error(spark, tmp_path):
         Extracts.from_folder(spark, str(tmp_path / "mistyped"))
 
 
-def test_raw_table_keeps_every_field_of_every_file(spark, tmp_path):
+def test_raw_table_keeps_every_field_of_every_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("casewatch.sources.extracts.PIECE_FILES", 1)
     write_csv(tmp_path, "a.csv", "UTI;uti;SOURCE_FILE;A.B", "1;2;3;4")
     write_csv(tmp_path, "b.csv", "NEW;UTI", "5;6")
-    extracts = Extracts.from_folder(spark, str(tmp_path))
-    first, second = write_raw_table(extracts, str(tmp_path / "raw")).sort("source_file").collect()
+    pieces = folder_pieces(spark, str(tmp_path))
+    first, second = write_raw_table(pieces, str(tmp_path / "raw")).sort("source_file").collect()
     columns = ("uti", "uti_", "source_file_", "a.b", "new")
     assert [first[name] for name in columns] == [*"1234", None]
     assert (second.source_file, second.uti, second.new) == ("b.csv", "6", "5")
@@ -125,9 +145,10 @@ def test_remarks_with_line_breaks_survive_split_files(spark, tmp_path, configure
     random = Random(0)
     remarks = ["".join(random.choices('\n\n";\\ é#', k=random.randint(1, 9))) for _ in range(300)]
     records = [(remark, str(n)) for n, remark in enumerate([*remarks, "long\n" * 900, None])]
-    write_extracts(frame(spark, "observa string, n string", records), str(tmp_path / "out"))
+    with open(tmp_path / "a.csv", "w", encoding="latin-1", newline="") as file:
+        csv.writer(file, delimiter=";").writerows([("OBSERVA", "N"), *records])
 
     configure("spark.sql.files.maxPartitionBytes", "1000")
-    extracts = Extracts.from_folder(spark, str(tmp_path / "out"), Dialect(multiline=True))
+    extracts = Extracts.from_folder(spark, str(tmp_path), Dialect(multiline=True))
     result = rows(extracts.records(["OBSERVA", "N"]), "n", "observa")
     assert result == sorted((n, remark) for remark, n in records)

@@ -8,16 +8,16 @@ from urllib.parse import urlparse
 
 import pytest
 
+from casewatch.folders import folder_listing
 from casewatch.jobs import load
 from casewatch.jobs.merge import read_cases, replace_cases
 from casewatch.jobs.tables import CASES, LOAD_LOG, REJECTED_LINES
 from casewatch.jobs.update import update_case_database, update_from_portal
 from casewatch.scratch import shared_folder
 from casewatch.sources.datasets import SCHEMAS
-from casewatch.sources.delivery import archive_fetcher, folder_listing
 from casewatch.sources.extracts import Dialect
 from casewatch.sources.remote import download
-from casewatch.sources.store import Store
+from casewatch.sources.store import Changes, Store
 from tests.builders import HEADER, case_rows, frame, rows, write_csv
 
 AUDIT = [
@@ -77,8 +77,9 @@ def test_every_line_is_accounted_for(folder, store, caplog):
     assert loaded(store)[:-1] == LOADED
 
 
-def test_an_empty_folder_gives_an_empty_table(tmp_path, store):
+def test_an_empty_folder_gives_an_empty_table_and_a_warning(tmp_path, store, caplog):
     load.load_folder(str(tmp_path), store)
+    assert "there is no extract" in caplog.text
     assert store.snapshot().has(CASES)
     assert read_cases(store).isEmpty()
 
@@ -97,9 +98,10 @@ def test_a_dialect_sets_the_encoding_and_the_date_format(tmp_path, store):
     assert cases == [(date(2024, 1, 5), "Ç"), (date(2024, 1, 6), None)]
 
 
-def test_a_load_that_fails_midway_resumes(spark, folder, store, monkeypatch):
-    scratch = Path(urlparse(shared_folder(spark)).path)
-    staging_before = set(scratch.glob("staging-*"))
+@pytest.mark.parametrize("killed", [False, True])
+def test_a_load_that_stops_inside_a_piece_resumes(spark, folder, store, monkeypatch, killed):
+    scratch, root = (Path(urlparse(url).path) for url in (shared_folder(spark), store.root.path))
+    scratch_before = set(scratch.rglob("*"))
     load_extracts = load.load_extracts
 
     def fail_in_second_piece(extracts, changes):
@@ -109,14 +111,18 @@ def test_a_load_that_fails_midway_resumes(spark, folder, store, monkeypatch):
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(load, "load_extracts", fail_in_second_piece)
+        if killed:
+            patch.setattr(Changes, "discard", lambda changes: None)
         load.load_folder(str(folder), store, piece_bytes=1)
     assert loaded(store) == LOADED[:-1]
 
     restarted = Store(spark, store.root.path)
-    assert load.load_folder(str(folder), restarted).count() == 3
+    assert load.load_folder(str(folder), restarted, piece_bytes=1).count() == 3
     assert loaded(restarted) == LOADED
     assert rows(restarted.read(LOAD_LOG).drop("store_version")) == AUDIT
-    assert set(scratch.glob("staging-*")) == staging_before
+    assert set(scratch.rglob("*")) <= scratch_before
+    live = {root / name / file for name, own in restarted.snapshot().files.items() for file in own}
+    assert set(root.rglob("*.parquet")) == live
 
 
 def portal(spark, *names):
@@ -154,19 +160,10 @@ def test_update_fetches_what_changed_and_goes_on_after_a_failure(spark, tmp_path
     assert rows(read_cases(store), "case_id", "sex") == expected
 
 
-def test_update_can_fetch_from_an_archive_of_lines(spark, tmp_path, store):
-    archive = [("a.csv", 1, HEADER), ("a.csv", 2, "1"), ("b.csv", 1, HEADER), ("b.csv", 2, "2")]
-    report = update_case_database(
-        portal(spark, "a.csv", "gone.csv"),
-        frame(spark, SCHEMAS["remote_files"], []),
-        folder_listing(spark, str(tmp_path / "new")),
-        archive_fetcher(frame(spark, SCHEMAS["extract_lines"], archive)),
-        str(tmp_path / "new"),
-        store,
-    )
-    outcomes = [("a.csv", None), ("gone.csv", "not in the archive")]
-    assert rows(report.fetches, "file_name", "error") == outcomes
-    assert rows(store.read(CASES), "case_id", "source_file", "source_row") == [(1, "a.csv", 2)]
+def test_a_portal_without_data_links_gives_a_warning(tmp_path, store, caplog):
+    page = write_csv(tmp_path, "index.html", '<a href="/a.csv?version=2">').as_uri()
+    report = update_from_portal([page], tmp_path.as_uri(), str(tmp_path / "extracts"), store)
+    assert report.fetches.isEmpty() and "link to no CSV file" in caplog.text
 
 
 def test_update_from_a_portal_downloads_each_size_once(tmp_path, store):
@@ -187,11 +184,10 @@ def test_update_from_a_portal_downloads_each_size_once(tmp_path, store):
         update_from_portal([f"{page}.gone"], site.as_uri(), folder, store)
 
 
-def test_a_name_that_cannot_be_stored_is_one_failed_fetch(tmp_path, store):
+def test_names_with_a_colon_or_a_leading_underscore_are_fetched_and_loaded(tmp_path, store):
     site = tmp_path / "site"
-    page = write_csv(site, "index.html", '<a href="/a.csv"><a href="/at 10:30.csv">').as_uri()
-    write_csv(site, "a.csv", HEADER, "1")
+    page = write_csv(site, "index.html", '<a href="/_a.csv"><a href="/at 10:30.csv">').as_uri()
+    write_csv(site, "_a.csv", HEADER, "1")
     write_csv(site, "at 10:30.csv", HEADER, "2")
-    report = update_from_portal([page], site.as_uri(), str(tmp_path / "extracts"), store)
-    assert rows(report.fetches.where("error IS NOT NULL"), "file_name") == [("at 10:30.csv",)]
-    assert rows(read_cases(store), "case_id") == [(1,)]
+    update_from_portal([page], site.as_uri(), str(tmp_path / "extracts"), store)
+    assert rows(store.read(CASES), "case_id", "source_file") == [(1, "_a.csv"), (2, "at 10:30.csv")]

@@ -6,7 +6,7 @@ import pytest
 
 from casewatch.scratch import as_table, materialize, shared_folder
 from casewatch.sources.store import Table
-from tests.builders import rows
+from tests.builders import rows, write_csv
 
 NUMBERS = Table("numbers", "id bigint, tens int", ("id",), {"tens": "id DIV 10"})
 OTHERS = Table("others", "id bigint")
@@ -20,7 +20,7 @@ def test_tables_change_together_and_old_versions_stay_readable(spark, store):
         assert store.read(NUMBERS).isEmpty()
     with store.commit() as changes:
         changes.replace(NUMBERS, spark.range(20, 21))
-        changes.drop(OTHERS)
+        changes.drop(OTHERS.name)
 
     assert rows(store.read(NUMBERS)) == [(20, 2)]
     assert not store.snapshot().has(OTHERS)
@@ -50,6 +50,28 @@ def test_the_slower_of_two_writers_fails(spark, store):
     assert rows(store.read(OTHERS)) == [(1,)]
 
 
+def test_the_slower_writer_leaves_the_files_that_the_faster_one_took_over(spark, store):
+    with pytest.raises(RuntimeError, match="another job"), store.commit("same") as slow:
+        slow.append(OTHERS, spark.range(1))
+        with store.commit("same") as fast:
+            fast.append(OTHERS, spark.range(1))
+    assert rows(store.read(OTHERS)) == [(0,)]
+
+
+def test_a_half_written_folder_of_a_killed_job_is_neither_read_nor_removed(spark, store, tmp_path):
+    leftover = write_csv(tmp_path, "store/others/write=1-same/part-0.parquet", "cut off")
+    with store.commit("same") as changes:
+        changes.append(OTHERS, spark.range(1))
+    assert rows(store.read(OTHERS)) == [(0,)] and leftover.exists()
+
+
+def test_versions_count_commits(store):
+    for version in range(10):
+        assert store.version() == version
+        with store.commit() as changes:
+            changes.create(OTHERS)
+
+
 def test_replacing_keys_rewrites_only_their_files(spark, store):
     with store.commit() as changes:
         changes.append(NUMBERS, spark.range(30))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from datetime import datetime
-from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -43,6 +43,17 @@ def lose_last_acknowledgement(tmp_path):
     return lose
 
 
+@contextmanager
+def unreadable(paths):
+    """Blank the files for a while, so that any job which opens one of them fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield list(contents)
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def test_extracts_are_ingested_once(store, tmp_path, lose_last_acknowledgement):
     inbox = tmp_path / "inbox"
     write_csv(inbox, "a.csv", HEADER, "1;;F", "1;;M", "2" + ";" * 9)
@@ -65,6 +76,18 @@ def test_extracts_are_ingested_once(store, tmp_path, lose_last_acknowledgement):
     ]
 
 
+def test_hidden_names_are_ingested_in_name_order_even_if_they_come_alone(store, tmp_path):
+    inbox = tmp_path / "inbox"
+    for keys, name in (("12", "a.csv"), ("23", "_b.csv"), ("34", ".c.csv"), ("15", "b 10:30.csv")):
+        write_csv(inbox, name, HEADER, *keys)
+    drain(cases.ingest_extracts(str(inbox), store))
+    write_csv(inbox, "_alone.csv", HEADER, "6")
+    drain(cases.ingest_extracts(str(inbox), store))
+    names = [name for _, name in rows(store.read(CASES), "case_id", "source_file")]
+    assert names == ["a.csv", "_b.csv", ".c.csv", ".c.csv", "b 10:30.csv", "_alone.csv"]
+    assert store.read(LOAD_LOG).count() == 5
+
+
 def test_an_older_version_that_arrives_later_overwrites_nothing(feed, store):
     def versions(*entries):
         return numbered(
@@ -74,7 +97,26 @@ def test_an_older_version_that_arrives_later_overwrites_nothing(feed, store):
 
     feed(cases.upsert_cases, RAW_SCHEMA, versions((1, 5, "new"), (1, 4, "old"), (2, 5, "old")))
     feed(cases.upsert_cases, RAW_SCHEMA, versions((1, 3, "older"), (2, 6, None), (3, 1, "only")))
-    assert rows(store.read(CASES), "case_id", "state") == [(1, "new"), (2, None), (3, "only")]
+    latest = rows(cases.LATEST_CASES.read(store), "case_id", "state")
+    assert latest == [(1, "new"), (2, None), (3, "only")]
+
+
+def test_a_small_batch_of_versions_touches_no_stored_file(feed, store, tmp_path, configure):
+    configure("spark.sql.files.maxRecordsPerFile", "100")
+    feed(cases.upsert_cases, RAW_SCHEMA, numbered([{"sg_uf": "old"}] * 1000))
+    corrections = [{"nu_notific": key, "sg_uf": "new"} for key in range(50, 1000, 100)]
+    with unreadable(tmp_path.glob("store/latest_cases/*/*.parquet")) as stored:
+        feed(cases.upsert_cases, RAW_SCHEMA, numbered(corrections, "b.csv"))
+    assert len(store.snapshot().files["latest_cases"]) == len(stored) + 1 == 11
+    by_state = cases.LATEST_CASES.read(store).groupBy("state").count()
+    assert rows(by_state) == [("new", 10), ("old", 990)]
+
+
+def test_outdated_versions_are_cleared_out_when_the_table_has_doubled(feed, store):
+    for name in "abc":
+        feed(cases.upsert_cases, RAW_SCHEMA, numbered([{"sg_uf": name}] * 50, f"{name}.csv"))
+    assert rows(cases.LATEST_CASES.read(store), "state") == [("c",)] * 50
+    assert store.read(cases.LATEST_CASES.table).count() < 150
 
 
 def test_daily_counts_take_each_first_row_once(feed, store, lose_last_acknowledgement):
@@ -125,17 +167,28 @@ def test_a_late_case_withdraws_an_alert(feed, store):
     assert deliver([0]) == []
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
-def test_a_late_check_takes_its_place_in_time(feed, store, broadcast_bytes):
-    job = partial(portal.follow_file_changes, broadcast_bytes=broadcast_bytes)
-
+def test_a_late_check_takes_its_place_in_time(feed, store):
     def deliver(*checks):
         records = [(url, "a.csv", size, datetime(2025, 1, date)) for url, date, size in checks]
-        feed(job, SCHEMAS["remote_files"], records)
-        events = store.read(portal.FILE_EVENTS)
+        feed(portal.follow_file_changes, SCHEMAS["remote_files"], records)
+        events = portal.FILE_EVENTS.read(store)
         return rows(events.selectExpr("url", "day(checked_at)", "event", "previous_size"))
 
     first = deliver(("a", 2, 10), ("a", 4, 20), ("a", 4, None), ("b", 1, None))
     assert first == [("a", 2, "new", None), ("a", 4, "changed", 10), ("b", 1, "new", None)]
     second = deliver(("a", 1, 10), ("a", 3, 20))
     assert second == [("a", 1, "new", None), ("a", 3, "changed", 10), ("b", 1, "new", None)]
+    assert deliver(("a", 3, 30), ("a", 1, 5)) == [*second[:2], ("a", 4, "changed", 30), second[2]]
+
+
+def test_a_timely_check_reads_no_earlier_month_and_writes_only_its_event(feed, store, tmp_path):
+    def deliver(urls, months):
+        checks = [(url, "a.csv", m // 6, datetime(2025, m, 1)) for url in urls for m in months]
+        feed(portal.follow_file_changes, SCHEMAS["remote_files"], checks)
+
+    deliver("abcdefgh", range(1, 12))
+    before = store.snapshot()
+    with unreadable(tmp_path.glob("store/file_events_checks/*/*/*.parquet")) as history:
+        deliver("c", [12])
+    written = store.snapshot().read_beyond(portal.FILE_EVENTS.table, before)
+    assert (len(history), rows(written)) == (11, [("c", datetime(2025, 12, 1), "changed", 2, 1, 2)])
