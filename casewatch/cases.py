@@ -42,6 +42,7 @@ ATTRIBUTES: dict[str, Callable[[], Column]] = {
     "onset_on": partial(iso_date, "dt_sin_pri"),
     "entered_on": partial(iso_date, "dt_digita"),
     "closed_on": partial(iso_date, "dt_evoluca"),
+    "last_dose_on": partial(iso_date, "dt_ut_dose"),
     "icu_from": partial(iso_date, "dt_entuti"),
     "icu_until": partial(iso_date, "dt_saiduti"),
     "state": partial(present, "sg_uf"),
@@ -111,6 +112,12 @@ def first_rows(raw: DataFrame, *names: str, **more: Column) -> DataFrame:
     return _with_labels(first.drop(*FILE_ORDER))
 
 
+def latest_rows(raw: DataFrame, *names: str) -> DataFrame:
+    """Like ``first_rows``, from each case's most recently published row."""
+    rows = _parse_keyed(raw, [*PUBLICATION_ORDER, *names], {})
+    return _with_labels(last_per_key(rows, ["case_id"], PUBLICATION_ORDER).drop(*PUBLICATION_ORDER))
+
+
 def decode(raw: DataFrame) -> DataFrame:
     """Every keyed raw row as the nine case columns, followed by its origin columns."""
     return _with_labels(_coded_versions(raw))

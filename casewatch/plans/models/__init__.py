@@ -39,5 +39,5 @@ def seasonal_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def probabilistic_patient_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored links between cases of one patient, despite a mistyped or missing field."""
+    """Scored links between cases of one patient, despite mistyped or missing fields."""
     return linkage.link_patients(read_dataset(spark, data_dir, "notifications"))
