@@ -28,7 +28,8 @@ def reproduction_numbers(
 
     This is the estimator of Cori and others (2013): a week's cases over the infection pressure
     of the cases before them, with a prior worth one case. Onsets after the notification are
-    taken for mistyped. The latest weeks read low until their cases have been entered.
+    taken for mistyped, and cases without a state or either date take no part. The latest weeks
+    read low until their cases have been entered.
     """
     cases = first_rows(raw, "state", "onset_on", "notified_on").dropna()
     plausible = cases.where(F.col("onset_on") <= F.col("notified_on"))

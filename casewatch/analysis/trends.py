@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,10 @@ from casewatch.operators.frames import with_totals
 from casewatch.operators.series import fill_gaps, sum_between, with_runs
 from casewatch.scratch import materialize
 
+MAX_SILENT_WEEKS = 8
+
+_STATE_AND_PERIOD = ("state", "open_week")
+
 
 def weekly_state_trends(cases: DataFrame) -> DataFrame:
     """Each week's cases against the week before and the same week 52 weeks earlier."""
@@ -60,15 +66,29 @@ def growth_rate_fit(cases: DataFrame) -> DataFrame:
     )
 
 
-def whole_weeks(cases: DataFrame) -> DataFrame:
-    """Each state's gap-free weekly cases, up to the table's unfinished last week, ``open_week``."""
-    weekly = with_totals(materialize(known_state_counts(cases, "week")), open_week=F.max("week"))
-    filled = fill_gaps(weekly, "week", "cases", BY_STATE, until="open_week")
+def whole_weeks(cases: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Each state's gap-free weekly cases while the country was reporting, up to ``as_of``.
+
+    More than ``MAX_SILENT_WEEKS`` without a case anywhere end a period of reporting; they are not
+    weeks of zero cases. Each period's unfinished last week, ``open_week``, is left out. A lone
+    case with a mistyped year therefore adds no week.
+    """
+    if as_of:
+        cases = cases.where(F.col("notified_on") <= as_of)
+    weekly = materialize(known_state_counts(cases, "week"))
+    calendar = with_runs(weekly.select("week").distinct(), "week", [], 7 * (MAX_SILENT_WEEKS + 1))
+    open_week = F.max("week").over(Window.partitionBy("run")).alias("open_week")
+    periods = weekly.join(calendar.select("week", open_week), "week")
+    filled = fill_gaps(periods, "week", "cases", _STATE_AND_PERIOD, until="open_week")
     return filled.where(F.col("week") < F.col("open_week"))
 
 
 def trend_change_points(
-    cases: DataFrame, reach: int = 4, min_growth_pct: float = 3.0, min_weeks: int = 3
+    cases: DataFrame,
+    reach: int = 4,
+    min_growth_pct: float = 3.0,
+    min_weeks: int = 3,
+    as_of: date | None = None,
 ) -> DataFrame:
     """The weeks at which a state's trend turns between ``rising``, ``steady`` and ``falling``.
 
@@ -76,13 +96,13 @@ def trend_change_points(
     rising or falling if the slope exceeds both ``min_growth_pct`` of the level per week and two
     standard errors of Poisson noise. Over hundreds of weeks noise does that too, so such a spell
     must also reach three standard errors once. A trend must hold for ``min_weeks`` to make a turn.
-    The table's unfinished last week is left out, since it would always look like a fall.
+    Only ``whole_weeks`` count, since an unfinished one would always look like a fall.
     """
-    in_order = Window.partitionBy("state").orderBy("week")
+    in_order = Window.partitionBy(*_STATE_AND_PERIOD).orderBy("week")
     near = in_order.rowsBetween(-reach, reach)
     time = weeks_between("open_week", "week")
-    fitted = whole_weeks(cases).select(
-        "state",
+    fitted = whole_weeks(cases, as_of).select(
+        *_STATE_AND_PERIOD,
         "week",
         F.avg("cases").over(near).alias("level"),
         F.regr_slope("cases", time).over(near).alias("slope"),
@@ -96,8 +116,8 @@ def trend_change_points(
     trend = F.when(F.bool_or(F.abs(slope) > 3 * error), F.col("lean")).otherwise("steady")
     leaning = fitted.withColumn("lean", lean.otherwise("steady"))
     spells = (
-        with_runs(leaning, "week", ["state", "lean"], max_gap_days=7)
-        .groupBy("state", "lean", "run")
+        with_runs(leaning, "week", [*_STATE_AND_PERIOD, "lean"], max_gap_days=7)
+        .groupBy(*_STATE_AND_PERIOD, "lean", "run")
         .agg(
             F.min("week").alias("week"),
             F.count("*").alias("weeks"),
@@ -114,7 +134,9 @@ def trend_change_points(
     )
 
 
-def endemic_channel(cases: DataFrame, years: int = 5, reach: int = 2) -> DataFrame:
+def endemic_channel(
+    cases: DataFrame, years: int = 5, reach: int = 2, as_of: date | None = None
+) -> DataFrame:
     """Each state's whole weeks against what is usual for the time of year.
 
     The usual range comes from the same week, give or take ``reach``, in up to ``years`` earlier
@@ -129,7 +151,7 @@ def endemic_channel(cases: DataFrame, years: int = 5, reach: int = 2) -> DataFra
     lower, median, upper = map(F.col, limits)
     zone = F.when(count > upper, "epidemic").when(count > median, "alert")
     return (
-        whole_weeks(cases)
+        whole_weeks(cases, as_of)
         .withColumn("lag", F.explode(F.lit([0, *lags])))
         .groupBy("state", F.date_add("week", lag).alias("week"))
         .agg(

@@ -18,14 +18,12 @@ from pyspark.sql import functions as F
 
 from casewatch.cases import AGE_PARTS, ICU_DATES, age, first_rows, stay_days
 from casewatch.codebook import SIGNS, died, is_closed
-from casewatch.functions.columns import named
+from casewatch.functions.columns import named, or_zero
 from casewatch.functions.dates import month_of
 from casewatch.models.result import ModelResult
 from casewatch.scratch import materialize
 
 KNOWN_CAUSES = (1, 2, 3, 5)
-# A longer stay is taken for a mistyped year: it is scored and tested, but not learned from.
-PLAUSIBLE_STAY_DAYS = 300
 
 _ANSWERS = ("sex", "covid_vaccinated", "flu_vaccinated")
 _PATIENT = (*_ANSWERS, *AGE_PARTS, "sign_mask")
@@ -52,19 +50,24 @@ def death_risk(raw: DataFrame) -> ModelResult:
 
 
 def icu_stay(raw: DataFrame) -> ModelResult:
-    """Predict the typical stay of every case that entered intensive care, open stays included."""
+    """Predict the typical stay of every case that entered intensive care, open stays included.
+
+    All training stays count. Huber's loss keeps those with a mistyped year from pulling the fit.
+    """
     more = ("classification", "care_state")
     cases = first_rows(raw, *_PATIENT, *more, *ICU_DATES).where(F.isnotnull("icu_from"))
     examples = _examples(cases.withColumn("stay_days", stay_days()), "stay_days", *more)
-    plausible = _split(examples, "train").where(F.col("stay_days") <= PLAUSIBLE_STAY_DAYS)
-    training = plausible.withColumn("label", F.ln("stay_days"))
-    if size := training.count():
-        scored = _fit(LinearRegression(solver="l-bfgs"), training, size).transform(examples)
+    training, log_stay = _split(examples, "train"), F.ln("stay_days")
+    size, centre, varies = training.select(
+        F.count("*"), or_zero(F.avg(log_stay)), F.min(log_stay) < F.max(log_stay)
+    ).first()
+    if varies:
+        centred = training.withColumn("label", log_stay - centre)
+        scored = _fit(LinearRegression(loss="huber"), centred, size).transform(examples)
     else:
         scored = examples.withColumn("prediction", F.lit(0.0))
-    predictions = scored.select(
-        "case_id", "split", "stay_days", F.exp("prediction").alias("predicted_days")
-    )
+    predicted_days = F.exp(F.col("prediction") + centre).alias("predicted_days")
+    predictions = scored.select("case_id", "split", "stay_days", predicted_days)
     error = F.avg(F.abs(F.ln(F.col("predicted_days") / F.col("stay_days"))))
     return ModelResult("ICU stay", predictions, _test_figures(predictions, mean_log_error=error))
 

@@ -1,10 +1,13 @@
 WITH weekly AS (FROM state_weeks WHERE state IS NOT NULL),
+period_ends AS (
+    SELECT week AS open_week FROM (SELECT DISTINCT week FROM weekly)
+    QUALIFY coalesce(lead(week) OVER (ORDER BY week) - week > 63, true)
+),
 filled AS (
     SELECT state, week, coalesce(cases, 0) AS cases
     FROM (
-        SELECT state,
-            unnest(range(min(week), (SELECT max(week) FROM weekly), INTERVAL 7 DAY))::DATE AS week
-        FROM weekly GROUP BY state
+        SELECT state, unnest(range(min(week), open_week, INTERVAL 7 DAY))::DATE AS week
+        FROM weekly ASOF JOIN period_ends ON week <= open_week GROUP BY state, open_week
     )
     LEFT JOIN weekly USING (state, week)
 )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,15 +58,17 @@ def timeline_conflicts(raw: DataFrame) -> DataFrame:
     )
 
 
-def reporting_gaps(raw: DataFrame, min_expected: float = 7) -> DataFrame:
+def reporting_gaps(raw: DataFrame, min_expected: float = 7, as_of: date | None = None) -> DataFrame:
     """Spells in which a municipality notified nothing although ``min_expected`` cases were due.
 
     What is due is its overall share of the country's cases in that spell, so a quiet season
     raises no flag. By chance alone, no case in place of seven happens once in a thousand times.
-    A gap is ``ongoing`` if it lasts until the country's latest notification.
+    A gap is ``ongoing`` if it lasts until the country's latest notification up to ``as_of``.
     """
     code = "municipality_code"
     cases = first_rows(raw, "care_code", "notified_on").withColumnRenamed("care_code", code)
+    if as_of:
+        cases = cases.where(F.col("notified_on") <= as_of)
     daily = materialize(case_counts(cases.dropna(), "date", [code]))
 
     whole_span = Window.partitionBy()

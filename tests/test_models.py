@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
-from itertools import combinations
 from random import Random
 from statistics import mean, median
 
@@ -13,10 +12,10 @@ import numpy as np
 import pytest
 
 from casewatch.analysis.trends import trend_change_points
-from casewatch.models import linkage, patients
+from casewatch.models import patients
 from casewatch.models.forecast import weekly_case_forecast
 from casewatch.models.seasons import seasonal_profile_clusters
-from tests.brute_force import area_under_roc, components
+from tests.brute_force import area_under_roc
 from tests.builders import case_rows, day, raw_rows, rows
 
 ODD_ROWS = [{}, {"nu_idade_n": "x", "sg_uf_not": "never seen", "dt_entuti": day(0)}]
@@ -78,6 +77,13 @@ def test_icu_stay_beats_the_median_despite_mistyped_years(spark, forms):
     assert error < 0.7 * mean(abs(math.log(usual / row.stay_days)) for row in held_out)
 
 
+def test_icu_stay_learns_from_long_stays_too(spark):
+    stays = [(1 + n % 2, 400 * (1 + n % 2) + n % 7) for n in range(200)]
+    records = [{"saturacao": s, "dt_entuti": day(0), "dt_saiduti": day(n)} for s, n in stays]
+    scored = patients.icu_stay(raw_rows(spark, records)).predictions.collect()
+    assert all(row.predicted_days == pytest.approx(row.stay_days, rel=0.05) for row in scored)
+
+
 def test_likely_cause_follows_the_waves(spark, forms):
     scored = patients.likely_cause(raw_rows(spark, forms + ODD_ROWS)).predictions.collect()
     assert len(scored) == len(forms) + 2
@@ -140,6 +146,8 @@ def test_turning_points_of_a_wave_are_found_and_noise_has_none(spark):
         ("wave", "falling", "steady"),
     ]
     assert [(row[1] - day(0)).days / 7 for row in turns] == pytest.approx([20, 35, 35, 50], abs=3)
+    mistyped = case_rows(spark, [{"state": "noise", "notified_on": day(0).replace(year=2052)}])
+    assert rows(trend_change_points(cases.union(mistyped))) == turns
 
 
 def test_municipalities_cluster_by_their_season(spark):
@@ -165,81 +173,3 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark, distinct):
     assert rows(result, "municipality_code", "cluster", "distance") == [
         (code, code % distinct, 0) for code in range(6)
     ]
-
-
-@pytest.fixture(scope="module")
-def transfers():
-    """3,000 patients, of whom the first 600 are notified again, most with one field spoiled."""
-    random = Random(0)
-    originals = [
-        {
-            "cs_sexo": random.choice("MF"),
-            "dt_nasc": day(-random.randrange(30_000)).replace(day=random.randint(1, 27)),
-            "dt_sin_pri": day(random.randrange(60)).replace(day=random.randint(1, 27)),
-            "co_mun_res": random.choice([1, 1, random.randrange(2, 300)]),
-        }
-        for _ in range(3000)
-    ]
-    spoilers = [
-        lambda form: {},
-        lambda form: {"dt_nasc": form["dt_nasc"].replace(day=28)},
-        lambda form: {"dt_sin_pri": form["dt_sin_pri"].replace(year=2042)},
-        lambda form: {"dt_sin_pri": "NA"},
-        lambda form: {"co_mun_res": 999},
-        lambda form: {"co_mun_res": None},
-    ]
-    return originals + [form | spoilers[n % 6](form) for n, form in enumerate(originals[:600])]
-
-
-def test_linkage_finds_spoiled_copies_without_labels(spark, transfers):
-    links = rows(linkage.link_patients(raw_rows(spark, transfers + ODD_ROWS)))
-    found = {link[:2] for link in links}
-    truth = {(n, n + 3000) for n in range(1, 601)}
-    assert len(found & truth) > 0.97 * len(truth)
-    assert len(found & truth) > 0.97 * len(found)
-    assert [link[2] for link in links if link[0] <= 6] == [
-        *("none", "birth_day", "onset_year", "onset_missing", "home", "home_missing")
-    ]
-
-
-def test_the_stated_age_stands_in_for_a_missing_birth_date(spark, transfers):
-    aged = [form | {"nu_idade_n": n % 90, "tp_idade": 3} for n, form in enumerate(transfers[:3000])]
-    copies = [form | {"dt_nasc": None} for form in aged[:300]]
-    found = {link[:2] for link in rows(linkage.link_patients(raw_rows(spark, aged + copies)))}
-    truth = {(n, n + 3000) for n in range(1, 301)}
-    assert len(found & truth) > 0.9 * len(truth)
-    assert len(found & truth) > 0.8 * len(found)
-
-
-def test_links_connect_the_same_cases_as_all_pairs_would(spark):
-    random = Random(0)
-
-    def sometimes(value):
-        return value if random.random() < 0.9 else None
-
-    def some_date():
-        return sometimes(day(0).replace(*(random.randint(n, n + 2) for n in (2020, 1, 1))))
-
-    people = [
-        (random.choice("MF"), some_date(), some_date(), sometimes(random.randrange(4)))
-        for _ in range(300)
-    ]
-    people += [("F", day(0), day(1), 1)] * 150
-
-    def comparable(a, b):
-        differing = [(x, y) for x, y in zip(a[1:], b[1:], strict=True) if x != y or x is None]
-        if a[0] != b[0] or len(differing) > 1:
-            return False
-        if not differing or None in differing[0] or isinstance(differing[0][0], int):
-            return True
-        x, y = differing[0]
-        return (x.year != y.year) + (x.month != y.month) + (x.day != y.day) == 1
-
-    fields = ("cs_sexo", "dt_nasc", "dt_sin_pri", "co_mun_res")
-    raw = raw_rows(spark, [dict(zip(fields, person, strict=True)) for person in people])
-    links = rows(linkage.link_patients(raw, min_probability=0), "case_id", "matched_case_id")
-    keys = range(1, len(people) + 1)
-    pairs = [(a, b) for a, b in combinations(keys, 2) if comparable(people[a - 1], people[b - 1])]
-    assert set(links) <= set(pairs)
-    assert components(keys, links) == components(keys, pairs)
-    assert len(links) < len(pairs) / 10

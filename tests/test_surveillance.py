@@ -117,10 +117,14 @@ def test_a_week_is_judged_against_the_same_season_a_year_before(spark):
         for week, count in enumerate(counts)
         for _ in range(count)
     ]
-    assert rows(endemic_channel(case_rows(spark, [*records, {}]))) == [
+    mistyped = [{"state": "AA", "notified_on": day(0).replace(year=year)} for year in (1924, 2052)]
+    cases = case_rows(spark, [*records, *mistyped, {}])
+    expected = [
         ("AA", day(7 * week), counts[week], 2, 3, 4, zone)
         for week, zone in enumerate(["low", "expected", "alert", "epidemic"], 54)
     ]
+    assert rows(endemic_channel(cases)) == expected
+    assert rows(endemic_channel(cases, as_of=day(7 * 56))) == expected[:2]
 
 
 def test_a_correction_changes_only_the_figures_after_its_publication(spark):
@@ -160,5 +164,5 @@ def test_equal_or_unknown_dates_are_no_conflict(spark):
 
 def test_blocks_of_columns_cover_each_raw_field_once(spark):
     blocks = [column_block(raw_rows(spark, []), block).columns for block in range(5)]
-    assert [len(block) for block in blocks] == [10, 10, 10, 5, 0]
+    assert [len(block) for block in blocks] == [10, 10, 10, 8, 0]
     assert tuple(name for block in blocks for name in block) == RAW_FIELDS
