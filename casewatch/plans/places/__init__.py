@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casewatch.analysis import episodes, places
+from casewatch.analysis import episodes, places, scan
+from casewatch.plans.outputs import output_folder
+from casewatch.quality import homes
 from casewatch.sources.datasets import read_dataset
 
 
@@ -40,3 +42,13 @@ def care_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_patient_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the cases that look like one patient notified under several numbers."""
     return episodes.link_patient_episodes(read_dataset(spark, data_dir, "notifications"))
+
+
+def repair_home_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each case's home as the register knows it, found by code, by name or by state."""
+    return homes.write_homes(*_raw_and_register(spark, data_dir), output_folder(spark, "homes"))
+
+
+def space_time_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each place's most unusual run of weeks, and how easily chance would explain it."""
+    return scan.space_time_scan(*_raw_and_register(spark, data_dir))
