@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casewatch import cases
 from casewatch.codebook import CASE_COLUMNS
-from casewatch.jobs import load, merge, summary
-from casewatch.jobs.tables import CASE_HISTORY, CASES
+from casewatch.jobs import backfill, load, merge, summary, withdrawals
+from casewatch.jobs.tables import CASE_HISTORY, CASES, WITHDRAWN_CASES
 from casewatch.plans.outputs import empty_store, working_copy
 from casewatch.quality import revisions
 from casewatch.sources.datasets import read_dataset
@@ -49,6 +49,23 @@ def reload_case_year(spark: SparkSession, data_dir: str, year: int = 2025) -> Da
     return store.read(CASES).selectExpr(*CASE_COLUMNS, "source_file IS NOT NULL AS reloaded")
 
 
+def remove_withdrawn_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the cases that reissued extracts no longer hold, and return table and archive."""
+    store = working_copy(spark, data_dir)
+    withdrawals.remove_withdrawn_cases(read_dataset(spark, data_dir, "notifications"), store)
+    archive = store.read(WITHDRAWN_CASES)
+    both = archive.unionByName(merge.read_cases(store), allowMissingColumns=True)
+    return both.selectExpr(*CASE_COLUMNS, "last_file IS NOT NULL AS withdrawn", "last_file")
+
+
+def backfill_case_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Widen the table by dates, municipality and age from the raw rows, and return it."""
+    store = working_copy(spark, data_dir)
+    backfill.backfill_details(read_dataset(spark, data_dir, "notifications"), store)
+    widened = store.read(CASES).select(*CASE_COLUMNS, *backfill.DETAILS)
+    return widened.withColumnRenamed("details_file", "source_file")
+
+
 def update_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the table by day and state, load the raw rows, and add only the new counts."""
     store = working_copy(spark, data_dir)

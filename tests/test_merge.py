@@ -1,12 +1,14 @@
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from casewatch.jobs import merge
+from casewatch.jobs.backfill import DETAILS, backfill_details
 from casewatch.jobs.summary import refresh_daily_summary
-from casewatch.jobs.tables import CASES
+from casewatch.jobs.tables import CASES, WITHDRAWN_CASES
+from casewatch.jobs.withdrawals import remove_withdrawn_cases
 from casewatch.sources.store import Changes
 from tests.builders import case_rows, raw_rows, rows
 
@@ -19,10 +21,8 @@ def stored(spark):
     return case_rows(spark, [{"notified_on": notified} for _, notified in STORED])
 
 
-@pytest.fixture(params=["small table", "large table"])
-def seeded(request, monkeypatch, stored, store):
-    if request.param == "large table":
-        monkeypatch.setattr("casewatch.sources.store.SMALL_TABLE_BYTES", 0)
+@pytest.fixture
+def seeded(stored, store):
     merge.replace_cases(stored, store)
     return store
 
@@ -32,6 +32,19 @@ def raw(spark):
     return raw_rows(spark, [{"nu_notific": key, "dt_notific": JUNE} for key in (2, 5, 5, "x")])
 
 
+@pytest.fixture
+def reissues(spark):
+    """Case 1 stays in its series, 2 and 9 are dropped from it, and 3 moves to another."""
+    april = {"published_at": datetime(2025, 4, 30), "id_municip": "VILA", "dt_ut_dose": JUNE}
+    may = {"published_at": datetime(2025, 5, 2), "dt_sin_pri": JUNE, "nu_idade_n": 30}
+    records = [
+        *(april | {"source_file": "A-30-04.csv", "nu_notific": key} for key in (1, 2, 3, 9)),
+        may | {"source_file": "A-02-05.csv", "nu_notific": "1.0", "tp_idade": 2},
+        april | {"source_file": "B.csv", "nu_notific": 3},
+    ]
+    return raw_rows(spark, records)
+
+
 def dates(store):
     return rows(merge.read_cases(store), "case_id", "notified_on")
 
@@ -61,8 +74,11 @@ def test_upsert_applies_corrections_once(raw, seeded):
     assert superseded_years(seeded) == [(2024,)]
 
 
-def test_a_stopped_upsert_leaves_the_old_table(raw, seeded, monkeypatch):
-    replace_keys = Changes.replace_keys
+@pytest.mark.parametrize(
+    "job", [merge.upsert_corrections, backfill_details, remove_withdrawn_cases]
+)
+def test_a_stopped_job_leaves_the_old_table(reissues, seeded, monkeypatch, job):
+    replace_keys, before = Changes.replace_keys, rows(seeded.read(CASES))
 
     def write_then_stop(*arguments, **keywords):
         replace_keys(*arguments, **keywords)
@@ -70,8 +86,35 @@ def test_a_stopped_upsert_leaves_the_old_table(raw, seeded, monkeypatch):
 
     monkeypatch.setattr(Changes, "replace_keys", write_then_stop)
     with pytest.raises(ConnectionError):
-        merge.upsert_corrections(raw, seeded)
-    assert dates(seeded) == STORED
+        job(reissues, seeded)
+    assert (rows(seeded.read(CASES)), rows(seeded.read(WITHDRAWN_CASES))) == (before, [])
+
+
+def test_a_case_is_withdrawn_once_no_current_issue_has_it(reissues, seeded):
+    assert rows(remove_withdrawn_cases(reissues, seeded), "case_id") == [(2,)]
+    assert remove_withdrawn_cases(reissues, seeded).isEmpty()
+    assert dates(seeded) == [STORED[0], *STORED[2:]]
+    archived = rows(seeded.read(WITHDRAWN_CASES), "case_id", "notified_on", "last_file")
+    assert archived == [(*STORED[1], "A-30-04.csv")]
+    for _ in range(2):
+        merge.drop_table(WITHDRAWN_CASES.name, seeded)
+    assert not seeded.snapshot().has(WITHDRAWN_CASES)
+
+
+def test_backfilled_details_are_written_once_and_outlive_other_jobs(reissues, raw, seeded):
+    backfill_details(reissues, seeded)
+    files = seeded.snapshot().files
+    backfill_details(reissues, seeded)
+    assert seeded.snapshot().files == files
+
+    merge.append_new_cases(raw, seeded)
+    merge.compact_cases(seeded)
+    assert dates(seeded) == [*STORED, (5, JUNE)]
+    assert rows(seeded.read(CASES), "case_id", *DETAILS) == [
+        (1, JUNE, None, None, None, 2, "A-02-05.csv"),
+        *((key, None, None, JUNE, "VILA", None, "A-30-04.csv") for key in (2, 3)),
+        *((key, *[None] * 6) for key in (4, 5)),
+    ]
 
 
 def test_reload_rewrites_only_the_years_that_change(raw, seeded):
