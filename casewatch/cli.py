@@ -5,44 +5,55 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from casewatch.jobs import tables
+from casewatch.jobs import merge, standardise, tables
+from casewatch.jobs.backfill import backfill_details
 from casewatch.jobs.load import load_folder
-from casewatch.jobs.merge import compact_cases, read_cases, reload_year, upsert_corrections
+from casewatch.jobs.merge import read_cases, reload_year, upsert_corrections
+from casewatch.jobs.open_data import publish_cases
 from casewatch.jobs.questions import query_cases
 from casewatch.jobs.raw_tables import write_notifications
 from casewatch.jobs.report import surveillance_report
 from casewatch.jobs.summary import refresh_daily_summary
 from casewatch.jobs.update import update_from_portal
+from casewatch.jobs.withdrawals import remove_withdrawn_cases
 from casewatch.operators.frames import empty_frame
 from casewatch.plans.catalog import QUERIES
 from casewatch.quality import layouts
+from casewatch.quality.profiles import column_block, column_profile
 from casewatch.session import build_session
 from casewatch.sources.datasets import SCHEMAS
 from casewatch.sources.extracts import ENCODING, Dialect, Extracts
 from casewatch.sources.store import Store
 from casewatch.streaming import notifications, portal, states
-from casewatch.streaming.cases import ingest_extracts
+from casewatch.streaming.cases import LATEST_CASES, ingest_extracts
 from casewatch.streaming.feeds import FEED_JOBS, follow_feed
 from casewatch.streaming.runner import drain
 
+_PLAIN_TABLES = (
+    tables.CASES,
+    tables.WITHDRAWN_CASES,
+    tables.LOAD_LOG,
+    tables.LOADED_FILES,
+    tables.REJECTED_LINES,
+    tables.FETCH_LOG,
+    tables.DAILY_SUMMARY,
+    standardise.TYPED_COLUMNS,
+    standardise.REJECTED_VALUES,
+    notifications.DAILY_CASES,
+    notifications.HOSPITAL_CLUSTERS,
+    states.STATE_INDICATORS,
+    states.GROWTH_ALERTS,
+)
+# How each table is read from a store.
 _TABLES = {
-    table.name: table
-    for table in (
-        tables.CASES,
-        tables.LOAD_LOG,
-        tables.REJECTED_LINES,
-        tables.FETCH_LOG,
-        tables.DAILY_SUMMARY,
-        notifications.DAILY_CASES,
-        notifications.HOSPITAL_CLUSTERS,
-        states.STATE_INDICATORS,
-        states.GROWTH_ALERTS,
-        portal.FILE_EVENTS,
-    )
+    **{table.name: partial(Store.read, table=table) for table in _PLAIN_TABLES},
+    **{keyed.table.name: keyed.read for keyed in (LATEST_CASES, portal.FILE_EVENTS)},
+    standardise.TYPED_RECORDS: standardise.read_typed_records,
 }
 _PROFILES = {
     "headers": layouts.header_check,
@@ -118,7 +129,45 @@ def _summarise(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Merge the small files that many loads leave in the case table."""
-    compact_cases(Store(spark, arguments.store))
+    merge.compact_cases(Store(spark, arguments.store))
+
+
+def _withdraw(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Move the cases that reissued extracts no longer hold to the archive, and show them."""
+    return remove_withdrawn_cases(spark.read.parquet(arguments.raw), Store(spark, arguments.store))
+
+
+def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Widen the case table by dates, municipality and age, filled in from the raw rows."""
+    backfill_details(spark.read.parquet(arguments.raw), Store(spark, arguments.store))
+
+
+def _drop(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Drop a table of a store. An absent one is no error."""
+    merge.drop_table(arguments.table_name, Store(spark, arguments.store))
+
+
+def _standardise(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Convert a folder of extracts into one typed table, and describe its columns."""
+    store, dialect = Store(spark, arguments.store), _dialect(arguments)
+    return standardise.standardise_folder(arguments.folder, store, dialect=dialect).sort("position")
+
+
+def _columns(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Show the types and filled counts of ten columns of the typed table."""
+    return standardise.typed_block(Store(spark, arguments.store), arguments.block)
+
+
+def _fields(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Profile ten fields of the raw rows, without reading the others."""
+    block = column_block(spark.read.parquet(arguments.raw), arguments.block)
+    return column_profile(block).sort("position").drop("position", "block")
+
+
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write single cases as open data, with homes coarsened until five cases look alike."""
+    raw, register = spark.read.parquet(arguments.raw), spark.read.parquet(arguments.register)
+    publish_cases(raw, register, arguments.release)
 
 
 def _profile(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -136,7 +185,7 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _show(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Show or export a table of a store, such as its load log or its rejected lines."""
-    return Store(spark, arguments.store).read(_TABLES[arguments.table])
+    return _TABLES[arguments.table](Store(spark, arguments.store))
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -157,7 +206,7 @@ def _run_stream(writer: DataStreamWriter, arguments: argparse.Namespace) -> None
 
 
 def _dialect(arguments: argparse.Namespace) -> Dialect:
-    return Dialect(arguments.encoding, arguments.multiline, arguments.day_first)
+    return Dialect(arguments.encoding, arguments.multiline, arguments.day_first, arguments.bom)
 
 
 _ARGUMENTS = {
@@ -168,6 +217,10 @@ _ARGUMENTS = {
     "feed": {"help": "the folder in which Parquet files arrive"},
     "year": {"type": int},
     "table": {"choices": _TABLES},
+    "table_name": {"help": "the table, such as withdrawn_cases"},
+    "block": {"type": int, "help": "which ten columns, counted from 0"},
+    "register": {"help": "a Parquet table of municipalities"},
+    "release": {"help": "the new folder for the public files"},
     "aspect": {"choices": _PROFILES},
     "reports": {"help": "the folder of reports"},
     "data_dir": {"help": "the folder of input tables"},
@@ -179,11 +232,12 @@ _ARGUMENTS = {
     "--encoding": {"default": ENCODING},
     "--multiline": {"action": "store_true", "help": "let quoted fields span lines"},
     "--day-first": {"action": "store_true", "help": "also read dates written as dd/MM/yyyy"},
+    "--bom": {"action": "store_true", "help": "drop a byte order mark before the header"},
     "--every": {"help": 'keep running and look this often, such as "5 minutes"'},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show otherwise"},
 }
-_DIALECT = ("--encoding", "--multiline", "--day-first")
+_DIALECT = ("--encoding", "--multiline", "--day-first", "--bom")
 _RESULT = ("--output", "--rows")
 _COMMANDS = {
     "update": (_update, "folder", "store", "--page", "--base-url", *_DIALECT, *_RESULT),
@@ -195,6 +249,13 @@ _COMMANDS = {
     "reload": (_reload, "raw", "store", "year"),
     "summarise": (_summarise, "store", *_RESULT),
     "compact": (_compact, "store"),
+    "withdraw": (_withdraw, "raw", "store", *_RESULT),
+    "backfill": (_backfill, "raw", "store"),
+    "drop": (_drop, "table_name", "store"),
+    "standardise": (_standardise, "folder", "store", *_DIALECT, *_RESULT),
+    "columns": (_columns, "store", "block", *_RESULT),
+    "fields": (_fields, "raw", "block", *_RESULT),
+    "publish": (_publish, "raw", "register", "release"),
     "profile": (_profile, "aspect", "folder", *_DIALECT, *_RESULT),
     "report": (_report, "store", "reports", "--news"),
     "show": (_show, "table", "store", *_RESULT),

@@ -39,6 +39,7 @@ MISSING_TOKENS = (
 
 # Inferred column types, from narrowest to widest. A column has the widest type of its values.
 DATA_TYPES = ("empty", "bigint", "double", "string")
+PARSED_TYPES = ("bigint", "double", "date")
 
 _MISSING = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
 
@@ -79,14 +80,17 @@ def whole_number(name: str) -> Column:
     Anything else is null. The first branch is a shortcut for the usual spellings. The last keeps
     tiny numbers from the decimal cast, which would work out ``1e-999999999`` digit by digit.
     """
-    text = quoted(name)
-    decimal = f"string(try_cast({text} AS DECIMAL(38, 19)))"
-    return F.expr(rf"""CASE
-        WHEN {text} RLIKE r'^\d{{1,18}}+(?:\.0*+)?\z' THEN bigint(substring_index({text}, '.', 1))
-        WHEN {text} RLIKE r'{_ZERO}' THEN 0L
-        WHEN {text} RLIKE r'{_SHORT_NUMBER}' AND abs(double({text})) >= 1
-            THEN try_cast(regexp_extract({decimal}, r'^(-?[1-9]\d*)\.0+$') AS BIGINT)
-    END""")
+    return F.expr(_whole_number(quoted(name)))
+
+
+def converted(name: str, data_type: str) -> Column:
+    """The text as one of the ``PARSED_TYPES``; null if it does not spell such a value."""
+    return F.expr(_PARSERS[data_type](quoted(name)))
+
+
+def converted_items(name: str, data_type: str) -> Column:
+    """An array of texts, each of them ``converted``."""
+    return F.expr(f"transform({quoted(name)}, item -> {_PARSERS[data_type]('item')})")
 
 
 def digit_code(name: str) -> Column:
@@ -110,7 +114,7 @@ def code_mask(names: Sequence[str], code: int) -> Column:
 
 def iso_date(name: str) -> Column:
     """The day in ``yyyy-MM-dd`` text, with or without a time; null outside 1678 to 2261."""
-    return F.expr(f"IF({quoted(name)} RLIKE r'{_DATE}', try_cast({quoted(name)} AS DATE), NULL)")
+    return F.expr(_iso_date(quoted(name)))
 
 
 def day_first_as_iso(name: str) -> Column:
@@ -148,3 +152,24 @@ def _digit_code(text: str) -> str:
             THEN array_position(array(1D, 2D, 3D, 4D, 5D, 6D, 7D, 8D, 9D), double({text}))
         WHEN {text} NOT IN ({_MISSING}) THEN 0
     END"""
+
+
+def _whole_number(text: str) -> str:
+    decimal = f"string(try_cast({text} AS DECIMAL(38, 19)))"
+    return rf"""CASE
+        WHEN {text} RLIKE r'^\d{{1,18}}+(?:\.0*+)?\z' THEN bigint(substring_index({text}, '.', 1))
+        WHEN {text} RLIKE r'{_ZERO}' THEN 0L
+        WHEN {text} RLIKE r'{_SHORT_NUMBER}' AND abs(double({text})) >= 1
+            THEN try_cast(regexp_extract({decimal}, r'^(-?[1-9]\d*)\.0+$') AS BIGINT)
+    END"""
+
+
+def _number(text: str) -> str:
+    return f"IF({text} RLIKE r'{_NUMBER}', double({text}), NULL)"
+
+
+def _iso_date(text: str) -> str:
+    return f"IF({text} RLIKE r'{_DATE}', try_cast({text} AS DATE), NULL)"
+
+
+_PARSERS = dict(zip(PARSED_TYPES, (_whole_number, _number, _iso_date), strict=True))

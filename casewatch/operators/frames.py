@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,13 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(no_row).select("row.*").limit(0)
 
 
+def constant_rows(spark: SparkSession, position: str, **columns: Sequence[str]) -> DataFrame:
+    """A small table of texts given column by column, with each row's ``position`` from 0."""
+    texts = (F.lit(list(own)).cast("array<string>").alias(name) for name, own in columns.items())
+    rows = F.posexplode(F.arrays_zip(*texts)).alias(position, "row")
+    return spark.range(0, 1, 1, 1).select(rows).select(position, "row.*")
+
+
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed once per row.
 

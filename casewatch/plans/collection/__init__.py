@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.collection import news, portal
 from casewatch.plans.outputs import output_folder
+from casewatch.quality import sources
 from casewatch.scratch import materialize
 from casewatch.sources.datasets import read_dataset
 
@@ -35,6 +36,12 @@ def refresh_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The portal pages and delivered files in which an update would silently find nothing."""
+    pages, lines = (read_dataset(spark, data_dir, t) for t in ("portal_pages", "extract_lines"))
+    return sources.source_warnings(pages, lines)
+
+
 def news_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trimmed summary and the source urls of each stored news search."""
     return news.news_digest(read_dataset(spark, data_dir, "news_responses"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.analysis import report_data
-from casewatch.jobs import questions, report
+from casewatch.jobs import open_data, questions, report
 from casewatch.plans.outputs import output_folder
 from casewatch.sources.datasets import read_dataset
 
@@ -36,6 +36,15 @@ def surveillance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_anonymous_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write single cases as open data, with homes coarsened until five cases look alike."""
+    return open_data.publish_cases(
+        read_dataset(spark, data_dir, "notifications"),
+        read_dataset(spark, data_dir, "municipalities"),
+        output_folder(spark, "open-data"),
+    )
+
+
 def adhoc_case_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer three standing questions, each given as SQL text over the case table."""
     cases = read_dataset(spark, data_dir, "stored_cases")

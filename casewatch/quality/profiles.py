@@ -13,7 +13,7 @@ from casewatch.functions.columns import or_zero, quoted, quotient, sum_if, sums
 from casewatch.functions.dates import month_of
 from casewatch.functions.parsing import digit_code, present, type_name, type_rank
 from casewatch.functions.rates import percent
-from casewatch.operators.frames import with_totals
+from casewatch.operators.frames import constant_rows, with_totals
 from casewatch.operators.ranking import number_rows, top_per_group
 from casewatch.scratch import materialize
 
@@ -27,14 +27,14 @@ IGNORED_CODE = 9
 
 def field_values(raw: DataFrame) -> DataFrame:
     """The ``value`` of every raw field of every row, with the field's ``position``."""
-    values = F.array(*map(quoted, raw_fields(raw)))
+    values = F.array(*map(quoted, raw_fields(raw))).cast("array<string>")
     return raw.select(F.posexplode(values).alias("position", "value"))
 
 
 def for_every_field(raw: DataFrame, figures: DataFrame) -> DataFrame:
     """Add the ``column_name`` to figures per ``position``, and a row for each field without any."""
-    names = F.posexplode(F.lit(raw_fields(raw))).alias("position", "column_name")
-    return raw.sparkSession.range(0, 1, 1, 1).select(names).join(figures, "position", "left")
+    names = constant_rows(raw.sparkSession, "position", column_name=raw_fields(raw))
+    return names.join(figures, "position", "left")
 
 
 def column_block(raw: DataFrame, block: int, block_size: int = BLOCK_SIZE) -> DataFrame:

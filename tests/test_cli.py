@@ -54,3 +54,30 @@ def test_a_staged_folder_can_feed_a_stream(spark, tmp_path):
     main(["follow", "daily-cases", raw, store])
     main(["show", "daily_cases", store, "--output", output])
     assert rows(spark.read.parquet(output)) == [(day(0), None, 1, 1, 0)]
+
+
+def test_commands_reshape_and_drop_tables(spark, tmp_path, dirty_folder, capsys):
+    raw, store = f"{dirty_folder}/notifications.parquet", str(tmp_path / "store")
+    main(["correct", raw, store])
+    main(["backfill", raw, store])
+    main(["withdraw", raw, store])
+    main(["show", "cases", store])
+    assert "last_dose_on" in capsys.readouterr().out
+
+    main(["drop", "withdrawn_cases", store])
+    main(["drop", "never_written", store])
+    main(["show", "withdrawn_cases", store, "--output", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).isEmpty()
+
+
+def test_commands_show_blocks_of_columns_and_publish(spark, tmp_path, dirty_folder, capsys):
+    raw, store = f"{dirty_folder}/notifications.parquet", str(tmp_path / "store")
+    write_csv(tmp_path, "a.csv", f"{HEADER};TENTH;ELEVENTH", ";" * 10 + "2024-01-05")
+    main(["standardise", str(tmp_path), store, "--rows", "0"])
+    main(["columns", store, "1"])
+    main(["fields", raw, "3"])
+    shown = capsys.readouterr().out
+    assert "ELEVENTH" in shown and "asma" in shown and "TENTH" not in shown
+
+    main(["publish", raw, f"{dirty_folder}/municipalities.parquet", str(tmp_path / "open")])
+    assert "case_id" not in spark.read.parquet(str(tmp_path / "open")).columns
