@@ -30,6 +30,7 @@ from casewatch.llm.minhash import Banding, ngram_sets, shared_counts
 from casewatch.llm.tables import Hold, id_and_text, one_row_per_id, saved, staging
 from casewatch.llm.tasks import Columns, map_groups, map_texts
 from casewatch.operators.graph import connected_components
+from casewatch.operators.joins import lookup_join
 
 _TILE = ("first_group", "first_part", "second_group", "second_part")
 _SIGNED_SCHEMA = "doc_id bigint, fingerprint binary, bands array<bigint>"
@@ -171,7 +172,8 @@ def _mark_cores(candidates: DataFrame, settings: JoinSettings, hold: Hold) -> Da
     crowds = hold(candidates.groupBy("anchor").agg(_n_parts(settings)).where("parts > 1"))
     if crowds.isEmpty():
         return candidates
-    voters = candidates.join(crowds.hint("merge"), "anchor").where(_own_part() == 0)
+    members = candidates.select("anchor", "id", "ngrams")
+    voters = lookup_join(members, crowds, ["anchor"]).where(_own_part() == 0)
     schema = "anchor bigint, centre array<bigint>"
     centres = hold(map_groups(voters.select("anchor", "ngrams"), ["anchor"], _consensus, schema))
     shared = F.array_size(F.array_intersect("ngrams", "centre")).cast("bigint")
