@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.functions.columns import or_zero
+from casewatch.operators.joins import splittable
 from casewatch.scratch import as_table, materialize
 
 
@@ -16,10 +17,10 @@ def forest_roots(parents: DataFrame) -> DataFrame:
     """Follow ``node`` to ``parent`` links, which must not form a cycle, to their end.
 
     Returns ``node``, ``root`` and ``hops`` for every node that has a parent. Each pass doubles
-    the distance covered, so a chain of a million nodes takes twenty.
+    the distance covered, so a chain of a million nodes takes twenty. The links are read twice.
     """
     first_hops = parents.select("node", "parent", F.lit(1).cast("bigint"), F.lit(True))
-    reached = materialize(first_hops.toDF("node", "root", "hops", "open"))
+    reached = first_hops.toDF("node", "root", "hops", "open")
     advance = [
         "node",
         F.coalesce("next_root", "root").alias("root"),
@@ -28,9 +29,8 @@ def forest_roots(parents: DataFrame) -> DataFrame:
     ]
     cuts = cycle([materialize, materialize, materialize, as_table])
     while True:
-        onward = reached.toDF("root", "next_root", "next_hops", "next_open").hint("merge")
-        advanced = reached.where("open").join(onward, "root", "left").select(*advance)
-        reached = next(cuts)(reached.where("NOT open").unionByName(advanced))
+        onward = splittable(reached.toDF("root", "next_root", "next_hops", "next_open"), "root")
+        reached = next(cuts)(reached.join(onward, "root", "left").select(*advance))
         if reached.where("open").isEmpty():
             return reached.drop("open")
 
@@ -42,9 +42,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges every node into its least neighbour, so at least half the nodes go in two passes.
     """
     forests = []
-    remaining = materialize(_descending_edges(edges))
+    remaining = as_table(_descending_edges(edges))
     while not forests or not remaining.isEmpty():
-        roots = forest_roots(remaining.groupBy("src").agg(F.min("dst")).toDF("node", "parent"))
+        least = remaining.groupBy("src").agg(F.min("dst")).toDF("node", "parent")
+        roots = forest_roots(least)
         merges = roots.select("node", F.col("root").alias("parent"))
         forests.append(merges)
         # Copies of one edge compress so well that Spark would not see them as skew in a join.

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.functions.columns import or_zero
+from casewatch.operators.frames import evaluate_once
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 SALTS = 256
@@ -53,6 +54,15 @@ def lookup_join(
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def splittable(aggregated: DataFrame, key: str) -> DataFrame:
+    """Mark the result of an aggregate for a merge join on its own key, which may be hot.
+
+    Spark splits a hot key only if both sides come straight from a shuffle. Passing the key through
+    a generator makes it forget that this side is partitioned already.
+    """
+    return evaluate_once(aggregated, key, F.col(key)).hint("merge")
+
+
 def stored_matches(
     stored: DataFrame, incoming: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
