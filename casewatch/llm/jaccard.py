@@ -30,7 +30,7 @@ from casewatch.llm.minhash import Banding, ngram_sets, shared_counts
 from casewatch.llm.tables import Hold, id_and_text, one_row_per_id, saved, staging
 from casewatch.llm.tasks import Columns, map_groups, map_texts
 from casewatch.operators.graph import connected_components
-from casewatch.operators.joins import lookup_join
+from casewatch.operators.joins import lookup_join, splittable
 
 _TILE = ("first_group", "first_part", "second_group", "second_part")
 _SIGNED_SCHEMA = "doc_id bigint, fingerprint binary, bands array<bigint>"
@@ -131,22 +131,22 @@ def _prepare(
         .agg(F.min("doc_id"), F.count("*"), F.first("bands"))
         .toDF("fingerprint", "id", "copies", "bands")
     )
-    candidates = hold(_with_ngrams(_candidates(representatives, hold), texts, settings))
+    candidates = hold(_with_ngrams(_candidates(representatives), texts, settings))
     marked = candidates.withColumn("core", F.lit(False))
     if count_cores:
         marked = _mark_cores(marked, settings, hold)
-    placed = hold(_place_in_blocks(marked, settings, hold))
+    placed = hold(_place_in_blocks(marked, settings))
     visitors = candidates.select("id", "copies", "ngrams").hint("merge")
     return _Prepared(signed, representatives, placed, _visits(placed).join(visitors, "id"))
 
 
-def _candidates(representatives: DataFrame, hold: Hold) -> DataFrame:
+def _candidates(representatives: DataFrame) -> DataFrame:
     """The sets that share a bucket, with those ``buckets`` and the least id in them, ``anchor``."""
     entries = representatives.select("id", "copies", F.explode("bands").alias("bucket"))
     filled = entries.groupBy("bucket").agg(F.min("id").alias("least"), F.count("*").alias("size"))
-    shared = hold(filled.where("size > 1").drop("size"))
+    shared = filled.where("size > 1").drop("size")
     return (
-        entries.join(shared.hint("merge"), "bucket")
+        entries.join(splittable(shared, "bucket"), "bucket")
         .groupBy("id", "copies")
         .agg(F.min("least").alias("anchor"), F.collect_list("bucket").alias("buckets"))
     )
@@ -188,12 +188,12 @@ def _mark_cores(candidates: DataFrame, settings: JoinSettings, hold: Hold) -> Da
     )
 
 
-def _place_in_blocks(candidates: DataFrame, settings: JoinSettings, hold: Hold) -> DataFrame:
+def _place_in_blocks(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each candidate's ``group`` and ``part``. A core is a group of its own."""
     groups = candidates.groupBy("anchor", "core").agg(
         F.min("id").alias("group"), F.sum("copies").alias("members"), _n_parts(settings)
     )
-    return candidates.join(hold(groups).hint("merge"), ["anchor", "core"]).select(
+    return candidates.join(splittable(groups, "anchor"), ["anchor", "core"]).select(
         "id", "copies", "buckets", "core", "group", "members", "parts", _own_part().alias("part")
     )
 
@@ -261,7 +261,8 @@ def _list_tile(tile: pa.Table, least_share: Fraction) -> Columns:
 
 
 def _summarise_tile(tile: pa.Table, least_share: Fraction) -> Columns:
-    """Each linked set, one set that stands for its component in the tile, and its links here."""
+    """Each linked set, the least id of its component in the tile, and its links here."""
+    tile = tile.sort_by("id")
     a, b, _ = _links(tile, least_share)
     rows, partners = np.concatenate([a, b]), np.concatenate([b, a])
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
