@@ -7,9 +7,10 @@
    So each candidate pair meets in exactly one *tile*, a pair of blocks, however many bands agree.
 4. A tile compares the full n-gram sets. It reports link counts and local components, not pairs.
 
-A large group is mostly slight variants of one text. Jaccard distance obeys the triangle
-inequality, so the members within half the allowed distance of the group's consensus set are all
-linked to each other. This *core* is counted without being compared.
+Large groups have two usual causes, and each has an exact shortcut. Texts that merely share
+boilerplate have too many n-grams of their own to be linked to anything, and leave. For slight
+variants of one text, Jaccard distance obeys the triangle inequality: those within half the
+allowed distance of their consensus set are all linked. This *core* is counted, not compared.
 """
 
 from __future__ import annotations
@@ -132,9 +133,12 @@ def _prepare(
         .toDF("fingerprint", "id", "copies", "bands")
     )
     candidates = hold(_with_ngrams(_candidates(representatives), texts, settings))
+    is_crowded = not _crowds(candidates, settings).isEmpty()
+    if is_crowded:
+        candidates = hold(_without_loners(candidates, settings.least_share))
     marked = candidates.withColumn("core", F.lit(False))
-    if count_cores:
-        marked = _mark_cores(marked, settings, hold)
+    if is_crowded and count_cores:
+        marked = _mark_cores(candidates, settings, hold)
     placed = hold(_place_in_blocks(marked, settings))
     visitors = candidates.select("id", "copies", "ngrams").hint("merge")
     return _Prepared(signed, representatives, placed, _visits(placed).join(visitors, "id"))
@@ -164,14 +168,31 @@ def _with_ngrams(candidates: DataFrame, texts: DataFrame, settings: JoinSettings
     )
 
 
+def _crowds(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
+    return candidates.groupBy("anchor").agg(_n_parts(settings)).where("parts > 1")
+
+
+def _without_loners(candidates: DataFrame, least_share: Fraction) -> DataFrame:
+    """A link needs the threshold's share of a set's n-grams to occur in some other candidate."""
+    unshared = (
+        candidates.select("id", F.explode("ngrams").alias("ngram"))
+        .groupBy("ngram")
+        .agg(F.min("id").alias("id"), F.count("*").alias("sets"))
+        .where("sets = 1")
+        .groupBy("id")
+        .agg(F.count("*").alias("unshared"))
+    )
+    size = F.col("n_ngrams")
+    enough = (size - or_zero("unshared")) * least_share.denominator >= size * least_share.numerator
+    return candidates.join(unshared.hint("merge"), "id", "left").where(enough).drop("unshared")
+
+
 def _mark_cores(candidates: DataFrame, settings: JoinSettings, hold: Hold) -> DataFrame:
     """Set ``core`` in the groups of more than one block.
 
     The shortcut is exact around any centre, so one block's consensus serves for the whole group.
     """
-    crowds = hold(candidates.groupBy("anchor").agg(_n_parts(settings)).where("parts > 1"))
-    if crowds.isEmpty():
-        return candidates
+    crowds = hold(_crowds(candidates, settings))
     members = candidates.select("anchor", "id", "ngrams")
     voters = lookup_join(members, crowds, ["anchor"]).where(_own_part() == 0)
     schema = "anchor bigint, centre array<bigint>"

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from casewatch.llm import jaccard
 from casewatch.llm.jaccard import JoinSettings, similar_pairs, similarity_classes
 from casewatch.llm.minhash import Banding, ngram_sets, shared_counts
 from tests.builders import rows
@@ -65,6 +66,22 @@ def test_pairs_of_representatives_stand_for_all_links(spark, corpus):
     assert rows(pairs) == sorted({(a, b, similarity) for a, b, similarity in between if a != b})
 
 
+def test_texts_that_only_share_boilerplate_are_never_compared(spark, monkeypatch):
+    compared, map_groups = set(), jaccard.map_groups
+
+    def note_tiles(members, keys, *more):
+        if "first_group" in keys:
+            compared.update(row.id for row in members.select("id").collect())
+        return map_groups(members, keys, *more)
+
+    monkeypatch.setattr(jaccard, "map_groups", note_tiles)
+    own_words = [30] * 300 + [0, 24, 25]
+    texts = {n: text(prose(0, 100), prose(1 + n, size)) for n, size in enumerate(own_words)}
+    classes = similarity_classes(documents(spark, texts), JoinSettings(block_rows=16))
+    assert rows(classes.where("n_links > 0")) == [(300, 300, 1), (301, 300, 1)]
+    assert compared == {300, 301}
+
+
 def test_odd_documents_have_defined_results(spark):
     long, at_threshold, below = prose(3, 100_000), prose(4, 104), prose(5, 104)
     texts = [None, None, "", " \n", "two words", "two\n words ", "Two words"]
