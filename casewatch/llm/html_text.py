@@ -8,6 +8,7 @@ where the curve surges and ends where it dives to zero. The text between those p
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, groupby
@@ -23,6 +24,8 @@ from casewatch.llm.tasks import Columns, map_texts
 
 # A hill under the page's headline wins against one that has up to this many times its text.
 _HEADLINE_FACTOR = 4
+# A container with the headline and this share of the page's text is taken to hold all the article.
+_ARTICLE_SHARE = 1 / 3
 
 
 @dataclass(frozen=True)
@@ -38,8 +41,11 @@ class Hill:
 
     @property
     def container(self) -> tuple:
-        """The kind of place in which the longest line stands."""
-        return max(self.lines, key=lambda line: line.weight).kinds
+        """The kind of place in which most of the running text stands."""
+        weights = Counter()
+        for line in self.lines:
+            weights[line.kinds] += 0 if line.headline else line.weight
+        return max(weights, key=weights.get)
 
     @property
     def is_marked(self) -> bool:
@@ -68,7 +74,7 @@ def main_text(html: str, window_lines: int = 3, surge_chars: int = 80) -> str:
     A hill surges if its curve reaches ``surge_chars``, or the page's peak if that is lower. A
     marked hill counts however low it is.
     """
-    hills = _hills(_spaced(text_lines(html), window_lines), window_lines)
+    hills = _hills(_spaced(_around_headline(text_lines(html)), window_lines), window_lines)
     if not hills:
         return ""
     surge = min(surge_chars, max(hill.peak for hill in hills))
@@ -79,6 +85,28 @@ def main_text(html: str, window_lines: int = 3, surge_chars: int = 80) -> str:
     return " ".join(line.text for hill in kept for line in hill.lines)
 
 
+def _around_headline(lines: list[Line]) -> list[Line]:
+    """The lines in the tightest container that holds the article, if the page marks none itself.
+
+    Containers with the same tag and names go with it, but nameless ones have nothing in common.
+    """
+    running = [line for line in lines if not line.headline]
+    weights, needed = Counter(), _ARTICLE_SHARE * sum(line.weight for line in running)
+    for line in running:
+        weights.update(dict.fromkeys(line.path, line.weight))
+    holders = [
+        (weights[place], -place, kind)
+        for line in lines
+        if line.headline and not line.article
+        for place, kind in zip(line.path, line.kinds)
+        if weights[place] > needed
+    ]
+    if not holders:
+        return lines
+    _, place, kind = min(holders)
+    return [line for line in lines if (kind in line.kinds if " " in kind else -place in line.path)]
+
+
 def _prominence(hill: Hill) -> int:
     return hill.mass * (_HEADLINE_FACTOR if any(line.headline for line in hill.lines) else 1)
 

@@ -16,11 +16,18 @@ _BLOCKS = frozenset(
 )
 _CONTAINERS = frozenset("article center div main section td".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_CLOSED_BY_NEXT = frozenset("a dd dt li option p td th tr".split())
 _FURNITURE = frozenset(
     "aside audio button canvas dialog footer label menu nav object select svg template video".split()
 )
 
+# The open elements that a start tag ends, because their own end tags are optional.
+_ENDED_BY = {
+    **{tag: (tag,) for tag in ("a", "li", "option")},
+    **dict.fromkeys(("dd", "dt"), ("dd", "dt")),
+    **dict.fromkeys(("td", "th"), ("td", "th")),
+    "tr": ("td", "th", "tr"),
+}
+
 # Words in class, id and role attributes that mark page furniture, and the main content.
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
@@ -31,7 +38,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _HEADER_WORDS = frozenset({"head", "header"})
 _CONTENT_ROLES = frozenset({"article", "articlebody", "main"})
-_STATE_WORDS = frozenset({"has", "no", "with", "without"})
+_STATE_WORDS = frozenset({"category", "free", "has", "no", "tag", "with", "without"})
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -49,7 +56,10 @@ _PATH_DEPTH = 32
 
 
 class Line(NamedTuple):
-    """A block's text. ``weight`` is its length outside links, or 0 if it is mostly links."""
+    """A block's text. ``weight`` is its length outside links, or 0 if it is mostly links.
+
+    ``path`` numbers the containers around it, and ``kinds`` gives the tag and names of each.
+    """
 
     text: str
     weight: int
@@ -122,8 +132,8 @@ def _blocks(html: str) -> list[tuple[Line, frozenset[str]]]:
         elif tag and tag not in _VOID and (tag in _BLOCKS or not _closes_itself(match)):
             if tag in _BLOCKS:
                 close("p")
-            if tag in _CLOSED_BY_NEXT and stack[-1].tag == tag:
-                close(tag)
+            while stack[-1].tag in _ENDED_BY.get(tag, ()):
+                close(stack[-1].tag)
             stack.append(_inside(stack[-1], tag, match["attributes"], position))
             n_open[tag] += 1
     add(html[position:])
@@ -151,7 +161,11 @@ def _inside(outer: _Scope, tag: str, attributes: str, position: int) -> _Scope:
 def _marks(tag: str, attributes: str) -> tuple[frozenset[str], str]:
     """What an element's name and attributes say about its content, and the element's kind."""
     given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(given.get(name, "") for name in ("class", "id", "role")).split()
+    unnumbered_id = re.sub(r"\d+", "", given.get("id", ""))
+    names = f"{given.get('class', '')} {unnumbered_id} {given.get('role', '')}".split()
+    if tag == "article":
+        # Its further classes say what an article is about, or what it allows.
+        names = names[:1]
     spelt = [{word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)} for name in names]
     words = set().union(*(name for name in spelt if not name & _STATE_WORDS))
     if tag in ("html", "body", "main"):
@@ -171,5 +185,4 @@ def _marks(tag: str, attributes: str) -> tuple[frozenset[str], str]:
         "article": roles - {"main"},
         "main": "main" in roles,
     }
-    kind = " ".join([tag, *names])
-    return frozenset(mark for mark, true in holds.items() if true), re.sub(r"\d+", "", kind)
+    return frozenset(mark for mark, true in holds.items() if true), " ".join([tag, *names])

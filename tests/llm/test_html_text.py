@@ -33,6 +33,25 @@ def test_the_curve_alone_finds_the_text_of_a_page_without_telling_names():
     assert main_text(page) == f"{FIRST} Short. {SECOND}"
 
 
+STORY = f"<h1>Head</h1><p>{FIRST}</p><h2>Sub</h2><ul><li>One</li></ul><p>{SECOND}</p><p>End.</p>"
+REPLIES = f"<div><b>Ana</b><p>{THIRD}</p></div>" * 2
+LAYOUTS = {
+    "nameless": f"<div>{THIRD}</div><div>{STORY}</div><div>{REPLIES}</div><p>Imprint</p>",
+    "numbered": f'<div class="c1"><p>{THIRD}</div><div class="c2">{STORY}</div>{REPLIES}',
+    "table": f"<table><tr><td><ul>{LINKS}</ul>{THIRD}<td>{STORY}<tr><td>Imprint</table>",
+    "replies inside": f'<div id="page"><div>{STORY}</div><div>{REPLIES * 3}</div></div>',
+    "div per block": "<div>" + STORY.replace("p>", "div>") + f"</div><div>{THIRD}</div>",
+    "in parts": '<div class="a">' + STORY.replace("<h2>", '</div><div class="a"><h2>') + "</div>",
+    "tagged": f'<h1>Site</h1><article class="post comments-open">{STORY}</article>{REPLIES}',
+    "in a form": f"<form><div><ul>{LINKS}</ul></div><div>{STORY}</div></form>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_same_story_is_found_in_any_layout(layout):
+    assert main_text(LAYOUTS[layout]) == f"Head {FIRST} Sub One {SECOND} End."
+
+
 def test_text_ends_where_the_curve_dives():
     assert main_text(f"<ul>{LINKS}</ul><p>{FIRST}</p><p>{SECOND}</p><ul>{LINKS}</ul>") == (
         f"{FIRST} {SECOND}"
