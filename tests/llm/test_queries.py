@@ -13,6 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from casewatch.llm import queries
+from casewatch.llm.__main__ import main
 from casewatch.llm.encoding import tokenizer_path
 from casewatch.plans.catalog import equivalent_sql
 from tests.comparison import assert_matches_sql, data_folder
@@ -47,8 +48,9 @@ def test_query_matches_sql(spark, folder, query):
     assert_matches_sql(query(spark, folder), folder, equivalent_sql(query))
 
 
-def test_page_texts_are_the_articles(spark, folder):
-    extracted = by_id(queries.page_texts(spark, folder), "page_id")
+def test_the_command_line_writes_the_articles_of_the_pages(spark, folder, tmp_path):
+    main(["page_texts", folder, str(tmp_path / "texts")])
+    extracted = by_id(spark.read.parquet(str(tmp_path / "texts")), "page_id")
     for page in records(folder, "pages"):
         article = re.search("(?s)<article>(.*)</article>", page["html"])[1]
         expected = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
