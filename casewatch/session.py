@@ -15,8 +15,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.ui.explainMode": "simple",
-    # Split a hot join key even where that costs a later stage one more shuffle.
+    # Split a hot join key, or merge small partitions, even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Beyond this size the JVM would interpret a generated method; Spark then splits it up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # With one user there is nothing to isolate, and a class loader per session makes Spark
