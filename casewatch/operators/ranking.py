@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casewatch.functions.columns import named
 from casewatch.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -25,29 +26,35 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> D
     )
 
 
-def number_by_block(rows: DataFrame, block: str, order: Order, by: Sequence[str] = ()) -> DataFrame:
+def number_by_block(
+    rows: DataFrame, block: str, order: Order, by: Sequence[str] = (), **totals: Column
+) -> DataFrame:
     """Add each row's ``position`` in its group, by the ``block`` column (null last) and ``order``.
 
     Blocks are numbered in parallel and then shifted by the sizes of the blocks before them, so
-    only one row per block passes through a single task. The frame is read twice.
+    only one row per block passes through a single task. Each keyword adds a count or sum over the
+    whole group in the same pass. The frame is read twice.
     """
-    keys = [*by, block]
+    keys, group = [*by, block], Window.partitionBy(*by)
     # Unlike plain columns, structs are equal when they hold the same nulls.
     block_key = F.struct(*keys).alias("_block")
-    reach = F.sum("count").over(Window.partitionBy(*by).orderBy(F.asc_nulls_last(block)))
-    shifts = rows.groupBy(*keys).count().select(block_key, (reach - F.col("count")).alias("_shift"))
+    before = F.sum("_size").over(group.orderBy(F.asc_nulls_last(block))) - F.col("_size")
+    whole = {name: F.sum(name).over(group) for name in totals}
+    blocks = rows.groupBy(*keys).agg(F.count("*").alias("_size"), *named(totals))
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return (
         rows.select("*", block_key, rank.alias("_rank"))
-        .join(shifts, "_block")
-        .select(*rows.columns, (F.col("_shift") + F.col("_rank")).alias("position"))
+        .join(blocks.select(block_key, before.alias("_shift"), *named(whole)), "_block")
+        .select(*rows.columns, *totals, (F.col("_shift") + F.col("_rank")).alias("position"))
     )
 
 
-def number_rows(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
-    """Add each row's ``position`` in its group, for groups of any size."""
+def number_rows(
+    rows: DataFrame, order: Order, by: Sequence[str] = (), **totals: Column
+) -> DataFrame:
+    """Add each row's ``position`` in its group, and any ``totals``, for groups of any size."""
     ranges = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     # Range bounds come from a sample, so the rows are pinned before they are read twice.
     pinned = materialize(ranges.withColumns(places))
-    return number_by_block(pinned, "_range", ["_place"], by).drop(*places)
+    return number_by_block(pinned, "_range", ["_place"], by, **totals).drop(*places)

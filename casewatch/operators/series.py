@@ -16,7 +16,6 @@ from casewatch.functions.columns import named, or_zero, sums
 from casewatch.functions.dates import month_of, week_of
 from casewatch.functions.rates import growth_percent
 from casewatch.operators.ranking import number_by_block
-from casewatch.scratch import materialize
 
 _BUCKETS = {"date": F.col, "week": week_of, "month": month_of}
 _BUCKET_DAYS = {"date": 1, "week": 7}
@@ -54,7 +53,8 @@ def breakdown(records: DataFrame, date: str, category: str, measure: str) -> Dat
     ``position`` orders the result by month, then by count descending, then by category.
     """
     groups = records.groupBy(category, month_of(date).alias("month"))
-    counts = materialize(groups.agg(F.count("*").alias(measure)))
+    # The filter drops nothing. It makes both readers need the same aggregate, so it runs once.
+    counts = groups.agg(F.count("*").alias(measure)).where(F.col(measure) > 0)
     return number_by_block(counts, "month", [F.desc(measure), F.asc_nulls_last(category)])
 
 

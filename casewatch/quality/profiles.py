@@ -75,11 +75,10 @@ def value_counts(raw: DataFrame, names: Sequence[str] = COUNTED_FIELDS) -> DataF
         .agg(F.count("*").alias("occurrences"))
     )
     order = [F.desc("occurrences"), F.asc_nulls_last("value")]
-    numbered = number_rows(counts, order, ["column_name"])
     is_filled, occurrences = F.isnotnull("value"), F.col("occurrences")
-    filled = numbered.groupBy("column_name").agg(sum_if(is_filled, occurrences).alias("filled"))
+    numbered = number_rows(counts, order, ["column_name"], filled=sum_if(is_filled, occurrences))
     share = F.when(is_filled, percent(occurrences, "filled")).alias("filled_pct")
-    return numbered.join(filled, "column_name").select(*counts.columns, share, "position")
+    return numbered.select(*counts.columns, share, "position")
 
 
 def extract_preview(raw: DataFrame, count: int = 5) -> DataFrame:

@@ -64,6 +64,11 @@ def test_table_is_scanned_once(plan_of, name):
     assert plan_of(name).count("ReadSchema") == 1
 
 
+def test_a_breakdown_reuses_its_one_aggregate(configure, plan_of):
+    configure("spark.sql.adaptive.enabled", "false")
+    assert plan_of("monthly_by_state").count("ReadSchema") == 1
+
+
 def test_series_prune_columns_and_push_their_filter(plan_of):
     plan = plan_of("monthly_deaths")
     assert "ReadSchema: struct<notified_on:date,outcome:string>" in plan
