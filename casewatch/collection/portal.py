@@ -12,7 +12,6 @@ from casewatch.functions.columns import or_zero
 from casewatch.functions.web import anchor_targets
 from casewatch.operators.changes import with_previous
 from casewatch.operators.ranking import top_per_group
-from casewatch.scratch import materialize
 
 PORTAL_URL = "https://dados.example"
 

@@ -101,6 +101,7 @@ class Changes(Snapshot):
         super().__init__(spark, root, version)
         self._named_folder = work and f"write={version + 1}-{work}"
         self._written: list[OwnFolder] = []
+        self._touched: set[str] = set()
 
     def create(self, table: Table) -> None:
         """Create the table if it is absent."""
@@ -164,20 +165,27 @@ class Changes(Snapshot):
         return rows.withColumns(filled).selectExpr(*map(quoted, schema.names)).to(schema)
 
     def _write(self, table: Table, rows: DataFrame) -> DataFrame:
-        home, name = Folder(self._spark, self._root.child(table.name)), self._named_folder
+        home = Folder(self._spark, self._root.child(table.name))
+        name = None if table.name in self._touched else self._named_folder
+        self._touched.add(table.name)
         if not (name and home.has(f"{name}/_SUCCESS")):
-            is_free = name and not home.has(name)
-            own = OwnFolder(self._spark, home.path, name if is_free else "write=", not is_free)
-            self._written.append(own)
+            name = self._new_folder(home, name)
             if table.sort_by:
                 rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-            rows.write.partitionBy(*table.partition_by).parquet(own.path)
-            name = own.name
+            rows.write.partitionBy(*table.partition_by).parquet(home.child(name))
         parts = home.find(f"{name}/{'*/' * len(table.partition_by)}part-*")
         added = {part.path.removeprefix(f"{home.path}/"): part.size_bytes for part in parts}
         self.files[table.name] = self._sizes(table) | added
         return self._scan(table, added)
 
+    def _new_folder(self, home: Folder, wanted: str | None) -> str:
+        """The wanted name if it is free. What another run left half-written is not touched."""
+        if wanted and not home.has(wanted):
+            self._written.append(OwnFolder(self._spark, home.path, wanted, unique=False))
+        else:
+            self._written.append(OwnFolder(self._spark, home.path, "write="))
+        return self._written[-1].name
+
 
 class Store:
     """The tables kept at one location."""
@@ -209,8 +217,8 @@ class Store:
     def commit(self, work: str | None = None) -> Iterator[Changes]:
         """Publish all changes of a ``with`` block at its end, or none of them if it fails.
 
-        A job that writes each table once can name its ``work`` by a digest of its input. Its
-        folders then get that name, and a restart after a kill takes over the finished ones.
+        A job can name its ``work`` by a digest of its input. Its first folder in each table then
+        gets that name, and a restart after a kill takes over the finished ones.
         """
         changes = Changes(self.spark, self.root, self.version(), work)
         try:
