@@ -17,7 +17,8 @@ _BLOCKS = frozenset(
 _CONTAINERS = frozenset("article center div main section td".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE = frozenset(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer label menu nav object select svg template "
+    "video".split()
 )
 
 # The open elements that a start tag ends, because their own end tags are optional.

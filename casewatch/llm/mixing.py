@@ -147,7 +147,7 @@ def _tokens_before(by: list[str], *order: Column | str) -> Column:
 
 
 def _least_exponent(holds: Callable[[float], bool]) -> float:
-    """Where a condition that stays true as the exponent rises begins to hold; 1 if it never does."""
+    """Where a condition that stays true as the exponent rises begins to hold, or else 1."""
     low, high = 0.0, 0.0 if holds(0.0) else 1.0
     while high - low > 1e-12:
         middle = (low + high) / 2

@@ -1,9 +1,9 @@
 WITH RECURSIVE word_lists AS (
     SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents
 ), ngrams AS MATERIALIZED (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))])
-            AS ngram
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))
+    ]) AS ngram
     FROM word_lists WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(*) AS size FROM ngrams GROUP BY doc_id
