@@ -18,6 +18,9 @@ from casewatch.shipping import ship_package
 # Work arrays are many times the size of their text, and are quickest while they fit the caches.
 SLICE_BYTES = 1024 * 1024
 
+# Spark's own batches reach 64 MB, and the JVM and the worker each hold several copies of one.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 1024 * 1024
+
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
 
@@ -25,7 +28,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns in the order of ``schema``."""
-    ship_package(rows.sparkSession)
+    _prepare_session(rows.sparkSession)
     fields = _arrow_schema(schema)
     return rows.mapInArrow(lambda batches: (_batch(c, fields) for c in work(batches)), schema)
 
@@ -52,7 +55,7 @@ def text_function(
     spark: SparkSession, work: Callable[[pa.Array], Columns], schema: str
 ) -> Callable[[Column], Column]:
     """A column function that gives a struct per text, so that other columns stay in the JVM."""
-    ship_package(spark)
+    _prepare_session(spark)
     fields = _arrow_schema(schema)
 
     def apply(texts: pa.Array) -> pa.Array:
@@ -71,7 +74,7 @@ def map_groups(
     The partition count is stated, because Spark would merge partitions by their bytes, and these
     are small for the work they hold.
     """
-    ship_package(rows.sparkSession)
+    _prepare_session(rows.sparkSession)
     fields = _arrow_schema(schema)
     return (
         rows.repartition(shuffle_partitions(rows), *keys)
@@ -96,6 +99,13 @@ def text_slices(
             yield batch.slice(start, end - start)
 
 
+def _prepare_session(spark: SparkSession) -> None:
+    """Send the code to the executors, and choose a batch size unless the user has."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
