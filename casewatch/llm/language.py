@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from casewatch.llm.arrays import GOLDEN, offsets_of, raw_bytes, run_sums
 from casewatch.llm.tables import id_and_text, whole_text
 from casewatch.llm.tasks import Columns, map_texts
-from casewatch.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
 
@@ -125,29 +124,28 @@ def _predict(batch: pa.RecordBatch, model: LanguageModel) -> Columns:
 def _draw_sample(
     labelled: DataFrame, chars: int, rows_per_language: int, max_languages: int, seed: int
 ) -> dict[str, list[str]]:
-    """Find each language's last lot from narrow rows, so that only the drawn texts are moved."""
+    """A text's lot is its hash, from 0 to 1.
+
+    A language's number of texts tells how low the lowest lots lie, so only a few more texts than
+    are drawn leave their tasks.
+    """
     usable = (
         labelled.select(F.col("lang").cast("string"), whole_text())
         .where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-        .withColumn("lot", F.xxhash64("text", F.lit(seed)))
-    )
-    lots = usable.select("lang", "lot", F.length("text").alias("chars")).distinct()
-    reach = F.sum("chars").over(Window.partitionBy("lang").orderBy("lot"))
-    leading = (
-        top_per_group(lots, ["lang"], ["lot"], rows_per_language)
-        .select("lang", F.struct("lot", (reach - F.col("chars")).alias("before")).alias("entry"))
-        .groupBy("lang")
-        .agg(F.collect_list("entry"))
-        .take(max_languages + 1)
+        .withColumn("lot", F.xxhash64("text", F.lit(seed)) / 2.0**64 + 0.5)
     )
-    if len(leading) > max_languages:
+    sizes = dict(usable.groupBy("lang").agg(F.approx_count_distinct("lot")).take(max_languages + 1))
+    if len(sizes) > max_languages:
         raise ValueError(f"lang has more than {max_languages} distinct values")
-    sample = {language: [] for language, _ in leading}
-    if leading:
-        share = chars / len(leading)
-        last_lots = [max(lot for lot, before in lots if before < share) for _, lots in leading]
-        last_lot = F.map_from_arrays(F.lit(list(sample)), F.lit(last_lots))[F.col("lang")]
-        drawn = usable.where(F.col("lot") <= last_lot).select("lot", "lang", "text").distinct()
+    sample = {language: [] for language in sizes}
+    if sizes:
+        limits = [(1.5 * rows_per_language + 30) / size for size in sizes.values()]
+        limit = F.map_from_arrays(F.lit(list(sizes)), F.lit(limits))[F.col("lang")]
+        in_order, length = Window.partitionBy("lang").orderBy("lot", "text"), F.length("text")
+        has_room = F.sum(length).over(in_order) - length < chars / len(sizes)
+        is_drawn = has_room & (F.row_number().over(in_order) <= rows_per_language)
+        lowest = usable.where(F.col("lot") <= limit).distinct().withColumn("is_drawn", is_drawn)
+        drawn = lowest.where("is_drawn").select("lot", "lang", "text")
         for _, language, text in sorted(drawn.collect()):
             sample[language].append(text)
     return sample
