@@ -9,7 +9,7 @@ no keys. However common an n-gram is, it reaches its shard once per block.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from enum import IntEnum
 from functools import partial
 
@@ -41,6 +41,9 @@ _BLOCK_SCHEMA = (
 _QUESTION_SCHEMA = "shard int, block bigint, role int, keys binary, counts binary"
 _ANSWER_SCHEMA = "block bigint, shard int, counts binary, retained_counts binary, n_types bigint"
 
+# An increasing id holds the number of its task above these many bits.
+_ROW_BITS = 33
+
 # Stand-ins for the hashes of the marks before and after a text, which no word can spell.
 _BEGIN, _END = np.uint64(1), np.uint64(2)
 
@@ -85,6 +88,11 @@ def token_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
+def map_blocks(rows: DataFrame, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+    """Apply ``work`` to the rows of each block. Blocks that one task made share a task again."""
+    return map_groups(rows, ["block"], work, schema, turn=F.shiftright("block", _ROW_BITS))
+
+
 def count_ngrams(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
     """For each block and shard, the training counts of the block's distinct n-grams by hash.
 
@@ -93,7 +101,7 @@ def count_ngrams(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
     """
     ask = partial(_ask, order=order, n_shards=n_shards)
     questions = map_batches(blocks, ask, _QUESTION_SCHEMA)
-    answers = map_groups(questions, ["shard"], _answer, _ANSWER_SCHEMA)
+    answers = map_groups(questions, ["shard"], _answer, _ANSWER_SCHEMA, turn=F.col("shard"))
     return answers.withColumn("order", F.lit(order))
 
 

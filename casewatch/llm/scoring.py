@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from casewatch.functions.columns import or_zero, sum_if
 from casewatch.llm.arrays import run_sums
-from casewatch.llm.ngram_counts import Block, Role, count_ngrams, counts_per_token, token_blocks
+from casewatch.llm.ngram_counts import (
+    Block,
+    Role,
+    count_ngrams,
+    counts_per_token,
+    map_blocks,
+    token_blocks,
+)
 from casewatch.llm.tables import id_and_text, saved, staging
 from casewatch.llm.tasks import Columns, map_groups
 
@@ -85,7 +92,7 @@ def score_texts(
         deleted = rows.where(f"role = {Role.DELETED} OR length(retained_counts) > 0")
         weights = _learn_weights(deleted.drop("counts"), order, retained, n_types)
         score = partial(_score, weights=weights, training=training, n_types=n_types)
-        scores = saved(map_groups(rows.drop("retained_counts"), ["block"], score, _SCORE_SCHEMA))
+        scores = saved(map_blocks(rows.drop("retained_counts"), score, _SCORE_SCHEMA))
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
     return ScoredCorpus(scores.withColumn("perplexity", perplexity), weights)
 
@@ -117,7 +124,7 @@ def _learn_weights(deleted: DataFrame, order: int, retained: Totals, n_types: in
     """A bucket without held-out tokens borrows from the nearest one with as long a context."""
     tally = partial(_tally, order=order, retained=retained)
     tallies = (
-        map_groups(deleted, ["block"], tally, "bucket bigint, levels bigint, tokens bigint")
+        map_blocks(deleted, tally, "bucket bigint, levels bigint, tokens bigint")
         .groupBy("bucket", "levels")
         .agg(F.sum("tokens").alias("tokens"))
     )

@@ -69,7 +69,8 @@ def top_k_search(
     visitors = queries.select("*", F.lit(True), own(n_query_blocks), every(n_blocks))
     hosts = vectors.select("*", F.lit(False), every(n_query_blocks), own(n_blocks))
     work = partial(_search_block, k=k, exclude_self=exclude_self)
-    hits = map_groups(visitors.union(hosts).toDF(*names), names[-2:], work, _HIT_SCHEMA)
+    turn = F.col("query_block").cast("bigint") * n_blocks + F.col("block")
+    hits = map_groups(visitors.union(hosts).toDF(*names), names[-2:], work, _HIT_SCHEMA, turn)
     return top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k).select(
         "query_id", F.col("position").cast("int").alias("rank"), "vec_id", "score"
     )

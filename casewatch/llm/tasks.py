@@ -67,27 +67,30 @@ def text_function(
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[pa.Table], Columns],
+    schema: str,
+    turn: Column | None = None,
 ) -> DataFrame:
     """Apply ``work`` to each group, whose size the caller must have bounded.
 
-    The partition count is stated, because Spark would merge partitions by their bytes, and these
-    are small for the work they hold.
+    Groups go to tasks by a hash of their keys, which gives some tasks several times their share.
+    If the keys have a gapless numbering, pass it as ``turn`` to deal them out evenly. The number of
+    tasks is stated, because Spark would merge them by their bytes, which are few for the work.
     """
     _prepare_session(rows.sparkSession)
     fields = _arrow_schema(schema)
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = F.pmod(F.hash(*keys) if turn is None else turn, F.lit(n_tasks)).cast("int")
     return (
-        rows.repartition(shuffle_partitions(rows), *keys)
-        .groupBy(*keys)
+        rows.withColumn("task", task)
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", *keys)
         .applyInArrow(lambda group: pa.table(_batch(work(group), fields)), schema)
     )
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def text_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
