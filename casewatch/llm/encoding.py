@@ -63,6 +63,7 @@ class JsonEncoder:
         self.longest_special = max((len(token.content) for token in added), default=0)
         by_word = _words_are_independent(self._tokenizer)
         self._memo = WordMemo(self._encode_words) if by_word else None
+        self._token_bytes = _bytes_by_token(self._tokenizer) if by_word else None
 
     def locate(self, text: str) -> Located:
         """Encode one text with offsets."""
@@ -82,10 +83,19 @@ class JsonEncoder:
         return ids, offsets_of(sizes)[np.searchsorted(cuts, bounds)]
 
     def _encode_words(self, words: pa.Array) -> Encoded:
+        """Tracking each token's word is slow, and needless where its length tells the same."""
+        texts, starts = words.view(pa.large_string()), range(0, len(words), _WORDS_PER_CALL)
+        groups = (texts[start : start + _WORDS_PER_CALL].to_pylist() for start in starts)
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        if self._token_bytes is not None:
+            encode = self._tokenizer.encode_batch_fast
+            lists = (encode([group], **options)[0].ids for group in groups)
+            ids = np.fromiter(chain.from_iterable(lists), np.uint32)
+            token_starts = offsets_of(self._token_bytes[ids])
+            return ids, np.diff(np.searchsorted(token_starts, raw_bytes(words)[1]))
         ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            group = words[start : start + _WORDS_PER_CALL].view(pa.large_string()).to_pylist()
-            tokens = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
+        for group in groups:
+            tokens = self._tokenizer.encode(group, **options)
             ids.append(np.array(tokens.ids, np.uint32))
             sizes.append(np.bincount(np.array(tokens.word_ids, np.int64), minlength=len(group)))
         return np.concatenate(ids), np.concatenate(sizes)
@@ -137,6 +147,22 @@ def _words_are_independent(tokenizer) -> bool:
     )
 
 
+def _bytes_by_token(tokenizer) -> np.ndarray | None:
+    """The length of each token of a byte-level tokenizer, if tokens spell their text exactly."""
+    vocabulary = tokenizer.get_vocab()
+    affixes = ("continuing_subword_prefix", "end_of_word_suffix")
+    alphabet = getattr(tokenizer.pre_tokenizer, "alphabet", None)
+    if tokenizer.normalizer is not None or not alphabet or set(alphabet()) - vocabulary.keys():
+        return None
+    if any(getattr(tokenizer.model, affix, True) for affix in affixes):
+        return None
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    lengths[list(vocabulary.values())] = [*map(len, vocabulary)]
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        lengths[number] = len(token.content.encode())
+    return lengths
+
+
 def _steps(component, members: str) -> list[dict]:
     if component is None:
         return []
