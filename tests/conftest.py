@@ -36,6 +36,17 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def scratch(configure, monkeypatch, tmp_path):
+    """A shared folder that only this test uses.
+
+    Spark fixes the real setting when the session starts, so another name stands in for it.
+    """
+    monkeypatch.setattr("casewatch.scratch.SHARED_FOLDER_SETTING", "test.checkpoint.dir")
+    configure("test.checkpoint.dir", str(tmp_path / "scratch"))
+    return tmp_path / "scratch"
+
+
 @pytest.fixture(scope="session")
 def dirty_folder(tmp_path_factory):
     return write_dirty_tables(tmp_path_factory.mktemp("dirty"))

@@ -13,7 +13,6 @@ from casewatch.jobs import load
 from casewatch.jobs.merge import read_cases, replace_cases
 from casewatch.jobs.tables import CASES, LOAD_LOG, REJECTED_LINES
 from casewatch.jobs.update import update_case_database, update_from_portal
-from casewatch.scratch import shared_folder
 from casewatch.sources.datasets import SCHEMAS
 from casewatch.sources.extracts import Dialect
 from casewatch.sources.remote import download
@@ -99,9 +98,8 @@ def test_a_dialect_sets_the_encoding_and_the_date_format(tmp_path, store):
 
 
 @pytest.mark.parametrize("killed", [False, True])
-def test_a_load_that_stops_inside_a_piece_resumes(spark, folder, store, monkeypatch, killed):
-    scratch, root = (Path(urlparse(url).path) for url in (shared_folder(spark), store.root.path))
-    scratch_before = set(scratch.rglob("*"))
+def test_a_load_that_stops_inside_a_piece_resumes(folder, store, scratch, monkeypatch, killed):
+    root = Path(urlparse(store.root.path).path)
     load_extracts = load.load_extracts
 
     def fail_in_second_piece(extracts, changes):
@@ -116,11 +114,11 @@ def test_a_load_that_stops_inside_a_piece_resumes(spark, folder, store, monkeypa
         load.load_folder(str(folder), store, piece_bytes=1)
     assert loaded(store) == LOADED[:-1]
 
-    restarted = Store(spark, store.root.path)
+    restarted = Store(store.spark, store.root.path)
     assert load.load_folder(str(folder), restarted, piece_bytes=1).count() == 3
     assert loaded(restarted) == LOADED
     assert rows(restarted.read(LOAD_LOG).drop("store_version")) == AUDIT
-    assert set(scratch.rglob("*")) <= scratch_before
+    assert not scratch.exists()
     live = {root / name / file for name, own in restarted.snapshot().files.items() for file in own}
     assert set(root.rglob("*.parquet")) == live
 

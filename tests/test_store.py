@@ -82,13 +82,10 @@ def test_replacing_keys_rewrites_only_their_files(spark, store):
     assert set(rows(rewritten, "tens")) == {(1,)}
 
 
-def test_lineage_is_cut_in_the_configured_folder(spark, configure, monkeypatch, tmp_path):
-    # Spark fixes the real setting when the session starts, so another name stands in for it.
-    monkeypatch.setattr("casewatch.scratch.SHARED_FOLDER_SETTING", "test.checkpoint.dir")
-    configure("test.checkpoint.dir", str(tmp_path))
+def test_lineage_is_cut_in_the_configured_folder(spark, scratch):
     assert materialize(spark.range(3)).count() == as_table(spark.range(3)).count() == 3
-    assert list(tmp_path.glob("*/rdd-*/part-*"))
-    assert list(tmp_path.glob("table-*/*.parquet"))
+    assert list(scratch.glob("*/rdd-*/part-*"))
+    assert list(scratch.glob("table-*/*.parquet"))
 
 
 def test_a_cluster_must_name_its_shared_folder():
