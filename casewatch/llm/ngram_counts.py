@@ -3,7 +3,11 @@
 Texts are tokenised once into *blocks* of about a million tokens. For one order at a time, each
 block sends its distinct n-gram hashes, with their counts, to the *shards* that own those hash
 ranges. A shard adds the counts up and answers each block in the order it asked, so answers need
-no keys. However common an n-gram is, it reaches its shard once per block.
+no keys.
+
+Every block asks for the commonest n-grams, so the blocks that one task hears from are limited to a
+*cohort*. Where there are several cohorts, *relays* add up each one's questions and ask the shards
+in its place, as in a tree aggregate. An n-gram then reaches its shard once per cohort and role.
 """
 
 from __future__ import annotations
@@ -93,15 +97,15 @@ def map_blocks(rows: DataFrame, work: Callable[[pa.Table], Columns], schema: str
     return map_groups(rows, ["block"], work, schema, turn=F.shiftright("block", _ROW_BITS))
 
 
-def count_ngrams(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
+def count_ngrams(blocks: DataFrame, order: int, n_shards: int, n_cohorts: int) -> DataFrame:
     """For each block and shard, the training counts of the block's distinct n-grams by hash.
 
-    Deleted blocks also get the ``retained_counts``. The sum of ``n_types`` over all rows is the
-    number of distinct n-grams in training.
+    There are ``n_shards`` shards per cohort. Deleted blocks also get the ``retained_counts``. The
+    sum of ``n_types`` over all rows is the number of distinct n-grams in training.
     """
     ask = partial(_ask, order=order, n_shards=n_shards)
     questions = map_batches(blocks, ask, _QUESTION_SCHEMA)
-    answers = map_groups(questions, ["shard"], _answer, _ANSWER_SCHEMA, turn=F.col("shard"))
+    answers = _relayed(questions, n_shards, n_cohorts) if n_cohorts > 1 else _answered(questions)
     return answers.withColumn("order", F.lit(order))
 
 
@@ -115,6 +119,21 @@ def counts_per_token(rows: pa.Table, orders: int, column: str) -> tuple[Block, l
     return block, counts
 
 
+def _answered(questions: DataFrame) -> DataFrame:
+    return map_groups(questions, ["shard"], _answer, _ANSWER_SCHEMA, turn=F.col("shard"))
+
+
+def _relayed(questions: DataFrame, n_shards: int, n_cohorts: int) -> DataFrame:
+    """The same answers by way of one relay per role, cohort and hash range."""
+    cohort, relay = F.pmod(F.xxhash64("block"), F.lit(n_cohorts)), F.col("relay")
+    number = (F.col("role") * n_cohorts + cohort) * n_shards + F.col("shard")
+    asked = questions.withColumn("relay", number)
+    combine = partial(_combine, n_shards=n_shards * n_cohorts)
+    replies = _answered(map_groups(asked, ["relay"], combine, _QUESTION_SCHEMA, turn=relay))
+    both = asked.unionByName(replies.withColumnRenamed("block", "relay"), allowMissingColumns=True)
+    return map_groups(both, ["relay"], _pass_on, _ANSWER_SCHEMA, turn=relay)
+
+
 def _ranks(keys: np.ndarray) -> np.ndarray:
     """Each key's place among the distinct keys."""
     order, ranks = np.argsort(keys), np.empty(len(keys), np.int32)
@@ -155,11 +174,25 @@ def _block(role: int, parts: list[pa.RecordBatch]) -> Columns:
 def _ask(batches: Iterator[pa.RecordBatch], order: int, n_shards: int) -> Iterator[Columns]:
     for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
         keys, counts = np.unique(Block(row).keys(order), return_counts=True)
-        shards = ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int32)
-        firsts = np.flatnonzero(run_starts(shards))
-        offsets, each = np.append(firsts, len(keys)), np.zeros_like(firsts)
-        asker = row["block"].take(each), row["role"].take(each)
-        yield [shards[firsts], *asker, packed(keys, offsets), packed_counts(counts, offsets)]
+        yield _questions(row["block"][0], row["role"][0], keys, counts, n_shards)
+
+
+def _combine(questions: pa.Table, n_shards: int) -> Columns:
+    keys, ranks = np.unique(unpacked(questions["keys"], np.uint64)[0], return_inverse=True)
+    counts = np.zeros(len(keys), np.int64)
+    np.add.at(counts, ranks, unpacked_counts(questions["counts"]))
+    return _questions(questions["relay"][0], questions["role"][0], keys, counts, n_shards)
+
+
+def _questions(
+    asker: pa.Scalar, role: pa.Scalar, keys: np.ndarray, counts: np.ndarray, n_shards: int
+) -> Columns:
+    """Sorted, distinct keys and their counts, in one row for each shard that owns some."""
+    shards = ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int32)
+    firsts = np.flatnonzero(run_starts(shards))
+    offsets = np.append(firsts, len(keys))
+    sender = pa.repeat(asker, len(firsts)), pa.repeat(role, len(firsts))
+    return [shards[firsts], *sender, packed(keys, offsets), packed_counts(counts, offsets)]
 
 
 def _answer(questions: pa.Table) -> Columns:
@@ -177,3 +210,19 @@ def _answer(questions: pa.Table) -> Columns:
     np.subtract.at(totals, ranks[deleted], counts[deleted])
     retained = packed_counts(totals[ranks[deleted]], offsets_of(sizes * (roles == Role.DELETED)))
     return [single(questions["block"]), single(questions["shard"]), answers, retained, n_types]
+
+
+def _pass_on(rows: pa.Table) -> Columns:
+    """Answer the questions that a relay was asked, from the replies that it got."""
+    questions = rows.filter(pc.is_valid(rows["block"]))
+    replies = rows.filter(pc.is_null(rows["block"])).sort_by("shard")
+    keys, offsets = unpacked(questions["keys"], np.uint64)
+    ranks = _ranks(keys)
+
+    def dealt_out(column: str) -> pa.Array:
+        counts = unpacked_counts(replies[column])
+        return packed_counts(counts[ranks], offsets) if len(counts) else packed(counts, 0 * offsets)
+
+    n_types = pc.sum(replies["n_types"]).as_py() * (np.arange(len(questions)) == 0)
+    asker = single(questions["block"]), single(questions["shard"])
+    return [*asker, dealt_out("counts"), dealt_out("retained_counts"), n_types]

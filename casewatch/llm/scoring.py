@@ -46,6 +46,7 @@ class Totals(NamedTuple):
 
     texts: int
     tokens: int
+    blocks: int
 
 
 class ScoredCorpus(NamedTuple):
@@ -62,6 +63,7 @@ def score_texts(
     deleted_one_in: int = 10,
     block_bytes: int = 5 * 1024 * 1024,
     shard_tokens: int = 1_500_000,
+    cohort_blocks: int = 16_384,
 ) -> ScoredCorpus:
     """Train on all the rows for which ``is_training`` is true, and score every row.
 
@@ -71,8 +73,8 @@ def score_texts(
 
     A null or empty text is just the end token. A null ``is_training`` is false; without any
     training row, both scores are 0. Repeated rows are each counted and scored, equal texts score
-    alike, other columns are ignored, and an empty table gives no rows. ``block_bytes`` and
-    ``shard_tokens`` bound the memory of a task and do not change the result.
+    alike, other columns are ignored, and an empty table gives no rows. ``block_bytes``,
+    ``shard_tokens`` and ``cohort_blocks`` bound the memory of a task and do not change the result.
     """
     if not 1 <= order <= _MAX_ORDER:
         raise ValueError(f"order must lie between 1 and {_MAX_ORDER}")
@@ -83,9 +85,10 @@ def score_texts(
     with staging() as hold:
         blocks = hold(token_blocks(texts, block_bytes))
         retained, training, everything = _totals(blocks)
-        n_shards = everything.tokens // shard_tokens + 1
+        n_cohorts = everything.blocks // cohort_blocks + 1
+        n_shards = everything.tokens // (n_cohorts * shard_tokens) + 1
         # The highest order has the largest shuffle, so it runs while the least is stored.
-        answers = [hold(count_ngrams(blocks, n, n_shards)) for n in range(order, 0, -1)]
+        answers = [hold(count_ngrams(blocks, n, n_shards, n_cohorts)) for n in range(order, 0, -1)]
         (n_types,) = answers[-1].select(or_zero(F.sum("n_types"))).first()
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers, blocks)
 
@@ -113,10 +116,8 @@ def maximise_likelihood(estimates: np.ndarray, tallies: np.ndarray) -> np.ndarra
 
 def _totals(blocks: DataFrame) -> list[Totals]:
     """The totals of the retained texts, of the training texts and of all texts."""
-    sums = [
-        F.array(*(sum_if(F.col("role") <= int(last), F.col(n)) for n in ("n_texts", "n_tokens")))
-        for last in Role
-    ]
+    sizes = F.col("n_texts"), F.col("n_tokens"), F.lit(1)
+    sums = [F.array(*(sum_if(F.col("role") <= int(last), n) for n in sizes)) for last in Role]
     return [Totals(*pair) for pair in blocks.select(*sums).first()]
 
 

@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from casewatch.llm import ngram_counts
 from casewatch.llm.scoring import maximise_likelihood, score_texts
+from casewatch.llm.tables import id_and_text, saved
 from tests.builders import rows
 from tests.llm.corpus import by_id, documents, prose, split_words, text, with_clashing_columns
 
@@ -114,6 +116,28 @@ def test_blocks_and_shards_do_not_change_the_result(table, scored):
     assert rows(again.scores) == rows(scored.scores)
 
 
+def test_relays_do_not_change_the_result(table, scored):
+    sizes = {"block_bytes": 2000, "shard_tokens": 10_000, "cohort_blocks": 10}
+    again = score_texts(table, F.col("doc_id") < 1000, **sizes)
+    assert np.array_equal(again.weights, scored.weights)
+    assert rows(again.scores) == rows(scored.scores)
+
+
+def test_a_word_of_every_block_reaches_its_shard_once_per_cohort(spark, monkeypatch):
+    heard, answered = [], ngram_counts._answered
+
+    def listening(questions):
+        heard.extend(row.shard for row in questions.collect())
+        return answered(questions)
+
+    monkeypatch.setattr(ngram_counts, "_answered", listening)
+    texts = id_and_text(documents(spark, dict.fromkeys(range(100), "the")), F.lit(0).alias("role"))
+    blocks = saved(ngram_counts.token_blocks(texts, block_bytes=1))
+    ngram_counts.count_ngrams(blocks, order=1, n_shards=2, n_cohorts=5)
+    assert blocks.count() == 100
+    assert max(Counter(heard).values()) == 5
+
+
 def test_expectation_maximisation_recovers_a_known_mixture():
     components = np.array([[0.7, 0.1], [0.2, 0.2], [0.1, 0.7]])
     weights = maximise_likelihood(components, 10**6 * components @ [0.3, 0.7])
