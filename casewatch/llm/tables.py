@@ -8,7 +8,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.folders import literal_path
+from casewatch.folders import OwnFolder, literal_path
 from casewatch.scratch import work_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -28,6 +28,20 @@ def saved(rows: DataFrame) -> DataFrame:
     return _write(rows, work_folder(rows.sparkSession, "table").path)
 
 
+def saved_in_turn() -> Hold:
+    """A function like ``saved`` that removes its previous table once the next one is written."""
+    folders: list[OwnFolder] = []
+
+    def save(rows: DataFrame) -> DataFrame:
+        folders.append(work_folder(rows.sparkSession, "table"))
+        written = _write(rows, folders[-1].path)
+        while len(folders) > 1:
+            folders.pop(0).remove()
+        return written
+
+    return save
+
+
 @contextmanager
 def staging() -> Iterator[Hold]:
     """A function like ``saved``, whose tables are removed at the end of the ``with`` block."""
