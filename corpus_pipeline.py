@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
 
 Every stage takes all that the one before kept. Each result is written as Parquet to the shared
-folder and read again, so a lost executor costs only its tasks of the running stage.
+folder and read again, so a lost executor costs only its tasks of the running stage. It is removed
+once the next is written, so no more than two such copies of the corpus exist at a time.
 
 All stages but the last return the columns they were given, extra ones too. An empty table stays
 empty, and texts of any length are handled whole.
@@ -11,6 +12,7 @@ empty, and texts of any length are handled whole.
 
 from __future__ import annotations
 
+import logging
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +22,11 @@ from casewatch.functions.columns import quoted
 from casewatch.llm import jaccard, mixing, packing, passages, quality
 from casewatch.llm.encoding import tokenizer_path
 from casewatch.llm.queries import END_OF_DOCUMENT, TRAINING_TOKENIZER, read_table
-from casewatch.llm.tables import one_row_per_id, saved
+from casewatch.llm.tables import one_row_per_id, saved_in_turn
 from casewatch.session import build_session
 
+log = logging.getLogger("casewatch.corpus_pipeline")
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the current policy rejects, null and empty texts among it.
@@ -81,9 +85,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a data folder."""
-    rows = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        rows = saved(stage(spark, rows, sf_dir))
+    rows, save = read_table(spark, sf_dir, "documents"), saved_in_turn()
+    for name, stage in STAGES:
+        rows = save(stage(spark, rows, sf_dir))
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s gave %d rows", name, rows.count())
     return rows
 
 
@@ -93,4 +99,6 @@ def _like(docs: DataFrame, rows: DataFrame) -> DataFrame:
 
 if __name__ == "__main__":
     data_dir, output = sys.argv[1:]
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
     run(build_session(), data_dir).write.parquet(output)
