@@ -191,21 +191,24 @@ def _mark_cores(candidates: DataFrame, settings: JoinSettings, hold: Hold) -> Da
     """Set ``core`` in the groups of more than one block.
 
     The shortcut is exact around any centre, so one block's consensus serves for the whole group.
+    Every block gets its own copy of it, which spreads a huge group over many tasks.
     """
     crowds = hold(_crowds(candidates, settings))
-    members = candidates.select("anchor", "id", "ngrams")
-    voters = lookup_join(members, crowds, ["anchor"]).where(_own_part() == 0)
-    schema = "anchor bigint, centre array<bigint>"
-    centres = hold(map_groups(voters.select("anchor", "ngrams"), ["anchor"], _consensus, schema))
+    members = lookup_join(candidates, crowds, ["anchor"], "left").withColumn("part", _own_part())
+    voters = members.where("part = 0").select("anchor", "parts", "ngrams")
+    schema = "anchor bigint, parts bigint, centre array<bigint>"
+    centres = hold(map_groups(voters, ["anchor"], _consensus, schema))
+    every_part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part")
+    per_block = centres.select("anchor", every_part, "centre")
     shared = F.array_size(F.array_intersect("ngrams", "centre")).cast("bigint")
     either = F.col("n_ngrams") + F.array_size("centre") - F.col("shared")
     close = (1 + settings.least_share) / 2
     is_close = F.col("shared") * close.denominator >= either * close.numerator
     return hold(
-        candidates.join(centres.hint("merge"), "anchor", "left")
+        members.join(per_block.hint("merge"), ["anchor", "part"], "left")
         .withColumn("shared", shared)
         .withColumn("core", F.coalesce(is_close, F.lit(False)))
-        .drop("ngrams", "centre", "shared")
+        .drop("ngrams", "centre", "shared", "parts", "part")
     )
 
 
@@ -262,7 +265,8 @@ def _sign(batch: pa.RecordBatch, size: int, banding: Banding) -> Columns:
 
 def _consensus(voters: pa.Table) -> Columns:
     ngrams, votes = np.unique(unlisted(voters["ngrams"])[0], return_counts=True)
-    return [[voters["anchor"][0].as_py()], [ngrams[2 * votes > len(voters)]]]
+    anchor, parts = (voters[name][0].as_py() for name in ("anchor", "parts"))
+    return [[anchor], [parts], [ngrams[2 * votes > len(voters)]]]
 
 
 def _links(tile: pa.Table, least_share: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
