@@ -1,6 +1,7 @@
 WITH dated AS (
     SELECT care_code, notified_on FROM first_rows
     WHERE care_code IS NOT NULL AND notified_on IS NOT NULL
+        AND (published_at IS NULL OR notified_on <= published_at)
 ),
 country AS (SELECT notified_on AS date, count(*) AS cases FROM dated GROUP BY ALL),
 gaps AS (

@@ -64,9 +64,12 @@ def reporting_gaps(raw: DataFrame, min_expected: float = 7, as_of: date | None =
     What is due is its overall share of the country's cases in that spell, so a quiet season
     raises no flag. By chance alone, no case in place of seven happens once in a thousand times.
     A gap is ``ongoing`` if it lasts until the country's latest notification up to ``as_of``.
+    A case dated after its own file was published has a mistyped date, and takes no part.
     """
     code = "municipality_code"
-    cases = first_rows(raw, "care_code", "notified_on").withColumnRenamed("care_code", code)
+    mistyped = (F.col("notified_on") > F.col("published_at")).eqNullSafe(True)
+    dated = first_rows(raw, "care_code", "notified_on", "published_at").where(~mistyped)
+    cases = dated.select(F.col("care_code").alias(code), "notified_on")
     if as_of:
         cases = cases.where(F.col("notified_on") <= as_of)
     daily = materialize(case_counts(cases.dropna(), "date", [code]))

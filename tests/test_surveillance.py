@@ -140,7 +140,9 @@ def test_silence_is_flagged_only_while_other_places_report(spark):
     days = {1: everywhere, 2: everywhere[:20] + everywhere[70:150], 3: [0]}
     records = [{"co_mun_not": code, "dt_notific": day(n)} for code in days for n in days[code]]
     due = pytest.approx(50 * 100 / 301)
-    assert rows(reporting_gaps(raw_rows(spark, [*records, {}]))) == [
+    mistyped = {"co_mun_not": 1, "dt_notific": "2052-01-07"}
+    records = [record | {"published_at": None} for record in records]
+    assert rows(reporting_gaps(raw_rows(spark, [*records, mistyped, {}]))) == [
         (2, day(20), day(69), False, due),
         (2, day(350), day(399), True, due),
     ]
