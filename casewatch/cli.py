@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from casewatch.codebook import CASE_COLUMNS
 from casewatch.jobs import merge, standardise, tables
 from casewatch.jobs.backfill import backfill_details
 from casewatch.jobs.load import load_folder
@@ -180,7 +181,7 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Write the Markdown report on the case table, with the latest stored news search."""
     no_news = empty_frame(spark, SCHEMAS["news_responses"])
     responses = spark.read.parquet(arguments.news) if arguments.news else no_news
-    surveillance_report(read_cases(Store(spark, arguments.store)), responses, arguments.reports)
+    surveillance_report(_cases(spark, arguments), responses, arguments.reports)
 
 
 def _show(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -190,7 +191,7 @@ def _show(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a Spark SQL query in which the case table is called "cases"."""
-    return query_cases(read_cases(Store(spark, arguments.store)), arguments.text)
+    return query_cases(_cases(spark, arguments), arguments.text)
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -198,6 +199,11 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return QUERIES[arguments.name](spark, arguments.data_dir)
 
 
+def _cases(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    store = Store(spark, arguments.store)
+    return LATEST_CASES.read(store).select(*CASE_COLUMNS) if arguments.latest else read_cases(store)
+
+
 def _run_stream(writer: DataStreamWriter, arguments: argparse.Namespace) -> None:
     if arguments.every:
         writer.trigger(processingTime=arguments.every).start().awaitTermination()
@@ -229,6 +235,7 @@ _ARGUMENTS = {
     "--page": {"action": "append", "required": True, "help": "the url of an index page"},
     "--base-url": {"required": True, "help": "what relative links are appended to"},
     "--news": {"help": "a Parquet table of stored news searches"},
+    "--latest": {"action": "store_true", "help": 'use the cases that "follow latest-cases" keeps'},
     "--encoding": {"default": ENCODING},
     "--multiline": {"action": "store_true", "help": "let quoted fields span lines"},
     "--day-first": {"action": "store_true", "help": "also read dates written as dd/MM/yyyy"},
@@ -257,9 +264,9 @@ _COMMANDS = {
     "fields": (_fields, "raw", "block", *_RESULT),
     "publish": (_publish, "raw", "register", "release"),
     "profile": (_profile, "aspect", "folder", *_DIALECT, *_RESULT),
-    "report": (_report, "store", "reports", "--news"),
+    "report": (_report, "store", "reports", "--news", "--latest"),
     "show": (_show, "table", "store", *_RESULT),
-    "sql": (_sql, "store", "text", *_RESULT),
+    "sql": (_sql, "store", "text", "--latest", *_RESULT),
     "query": (_query, "name", "data_dir", *_RESULT),
 }
 

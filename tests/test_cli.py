@@ -56,6 +56,16 @@ def test_a_staged_folder_can_feed_a_stream(spark, tmp_path):
     assert rows(spark.read.parquet(output)) == [(day(0), None, 1, 1, 0)]
 
 
+def test_questions_can_be_put_to_the_latest_versions_from_a_stream(spark, tmp_path):
+    feed, store, output = (tmp_path / name for name in ("feed", "store", "out"))
+    versions = numbered({"nu_notific": 1, "cs_sexo": sex} for sex in "MF")
+    feed.mkdir()
+    pq.write_table(table(RAW_SCHEMA, versions), feed / "a.parquet")
+    main(["follow", "latest-cases", str(feed), str(store)])
+    main(["sql", str(store), "SELECT case_id, sex FROM cases", "--latest", "--output", str(output)])
+    assert rows(spark.read.parquet(str(output))) == [(1, "Feminino")]
+
+
 def test_commands_reshape_and_drop_tables(spark, tmp_path, dirty_folder, capsys):
     raw, store = f"{dirty_folder}/notifications.parquet", str(tmp_path / "store")
     main(["correct", raw, store])
