@@ -1,6 +1,8 @@
 """Finding and removing passages that repeat across documents, also with small edits.
 
 1. *Seeds* are word k-mers, thinned by winnowing so that both copies of a passage keep the same.
+   Dense edits leave none of those whole, so *short seeds* are taken at every place too. The longer
+   ones still tell the source where all short ones are stock phrases.
 2. Every seed is joined to its first occurrence in the corpus. A passage that a million documents
    share thus gives a million matches, not all their pairs.
 3. The matches of a document with one source are chained, with a cost for gaps.
@@ -25,11 +27,23 @@ from pyspark.sql import functions as F
 from casewatch.functions.columns import quoted
 from casewatch.llm.arrays import in_ranges, listed, unlisted, unnested, window_sums
 from casewatch.llm.chaining import Match, align_chain, chain_matches
-from casewatch.llm.seeds import SEED_SCHEMA, Anchors, anchors_by_document, minimisers, seeds_at
+from casewatch.llm.seeds import (
+    SEED_SCHEMA,
+    Anchors,
+    anchors_by_document,
+    merged_matches,
+    minimisers,
+    seeds_at,
+    supported_matches,
+)
+from casewatch.llm.short_seeds import short_anchors
 from casewatch.llm.tables import id_and_text, one_row_per_id, saved, staging
 from casewatch.llm.tasks import Columns, map_each, map_texts
 from casewatch.llm.words import Words, window_hashes
 
+_MATCH_FIELDS = ("source_id", "start", "end", "source_start", "source_end")
+_MATCH = ", ".join(f"{name} bigint" for name in _MATCH_FIELDS)
+_SHORT_SCHEMA = f"doc_id bigint, short_matches array<struct<{_MATCH}>>"
 _CHAIN = "source_id bigint, window_start int, window_words int, matches array<int>"
 _PASSAGE = (
     "source_id bigint, start_word int, end_word int, source_start_word int, source_end_word int, "
@@ -67,6 +81,12 @@ class PassageSettings:
         """How far alignment looks beyond a chain: enough for one seed to grow into a passage."""
         return 2 * self.min_words
 
+    @property
+    def short_seed_words(self) -> int:
+        """So many words in a row are unchanged in every passage, however its edits are spread."""
+        sizes = range(self.min_words, self.min_words + self.words_per_edit)
+        return max(min(size // (size // self.words_per_edit + 1) for size in sizes), 1)
+
 
 def repeated_passages(
     documents: DataFrame, settings: PassageSettings = PassageSettings()
@@ -113,13 +133,18 @@ def remove_repeated_passages(
 
 
 def _find_passages(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    seed, chain, align, merge = (
-        partial(step, settings=settings) for step in (_seed, _chain, _align, _merge_long_seeds)
-    )
+    steps = _match_short_seeds, _seed, _chain, _align, _merge_long_seeds
+    match, seed, chain, align, merge = (partial(step, settings=settings) for step in steps)
     with staging() as hold:
+        with staging() as hold_briefly:
+            anchors = short_anchors(texts, settings.short_seed_words, hold_briefly)
+            short = hold(map_each(anchors, match, _SHORT_SCHEMA).where("size(short_matches) > 0"))
         with staging() as hold_briefly:
             seeds = hold_briefly(map_texts(texts, seed, SEED_SCHEMA))
-            leads = hold(map_each(anchors_by_document(seeds, hold_briefly), chain, _LEAD_SCHEMA))
+            anchors = anchors_by_document(seeds, hold_briefly)
+            lists = {name: F.coalesce(name, F.array()) for name in ("anchors", "short_matches")}
+            both = anchors.join(short.hint("merge"), "doc_id", "full").withColumns(lists)
+            leads = hold(map_each(both, chain, _LEAD_SCHEMA))
         chains = hold(_chains_with_source_words(leads, texts)).hint("merge")
         with_chains = leads.drop("chains").join(chains, "doc_id", "left")
         with_texts = with_chains.join(texts.hint("merge"), "doc_id")
@@ -143,6 +168,19 @@ def _chains_with_source_words(leads: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def _match_short_seeds(batch: pa.RecordBatch, settings: PassageSettings) -> Columns:
+    """Each document's runs of short seeds, but for stray ones, which are too little for a passage.
+
+    An edit spoils no more seeds than a seed has words. That bounds a passage's only run from below.
+    """
+    size, per_edit = settings.short_seed_words, settings.words_per_edit
+    lengths = range(settings.min_words, settings.min_words + per_edit)
+    only_run = min(settings.seed_words, *(n - size * (n // per_edit) for n in lengths))
+    rows, *columns = supported_matches(Anchors.of(batch).matches(size), only_run, settings.reach).T
+    matches = pa.record_batch(dict(zip(_MATCH_FIELDS, columns))).to_struct_array()
+    return [batch["doc_id"], listed(matches, np.searchsorted(rows, np.arange(len(batch) + 1)))]
+
+
 def _seed(batch: pa.RecordBatch, settings: PassageSettings) -> Columns:
     words = Words.of(batch["text"])
     kmers = window_hashes(words.hashes(), settings.seed_words)
@@ -157,7 +195,9 @@ def _chain(batch: pa.RecordBatch, settings: PassageSettings) -> Columns:
     """
     anchors, chains = Anchors.of(batch), [[] for _ in range(len(batch))]
     borrowed = anchors.borrowed(batch["doc_id"]).thinned(settings.min_words)
-    runs = borrowed.matches(settings.seed_words).tolist()
+    rows, fields = unnested(batch["short_matches"])
+    short = np.column_stack([rows, *(field.to_numpy() for field in fields)])
+    runs = merged_matches(np.vstack([borrowed.matches(settings.seed_words), short])).tolist()
     for (row, source_id), members in groupby(runs, key=lambda run: run[:2]):
         for chain in chain_matches([Match(*run[2:]) for run in members], settings.gap_cost):
             start = max(chain[0].source_start - settings.reach, 0)

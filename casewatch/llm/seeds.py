@@ -103,3 +103,29 @@ class Anchors(NamedTuple):
 
     def _take(self, chosen: np.ndarray) -> Anchors:
         return Anchors(*(column[chosen] for column in self))
+
+
+def merged_matches(matches: np.ndarray) -> np.ndarray:
+    """Rows like those of ``Anchors.matches``, with all that touch on one diagonal made one."""
+    rows, source_ids, starts, ends, source_starts, _ = matches.T
+    keys = np.stack([ends, starts, source_starts - starts, source_ids, rows])
+    ends, starts, shifts, source_ids, rows = keys[:, np.lexsort(keys)]
+    new_diagonal = run_starts(rows, source_ids, shifts)
+    lift = np.cumsum(new_diagonal) << 32
+    reached = np.maximum.accumulate(ends + lift) - lift
+    first = new_diagonal | (starts > np.roll(reached, 1))
+    bounds = starts[first], reached[np.roll(first, -1)]
+    source_bounds = (bound + shifts[first] for bound in bounds)
+    return np.column_stack([rows[first], source_ids[first], *bounds, *source_bounds])
+
+
+def supported_matches(matches: np.ndarray, min_words: int, reach: int) -> np.ndarray:
+    """The matches of ``min_words``, or with another to their source within reach in each text."""
+    rows, source_ids, starts, ends, source_starts, source_ends = matches.T
+    has_company = np.ones(len(matches), bool)
+    for start, end in ((starts, ends), (source_starts, source_ends)):
+        order = np.lexsort((start, source_ids, rows))
+        is_far = start[order] > np.roll(end[order], 1) + reach
+        first = run_starts(rows[order], source_ids[order]) | is_far
+        has_company[order[first & np.roll(first, -1)]] = False
+    return matches[has_company | (ends - starts >= min_words)]

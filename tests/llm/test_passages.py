@@ -10,6 +10,8 @@ from hypothesis import strategies as st
 
 from casewatch.llm.chaining import Match, chain_matches, edit_distance
 from casewatch.llm.passages import PassageSettings, remove_repeated_passages, repeated_passages
+from casewatch.llm.short_seeds import short_anchors
+from casewatch.llm.tables import saved
 from tests.builders import rows
 from tests.llm.corpus import by_id, documents, edited, prose, text, with_clashing_columns
 
@@ -65,6 +67,30 @@ def test_first_copies_short_repeats_and_repeats_within_a_text_are_left_alone(fou
     assert set(found) == {2, 4, 5, 21}
 
 
+def test_passages_are_found_up_to_the_highest_rate_of_edits(spark):
+    corpus, expected = {}, []
+    for n in range(120):
+        step, words = 5 + n % 6, prose(100 + n, 59)
+        places = range(step - 1, 55, step)
+        corpus |= {n: text(words), 1000 + n: text(edited(words, places))}
+        expected.append((1000 + n, n, 0, 59, 0, 59, len(places)))
+        corpus[2000 + n] = text(edited(words, range(3, 59, 4), mark="y"))
+    assert rows(repeated_passages(documents(spark, corpus))) == expected
+
+
+def test_every_short_seed_meets_its_first_occurrence(spark, monkeypatch):
+    monkeypatch.setattr("casewatch.llm.short_seeds.SHARD_TEXT_BYTES", 500)
+    draw = random.Random(0)
+    corpus = {n: draw.choices("aaaaabcd", k=draw.randrange(60)) for n in range(60)}
+    firsts, expected = {}, []
+    for doc_id, words in corpus.items():
+        for place in range(len(words) - 3):
+            first = firsts.setdefault(tuple(words[place : place + 4]), (doc_id, place))
+            expected += [(doc_id, place, *first)] * (first[0] < doc_id)
+    table = documents(spark, {doc_id: text(words) for doc_id, words in corpus.items()})
+    assert rows(short_anchors(table, 4, saved).selectExpr("doc_id", "inline(anchors)")) == expected
+
+
 def test_no_run_of_words_stays_in_two_documents_and_every_passage_is_real(spark):
     draw = random.Random(0)
     phrases = [prose(n, draw.randint(1, 9)) for n in range(7)]
