@@ -38,6 +38,15 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def deal_by(rows: DataFrame, keys: Sequence[str], n_rows: int, rows_per_task: int) -> DataFrame:
+    """Shuffle about ``n_rows`` rows by their keys, so that more rows make more tasks.
+
+    Spark alone would size the tasks by compressed bytes, and only up to a fixed number of them.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(n_rows // rows_per_task + 1, n_cores), *keys)
+
+
 def with_totals(rows: DataFrame, **aggregates: Column) -> DataFrame:
     """Add aggregates over the whole frame to each of its rows, as scalar subqueries.
 

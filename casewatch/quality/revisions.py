@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from casewatch.analysis.indicators import RATES, TALLIES, tallies
 from casewatch.cases import decode, keyed_rows, raw_fields
 from casewatch.codebook import CASE_VALUES, FILE_ORDER, PUBLICATION_ORDER
-from casewatch.functions.columns import quoted
+from casewatch.functions.columns import or_zero, quoted
 from casewatch.functions.parsing import present_items
 from casewatch.functions.rates import percent
 from casewatch.operators.changes import versions
 from casewatch.operators.dedupe import last_per_key
-from casewatch.operators.frames import evaluate_once
+from casewatch.operators.frames import deal_by, evaluate_once
 from casewatch.operators.joins import lookup_join
 from casewatch.scratch import materialize
 
+_WHOLE_ROWS_PER_TASK = 50_000
+_ROWS_PER_PROBE = 1000
+
 
 def case_history(raw: DataFrame) -> DataFrame:
     """Every distinct published version of each case, with the period in which it was current."""
@@ -86,13 +89,19 @@ def reissue_changes(raw: DataFrame) -> DataFrame:
     """The cases added, removed or changed between successive issues of the same extract.
 
     Each row is sent to the comparison with the issue before and the one after, if they exist, so
-    all comparisons share one shuffle and a series that was issued once never enters it.
+    all comparisons share one shuffle and a series that was issued once never enters it. Whole rows
+    are sorted only after that shuffle, in tasks that get a bounded number of them.
     """
     names = sorted(set(raw_fields(raw)) - {"nu_notific"})
-    sides = lookup_join(raw, materialize(_comparisons(raw)), ["source_file"])
+    comparisons = materialize(_comparisons(raw))
+    (n_rows,) = comparisons.select(or_zero(F.sum("n_rows"))).first()
+    sides = lookup_join(raw, comparisons.drop("n_rows"), ["source_file"])
     rows = keyed_rows(
         sides, [*FILE_ORDER, "previous_file", "later_file"], content=F.array(*map(quoted, names))
     )
+    rows = lookup_join(rows, materialize(_early_rows(sides)), ["source_file", "case_id"], "left")
+    rows = rows.where("coalesce(source_row <= early_row, true)").drop("early_row")
+    rows = deal_by(rows, ["case_id", "later_file"], n_rows, _WHOLE_ROWS_PER_TASK)
     old, new = F.col("old"), F.col("new")
     differing = (
         rows.groupBy("case_id", "later_file", "previous_file")
@@ -121,14 +130,34 @@ def _content_in(file: str) -> Column:
     return F.min_by("content", F.when(F.col("source_file") == F.col(file), F.col("source_row")))
 
 
+def _early_rows(raw: DataFrame) -> DataFrame:
+    """An ``early_row`` of each case that one file repeats often enough to crowd a task.
+
+    No row after it can be the case's first, so which rows are probed has no effect on the result.
+    """
+    probed = raw.where(F.pmod(F.xxhash64(*FILE_ORDER), F.lit(_ROWS_PER_PROBE)) == 0)
+    return (
+        keyed_rows(probed, FILE_ORDER)
+        .groupBy("source_file", "case_id")
+        .agg(F.min("source_row").alias("early_row"), F.max("source_row").alias("late_row"))
+        .where("early_row < late_row")
+        .drop("late_row")
+    )
+
+
 def _comparisons(raw: DataFrame) -> DataFrame:
-    """Each pair of successive issues, once under each of its two files."""
-    series = Window.partitionBy(F.substring_index("later_file", "-", 1))
-    previous = F.lag("later_file").over(series.orderBy("issued", "later_file"))
+    """Each pair of successive issues, once under each of its files, with that file's ``n_rows``."""
+    series = Window.partitionBy(F.substring_index("source_file", "-", 1))
+    file = F.struct("source_file", "n_rows")
+    previous = F.lag(file).over(series.orderBy("issued", "source_file"))
     return (
-        raw.groupBy(F.col("source_file").alias("later_file"))
-        .agg(F.max("published_at").alias("issued"))
-        .select("later_file", previous.alias("previous_file"))
+        raw.groupBy("source_file")
+        .agg(F.max("published_at").alias("issued"), F.count("*").alias("n_rows"))
+        .select(file.alias("later"), previous.alias("previous"))
+        .select(
+            F.col("later.source_file").alias("later_file"),
+            F.col("previous.source_file").alias("previous_file"),
+            F.inline(F.array("previous", "later")),
+        )
         .dropna()
-        .withColumn("source_file", F.explode(F.array("previous_file", "later_file")))
     )
