@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.folders import Folder, OwnFolder, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,6 +34,17 @@ def work_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return OwnFolder(spark, shared_folder(spark), f"{purpose}-")
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, for results that are read several times."""
     shared_folder(rows.sparkSession)
@@ -74,6 +86,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write the rows to a new Parquet folder and return what it holds."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    """Write the rows to a new Parquet folder and return what it holds.
+
+    A task keeps a file open for each of a few partitions. With Spark's one file at a time, it would
+    first sort all its rows by partition, and spill them at several times their stored size.
+    """
+    with setting(rows.sparkSession, _OPEN_FILES_SETTING, "4") if partition_by else nullcontext():
+        rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))

@@ -13,6 +13,7 @@ from casewatch.jobs.report import publish_state_reports, surveillance_report
 from casewatch.quality.validation import quarantine
 from casewatch.sources.datasets import SCHEMAS
 from tests.builders import case_rows, day, frame, raw_rows, rows
+from tests.usage import stages_of
 
 
 @pytest.fixture
@@ -92,6 +93,16 @@ def test_every_row_is_either_passed_or_quarantined(spark, tmp_path):
         assert rows(written, "source_row", "observa") == [expected]
 
 
+def test_rows_are_split_without_being_held_for_a_sort(spark, tmp_path):
+    records = [{"dt_notific": day(0) if n % 2 else None} for n in range(200)]
+    raw = raw_rows(spark, records)
+    with stages_of(spark) as stages:
+        problems = quarantine(raw, str(tmp_path / "out"))
+    assert sum(stage.outputRecords() for stage in stages) == 200
+    assert sum(stage.peakExecutionMemory() for stage in stages) == 0
+    assert problems.count() == 100
+
+
 def test_questions_take_parameters_and_cannot_change_anything(cases):
     text = "WITH mine AS (SELECT * FROM cases WHERE state = :state) SELECT count(*) FROM mine;"
     assert rows(query_cases(cases, text, {"state": "AA"})) == [(3,)]
