@@ -1,7 +1,7 @@
 """Short word k-mers at every place, each joined to the place where it occurs first.
 
 They are as many as the words, too many for a row each. So they travel as arrays to shards of
-bounded size, and only those that an earlier document has become rows.
+bounded size: first by seed, and those that an earlier document has then by document.
 """
 
 from __future__ import annotations
@@ -13,81 +13,143 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.llm.arrays import listed, run_starts
+from casewatch.llm.arrays import (
+    listed,
+    mix,
+    packed,
+    packed_counts,
+    run_starts,
+    unpacked,
+    unpacked_counts,
+)
 from casewatch.llm.tables import Hold
 from casewatch.llm.tasks import Columns, map_groups, map_texts
 from casewatch.llm.words import Words, ngram_places, window_hashes
 
 SHARD_TEXT_BYTES = 8 * 1024 * 1024
 
-# A slice of texts packs this many occurrences of one seed. Its others are joined as rows, which
-# Spark can split, so a common phrase cannot flood its shard.
+# A slice of texts sends this many occurrences of one seed to the seed's shard. The surplus goes to
+# the shards of its documents, which ask for the source once, so a common phrase floods no shard.
 _PACKED_REPEATS = 8
 
-_PACKED_SCHEMA = "shard int, seeds array<bigint>, doc_ids array<bigint>, positions array<int>"
-_ROW_SCHEMA = "seed bigint, doc_id bigint, position int"
-_RESOLVED_SCHEMA = f"{_ROW_SCHEMA}, source_id bigint, source_position int"
+_ANCHOR = np.dtype(
+    [("doc_id", "i8"), ("source_id", "i8"), ("position", "i4"), ("source_position", "i4")]
+)
+_SOURCE = ("source_id", "source_position")
+
+_PACKED_SCHEMA = "shard int, is_surplus boolean, seeds binary, doc_ids binary, positions binary"
+_RESOLVED_SCHEMA = "shard int, seed bigint, anchors binary, source_id bigint, source_position int"
+_ANCHORS_SCHEMA = (
+    "doc_id bigint, anchors array<struct<position int, source_id bigint, source_position int>>"
+)
 
 
 def short_anchors(texts: DataFrame, size: int, hold: Hold) -> DataFrame:
     """Each ``doc_id`` with its ``anchors``: all runs of ``size`` words that an earlier one has."""
     (text_bytes,) = texts.select(F.sum(F.octet_length("text"))).first()
-    pack = partial(_pack, size=size, n_shards=(text_bytes or 0) // SHARD_TEXT_BYTES + 1)
-    packed = map_texts(texts, pack, _PACKED_SCHEMA)
-    resolved = hold(map_groups(packed, ["shard"], _resolve, _RESOLVED_SCHEMA, F.col("shard")))
-    firsts = resolved.where("seed IS NOT NULL").drop("doc_id", "position")
-    surplus = map_texts(texts, partial(_surplus, size=size), _ROW_SCHEMA)
-    anchors = F.collect_list(F.struct("position", "source_id", "source_position"))
-    return (
-        resolved.unionByName(surplus.join(firsts.hint("merge"), "seed"))
-        .where("source_id < doc_id")
-        .groupBy("doc_id")
-        .agg(anchors.alias("anchors"))
-    )
-
-
-def _occurrences(batch: pa.RecordBatch, size: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The columns of ``_ROW_SCHEMA``, sorted, and a mask of the occurrences that are packed."""
-    batch = batch.sort_by("doc_id")
-    words = Words.of(batch["text"])
-    places, rows = ngram_places(words.offsets, size)
-    seeds = window_hashes(words.hashes(), size)[places]
-    order = np.argsort(seeds, kind="stable")
-    seeds, places, rows = seeds[order].view(np.int64), places[order], rows[order]
-    is_packed = np.ones(len(seeds), bool)
-    is_packed[_PACKED_REPEATS:] = seeds[_PACKED_REPEATS:] != seeds[:-_PACKED_REPEATS]
-    return [seeds, batch["doc_id"].to_numpy()[rows], places - words.offsets[rows]], is_packed
+    n_shards, shard = (text_bytes or 0) // SHARD_TEXT_BYTES + 1, F.col("shard")
+    parcels = map_texts(texts, partial(_pack, size=size, n_shards=n_shards), _PACKED_SCHEMA)
+    resolve = partial(_resolve, n_shards=n_shards)
+    resolved = hold(map_groups(parcels, ["shard"], resolve, _RESOLVED_SCHEMA, shard))
 
+    firsts = resolved.where("shard IS NULL").select("seed", *_SOURCE)
+    surplus = resolved.where("shard IS NOT NULL").drop(*_SOURCE).join(firsts.hint("merge"), "seed")
+    everything = resolved.where("seed IS NULL").unionByName(surplus).drop("seed")
+    return map_groups(everything, ["shard"], _by_document, _ANCHORS_SCHEMA, shard)
 
-def _pack(batch: pa.RecordBatch, size: int, n_shards: int) -> Columns:
-    columns, is_packed = _occurrences(batch, size)
-    columns = [column[is_packed] for column in columns]
-    # A shard is a range of hashes, so the sorted seeds are in the order of their shards.
-    shards = (columns[0].view(np.uint64) >> np.uint64(32)).astype(np.int64) * n_shards >> 32
-    starts = np.flatnonzero(run_starts(shards))
-    offsets = np.append(starts, len(shards))
-    return [shards[starts], *(listed(column, offsets) for column in columns)]
+
+def _shards_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
+    """Numbers of the narrowest type, which numpy sorts fastest."""
+    return (hashes % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
 
 
-def _surplus(batch: pa.RecordBatch, size: int) -> Columns:
-    columns, is_packed = _occurrences(batch, size)
-    return [column[~is_packed] for column in columns]
+def _document_shards(doc_ids: np.ndarray, n_shards: int) -> np.ndarray:
+    return _shards_of(mix(doc_ids.astype(np.uint64)), n_shards)
 
 
-def _resolve(shard: pa.Table) -> Columns:
-    """The borrowed occurrences and, with its ``seed``, the first of any that may have a surplus."""
-    lists = (shard[name].combine_chunks() for name in ("seeds", "doc_ids", "positions"))
-    seeds, doc_ids, positions = (values.flatten().to_numpy() for values in lists)
+def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values starts, and the offsets of the runs."""
+    starts = np.flatnonzero(run_starts(*columns))
+    return starts, np.append(starts, len(columns[0]))
+
+
+def _pack(batch: pa.RecordBatch, size: int, n_shards: int) -> Columns:
+    batch = batch.sort_by("doc_id")
+    words, doc_ids = Words.of(batch["text"]), batch["doc_id"].to_numpy()
+    places, rows = ngram_places(words.offsets, size)
+    seeds = window_hashes(words.hashes(), size)[places]
+    order, is_surplus = np.argsort(seeds, kind="stable"), np.zeros(len(seeds), bool)
+    later, earlier = order[_PACKED_REPEATS:], order[:-_PACKED_REPEATS]
+    is_surplus[later[seeds[later] == seeds[earlier]]] = True
+
+    shards = _shards_of(seeds, n_shards)
+    shards[is_surplus] = _document_shards(doc_ids, n_shards)[rows[is_surplus]]
+    order = np.lexsort((shards, is_surplus))
+    shards, is_surplus, rows = shards[order], is_surplus[order], rows[order]
+    starts, offsets = _runs(shards, is_surplus)
+    return [
+        shards[starts],
+        is_surplus[starts],
+        packed(seeds[order], offsets),
+        packed(doc_ids[rows], offsets),
+        packed_counts(places[order] - words.offsets[rows], offsets),
+    ]
+
+
+def _resolve(shard: pa.Table, n_shards: int) -> Columns:
+    """Rows of three kinds.
+
+    Those without a ``seed`` hold the borrowed occurrences for a shard of documents, those without a
+    ``shard`` the source of a seed that may have a surplus, and the others the surplus of one seed.
+    """
+    is_surplus = shard["is_surplus"].to_numpy()
+    seeds, anchors = _occurrences(shard.filter(~is_surplus), repeated_only=True)
+    starts, offsets = _runs(seeds)
+    counts = np.diff(offsets)
+    source_ids = np.minimum.reduceat(anchors["doc_id"], starts)
+    anchors["source_id"] = np.repeat(source_ids, counts)
+    is_borrowed = anchors["source_id"] < anchors["doc_id"]
+    in_source = np.where(is_borrowed, np.iinfo(np.int32).max, anchors["position"])
+    anchors["source_position"] = np.repeat(np.minimum.reduceat(in_source, starts), counts)
+    common = starts[counts >= _PACKED_REPEATS]
+    firsts = {"seed": seeds[common]} | {name: anchors[name][common] for name in _SOURCE}
+
+    anchors = anchors[is_borrowed]
+    targets = _document_shards(anchors["doc_id"], n_shards)
+    order = np.argsort(targets, kind="stable")
+    starts, offsets = _runs(targets[order])
+    borrowed = {"shard": targets[order[starts]], "anchors": packed(anchors.take(order), offsets)}
+
+    seeds, anchors = _occurrences(shard.filter(is_surplus), repeated_only=False)
+    starts, offsets = _runs(seeds)
+    targets = _document_shards(anchors["doc_id"][starts], n_shards)
+    surplus = {"shard": targets, "seed": seeds[starts], "anchors": packed(anchors, offsets)}
+    kinds = pa.concat_tables(map(pa.table, (surplus, borrowed, firsts)), promote_options="default")
+    return [column.combine_chunks() for column in kinds.columns]
+
+
+def _occurrences(parcels: pa.Table, repeated_only: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted seeds, and their occurrences as anchors that lack a source so far."""
+    seeds, doc_ids = (unpacked(parcels[name], np.int64)[0] for name in ("seeds", "doc_ids"))
     order = np.argsort(seeds)
-    is_first = run_starts(seeds[order])
-    order = order[~(is_first & np.roll(is_first, -1))]
-    order = order[np.lexsort((positions[order], doc_ids[order], seeds[order]))]
-    seeds, doc_ids, positions = seeds[order], doc_ids[order], positions[order]
-
-    starts = np.flatnonzero(run_starts(seeds))
-    counts = np.diff(starts, append=len(seeds))
-    firsts = np.repeat(starts, counts)
-    own = np.append(np.flatnonzero(doc_ids > doc_ids[firsts]), starts[counts >= _PACKED_REPEATS])
-    source = firsts[own]
-    seed = pa.array(seeds[own], mask=own != source)
-    return [seed, doc_ids[own], positions[own], doc_ids[source], positions[source]]
+    if repeated_only:
+        is_first = run_starts(seeds[order])
+        order = order[~(is_first & np.roll(is_first, -1))]
+    anchors = np.zeros(len(order), _ANCHOR)
+    anchors["doc_id"] = doc_ids[order]
+    anchors["position"] = unpacked_counts(parcels["positions"])[order]
+    return seeds[order], anchors
+
+
+def _by_document(shard: pa.Table) -> Columns:
+    anchors, offsets = unpacked(shard["anchors"], _ANCHOR)
+    fields = {"position": anchors["position"]}
+    for name in _SOURCE:
+        # A source stands either in the anchor or in its row, and the other one is zero.
+        fields[name] = anchors[name] + shard[name].fill_null(0).to_numpy().repeat(np.diff(offsets))
+    borrowed = np.flatnonzero(fields["source_id"] < anchors["doc_id"])
+    order = borrowed[np.argsort(anchors["doc_id"][borrowed])]
+    doc_ids = anchors["doc_id"][order]
+    starts, offsets = _runs(doc_ids)
+    structs = pa.record_batch({name: own[order] for name, own in fields.items()}).to_struct_array()
+    return [doc_ids[starts], listed(structs, offsets)]
