@@ -5,9 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+
 # An extension gives up once it has fallen this many edits' worth below its best score.
 _DROP_EDITS = 5
 
+# These bound the work arrays: passages extended together, and words compared in one step.
+_PASSAGES_AT_ONCE, _WORDS_AT_ONCE = 4096, 32
+_UNREACHED = -(1 << 30)
+
 
 class Match(NamedTuple):
     """Words ``start:end`` of a text and ``source_start:source_end`` of its source."""
@@ -18,10 +24,6 @@ class Match(NamedTuple):
     source_end: int
     edits: int = 0
 
-    def source_moved(self, by: int) -> Match:
-        """The same match, with the source's words counted from another origin."""
-        return Match(self.start, self.end, self.source_start + by, self.source_end + by, self.edits)
-
 
 class PrefixMaxTree:
     """A Fenwick tree for the greatest value stored below a position."""
@@ -80,47 +82,84 @@ def chain_matches(matches: Sequence[Match], gap_cost: float) -> list[list[Match]
     return chains
 
 
-def align_chain(
+def bridge_chain(
     words: Sequence[int],
     source: Sequence[int],
     chain: Sequence[Match],
     words_per_edit: int,
     max_gap_edits: int,
-    reach: int,
 ) -> Iterator[Match]:
     """The passages along a chain, each with at most one edit per ``words_per_edit`` words.
 
     A gap between two matches is bridged if it aligns within ``max_gap_edits`` and that rate.
-    Otherwise the passage ends there. Both ends of a passage are extended by up to ``reach`` words.
+    Otherwise the passage ends there.
     """
-
-    def extended(passage: Match) -> Match:
-        start, end, source_start, source_end, edits = passage
-        before = words[max(start - reach, 0) : start][::-1]
-        source_before = source[max(source_start - reach, 0) : source_start][::-1]
-        left = _extension(before, source_before, words_per_edit)
-        after, source_after = words[end : end + reach], source[source_end : source_end + reach]
-        right = _extension(after, source_after, words_per_edit)
-        return Match(
-            start - left.end,
-            end + right.end,
-            source_start - left.source_end,
-            source_end + right.source_end,
-            edits + left.edits + right.edits,
-        )
-
     passage = chain[0]
     for match in chain[1:]:
         gap = words[passage.end : match.start], source[passage.source_end : match.source_start]
         allowed = (match.end - passage.start) // words_per_edit - passage.edits
         edits = edit_distance(*gap, min(allowed, max_gap_edits))
         if edits is None:
-            yield extended(passage)
+            yield passage
             passage = match
         else:
             ends = {"end": match.end, "source_end": match.source_end}
             passage = passage._replace(**ends, edits=passage.edits + edits)
-    yield extended(passage)
+    yield passage
+
+
+class Flanks(NamedTuple):
+    """The words next to many passages: for each, ``sizes`` of the ``words`` from ``starts`` on."""
+
+    words: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def after(cls, words: np.ndarray, ends: np.ndarray, bounds: np.ndarray, reach: int) -> Flanks:
+        """Up to ``reach`` words from each end to its bound."""
+        return cls(words, ends, np.minimum(bounds - ends, reach))
+
+    @classmethod
+    def before(cls, words: np.ndarray, ends: np.ndarray, bounds: np.ndarray, reach: int) -> Flanks:
+        """Like ``after``, but backwards."""
+        return cls.after(words[::-1].copy(), len(words) - ends, len(words) - bounds, reach)
+
+    def take(self, chosen: np.ndarray, skipped: np.ndarray | int = 0) -> Flanks:
+        """Some of them, without their first words."""
+        return Flanks(self.words, self.starts[chosen] + skipped, self.sizes[chosen] - skipped)
+
+
+def extensions(a: Flanks, b: Flanks, words_per_edit: int) -> np.ndarray:
+    """The beginnings of each two flanks that align best, where an edit costs ``words_per_edit``.
+
+    Returns three rows: their words in ``a``, their words in ``b`` and their edits. A wave holds how
+    far into ``a`` a number of edits gets, with a row per flank and a column per diagonal.
+    """
+    count = len(a.starts)
+    best, best_scores = np.zeros((3, count), np.int64), np.zeros(count, np.int64)
+    for first in range(0, count, _PASSAGES_AT_ONCE):
+        live = np.arange(first, min(first + _PASSAGES_AT_ONCE, count))
+        wave, edits = np.zeros((len(live), 1), np.int64), 0
+        while len(live):
+            diagonals = np.arange(-edits, edits + 1)
+            cells = rows, columns = np.nonzero(wave >= 0)
+            own, at = live[rows], wave[cells]
+            wave[cells] = at + _equal_words(a.take(own, at), b.take(own, at - diagonals[columns]))
+
+            scores = wave - np.maximum(diagonals, 0) - words_per_edit * edits
+            so_far = np.maximum(np.maximum.accumulate(scores, axis=1), best_scores[live, None])
+            rows = np.flatnonzero(so_far[:, -1] > best_scores[live])
+            columns = scores[rows].argmax(axis=1)
+            ends = wave[rows, columns]
+            best[:, live[rows]] = ends, ends - diagonals[columns], np.full_like(ends, edits)
+            best_scores[live] = so_far[:, -1]
+
+            is_hopeful = scores > so_far - _DROP_EDITS * words_per_edit
+            goes_on = is_hopeful.any(axis=1)
+            wave, live = np.where(is_hopeful, wave, _UNREACHED)[goes_on], live[goes_on]
+            wave, edits = _one_edit_on(wave, diagonals, a.sizes[live], b.sizes[live]), edits + 1
+    return best
 
 
 def edit_distance(a: Sequence[int], b: Sequence[int], limit: int) -> int | None:
@@ -134,20 +173,31 @@ def edit_distance(a: Sequence[int], b: Sequence[int], limit: int) -> int | None:
     return None
 
 
-def _extension(a: Sequence[int], b: Sequence[int], words_per_edit: int) -> Match:
-    """The beginnings of two texts that align best, where an edit costs ``words_per_edit``."""
-    best_score = _slide(a, b, 0, 0)
-    best, wave, edits = Match(0, best_score, 0, best_score), {0: best_score}, 0
-    while wave:
-        edits += 1
-        reached, wave = _next_wave(a, b, wave), {}
-        for diagonal, end in reached.items():
-            score = min(end, end - diagonal) - words_per_edit * edits
-            if score > best_score:
-                best_score, best = score, Match(0, end, 0, end - diagonal, edits)
-            if score > best_score - _DROP_EDITS * words_per_edit:
-                wave[diagonal] = end
-    return best
+def _one_edit_on(
+    wave: np.ndarray, diagonals: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray
+) -> np.ndarray:
+    """Where a dropped, a changed or an added word leads; that is one more diagonal on each side."""
+    a_goes_on, b_goes_on = wave < a_sizes[:, None], wave - diagonals < b_sizes[:, None]
+    moved = np.full((len(wave), len(diagonals) + 2), _UNREACHED)
+    moves = (wave, b_goes_on), (wave + 1, a_goes_on & b_goes_on), (wave + 1, a_goes_on)
+    for shift, (at, is_possible) in enumerate(moves):
+        target = moved[:, shift : shift + len(diagonals)]
+        np.maximum(target, np.where(is_possible, at, _UNREACHED), out=target)
+    return moved
+
+
+def _equal_words(a: Flanks, b: Flanks) -> np.ndarray:
+    """The number of words with which each two flanks begin alike."""
+    limits = np.minimum(a.sizes, b.sizes)
+    counts, live, step = np.zeros_like(limits), np.flatnonzero(limits > 0), 1
+    while len(live):
+        ahead = counts[live, None] + np.arange(step)
+        own, other = (f.words.take(f.starts[live, None] + ahead, mode="clip") for f in (a, b))
+        alike = np.logical_and.accumulate(own == other, axis=1).sum(axis=1)
+        counts[live] += alike
+        live = live[(alike == step) & (counts[live] < limits[live])]
+        step = min(4 * step, _WORDS_AT_ONCE)
+    return np.minimum(counts, limits)
 
 
 def _next_wave(a: Sequence[int], b: Sequence[int], wave: dict[int, int]) -> dict[int, int]:

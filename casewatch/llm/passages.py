@@ -6,7 +6,7 @@
 2. Every seed is joined to its first occurrence in the corpus. A passage that a million documents
    share thus gives a million matches, not all their pairs.
 3. The matches of a document with one source are chained, with a cost for gaps.
-4. The source's words around each chain are sent to the document, and aligned with it.
+4. The source's words around the chains are sent to the document, once, and aligned with it.
 5. An exact check follows, because all seeds of a passage may occur first in other places, as in a
    patchwork of stock phrases. Wherever shared seeds run on and a word is still in no passage,
    every k-mer of a passage's full length is joined to its first occurrence too.
@@ -25,8 +25,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.functions.columns import quoted
-from casewatch.llm.arrays import in_ranges, listed, unlisted, unnested, window_sums
-from casewatch.llm.chaining import Match, align_chain, chain_matches
+from casewatch.llm.arrays import (
+    in_ranges,
+    listed,
+    owners_of,
+    run_starts,
+    unlisted,
+    unnested,
+    window_sums,
+)
+from casewatch.llm.chaining import Flanks, Match, bridge_chain, chain_matches, extensions
 from casewatch.llm.seeds import (
     SEED_SCHEMA,
     Anchors,
@@ -191,7 +199,7 @@ def _seed(batch: pa.RecordBatch, settings: PassageSettings) -> Columns:
 def _chain(batch: pa.RecordBatch, settings: PassageSettings) -> Columns:
     """Each document's chains, and the stretches that are long enough to hold an exact repeat.
 
-    A chain names the window of source words that it needs, and counts source places from there.
+    Chains are listed by the window of source words that they need.
     """
     anchors, chains = Anchors.of(batch), [[] for _ in range(len(batch))]
     borrowed = anchors.borrowed(batch["doc_id"]).thinned(settings.min_words)
@@ -199,11 +207,8 @@ def _chain(batch: pa.RecordBatch, settings: PassageSettings) -> Columns:
     short = np.column_stack([rows, *(field.to_numpy() for field in fields)])
     runs = merged_matches(np.vstack([borrowed.matches(settings.seed_words), short])).tolist()
     for (row, source_id), members in groupby(runs, key=lambda run: run[:2]):
-        for chain in chain_matches([Match(*run[2:]) for run in members], settings.gap_cost):
-            start = max(chain[0].source_start - settings.reach, 0)
-            size = chain[-1].source_end + settings.reach - start
-            ends = [at for match in chain for at in match.source_moved(-start)[:4]]
-            chains[row].append((source_id, start, size, ends))
+        found = chain_matches([Match(*run[2:]) for run in members], settings.gap_cost)
+        chains[row].extend((source_id, *window) for window in _windows(found, settings.reach))
 
     rows, first, last = anchors.stretches(settings.seed_window)
     margin = settings.seed_window - 1
@@ -214,6 +219,23 @@ def _chain(batch: pa.RecordBatch, settings: PassageSettings) -> Columns:
     return [batch["doc_id"], chains, listed(stretches, offsets)]
 
 
+def _windows(chains: list[list[Match]], reach: int) -> Iterator[tuple[int, int, list[int]]]:
+    """The start, size and matches of each stretch of a source that is within reach of a chain.
+
+    Periodic text has thousands of chains to one place, which thus share their window. A match takes
+    five numbers: its place in its chain, and its four ends.
+    """
+    windows = []
+    for chain in sorted(chains, key=lambda chain: chain[0].source_start):
+        start, end = max(chain[0].source_start - reach, 0), chain[-1].source_end + reach
+        if not windows or start > windows[-1][1]:
+            windows.append([start, end, []])
+        windows[-1][1] = max(windows[-1][1], end)
+        for place, match in enumerate(chain):
+            windows[-1][2] += place, *match[:4]
+    return ((start, end - start, matches) for start, end, matches in windows)
+
+
 def _word_hashes(batch: pa.RecordBatch) -> Columns:
     words = Words.of(batch["text"])
     return [batch["doc_id"], listed(words.hashes().astype(np.int32), words.offsets)]
@@ -223,12 +245,12 @@ def _align(batch: pa.RecordBatch, settings: PassageSettings) -> Columns:
     """Each document's passages, and the long seeds that are left for the exact check."""
     words = Words.of(batch["text"])
     hashes, offsets = words.hashes(), words.offsets
-    passages = _passages_along(batch["chains"], hashes.astype(np.int32), offsets, settings)
+    found = _passages_along(batch["chains"], hashes.astype(np.int32), offsets, settings)
+    rows, *fields = _outermost(found).T
+    stays = ~in_ranges(offsets[rows] + fields[1], offsets[rows] + fields[2], len(hashes))
+    structs = pa.record_batch(fields, [field.split()[0] for field in _PASSAGE.split(",")])
+    passages = listed(structs.to_struct_array(), np.searchsorted(rows, np.arange(len(batch) + 1)))
 
-    stays = np.ones(len(hashes), bool)
-    for first, own in zip(offsets, passages):
-        for _, start, end, *_ in own:
-            stays[first + start : first + end] = False
     rows, bounds = unnested(batch["stretches"])
     starts, ends = (np.minimum(offsets[rows] + at.to_numpy(), offsets[rows + 1]) for at in bounds)
     size = settings.min_words
@@ -242,31 +264,57 @@ def _align(batch: pa.RecordBatch, settings: PassageSettings) -> Columns:
 
 def _passages_along(
     chains: pa.Array, words: np.ndarray, offsets: np.ndarray, settings: PassageSettings
-) -> list[list[tuple]]:
+) -> np.ndarray:
+    """Rows of (row, source id, a passage's four ends, its edits)."""
     rows, (source_ids, window_starts, *lists) = unnested(chains)
-    (ends, ends_at), (windows, windows_at) = map(unlisted, lists)
-    limits = settings.words_per_edit, settings.max_gap_edits, settings.reach
-    passages = [[] for _ in range(len(chains))]
-    keys = zip(rows.tolist(), source_ids.to_pylist(), window_starts.to_pylist())
-    for number, (row, source_id, window_start) in enumerate(keys):
-        own = memoryview(words[offsets[row] : offsets[row + 1]])
-        window = memoryview(windows[windows_at[number] : windows_at[number + 1]])
-        matches = ends[ends_at[number] : ends_at[number + 1]].reshape(-1, 4).tolist()
-        passages[row].extend(
-            (source_id, *passage.source_moved(window_start))
-            for passage in align_chain(own, window, [Match(*m) for m in matches], *limits)
-            if passage.end - passage.start >= settings.min_words
-        )
-    return [list(_outermost(own)) for own in passages]
-
-
-def _outermost(passages: list[tuple]) -> Iterator[tuple]:
-    """The passages that lie in no other. Of those with equal ends, the least source counts."""
-    reached = 0
-    for passage in sorted(passages, key=lambda passage: (passage[1], -passage[2], passage)):
-        if passage[2] > reached:
-            reached = passage[2]
-            yield passage
+    (numbers, numbers_at), (source, windows_at) = map(unlisted, lists)
+    numbers, windows = numbers.reshape(-1, 5), owners_of(numbers_at // 5)
+    # During alignment, places count through all words and all windows of the batch.
+    own_origins, source_origins = offsets[rows], windows_at[:-1] - window_starts.to_numpy()
+    origins = np.column_stack([*[own_origins] * 2, *[source_origins] * 2, np.zeros_like(rows)])
+    matches = np.pad(numbers[:, 1:], ((0, 0), (0, 1))) + origins[windows]
+    firsts, passages = _bridged(words, source, matches, numbers[:, 0] == 0, settings)
+    windows = windows[firsts]
+
+    starts, ends, source_starts, source_ends, _ = passages.T
+    rows, reach, per_edit = rows[windows], settings.reach, settings.words_per_edit
+    before = Flanks.before(words, starts, offsets[rows], reach)
+    source_before = Flanks.before(source, source_starts, windows_at[windows], reach)
+    after = Flanks.after(words, ends, offsets[rows + 1], reach)
+    source_after = Flanks.after(source, source_ends, windows_at[windows + 1], reach)
+    left = extensions(before, source_before, per_edit)
+    right = extensions(after, source_after, per_edit)
+    growth = np.column_stack([-left[0], right[0], -left[1], right[1], left[2] + right[2]])
+    passages = passages + growth - origins[windows]
+    found = np.column_stack([rows, source_ids.to_numpy()[windows], passages])
+    return found[passages[:, 1] - passages[:, 0] >= settings.min_words]
+
+
+def _bridged(
+    words: np.ndarray,
+    source: np.ndarray,
+    matches: np.ndarray,
+    opens_chain: np.ndarray,
+    settings: PassageSettings,
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each passage along the chains: the number of its chain's first match, and its fields."""
+    firsts = np.flatnonzero(opens_chain)
+    sizes = np.diff(firsts, append=len(matches))
+    texts = memoryview(words), memoryview(source)
+    limits = settings.words_per_edit, settings.max_gap_edits
+    bridged = []
+    for first, size in zip(firsts[sizes > 1].tolist(), sizes[sizes > 1].tolist()):
+        chain = [Match(*match) for match in matches[first : first + size].tolist()]
+        bridged.extend((first, *passage) for passage in bridge_chain(*texts, chain, *limits))
+    lone, bridged = firsts[sizes == 1], np.array(bridged, np.int64).reshape(-1, 6)
+    return np.append(lone, bridged[:, 0]), np.vstack([matches[lone], bridged[:, 1:]])
+
+
+def _outermost(found: np.ndarray) -> np.ndarray:
+    """The passages that lie in no other of their row. Of equal ones, the least source counts."""
+    rows, source_ids, starts, ends, *rest = found.T
+    order = np.lexsort((*rest[::-1], source_ids, -ends, starts, rows))
+    return found[order[run_starts(np.maximum.accumulate((rows[order] << 32) + ends[order]))]]
 
 
 def _merge_long_seeds(batch: pa.RecordBatch, settings: PassageSettings) -> Columns:
