@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -13,6 +12,7 @@ import pyarrow as pa
 
 from casewatch.llm.arrays import offsets_of, packed, raw_bytes, run_starts
 from casewatch.llm.word_memo import Encoded, WordMemo
+from casewatch.llm.worker_memory import kept_while_used
 
 # The pre-tokeniser pattern of word-end BPE vocabularies. None of its matches holds white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -40,9 +40,9 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-@lru_cache(maxsize=1)
+@kept_while_used
 def load_encoder(path: str) -> JsonEncoder | PieceEncoder:
-    """The encoder of a file that every executor has at this path. A worker keeps the latest."""
+    """The encoder of a file that every executor has at this path. Tasks in a row share it."""
     return PieceEncoder(path) if path.endswith(".model") else JsonEncoder(path)
 
 

@@ -48,6 +48,7 @@ from casewatch.llm.short_seeds import short_anchors
 from casewatch.llm.tables import id_and_text, one_row_per_id, saved, staging
 from casewatch.llm.tasks import Columns, map_each, map_texts
 from casewatch.llm.words import Words, window_hashes
+from casewatch.operators.frames import evaluate_once
 
 _MATCH_FIELDS = ("source_id", "start", "end", "source_start", "source_end")
 _MATCH = ", ".join(f"{name} bigint" for name in _MATCH_FIELDS)
@@ -133,11 +134,10 @@ def remove_repeated_passages(
         "passages": F.coalesce("passages", F.array()),
     }
     columns = {name: F.col(f"row.{quoted(name)}") for name in documents.columns} | added
-    return (
-        rows.join(lists.hint("merge"), "doc_id", "left")
-        .withColumn("cut", cut(affected, "passages.start_word", "passages.end_word"))
-        .select(*(column.alias(name) for name, column in columns.items()))
-    )
+    joined = rows.join(lists.hint("merge"), "doc_id", "left")
+    # A caller's filter on the result would otherwise cut every text again, in a second worker.
+    done = evaluate_once(joined, "cut", cut(affected, "passages.start_word", "passages.end_word"))
+    return done.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def _find_passages(texts: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -145,8 +145,9 @@ def _find_passages(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     match, seed, chain, align, merge = (partial(step, settings=settings) for step in steps)
     with staging() as hold:
         with staging() as hold_briefly:
-            anchors = short_anchors(texts, settings.short_seed_words, hold_briefly)
-            short = hold(map_each(anchors, match, _SHORT_SCHEMA).where("size(short_matches) > 0"))
+            size = settings.short_seed_words
+            matched = short_anchors(texts, size, hold_briefly, match, _SHORT_SCHEMA)
+            short = hold(matched.where("size(short_matches) > 0"))
         with staging() as hold_briefly:
             seeds = hold_briefly(map_texts(texts, seed, SEED_SCHEMA))
             anchors = anchors_by_document(seeds, hold_briefly)

@@ -6,7 +6,10 @@ bounded size: first by seed, and those that an earlier document has then by docu
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,7 @@ from casewatch.llm.arrays import (
     unpacked_counts,
 )
 from casewatch.llm.tables import Hold
-from casewatch.llm.tasks import Columns, map_groups, map_texts
+from casewatch.llm.tasks import SLICE_BYTES, Columns, map_groups, map_groups_in_parts, map_texts
 from casewatch.llm.words import Words, ngram_places, window_hashes
 
 SHARD_TEXT_BYTES = 8 * 1024 * 1024
@@ -44,8 +47,18 @@ _ANCHORS_SCHEMA = (
 )
 
 
-def short_anchors(texts: DataFrame, size: int, hold: Hold) -> DataFrame:
-    """Each ``doc_id`` with its ``anchors``: all runs of ``size`` words that an earlier one has."""
+def short_anchors(
+    texts: DataFrame,
+    size: int,
+    hold: Hold,
+    work: Callable[[pa.RecordBatch], Columns] = attrgetter("columns"),
+    schema: str = _ANCHORS_SCHEMA,
+) -> DataFrame:
+    """Each ``doc_id`` with its ``anchors``: all runs of ``size`` words that an earlier one has.
+
+    ``work`` turns slices of these rows into rows of ``schema``, in the worker that gathers them.
+    Mapping the result instead would start a second worker for each core, and Spark keeps them all.
+    """
     (text_bytes,) = texts.select(F.sum(F.octet_length("text"))).first()
     n_shards, shard = (text_bytes or 0) // SHARD_TEXT_BYTES + 1, F.col("shard")
     parcels = map_texts(texts, partial(_pack, size=size, n_shards=n_shards), _PACKED_SCHEMA)
@@ -55,7 +68,9 @@ def short_anchors(texts: DataFrame, size: int, hold: Hold) -> DataFrame:
     firsts = resolved.where("shard IS NULL").select("seed", *_SOURCE)
     surplus = resolved.where("shard IS NOT NULL").drop(*_SOURCE).join(firsts.hint("merge"), "seed")
     everything = resolved.where("seed IS NULL").unionByName(surplus).drop("seed")
-    return map_groups(everything, ["shard"], _by_document, _ANCHORS_SCHEMA, shard)
+    return map_groups_in_parts(
+        everything, ["shard"], lambda group: map(work, _by_document(group)), schema, shard
+    )
 
 
 def _shards_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
@@ -103,7 +118,7 @@ def _resolve(shard: pa.Table, n_shards: int) -> Columns:
     ``shard`` the source of a seed that may have a surplus, and the others the surplus of one seed.
     """
     is_surplus = shard["is_surplus"].to_numpy()
-    seeds, anchors = _occurrences(shard.filter(~is_surplus), repeated_only=True)
+    seeds, anchors = _occurrences(shard, ~is_surplus, repeated_only=True)
     starts, offsets = _runs(seeds)
     counts = np.diff(offsets)
     source_ids = np.minimum.reduceat(anchors["doc_id"], starts)
@@ -120,7 +135,7 @@ def _resolve(shard: pa.Table, n_shards: int) -> Columns:
     starts, offsets = _runs(targets[order])
     borrowed = {"shard": targets[order[starts]], "anchors": packed(anchors.take(order), offsets)}
 
-    seeds, anchors = _occurrences(shard.filter(is_surplus), repeated_only=False)
+    seeds, anchors = _occurrences(shard, is_surplus, repeated_only=False)
     starts, offsets = _runs(seeds)
     targets = _document_shards(anchors["doc_id"][starts], n_shards)
     surplus = {"shard": targets, "seed": seeds[starts], "anchors": packed(anchors, offsets)}
@@ -128,20 +143,26 @@ def _resolve(shard: pa.Table, n_shards: int) -> Columns:
     return [column.combine_chunks() for column in kinds.columns]
 
 
-def _occurrences(parcels: pa.Table, repeated_only: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted seeds, and their occurrences as anchors that lack a source so far."""
-    seeds, doc_ids = (unpacked(parcels[name], np.int64)[0] for name in ("seeds", "doc_ids"))
+def _occurrences(
+    parcels: pa.Table, chosen: np.ndarray, repeated_only: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen parcels' sorted seeds, and their occurrences as anchors without a source so far.
+
+    Only one column at a time is copied.
+    """
+    seeds, _ = unpacked(parcels["seeds"].filter(chosen), np.int64)
     order = np.argsort(seeds)
     if repeated_only:
         is_first = run_starts(seeds[order])
         order = order[~(is_first & np.roll(is_first, -1))]
-    anchors = np.zeros(len(order), _ANCHOR)
-    anchors["doc_id"] = doc_ids[order]
-    anchors["position"] = unpacked_counts(parcels["positions"])[order]
-    return seeds[order], anchors
+    seeds, anchors = seeds[order], np.zeros(len(order), _ANCHOR)
+    anchors["position"] = unpacked_counts(parcels["positions"].filter(chosen))[order]
+    anchors["doc_id"] = unpacked(parcels["doc_ids"].filter(chosen), np.int64)[0][order]
+    return seeds, anchors
 
 
-def _by_document(shard: pa.Table) -> Columns:
+def _by_document(shard: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Slices of whole documents, which exceed ``SLICE_BYTES`` by the last one's anchors at most."""
     anchors, offsets = unpacked(shard["anchors"], _ANCHOR)
     fields = {"position": anchors["position"]}
     for name in _SOURCE:
@@ -151,5 +172,9 @@ def _by_document(shard: pa.Table) -> Columns:
     order = borrowed[np.argsort(anchors["doc_id"][borrowed])]
     doc_ids = anchors["doc_id"][order]
     starts, offsets = _runs(doc_ids)
-    structs = pa.record_batch({name: own[order] for name, own in fields.items()}).to_struct_array()
-    return [doc_ids[starts], listed(structs, offsets)]
+    _, cuts = _runs(starts * _ANCHOR.itemsize // SLICE_BYTES)
+    for first, end in pairwise(cuts):
+        part = order[offsets[first] : offsets[end]]
+        structs = pa.record_batch({name: own[part] for name, own in fields.items()})
+        lists = listed(structs.to_struct_array(), offsets[first : end + 1] - offsets[first])
+        yield pa.record_batch({"doc_id": doc_ids[starts[first:end]], "anchors": lists})

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from casewatch.llm.short_seeds import short_anchors
 from casewatch.llm.tables import saved
+from casewatch.llm.tasks import SLICE_BYTES
 from tests.builders import rows
 from tests.llm.corpus import documents, prose, text
 from tests.usage import stages_of
@@ -13,3 +14,13 @@ def test_a_common_passage_is_not_joined_occurrence_by_occurrence(spark):
         anchors = rows(short_anchors(table, 4, saved).selectExpr("doc_id", "inline(anchors)"))
     assert anchors == [(n, place, -5, place) for n in range(-4, 995) for place in range(20)]
     assert max(stage.shuffleWriteRecords() for stage in stages) <= table.count()
+
+
+def test_a_shard_is_worked_on_in_slices_of_whole_documents(spark):
+    def sizes(batch):
+        return [batch["doc_id"], batch["anchors"].value_lengths(), [batch.nbytes] * len(batch)]
+
+    table = documents(spark, {n: text(prose(n % 100, 1003)) for n in range(200)})
+    found = rows(short_anchors(table, 4, saved, sizes, "doc_id bigint, anchors int, bytes int"))
+    assert [row[:2] for row in found] == [(n, 1000) for n in range(100, 200)]
+    assert max(row[2] for row in found) <= SLICE_BYTES
